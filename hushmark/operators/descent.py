@@ -1,0 +1,139 @@
+"""L-BFGS for penalised log-loss. Tasks compute gradients on sparse blocks and Spark adds them up by feature."""
+
+from __future__ import annotations
+
+import sys
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hushmark.errors import DataError
+from hushmark.runtime import materialize
+
+# Tasks receive this module's functions by value, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A block is a sparse matrix of up to one Arrow batch of texts, kept as raw arrays that need no conversion per pass.
+_BLOCK_ARRAYS = {"labels": np.int8, "sizes": np.int32, "indexes": np.int32, "values": np.float64}
+
+_MAX_PASSES = 500
+_HISTORY = 8
+
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
+
+def minimize_log_loss(
+    vectors: DataFrame, n_features: int, n_rows: int, prior_log_odds: float, penalty: float, tolerance: float
+) -> tuple[np.ndarray, float]:
+    """Weights and intercept for rows of ``label``, ``feature_indexes``, ``counts`` and ``norm``.
+
+    The penalty makes the objective strongly convex, so the gradient bounds how far it is above its minimum.
+    The search stops when that bound is below the share ``tolerance`` of the objective.
+    """
+    schema = ", ".join(f"{name} BINARY" for name in _BLOCK_ARRAYS)
+    blocks = materialize(vectors.select("label", "feature_indexes", "counts", "norm").mapInArrow(_pack, schema)).persist()
+    try:
+        means = _sum_over_blocks(blocks, None, n_features)[:n_features] / n_rows
+        # The search moves the intercept of the centred features, in units that give it the penalty's curvature.
+        unit = np.sqrt(2 * penalty * (2 + 2 * np.cosh(prior_log_odds)))
+
+        def intercept(point: np.ndarray) -> float:
+            return float(prior_log_odds + unit * point[-1] - means @ point[:-1])
+
+        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+            weights = point[:-1]
+            sums = _sum_over_blocks(blocks, np.append(weights, intercept(point)), n_features) / n_rows
+            slopes, residual, loss = sums[:-2], sums[-2], sums[-1]
+            gradient = np.append(slopes - residual * means + 2 * penalty * weights, unit * residual)
+            return loss + penalty * weights @ weights, gradient
+
+        point = _lbfgs(objective, np.zeros(n_features + 1), 2 * penalty, tolerance)
+        return point[:-1], intercept(point)
+    finally:
+        blocks.unpersist()
+
+
+def _lbfgs(objective: Objective, point: np.ndarray, least_curvature: float, tolerance: float) -> np.ndarray:
+    value, gradient = objective(point)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_HISTORY)
+    step = -0.2 * gradient / least_curvature
+    for _ in range(_MAX_PASSES):
+        if gradient @ gradient / (2 * least_curvature) <= tolerance * value:
+            return point
+        next_value, next_gradient = objective(point + step)
+        if next_value > value + 1e-4 * step @ gradient:
+            step /= 3
+            continue
+        history.append((step, next_gradient - gradient))
+        point, value, gradient = point + step, next_value, next_gradient
+        step = _quasi_newton_step(gradient, history)
+    raise DataError(f"The logistic fit did not converge in {_MAX_PASSES} passes.")
+
+
+def _quasi_newton_step(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The two-loop recursion (Nocedal, 1980) over earlier steps and the gradient changes they caused."""
+    step, factors = -gradient, []
+    for moved, change in reversed(history):
+        factors.append(moved @ step / (moved @ change))
+        step -= factors[-1] * change
+    moved, change = history[-1]
+    step *= moved @ change / (change @ change)
+    for (moved, change), factor in zip(history, reversed(factors)):
+        step += (factor - change @ step / (moved @ change)) * moved
+    return step
+
+
+def _sum_over_blocks(blocks: DataFrame, coefficients: np.ndarray | None, n_features: int) -> np.ndarray:
+    """One pass: the loss's slope per feature, then the summed residual, then the summed loss.
+
+    Without ``coefficients`` every residual is 1, which gives the plain sum of each feature.
+    """
+    shared = blocks.sparkSession.sparkContext.broadcast(coefficients)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(n_features + 2)
+        for batch in batches:
+            for block in batch.to_pylist():
+                arrays = (np.frombuffer(block[name], dtype) for name, dtype in _BLOCK_ARRAYS.items())
+                sums += _block_sums(*arrays, shared.value, n_features)
+        at = np.flatnonzero(sums)
+        yield pa.record_batch({"at": at, "amount": sums[at]})
+
+    partial = blocks.mapInArrow(add_up, "at BIGINT, amount DOUBLE")
+    summed = partial.groupBy("at").agg(F.sum("amount").alias("amount")).toArrow()
+    shared.unpersist()
+    return np.bincount(summed["at"].to_numpy(), summed["amount"].to_numpy(), n_features + 2)
+
+
+def _block_sums(
+    labels: np.ndarray,
+    sizes: np.ndarray,
+    indexes: np.ndarray,
+    values: np.ndarray,
+    coefficients: np.ndarray | None,
+    n_features: int,
+) -> np.ndarray:
+    row_of = np.repeat(np.arange(len(labels)), sizes)
+    residuals, loss = np.ones(len(labels)), 0.0
+    if coefficients is not None:
+        margins = np.bincount(row_of, coefficients[indexes] * values, len(labels)) + coefficients[-1]
+        softplus = np.logaddexp(0.0, margins)
+        residuals, loss = np.exp(margins - softplus) - labels, (softplus - labels * margins).sum()
+    return np.append(np.bincount(indexes, residuals[row_of] * values, n_features), [residuals.sum(), loss])
+
+
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["counts"].value_lengths().to_numpy()
+        arrays = {
+            "labels": batch["label"].to_numpy(),
+            "sizes": sizes,
+            "indexes": batch["feature_indexes"].flatten().to_numpy(),
+            "values": batch["counts"].flatten().to_numpy() / np.repeat(batch["norm"].fill_null(1.0).to_numpy(), sizes),
+        }
+        yield pa.record_batch({name: [arrays[name].astype(dtype).tobytes()] for name, dtype in _BLOCK_ARRAYS.items()})
