@@ -35,6 +35,11 @@ def sigmoid(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
+def softplus(margin: Column) -> Column:
+    """``ln(1 + exp(margin))`` without overflow: the log-loss of a clean text with that margin."""
+    return F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+
+
 def utc_day(moment: Column) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hushmark.errors import DataError
-from hushmark.functions.numeric import sigmoid, total
+from hushmark.functions.numeric import sigmoid, softplus, total
 from hushmark.operators.corpus import class_counts
 from hushmark.runtime import materialize
 
@@ -70,11 +70,10 @@ def _best_of(points: DataFrame, trials: Sequence[Sequence[float]]) -> Row:
     tried = points.select("*", F.posexplode(listed).alias("at", "trial"))
     x, size, target = F.col("x"), F.col("size"), F.col("target")
     z = F.col("trial")[0] * x + F.col("trial")[1]
-    softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
     residual, curvature = size * sigmoid(z) - target, size * sigmoid(z) * sigmoid(-z)
     mixed = F.sum(curvature * x)
     sums = tried.groupBy("at").agg(
-        F.sum(size * softplus - target * z).alias("loss"),
+        F.sum(size * softplus(z) - target * z).alias("loss"),
         F.array(F.sum(residual * x), F.sum(residual)).alias("gradient"),
         F.array(F.array(F.sum(curvature * x * x), mixed), F.array(mixed, F.sum(curvature))).alias("hessian"),
     )

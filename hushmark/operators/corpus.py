@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hushmark.errors import DataError
 from hushmark.operators.frames import require_columns, small_table
+from hushmark.runtime import fan_out, materialize
 
 SPLITS = ("train", "dev", "test")
 DEV_ALIASES = ("validation", "valid")
@@ -73,6 +74,13 @@ def canonical_corpus(
     )
 
 
+def with_comment_ids(comments: DataFrame) -> DataFrame:
+    """Give comments that have no ``comment_id`` column one. A checkpoint pins the ids, which later joins rely on."""
+    if "comment_id" in comments.columns:
+        return comments
+    return materialize(fan_out(comments).withColumn("comment_id", F.monotonically_increasing_id()))
+
+
 def unusable_comments(comments: DataFrame, splits: Sequence[str] = SPLITS, label_column: str = "label_id") -> DataFrame:
     """The rows with an unknown split, and those of ``splits`` with a bad label, each with its ``reason``."""
     split = standard_split(F.col("split"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,44 +21,74 @@ from hushmark.runtime import materialize
 # Tasks receive this module's functions by value, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A block is a sparse matrix of up to one Arrow batch of texts, kept as raw arrays that need no conversion per pass.
-_BLOCK_ARRAYS = {"labels": np.int8, "sizes": np.int32, "indexes": np.int32, "values": np.float64}
-
 _MAX_PASSES = 500
 _HISTORY = 8
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def minimize_log_loss(
-    vectors: DataFrame, n_features: int, n_rows: int, prior_log_odds: float, penalty: float, tolerance: float
-) -> tuple[np.ndarray, float]:
-    """Weights and intercept for rows of ``label``, ``feature_indexes``, ``counts`` and ``norm``.
+class _Block(NamedTuple):
+    """One Arrow batch of texts as a sparse matrix. Stored as raw bytes, it needs no conversion on each pass."""
+
+    labels: np.ndarray
+    offsets: np.ndarray
+    sizes: np.ndarray
+    indexes: np.ndarray
+    values: np.ndarray
+
+    def sums(self, coefficients: np.ndarray | None, n_features: int) -> np.ndarray:
+        row_of = np.repeat(np.arange(len(self.labels)), self.sizes)
+        residuals, loss = np.ones(len(self.labels)), 0.0
+        if coefficients is not None:
+            margins = np.bincount(row_of, coefficients[self.indexes] * self.values, len(self.labels))
+            margins = margins + self.offsets + coefficients[-1]
+            softplus = np.logaddexp(0.0, margins)
+            residuals, loss = np.exp(margins - softplus) - self.labels, (softplus - self.labels * margins).sum()
+        slopes = np.bincount(self.indexes, residuals[row_of] * self.values, n_features)
+        return np.append(slopes, [residuals.sum(), loss])
+
+
+_BLOCK_TYPES = (np.int8, np.float64, np.int32, np.int32, np.float64)
 
-    The penalty makes the objective strongly convex, so the gradient bounds how far it is above its minimum.
-    The search stops when that bound is below the share ``tolerance`` of the objective.
+
+@dataclass(frozen=True)
+class LogLoss:
+    """Mean log-loss over ``n_clean`` and ``n_toxic`` rows, plus ``penalty`` times the squared weights.
+
+    The penalty makes it strongly convex, so the gradient bounds how far it is above its minimum. A search stops
+    when that bound is below the share ``tolerance`` of the objective.
     """
-    schema = ", ".join(f"{name} BINARY" for name in _BLOCK_ARRAYS)
-    blocks = materialize(vectors.select("label", "feature_indexes", "counts", "norm").mapInArrow(_pack, schema)).persist()
-    try:
-        means = _sum_over_blocks(blocks, None, n_features)[:n_features] / n_rows
+
+    n_clean: int
+    n_toxic: int
+    penalty: float
+    tolerance: float
+
+    @property
+    def n_rows(self) -> int:
+        """The number of training rows."""
+        return self.n_clean + self.n_toxic
+
+    def minimize(self, vectors: DataFrame, n_features: int) -> tuple[np.ndarray, float]:
+        """Weights and intercept for count vectors with a ``label`` and a fixed ``offset`` to each margin."""
+        schema = ", ".join(f"{name} BINARY" for name in _Block._fields)
+        blocks = materialize(vectors.select("label", "offset", "feature_indexes", "counts", "norm").mapInArrow(_pack, schema))
+        means = _sum_over_blocks(blocks, None, n_features)[:n_features] / self.n_rows
         # The search moves the intercept of the centred features, in units that give it the penalty's curvature.
-        unit = np.sqrt(2 * penalty * (2 + 2 * np.cosh(prior_log_odds)))
+        unit = self.n_rows * math.sqrt(2 * self.penalty / (self.n_clean * self.n_toxic))
 
         def intercept(point: np.ndarray) -> float:
-            return float(prior_log_odds + unit * point[-1] - means @ point[:-1])
+            return float(math.log(self.n_toxic / self.n_clean) + unit * point[-1] - means @ point[:-1])
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             weights = point[:-1]
-            sums = _sum_over_blocks(blocks, np.append(weights, intercept(point)), n_features) / n_rows
+            sums = _sum_over_blocks(blocks, np.append(weights, intercept(point)), n_features) / self.n_rows
             slopes, residual, loss = sums[:-2], sums[-2], sums[-1]
-            gradient = np.append(slopes - residual * means + 2 * penalty * weights, unit * residual)
-            return loss + penalty * weights @ weights, gradient
+            gradient = np.append(slopes - residual * means + 2 * self.penalty * weights, unit * residual)
+            return loss + self.penalty * weights @ weights, gradient
 
-        point = _lbfgs(objective, np.zeros(n_features + 1), 2 * penalty, tolerance)
+        point = _lbfgs(objective, np.zeros(n_features + 1), 2 * self.penalty, self.tolerance)
         return point[:-1], intercept(point)
-    finally:
-        blocks.unpersist()
 
 
 def _lbfgs(objective: Objective, point: np.ndarray, least_curvature: float, tolerance: float) -> np.ndarray:
@@ -98,9 +131,8 @@ def _sum_over_blocks(blocks: DataFrame, coefficients: np.ndarray | None, n_featu
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(n_features + 2)
         for batch in batches:
-            for block in batch.to_pylist():
-                arrays = (np.frombuffer(block[name], dtype) for name, dtype in _BLOCK_ARRAYS.items())
-                sums += _block_sums(*arrays, shared.value, n_features)
+            for stored in batch.to_pylist():
+                sums += _Block(*map(np.frombuffer, stored.values(), _BLOCK_TYPES)).sums(shared.value, n_features)
         at = np.flatnonzero(sums)
         yield pa.record_batch({"at": at, "amount": sums[at]})
 
@@ -110,30 +142,14 @@ def _sum_over_blocks(blocks: DataFrame, coefficients: np.ndarray | None, n_featu
     return np.bincount(summed["at"].to_numpy(), summed["amount"].to_numpy(), n_features + 2)
 
 
-def _block_sums(
-    labels: np.ndarray,
-    sizes: np.ndarray,
-    indexes: np.ndarray,
-    values: np.ndarray,
-    coefficients: np.ndarray | None,
-    n_features: int,
-) -> np.ndarray:
-    row_of = np.repeat(np.arange(len(labels)), sizes)
-    residuals, loss = np.ones(len(labels)), 0.0
-    if coefficients is not None:
-        margins = np.bincount(row_of, coefficients[indexes] * values, len(labels)) + coefficients[-1]
-        softplus = np.logaddexp(0.0, margins)
-        residuals, loss = np.exp(margins - softplus) - labels, (softplus - labels * margins).sum()
-    return np.append(np.bincount(indexes, residuals[row_of] * values, n_features), [residuals.sum(), loss])
-
-
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = batch["counts"].value_lengths().to_numpy()
-        arrays = {
-            "labels": batch["label"].to_numpy(),
-            "sizes": sizes,
-            "indexes": batch["feature_indexes"].flatten().to_numpy(),
-            "values": batch["counts"].flatten().to_numpy() / np.repeat(batch["norm"].fill_null(1.0).to_numpy(), sizes),
-        }
-        yield pa.record_batch({name: [arrays[name].astype(dtype).tobytes()] for name, dtype in _BLOCK_ARRAYS.items()})
+        block = _Block(
+            labels=batch["label"].to_numpy(),
+            offsets=batch["offset"].to_numpy(),
+            sizes=sizes,
+            indexes=batch["feature_indexes"].flatten().to_numpy(),
+            values=batch["counts"].flatten().to_numpy() / np.repeat(batch["norm"].fill_null(1.0).to_numpy(), sizes),
+        )
+        yield pa.record_batch([[array.astype(kind).tobytes()] for array, kind in zip(block, _BLOCK_TYPES)], block._fields)

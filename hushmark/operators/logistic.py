@@ -15,29 +15,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hushmark.errors import DataError
 from hushmark.functions.features import Features
-from hushmark.functions.numeric import exact_sum, ratio, sigmoid, total
+from hushmark.functions.numeric import exact_sum, ratio, sigmoid, softplus
 from hushmark.operators.corpus import COMMENT_KEY
-from hushmark.operators.descent import minimize_log_loss
+from hushmark.operators.descent import LogLoss
 from hushmark.operators.frames import join_back
 from hushmark.operators.lookup import SUPPORT, LookupTable
 from hushmark.operators.model import Model
 from hushmark.operators.naive_bayes import class_sizes
+from hushmark.operators.ordering import running_totals
 from hushmark.operators.vocabulary import (
     count_vectors,
     euclidean_norm,
     freeze_vocabulary,
     ngram_frequencies,
-    number_ngrams,
     term_counts,
 )
 from hushmark.operators.weights import Weights
-from hushmark.runtime import materialize
 
 PENALTY = 0.00005
 
-# The most weights that are optimised together as one broadcast vector (32 MB).
-MAX_JOINT_WEIGHTS = 2**22
+# The most weights that are optimised together, as one broadcast vector of 32 MB.
+SLICE_SIZE = 2**22
+
+_MAX_SWEEPS = 100
 
 
 @dataclass(frozen=True)
@@ -60,44 +62,60 @@ def fit_logistic(
     features: Features = Features(),
     penalty: float = PENALTY,
     tolerance: float = 0.005,
-    max_joint_weights: int = MAX_JOINT_WEIGHTS,
+    slice_size: int = SLICE_SIZE,
 ) -> LogisticModel:
     """Minimise mean log-loss plus ``penalty`` times the squared weights, to within the share ``tolerance``.
 
-    If the vocabulary exceeds ``max_joint_weights``, the commonest n-grams are optimised together and the rest
-    get their weights from a join; no n-gram is dropped.
+    A vocabulary of more than ``slice_size`` n-grams is optimised one slice at a time, commonest n-grams first,
+    until the gradient over all of them is small enough. The whole model only ever exists as a table.
     """
     n_clean, n_toxic = class_sizes(train)
-    ngrams = materialize(ngram_frequencies(train, features=features))
-    size, uses = ngrams.agg(F.count("*"), total("doc_count")).first()
-    is_joint = F.col("doc_count") > (0 if size <= max_joint_weights else uses / max_joint_weights)
-    vocabulary = freeze_vocabulary(number_ngrams(ngrams.where(is_joint)))
-
-    vectors = count_vectors(train, [*COMMENT_KEY, "label"], vocabulary, features)
-    weights, intercept = minimize_log_loss(
-        vectors, vocabulary.facts.n_rows, n_clean + n_toxic, math.log(n_toxic / n_clean), penalty, tolerance
-    )
+    order = [F.desc("doc_count"), "ngram"]
+    ranked = running_totals(ngram_frequencies(train, features=features), [], order, {"rank": F.lit(1)})
+    n_slices = max(1, math.ceil(ranked.count() / slice_size))
+    loss = LogLoss(n_clean, n_toxic, penalty, tolerance if n_slices == 1 else tolerance / (4 * n_slices))
+
+    model = None
+    for _ in range(_MAX_SWEEPS):
+        for start in range(0, n_slices * slice_size, slice_size):
+            indexed = ranked.withColumn("feature_index", F.col("rank") - 1 - start)
+            ngrams = freeze_vocabulary(indexed.where(F.col("feature_index").between(0, slice_size - 1)))
+            model = _refit_slice(train, features, ngrams, model, loss)
+        if n_slices == 1 or _excess_bound(train, model, loss) <= tolerance:
+            return model
+    raise DataError(f"The logistic fit did not converge in {_MAX_SWEEPS} sweeps over the vocabulary.")
+
+
+def _refit_slice(
+    train: DataFrame, features: Features, ngrams: LookupTable, model: LogisticModel | None, loss: LogLoss
+) -> LogisticModel:
+    """Optimise the intercept and the weights of ``ngrams``; the model's other weights give each text an offset."""
+    vectors = count_vectors(train, [*COMMENT_KEY, "label"], ngrams, features)
+    if model is None:
+        others, vectors = None, vectors.withColumn("offset", F.lit(0.0))
+    else:
+        others = _as_model(model.weights.table.rows.join(ngrams.rows, "ngram", "left_anti"), features, 0.0)
+        offsets = others.margins(train, COMMENT_KEY).withColumnRenamed("margin", "offset")
+        vectors = join_back(vectors, offsets, COMMENT_KEY)
+
+    weights, intercept = loss.minimize(vectors, ngrams.facts.n_rows)
     solved = train.sparkSession.createDataFrame(pa.table({"feature_index": np.arange(len(weights)), "weight": weights}))
-    model = _as_model(vocabulary.rows.join(solved, "feature_index").drop("feature_index"), features, intercept)
-    if size <= max_joint_weights:
-        return model
-    rare = _rare_weights(train, model, ngrams.where(~is_joint), n_clean + n_toxic, penalty)
-    return _as_model(model.weights.table.rows.unionByName(rare), features, intercept)
+    table = ngrams.rows.join(solved, "feature_index").drop("feature_index")
+    return _as_model(table if others is None else table.unionByName(others.weights.table.rows), features, intercept)
 
 
 def _as_model(weights: DataFrame, features: Features, intercept: float) -> LogisticModel:
     return LogisticModel("logistic", Weights(LookupTable.measure(weights, "ngram"), features), intercept)
 
 
-def _rare_weights(train: DataFrame, model: LogisticModel, rare: DataFrame, n_comments: int, penalty: float) -> DataFrame:
-    """One Newton step from 0 for each rare n-gram, with the loss's curvature replaced by an upper bound.
-
-    The step can only lower the objective. For an n-gram this rare the penalty is nearly all of the curvature,
-    so the step also lands next to the optimum.
-    """
+def _excess_bound(train: DataFrame, model: LogisticModel, loss: LogLoss) -> float:
+    """The share by which the objective can at most exceed its minimum, from the gradient of every weight."""
+    margin, label = F.col("margin"), F.col("label")
     fitted = join_back(train, model.margins_and_norms(train, COMMENT_KEY), COMMENT_KEY)
-    errors = fitted.withColumn("_error", (F.col("label") - sigmoid(F.col("margin"))) / F.col("norm"))
-    pulls = term_counts(errors, ["_error"], model.features).groupBy("ngram")
-    pulls = pulls.agg(F.sum(F.col("_error") * F.col("tf")).alias("_pull"))
-    weight = F.col("_pull") / (2 * penalty * n_comments + F.col("doc_count") / 4)
-    return join_back(rare, pulls, ["ngram"]).select("ngram", F.col("doc_count").alias(SUPPORT), weight.alias("weight"))
+    mean_loss, mean_error = fitted.agg(F.avg(softplus(margin) - label * margin), F.avg(sigmoid(margin) - label)).first()
+    errors = fitted.withColumn("_error", (sigmoid(margin) - label - mean_error) / F.col("norm") / loss.n_rows)
+    slopes = term_counts(errors, ["_error"], model.features).groupBy("ngram")
+    slopes = join_back(model.weights.table.rows, slopes.agg(F.sum(F.col("_error") * F.col("tf")).alias("_slope")), ["ngram"])
+    gradient = F.col("_slope") + 2 * loss.penalty * F.col("weight")
+    squared_gradient, squared_weights = slopes.agg(F.sum(gradient**2), F.sum(F.col("weight") ** 2)).first()
+    return squared_gradient / (4 * loss.penalty) / (mean_loss + loss.penalty * squared_weights)

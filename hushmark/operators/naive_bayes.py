@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -112,6 +112,10 @@ class NgramCounts:
             return weights
         return weights.with_shortcuts(self._tokens.withColumn("n", uses), self.totals.clean + self.totals.toxic)
 
+    def model(self, alpha: float = ALPHA) -> Model:
+        """The complement model, which needs nothing beyond the counts."""
+        return Model("complement", self.weights({"weight": Estimate(alpha).log_odds(self.totals)}), alpha=alpha)
+
     def estimate_all(self, estimates: Mapping[str, Estimate]) -> tuple[Weights, dict[str, Totals]]:
         """Several models side by side, each with totals over its own n-grams, from one pass over the counts."""
         sums = self.table.agg(*(estimate.totals() for estimate in estimates.values())).first()
@@ -136,8 +140,7 @@ class NaiveBayes:
 
     def model(self, variant: str = "complement", alpha: float = ALPHA) -> Model:
         """The fitted model of one variant."""
-        weights = self.counts.weights({"weight": Estimate(alpha).log_odds(self.counts.totals)})
-        return Model(variant, weights, self.bias(variant), alpha)
+        return replace(self.counts.model(alpha), variant=variant, bias=self.bias(variant))
 
     def log_probabilities(self, variant: str, alpha: float = ALPHA) -> DataFrame:
         """Per n-gram, the value a variant keeps for each class, and the bias.

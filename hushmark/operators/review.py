@@ -47,7 +47,8 @@ def rank_flagged_words(rows: DataFrame, lexicon: Lexicon, weights: Weights, keys
 def decisive_words(rows: DataFrame, model: Model, threshold: Threshold, keys: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """For each blocked text, the fewest cleaned ``words`` whose removal lets it pass, and the ``margin_after``.
 
-    A margin is a sum over words, so removing the highest scores first is optimal.
+    A margin is a sum over words, so removing the highest scores first is optimal. Under a threshold so low
+    that no removal helps, all words are listed.
     """
     blocked = join_back(rows, model.margins(rows, keys).where(threshold.blocks(F.col("margin"))), keys)
     blocked = blocked.select(*keys, "margin", words(model.features.cleaning.clean("text")).alias("_words"))
@@ -62,13 +63,15 @@ def decisive_words(rows: DataFrame, model: Model, threshold: Threshold, keys: Se
         F.sort_array(F.collect_list(F.struct(-F.col("weight"), "_at", "_left"))).alias("_steps")
     )
     first_pass = F.array_position(F.transform("_steps._left", lambda left: ~threshold.blocks(left)), True)
-    needed = ordered.select(*keys, first_pass.alias("n_removed"), F.slice("_steps", 1, first_pass.cast("int")).alias("_steps"))
-    return join_back(blocked, needed, keys).select(
+    n_needed = F.when(first_pass > 0, first_pass.cast("int")).otherwise(F.size("_steps"))
+    needed = ordered.select(*keys, F.slice("_steps", 1, n_needed).alias("_steps"))
+    removed = F.coalesce("_steps._at", F.array())
+    return join_back(blocked, needed, keys, "left").select(
         *keys,
         "margin",
-        "n_removed",
-        F.transform("_steps._at", lambda at: F.get("_words", at)).alias("words"),
-        F.try_element_at("_steps._left", F.lit(-1)).alias("margin_after"),
+        F.size(removed).cast("long").alias("n_removed"),
+        F.transform(removed, lambda at: F.get("_words", at)).alias("words"),
+        F.coalesce(F.try_element_at("_steps._left", F.lit(-1)), "margin").alias("margin_after"),
     )
 
 

@@ -39,16 +39,10 @@ def ngram_frequencies(rows: DataFrame, groups: Sequence[str] = (), features: Fea
     return per_text.groupBy(*groups, "ngram").agg(F.sum("tf").alias("term_count"), F.count("*").alias("doc_count"))
 
 
-def number_ngrams(ngrams: DataFrame) -> DataFrame:
-    """Add ``feature_index``: each ``ngram``'s position, from 0, in code point order."""
-    numbered = running_totals(ngrams, [], ["ngram"], {"position": F.lit(1)})
-    return numbered.select(*ngrams.columns, (F.col("position") - 1).alias("feature_index"))
-
-
 def build_vocabulary(train: DataFrame, features: Features = Features()) -> DataFrame:
-    """Every training n-gram, unpruned, with its ``feature_index``, ``term_count`` and ``doc_count``."""
-    numbered = number_ngrams(ngram_frequencies(train, features=features))
-    return numbered.select("ngram", "feature_index", "term_count", "doc_count")
+    """Every training n-gram, unpruned, with its counts and its ``feature_index`` from 0 in code point order."""
+    ranked = running_totals(ngram_frequencies(train, features=features), [], ["ngram"], {"rank": F.lit(1)})
+    return ranked.select("ngram", (F.col("rank") - 1).alias("feature_index"), "term_count", "doc_count")
 
 
 def freeze_vocabulary(vocabulary: DataFrame) -> LookupTable:

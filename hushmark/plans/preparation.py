@@ -15,6 +15,8 @@ from hushmark.sources import split_csv
 from hushmark.sources.files import write_json
 from hushmark.sources.tables import Table
 
+EXPORT_REPORT = "export.json"
+
 
 def export_splits(comments: DataFrame, folder: str) -> DataFrame:
     """Write every comment as CSV per split, report what was written in ``export.json``, and return it as read back."""
@@ -23,7 +25,7 @@ def export_splits(comments: DataFrame, folder: str) -> DataFrame:
     exported = split_csv.read_exported(spark, folder)
     sizes = sorted(report_rows(exported.groupBy("split").count()))
     report = {split: {"rows": n_rows, "columns": split_csv.EXPORTED_COLUMNS} for split, n_rows in sizes}
-    write_json(spark, f"{folder}/export.json", report)
+    write_json(spark, f"{folder}/{EXPORT_REPORT}", report)
     return exported
 
 

@@ -10,7 +10,7 @@ from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.moderation import MESSAGE_KEY
 from hushmark.operators.review import review_panels
 from hushmark.sources.artifacts import load_moderator
-from hushmark.sources.tables import Table, newest_wins
+from hushmark.sources.tables import Table
 
 
 def moderate_backlog(
@@ -55,7 +55,7 @@ def remask_history(spark: SparkSession, lexicon: Lexicon, path: str) -> DataFram
 
 def masked_history(spark: SparkSession, path: str) -> Table:
     """The table behind ``store_masked_history``, upserted by message."""
-    return Table(spark, path, newest_wins("message_id"))
+    return Table(spark, path, key="message_id")
 
 
 def _mask(messages: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from datetime import date
 
@@ -15,7 +16,7 @@ from hushmark.operators.estimators import EstimatorModel
 from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.logistic import LogisticModel
 from hushmark.operators.lookup import LookupTable, TableFacts
-from hushmark.operators.model import Model, Threshold, margin_at
+from hushmark.operators.model import Model, Threshold, margin_at, probability_at
 from hushmark.operators.moderation import Moderator
 from hushmark.operators.weights import Weights
 from hushmark.sources import files
@@ -84,14 +85,22 @@ def load_threshold(spark: SparkSession, model_folder: str, model: Model) -> Thre
     path = f"{model_folder}/{THRESHOLD_FILE}"
     stored = files.read_json(spark, path, "threshold")
     try:
-        margin = stored["margin_threshold"] if "margin_threshold" in stored else margin_at(stored["operating_threshold"])
-        threshold = Threshold(margin, stored["selection_rule"], stored.get("model_id"), date.fromisoformat(stored["date"]))
+        locked_on = date.fromisoformat(stored["date"])
+        threshold = Threshold(_stored_margin(stored), stored["selection_rule"], stored.get("model_id"), locked_on)
     except (KeyError, ValueError) as error:
         raise ArtifactError(f"The threshold at {path} has a missing or invalid entry: {error}.") from error
     threshold.require_fits(model)
     return threshold
 
 
+def _stored_margin(stored: dict) -> float:
+    if "margin_threshold" not in stored:
+        return margin_at(stored["operating_threshold"])
+    if not math.isclose(probability_at(stored["margin_threshold"]), stored["operating_threshold"]):
+        raise ValueError("margin_threshold and operating_threshold are not the same cut")
+    return stored["margin_threshold"]
+
+
 def load_moderator(spark: SparkSession, model_folder: str, lexicon: Lexicon) -> Moderator:
     """The stored model and threshold with a lexicon; fails if either is missing or they do not belong together."""
     model = load_model(spark, model_folder)

@@ -7,7 +7,6 @@ import uuid
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from hushmark.errors import ArtifactError
@@ -56,10 +55,11 @@ def read_json(spark: SparkSession, path: str, what: str) -> dict:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise ArtifactError(f"No {what} found: {path} does not exist. It was never stored, or storing it did not finish.")
-    stream = file_system.open(location)
+    # Hadoop keeps a checksum beside each local file, which would refuse a document that was edited by hand.
+    stream = (file_system.getRawFileSystem() if location.toUri().getScheme() == "file" else file_system).open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
-    except (ValueError, Py4JJavaError) as error:
+    except ValueError as error:
         raise ArtifactError(f"The {what} at {path} is damaged and cannot be read.") from error
     finally:
         stream.close()

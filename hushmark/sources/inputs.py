@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from hushmark.errors import DataError
 from hushmark.sources import files
 from hushmark.sources.tables import Table
 
@@ -22,8 +24,11 @@ def read_input(spark: SparkSession, path: str, spread_by: str | None = None) ->
     column ``spread_by``, such an input is spread over all cores; a large one is left as it is.
     """
     table = Table(spark, path)
-    rows = table.read() if table.exists() else spark.read.parquet(path)
-    if spread_by is None:
+    try:
+        rows = table.read() if table.exists() else spark.read.parquet(path)
+    except AnalysisException as error:
+        raise DataError(f"Cannot read {path}: {error.getMessage()}") from error
+    if spread_by not in rows.columns:
         return rows
     cores, stored = spark.sparkContext.defaultParallelism, files.usage(spark, path)
     is_small = stored.n_files < cores and 0 < stored.n_bytes < cores * _SMALL_BYTES_PER_CORE

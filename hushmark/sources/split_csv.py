@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from hushmark.errors import DataError
 from hushmark.functions.csv_text import to_int
 from hushmark.functions.tokens import or_empty
-from hushmark.operators.corpus import SPLITS, require_official, standard_split
+from hushmark.operators.corpus import SPLITS, require_official, standard_split, with_comment_ids
 from hushmark.operators.frames import require_columns
-from hushmark.runtime import materialize
 from hushmark.sources import files
 from hushmark.sources.tables import Table
 
@@ -68,5 +67,4 @@ def read_splits(spark: SparkSession, folder: str, splits: Sequence[str] = SPLITS
     corpus = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     if all("comment_id" in part.columns for part in parts):
         return corpus.withColumn("comment_id", F.col("comment_id").cast("long"))
-    # The checkpoint pins the generated ids, which later joins rely on.
-    return materialize(corpus.withColumn("comment_id", F.monotonically_increasing_id()))
+    return with_comment_ids(corpus.drop("comment_id"))

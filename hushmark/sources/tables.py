@@ -14,40 +14,28 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hushmark.errors import ArtifactError
 from hushmark.sources import files
 
 MANIFEST = "_table.json"
 
-# Turns the stored parts of a table, oldest first, into its current rows.
-Merge = Callable[[Sequence[DataFrame]], DataFrame]
-
-
-def newest_wins(key: str) -> Merge:
-    """Upserts in which a row replaces the stored row with the same key."""
-
-    def merge(parts: Sequence[DataFrame]) -> DataFrame:
-        return reduce(lambda older, newer: newer.unionByName(older.join(newer.select(key), key, "left_anti")), parts)
-
-    return merge
-
-
-def combined_by(combine: Callable[[DataFrame], DataFrame]) -> Merge:
-    """Upserts in which new and stored rows with the same key are combined, such as by adding their counts."""
-    return lambda parts: combine(reduce(DataFrame.unionByName, parts))
-
 
 @dataclass(frozen=True)
 class Table:
     """A table in the folder ``path``, for one writer at a time.
 
-    With a ``merge`` rule ``add`` is an upsert: it writes only the affected rows, which are merged with the stored
-    ones on reading. Every ``compact_after`` parts of one generation are folded into one, so a row is rewritten a
-    logarithmic number of times. ``partition_by`` is for tables that are only ever replaced.
+    ``add`` appends, unless the table has an upsert rule. With a ``key`` a new row replaces the stored row with the
+    same key; with ``combine`` new and stored rows are folded by that function, such as by adding their counts.
+    An upsert writes only the affected rows and is resolved on reading. Every ``compact_after`` parts of one
+    generation are folded into one, so a row is rewritten a logarithmic number of times.
+
+    ``partition_by`` is for tables that are only ever replaced.
     """
 
     spark: SparkSession
     path: str
-    merge: Merge | None = None
+    key: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
@@ -55,59 +43,67 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any change has been completed."""
-        return files.exists(self.spark, self._manifest_path)
+        return files.exists(self.spark, f"{self.path}/{MANIFEST}")
 
     def folders(self) -> list[str]:
         """The folders that hold the current data. All others below ``path`` are superseded or unfinished."""
-        return self._locations(self._manifest()["parts"])
+        return self._locations(self._manifest())
 
     def read(self) -> DataFrame:
         """The current rows. Later changes do not affect the returned DataFrame."""
-        manifest = self._manifest()
-        return self._rows(manifest["parts"], StructType.fromJson(manifest["schema"]))
+        return self._rows(self._manifest())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
-        self._publish([self._write(rows)], rows.schema, None)
-        return self.read()
+        manifest = {**self._layout(rows), "parts": [self._write(rows)], "last_batch": None}
+        files.write_json(self.spark, f"{self.path}/{MANIFEST}", manifest)
+        return self._rows(manifest)
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Append or upsert ``rows``. A ``batch_id`` that was added before is ignored, so a replay is harmless."""
-        manifest = self._manifest() if self.exists() else {"parts": [], "last_batch": None}
-        last_batch = manifest["last_batch"]
-        if batch_id is not None and last_batch is not None and batch_id <= last_batch:
-            return
-        parts = [*manifest["parts"], self._write(rows)]
-        while self.merge and self._is_due_for_compaction(parts):
+        manifest = self._manifest() if self.exists() else {**self._layout(rows), "parts": [], "last_batch": None}
+        if batch_id is not None:
+            if manifest["last_batch"] is not None and batch_id <= manifest["last_batch"]:
+                return
+            manifest["last_batch"] = batch_id
+        parts = manifest["parts"]
+        parts.append(self._write(rows))
+        while (manifest["key"] or manifest["combined"]) and self._is_due_for_compaction(parts):
             due = parts[-self.compact_after :]
-            parts[-self.compact_after :] = [self._write(self._rows(due, rows.schema), due[0]["generation"] + 1)]
-        self._publish(parts, rows.schema, last_batch if batch_id is None else batch_id)
-
-    @property
-    def _manifest_path(self) -> str:
-        return f"{self.path}/{MANIFEST}"
+            parts[-len(due) :] = [self._write(self._rows({**manifest, "parts": due}), due[0]["generation"] + 1)]
+        files.write_json(self.spark, f"{self.path}/{MANIFEST}", manifest)
 
     def _manifest(self) -> dict:
-        return files.read_json(self.spark, self._manifest_path, "table")
+        return files.read_json(self.spark, f"{self.path}/{MANIFEST}", "table")
+
+    def _layout(self, rows: DataFrame) -> dict:
+        return {
+            "format": self.file_format,
+            "options": dict(self.options),
+            "schema": rows.schema.jsonValue(),
+            "key": self.key,
+            "combined": self.combine is not None,
+        }
+
+    def _locations(self, manifest: dict) -> list[str]:
+        return [f"{self.path}/{part['folder']}" for part in manifest["parts"]]
+
+    def _rows(self, manifest: dict) -> DataFrame:
+        if manifest["combined"] and self.combine is None:
+            raise ArtifactError(f"The table at {self.path} holds partial results; read it through its view.")
+        schema, key = StructType.fromJson(manifest["schema"]), manifest["key"]
+        reader = self.spark.read.format(manifest["format"]).options(**manifest["options"]).schema(schema)
+        if key:
+            parts = [reader.load(location) for location in self._locations(manifest)]
+            return reduce(lambda old, new: new.unionByName(old.join(new.select(key), key, "left_anti")), parts)
+        rows = reader.load(self._locations(manifest))
+        return self.combine(rows) if self.combine else rows
 
     def _is_due_for_compaction(self, parts: list[dict]) -> bool:
         return len(parts) >= self.compact_after and parts[-self.compact_after]["generation"] == parts[-1]["generation"]
 
-    def _locations(self, parts: list[dict]) -> list[str]:
-        return [f"{self.path}/{part['folder']}" for part in parts]
-
-    def _rows(self, parts: list[dict], schema: StructType) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(**self.options).schema(schema)
-        if self.merge is None:
-            return reader.load(self._locations(parts))
-        return self.merge([reader.load(location) for location in self._locations(parts)])
-
     def _write(self, rows: DataFrame, generation: int = 0) -> dict:
         folder = f"data-{uuid.uuid4().hex}"
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.partitionBy(*self.partition_by).save(f"{self.path}/{folder}")
         return {"folder": folder, "generation": generation}
-
-    def _publish(self, parts: list[dict], schema: StructType, last_batch: int | None) -> None:
-        manifest = {"parts": parts, "last_batch": last_batch, "schema": schema.jsonValue()}
-        files.write_json(self.spark, self._manifest_path, manifest)

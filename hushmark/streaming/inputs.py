@@ -23,9 +23,10 @@ def replay_table(spark: SparkSession, path: str, schema: str, n_batches: int = 3
 
     A batch is made of whole files. A table with too few files to divide is first copied, unchanged, into more.
     """
-    n_files, n_bytes = files.usage(spark, path)
-    if n_files <= n_batches:
-        n_files = n_batches * math.ceil((n_bytes + 1) / n_batches / _REPLAY_FILE_BYTES)
-        table, path = spark.read.schema(schema).parquet(path), scratch_folder(spark, "replay")
+    table = spark.read.schema(schema).parquet(path)
+    n_files = len(table.inputFiles())
+    if n_files < n_batches:
+        n_files = n_batches * (1 + files.usage(spark, path).n_bytes // (n_batches * _REPLAY_FILE_BYTES))
+        path = scratch_folder(spark, "replay")
         table.repartition(n_files).write.parquet(path)
     return watch_folder(spark, path, schema, math.ceil(n_files / n_batches))

@@ -6,16 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hushmark.errors import ArtifactError
+from hushmark.errors import DataError
 from hushmark.functions.features import Features
 from hushmark.operators import deliveries
 from hushmark.operators.corpus import canonical_corpus, unusable_comments
 from hushmark.operators.frames import sum_by
 from hushmark.operators.metrics import COMPARISON_PROBABILITY, confusion_counts, scored_cases, with_class_metrics
-from hushmark.operators.naive_bayes import NgramCounts, add_up_counts, count_ngrams_by_class, count_tokens_by_class
+from hushmark.operators.model import Model
+from hushmark.operators.naive_bayes import (
+    ALPHA,
+    NgramCounts,
+    add_up_counts,
+    count_ngrams_by_class,
+    count_tokens_by_class,
+)
 from hushmark.runtime import materialize
-from hushmark.sources import files
-from hushmark.streaming.views import LiveView, start_views
+from hushmark.sources.artifacts import save_model
+from hushmark.streaming.views import LiveView, start_views, stream_settings
 
 # Comments with an unknown split or a bad label, with the reason.
 UNUSABLE_COMMENTS = LiveView("unusable_comments", unusable_comments)
@@ -43,20 +50,26 @@ def start_model_update(
     comments: DataFrame, folder: str, features: Features = Features(), follow: bool = False
 ) -> StreamingQuery:
     """Merge the n-gram counts of newly labelled train comments into a stored model; earlier ones are never reread."""
-    spark = comments.sparkSession
-    if not files.exists(spark, _features_path(folder)):
-        files.write_json(spark, _features_path(folder), features.to_dict())
-    elif _stored_features(spark, folder) != features:
-        raise ArtifactError(f"The counts in {folder} were made with other text settings and cannot be added to.")
-    return start_views(comments, folder, [_ngram_counts(features), UNUSABLE_COMMENTS], follow=follow)
+    views = [_ngram_counts(features), UNUSABLE_COMMENTS]
+    return start_views(comments, folder, views, follow=follow, settings={"text settings": features.to_dict()})
 
 
 def current_counts(spark: SparkSession, folder: str) -> NgramCounts:
     """What ``start_model_update`` has learnt so far. Weights are derived from it, so all use the latest totals."""
-    features = _stored_features(spark, folder)
+    features = Features.from_dict(stream_settings(spark, folder)["text settings"])
     return NgramCounts(materialize(_ngram_counts(features).read(spark, folder)), features)
 
 
+def freeze_model(spark: SparkSession, folder: str, model_folder: str, alpha: float = ALPHA) -> Model:
+    """Store the counts so far as a complement model, ready to have its threshold tuned."""
+    counts = current_counts(spark, folder)
+    if not (counts.totals.clean and counts.totals.toxic):
+        raise DataError(f"The live model in {folder} has not yet seen text of both classes.")
+    model = counts.model(alpha)
+    save_model(model, model_folder)
+    return model
+
+
 def _ngram_counts(features: Features) -> LiveView:
     def count(comments: DataFrame) -> DataFrame:
         train = canonical_corpus(comments, ["train"])
@@ -65,14 +78,6 @@ def _ngram_counts(features: Features) -> LiveView:
     return LiveView("ngram_counts", count, add_up_counts)
 
 
-def _features_path(folder: str) -> str:
-    return f"{folder}/features.json"
-
-
-def _stored_features(spark: SparkSession, folder: str) -> Features:
-    return Features.from_dict(files.read_json(spark, _features_path(folder), "live model"))
-
-
 def start_file_refresh(split_files: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
     """Check each delivered file on arrival; a faulty or older one never replaces the current version of its split."""
     return start_views(split_files, folder, [CURRENT_CORPUS, REFUSED_FILES], deliveries.inspect_files, follow)

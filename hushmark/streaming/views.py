@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hushmark.sources.tables import Table, combined_by
+from hushmark.errors import ArtifactError
+from hushmark.sources import files
+from hushmark.sources.tables import Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_SETTINGS_FILE = "stream.json"
+
 # Redeliveries can come at any time, so state is never evicted and has to live on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,16 +54,23 @@ class LiveView:
         return self.finish(self._table(spark, folder).read())
 
     def _table(self, spark: SparkSession, folder: str) -> Table:
-        return Table(spark, f"{folder}/{self.name}", combined_by(self.combine) if self.combine else None)
+        return Table(spark, f"{folder}/{self.name}", combine=self.combine)
 
 
 def start_views(
-    stream: DataFrame, folder: str, views: Sequence[LiveView], prepare: Transform = _unchanged, follow: bool = False
+    stream: DataFrame,
+    folder: str,
+    views: Sequence[LiveView],
+    prepare: Transform = _unchanged,
+    follow: bool = False,
+    settings: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
     """Start or resume the stream that keeps ``views`` current in ``folder``, which also holds its checkpoint.
 
     ``prepare`` runs once per batch for all views. The stream stops when it has caught up, unless told to ``follow``.
+    It resumes only with the same views and ``settings``: a view added later would lack the earlier batches.
     """
+    _pin_settings(stream.sparkSession, folder, {"tables": sorted(view.name for view in views), **(settings or {})})
 
     def update_views(batch: DataFrame, batch_id: int) -> None:
         with ExitStack() as cached:
@@ -75,6 +87,20 @@ def start_views(
         return (writer if follow else writer.trigger(availableNow=True)).start()
 
 
+def stream_settings(spark: SparkSession, folder: str) -> dict:
+    """The settings that the stream in ``folder`` was first started with."""
+    return files.read_json(spark, f"{folder}/{_SETTINGS_FILE}", "stream")
+
+
+def _pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
+    if not files.exists(spark, f"{folder}/{_SETTINGS_FILE}"):
+        files.write_json(spark, f"{folder}/{_SETTINGS_FILE}", settings)
+    pinned = stream_settings(spark, folder)
+    for name, value in json.loads(json.dumps(settings)).items():
+        if pinned.get(name) != value:
+            raise ArtifactError(f"The stream in {folder} was started with other {name}: {pinned.get(name)}.")
+
+
 @contextmanager
 def _persisted(rows: DataFrame) -> Iterator[DataFrame]:
     try:

@@ -55,3 +55,9 @@ def awkward(spark: SparkSession, awkward_folder: str) -> Dataset:
 def model_folder(awkward: Dataset) -> str:
     """A stored model with the shipped threshold. Tests only read it."""
     return awkward.store_model()
+
+
+@pytest.fixture(params=["sample_folder", "awkward_folder"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """Each of the two data folders in turn."""
+    return request.getfixturevalue(request.param)

@@ -10,8 +10,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from hushmark.operators.frames import small_table
 from hushmark.operators.lookup import BROADCAST_SETTING
 
 _CLUSTER_LIKE = {
@@ -31,6 +32,22 @@ def cluster_like(spark: SparkSession) -> SparkSession:
     return session
 
 
+def texts_table(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
+    """Texts as messages, numbered from 0."""
+    return small_table(spark, enumerate(texts), "message_id BIGINT, text STRING")
+
+
+def labelled_table(spark: SparkSession, comments: Iterable[tuple[str | None, int]]) -> DataFrame:
+    """Pairs of text and binary label as comments, numbered from 0."""
+    rows = [(at, *comment) for at, comment in enumerate(comments)]
+    return small_table(spark, rows, "comment_id BIGINT, text STRING, label INT")
+
+
+def in_order(rows: DataFrame, column: Column | str) -> list:
+    """The values of a column by ``message_id``."""
+    return [value for _, value in sorted(rows.select("message_id", column).collect(), key=lambda row: row[0])]
+
+
 def stored_rows(folder: str, table: str) -> list[dict]:
     """A stored table, read without Spark."""
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()

@@ -6,30 +6,22 @@ Each runs on the sample tables, and on the awkward ones in a session that forces
 from __future__ import annotations
 
 import importlib
-import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-import hushmark.queries
+from hushmark.queries.catalogue import Query, all_queries
 from tests.support import assert_same_rows, cluster_like, run_sql
 
 
-def _queries_with_sql() -> dict[str, tuple[Callable, str]]:
-    found = {}
-    for module in pkgutil.iter_modules(hushmark.queries.__path__, "hushmark.queries."):
-        if module.name.endswith("_sql"):
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for constant, statement in vars(importlib.import_module(module.name)).items():
-                if constant.isupper() and not constant.startswith("_") and callable(getattr(queries, constant.lower(), None)):
-                    found[constant.lower()] = getattr(queries, constant.lower()), statement
-    return found
+def _statement(query: Query) -> str | None:
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-QUERIES = _queries_with_sql()
+QUERIES = {name: (query, _statement(query)) for name, query in all_queries().items() if _statement(query)}
 
 
 @pytest.fixture(scope="module")
