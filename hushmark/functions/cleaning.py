@@ -6,6 +6,7 @@ It is not idempotent (``httpsss://x`` becomes a link only after runs shrink), so
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ _EMOJI = (
 )
 
 # Alphabets, as bodies of a character class applied to lower-cased text. The range from ạ to ỹ holds the
-# Vietnamese vowels with tone marks that are not listed before it.
+# Vietnamese vowels with tone marks that are not listed one by one.
 VIETNAMESE_ALPHABET = "0-9a-zàáâãèéêìíòóôõùúýăđĩũơưạ-ỹ"
 ANY_LETTER_OR_NUMBER = r"\p{L}\p{N}"
 
@@ -96,16 +97,9 @@ class Cleaning:
             text = or_empty(F.call_function("transform", F.array(text), F.expr(f"text -> ({self.rule})"))[0])
         return _squeeze_spaces(text)
 
-    def pieces(self, text: Column | str) -> Column:
-        """Cut raw text into pieces that, cleaned one by one, give the same words as the text cleaned whole.
-
-        Pieces repeat far more often than texts do, so work per distinct piece is a fraction of work per text.
-        Only a tag or a caller's rule can reach across a space; such a text stays in one piece.
-        """
-        text = or_empty(text)
-        if self.rule:
-            return F.array(text)
-        return F.when(text.contains("<") & text.contains(">"), F.array(text)).otherwise(F.split(text, " "))
+    def reaches_across_spaces(self, text: Column) -> Column:
+        """Whether the text has to be cleaned as a whole. Only a tag or a caller's rule can span a space."""
+        return F.lit(True) if self.rule else text.contains("<") & text.contains(">")
 
 
 def words(cleaned: Column | str) -> Column:
@@ -127,10 +121,18 @@ def distinct_forms(text: Column | str, alphabet: str = VIETNAMESE_ALPHABET) -> C
     return F.array_distinct(words(forms))
 
 
+def strip_to_alphabet(cleaned: Column | str, alphabet: str) -> Column:
+    """Delete every character outside ``alphabet``, except those that separate words."""
+    if alphabet == VIETNAMESE_ALPHABET:
+        # Java walks this long class entry by entry but tests listed ASCII letters in one step. Ruling those out
+        # first makes the pass about ten times faster.
+        return F.regexp_replace(cleaned, f"[^{string.ascii_lowercase} ](?<![{alphabet}{FORM_BREAK}])", "")
+    return F.regexp_replace(cleaned, f"[^{alphabet} {FORM_BREAK}]+", "")
+
+
 def _forms_in_place(text: Column | str, alphabet: str) -> Column:
     # The stages run once over the whole text rather than once per token. Single spaces mark the token
     # borders throughout: no stage adds, removes or looks across one.
     text = F.lower(_compose(_squeeze_spaces(or_empty(text))))
     text = _drop_tags(_drop_links(text, FORM_BREAK), FORM_BREAK, never_across=" ")
-    text = _shrink_runs(_drop_emoji(text, FORM_BREAK))
-    return F.regexp_replace(text, f"[^{alphabet} {FORM_BREAK}]+", "")
+    return strip_to_alphabet(_shrink_runs(_drop_emoji(text, FORM_BREAK)), alphabet)

@@ -33,7 +33,7 @@ def classifier_errors(decided: DataFrame) -> DataFrame:
 def blame_errors(errors: DataFrame, weights: Weights, keys: Sequence[str] = COMMENT_KEY) -> DataFrame:
     """Add to each error the token that pushed hardest the wrong way: ``word``, ``start_pos`` and ``word_score``."""
     errors = fan_out(materialize(errors), *keys)
-    scores = weights.sum_by(token_spans(errors, keys), [*keys, "token_no", "start_pos"], "word")
+    scores = weights.sum_words(token_spans(errors, keys), [*keys, "token_no", "start_pos"])
     token = F.struct("token_no", "start_pos", "weight")
     extremes = scores.groupBy(*keys).agg(
         F.min_by(token, F.struct("weight", "token_no")).alias("_lowest"),
@@ -54,7 +54,7 @@ def token_cutoff_sweep(corpus: DataFrame, weights: Weights, cutoffs: Sequence[fl
     placed = corpus.select(*comment, F.posexplode_outer(tokens("text")).alias("_at", "word"))
     is_token = F.col("_at").isNotNull()
     masked = F.array(*(F.count_if(is_token & (F.col("weight") >= cutoff)) for cutoff in cutoffs))
-    scores = weights.sum_by(placed, [*comment, "_at"], "word")
+    scores = weights.sum_words(placed, [*comment, "_at"])
     per_comment = scores.groupBy(*comment).agg(F.count_if(is_token).alias("n_tokens"), masked.alias("n_masked"))
 
     clean, toxic = F.col("label") == 0, F.col("label") == 1

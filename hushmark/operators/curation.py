@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hushmark.functions.cleaning import VIETNAMESE_ALPHABET, token_forms, words
+from hushmark.functions.cleaning import VIETNAMESE_ALPHABET, strip_to_alphabet, token_forms, words
 from hushmark.functions.numeric import total
 from hushmark.functions.tokens import tokens
 from hushmark.operators.corpus import COMMENT_KEY, class_counts
@@ -31,8 +31,7 @@ def high_scoring_unlisted_words(corpus: DataFrame, lexicon: Lexicon, weights: We
     per_comment = corpus.select("label", F.array_distinct(words(weights.features.cleaning.clean("text"))).alias("_words"))
     uses = per_comment.select("label", F.explode("_words").alias("word")).groupBy("word").agg(*class_counts())
     high = weights.score_words(uses, is_cleaned=True).where(F.col("score") >= min_score)
-    form = F.regexp_replace("word", f"[^{lexicon.alphabet}]+", "")
-    unlisted = high.join(lexicon.terms, form == F.col("term"), "left_anti")
+    unlisted = high.join(lexicon.terms, strip_to_alphabet("word", lexicon.alphabet) == F.col("term"), "left_anti")
     return _with_toxic_share(unlisted.select("word", "score", "n_clean", "n_toxic"))
 
 

@@ -15,24 +15,16 @@ from hushmark.errors import DataError
 from hushmark.functions.cleaning import OPTIONAL_STAGES, Cleaning
 from hushmark.functions.features import KINDS, Features
 from hushmark.functions.numeric import ratio
-from hushmark.operators.corpus import COMMENT_KEY
+from hushmark.operators.corpus import COMMENT_KEY, class_counts
 from hushmark.operators.curves import ranking_summary
 from hushmark.operators.frames import report_rows, small_table
 from hushmark.operators.holdout import labelled_margins, threshold_from
 from hushmark.operators.model import Threshold
 from hushmark.operators.moderation import MESSAGE_KEY
-from hushmark.operators.naive_bayes import (
-    ALPHA,
-    Estimate,
-    NaiveBayes,
-    NgramCounts,
-    add_up_counts,
-    count_tokens_by_class,
-    require_trainable,
-)
+from hushmark.operators.naive_bayes import ALPHA, Estimate, NaiveBayes, NgramCounts, add_up_counts, require_trainable
+from hushmark.operators.pieces import explode_features
 from hushmark.operators.vocabulary import term_counts
-from hushmark.operators.weights import explode_features
-from hushmark.runtime import materialize
+from hushmark.runtime import fan_out, materialize
 
 _CASE = (*COMMENT_KEY, "label")
 _EQUAL_WITHIN = 1e-12
@@ -67,20 +59,23 @@ def cleaning_ablation(train: DataFrame, dev: DataFrame) -> DataFrame:
     cleanings = {"none": Cleaning()} | {stage: Cleaning(skip=(stage,)) for stage in OPTIONAL_STAGES}
     columns = {name: (f"clean_{name}", f"toxic_{name}") for name in cleanings} | {"none": ("n_clean", "n_toxic")}
 
-    tokens = _distinct_cleanings(count_tokens_by_class(train), "token", cleanings)
+    text = F.col("text")
+    raw_pieces = F.when(Cleaning().reaches_across_spaces(text), F.array(text)).otherwise(F.split(text, " "))
+    pieces = train.select("label", F.explode(raw_pieces).alias("piece")).groupBy("piece").agg(*class_counts())
+    pieces = _distinct_cleanings(fan_out(pieces), "piece", cleanings)
     uses = (
         (F.col(of_class) * F.col("under")[name].cast("long")).alias(column)
         for name, pair in columns.items()
         for of_class, column in zip(("n_clean", "n_toxic"), pair)
     )
-    counts = NgramCounts(materialize(add_up_counts(explode_features(tokens.select("cleaned", *uses), Features()))))
+    counts = NgramCounts(materialize(add_up_counts(explode_features(pieces.select("cleaned", *uses), Features()))))
     require_trainable(train, counts.totals)
     weights, totals = counts.estimate_all(
         {name: Estimate(ALPHA, F.col(clean) + F.col(toxic) > 0, clean, toxic) for name, (clean, toxic) in columns.items()}
     )
 
     texts = _distinct_cleanings(dev.select(*_CASE, "text"), "text", cleanings)
-    sums = weights.sum_by(texts, [*_CASE, "under"], "cleaned", is_cleaned=True)
+    sums = weights.sum_words(texts, [*_CASE, "under"], "cleaned", is_cleaned=True)
     results = _judge(sums.withColumns({name: F.when(F.col("under")[name], F.col(name)) for name in cleanings}), list(cleanings))
     lines = [(name, totals[name].vocabulary_size, results[name].pr_auc) for name in cleanings]
     return small_table(train.sparkSession, lines, "skipped_stage STRING, vocabulary_size BIGINT, pr_auc DOUBLE")

@@ -44,7 +44,7 @@ class Moderator:
         spans white space.
         """
         place = ["start_pos", "end_pos"]
-        scores = self.model.weights.sum_by(token_spans(rows, keys), [*keys, *place], "word")
+        scores = self.model.weights.sum_words(token_spans(rows, keys), [*keys, *place])
         per_text = scores.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*place, "weight"))).alias("_scored"))
         explained = join_back(self._judge(rows, keys), per_text, keys, "left")
         matched = F.arrays_zip(tokens("text").alias("word"), F.col("hits").alias("toxic"))

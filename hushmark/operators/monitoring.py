@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from hushmark.functions.features import Features
 from hushmark.functions.numeric import ratio, utc_day
 from hushmark.operators.model import Model, Threshold
+from hushmark.operators.pieces import PIECE, cleaned_piece, explode_features, explode_pieces
 from hushmark.operators.text import text_lengths
-from hushmark.operators.weights import explode_features
 from hushmark.runtime import fan_out
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
@@ -51,9 +51,9 @@ def vocabulary_growth(messages: DataFrame, features: Features = Features()) -> D
     need not be removed first. Daily sketches are then merged by a window over one row per calendar day.
     """
     dated = _by_day(messages)
-    pieces = dated.select("utc_day", F.explode(features.cleaning.pieces("text")).alias("token"))
-    debuts = fan_out(pieces.groupBy("token").agg(F.min("utc_day").alias("utc_day")))
-    cleaned = debuts.select("utc_day", features.cleaning.clean("token").alias("cleaned"))
+    pieces = explode_pieces(dated, ["utc_day"], features.cleaning)
+    debuts = fan_out(pieces.groupBy(*PIECE).agg(F.min("utc_day").alias("utc_day")))
+    cleaned = debuts.select("utc_day", cleaned_piece(features.cleaning).alias("cleaned"))
     by_word = cleaned.select("utc_day", F.explode(F.split("cleaned", " ")).alias("word")).where(F.col("word") != "")
     ngrams = by_word.select("*", F.posexplode_outer(features.extract(F.col("word"))).alias("_at", "ngram"))
     sketches = ngrams.groupBy("utc_day").agg(

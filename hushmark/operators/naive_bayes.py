@@ -23,7 +23,8 @@ from hushmark.operators.corpus import class_counts
 from hushmark.operators.frames import named, sum_by
 from hushmark.operators.lookup import SUPPORT, LookupTable, TableFacts
 from hushmark.operators.model import Model
-from hushmark.operators.weights import Weights, explode_features
+from hushmark.operators.pieces import PIECE, cleaned_piece, explode_features, explode_pieces
+from hushmark.operators.weights import Weights
 from hushmark.runtime import fan_out, materialize
 
 VARIANTS = ("complement", "multinomial")
@@ -66,15 +67,14 @@ class Estimate:
         return value if self.keep is None else F.when(self.keep, value)
 
 
-def count_tokens_by_class(train: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
-    """Each distinct raw ``token`` with its uses in clean and toxic comments, spread out for the work that follows."""
-    pieces = train.select("label", F.explode(cleaning.pieces("text")).alias("token"))
-    return fan_out(pieces.groupBy("token").agg(*class_counts()))
+def count_pieces_by_class(train: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
+    """Each distinct piece with its uses in clean and toxic comments, spread out for the work that follows."""
+    return fan_out(explode_pieces(train, ["label"], cleaning).groupBy(*PIECE).agg(*class_counts()))
 
 
-def count_ngrams_by_class(tokens: DataFrame, features: Features = Features()) -> DataFrame:
-    """Each ``ngram`` with its occurrences per class. A token is cleaned and cut once, however often it was used."""
-    cleaned = tokens.select("n_clean", "n_toxic", features.cleaning.clean("token").alias("cleaned"))
+def count_ngrams_by_class(pieces: DataFrame, features: Features = Features()) -> DataFrame:
+    """Each ``ngram`` with its occurrences per class. A piece is cleaned and cut once, however often it was used."""
+    cleaned = pieces.select("n_clean", "n_toxic", cleaned_piece(features.cleaning).alias("cleaned"))
     return add_up_counts(explode_features(cleaned, features))
 
 
@@ -94,8 +94,8 @@ def class_sizes(train: DataFrame) -> tuple[int, int]:
 class NgramCounts:
     """A stored table of ``ngram``, ``n_clean`` and ``n_toxic`` with its totals: all that Naive Bayes learns."""
 
-    def __init__(self, table: DataFrame, features: Features = Features(), tokens: DataFrame | None = None) -> None:
-        self.table, self.features, self._tokens = table, features, tokens
+    def __init__(self, table: DataFrame, features: Features = Features(), pieces: DataFrame | None = None) -> None:
+        self.table, self.features, self._pieces = table, features, pieces
         totals, facts = table.agg(Estimate().totals(), TableFacts.aggregate(table, "ngram")).first()
         self.totals, self._facts = Totals(*totals), TableFacts(*facts)
 
@@ -108,9 +108,9 @@ class NgramCounts:
         uses = F.col("n_clean") + F.col("n_toxic")
         table = LookupTable(self.table.select("ngram", uses.alias(SUPPORT), *named(columns)), "ngram", self._facts)
         weights = Weights(table, self.features)
-        if self._tokens is None:
+        if self._pieces is None:
             return weights
-        return weights.with_shortcuts(self._tokens.withColumn("n", uses), self.totals.clean + self.totals.toxic)
+        return weights.with_shortcuts(self._pieces.withColumn("n", uses), self.totals.clean + self.totals.toxic)
 
     def model(self, alpha: float = ALPHA) -> Model:
         """The complement model, which needs nothing beyond the counts."""
@@ -128,8 +128,8 @@ class NaiveBayes:
 
     def __init__(self, train: DataFrame, features: Features = Features()) -> None:
         self._train = train
-        tokens = materialize(count_tokens_by_class(train, features.cleaning))
-        self.counts = NgramCounts(materialize(count_ngrams_by_class(tokens, features)), features, tokens)
+        pieces = materialize(count_pieces_by_class(train, features.cleaning))
+        self.counts = NgramCounts(materialize(count_ngrams_by_class(pieces, features)), features, pieces)
         require_trainable(train, self.counts.totals)
 
     def bias(self, variant: str) -> float:

@@ -55,7 +55,7 @@ def decisive_words(rows: DataFrame, model: Model, threshold: Threshold, keys: Se
     blocked = fan_out(materialize(blocked), *keys)
 
     placed = blocked.select(*keys, F.posexplode("_words").alias("_at", "word"))
-    scores = model.weights.sum_by(placed, [*keys, "_at"], "word", is_cleaned=True)
+    scores = model.weights.sum_words(placed, [*keys, "_at"], is_cleaned=True)
     # Summed from the weakest word upwards: a growing frame is linear in the text, a shrinking one quadratic.
     weaker = Window.partitionBy(*keys).orderBy("weight", F.desc("_at")).rowsBetween(Window.unboundedPreceding, -1)
     steps = scores.withColumn("_left", exact_sum(F.col("weight"), weaker) + model.bias)

@@ -32,19 +32,15 @@ def nearest_terms(candidates: DataFrame, terms: DataFrame) -> DataFrame:
     neighbours is ever listed: the frontier is reduced to one term per edit slot before it meets the candidates.
     """
     frontier = terms.select(F.col("term").alias("form"), "term")
-    longest = frontier.agg(F.max(F.length("form"))).first()[0] or 0
-    levels: list[DataFrame] = []
-    while longest is not None:
+    levels = [candidates.limit(0).withColumns({"term": F.lit(""), "hops": F.lit(0)})]
+    while longest := frontier.select(F.length("form").alias("size")).orderBy(F.desc("size")).first():
         offers = _edit_slots(frontier).groupBy("_before", "_after").agg(F.min("term").alias("term"))
         # One edit adds at most one character, and a neighbour of this level is at most one level back.
-        unvisited = candidates.where(F.length("form") <= longest + 1)
-        for level in levels[-2:]:
-            unvisited = unvisited.join(level.select("form"), "form", "left_anti")
-        reached = _edit_slots(unvisited).join(offers, ["_before", "_after"])
-        nearest = reached.groupBy(*candidates.columns).agg(F.min("term").alias("term"))
-        frontier = materialize(nearest.withColumn("hops", F.lit(len(levels) + 1)))
+        recent = reduce(DataFrame.unionByName, levels[-2:])
+        unvisited = candidates.where(F.length("form") <= longest.size + 1).join(recent, "form", "left_anti")
+        reached = _edit_slots(unvisited).join(offers, ["_before", "_after"]).groupBy(*candidates.columns)
+        frontier = materialize(reached.agg(F.min("term").alias("term"), F.lit(len(levels)).alias("hops")))
         levels.append(frontier)
-        longest = frontier.agg(F.max(F.length("form"))).first()[0]
     return reduce(DataFrame.unionByName, levels)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hushmark.functions.arrays import tally
 from hushmark.functions.features import Features
 from hushmark.functions.numeric import total
 from hushmark.operators.lookup import SUPPORT, LookupTable
@@ -22,15 +23,8 @@ def term_counts(
     shuffle or to hold in a hash table. With ``keep_empty`` a text without features gives one row of nulls.
     """
     cleaned = rows.select(*columns, features.cleaning.clean("text").alias("_cleaned"))
-    ordered = cleaned.select(*columns, F.sort_array(features.extract(F.col("_cleaned"))).alias("_sorted"))
-    run_ends = F.filter(
-        F.sequence(F.lit(0), F.size("_sorted")), lambda at: ~F.get("_sorted", at - 1).eqNullSafe(F.get("_sorted", at))
-    )
-    bordered = ordered.withColumn("_borders", run_ends)
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    runs = bordered.select("*", explode(F.slice("_borders", 2, F.size("_borders"))).alias("_run", "_end"))
-    start = F.get("_borders", "_run")
-    return runs.select(*columns, F.get("_sorted", start).alias("ngram"), (F.col("_end") - start).cast("long").alias("tf"))
+    inline = F.inline_outer if keep_empty else F.inline
+    return cleaned.select(*columns, inline(tally(features.extract(F.col("_cleaned")))).alias("ngram", "tf"))
 
 
 def ngram_frequencies(rows: DataFrame, groups: Sequence[str] = (), features: Features = Features()) -> DataFrame:

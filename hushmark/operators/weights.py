@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.functions.features import Features
 from hushmark.functions.numeric import exact_sum
-from hushmark.operators.frames import join_back, named
+from hushmark.operators.frames import join_back, named, sum_by
 from hushmark.operators.lookup import LookupTable
+from hushmark.operators.pieces import cleaned_piece, explode_features, explode_pieces
 from hushmark.runtime import fan_out, materialize
 
 # Bounds on the table of ready-made token scores, which is always broadcast.
@@ -32,60 +33,62 @@ class Weights:
     features: Features = Features()
     shortcuts: DataFrame | None = None
 
-    def with_shortcuts(self, tokens: DataFrame, n_occurrences: int) -> Weights:
-        """Precompute the commonest of ``tokens`` (``token``, ``n``), whose n-grams occur ``n_occurrences`` times.
+    def with_shortcuts(self, pieces: DataFrame, n_occurrences: int) -> Weights:
+        """Precompute the commonest of ``pieces`` (``piece``, ``n``), whose n-grams occur ``n_occurrences`` times.
 
-        Every use of a kept token adds to ``n_occurrences``, so fewer than ``MAX_SHORTCUTS`` tokens can each be
-        used more than ``n_occurrences / MAX_SHORTCUTS`` times.
+        A piece is kept if it accounts for more than ``1 / MAX_SHORTCUTS`` of those occurrences, which bounds the
+        table. Pieces too rare to qualify at a usual length are not even scored.
         """
-        is_common = F.col("n") > max(1.0, n_occurrences / MAX_SHORTCUTS)
-        common = tokens.where(is_common & (F.octet_length("token") <= MAX_SHORTCUT_BYTES))
-        return replace(self, shortcuts=self.sum_by(common, ["token"], "token").where(F.col("n_ngrams") > 0))
+        enough = n_occurrences / MAX_SHORTCUTS
+        likely = pieces.where((F.col("n") > max(1.0, enough / 16)) & (F.octet_length("piece") <= MAX_SHORTCUT_BYTES))
+        likely = sum_by(fan_out(likely.select("piece", "n"), "piece"), "piece")
+        cleaned = likely.withColumn("cleaned", self.features.cleaning.clean("piece"))
+        # A piece that cleaning leaves as it is can stand in for an already cleaned word too.
+        marked = cleaned.withColumn("is_word", F.col("cleaned") == F.col("piece"))
+        scored = self._add_up(marked, ["piece", "is_word", "n"], self._amounts())
+        return replace(self, shortcuts=scored.where(F.col("n") * F.col("n_ngrams") > enough).drop("n"))
 
     def sum_texts(self, rows: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
-        """``sum_by`` for whole texts, each cleaned as a whole."""
-        pieces = rows.select(*keys, F.explode(self.features.cleaning.pieces(text)).alias("_piece"))
-        return self.sum_by(pieces, keys, "_piece")
+        """Per ``keys``: each weight column summed over the n-grams of the text, cleaned as a whole.
 
-    def sum_by(self, rows: DataFrame, keys: Sequence[str], token: str, is_cleaned: bool = False) -> DataFrame:
-        """Per ``keys``: each weight column summed over the n-grams of the ``token`` column.
-
-        Each value is cleaned alone unless it ``is_cleaned``. Unknown n-grams add 0 and no key is lost;
-        ``n_ngrams`` and ``n_known`` count all and known ones. ``keys`` are hashed per n-gram, so keep them narrow.
+        Unknown n-grams add 0 and no key is lost; ``n_ngrams`` and ``n_known`` count all and known ones.
+        ``keys`` are hashed once per n-gram, so they should be narrow.
         """
-        values = self.table.values
-        cleaned = F.col(token) if is_cleaned else self.features.cleaning.clean(token)
-        counted = {"n_ngrams": "ngram", "n_known": values[0]}
-        amounts = {name: F.col(name) for name in values}
-        amounts |= {name: F.col(column).isNotNull().cast("long") for name, column in counted.items()}
-        carried = list(keys)
-        if self.shortcuts is not None and not is_cleaned:
-            ready = {name: f"_ready_{name}" for name in amounts}
-            rows = rows.join(F.broadcast(self.shortcuts.withColumnsRenamed({"token": token, **ready})), token, "left")
-            cleaned = F.when(F.col(ready[values[0]]).isNull(), cleaned)
-            amounts = {name: F.coalesce(ready[name], amount) for name, amount in amounts.items()}
-            carried += ready.values()
-
-        ngrams = explode_features(rows.select(*carried, cleaned.alias("cleaned")), self.features)
-        sums = {name: F.sum(amount) if name in counted else exact_sum(amount) for name, amount in amounts.items()}
-        return self.table.attach(ngrams).groupBy(*keys).agg(*named(sums))
+        return self._sum_pieces(explode_pieces(rows, keys, self.features.cleaning, text), keys)
+
+    def sum_words(self, rows: DataFrame, keys: Sequence[str], word: str = "word", is_cleaned: bool = False) -> DataFrame:
+        """Like ``sum_texts`` for a column of single tokens, each cleaned alone unless it ``is_cleaned``."""
+        return self._sum_pieces(rows.select(*keys, F.col(word).alias("piece"), F.lit(is_cleaned).alias("is_cleaned")), keys)
 
     def score_words(self, rows: DataFrame, word: str = "word", is_cleaned: bool = False) -> DataFrame:
         """Add to each row the ``score`` of its ``word``: the sum of ``weight`` over the word's n-grams."""
         # Grouping by a row number keeps the work linear in a word's length; the checkpoint pins the numbers.
         numbered = fan_out(materialize(rows.withColumn("_row", F.monotonically_increasing_id())), "_row")
-        scores = self.sum_by(numbered, ["_row"], word, is_cleaned).select("_row", F.col("weight").alias("score"))
+        scores = self.sum_words(numbered, ["_row"], word, is_cleaned).select("_row", F.col("weight").alias("score"))
         return join_back(numbered, scores, ["_row"]).drop("_row")
 
+    def _sum_pieces(self, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+        cleaned, amounts = cleaned_piece(self.features.cleaning), self._amounts()
+        if self.shortcuts is None:
+            return self._add_up(pieces.select(*keys, cleaned.alias("cleaned")), keys, amounts)
 
-def explode_features(rows: DataFrame, features: Features) -> DataFrame:
-    """Replace the ``cleaned`` column with one ``ngram`` per row; null where a text has none.
+        ready = {name: f"_ready_{name}" for name in amounts}
+        shortcuts = self.shortcuts.withColumnsRenamed({"piece": "_common", **ready})
+        applies = (F.col("piece") == F.col("_common")) & (F.col("is_word") | ~F.col("is_cleaned"))
+        still_open = F.when(F.col("_common").isNull(), cleaned).alias("cleaned")
+        looked_up = pieces.join(F.broadcast(shortcuts), applies, "left").select(*keys, *ready.values(), still_open)
+        return self._add_up(looked_up, keys, {name: F.coalesce(ready[name], amount) for name, amount in amounts.items()})
 
-    Going through words first means that the n-grams of a long text are never all in memory at once.
-    """
-    others = [name for name in rows.columns if name != "cleaned"]
-    by_word = rows.select(*others, F.explode_outer(F.split("cleaned", " ")).alias("_word"))
-    return by_word.select(*others, F.explode_outer(features.extract(F.col("_word"))).alias("ngram"))
+    def _amounts(self) -> dict[str, Column]:
+        """What one n-gram occurrence adds to each result column."""
+        values = self.table.values
+        counted = {"n_ngrams": F.col("ngram"), "n_known": F.col(values[0])}
+        return {name: F.col(name) for name in values} | {name: of.isNotNull().cast("long") for name, of in counted.items()}
+
+    def _add_up(self, cleaned: DataFrame, keys: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+        values = self.table.values
+        sums = {name: exact_sum(amount) if name in values else F.sum(amount) for name, amount in amounts.items()}
+        return self.table.attach(explode_features(cleaned, self.features)).groupBy(*keys).agg(*named(sums))
 
 
 def seed_weights(terms: DataFrame, features: Features = Features()) -> Weights:

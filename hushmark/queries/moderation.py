@@ -12,6 +12,7 @@ from hushmark.operators.weights import seed_weights
 from hushmark.plans import serving
 from hushmark.plans.rebuild import Rebuild
 from hushmark.queries.dataset import Dataset
+from hushmark.sources.artifacts import load_moderator
 
 
 def score_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,14 +43,15 @@ def moderate_messages(spark: SparkSession, folder: str) -> DataFrame:
 def explain_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each verdict with a scored, flagged span for every token."""
     data = Dataset(spark, folder)
-    return _explained(data, data.scratch("explained")).select("message_id", "p_toxic", "blocked", "spans")
+    moderator = load_moderator(spark, data.store_model(), data.lexicon())
+    return moderator.explain(data.messages()).select("message_id", "p_toxic", "blocked", "spans")
 
 
 def review_panels(spark: SparkSession, folder: str) -> DataFrame:
     """Why each flagged message was filtered, built from the stored moderation results."""
     data = Dataset(spark, folder)
     explained = data.scratch("explained")
-    _explained(data, explained)
+    serving.moderate_backlog(data.deliveries(), data.store_model(), data.lexicon(), explained, explain=True)
     return serving.build_review_table(spark, explained, data.scratch("review"))
 
 
@@ -82,7 +84,3 @@ def rebuild_and_serve(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     moderated = Rebuild(data.comments, data.deliveries(), data.lexicon(), data.scratch("rebuild")).run()
     return moderated.select("message_id", "margin", "threshold", "blocked", "display", "flagged")
-
-
-def _explained(data: Dataset, output: str) -> DataFrame:
-    return serving.moderate_backlog(data.deliveries(), data.store_model(), data.lexicon(), output, explain=True)

@@ -19,8 +19,11 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Plans here have many expressions: skip recording where each was made, and keep their generated code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One task chains many small sorts and aggregations, each of which reserves at least a page.
+    "spark.buffer.pageSize": "4m",
 }
 
 

@@ -18,7 +18,7 @@ from hushmark.operators.naive_bayes import (
     NgramCounts,
     add_up_counts,
     count_ngrams_by_class,
-    count_tokens_by_class,
+    count_pieces_by_class,
 )
 from hushmark.runtime import materialize
 from hushmark.sources.artifacts import save_model
@@ -73,7 +73,7 @@ def freeze_model(spark: SparkSession, folder: str, model_folder: str, alpha: flo
 def _ngram_counts(features: Features) -> LiveView:
     def count(comments: DataFrame) -> DataFrame:
         train = canonical_corpus(comments, ["train"])
-        return count_ngrams_by_class(count_tokens_by_class(train, features.cleaning), features)
+        return count_ngrams_by_class(count_pieces_by_class(train, features.cleaning), features)
 
     return LiveView("ngram_counts", count, add_up_counts)
 

@@ -13,6 +13,7 @@ from hushmark.functions.tokens import or_empty
 from hushmark.operators.frames import sum_by
 from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.moderation import flag_counts, with_flag_rate
+from hushmark.runtime import fan_out
 from hushmark.sources.artifacts import load_moderator
 from hushmark.streaming.views import LiveView, start_views
 
@@ -113,5 +114,9 @@ def start_moderation(
     watermark, so a message is scored once however late it, or a copy of it, arrives.
     """
     moderator = load_moderator(messages.sparkSession, model_folder, lexicon)
-    prepare = moderator.explain if HISTORY in views else moderator.moderate
+    moderate = moderator.explain if HISTORY in views else moderator.moderate
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return moderate(fan_out(batch, "message_id"))
+
     return start_views(messages.dropDuplicates(["message_id"]), folder, views, prepare, follow)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hushmark import Cleaning, Features
-from hushmark.functions.cleaning import token_forms
+from hushmark.functions.cleaning import OPTIONAL_STAGES, token_forms
 from hushmark.functions.tokens import tokens
+from hushmark.operators.pieces import cleaned_piece, explode_pieces
 from hushmark.operators.text import cleaning_stage_counts, token_spans
 from hushmark.operators.vocabulary import build_vocabulary, term_counts
 from tests import brute_force
@@ -60,11 +61,16 @@ def test_exactly_the_unicode_white_space_separates_tokens(spark):
     assert in_order(texts_table(spark, [text]), tokens("text")) == [text.split()]
 
 
-@pytest.mark.parametrize("skip", [(), ("nfc",), ("lower",), ("links",), ("tags",), ("emoji",), ("runs",)])
-def test_pieces_cleaned_alone_give_the_words_of_the_whole_text(spark, skip):
-    cleaning, table = Cleaning(skip), texts_table(spark, jumbles(3000))
-    piecewise = in_order(table, F.transform(cleaning.pieces("text"), lambda piece: cleaning.clean(piece)))
-    assert [" ".join(pieces).split() for pieces in piecewise] == [text.split() for text in in_order(table, cleaning.clean("text"))]
+@pytest.mark.parametrize(
+    "cleaning", [Cleaning(), Cleaning(rule="replace(text, 'z a', 'x')"), *(Cleaning((stage,)) for stage in OPTIONAL_STAGES)]
+)
+def test_pieces_cleaned_alone_give_the_words_of_the_whole_text(spark, cleaning):
+    def words_of(rows, cleaned):
+        return sorted((at, word) for at, text in rows.select("message_id", cleaned).collect() for word in text.split())
+
+    table = texts_table(spark, jumbles(3000))
+    pieces = explode_pieces(table, ["message_id"], cleaning)
+    assert words_of(pieces, cleaned_piece(cleaning)) == words_of(table, cleaning.clean("text"))
 
 
 def test_links_are_found_in_any_case_without_lower_casing(spark):
