@@ -35,7 +35,7 @@ _VIEWS = {view.name: view for view in (*messages.VIEWS, *labels.VIEWS)}
 _MESSAGE_VIEWS = [view.name for view in messages.VIEWS]
 
 _OPTIONS: dict[str, dict] = {
-    "--corpus": {"required": True, "help": "labelled comments: Parquet, an export, or a folder with train.csv and so on"},
+    "--corpus": {"required": True, "help": "labelled comments: Parquet, an export, or a folder of <split>.csv files"},
     "--files": {"required": True, "help": "Parquet with one delivered CSV file per row"},
     "--messages": {"required": True, "help": "Parquet with message_id and text"},
     "--scores": {"required": True, "help": "Parquet with comment_id, scorer and score"},
@@ -124,7 +124,8 @@ def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("train", "--corpus", "--model", "--reports", *_FEATURES, "--alpha", "--strict")
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fit both Naive Bayes variants and store the winner."""
-    return training.train_and_select(_corpus(spark, args), args.model, args.reports, _features(args), args.alpha, args.strict)
+    corpus = _corpus(spark, args)
+    return training.train_and_select(corpus, args.model, args.reports, _features(args), args.alpha, args.strict)
 
 
 @_command("train-logistic", "--corpus", "--model", "--reports", *_FEATURES, "--strict")
@@ -162,7 +163,8 @@ def _gate(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("moderate", "--messages", "--model", *_LEXICON, "--output", "--explain")
 def _moderate(spark: SparkSession, args: Arguments) -> None:
     """Mask and flag a backlog of messages."""
-    serving.moderate_backlog(read_input(spark, args.messages), args.model, _lexicon(spark, args), args.output, args.explain)
+    backlog = read_input(spark, args.messages)
+    serving.moderate_backlog(backlog, args.model, _lexicon(spark, args), args.output, args.explain)
 
 
 @_command("review", "--input", "--output")
@@ -198,7 +200,8 @@ def _stream_messages(spark: SparkSession, args: Arguments) -> None:
     """Start or resume moderating messages as their files arrive."""
     stream = watch_folder(spark, args.messages, inputs.MESSAGES, args.files_per_batch)
     views = [_VIEWS[name] for name in args.views]
-    messages.start_moderation(stream, args.model, _lexicon(spark, args), args.output, views, args.follow).awaitTermination()
+    query = messages.start_moderation(stream, args.model, _lexicon(spark, args), args.output, views, args.follow)
+    query.awaitTermination()
 
 
 @_command("stream-comments", "--corpus", *_FEATURES, *_STREAM)

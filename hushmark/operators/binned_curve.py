@@ -26,7 +26,9 @@ def approx_operating_point(cases: DataFrame, group: str, n_cuts: int = 1024) ->
     placed = LookupTable.measure(cuts, group, array_bytes=9 * n_cuts).attach(cases)
     placed = placed.withColumn("_cut", _count_at_most(F.col("cuts"), F.col("score"), n_cuts + 1))
     is_on_cut = F.get("cuts", F.col("_cut") - 1).eqNullSafe(F.col("score"))
-    bins = placed.groupBy(group, "_cut", is_on_cut.alias("_on_cut")).agg(F.min("score").alias("threshold"), *class_counts())
+    bins = placed.groupBy(group, "_cut", is_on_cut.alias("_on_cut")).agg(
+        F.min("score").alias("threshold"), *class_counts()
+    )
 
     downwards = Window.partitionBy(group).orderBy(F.desc("threshold"))
     n_toxic, size = F.col("n_toxic"), F.col("n_toxic") + F.col("n_clean")

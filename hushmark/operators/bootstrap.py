@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hushmark.errors import DataError
 from hushmark.functions.numeric import exact_sum
 from hushmark.operators.curves import pr_curve, summarize_curve
+from hushmark.runtime import fan_out
 
 # Tasks receive this module's functions by value, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,7 +47,7 @@ def average_precision_interval(
 
     stretch = F.floor((F.col("tp") + F.col("fp") - 1) / stretch_size).alias("stretch")
     points = curve.select(stretch, "n_toxic", "n_clean", "tp", "fp", "all_tp", "all_fp")
-    parts = points.groupBy("stretch").applyInPandas(resample, "resample BIGINT, part DOUBLE")
+    parts = fan_out(points, "stretch").groupBy("stretch").applyInPandas(resample, "resample BIGINT, part DOUBLE")
     resampled = parts.groupBy("resample").agg(exact_sum(F.col("part")).alias("pr_auc"))
     tail = (1 - confidence) / 2
     return resampled.agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hushmark.functions.cleaning import VIETNAMESE_ALPHABET, strip_to_alphabet, token_forms, words
+from hushmark.functions.cleaning import FORM_BREAK, VIETNAMESE_ALPHABET, strip_to_alphabet, token_forms, words
 from hushmark.functions.numeric import total
 from hushmark.functions.tokens import tokens
 from hushmark.operators.corpus import COMMENT_KEY, class_counts
@@ -26,9 +26,12 @@ def term_report(lexicon_terms: DataFrame, corpus: DataFrame, alphabet: str = VIE
     return _with_toxic_share(report.select("list_name", "term", "n_entries", "well_formed", "n_clean", "n_toxic"))
 
 
-def high_scoring_unlisted_words(corpus: DataFrame, lexicon: Lexicon, weights: Weights, min_score: float = 5.0) -> DataFrame:
+def high_scoring_unlisted_words(
+    corpus: DataFrame, lexicon: Lexicon, weights: Weights, min_score: float = 5.0
+) -> DataFrame:
     """Cleaned words that score as toxic but are not masked; ``toxic_share`` tells insults from bystanders."""
-    per_comment = corpus.select("label", F.array_distinct(words(weights.features.cleaning.clean("text"))).alias("_words"))
+    distinct_words = F.array_distinct(words(weights.features.cleaning.clean("text")))
+    per_comment = corpus.select("label", distinct_words.alias("_words"))
     uses = per_comment.select("label", F.explode("_words").alias("word")).groupBy("word").agg(*class_counts())
     high = weights.score_words(uses, is_cleaned=True).where(F.col("score") >= min_score)
     unlisted = high.join(lexicon.terms, strip_to_alphabet("word", lexicon.alphabet) == F.col("term"), "left_anti")
@@ -49,13 +52,44 @@ def caught_spellings(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     pairs = F.inline(F.arrays_zip(F.col("token_terms").alias("term"), tokens("text").alias("word")))
     hits = with_hits.select("message_id", "session_id", "received_at", pairs).where(F.col("term").isNotNull())
     occurrences, first_seen = F.sum("occurrences").alias("occurrences"), F.min("first_seen").alias("first_seen")
-    return (
-        hits.groupBy("term", "word", "session_id", "message_id")
-        .agg(F.count("*").alias("occurrences"), F.min("received_at").alias("first_seen"))
-        .groupBy("term", "word", "session_id")
-        .agg(occurrences, F.count("*").alias("n_messages"), first_seen)
-        .groupBy("term", "word")
-        .agg(occurrences, F.sum("n_messages").alias("n_messages"), F.count("session_id").alias("n_sessions"), first_seen)
+    per_message = hits.groupBy("term", "word", "session_id", "message_id").agg(
+        F.count("*").alias("occurrences"), F.min("received_at").alias("first_seen")
+    )
+    per_session = per_message.groupBy("term", "word", "session_id").agg(
+        occurrences, F.count("*").alias("n_messages"), first_seen
+    )
+    return per_session.groupBy("term", "word").agg(
+        occurrences, F.sum("n_messages").alias("n_messages"), F.count("session_id").alias("n_sessions"), first_seen
+    )
+
+
+def change_impact(corpus: DataFrame, current: Lexicon, edited: Lexicon) -> DataFrame:
+    """Per term, the clean and toxic comments whose verdict an edit of the lexicon would turn.
+
+    A comment is ``newly_masked`` if only the edited list finds a word in it, and ``no_longer_masked`` if only
+    the current one does. It counts for each term of that list that it holds.
+    """
+    before = current.held_terms(corpus, COMMENT_KEY).withColumnRenamed("held", "_before")
+    had_hit, has_hit = F.size("_before") > 0, F.size("held") > 0
+    turned = edited.held_terms(before, COMMENT_KEY).where(had_hit != has_hit)
+    effect = F.when(has_hit, "newly_masked").otherwise("no_longer_masked")
+    per_term = turned.select("label", effect.alias("effect"), F.explode(F.concat("_before", "held")).alias("term"))
+    return _with_toxic_share(per_term.groupBy("term", "effect").agg(*class_counts()))
+
+
+def spaced_out_terms(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per term, the messages that spell it one letter per token (``z a b``), which masking cannot see.
+
+    ``n_unmasked`` counts those in which no other word is masked either.
+    """
+    forms = F.replace(F.array_join(token_forms("text", lexicon.alphabet), " "), F.lit(FORM_BREAK))
+    letter_runs = F.regexp_extract_all(forms, F.lit(r"(?<![^ ])[^ ](?: [^ ](?![^ ]))++"), 0)
+    spaced = messages.withColumn("_runs", letter_runs).where(F.size("_runs") > 0)
+    closed_up = F.array_join(F.transform("_runs", lambda run: F.replace(run, F.lit(" "))), " ")
+    respelled = lexicon.match(spaced, MESSAGE_KEY).withColumn("text", closed_up)
+    uses = lexicon.held_terms(respelled, MESSAGE_KEY).select("n_hits", F.explode("held").alias("term"))
+    return uses.groupBy("term").agg(
+        F.count("*").alias("n_messages"), F.count_if(F.col("n_hits") == 0).alias("n_unmasked")
     )
 
 

@@ -88,7 +88,8 @@ def precision_floor_threshold(
 ) -> DataFrame:
     """The cautious alternative: most recall at a precision of ``floor`` or more, if that is ``reachable``."""
     summary = ranking_summary(cases, groups, score, floor)
-    return summary.select(*groups, F.col("at_floor").isNotNull().alias("reachable"), "at_floor.*").drop("f1", "tp", "fp")
+    reachable = F.col("at_floor").isNotNull().alias("reachable")
+    return summary.select(*groups, reachable, "at_floor.threshold", "at_floor.precision", "at_floor.recall")
 
 
 def lock_thresholds(dev_cases: DataFrame, group: str) -> LookupTable:

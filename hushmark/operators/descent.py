@@ -72,7 +72,8 @@ class LogLoss:
     def minimize(self, vectors: DataFrame, n_features: int) -> tuple[np.ndarray, float]:
         """Weights and intercept for count vectors with a ``label`` and a fixed ``offset`` to each margin."""
         schema = ", ".join(f"{name} BINARY" for name in _Block._fields)
-        blocks = materialize(vectors.select("label", "offset", "feature_indexes", "counts", "norm").mapInArrow(_pack, schema))
+        needed = vectors.select("label", "offset", "feature_indexes", "counts", "norm")
+        blocks = materialize(needed.mapInArrow(_pack, schema))
         means = _sum_over_blocks(blocks, None, n_features)[:n_features] / self.n_rows
         # The search moves the intercept of the centred features, in units that give it the penalty's curvature.
         unit = self.n_rows * math.sqrt(2 * self.penalty / (self.n_clean * self.n_toxic))
@@ -152,4 +153,5 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             indexes=batch["feature_indexes"].flatten().to_numpy(),
             values=batch["counts"].flatten().to_numpy() / np.repeat(batch["norm"].fill_null(1.0).to_numpy(), sizes),
         )
-        yield pa.record_batch([[array.astype(kind).tobytes()] for array, kind in zip(block, _BLOCK_TYPES)], block._fields)
+        columns = [[array.astype(kind).tobytes()] for array, kind in zip(block, _BLOCK_TYPES)]
+        yield pa.record_batch(columns, block._fields)

@@ -39,7 +39,8 @@ class EstimatorModel(Model):
         """The log-odds of the classifier's probability, or its raw score if it gives no probability."""
         predicted = self.pipeline.transform(_with_ngrams(rows, keys, text, self.features))
         if "probability" in predicted.columns:
-            clean, toxic = (F.greatest(vector_to_array(F.col("probability"))[at], F.lit(sys.float_info.min)) for at in (0, 1))
+            probabilities = vector_to_array(F.col("probability"))
+            clean, toxic = (F.greatest(probabilities[label], F.lit(sys.float_info.min)) for label in (0, 1))
             margin = F.log(toxic) - F.log(clean)
         else:
             margin = vector_to_array(F.col("rawPrediction"))[1]

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hushmark.errors import DataError
 from hushmark.functions.cleaning import OPTIONAL_STAGES, Cleaning
 from hushmark.functions.features import KINDS, Features
 from hushmark.functions.numeric import ratio
@@ -45,11 +44,10 @@ def grid_search(
         for name, (smallest, largest, alpha) in settings.items()
     }
     weights, totals = NaiveBayes(train, all_sizes).counts.estimate_all(estimates)
-    results = _judge(weights.sum_texts(dev, _CASE), list(settings))
+    pr_auc = _average_precisions(weights.sum_texts(dev, _CASE), list(settings))
 
-    highest = max(result.pr_auc for result in results.values())
-    best = next(name for name in settings if highest - results[name].pr_auc <= _EQUAL_WITHIN)
-    lines = [(*settings[name], totals[name].vocabulary_size, results[name].pr_auc, name == best) for name in settings]
+    best = next(name for name in settings if max(pr_auc.values()) - pr_auc[name] <= _EQUAL_WITHIN)
+    lines = [(*settings[name], totals[name].vocabulary_size, pr_auc[name], name == best) for name in settings]
     schema = "ngram_min INT, ngram_max INT, alpha DOUBLE, vocabulary_size BIGINT, pr_auc DOUBLE, is_best BOOLEAN"
     return small_table(train.sparkSession, lines, schema)
 
@@ -71,13 +69,17 @@ def cleaning_ablation(train: DataFrame, dev: DataFrame) -> DataFrame:
     counts = NgramCounts(materialize(add_up_counts(explode_features(pieces.select("cleaned", *uses), Features()))))
     require_trainable(train, counts.totals)
     weights, totals = counts.estimate_all(
-        {name: Estimate(ALPHA, F.col(clean) + F.col(toxic) > 0, clean, toxic) for name, (clean, toxic) in columns.items()}
+        {
+            name: Estimate(keep=F.col(clean) + F.col(toxic) > 0, clean=clean, toxic=toxic)
+            for name, (clean, toxic) in columns.items()
+        }
     )
 
     texts = _distinct_cleanings(dev.select(*_CASE, "text"), "text", cleanings)
     sums = weights.sum_words(texts, [*_CASE, "under"], "cleaned", is_cleaned=True)
-    results = _judge(sums.withColumns({name: F.when(F.col("under")[name], F.col(name)) for name in cleanings}), list(cleanings))
-    lines = [(name, totals[name].vocabulary_size, results[name].pr_auc) for name in cleanings]
+    margins = sums.withColumns({name: F.when(F.col("under")[name], F.col(name)) for name in cleanings})
+    pr_auc = _average_precisions(margins, list(cleanings))
+    lines = [(name, totals[name].vocabulary_size, pr_auc[name]) for name in cleanings]
     return small_table(train.sparkSession, lines, "skipped_stage STRING, vocabulary_size BIGINT, pr_auc DOUBLE")
 
 
@@ -109,10 +111,11 @@ def pruning_check(
     weights, totals = counts.estimate_all({"full": Estimate(), **estimates})
 
     margins = materialize(weights.sum_texts(dev, _CASE))
-    results = _judge(margins, list(floors))
+    pr_auc = _average_precisions(margins, list(floors))
     under_full = threshold.blocks(F.col("full"))
-    changed = margins.agg(*(F.count_if(threshold.blocks(F.col(name)) != under_full).alias(name) for name in floors)).first()
-    lines = [(floor, totals[name].vocabulary_size, results[name].pr_auc, changed[name]) for name, floor in floors.items()]
+    changes = (F.count_if(threshold.blocks(F.col(name)) != under_full).alias(name) for name in floors)
+    changed = margins.agg(*changes).first()
+    lines = [(floor, totals[name].vocabulary_size, pr_auc[name], changed[name]) for name, floor in floors.items()]
     schema = "min_docs INT, vocabulary_size BIGINT, pr_auc DOUBLE, n_verdicts_changed BIGINT"
     return small_table(train.sparkSession, lines, schema)
 
@@ -124,7 +127,7 @@ def compare_feature_kinds(train: DataFrame, dev: DataFrame, hard_cases: DataFram
     for kind in KINDS:
         model = NaiveBayes(train, Features(kind=kind)).model()
         summary = ranking_summary(labelled_margins(model, dev), score="margin").first()
-        caught = F.count_if(threshold_from(summary, model).blocks(F.col("margin")))
+        caught = F.count_if(threshold_from(summary).blocks(F.col("margin")))
         recall = model.margins(disguised, ["case_id"]).agg(ratio(caught, F.count("*"))).first()[0]
         dev_f1 = 2 * summary.best.tp / (summary.best.tp + summary.best.fp + summary.n_toxic)
         lines.append((kind, model.vocabulary_size, summary.pr_auc, dev_f1, recall))
@@ -138,17 +141,18 @@ def shadow_comparison(
     """The messages whose block decision a model with other smoothing would change, each at its own dev threshold."""
     estimates = {"current_margin": Estimate(current_alpha), "candidate_margin": Estimate(candidate_alpha)}
     weights, _ = NaiveBayes(train).counts.estimate_all(estimates)
-    results = _judge(weights.sum_texts(dev, _CASE), list(estimates))
-    current, candidate = (F.col(name) >= results[name].best.threshold for name in estimates)
+    summaries = _curve_summaries(weights.sum_texts(dev, _CASE), list(estimates))
+    current, candidate = (threshold_from(summaries.get(name)).blocks(F.col(name)) for name in estimates)
     shift = F.when(candidate, "newly_blocked").otherwise("newly_allowed")
     disputed = weights.sum_texts(messages, MESSAGE_KEY).where(current != candidate)
     return disputed.select(*MESSAGE_KEY, shift.alias("shift"), *estimates)
 
 
-def _judge(margins: DataFrame, names: list[str]) -> dict[str, Row]:
+def _curve_summaries(margins: DataFrame, names: list[str]) -> dict[str, Row]:
     """The curve summary of each named margin column; a null margin does not take part."""
     cases = margins.unpivot("label", names, "alternative", "score").where(F.col("score").isNotNull())
-    results = {row.alternative: row for row in report_rows(ranking_summary(cases, ["alternative"]))}
-    if not results:
-        raise DataError("Nothing can be compared: the dev split has no usable comments.")
-    return results
+    return {row.alternative: row for row in report_rows(ranking_summary(cases, ["alternative"]))}
+
+
+def _average_precisions(margins: DataFrame, names: list[str]) -> dict[str, float]:
+    return dict.fromkeys(names, 0.0) | {name: row.pr_auc for name, row in _curve_summaries(margins, names).items()}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -22,14 +22,29 @@ def require_columns(rows: DataFrame, *names: str) -> None:
         raise DataError(f"Missing columns {missing}; the input has {rows.columns}.")
 
 
-def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key``, where rows with the same key are exact copies.
+def drop_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keep one row per ``keys`` of a table or stream in which rows with the same keys are exact copies.
 
-    Copies collapse before the shuffle, so a flood of them does not land in one task. The other columns travel
-    as one struct: plans that read the result twice then share the shuffle instead of pruning it two ways.
+    Copies collapse before the shuffle, so a flood of them does not land in one task. A stream remembers its keys
+    without a watermark, because a copy may come at any time.
     """
-    others = F.struct(*(name for name in rows.columns if name != key))
-    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.first(others).alias("_row")).select(key, "_row.*")
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    if rows.isStreaming:
+        return _thin_out_copies(rows, list(keys)).dropDuplicates(list(keys))
+    # The other columns travel as one struct, so plans that read the result twice share one shuffle.
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    return rows.groupBy(*keys).agg(F.first(others).alias("_row")).select(*keys, "_row.*")
+
+
+def _thin_out_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the copies within each Arrow batch: streaming deduplication has no map-side step of its own."""
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema)
 
 
 def join_back(rows: DataFrame, derived: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,9 +72,10 @@ def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
-def stacked_aggregates(rows: DataFrame, lines: Sequence[Mapping[str, Column]]) -> DataFrame:
-    """One result row per set of named aggregates, all computed in a single pass over ``rows``."""
-    return rows.agg(F.array(*(F.struct(*named(line)) for line in lines)).alias("_lines")).select(F.inline("_lines"))
+def stacked_aggregates(rows: DataFrame, lines: Sequence[Mapping[str, Column]], groups: Sequence[str] = ()) -> DataFrame:
+    """Per group, one result row for each set of named aggregates, all computed in a single pass over ``rows``."""
+    stacked = F.array(*(F.struct(*named(line)) for line in lines))
+    return rows.groupBy(*groups).agg(stacked.alias("_lines")).select(*groups, F.inline("_lines"))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

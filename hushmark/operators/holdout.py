@@ -43,7 +43,7 @@ class Evaluation:
         candidate = {"floor": self.floor, "reachable": self.at_floor is not None}
         if self.at_floor is not None:
             point = self.at_floor
-            candidate |= {"threshold": probability_at(point.threshold), "precision": point.precision, "recall": point.recall}
+            candidate.update(threshold=probability_at(point.threshold), precision=point.precision, recall=point.recall)
         threshold = self.threshold
         return {
             "model_id": threshold.model_id,
@@ -53,11 +53,12 @@ class Evaluation:
             "pr_auc": {line.split: line.pr_auc for line in self.lines if line.predictor == "model"},
             "model_toxic_class": self._metrics_of("model"),
             "majority_baseline_toxic_class": self._metrics_of("baseline"),
-            "audit": f"{threshold.locked_on}: threshold {threshold.probability!r} was locked on dev, then applied to test",
+            "audit": f"{threshold.locked_on}: locked {threshold.probability!r} on dev, then applied it to test",
         }
 
     def _metrics_of(self, predictor: str) -> dict:
-        return {line.split: {name: line[name] for name in METRICS} for line in self.lines if line.predictor == predictor}
+        lines = (line for line in self.lines if line.predictor == predictor)
+        return {line.split: {name: line[name] for name in METRICS} for line in lines}
 
 
 def labelled_margins(model: Model, corpus: DataFrame, *columns: str) -> DataFrame:
@@ -67,14 +68,23 @@ def labelled_margins(model: Model, corpus: DataFrame, *columns: str) -> DataFram
 
 def lock_threshold(model: Model, dev_margins: DataFrame) -> Threshold:
     """The dev margin with the highest F1, tied to the model that gave it."""
-    return threshold_from(ranking_summary(dev_margins, score="margin").first(), model)
+    return threshold_from(ranking_summary(dev_margins, score="margin").first(), model.model_id)
 
 
-def threshold_from(summary: Row | None, model: Model) -> Threshold:
+def candidate_thresholds(dev_margins: DataFrame, floor: float = PRECISION_FLOOR) -> dict[str, Threshold]:
+    """The thresholds to choose from: ``shipped``, ``best_f1`` and, if it is reachable, ``precision_floor``."""
+    summary = ranking_summary(dev_margins, score="margin", floor=floor).first()
+    candidates = {"shipped": Threshold.shipped(), "best_f1": threshold_from(summary)}
+    if summary.at_floor is not None:
+        candidates["precision_floor"] = Threshold(summary.at_floor.threshold, f"most dev recall at precision {floor}")
+    return candidates
+
+
+def threshold_from(summary: Row | None, model_id: str | None = None) -> Threshold:
     """The threshold at the ``best`` point of a dev curve summary."""
     if summary is None or summary.best is None:
         raise DataError("A threshold cannot be locked: the dev split has no usable comments.")
-    return Threshold(summary.best.threshold, SELECTION_RULE, model.model_id)
+    return Threshold(summary.best.threshold, SELECTION_RULE, model_id)
 
 
 def evaluate_model(model: Model, corpus: DataFrame, floor: float = PRECISION_FLOOR) -> Evaluation:
@@ -82,7 +92,7 @@ def evaluate_model(model: Model, corpus: DataFrame, floor: float = PRECISION_FLO
     margins = labelled_margins(model, corpus.where(F.col("split").isin(*HELD_OUT)), "split")
     curve = pr_curve(margins, ["split"], "margin")
     summaries = {row.split: row for row in report_rows(summarize_curve(curve, ["split"], floor))}
-    threshold = threshold_from(summaries.get("dev"), model)
+    threshold = threshold_from(summaries.get("dev"), model.model_id)
 
     pr_auc = constant_by("split", {split: row.pr_auc for split, row in summaries.items()})
     counts = confusion_counts(curve, ["split"], threshold.blocks(F.col("threshold")), pooled=True)

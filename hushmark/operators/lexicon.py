@@ -17,12 +17,13 @@ from hushmark.operators.frames import join_back, small_table
 from hushmark.operators.lookup import LookupTable
 from hushmark.operators.text import token_spans
 
-# A starter list of Vietnamese profanity, in cleaned form. Words that are rude only in some contexts are left out.
+# A starter list of Vietnamese obscenities, their abbreviations and insults, in cleaned form. Words that are rude
+# only in some contexts are left out.
 STARTER_TERMS = tuple(
-    "buồi cặc clm cml cmm cứt dcm đách đần đcm đcmm đéch đéo đĩ điếm địt đm đụ khốn lồn ngốc ngu vcl vkl".split()
+    "địt đụ đéo đéch đách cặc buồi lồn đm đcm dcm đcmm clm cmm cml vcl vkl cứt ngu ngốc đần khốn đĩ điếm".split()
 )
 # The few of them that seed word scores for a classifier that has no weights of its own.
-STARTER_SEEDS = ("cặc", "clm", "cmm", "đcm", "địt", "lồn", "ngu")
+STARTER_SEEDS = ("ngu", "cặc", "đcm", "clm", "cmm", "địt", "lồn")
 
 INLINE_TERMS = 1000
 
@@ -46,7 +47,9 @@ class Lexicon:
             self._table = LookupTable.measure(self.terms.withColumn("_listed", F.lit(True)), "term")
 
     @classmethod
-    def of(cls, spark: SparkSession, terms: Iterable[str] = STARTER_TERMS, alphabet: str = VIETNAMESE_ALPHABET) -> Lexicon:
+    def of(
+        cls, spark: SparkSession, terms: Iterable[str] = STARTER_TERMS, alphabet: str = VIETNAMESE_ALPHABET
+    ) -> Lexicon:
         """A lexicon from plain strings."""
         return cls(term_table(spark, terms), alphabet)
 
@@ -69,7 +72,9 @@ class Lexicon:
         """``match`` plus ``display``: the text with each hit replaced whole and everything else as it was."""
         return self.match(rows, keys).withColumn("display", mask_tokens("text", F.col("hits"), mask))
 
-    def highlight(self, rows: DataFrame, keys: Sequence[str], opening: str = "<mark>", closing: str = "</mark>") -> DataFrame:
+    def highlight(
+        self, rows: DataFrame, keys: Sequence[str], opening: str = "<mark>", closing: str = "</mark>"
+    ) -> DataFrame:
         """``match`` plus ``html``: the escaped original text with each hit between the two markers."""
         return self.match(rows, keys).withColumn("html", highlight_tokens("text", F.col("hits"), opening, closing))
 
@@ -89,7 +94,8 @@ class Lexicon:
         if self._table is None:
             return rows, lambda form: form.isin(self._inline)
         forms = rows.select(*keys, F.explode(distinct_forms("text", self.alphabet)).alias("term"))
-        found = self._table.attach(forms).where("_listed").groupBy(*keys).agg(F.collect_list("term").alias("_candidates"))
+        listed = self._table.attach(forms).where("_listed")
+        found = listed.groupBy(*keys).agg(F.collect_list("term").alias("_candidates"))
         return join_back(rows, found, keys, "left"), lambda form: F.array_contains("_candidates", form)
 
 

@@ -21,7 +21,7 @@ from hushmark.functions.numeric import exact_sum, ratio, sigmoid, softplus
 from hushmark.operators.corpus import COMMENT_KEY
 from hushmark.operators.descent import LogLoss
 from hushmark.operators.frames import join_back
-from hushmark.operators.lookup import SUPPORT, LookupTable
+from hushmark.operators.lookup import LookupTable
 from hushmark.operators.model import Model
 from hushmark.operators.naive_bayes import class_sizes
 from hushmark.operators.ordering import running_totals
@@ -115,7 +115,8 @@ def _excess_bound(train: DataFrame, model: LogisticModel, loss: LogLoss) -> floa
     mean_loss, mean_error = fitted.agg(F.avg(softplus(margin) - label * margin), F.avg(sigmoid(margin) - label)).first()
     errors = fitted.withColumn("_error", (sigmoid(margin) - label - mean_error) / F.col("norm") / loss.n_rows)
     slopes = term_counts(errors, ["_error"], model.features).groupBy("ngram")
-    slopes = join_back(model.weights.table.rows, slopes.agg(F.sum(F.col("_error") * F.col("tf")).alias("_slope")), ["ngram"])
+    slopes = slopes.agg(F.sum(F.col("_error") * F.col("tf")).alias("_slope"))
+    slopes = join_back(model.weights.table.rows, slopes, ["ngram"])
     gradient = F.col("_slope") + 2 * loss.penalty * F.col("weight")
     squared_gradient, squared_weights = slopes.agg(F.sum(gradient**2), F.sum(F.col("weight") ** 2)).first()
     return squared_gradient / (4 * loss.penalty) / (mean_loss + loss.penalty * squared_weights)

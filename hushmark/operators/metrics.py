@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hushmark.functions.numeric import ratio, total
 from hushmark.operators.corpus import class_counts, with_every_split
-from hushmark.operators.frames import named
+from hushmark.operators.frames import drop_copies, named
 
 # The cells of the confusion matrix, each with its label and prediction.
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -23,7 +23,7 @@ def scored_cases(scores: DataFrame, corpus: DataFrame) -> DataFrame:
 
     Null and NaN scores are left out, and copies of a score row count once.
     """
-    usable = scores.where(F.col("score").isNotNull() & ~F.isnan("score")).dropDuplicates(["comment_id", "scorer"])
+    usable = drop_copies(scores.where(F.col("score").isNotNull() & ~F.isnan("score")), "comment_id", "scorer")
     return usable.join(corpus.select("comment_id", "split", "label"), "comment_id")
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hushmark.functions.features import Features
 from hushmark.functions.numeric import ratio, utc_day
+from hushmark.operators.frames import stacked_aggregates
 from hushmark.operators.model import Model, Threshold
 from hushmark.operators.pieces import PIECE, cleaned_piece, explode_features, explode_pieces
 from hushmark.operators.text import text_lengths
@@ -33,6 +34,21 @@ def vocabulary_drift(messages: DataFrame, model: Model, threshold: Threshold) ->
     )
 
 
+def blocked_by_threshold(messages: DataFrame, model: Model, thresholds: Mapping[str, Threshold]) -> DataFrame:
+    """Per day and named threshold, how many messages it would block: the workload that comes with each choice."""
+    margins = model.margins(_by_day(messages), ["message_id", "utc_day"])
+    lines = [
+        {
+            "rule": F.lit(name),
+            "threshold": F.lit(threshold.margin),
+            "n_messages": F.count("*"),
+            "n_blocked": F.count_if(threshold.blocks(F.col("margin"))),
+        }
+        for name, threshold in thresholds.items()
+    ]
+    return stacked_aggregates(margins, lines, ["utc_day"]).withColumn("block_rate", ratio("n_blocked", "n_messages"))
+
+
 def length_quantiles(
     messages: DataFrame, quantiles: Sequence[float] = (0.25, 0.5, 0.75, 0.99), rank_error: float = 0.001
 ) -> DataFrame:
@@ -76,7 +92,8 @@ def frequent_ngrams(
     counters an ``est_count`` is off by at most a quarter of ``share`` of the exact ``total``.
     """
     ngrams = explode_features(rows.select(*groups, features.cleaning.clean("text").alias("cleaned")), features)
-    heaviest = F.call_function("approx_top_k", F.col("ngram"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(16 / share)))
+    n_reported, n_counters = math.ceil(2 / share), math.ceil(16 / share)
+    heaviest = F.call_function("approx_top_k", F.col("ngram"), F.lit(n_reported), F.lit(n_counters))
     sketched = ngrams.where(F.col("ngram").isNotNull()).groupBy(*groups)
     items = sketched.agg(F.count("*").alias("total"), heaviest.alias("_items")).select("*", F.inline("_items"))
     reported = items.where(F.col("count") >= 0.75 * share * F.col("total"))

@@ -44,13 +44,8 @@ def _carries(ranged: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     group = Window.partitionBy("_group")
     earlier = [(F.sum(name).over(group.orderBy("_range")) - F.col(name)).alias(name) for name in amounts]
     elsewhere = [(F.sum(name).over(group) - F.col(name)).alias(f"all_{name}") for name in amounts]
-    return (
-        subtotals.select(
-            "_group", "_range", F.struct(*earlier, *elsewhere).alias("_carry"), F.count("*").over(group).alias("_ranges")
-        )
-        .where(F.col("_ranges") > 1)
-        .drop("_ranges")
-    )
+    carries = subtotals.withColumns({"_carry": F.struct(*earlier, *elsewhere), "_ranges": F.count("*").over(group)})
+    return carries.where(F.col("_ranges") > 1).select("_group", "_range", "_carry")
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

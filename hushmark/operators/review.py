@@ -36,7 +36,9 @@ def review_panels(explained: DataFrame, keys: Sequence[str] = MESSAGE_KEY) -> Da
     )
 
 
-def rank_flagged_words(rows: DataFrame, lexicon: Lexicon, weights: Weights, keys: Sequence[str] = MESSAGE_KEY) -> DataFrame:
+def rank_flagged_words(
+    rows: DataFrame, lexicon: Lexicon, weights: Weights, keys: Sequence[str] = MESSAGE_KEY
+) -> DataFrame:
     """The hits of each text by ``place``, strongest first, with their ``score`` to three decimals."""
     scored = weights.score_words(lexicon.hit_spans(rows, keys).select(*keys, "word", "start_pos"))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "start_pos"))

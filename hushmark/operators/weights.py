@@ -56,9 +56,12 @@ class Weights:
         """
         return self._sum_pieces(explode_pieces(rows, keys, self.features.cleaning, text), keys)
 
-    def sum_words(self, rows: DataFrame, keys: Sequence[str], word: str = "word", is_cleaned: bool = False) -> DataFrame:
+    def sum_words(
+        self, rows: DataFrame, keys: Sequence[str], word: str = "word", is_cleaned: bool = False
+    ) -> DataFrame:
         """Like ``sum_texts`` for a column of single tokens, each cleaned alone unless it ``is_cleaned``."""
-        return self._sum_pieces(rows.select(*keys, F.col(word).alias("piece"), F.lit(is_cleaned).alias("is_cleaned")), keys)
+        pieces = rows.select(*keys, F.col(word).alias("piece"), F.lit(is_cleaned).alias("is_cleaned"))
+        return self._sum_pieces(pieces, keys)
 
     def score_words(self, rows: DataFrame, word: str = "word", is_cleaned: bool = False) -> DataFrame:
         """Add to each row the ``score`` of its ``word``: the sum of ``weight`` over the word's n-grams."""
@@ -77,13 +80,15 @@ class Weights:
         applies = (F.col("piece") == F.col("_common")) & (F.col("is_word") | ~F.col("is_cleaned"))
         still_open = F.when(F.col("_common").isNull(), cleaned).alias("cleaned")
         looked_up = pieces.join(F.broadcast(shortcuts), applies, "left").select(*keys, *ready.values(), still_open)
-        return self._add_up(looked_up, keys, {name: F.coalesce(ready[name], amount) for name, amount in amounts.items()})
+        amounts = {name: F.coalesce(ready[name], amount) for name, amount in amounts.items()}
+        return self._add_up(looked_up, keys, amounts)
 
     def _amounts(self) -> dict[str, Column]:
         """What one n-gram occurrence adds to each result column."""
         values = self.table.values
         counted = {"n_ngrams": F.col("ngram"), "n_known": F.col(values[0])}
-        return {name: F.col(name) for name in values} | {name: of.isNotNull().cast("long") for name, of in counted.items()}
+        counts = {name: column.isNotNull().cast("long") for name, column in counted.items()}
+        return {name: F.col(name) for name in values} | counts
 
     def _add_up(self, cleaned: DataFrame, keys: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
         values = self.table.values

@@ -32,7 +32,7 @@ def tune_and_evaluate(
     """
     spark = comments.sparkSession
     model = load_model(spark, model_folder)
-    corpus = checked_corpus(comments, f"{report_folder}/unusable_for_evaluation", SPLITS, SPLITS, strict)
+    corpus = checked_corpus(comments, f"{report_folder}/unusable_for_evaluation", required=SPLITS, strict=strict)
     evaluation = evaluate_model(model, corpus, floor)
     results = evaluation.to_frame()
     on_test = results.where((F.col("predictor") == "model") & (F.col("split") == "test"))
@@ -43,7 +43,9 @@ def tune_and_evaluate(
     return results
 
 
-def select_scorer(scores: DataFrame, comments: DataFrame, report_folder: str, preferred: str = "incumbent") -> DataFrame:
+def select_scorer(
+    scores: DataFrame, comments: DataFrame, report_folder: str, preferred: str = "incumbent"
+) -> DataFrame:
     """Choose among the classifiers whose dev ``scores`` are given, and write the comparison as JSON."""
     spark = scores.sparkSession
     dev_cases = scored_cases(scores, canonical_corpus(comments, ["dev"]))
@@ -70,5 +72,5 @@ def release_gate(
     )
     verdicts = Table(spark, f"{report_folder}/tiers").replace(audits.tier_verdicts(judged))
     if strict and (failed := verdicts.where(~F.col("passed")).first()):
-        raise GateError(f"Not fit for release: {failed.n_wrong} of {failed.n_judged} cases in tier {failed.tier!r} are wrong.")
+        raise GateError(f"No release: {failed.n_wrong} of {failed.n_judged} cases in tier {failed.tier!r} are wrong.")
     return verdicts

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from hushmark.errors import DataError, GateError
 from hushmark.operators import deliveries, profiling
-from hushmark.operators.corpus import canonical_corpus, unusable_comments, validate_corpus
+from hushmark.operators.corpus import SPLITS, canonical_corpus, unusable_comments, validate_corpus
 from hushmark.operators.frames import report_rows
 from hushmark.runtime import materialize
 from hushmark.sources import split_csv
@@ -68,12 +68,13 @@ def profile_corpus(
 
 
 def checked_corpus(
-    comments: DataFrame, folder: str, splits: Sequence[str], required: Sequence[str], strict: bool = False
+    comments: DataFrame, folder: str, splits: Sequence[str] = SPLITS, required: Sequence[str] = (), strict: bool = False
 ) -> DataFrame:
     """The canonical ``splits``; the ``required`` ones may not be empty. Unusable rows are set aside in ``folder``."""
     corpus = canonical_corpus(comments, splits, strict=strict)
     Table(comments.sparkSession, folder).replace(unusable_comments(comments, splits))
-    present = {row.split for row in report_rows(corpus.select("split").distinct())}
-    if empty := [split for split in required if split not in present]:
-        raise DataError(f"No usable comments in the splits {empty}.")
+    if required:
+        present = {row.split for row in report_rows(corpus.select("split").distinct())}
+        if empty := [split for split in required if split not in present]:
+            raise DataError(f"No usable comments in the splits {empty}.")
     return corpus

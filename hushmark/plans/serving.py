@@ -47,7 +47,9 @@ def remask_history(spark: SparkSession, lexicon: Lexicon, path: str) -> DataFram
     """
     history = masked_history(spark, path)
     stored = history.read()
-    earlier = stored.withColumns({"_shown": F.col("display"), "n_masked_before": F.col("n_masked"), "changed": F.lit(True)})
+    earlier = stored.withColumns(
+        {"_shown": F.col("display"), "n_masked_before": F.col("n_masked"), "changed": F.lit(True)}
+    )
     affected = _mask(earlier, lexicon).where(F.col("display") != F.col("_shown"))
     history.add(affected.select(*stored.columns))
     return history.read()

@@ -6,6 +6,7 @@ No winner is refitted on train and dev together: dev has to stay unseen for tuni
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.ml import Estimator
@@ -16,6 +17,7 @@ from hushmark.functions.features import Features
 from hushmark.operators.estimators import HASH_BUCKETS, fit_estimator
 from hushmark.operators.frames import constant_by
 from hushmark.operators.holdout import labelled_margins
+from hushmark.operators.lexicon import STARTER_SEEDS, term_table
 from hushmark.operators.logistic import fit_logistic
 from hushmark.operators.model import Model
 from hushmark.operators.naive_bayes import ALPHA, VARIANTS, NaiveBayes
@@ -77,27 +79,35 @@ def train_custom(
     model_folder: str,
     report_folder: str,
     classifiers: Mapping[str, Estimator],
-    seed_terms: DataFrame,
+    seed_terms: DataFrame | None = None,
     features: Features = Features(),
     hash_buckets: int = HASH_BUCKETS,
     strict: bool = False,
 ) -> Selection:
-    """Fit the caller's MLlib ``classifiers`` with the caller's cleaning, and store the winner; the first is preferred.
+    """Fit the caller's MLlib ``classifiers`` with the caller's cleaning, and store the best of them.
 
-    The stored model is tuned and served like any other. Its explanations score words by ``seed_terms``.
+    The first is preferred on a tie. The returned comparison also holds Naive Bayes under the same cleaning, as a
+    yardstick. The stored model is tuned and served like any other, and its explanations score words by
+    ``seed_terms``, or by the starter list.
     """
     train, dev = _train_and_dev(comments, report_folder, strict)
+    if seed_terms is None:
+        seed_terms = term_table(comments.sparkSession, STARTER_SEEDS)
     seeds = seed_weights(seed_terms, features)
-    models = {name: fit_estimator(name, classifier, train, seeds, hash_buckets) for name, classifier in classifiers.items()}
-    selection = compare_models(list(models.values()), dev)
-    _store(models[selection.winner], selection, model_folder, report_folder)
+    models = {name: fit_estimator(name, learner, train, seeds, hash_buckets) for name, learner in classifiers.items()}
+    selection = compare_models([*models.values(), NaiveBayes(train, features).model()], dev)
+    among_custom = replace(selection, results={name: selection.results[name] for name in models})
+    _store(models[among_custom.winner], selection, model_folder, report_folder)
     return selection
 
 
 def compare_models(models: Sequence[Model], dev: DataFrame) -> Selection:
     """Choose among fitted models with distinct variant names; the first is preferred."""
+    names = [model.variant for model in models]
+    if len(set(names)) < len(names):
+        raise ValueError(f"Models need distinct names to be compared, got {names}.")
     scored = (labelled_margins(model, dev).withColumn("model", F.lit(model.variant)) for model in models)
-    return _select(reduce(DataFrame.unionByName, scored).withColumnRenamed("margin", "score"), models[0].variant)
+    return _select(reduce(DataFrame.unionByName, scored).withColumnRenamed("margin", "score"), names[0])
 
 
 def _select(dev_scores: DataFrame, preferred: str) -> Selection:

@@ -50,7 +50,8 @@ per_comment AS (
     SELECT cutoff, label, count(word) AS n_tokens, count(*) FILTER (score >= cutoff) AS n_masked
     FROM (SELECT *, unnest([4, 5])::DOUBLE AS cutoff FROM dev) LEFT JOIN dev_tokens USING (comment_id)
     GROUP BY cutoff, label, comment_id)
-SELECT cutoff, {sql.ratio("sum(n_masked) FILTER (label = 0)", "sum(n_tokens) FILTER (label = 0)")} AS clean_words_masked,
+SELECT cutoff,
+    {sql.ratio("sum(n_masked) FILTER (label = 0)", "sum(n_tokens) FILTER (label = 0)")} AS clean_words_masked,
     coalesce(avg((n_masked > 0)::INT) FILTER (label = 0), 0) AS clean_comments_touched,
     coalesce(avg((n_masked > 0)::INT) FILTER (label = 1), 0) AS toxic_comments_caught
 FROM per_comment GROUP BY cutoff"""

@@ -10,8 +10,9 @@ from hushmark.queries.dataset import Dataset
 
 
 def canonical_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """The three official splits as one corpus with a standard text column and a binary label."""
-    usable = corpus.canonical_corpus(Dataset(spark, folder).table("labelled_comments"))
+    """The three official splits as one corpus with a standard text and a binary label; other rows are set aside."""
+    data = Dataset(spark, folder)
+    usable = preparation.checked_corpus(data.table("labelled_comments"), data.scratch("unusable"))
     return usable.select("comment_id", "split", "text", "label_id", "label")
 
 

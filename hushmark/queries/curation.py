@@ -37,3 +37,15 @@ def lexicon_spelling_families(spark: SparkSession, folder: str) -> DataFrame:
     """Misspellings in the messages, traced back to a listed word."""
     data = Dataset(spark, folder)
     return spelling_families(data.messages(), data.lexicon(), data.model.weights)
+
+
+def lexicon_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per term, the train comments that switching from the active to the proposed list would start or stop masking."""
+    data = Dataset(spark, folder)
+    return curation.change_impact(data.corpus("train"), data.lexicon(), data.lexicon("proposed"))
+
+
+def spaced_letter_evasions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each listed word gets past masking by being spelled letter by letter."""
+    data = Dataset(spark, folder)
+    return curation.spaced_out_terms(data.messages(), data.lexicon())

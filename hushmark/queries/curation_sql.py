@@ -31,3 +31,30 @@ SELECT term, word, count(*) AS occurrences, count(DISTINCT message_id) AS n_mess
     count(DISTINCT session_id) AS n_sessions, min(received_at) AS first_seen
 FROM {sql.matched("messages", "message_id")} JOIN messages USING (message_id)
 WHERE term IS NOT NULL GROUP BY term, word"""
+
+LEXICON_CHANGE_IMPACT = f"""
+WITH {sql.CORPUS},
+held AS (
+    SELECT comment_id, label, unnest({sql.forms("word")}) AS term
+    FROM (SELECT comment_id, label, unnest({sql.tokens("text")}) AS word FROM train)),
+on_lists AS (
+    SELECT *, term IN {sql.listed("active")} AS is_active, term IN {sql.listed("proposed")} AS is_proposed FROM held)
+SELECT term, if(is_proposed, 'newly_masked', 'no_longer_masked') AS effect, {_EVIDENCE}
+FROM (
+    SELECT * FROM on_lists WHERE is_active OR is_proposed
+    QUALIFY bool_or(is_active) OVER (PARTITION BY comment_id) <> bool_or(is_proposed) OVER (PARTITION BY comment_id))
+GROUP BY term, effect"""
+
+SPACED_LETTER_EVASIONS = f"""
+WITH {sql.MESSAGES},
+letters AS (
+    SELECT *, token_no - row_number() OVER (PARTITION BY message_id ORDER BY token_no) AS run
+    FROM (SELECT *, array_to_string({sql.forms("word")}, '') AS letter FROM {sql.spans("messages", "message_id")})
+    WHERE length(letter) = 1),
+closed_up AS (
+    SELECT message_id, string_agg(letter, '' ORDER BY token_no) AS word
+    FROM letters GROUP BY message_id, run HAVING count(*) > 1)
+SELECT term, count(*) AS n_messages, count(*) FILTER (n_hits = 0) AS n_unmasked
+FROM (SELECT DISTINCT message_id, unnest({sql.forms("word")}) AS term FROM closed_up)
+JOIN {sql.censored("messages", "message_id")} USING (message_id)
+WHERE term IN {sql.listed("active")} GROUP BY term"""

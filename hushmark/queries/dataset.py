@@ -57,7 +57,8 @@ class Dataset:
 
     def scored_cases(self, *splits: str) -> DataFrame:
         """The outside scorers' usable scores with their comments' split and label."""
-        return scored_cases(self.table("outside_scores"), canonical_corpus(self.table("labelled_comments"), splits or SPLITS))
+        labels = canonical_corpus(self.table("labelled_comments"), splits or SPLITS)
+        return scored_cases(self.table("outside_scores"), labels)
 
     def hard_cases(self) -> DataFrame:
         """The hand-kept probes."""

@@ -192,7 +192,7 @@ def confusion(predicted: str) -> str:
     """Aggregates: the four cells and the three metrics."""
     return f"""
         {count_where(f"label = 1 AND ({predicted})")} AS tp, {count_where(f"label = 0 AND ({predicted})")} AS fp,
-        {count_where(f"label = 1 AND NOT ({predicted})")} AS fn, {count_where(f"label = 0 AND NOT ({predicted})")} AS tn,
+        {count_where("label = 1")} - tp AS fn, {count_where("label = 0")} - fp AS tn,
         {ratio("tp", "tp + fp")} AS precision, {ratio("tp", "tp + fn")} AS recall,
         {ratio("2 * tp", "2 * tp + fp + fn")} AS f1"""
 

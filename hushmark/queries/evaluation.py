@@ -48,7 +48,8 @@ def precision_floor_threshold(spark: SparkSession, folder: str) -> DataFrame:
 def apply_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Each test case's block decision at the threshold its scorer locked on dev."""
     data = Dataset(spark, folder)
-    decided = curves.apply_thresholds(data.scored_cases("test"), curves.lock_thresholds(data.scored_cases("dev"), "scorer"))
+    thresholds = curves.lock_thresholds(data.scored_cases("dev"), "scorer")
+    decided = curves.apply_thresholds(data.scored_cases("test"), thresholds)
     return decided.select("scorer", "comment_id", "score", "threshold", "blocked", "label")
 
 
@@ -64,7 +65,8 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def select_scorer(spark: SparkSession, folder: str) -> DataFrame:
     """The scorers ranked on dev; the incumbent stays unless another is clearly better."""
     data = Dataset(spark, folder)
-    return evaluation.select_scorer(data.table("outside_scores"), data.table("labelled_comments"), data.scratch("reports"))
+    scores, comments = data.table("outside_scores"), data.table("labelled_comments")
+    return evaluation.select_scorer(scores, comments, data.scratch("reports"))
 
 
 def approx_operating_point(spark: SparkSession, folder: str) -> DataFrame:

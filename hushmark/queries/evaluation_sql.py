@@ -58,7 +58,8 @@ WITH {_CASES},
 results AS (
     SELECT scorer, pr_auc, f1 AS f1_toxic
     FROM (SELECT scorer, {sql.PR_AUC} AS pr_auc FROM dev_points GROUP BY scorer)
-    JOIN (SELECT scorer, {sql.confusion("score >= 0.5")} FROM cases WHERE split = 'dev' GROUP BY scorer) USING (scorer)),
+    JOIN (SELECT scorer, {sql.confusion("score >= 0.5")} FROM cases WHERE split = 'dev' GROUP BY scorer)
+    USING (scorer)),
 leader AS (
     SELECT * FROM results WHERE pr_auc >= (SELECT max(pr_auc) FROM results) - 1e-12
     ORDER BY scorer <> 'incumbent', scorer LIMIT 1)

@@ -19,6 +19,7 @@ from hushmark.operators.ordering import top
 from hushmark.plans import training
 from hushmark.queries.dataset import Dataset
 from hushmark.sources.artifacts import load_model, save_threshold
+from hushmark.sources.reports import read_report_figures
 
 # An example of a caller's cleaning rule: read digits as the letters they stand for, and close up dotted words.
 UNDISGUISE = "regexp_replace(translate(text, '01345', 'oieas'), '[.*_-]+', '')"
@@ -80,6 +81,14 @@ def train_and_select(spark: SparkSession, folder: str) -> DataFrame:
     return training.train_and_select(data.comments, data.scratch("model"), data.scratch("reports"))
 
 
+def comparison_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures of the JSON report that records why a variant was chosen, as read back from storage."""
+    data = Dataset(spark, folder)
+    reports = data.scratch("reports")
+    training.train_and_select(data.comments, data.scratch("model"), reports)
+    return read_report_figures(spark, f"{reports}/{training.COMPARISON_REPORT}")
+
+
 def fit_logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The stored weights of a logistic classifier on the same n-grams."""
     data = Dataset(spark, folder)
@@ -95,19 +104,25 @@ def train_custom_classifier(spark: SparkSession, folder: str) -> DataFrame:
     Neither classifier has a weight per n-gram, so the ``spans`` are scored with the fallback list.
     """
     data = Dataset(spark, folder)
-    unit_length = Normalizer(inputCol="features", outputCol="scaled")
-    presence = Binarizer(inputCol="features", outputCol="scaled")
+    ridge = LogisticRegression(featuresCol="scaled", regParam=0.5, maxIter=10)
+    bayes = NaiveBayes(featuresCol="scaled")
     classifiers = {
-        "ridge_logistic": Pipeline(stages=[unit_length, LogisticRegression(featuresCol="scaled", regParam=0.5, maxIter=10)]),
-        "presence_bayes": Pipeline(stages=[presence, NaiveBayes(featuresCol="scaled")]),
+        "ridge_logistic": Pipeline(stages=[Normalizer(inputCol="features", outputCol="scaled"), ridge]),
+        "presence_bayes": Pipeline(stages=[Binarizer(inputCol="features", outputCol="scaled"), bayes]),
     }
     model_folder, features = data.scratch("model"), Features(Cleaning(rule=UNDISGUISE))
-    training.train_custom(data.comments, model_folder, data.scratch("reports"), classifiers, data.terms("fallback"), features)
+    comparison = training.train_custom(
+        data.comments, model_folder, data.scratch("reports"), classifiers, data.terms("fallback"), features, 2**16
+    )
 
     model = load_model(spark, model_folder)
     threshold = lock_threshold(model, labelled_margins(model, data.corpus("dev")))
     save_threshold(spark, threshold, model_folder)
     served = Moderator(model, threshold, data.lexicon()).explain(data.corpus("test"), COMMENT_KEY)
-    return served.select(
-        "comment_id", F.lit(model.variant).alias("model"), "label", "p_toxic", "blocked", "flagged", "display", "spans"
-    )
+    about_model = {
+        "model": F.lit(model.variant),
+        "dev_pr_auc": F.lit(comparison.results[model.variant].pr_auc),
+        "naive_bayes_pr_auc": F.lit(comparison.results["complement"].pr_auc),
+    }
+    verdict = ("p_toxic", "blocked", "flagged", "display", "spans")
+    return served.select("comment_id", "label", *verdict, *named(about_model))

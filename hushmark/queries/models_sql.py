@@ -62,3 +62,12 @@ SELECT model, bias, (SELECT count(*) FROM weights) AS vocabulary_size, pr_auc, f
     (model = 'complement') = ((FROM shortfall) <= 1e-9) AS is_leader,
     (model = 'complement') = ((FROM shortfall) <= 0.01) AS is_primary
 FROM results"""
+
+COMPARISON_REPORT = f"""
+WITH compared AS ({TRAIN_AND_SELECT})
+SELECT 'results.' || model || unnest(['.pr_auc', '.f1_toxic']) AS path, unnest([pr_auc, f1_toxic]) AS figure
+FROM compared
+UNION ALL SELECT unnest(['stored_model.vocabulary_size', 'tie_broken']), unnest([vocabulary_size, (NOT is_leader)::INT])
+FROM compared WHERE is_primary
+UNION ALL VALUES ('settings.alpha', 1), ('settings.f1_cut', 0), ('settings.tie_margin', 0.01),
+    ('settings.features.ngram_min', 2), ('settings.features.ngram_max', 4)"""

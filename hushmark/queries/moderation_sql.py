@@ -4,7 +4,8 @@ from hushmark.queries import dataset_sql as sql
 
 _USES = f"""
 uses AS (
-    SELECT word, count(*) AS occurrences FROM (SELECT unnest({sql.tokens("text")}) AS word FROM messages) GROUP BY word)"""
+    SELECT word, count(*) AS occurrences
+    FROM (SELECT unnest({sql.tokens("text")}) AS word FROM messages) GROUP BY word)"""
 
 _EXPLAINED = f"""{sql.MODERATED},
 marked AS {sql.matched("messages", "message_id")},

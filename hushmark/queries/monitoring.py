@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hushmark.operators import monitoring
 from hushmark.operators.frames import join_back
+from hushmark.operators.holdout import candidate_thresholds, labelled_margins
 from hushmark.operators.model import Threshold
 from hushmark.operators.moderation import MESSAGE_KEY
 from hushmark.queries.dataset import Dataset
@@ -17,6 +18,13 @@ def vocabulary_drift(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.vocabulary_drift(data.messages("received_at"), data.model, Threshold.shipped())
 
 
+def threshold_traffic_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the messages that the shipped, the best-F1 and the high-precision threshold would each block."""
+    data = Dataset(spark, folder)
+    thresholds = candidate_thresholds(labelled_margins(data.model, data.corpus("dev")))
+    return monitoring.blocked_by_threshold(data.messages("received_at"), data.model, thresholds)
+
+
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated daily quartiles and 99th percentile of message length."""
     return monitoring.length_quantiles(Dataset(spark, folder).messages("received_at"))

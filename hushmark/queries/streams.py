@@ -45,14 +45,16 @@ def stream_file_refresh(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     output = data.scratch("live-corpus")
     labels.start_file_refresh(_replay(data, "split_files", inputs.SPLIT_FILES), output).awaitTermination()
-    return labels.CURRENT_CORPUS.read(spark, output).select("delivery_id", "split", "record_no", "file_id", "text", "label")
+    records = labels.CURRENT_CORPUS.read(spark, output)
+    return records.select("delivery_id", "split", "record_no", "file_id", "text", "label")
 
 
 def stream_scorer_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Quality per scorer and split, from scores and labels that arrive separately."""
     data = Dataset(spark, folder)
     output = data.scratch("live-metrics")
-    scores, comments = _replay(data, "outside_scores", inputs.SCORES), _replay(data, "labelled_comments", inputs.COMMENTS)
+    scores = _replay(data, "outside_scores", inputs.SCORES)
+    comments = _replay(data, "labelled_comments", inputs.COMMENTS)
     labels.start_scorer_metrics(scores, comments, output).awaitTermination()
     return labels.SCORER_METRICS.read(spark, output)
 

@@ -40,4 +40,5 @@ REMASK_HISTORY = f"""
 WITH {sql.MESSAGES}
 SELECT message_id, later.display, later.n_hits AS n_masked, earlier.n_hits AS n_masked_before,
     later.display <> earlier.display AS changed
-FROM {_CENSORED} earlier JOIN {sql.censored("messages", "message_id", sql.listed("proposed"))} later USING (message_id)"""
+FROM {_CENSORED} earlier
+JOIN {sql.censored("messages", "message_id", sql.listed("proposed"))} later USING (message_id)"""

@@ -22,6 +22,8 @@ _SESSION_DEFAULTS = {
     # Plans here have many expressions: skip recording where each was made, and keep their generated code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Text is small to shuffle but costly to work on, so small shuffles should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     # One task chains many small sorts and aggregations, each of which reserves at least a page.
     "spark.buffer.pageSize": "4m",
 }

@@ -45,18 +45,19 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.write(bytearray(payload.encode()))
     finally:
         stream.close()
-    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    replacing[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(target.toUri(), file_system.getConf()).rename(draft, target, replacing)
+    # A plain rename replaces the target on POSIX file systems; HDFS does so only when told to.
+    if not file_system.rename(draft, target):
+        replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        replacing[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(target.toUri(), file_system.getConf()).rename(draft, target, replacing)
 
 
 def read_json(spark: SparkSession, path: str, what: str) -> dict:
     """Read a JSON document; ``what`` names it in the error if it is missing or damaged."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        raise ArtifactError(f"No {what} found: {path} does not exist. It was never stored, or storing it did not finish.")
-    # Hadoop keeps a checksum beside each local file, which would refuse a document that was edited by hand.
-    stream = (file_system.getRawFileSystem() if location.toUri().getScheme() == "file" else file_system).open(location)
+        raise ArtifactError(f"No {what} found at {path}: it was never stored, or storing it did not finish.")
+    stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
     except ValueError as error:
@@ -68,4 +69,7 @@ def read_json(spark: SparkSession, path: str, what: str) -> dict:
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop would keep a checksum beside each local file, and then refuse a document that was edited by hand.
+        file_system = file_system.getRawFileSystem()
     return file_system, file_system.makeQualified(location)

@@ -43,7 +43,8 @@ def write_splits(comments: DataFrame, folder: str) -> None:
 def read_exported(spark: SparkSession, folder: str) -> DataFrame:
     """What ``write_splits`` wrote, under the schema recorded with it. Null text comes back empty."""
     split = or_empty(F.url_decode("split")).alias("split")
-    return _export(spark, folder).read().select("comment_id", split, or_empty("free_text").alias("free_text"), "label_id")
+    text = or_empty("free_text").alias("free_text")
+    return _export(spark, folder).read().select("comment_id", split, text, "label_id")
 
 
 def _export(spark: SparkSession, folder: str) -> Table:

@@ -60,8 +60,12 @@ class Table:
         return self._rows(manifest)
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Append or upsert ``rows``. A ``batch_id`` that was added before is ignored, so a replay is harmless."""
-        manifest = self._manifest() if self.exists() else {**self._layout(rows), "parts": [], "last_batch": None}
+        """Append or upsert ``rows``. A ``batch_id`` that was added before is ignored, so a replay is harmless.
+
+        Only batch 0 may create the table: for a later one, a missing table means that earlier batches were lost.
+        """
+        is_new = not batch_id and not self.exists()
+        manifest = {**self._layout(rows), "parts": [], "last_batch": None} if is_new else self._manifest()
         if batch_id is not None:
             if manifest["last_batch"] is not None and batch_id <= manifest["last_batch"]:
                 return

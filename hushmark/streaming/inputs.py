@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hushmark.runtime import scratch_folder
 from hushmark.sources import files
 
-_REPLAY_FILE_BYTES = 32 * 2**20
+_REPLAY_FILE_BYTES = 8 * 2**20
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:

@@ -29,7 +29,10 @@ UNUSABLE_COMMENTS = LiveView("unusable_comments", unusable_comments)
 
 # The records of the newest sound file of each delivery and split. A file is stored as one row, so it is replaced whole.
 CURRENT_CORPUS = LiveView(
-    "current_corpus", deliveries.accepted_files, combine=deliveries.current_versions, finish=deliveries.canonical_records
+    "current_corpus",
+    deliveries.accepted_files,
+    combine=deliveries.current_versions,
+    finish=deliveries.canonical_records,
 )
 
 # Delivered files that failed a check, with the reason.

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hushmark.functions.numeric import utc_hour
 from hushmark.functions.tokens import or_empty
-from hushmark.operators.frames import sum_by
+from hushmark.operators.frames import drop_copies, sum_by
 from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.moderation import flag_counts, with_flag_rate
 from hushmark.runtime import fan_out
@@ -65,7 +65,7 @@ def _flagged_stretches(moderated: DataFrame) -> DataFrame:
 
 
 def _join_stretches(stretches: DataFrame) -> DataFrame:
-    """Merge stretches that overlap or lie within a gap of each other. Short runs stay: late messages may extend them."""
+    """Merge stretches that overlap or are at most a gap apart. Short runs stay: late messages may extend them."""
     in_order = Window.partitionBy("session_id").orderBy("first_at", "last_at")
     reached = F.max(F.unix_micros("last_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = stretches.withColumn("_opens_run", F.unix_micros("first_at") - reached > _GAP_MICROS)
@@ -110,13 +110,14 @@ def start_moderation(
 ) -> StreamingQuery:
     """Start or resume moderating a message stream into ``views``; refuses to start without model and threshold.
 
-    Both are loaded once and stay fixed while the stream runs. The ids seen so far are Spark state without a
-    watermark, so a message is scored once however late it, or a copy of it, arrives.
+    Both are loaded once and stay fixed while the stream runs; the history records the model. The ids seen so far
+    are Spark state, so a message is scored once however late it, or a copy of it, arrives.
     """
     moderator = load_moderator(messages.sparkSession, model_folder, lexicon)
     moderate = moderator.explain if HISTORY in views else moderator.moderate
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return moderate(fan_out(batch, "message_id"))
+        # Partitioning once by id spares each branch of the moderation plan a shuffle of its own.
+        return moderate(fan_out(batch, "message_id")).withColumn("model_id", F.lit(moderator.model.model_id))
 
-    return start_views(messages.dropDuplicates(["message_id"]), folder, views, prepare, follow)
+    return start_views(drop_copies(messages, "message_id"), folder, views, prepare, follow)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hushmark.errors import ArtifactError
+from hushmark.runtime import materialize
 from hushmark.sources import files
 from hushmark.sources.tables import Table
 
@@ -27,10 +28,6 @@ _STATE_DEFAULTS = {
 }
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 @dataclass(frozen=True)
 class LiveView:
     """A table named ``name`` in a stream's folder.
@@ -43,7 +40,7 @@ class LiveView:
     name: str
     summarize: Transform
     combine: Transform | None = None
-    finish: Transform = _unchanged
+    finish: Transform | None = None
 
     def update(self, folder: str, batch: DataFrame, batch_id: int) -> None:
         """Append or upsert what one batch contributes, unless that batch is already in the table."""
@@ -51,7 +48,8 @@ class LiveView:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The view as of the last completed batch."""
-        return self.finish(self._table(spark, folder).read())
+        rows = self._table(spark, folder).read()
+        return rows if self.finish is None else self.finish(rows)
 
     def _table(self, spark: SparkSession, folder: str) -> Table:
         return Table(spark, f"{folder}/{self.name}", combine=self.combine)
@@ -61,7 +59,7 @@ def start_views(
     stream: DataFrame,
     folder: str,
     views: Sequence[LiveView],
-    prepare: Transform = _unchanged,
+    prepare: Transform | None = None,
     follow: bool = False,
     settings: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
@@ -73,14 +71,13 @@ def start_views(
     _pin_settings(stream.sparkSession, folder, {"tables": sorted(view.name for view in views), **(settings or {})})
 
     def update_views(batch: DataFrame, batch_id: int) -> None:
-        with ExitStack() as cached:
-            # Counting commits the stream's state even for a replayed batch that every table skips.
-            cached.enter_context(_persisted(batch)).count()
-            prepared = prepare(batch)
-            if len(views) > 1 and prepared is not batch:
-                cached.enter_context(_persisted(prepared))
-            for view in views:
-                view.update(folder, prepared, batch_id)
+        # Every use of a batch would run the stream's stateful operators again, and a cache does not cover
+        # self-joins. The checkpoint runs them exactly once, also for a replayed batch that all tables skip.
+        prepared = materialize(batch)
+        if prepare is not None:
+            prepared = prepare(prepared) if len(views) == 1 else materialize(prepare(prepared))
+        for view in views:
+            view.update(folder, prepared, batch_id)
 
     writer = stream.writeStream.foreachBatch(update_views).option("checkpointLocation", f"{folder}/checkpoint")
     with _state_on_disk(stream.sparkSession):
@@ -101,14 +98,6 @@ def _pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
             raise ArtifactError(f"The stream in {folder} was started with other {name}: {pinned.get(name)}.")
 
 
-@contextmanager
-def _persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state defaults that the session leaves open; a stream copies its settings as it starts."""

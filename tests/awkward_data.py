@@ -40,7 +40,12 @@ def jumbles(count: int, seed: int = 0) -> list[str | None]:
 def csv_jumbles(count: int, seed: int = 0) -> list[str]:
     """Deliberately corrupted CSV files: random cells, quotes and line breaks under a usual header or none."""
     chance = random.Random(seed)
-    headers = ["free_text,label_id\n", "label_id,free_text,free_text\r\n", '\N{BYTE ORDER MARK}\n"free_text",label_id,x\n', ""]
+    headers = [
+        "free_text,label_id\n",
+        "label_id,free_text,free_text\r\n",
+        '\N{BYTE ORDER MARK}\n"free_text",label_id,x\n',
+        "",
+    ]
     cells = ["a", ",0\n", ",1\r\n", ",2\n", "\n", "\r", ",", '""', '"b,\r\n"', '"c""d"', "\\", " ", "-0", "07", '"']
     return [chance.choice(headers) + "".join(chance.choices(cells, k=chance.randint(0, 7))) for _ in range(count)]
 
@@ -50,30 +55,29 @@ def write_tables(folder: Path) -> None:
     chance = random.Random(7)
     comments = _comments(chance)
     tables = {
-        "labelled_comments": (comments, {"comment_id": "int64", "split": "string", "free_text": "string", "label_id": "int32"}),
+        "labelled_comments": ("comment_id int64, split string, free_text string, label_id int32", comments),
         "chat_messages": (
+            "message_id int64, session_id int64, sent_at moment, received_at moment, text string",
             _messages(chance),
-            {"message_id": "int64", "session_id": "int64", "sent_at": _MOMENT, "received_at": _MOMENT, "text": "string"},
         ),
         "split_files": (
+            "file_id int64, delivery_id int64, split string, written_at moment, csv_text string",
             _split_files(chance),
-            {"file_id": "int64", "delivery_id": "int64", "split": "string", "written_at": _MOMENT, "csv_text": "string"},
-        ),
-        "outside_scores": (_scores(chance, comments), {"comment_id": "int64", "scorer": "string", "score": "double"}),
-        "hard_cases": (
-            _hard_cases(chance),
-            {"case_id": "int64", "text": "string", "label": "int32", "note": "string", "tier": "string"},
         ),
-        "lexicon_terms": (_terms(), {"term": "string", "list_name": "string"}),
-        "documents": ([(at, _text(chance, at % 3 == 0)) for at in range(60)], {"doc_id": "int64", "text": "string"}),
+        "outside_scores": ("comment_id int64, scorer string, score double", _scores(chance, comments)),
+        "hard_cases": ("case_id int64, text string, label int32, note string, tier string", _hard_cases(chance)),
+        "lexicon_terms": ("term string, list_name string", _terms()),
+        "documents": ("doc_id int64, text string", [(at, _text(chance, at % 3 == 0)) for at in range(60)]),
         "labels": (
+            "doc_id int64, toxic int32",
             [(at, chance.choice([int(at % 3 == 0)] * 5 + [None, 7])) for at in range(20, 70)],
-            {"doc_id": "int64", "toxic": "int32"},
         ),
-        "pages": (list(enumerate(jumbles(60, seed=3))), {"page_id": "int64", "html": "string"}),
+        "pages": ("page_id int64, html string", list(enumerate(jumbles(60, seed=3)))),
     }
-    for name, (rows, types) in tables.items():
-        table = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(list(types.items())))
+    for name, (columns, rows) in tables.items():
+        fields = (column.split() for column in columns.split(", "))
+        schema = pa.schema([(column, _MOMENT if kind == "moment" else kind) for column, kind in fields])
+        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
         pq.write_table(table, folder / f"{name}.parquet")
 
 
@@ -89,17 +93,20 @@ def _text(chance: random.Random, toxic: bool) -> str | None:
 def _comments(chance: random.Random) -> list[tuple]:
     splits = ["train"] * 12 + ["dev", "valid", "validation", "test", "test"] * 2 + ["Train", "", "a/b=đ 1%"]
     label_ids = chance.choices([0] * 14 + [1, 2] * 3 + [None, 3, -1], k=500)
-    return [(3 * at - 40, chance.choice(splits), _text(chance, bool(label)), label) for at, label in enumerate(label_ids)]
+    texts = [(chance.choice(splits), _text(chance, bool(label)), label) for label in label_ids]
+    return [(3 * at - 40, *comment) for at, comment in enumerate(texts)]
 
 
 def _messages(chance: random.Random) -> list[tuple]:
     texts = [_text(chance, chance.random() < 0.4) for _ in range(300)] + jumbles(200, seed=1)
     texts += ["zab lam " * 400, "".join(chance.choices("abz", k=3000)), "<" * 500 + " zab"]
+    texts += ["lam Z a\tb! lam", "z a b b b zab", "g r ồ k\N{ANGRY FACE}", "o z a b", "z ab"]
     rows = []
     for message_id, text in enumerate(texts):
         received_at = START + timedelta(minutes=5 * chance.randrange(60))
         sent_at = chance.choice([None, *(received_at - timedelta(seconds=lag) for lag in (0, 0, 0, 1, 600, 200_000))])
-        rows.append((message_id, chance.choice([None, 1, 1, 1, 2, 3, chance.randrange(50)]), sent_at, received_at, text))
+        session_id = chance.choice([None, 1, 1, 1, 2, 3, chance.randrange(50)])
+        rows.append((message_id, session_id, sent_at, received_at, text))
     rows += chance.choices(rows, k=30) + [rows[5]] * 250
     return chance.sample(rows, len(rows))
 
@@ -109,7 +116,8 @@ def _split_files(chance: random.Random) -> list[tuple]:
     for _ in range(30):
         content = io.StringIO()
         labels = chance.choices([0] * 9 + [1, 2], k=chance.randint(1, 12))
-        csv.writer(content).writerows([("free_text", "label_id"), *((_text(chance, label > 0), label) for label in labels)])
+        records = [(_text(chance, label > 0), label) for label in labels]
+        csv.writer(content).writerows([("free_text", "label_id"), *records])
         contents.append(content.getvalue())
     splits = ["train", "train", "dev", "valid", "validation", "test", "Train"]
     return [
@@ -122,7 +130,8 @@ def _scores(chance: random.Random, comments: list[tuple]) -> list[tuple]:
     rows = [(10**9, "orphan", 0.5)]
     for comment_id, split, _, label_id in comments:
         signal = min(1.0, 0.7 * chance.random() + 0.4 * bool(label_id))
-        scores = {"incumbent": signal, "twin": signal**2, "coarse": round(signal, 1), "flat": 0.5, "inverse": 1 - signal}
+        scores = {"incumbent": signal, "twin": signal**2, "coarse": round(signal, 1), "flat": 0.5}
+        scores["inverse"] = 1 - signal
         scores["patchy"] = chance.choice([None, float("nan"), -0.0, 0.0, signal])
         if split == "test":
             scores["test_only"] = signal
@@ -135,7 +144,10 @@ def _scores(chance: random.Random, comments: list[tuple]) -> list[tuple]:
 def _hard_cases(chance: random.Random) -> list[tuple]:
     notes, tiers = [None, "dots", "Dots ", " DOTS", "dots\t", "plain"], ["must_pass", "watch", "stress", "Must_pass"]
     labels = chance.choices([0, 0, 1, 1, None, 5], k=120)
-    return [(at, _text(chance, label == 1), label, chance.choice(notes), chance.choice(tiers)) for at, label in enumerate(labels)]
+    return [
+        (at, _text(chance, label == 1), label, chance.choice(notes), chance.choice(tiers))
+        for at, label in enumerate(labels)
+    ]
 
 
 def _terms() -> list[tuple]:

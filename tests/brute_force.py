@@ -85,7 +85,10 @@ def fit_weights(comments: Iterable[tuple[str, int]]) -> dict[str, float]:
         counts[label].update(ngrams(words(text)))
     vocabulary = {*counts[0], *counts[1]}
     clean, toxic = (of_class.total() + len(vocabulary) for of_class in counts)
-    return {ngram: math.log((counts[1][ngram] + 1) / toxic) - math.log((counts[0][ngram] + 1) / clean) for ngram in vocabulary}
+    return {
+        ngram: math.log((counts[1][ngram] + 1) / toxic) - math.log((counts[0][ngram] + 1) / clean)
+        for ngram in vocabulary
+    }
 
 
 def score(cleaned_words: Iterable[str], weights: dict[str, float]) -> float:

@@ -15,7 +15,9 @@ def run(spark, awkward, tmp_path):
     """Runs a command in which ``@table`` stands for an input table and ``./name`` for a scratch path."""
 
     def expand(word):
-        return awkward.path(word[1:]) if word.startswith("@") else str(tmp_path / word) if word.startswith("./") else word
+        if word.startswith("@"):
+            return awkward.path(word[1:])
+        return str(tmp_path / word) if word.startswith("./") else word
 
     return lambda command: main([expand(word) for word in command.split()])
 

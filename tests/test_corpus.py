@@ -21,7 +21,13 @@ from tests import brute_force
 from tests.awkward_data import csv_jumbles
 from tests.support import assert_same_rows, labelled_table
 
-FLAWED = [(1, "train", None, 2), (2, "valid", "NA", 0), (3, "Train", "a", 1), (4, "train", "b", None), (5, "test", "c", 7)]
+FLAWED = [
+    (1, "train", None, 2),
+    (2, "valid", "NA", 0),
+    (3, "Train", "a", 1),
+    (4, "train", "b", None),
+    (5, "test", "c", 7),
+]
 
 
 def files_table(spark, contents):
@@ -135,12 +141,19 @@ def test_plain_split_files_are_read_by_their_own_headers(spark, tmp_path):
     for split, content in contents.items():
         (tmp_path / f"{split}.csv").write_bytes(content.encode())
     corpus = read_splits(spark, str(tmp_path))
-    expected = [("train", 'a,\n"b"', 2, None), ("train", "NA", 0, None), ("dev", " c\\ ", None, "ann"), ("test", None, 1, None)]
+    expected = [
+        ("train", 'a,\n"b"', 2, None),
+        ("train", "NA", 0, None),
+        ("dev", " c\\ ", None, "ann"),
+        ("test", None, 1, None),
+    ]
     assert_same_rows(corpus.select("split", "free_text", "label_id", "who"), expected)
     assert corpus.select("comment_id").distinct().count() == 4
 
 
-@pytest.mark.parametrize("split, message", [("extra", "Unknown splits"), ("dev", "does not exist"), ("train", "label_id")])
+@pytest.mark.parametrize(
+    "split, message", [("extra", "Unknown splits"), ("dev", "does not exist"), ("train", "label_id")]
+)
 def test_a_bad_plain_split_is_refused(spark, tmp_path, split, message):
     (tmp_path / "train.csv").write_text("free_text,label\na,0\n")
     with pytest.raises(DataError, match=message):

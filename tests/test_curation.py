@@ -31,13 +31,15 @@ def one_edit_apart(first, second):
     shorter, longer = sorted((first, second), key=len)
     if len(shorter) == len(longer):
         return sum(a != b for a, b in zip(shorter, longer)) == 1
-    return len(longer) == len(shorter) + 1 and any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+    deletions = (longer[:at] + longer[at + 1 :] for at in range(len(longer)))
+    return len(longer) == len(shorter) + 1 and shorter in deletions
 
 
 def families(forms, terms):
     frontier, found, hops = {term: term for term in terms}, {}, 0
     while frontier:
-        offers = {form: [term for near, term in frontier.items() if one_edit_apart(form, near)] for form in forms - set(found)}
+        unvisited = forms - set(found)
+        offers = {form: [term for near, term in frontier.items() if one_edit_apart(form, near)] for form in unvisited}
         frontier, hops = {form: min(offered) for form, offered in offers.items() if offered}, hops + 1
         found |= {form: (term, hops) for form, term in frontier.items()}
     return found
@@ -53,7 +55,8 @@ def test_greedy_additions(spark, folder):
 def test_greedy_additions_with_heavy_overlap_and_ties(any_spark):
     chance, terms = random.Random(6), [f"t{number}" for number in range(25)]
     comments = [(" ".join(chance.sample(terms, chance.randint(0, 4))), chance.randint(0, 1)) for _ in range(120)]
-    found = greedy_additions(labelled_table(any_spark, comments), Lexicon.of(any_spark, ["t0"]), term_table(any_spark, terms))
+    active, proposed = Lexicon.of(any_spark, ["t0"]), term_table(any_spark, terms)
+    found = greedy_additions(labelled_table(any_spark, comments), active, proposed)
     assert_same_rows(found, greedy(comments, {"t0"}, terms))
 
 
@@ -77,7 +80,8 @@ def test_search_through_a_dense_web_and_a_long_chain(any_spark):
     chance, terms = random.Random(7), ["aaa", "b𝐳b", "x"]
     forms = {"".join(chance.choices("ab𝐳", k=chance.randint(2, 6))) for _ in range(150)} - set(terms)
     forms |= {"x" * length for length in range(2, 14)} | {"q" * 5000}
-    found = nearest_terms(small_table(any_spark, [(form,) for form in forms], "form STRING"), term_table(any_spark, terms))
+    candidates = small_table(any_spark, [(form,) for form in forms], "form STRING")
+    found = nearest_terms(candidates, term_table(any_spark, terms))
     assert_same_rows(found, [(form, *origin) for form, origin in families(forms, terms).items()])
 
 

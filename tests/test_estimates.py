@@ -45,7 +45,9 @@ def test_vocabulary_growth(spark, folder):
     words, ngrams, n_messages = set(), set(), 0
     for row, (day, texts) in zip(rows, texts_by_day(folder).items(), strict=True):
         new_words = {word for text in texts for word in brute_force.words(text)} - words
-        words, ngrams, n_messages = words | new_words, ngrams | {*brute_force.ngrams(new_words)}, n_messages + len(texts)
+        words |= new_words
+        ngrams |= set(brute_force.ngrams(new_words))
+        n_messages += len(texts)
         assert (row.utc_day, row.n_messages) == (day, n_messages)
         assert (row.est_words, row.est_ngrams) == pytest.approx((len(words), len(ngrams)), rel=0.05, abs=2)
 

@@ -109,7 +109,8 @@ def test_logistic_fit_is_within_one_percent_of_the_minimum(spark, folder):
 
 
 def test_a_vocabulary_fitted_slice_by_slice_reaches_the_same_minimum(spark, sample_folder):
-    train, problem = labelled_table(spark, brute_force.comments(sample_folder, "train").values()), LogisticProblem(sample_folder)
+    train = labelled_table(spark, brute_force.comments(sample_folder, "train").values())
+    problem = LogisticProblem(sample_folder)
     model = fit_logistic(train, slice_size=len(problem.index) // 3 + 1)
     point = problem.point(dict(model.weights.table.rows.select("ngram", "weight").collect()), model.bias)
     assert problem.objective(point) <= 1.01 * problem.minimum()

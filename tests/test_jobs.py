@@ -63,10 +63,12 @@ def test_a_callers_classifier_is_stored_tuned_and_served_like_any_other(spark, a
     models, reports = f"{tmp_path}/model", f"{tmp_path}/reports"
     classifiers = {"svm": LinearSVC(maxIter=5, regParam=1.0)}
     training.train_custom(awkward.comments, models, reports, classifiers, awkward.terms("fallback"), hash_buckets=4096)
-    on_test = evaluation.tune_and_evaluate(awkward.comments, models, reports).where("predictor = 'model' AND split = 'test'")
+    results = evaluation.tune_and_evaluate(awkward.comments, models, reports)
+    on_test = results.where("predictor = 'model' AND split = 'test'")
     assert on_test.first().f1 > 0.6
     messages = texts_table(spark, ["zab vux grok", "lam"])
-    rude, polite = sorted(serving.moderate_backlog(messages, models, awkward.lexicon(), f"{tmp_path}/out", True).collect())
+    served = serving.moderate_backlog(messages, models, awkward.lexicon(), f"{tmp_path}/out", explain=True)
+    rude, polite = sorted(served.collect())
     assert (rude.blocked, rude.display, polite.flagged) == (True, "*** vux grok", False)
     assert (rude.spans[0].score, polite.spans[0].score) == (9.0, 0.0)
 
@@ -86,7 +88,8 @@ def test_release_gate_tolerates_all_but_must_pass_failures(spark, awkward, model
     cases = [(1, "zab zab", 1, "plain", "must_pass"), (2, "lam", 1, "irony", "watch"), (3, None, None, None, "stress")]
 
     def gate(rows):
-        return evaluation.release_gate(small_table(spark, rows, HARD_CASES), model_folder, awkward.lexicon(), str(tmp_path), True)
+        table = small_table(spark, rows, HARD_CASES)
+        return evaluation.release_gate(table, model_folder, awkward.lexicon(), str(tmp_path), strict=True)
 
     assert_same_rows(gate(cases), [("must_pass", 1, 1, 0, True), ("watch", 1, 1, 1, True), ("stress", 1, 0, 0, True)])
     with pytest.raises(GateError, match="1 of 2 cases in tier 'must_pass'"):
@@ -96,7 +99,8 @@ def test_release_gate_tolerates_all_but_must_pass_failures(spark, awkward, model
 
 
 def test_the_gates_own_checks_notice_shifted_spans_and_missing_masks(spark, awkward):
-    explained = awkward.moderator().explain(small_table(spark, [(1, "😡 zab", 1, None, "watch")], HARD_CASES), ["case_id"])
+    case = small_table(spark, [(1, "😡 zab", 1, None, "watch")], HARD_CASES)
+    explained = awkward.moderator().explain(case, ["case_id"])
 
     def checks(cases):
         return judge_hard_cases(cases).select("spans_fit", "masks_fit").first()
@@ -108,7 +112,8 @@ def test_the_gates_own_checks_notice_shifted_spans_and_missing_masks(spark, awkw
 
 def test_remasking_writes_only_affected_messages_and_can_be_repeated(spark, tmp_path, monkeypatch):
     path, edited = str(tmp_path), Lexicon.of(spark, ["vux", "grok"])
-    serving.store_masked_history(texts_table(spark, ["zab vux", "grok", None]), Lexicon.of(spark, ["zab", "grok"]), path)
+    messages = texts_table(spark, ["zab vux", "grok", None])
+    serving.store_masked_history(messages, Lexicon.of(spark, ["zab", "grok"]), path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables.files, "write_json", stop)
         serving.remask_history(spark, edited, path)

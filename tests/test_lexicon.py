@@ -38,7 +38,8 @@ def test_matching_agrees_with_brute_force(any_spark, lexicon):
     texts = jumbles(3000)
     table = texts_table(any_spark, texts)
     assert in_order(lexicon.censor(table, KEY), "display") == [brute_force.masked(text, TERMS) for text in texts]
-    assert in_order(lexicon.held_terms(table, KEY), "held") == [sorted({*TERMS} & {*brute_force.forms(text)}) for text in texts]
+    held = [sorted(set(TERMS) & set(brute_force.forms(text))) for text in texts]
+    assert in_order(lexicon.held_terms(table, KEY), "held") == held
     hits = [
         (at, number, *span, matches[0])
         for at, text in enumerate(texts)
@@ -52,7 +53,8 @@ def test_highlighting_is_safe_and_reversible(spark):
     texts = ["<b>zab</b> &amp; 'x' \"y\"", *jumbles(1000)]
     marked = in_order(Lexicon.of(spark, TERMS).highlight(texts_table(spark, texts), KEY), "html")
     assert marked[0] == "<mark>&lt;b&gt;zab&lt;/b&gt;</mark> &amp;amp; &#x27;x&#x27; &quot;y&quot;"
-    assert [text.replace("<mark>", "").replace("</mark>", "") for text in marked] == [html.escape(text or "") for text in texts]
+    unmarked = [text.replace("<mark>", "").replace("</mark>", "") for text in marked]
+    assert unmarked == [html.escape(text or "") for text in texts]
 
 
 def test_mask_and_alphabet_are_the_callers_choice(spark):
@@ -62,7 +64,8 @@ def test_mask_and_alphabet_are_the_callers_choice(spark):
 
 
 def test_an_empty_lexicon_masks_nothing(spark):
-    assert in_order(Lexicon.of(spark, []).censor(texts_table(spark, ["zab ! ", None]), KEY), "display") == ["zab ! ", ""]
+    censored = Lexicon.of(spark, []).censor(texts_table(spark, ["zab ! ", None]), KEY)
+    assert in_order(censored, "display") == ["zab ! ", ""]
 
 
 def test_every_starter_term_matches_itself_but_not_its_look_alikes(spark):

@@ -26,19 +26,25 @@ def probabilities(spark, model, texts):
 def test_a_model_small_enough_to_work_out_by_hand(spark):
     fit = NaiveBayes(labelled_table(spark, TINY))
     weights = dict(fit.counts.log_odds().select("ngram", "weight").collect())
-    of_a, of_b = dict.fromkeys([" a", "a ", " a "], math.log(8 / 3)), dict.fromkeys([" b", "b ", " b "], math.log(4 / 9))
+    of_a = dict.fromkeys([" a", "a ", " a "], math.log(8 / 3))
+    of_b = dict.fromkeys([" b", "b ", " b "], math.log(4 / 9))
     assert weights == pytest.approx(of_a | of_b)
-    assert probabilities(spark, fit.model(), ["a", "b", None, "unseen"]) == pytest.approx([512 / 539, 64 / 793, 0.5, 0.5])
+    complement = probabilities(spark, fit.model(), ["a", "b", None, "unseen"])
+    assert complement == pytest.approx([512 / 539, 64 / 793, 0.5, 0.5])
     assert probabilities(spark, fit.model("multinomial"), ["a", ""]) == pytest.approx([256 / 283, 1 / 3])
 
 
 def test_complement_model_agrees_with_mllib(spark, awkward):
     train = list(brute_force.comments(awkward.folder, "train").values())
-    rows = [(at, list(brute_force.ngrams(brute_force.words(text)).elements()), label) for at, (text, label) in enumerate(train)]
+    rows = [
+        (at, list(brute_force.ngrams(brute_force.words(text)).elements()), label)
+        for at, (text, label) in enumerate(train)
+    ]
     table = spark.createDataFrame(rows, "message_id BIGINT, ngrams ARRAY<STRING>, label INT")
     vectors = feature.CountVectorizer(inputCol="ngrams", outputCol="features").fit(table).transform(table)
-    expected = in_order(classification.NaiveBayes(modelType="complement").fit(vectors).transform(vectors), "probability")
-    assert probabilities(spark, awkward.model, [text for text, _ in train]) == pytest.approx([pair[1] for pair in expected])
+    predicted = classification.NaiveBayes(modelType="complement").fit(vectors).transform(vectors)
+    expected = [toxic for _, toxic in in_order(predicted, "probability")]
+    assert probabilities(spark, awkward.model, [text for text, _ in train]) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -71,7 +77,8 @@ def test_margins_are_identical_whatever_the_plan(spark, awkward):
 def test_word_order_and_case_do_not_change_a_single_bit(spark, awkward):
     chance = random.Random(1)
     words = chance.choices(RUDE + POLITE, k=3000)
-    texts = [" ".join(chance.choice([word, word.upper()]) for word in chance.sample(words, len(words))) for _ in range(10)]
+    orders = [chance.sample(words, len(words)) for _ in range(10)]
+    texts = [" ".join(chance.choice([word, word.upper()]) for word in order) for order in orders]
     assert len(set(in_order(awkward.model.margins(texts_table(spark, texts), KEY), "margin"))) == 1
 
 

@@ -32,7 +32,8 @@ def results(
 
     def run(name: str, data: str) -> tuple[pa.Table, pa.Table]:
         query, statement = QUERIES[name]
-        session, folder = (spark.newSession(), sample_folder) if data == "sample" else (cluster_like(spark), awkward_folder)
+        session = spark.newSession() if data == "sample" else cluster_like(spark)
+        folder = sample_folder if data == "sample" else awkward_folder
         return query(session, folder).toArrow(), run_sql(statement, folder)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

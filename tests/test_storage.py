@@ -1,7 +1,6 @@
 """Tables, models and thresholds on disk."""
 
 import json
-from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
 
@@ -65,6 +64,11 @@ def test_replayed_batches_are_ignored_and_parts_are_compacted(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
+def test_a_later_batch_does_not_quietly_start_a_lost_table_again(spark, tmp_path):
+    with pytest.raises(ArtifactError, match="No table found"):
+        Table(spark, str(tmp_path)).add(pairs(spark, ("a", 1)), batch_id=5)
+
+
 def test_the_newest_row_wins_across_compactions(spark, tmp_path):
     table = Table(spark, str(tmp_path), key="key", compact_after=2)
     table.replace(pairs(spark, ("a", 0), ("b", 0), ("c", 0)))

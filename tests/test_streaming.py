@@ -94,28 +94,41 @@ def test_file_refresh_survives_a_crash(spark, awkward, tmp_path, shuffled_stream
 
 
 def test_scorer_metrics_survive_a_crash(spark, awkward, tmp_path, shuffled_stream, run_with_a_crash):
-    scores, comments = shuffled_stream("outside_scores", inputs.SCORES), shuffled_stream("labelled_comments", inputs.COMMENTS)
+    scores = shuffled_stream("outside_scores", inputs.SCORES)
+    comments = shuffled_stream("labelled_comments", inputs.COMMENTS)
     run_with_a_crash(lambda: labels.start_scorer_metrics(scores, comments, f"{tmp_path}/out"))
-    assert_matches(labels.SCORER_METRICS.read(spark, f"{tmp_path}/out"), streams_sql.STREAM_SCORER_METRICS, awkward.folder)
+    metrics = labels.SCORER_METRICS.read(spark, f"{tmp_path}/out")
+    assert_matches(metrics, streams_sql.STREAM_SCORER_METRICS, awkward.folder)
 
 
 def test_a_late_message_joins_two_runs_and_a_late_copy_changes_nothing(spark, awkward, model_folder, tmp_path):
     inbox, output = tmp_path / "inbox", f"{tmp_path}/out"
     inbox.mkdir()
+    stream = watch_folder(spark, str(inbox), inputs.MESSAGES)
 
     def bursts_after(*seconds):
         moments = [START + timedelta(seconds=second) for second in seconds]
         columns = {"message_id": seconds, "session_id": [1] * len(seconds), "sent_at": moments, "received_at": moments}
         pq.write_table(pa.table({**columns, "text": ["zab"] * len(seconds)}), inbox / f"{seconds[0]}.parquet")
-        stream = watch_folder(spark, str(inbox), inputs.MESSAGES)
-        messages.start_moderation(stream, model_folder, awkward.lexicon(), output, [messages.ABUSE_BURSTS]).awaitTermination()
+        query = messages.start_moderation(stream, model_folder, awkward.lexicon(), output, [messages.ABUSE_BURSTS])
+        query.awaitTermination()
         runs = sorted(messages.ABUSE_BURSTS.read(spark, output).collect())
         return [((run.last_at - run.first_at).total_seconds(), run.n_flagged) for run in runs]
 
     assert bursts_after(0, 1, 601, 1801, 1802, 2403) == [(601, 3)]
     assert bursts_after(1201, 0) == [(1802, 6)]
     with pytest.raises(ArtifactError, match="other tables"):
-        messages.start_moderation(watch_folder(spark, str(inbox), inputs.MESSAGES), model_folder, awkward.lexicon(), output)
+        messages.start_moderation(stream, model_folder, awkward.lexicon(), output)
+
+
+def test_each_batch_passes_through_state_on_disk_exactly_once(spark, awkward, model_folder, tmp_path, shuffled_stream):
+    stream, output = shuffled_stream("chat_messages", inputs.MESSAGES), f"{tmp_path}/out"
+    query = messages.start_moderation(stream, model_folder, awkward.lexicon(), output, [messages.HISTORY])
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == awkward.deliveries().count()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == awkward.messages().count()
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
 
 
 def test_a_stream_does_not_start_without_a_model(spark, awkward, tmp_path):

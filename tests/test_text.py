@@ -44,11 +44,12 @@ def test_cleaning_examples(spark):
 
 def test_cleaning_matches_brute_force(spark):
     texts = jumbles(5000)
-    assert in_order(texts_table(spark, texts), Cleaning().clean("text")) == [" ".join(brute_force.words(text)) for text in texts]
+    expected = [" ".join(brute_force.words(text)) for text in texts]
+    assert in_order(texts_table(spark, texts), Cleaning().clean("text")) == expected
 
 
 def test_every_character_is_cleaned_and_stripped_like_in_brute_force(spark):
-    assigned = [character for character in CODE_POINTS if character.isprintable() or character.isspace() or character < "\xff"]
+    assigned = [point for point in CODE_POINTS if point.isprintable() or point.isspace() or point < "\xff"]
     texts = ["x".join(assigned[at : at + 50]) for at in range(0, len(assigned), 50)]
     table = texts_table(spark, texts)
     assert in_order(table, Cleaning().clean("text")) == [" ".join(brute_force.words(text)) for text in texts]
@@ -62,7 +63,8 @@ def test_exactly_the_unicode_white_space_separates_tokens(spark):
 
 
 @pytest.mark.parametrize(
-    "cleaning", [Cleaning(), Cleaning(rule="replace(text, 'z a', 'x')"), *(Cleaning((stage,)) for stage in OPTIONAL_STAGES)]
+    "cleaning",
+    [Cleaning(), Cleaning(rule="replace(text, 'z a', 'x')"), *(Cleaning((stage,)) for stage in OPTIONAL_STAGES)],
 )
 def test_pieces_cleaned_alone_give_the_words_of_the_whole_text(spark, cleaning):
     def words_of(rows, cleaned):
@@ -83,7 +85,8 @@ def test_a_custom_rule_runs_before_spaces_are_squeezed(spark):
 
 
 @pytest.mark.parametrize(
-    "settings", [lambda: Cleaning(("spaces",)), lambda: Features(ngram_min=3, ngram_max=2), lambda: Features(kind="bytes")]
+    "settings",
+    [lambda: Cleaning(("spaces",)), lambda: Features(ngram_min=3, ngram_max=2), lambda: Features(kind="bytes")],
 )
 def test_bad_settings_are_refused(settings):
     with pytest.raises(ValueError):
@@ -94,7 +97,9 @@ def test_bad_settings_are_refused(settings):
 def test_ngram_counts_match_brute_force(spark, sizes):
     texts = jumbles(500)
     expected = [
-        (at, *entry) for at, text in enumerate(texts) for entry in brute_force.ngrams(brute_force.words(text), *sizes).items()
+        (at, *entry)
+        for at, text in enumerate(texts)
+        for entry in brute_force.ngrams(brute_force.words(text), *sizes).items()
     ]
     assert_same_rows(term_counts(texts_table(spark, texts), ["message_id"], Features(Cleaning(), *sizes)), expected)
 
@@ -105,13 +110,16 @@ def test_ngrams_are_padded_and_stay_inside_words(spark):
 
 
 def test_vocabulary_is_numbered_in_code_point_order(any_spark):
-    vocabulary = sorted(build_vocabulary(texts_table(any_spark, jumbles(300))).select("feature_index", "ngram").collect())
+    numbered = build_vocabulary(texts_table(any_spark, jumbles(300)))
+    vocabulary = sorted(numbered.select("feature_index", "ngram").collect())
     assert [tuple(row) for row in vocabulary] == list(enumerate(sorted(row.ngram for row in vocabulary)))
 
 
 def test_spans_match_brute_force(spark):
     texts = ["😡 ab", *jumbles(2000)]
-    expected = [(at, number, *span) for at, text in enumerate(texts) for number, span in enumerate(brute_force.spans(text), 1)]
+    expected = [
+        (at, number, *span) for at, text in enumerate(texts) for number, span in enumerate(brute_force.spans(text), 1)
+    ]
     assert expected[:2] == [(0, 1, "😡", 0, 1), (0, 2, "ab", 2, 4)]
     assert_same_rows(token_spans(texts_table(spark, texts), ["message_id"]), expected)
 
