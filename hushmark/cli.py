@@ -56,7 +56,7 @@ _OPTIONS: dict[str, dict] = {
     "--probability": {"type": float, "default": SHIPPED_PROBABILITY, "help": "default: the shipped threshold"},
     "--preferred": {"default": "incumbent", "help": "the scorer that is kept when the gap is only noise"},
     "--strict": {"action": "store_true", "help": "fail on a fault instead of only reporting it"},
-    "--explain": {"action": "store_true", "help": "also store a scored span per word"},
+    "--spans": {"choices": serving.SPAN_CHOICES, "default": "none", "help": "the messages to explain word by word"},
     "--stage": {"choices": STAGES, "help": "run only this stage"},
     "--restart": {"action": "store_true", "help": "start over instead of continuing an unfinished run"},
     "--views": {"nargs": "+", "choices": _MESSAGE_VIEWS, "default": _MESSAGE_VIEWS, "help": "default: all"},
@@ -64,6 +64,7 @@ _OPTIONS: dict[str, dict] = {
     "--follow": {"action": "store_true", "help": "keep waiting for new files instead of stopping when caught up"},
     "--files-per-batch": {"type": int, "help": "the most input files that one batch takes"},
     "--name": {"required": True, "choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting; may be repeated"},
 }
 _LEXICON = ("--lexicon", "--list", "--alphabet")
 _FEATURES = ("--ngrams", "--skip", "--rule")
@@ -79,14 +80,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     for name, (command, options) in _COMMANDS.items():
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for option in options:
+        for option in (*options, "--conf"):
             subparser.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hushmark").setLevel(logging.INFO)
+    spark = build_session(settings=dict(setting.partition("=")[::2] for setting in args.conf))
     try:
-        summary = args.command(build_session(), args)
+        summary = args.command(spark, args)
     except HushmarkError as error:
         print(f"hushmark: {error}", file=sys.stderr)
         return 1
@@ -160,16 +162,16 @@ def _gate(spark: SparkSession, args: Arguments) -> DataFrame:
     return evaluation.release_gate(cases, args.model, _lexicon(spark, args), args.reports, args.strict)
 
 
-@_command("moderate", "--messages", "--model", *_LEXICON, "--output", "--explain")
+@_command("moderate", "--messages", "--model", *_LEXICON, "--output", "--spans")
 def _moderate(spark: SparkSession, args: Arguments) -> None:
     """Mask and flag a backlog of messages."""
     backlog = read_input(spark, args.messages)
-    serving.moderate_backlog(backlog, args.model, _lexicon(spark, args), args.output, args.explain)
+    serving.moderate_backlog(backlog, args.model, _lexicon(spark, args), args.output, args.spans)
 
 
 @_command("review", "--input", "--output")
 def _review(spark: SparkSession, args: Arguments) -> None:
-    """Build review panels from explained messages or a stream's history."""
+    """Build review panels from messages stored with spans, or from a stream's history."""
     serving.build_review_table(spark, args.input, args.output)
 
 

@@ -139,7 +139,7 @@ def _sum_over_blocks(blocks: DataFrame, coefficients: np.ndarray | None, n_featu
 
     partial = blocks.mapInArrow(add_up, "at BIGINT, amount DOUBLE")
     summed = partial.groupBy("at").agg(F.sum("amount").alias("amount")).toArrow()
-    shared.unpersist()
+    shared.destroy()
     return np.bincount(summed["at"].to_numpy(), summed["amount"].to_numpy(), n_features + 2)
 
 

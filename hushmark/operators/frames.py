@@ -29,7 +29,9 @@ def drop_copies(rows: DataFrame, *keys: str) -> DataFrame:
     without a watermark, because a copy may come at any time.
     """
     for key in keys:
-        rows = rows.where(F.col(key).isNotNull())
+        present = F.coalesce(key, F.raise_error(f"A row has no {key}."))
+        # The filter drops nothing. It keeps later joins from adding their own to just one use of these rows.
+        rows = rows.withColumn(key, present).where(F.col(key).isNotNull())
     if rows.isStreaming:
         return _thin_out_copies(rows, list(keys)).dropDuplicates(list(keys))
     # The other columns travel as one struct, so plans that read the result twice share one shuffle.

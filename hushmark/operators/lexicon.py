@@ -27,6 +27,9 @@ STARTER_SEEDS = ("ngu", "cặc", "đcm", "clm", "cmm", "địt", "lồn")
 
 INLINE_TERMS = 1000
 
+# The arrays that ``Lexicon.match`` adds. They are working data, too bulky to store.
+PER_TOKEN_COLUMNS = ("token_terms", "hits")
+
 
 class Lexicon:
     """A list of ``term`` values. A token is a hit when one of its forms equals a term exactly as stored.

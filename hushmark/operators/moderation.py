@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from hushmark.functions.numeric import ratio
 from hushmark.functions.tokens import tokens
 from hushmark.operators.frames import join_back, require_columns
-from hushmark.operators.lexicon import Lexicon
+from hushmark.operators.lexicon import PER_TOKEN_COLUMNS, Lexicon
 from hushmark.operators.model import Model, Threshold
 from hushmark.operators.text import token_spans
+from hushmark.runtime import fan_out, materialize
 
 MESSAGE_KEY = ("message_id",)
 
@@ -35,21 +36,29 @@ class Moderator:
         ``keys`` must be non-null and identify a row. Rows that are already partitioned by them, as after
         ``drop_copies``, are not shuffled again.
         """
-        return self._judge(rows, keys).drop("token_terms", "hits")
+        return self._judge(rows, keys).drop(*PER_TOKEN_COLUMNS)
 
-    def explain(self, rows: DataFrame, keys: Sequence[str] = MESSAGE_KEY) -> DataFrame:
+    def explain(self, rows: DataFrame, keys: Sequence[str] = MESSAGE_KEY, only_flagged: bool = False) -> DataFrame:
         """``moderate`` plus ``spans``: per token its ``word``, offsets, ``score`` and whether it is a hit.
 
         A token is scored on its own and the margin comes from the whole text, so the two can differ when a tag
-        spans white space.
+        spans white space. Spans cost more than the verdict; with ``only_flagged`` other rows get null instead.
         """
+        judged = self._judge(rows, keys)
+        if not only_flagged:
+            return self._with_spans(judged, rows, keys).drop(*PER_TOKEN_COLUMNS)
+        judged = materialize(judged)
+        flagged = fan_out(judged.where("flagged"), *keys)
+        explained = self._with_spans(flagged, flagged, keys)
+        return explained.unionByName(judged.where(~F.col("flagged")), allowMissingColumns=True).drop(*PER_TOKEN_COLUMNS)
+
+    def _with_spans(self, judged: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         place = ["start_pos", "end_pos"]
-        scores = self.model.weights.sum_words(token_spans(rows, keys), [*keys, *place])
+        scores = self.model.weights.sum_words(token_spans(texts, keys), [*keys, *place])
         per_text = scores.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*place, "weight"))).alias("_scored"))
-        explained = join_back(self._judge(rows, keys), per_text, keys, "left")
         matched = F.arrays_zip(tokens("text").alias("word"), F.col("hits").alias("toxic"))
         spans = F.coalesce(F.zip_with(matched, "_scored", _span), F.array())
-        return explained.withColumn("spans", spans).drop("token_terms", "hits", "_scored")
+        return join_back(judged, per_text, keys, "left").withColumn("spans", spans).drop("_scored")
 
     def _judge(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         require_columns(rows, *keys, "text")

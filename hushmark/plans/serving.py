@@ -6,29 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushmark.operators.frames import drop_copies
-from hushmark.operators.lexicon import Lexicon
+from hushmark.operators.lexicon import PER_TOKEN_COLUMNS, Lexicon
 from hushmark.operators.moderation import MESSAGE_KEY
 from hushmark.operators.review import review_panels
 from hushmark.sources.artifacts import load_moderator
 from hushmark.sources.tables import Table
 
+SPAN_CHOICES = ("none", "flagged", "all")
+
 
 def moderate_backlog(
-    messages: DataFrame, model_folder: str, lexicon: Lexicon, output: str, explain: bool = False
+    messages: DataFrame, model_folder: str, lexicon: Lexicon, output: str, spans: str = "none"
 ) -> DataFrame:
     """Moderate each message once, however often it was delivered, and replace the table at ``output``.
 
-    With ``explain`` the rows also keep their word spans. Returns the stored table.
+    ``spans`` says which messages also keep their word spans. Returns the stored table.
     """
+    if spans not in SPAN_CHOICES:
+        raise ValueError(f"Unknown choice of spans {spans!r}; choose one of {list(SPAN_CHOICES)}.")
     spark = messages.sparkSession
     moderator = load_moderator(spark, model_folder, lexicon)
     once = drop_copies(messages, "message_id")
-    moderated = moderator.explain(once) if explain else moderator.moderate(once)
+    moderated = moderator.moderate(once) if spans == "none" else moderator.explain(once, only_flagged=spans != "all")
     return Table(spark, output).replace(moderated.withColumn("threshold", F.lit(moderator.threshold.margin)))
 
 
 def build_review_table(spark: SparkSession, explained: str, output: str) -> DataFrame:
-    """Write a review panel for each flagged message of a stored, explained backlog or stream history."""
+    """Write a review panel for each flagged message of a backlog stored with spans, or of a stream's history."""
     return Table(spark, output).replace(review_panels(Table(spark, explained).read()))
 
 
@@ -62,4 +66,4 @@ def masked_history(spark: SparkSession, path: str) -> Table:
 
 def _mask(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     censored = lexicon.censor(messages, MESSAGE_KEY)
-    return censored.withColumn("n_masked", F.col("n_hits")).drop("token_terms", "hits", "n_hits")
+    return censored.withColumn("n_masked", F.col("n_hits")).drop(*PER_TOKEN_COLUMNS, "n_hits")

@@ -51,7 +51,7 @@ def review_panels(spark: SparkSession, folder: str) -> DataFrame:
     """Why each flagged message was filtered, built from the stored moderation results."""
     data = Dataset(spark, folder)
     explained = data.scratch("explained")
-    serving.moderate_backlog(data.deliveries(), data.store_model(), data.lexicon(), explained, explain=True)
+    serving.moderate_backlog(data.deliveries(), data.store_model(), data.lexicon(), explained, spans="flagged")
     return serving.build_review_table(spark, explained, data.scratch("review"))
 
 

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hushmark.errors import DataError
 from hushmark.functions.csv_text import to_int
@@ -17,6 +18,7 @@ from hushmark.sources import files
 from hushmark.sources.tables import Table
 
 EXPORTED_COLUMNS = ("comment_id", "free_text", "label_id")
+_EXPORT_SCHEMA = "comment_id BIGINT, free_text STRING, label_id INT, split STRING"
 
 # Standard CSV. Spark's defaults escape with backslashes, trim fields and end a record at any line break.
 _DIALECT = {
@@ -37,11 +39,12 @@ def write_splits(comments: DataFrame, folder: str) -> None:
     require_columns(comments, "split", *EXPORTED_COLUMNS)
     # Split names are data; encoding makes any of them a safe folder name and leaves ordinary ones as they are.
     folder_name = F.url_encode(standard_split(F.col("split"))).alias("split")
-    _export(comments.sparkSession, folder).replace(comments.select(*EXPORTED_COLUMNS, folder_name))
+    rows = comments.select(*EXPORTED_COLUMNS, folder_name).to(StructType.fromDDL(_EXPORT_SCHEMA))
+    _export(comments.sparkSession, folder).replace(rows)
 
 
 def read_exported(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``write_splits`` wrote, under the schema recorded with it. Null text comes back empty."""
+    """What ``write_splits`` wrote, under its declared schema. Null text comes back empty."""
     split = or_empty(F.url_decode("split")).alias("split")
     text = or_empty("free_text").alias("free_text")
     return _export(spark, folder).read().select("comment_id", split, text, "label_id")

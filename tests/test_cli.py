@@ -31,7 +31,7 @@ def test_from_delivered_files_to_review_panels(spark, awkward, tmp_path, run, ca
         "evaluate --corpus ./splits --model ./model --reports ./reports",
         "gate --cases @hard_cases --model ./model --lexicon @lexicon_terms --reports ./reports",
         "set-threshold --model ./model --probability 0.9",
-        "moderate --messages @chat_messages --model ./model --lexicon @lexicon_terms --output ./out --explain",
+        "moderate --messages @chat_messages --model ./model --lexicon @lexicon_terms --output ./out --spans flagged",
         "review --input ./out --output ./review",
     ]:
         assert run(command) == 0, command

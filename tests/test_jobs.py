@@ -67,7 +67,7 @@ def test_a_callers_classifier_is_stored_tuned_and_served_like_any_other(spark, a
     on_test = results.where("predictor = 'model' AND split = 'test'")
     assert on_test.first().f1 > 0.6
     messages = texts_table(spark, ["zab vux grok", "lam"])
-    served = serving.moderate_backlog(messages, models, awkward.lexicon(), f"{tmp_path}/out", explain=True)
+    served = serving.moderate_backlog(messages, models, awkward.lexicon(), f"{tmp_path}/out", spans="all")
     rude, polite = sorted(served.collect())
     assert (rude.blocked, rude.display, polite.flagged) == (True, "*** vux grok", False)
     assert (rude.spans[0].score, polite.spans[0].score) == (9.0, 0.0)

@@ -1,8 +1,10 @@
 """The shape of the plans, and the operators that keep a hot key from landing in one task."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -76,6 +78,11 @@ def test_copies_and_top_rows_are_thinned_before_the_shuffle(static, plan_of):
     assert [row.id for row in sorted(top(rows, "amount", "id", 3).collect())] == [4, 9, 14]
 
 
+def test_a_row_without_a_key_is_an_error_rather_than_a_copy(spark):
+    with pytest.raises(PySparkException, match="A row has no key"):
+        drop_copies(skewed(spark), "key").collect()
+
+
 def test_running_totals_equal_a_window_but_spread_a_hot_group(spark):
     session = cluster_like(spark)
     session.conf.set("spark.sql.shuffle.partitions", "16")
@@ -83,7 +90,8 @@ def test_running_totals_equal_a_window_but_spread_a_hot_group(spark):
     found = running_totals(rows, ["key"], [F.desc("id")], {"sum": F.col("amount")})
     expected = rows.select("*", F.sum("amount").over(group.orderBy(F.desc("id"))), F.sum("amount").over(group))
     assert_same_rows(found, expected)
-    assert found.select("key", F.spark_partition_id(), "sum").where("key = 40").drop("sum").distinct().count() >= 4
+    tasks = Counter(row.task for row in found.withColumn("task", F.spark_partition_id()).collect() if row.key == 40)
+    assert max(tasks.values()) < 0.6 * tasks.total()
 
 
 @pytest.mark.parametrize("limit, n_broadcasts, is_salted", [(10**6, 1, False), (2000, 2, True), (0, 0, True)])
