@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_LIMB = float(2**20)
 
+def exact_parts(value: Column) -> tuple[Column, Column]:
+    """Cut a double into a multiple of 2^-20 and a small multiple of 2^-40; what lies below that is rounded away.
 
-def exact_sum(value: Column, window: WindowSpec | None = None) -> Column:
-    """Sum doubles so that the order of the rows cannot change a single bit of the result; 0 for no values.
-
-    A threshold is the margin of some comment, so equal texts must tie exactly. Each value is rounded to a
-    multiple of 2^-40 and cut into two whole numbers, which doubles add without error.
+    Doubles add such parts without error, so their sums do not depend on the order or grouping of the rows.
+    A threshold is the margin of some comment, and equal texts must tie with it exactly.
     """
-    coarse = F.rint(value * _LIMB)
-    fine = F.rint((value * _LIMB - coarse) * _LIMB)
-    coarse_sum, fine_sum = (F.sum(part) if window is None else F.sum(part).over(window) for part in (coarse, fine))
-    return F.coalesce(coarse_sum / _LIMB + fine_sum / _LIMB**2, F.lit(0.0))
+    coarse = F.rint(value * 2.0**20) * 2.0**-20
+    return coarse, F.rint((value - coarse) * 2.0**40) * 2.0**-40
+
+
+def exact_sum(value: Column, window: WindowSpec | None = None) -> Column:
+    """Sum doubles by their ``exact_parts``; 0 for no values."""
+    coarse, fine = (F.sum(part) if window is None else F.sum(part).over(window) for part in exact_parts(value))
+    return F.coalesce(coarse + fine, F.lit(0.0))
 
 
 def total(amount: Column | str) -> Column:

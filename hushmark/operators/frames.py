@@ -88,7 +88,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def report_rows(summary: DataFrame) -> list[Row]:
-    """Collect a summary with one row per split, tier or model; fail rather than collect something huge."""
+    """Collect a summary with one row per split, model or the like; fail rather than collect something huge."""
     rows = summary.limit(REPORT_ROW_LIMIT + 1).collect()
     if len(rows) > REPORT_ROW_LIMIT:
         raise DataError(f"A summary by {summary.columns[0]} has over {REPORT_ROW_LIMIT} rows; is that column right?")

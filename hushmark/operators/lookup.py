@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.functions.numeric import total
-from hushmark.runtime import materialize
+from hushmark.operators.frames import named, sum_by
+from hushmark.runtime import materialize, parallelism
 
 BROADCAST_SETTING = "spark.hushmark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -19,7 +20,6 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 SUPPORT = "support"
 
 _HASH_ENTRY_BYTES = 64
-_SALTS = 32
 
 
 class TableFacts(NamedTuple):
@@ -62,31 +62,48 @@ class LookupTable:
         A table within ``spark.hushmark.broadcastBytes`` is broadcast and ``probe`` is not shuffled. Of a larger
         one only the commonest keys are broadcast; the rows they leave open go through a salted shuffle join.
         """
-        capacity = self._broadcast_capacity()
-        if self.facts.n_rows <= capacity:
+        if self.facts.n_rows <= self._capacity():
             return probe.join(F.broadcast(self.rows.drop(SUPPORT)), self.key, "left")
-        if SUPPORT not in self.rows.columns or capacity == 0:
-            return self._salted_join(probe, self.rows)
-
-        # Fewer than `capacity` keys can each hold more than 1/capacity of all occurrences.
-        is_common = F.col(SUPPORT) > self._total_support / capacity
-        common = self.rows.where(is_common).withColumnRenamed(SUPPORT, "_found")
-        tried = probe.join(F.broadcast(common), self.key, "left")
-        is_open = F.col("_found").isNull() & F.col(self.key).isNotNull()
-        rare = self._salted_join(tried.where(is_open).select(*probe.columns), self.rows.where(~is_common))
-        return tried.where(~is_open).drop("_found").unionByName(rare)
-
-    def _broadcast_capacity(self) -> int:
+        tried = self._attach_common(probe)
+        late = self._salted_join(materialize(tried.where("_open").select(*probe.columns)))
+        return tried.where(~F.col("_open")).drop("_open").unionByName(late)
+
+    def attach_and_sum(self, probe: DataFrame, groups: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+        """``attach``, then the sum of each named amount per group.
+
+        With a large table this goes over ``probe`` only once: the rows that the broadcast settles are added up
+        on the spot, and just their sums travel on beside the open rows.
+        """
+        if self.facts.n_rows <= self._capacity():
+            return sum_by(self.attach(probe).select(*groups, *named(amounts)), *groups)
+        if_open = [F.when(F.col("_open"), F.col(name)).alias(name) for name in probe.columns if name not in groups]
+        sums = F.struct(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        pooled = self._attach_common(probe).groupBy(*groups, "_open", *if_open)
+        pooled = materialize(pooled.agg(F.count("*").alias("_copies"), sums.alias("_sums")))
+        late = self._salted_join(pooled.where("_open").select(*probe.columns, "_copies"))
+        late = late.select(*groups, *((amount * F.col("_copies")).alias(name) for name, amount in amounts.items()))
+        return sum_by(pooled.where(~F.col("_open")).select(*groups, "_sums.*").unionByName(late), *groups)
+
+    def _capacity(self) -> int:
+        """How many rows of this table fit in a broadcast."""
         limit = int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         key_bytes = self.facts.key_bytes / max(self.facts.n_rows, 1)
         return int(limit / (_HASH_ENTRY_BYTES + 2 * key_bytes + 8 * len(self.rows.columns) + self.array_bytes))
 
-    @cached_property
-    def _total_support(self) -> int:
-        return self.rows.agg(total(SUPPORT)).first()[0]
-
-    def _salted_join(self, probe: DataFrame, table: DataFrame) -> DataFrame:
+    def _attach_common(self, probe: DataFrame) -> DataFrame:
+        """Attach the commonest keys that fit in a broadcast, and mark the rows with any other key as ``_open``."""
+        common = self.rows.limit(0)
+        if SUPPORT in self.rows.columns and self._capacity() > 0:
+            # At most `_capacity` keys lie strictly above this percentile. Counts repeat so much that it is cheap.
+            cut = self.rows.agg(F.percentile(SUPPORT, 1 - self._capacity() / self.facts.n_rows)).first()[0]
+            common = self.rows.where(F.col(SUPPORT) > cut)
+        tried = probe.join(F.broadcast(common.drop(SUPPORT).withColumn("_found", F.lit(True))), self.key, "left")
+        return tried.withColumn("_open", F.col("_found").isNull() & F.col(self.key).isNotNull()).drop("_found")
+
+    def _salted_join(self, probe: DataFrame) -> DataFrame:
+        """Look up each pair of key and salt once, then join on the pair: no key meets in one task, none is copied."""
         # The salt is a hash of the row, not a random number, so a retried task sends each row the same way.
-        salted = probe.withColumn("_salt", F.pmod(F.hash(*probe.columns), F.lit(_SALTS)))
-        copies = table.drop(SUPPORT).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        return salted.join(copies.hint("merge"), [self.key, "_salt"], "left").drop("_salt")
+        salt = F.pmod(F.xxhash64(*probe.columns), F.lit(4 * parallelism(probe.sparkSession)))
+        salted, pair = probe.withColumn("_salt", salt), [self.key, "_salt"]
+        answers = salted.select(*pair).distinct().join(self.rows.drop(SUPPORT).hint("merge"), self.key)
+        return salted.join(answers.hint("merge"), pair, "left").drop("_salt")

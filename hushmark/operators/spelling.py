@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.functions.cleaning import distinct_forms
+from hushmark.operators.frames import report_rows
 from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.weights import Weights
 from hushmark.runtime import materialize
@@ -33,11 +34,12 @@ def nearest_terms(candidates: DataFrame, terms: DataFrame) -> DataFrame:
     """
     frontier = terms.select(F.col("term").alias("form"), "term")
     levels = [candidates.limit(0).withColumns({"term": F.lit(""), "hops": F.lit(0)})]
-    while longest := frontier.select(F.length("form").alias("size")).orderBy(F.desc("size")).first():
+    while lengths := report_rows(frontier.select(F.length("form")).distinct()):
         offers = _edit_slots(frontier).groupBy("_before", "_after").agg(F.min("term").alias("term"))
-        # One edit adds at most one character, and a neighbour of this level is at most one level back.
+        # One edit changes the length by at most one, and a neighbour of this level is at most one level back.
+        in_reach = F.length("form").isin({length + step for (length,) in lengths for step in (-1, 0, 1)})
         recent = reduce(DataFrame.unionByName, levels[-2:])
-        unvisited = candidates.where(F.length("form") <= longest.size + 1).join(recent, "form", "left_anti")
+        unvisited = candidates.where(in_reach).join(recent, "form", "left_anti")
         reached = _edit_slots(unvisited).join(offers, ["_before", "_after"]).groupBy(*candidates.columns)
         frontier = materialize(reached.agg(F.min("term").alias("term"), F.lit(len(levels)).alias("hops")))
         levels.append(frontier)

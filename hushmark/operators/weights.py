@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.functions.features import Features
-from hushmark.functions.numeric import exact_sum
+from hushmark.functions.numeric import exact_parts
 from hushmark.operators.frames import join_back, named, sum_by
 from hushmark.operators.lookup import LookupTable
 from hushmark.operators.pieces import cleaned_piece, explode_features, explode_pieces
@@ -91,9 +91,12 @@ class Weights:
         return {name: F.col(name) for name in values} | counts
 
     def _add_up(self, cleaned: DataFrame, keys: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
-        values = self.table.values
-        sums = {name: exact_sum(amount) if name in values else F.sum(amount) for name, amount in amounts.items()}
-        return self.table.attach(explode_features(cleaned, self.features)).groupBy(*keys).agg(*named(sums))
+        parts, results = dict(amounts), {name: F.col(name) for name in amounts}
+        for name in self.table.values:
+            parts[name], parts[f"_fine_{name}"] = exact_parts(amounts[name])
+            results[name] = F.coalesce(F.col(name) + F.col(f"_fine_{name}"), F.lit(0.0))
+        sums = self.table.attach_and_sum(explode_features(cleaned, self.features), keys, parts)
+        return sums.select(*keys, *named(results))
 
 
 def seed_weights(terms: DataFrame, features: Features = Features()) -> Weights:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hushmark.errors import HushmarkError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -43,8 +44,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _is_local(context: SparkContext) -> bool:
+    return context.master == "local" or context.master.startswith("local[")
+
+
 def _folder_for_local_run(context: SparkContext) -> str:
-    if not context.master.startswith("local"):
+    if not _is_local(context):
         raise HushmarkError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="hushmark-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -62,9 +67,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The session's shuffle partitions. If it sets none: one per core, but on a cluster at least Spark's default."""
+    context, configured = spark.sparkContext, int(spark.conf.get(PARTITIONS_SETTING))
+    if spark.conf.get(PARTITIONS_SETTING, None) is not None:
+        return configured
+    return context.defaultParallelism if _is_local(context) else max(context.defaultParallelism, configured)
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread compact rows over all shuffle partitions before work that multiplies them.
 
     Adaptive execution sizes partitions by the bytes going in, and would leave such work to a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hushmark.errors import ArtifactError
-from hushmark.runtime import materialize
+from hushmark.runtime import PARTITIONS_SETTING, materialize, parallelism
 from hushmark.sources import files
 from hushmark.sources.tables import Table
 
@@ -80,7 +80,7 @@ def start_views(
             view.update(folder, prepared, batch_id)
 
     writer = stream.writeStream.foreachBatch(update_views).option("checkpointLocation", f"{folder}/checkpoint")
-    with _state_on_disk(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         return (writer if follow else writer.trigger(availableNow=True)).start()
 
 
@@ -99,9 +99,10 @@ def _pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state defaults that the session leaves open; a stream copies its settings as it starts."""
-    open_settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    defaults = {**_STATE_DEFAULTS, PARTITIONS_SETTING: str(parallelism(spark))}
+    open_settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in open_settings.items():
         spark.conf.set(key, value)
     try:

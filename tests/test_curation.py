@@ -77,9 +77,9 @@ def test_spelling_families(spark, folder):
 
 
 def test_search_through_a_dense_web_and_a_long_chain(any_spark):
-    chance, terms = random.Random(7), ["aaa", "b𝐳b", "x"]
+    chance, terms = random.Random(7), ["aaa", "b𝐳b", "x", "y" * 300]
     forms = {"".join(chance.choices("ab𝐳", k=chance.randint(2, 6))) for _ in range(150)} - set(terms)
-    forms |= {"x" * length for length in range(2, 14)} | {"q" * 5000}
+    forms |= {"x" * length for length in range(2, 14)} | {"q" * 5000, "y" * 299}
     candidates = small_table(any_spark, [(form,) for form in forms], "form STRING")
     found = nearest_terms(candidates, term_table(any_spark, terms))
     assert_same_rows(found, [(form, *origin) for form, origin in families(forms, terms).items()])

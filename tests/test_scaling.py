@@ -16,6 +16,7 @@ from hushmark.operators.ordering import running_totals, top, top_per_group
 from hushmark.operators.vocabulary import term_counts
 from hushmark.plans.preparation import export_splits
 from hushmark.queries.dataset import Dataset
+from hushmark.runtime import parallelism
 from tests.support import assert_same_rows, cluster_like
 
 
@@ -94,7 +95,7 @@ def test_running_totals_equal_a_window_but_spread_a_hot_group(spark):
     assert max(tasks.values()) < 0.6 * tasks.total()
 
 
-@pytest.mark.parametrize("limit, n_broadcasts, is_salted", [(10**6, 1, False), (2000, 2, True), (0, 0, True)])
+@pytest.mark.parametrize("limit, n_broadcasts, is_salted", [(10**6, 1, False), (2000, 1, True), (0, 0, True)])
 def test_a_lookup_broadcasts_only_what_fits(static, plan_of, limit, n_broadcasts, is_salted):
     static.spark.conf.set(BROADCAST_SETTING, str(limit))
     rows = skewed(static.spark)
@@ -102,3 +103,20 @@ def test_a_lookup_broadcasts_only_what_fits(static, plan_of, limit, n_broadcasts
     attached = LookupTable.measure(table, "key").attach(rows)
     assert (plan_of(attached).count("BroadcastHashJoin"), "_salt" in plan_of(attached)) == (n_broadcasts, is_salted)
     assert_same_rows(attached, rows.join(table.drop(SUPPORT), "key", "left"))
+
+
+def test_a_hot_key_is_spread_when_nothing_can_be_broadcast(spark):
+    session = cluster_like(spark)
+    session.conf.set(BROADCAST_SETTING, "0")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    table = LookupTable.measure(session.range(50).select(F.col("id").alias("key"), F.lit(1).alias("value")), "key")
+    attached = table.attach(skewed(session)).withColumn("task", F.spark_partition_id())
+    tasks = Counter(row.task for row in attached.collect() if row.key == 40)
+    assert max(tasks.values()) < 0.25 * tasks.total()
+
+
+def test_a_local_session_without_a_setting_gets_one_partition_per_core(spark):
+    session = spark.newSession()
+    assert parallelism(session) == 4
+    session.conf.unset("spark.sql.shuffle.partitions")
+    assert parallelism(session) == session.sparkContext.defaultParallelism
