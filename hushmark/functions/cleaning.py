@@ -35,6 +35,15 @@ def _compose(text: Column) -> Column:
     return F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
 
 
+def lower_case(text: Column) -> Column:
+    """Full Unicode lower case of non-null text.
+
+    This is the ICU call behind Spark's ``lower``, without the tables that ``lower`` builds on first use, which
+    cost every executor several seconds.
+    """
+    return F.reflect(F.lit("com.ibm.icu.lang.UCharacter"), F.lit("toLowerCase"), text)
+
+
 def _drop_links(text: Column, filler: str = " ") -> Column:
     return F.regexp_replace(text, rf"(?i:https?://|www\.){TOKEN}", filler)
 
@@ -61,7 +70,7 @@ def _squeeze_spaces(text: Column) -> Column:
 
 STAGES: dict[str, Callable[[Column], Column]] = {
     "nfc": _compose,
-    "lower": F.lower,
+    "lower": lower_case,
     "links": _drop_links,
     "tags": _drop_tags,
     "emoji": _drop_emoji,
@@ -133,6 +142,6 @@ def strip_to_alphabet(cleaned: Column | str, alphabet: str) -> Column:
 def _forms_in_place(text: Column | str, alphabet: str) -> Column:
     # The stages run once over the whole text rather than once per token. Single spaces mark the token
     # borders throughout: no stage adds, removes or looks across one.
-    text = F.lower(_compose(_squeeze_spaces(or_empty(text))))
+    text = lower_case(_compose(_squeeze_spaces(or_empty(text))))
     text = _drop_tags(_drop_links(text, FORM_BREAK), FORM_BREAK, never_across=" ")
     return strip_to_alphabet(_shrink_runs(_drop_emoji(text, FORM_BREAK)), alphabet)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hushmark.functions.cleaning import lower_case
 from hushmark.functions.numeric import ratio, sigmoid, total
 from hushmark.functions.tokens import MASK, count_tokens, gaps, or_empty, tokens
 from hushmark.operators.corpus import COMMENT_KEY, with_every_split
@@ -98,9 +99,9 @@ def policy_comparison(moderated: DataFrame) -> DataFrame:
 
 def obfuscation_catch_rates(moderated_cases: DataFrame) -> DataFrame:
     """Flag counts of judged hard cases per ``technique`` (their tidied note) and label."""
-    technique = F.trim(F.lower(or_empty("note"))).alias("technique")
-    counts = flag_counts(moderated_cases.where(F.col("label").isin(0, 1)), [technique, "label"], "n_cases")
-    return with_flag_rate(counts, "n_cases")
+    judged = moderated_cases.where(F.col("label").isin(0, 1))
+    tidied = judged.withColumn("technique", F.trim(lower_case(or_empty("note"))))
+    return with_flag_rate(flag_counts(tidied, ["technique", "label"], "n_cases"), "n_cases")
 
 
 def flag_rates_by_severity_and_length(moderated: DataFrame) -> DataFrame:
