@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 
 from hushmark.functions.numeric import total
 from hushmark.operators.frames import named, sum_by
-from hushmark.runtime import materialize, parallelism
-
-BROADCAST_SETTING = "spark.hushmark.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
+from hushmark.runtime import broadcast_budget, materialize, parallelism
 
 # Optional column of a lookup table: how often each key occurred when the table was built.
 SUPPORT = "support"
@@ -86,7 +83,7 @@ class LookupTable:
 
     def _capacity(self) -> int:
         """How many rows of this table fit in a broadcast."""
-        limit = int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        limit = broadcast_budget(self.rows.sparkSession)
         key_bytes = self.facts.key_bytes / max(self.facts.n_rows, 1)
         return int(limit / (_HASH_ENTRY_BYTES + 2 * key_bytes + 8 * len(self.rows.columns) + self.array_bytes))
 

@@ -15,6 +15,8 @@ from hushmark.errors import HushmarkError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+BROADCAST_SETTING = "spark.hushmark.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -75,6 +77,11 @@ def parallelism(spark: SparkSession) -> int:
     return context.defaultParallelism if _is_local(context) else max(context.defaultParallelism, configured)
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that a table which grows with the data may take as a broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread compact rows over all shuffle partitions before work that multiplies them.
 

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hushmark.operators.frames import small_table
-from hushmark.operators.lookup import BROADCAST_SETTING
+from hushmark.runtime import BROADCAST_SETTING
 
 _CLUSTER_LIKE = {
     BROADCAST_SETTING: "20000",
