@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from hushmark import canonical_corpus, load_moderator
 from hushmark.operators import deliveries
 from hushmark.operators.frames import drop_copies
-from hushmark.operators.lookup import BROADCAST_SETTING, SUPPORT, LookupTable
+from hushmark.operators.lookup import SUPPORT, LookupTable
 from hushmark.operators.ordering import running_totals, top, top_per_group
 from hushmark.operators.vocabulary import term_counts
 from hushmark.plans.preparation import export_splits
 from hushmark.queries.dataset import Dataset
-from hushmark.runtime import parallelism
+from hushmark.runtime import BROADCAST_SETTING, parallelism
 from tests.support import assert_same_rows, cluster_like
 
 
