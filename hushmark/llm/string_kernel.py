@@ -25,12 +25,12 @@ class SubsequenceKernel:
     """Two words are alike by the subsequences of these ``lengths`` that they share, their two ends counted as letters.
 
     A subsequence may skip up to ``max_gaps`` letters and loses a factor ``decay`` for each. Every word's features are
-    scaled by the norm they have when no subsequence repeats.
+    scaled by the norm they have when no subsequence repeats. Subsequences are told apart by a 22-bit hash.
     """
 
-    lengths: tuple[int, ...] = (3, 4, 5)
+    lengths: tuple[int, ...] = (3, 4)
     max_gaps: int = 2
-    decay: float = 0.6
+    decay: float = 0.8
 
     def gram(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
         """The kernel between each word and each landmark."""
@@ -44,7 +44,8 @@ class SubsequenceKernel:
                 offsets = offsets_of(firsts[features + 1] - firsts[features])
                 own = owners_of(offsets)
                 other = firsts[features][own] + np.arange(len(own)) - offsets[own]
-                np.add.at(gram[part].reshape(-1), rows[own] * len(landmarks) + columns[other], values[own] * weights[other])
+                cells = rows[own] * len(landmarks) + columns[other]
+                np.add.at(gram[part].reshape(-1), cells, values[own] * weights[other])
         return gram
 
     def fold(self, landmarks: pa.Array, coefficients: np.ndarray) -> np.ndarray:

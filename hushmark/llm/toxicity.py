@@ -27,18 +27,21 @@ _OTHER, _SPACE = 0, 1
 _FOLDED = np.array([ord(c.lower()[0]) if c.isalpha() else c.isspace() for c in map(chr, range(2**16))], np.uint16)
 # How many standard errors are taken off a word's toxic share before it counts as evidence.
 _CONFIDENCE = 2.5
+# A word weighs as much as the sentences it stands for, up to this many, and each disguise of it this share of that.
+_MAX_WORD_WEIGHT, _DISGUISE_WEIGHT = 100, 0.05
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """``max_per_class`` bounds the labelled rows that are learned from. The solver sees up to ``words_per_round``
-    toxic words, and in each of ``rounds`` as many more clean ones. ``cost`` is the SVM's C."""
+    """``max_per_class`` bounds the labelled rows that are learned from. The solver sees up to ``words_per_fit``
+    toxic words, and in each of ``n_fits`` as many more clean ones. The costs are the SVM's C for either class."""
 
     max_per_class: int = 8000
-    n_landmarks: int = 1024
-    words_per_round: int = 1500
-    rounds: int = 4
-    cost: float = 30.0
+    n_landmarks: int = 512
+    words_per_fit: int = 1500
+    n_fits: int = 3
+    toxic_cost: float = 2.0
+    clean_cost: float = 10.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -67,23 +70,22 @@ def fit_toxicity(
 
     Every sentence of a clean row is labelled clean. In a toxic row, the sentence with the most telling word is
     labelled toxic, as is any other with a word that is clearly typical of toxic rows; that word stands for the
-    sentence. Each round then adds the clean words that the model so far scores worst, and refits.
+    sentence. Before each fit, the clean words that the model so far scores worst are added.
     """
     sample = _sample(docs, labels, settings.max_per_class, id_col, text_col, label_col)
     sentences = fan_out(sample, "row").select("row", "label", F.posexplode(F.split("text", _SENTENCE_BREAK)))
     sentences = materialize(with_computed(sentences, "words ARRAY<BINARY>", _word_lists, F.col("col")).drop("col"))
-    words = materialize(_word_evidence(sentences))
-    toxic = _top_words(_toxic_sentence_words(sentences, words), "n_sentences", settings.words_per_round)
+    words = _word_evidence(sentences)
+    toxic = _top_words(_toxic_sentence_words(sentences, words), "n", settings.words_per_fit)
     if not toxic:
         return ToxicityModel(settings.kernel)
 
-    clean_words, positives = words.where("n_clean > 0 AND NOT telling"), set(toxic)
-    commonest = _top_words(clean_words, "n_clean", settings.words_per_round)
-    model, clean = ToxicityModel(settings.kernel, tuple(toxic), (1.0,) * len(toxic)), dict.fromkeys(commonest)
-    for _ in range(settings.rounds):
-        worst = _top_words(_with_word_margins(clean_words, model), "margin", settings.words_per_round)
-        clean |= dict.fromkeys(worst)
-        model = _fit_words(toxic, [word for word in clean if word not in positives], model, settings)
+    clean_words = words.where("n_clean > 0 AND NOT telling").select("word", F.col("n_clean").alias("n"))
+    clean = _top_words(clean_words, "n", settings.words_per_fit)
+    model = ToxicityModel(settings.kernel, tuple(toxic), (1.0,) * len(toxic))
+    for _ in range(settings.n_fits):
+        clean |= _top_words(_with_word_margins(clean_words, model), "margin", settings.words_per_fit)
+        model = _fit_words(toxic, {word: n for word, n in clean.items() if word not in toxic}, settings)
     return model
 
 
@@ -159,16 +161,17 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int, id_col: str, text_col
     """``row``, ``label`` and ``text`` of up to ``size`` ids per class. An id on several rows gives its last text."""
     known = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
     known = known.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
-    clean, toxic = (known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(size) for label in (0, 1))
+    clean, toxic = (known.where(f"label = {label}").orderBy(F.xxhash64("id"), "id").limit(size) for label in (0, 1))
     texts = docs.select(column(id_col), whole_text(text_col)).toDF("id", "text")
     chosen = texts.join(F.broadcast(clean.union(toxic)), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
     return chosen.select(F.xxhash64("text").alias("row"), "label", "text")
 
 
 def _word_evidence(sentences: DataFrame) -> DataFrame:
-    """Per word: ``n_clean``; ``evidence``, a Wilson lower bound on its toxic share; and whether that is ``telling``.
+    """Per word: ``n_clean``, and ``evidence``, a Wilson lower bound on the share of its uses that are in toxic rows.
 
-    A word counts once per distinct word that follows it, so near copies and repetition add no evidence.
+    A word is ``suspect`` if that share is nearer to one than to the base rate, and ``telling`` if even the bound is.
+    It counts once per distinct word that follows it, so near copies and repetition add no evidence.
     """
     pairs = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))
     contexts = sentences.select("label", F.inline(pairs)).select("label", "word", F.hash("next")).distinct()
@@ -178,21 +181,24 @@ def _word_evidence(sentences: DataFrame) -> DataFrame:
     evidence = (toxic + z * z / 2 - z * F.sqrt(toxic * (n - toxic) / n + z * z / 4)) / (n + z * z)
     typical = (1 + base_rate) / 2
     suspect = (toxic / n > typical) & (evidence > base_rate / 2)
-    return counts.withColumns({"n_clean": n - toxic, "evidence": evidence, "suspect": suspect, "telling": evidence > typical})
+    verdicts = {"evidence": evidence, "suspect": suspect, "telling": evidence > typical}
+    return counts.withColumns({"n_clean": n - toxic, **verdicts})
 
 
 def _toxic_sentence_words(sentences: DataFrame, words: DataFrame) -> DataFrame:
-    """The words that stand for sentences labelled toxic, with the number of those sentences."""
+    """The words that stand for sentences labelled toxic, with the number ``n`` of those sentences."""
     uses = sentences.where("label = 1").select("row", "pos", F.explode(F.array_distinct("words")).alias("word"))
     best = F.max(F.struct("evidence", "word", "telling")).alias("best")
     of_sentences = uses.join(words.where("suspect"), "word").groupBy("row", "pos").agg(best)
     of_rows = of_sentences.groupBy("row").agg(F.max("best").alias("best")).where("NOT best.telling")
     chosen = of_sentences.where("best.telling").select("best.word").union(of_rows.select("best.word"))
-    return chosen.groupBy("word").agg(F.count("*").alias("n_sentences"))
+    return chosen.groupBy("word").agg(F.count("*").alias("n"))
 
 
-def _top_words(words: DataFrame, by: str, count: int) -> list[str]:
-    return [row.word.decode("utf-16-le") for row in words.orderBy(F.desc(by), "word").select("word").take(count)]
+def _top_words(words: DataFrame, by: str, count: int) -> dict[str, int]:
+    """The first ``count`` words with their weights."""
+    rows = words.orderBy(F.desc(by), "word").select("word", "n").take(count)
+    return {word.decode("utf-16-le"): min(n, _MAX_WORD_WEIGHT) for word, n in rows}
 
 
 def _with_word_margins(words: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -200,24 +206,23 @@ def _with_word_margins(words: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(words, "margin DOUBLE", lambda array: [scorer.value.margins(array)], F.col("word"))
 
 
-def _fit_words(toxic: list[str], clean: list[str], earlier: ToxicityModel, settings: ToxicityTraining) -> ToxicityModel:
-    """Fit on words. The landmarks are the commonest toxic words, and the clean ones most like toxic ones."""
-    kernel, disguised = settings.kernel, _disguises(toxic[: settings.n_landmarks // 2], set(clean))
-    landmarks = toxic[: settings.n_landmarks // 2]
-    likeness = kernel.gram(_as_array(clean), _as_array(landmarks)).max(axis=1)
-    landmarks += [clean[at] for at in np.argsort(-likeness, kind="stable")[: settings.n_landmarks - len(landmarks)]]
-    sizes, marks = [len(toxic), len(disguised), len(clean)], _as_array(landmarks)
-    signs, costs = np.repeat([1, 1, -1], sizes), settings.cost * np.repeat([1, DISGUISE_COST, 1], sizes)
-    gram = kernel.gram(_as_array(toxic + disguised + clean), marks)
-    coefficients, bias = fit_svm(gram, kernel.gram(marks, marks), signs, costs)
-    return ToxicityModel(kernel, tuple(landmarks), tuple(coefficients.tolist()), float(bias))
-
+def _fit_words(toxic: dict[str, int], clean: dict[str, int], settings: ToxicityTraining) -> ToxicityModel:
+    """Fit on weighted words. The landmarks are the commonest toxic words and the clean words most like them."""
+    kernel, landmarks = settings.kernel, list(toxic)[: settings.n_landmarks // 2]
+    letters = sorted({letter for word in (*toxic, *clean) for letter in word})
+    disguised = {variant: _DISGUISE_WEIGHT * toxic[word] for word in landmarks for variant in _disguises(word, letters)}
+    toxic = {word: weight for word, weight in (disguised | toxic).items() if word not in clean}
 
-DISGUISE_COST = 0.01
+    likeness = dict(zip(clean, kernel.gram(_as_array(clean), _as_array(landmarks)).max(axis=1)))
+    landmarks += sorted(clean, key=likeness.__getitem__, reverse=True)[: settings.n_landmarks - len(landmarks)]
+    sizes, marks = [len(toxic), len(clean)], _as_array(landmarks)
+    costs = np.repeat([settings.toxic_cost, settings.clean_cost], sizes) * [*toxic.values(), *clean.values()]
+    gram = kernel.gram(_as_array([*toxic, *clean]), marks)
+    coefficients, bias = fit_svm(gram, kernel.gram(marks, marks), np.repeat([1, -1], sizes), costs)
+    return ToxicityModel(kernel, tuple(landmarks), tuple(coefficients.tolist()), float(bias))
 
 
-def _disguises(words: list[str], clean: set[str]) -> list[str]:
-    """Each word with a letter inserted, once at every place. They teach the margin to allow for that."""
-    choose, letters = random.Random(0).choice, sorted({letter for word in (*words, *clean) for letter in word})
-    variants = (word[:at] + choose(letters) + word[at:] for word in words for at in range(1, min(len(word), 12)))
-    return [variant for variant in variants if variant not in clean]
+def _disguises(word: str, letters: list[str]) -> list[str]:
+    """A dozen copies of a word with a letter inserted. They teach the margin to allow for that."""
+    choose, places = random.Random(word).choice, (1 + number * (len(word) - 1) // 12 for number in range(12))
+    return [word[:at] + choose(letters) + word[at:] for at in places]
