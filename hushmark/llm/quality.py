@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from hushmark.llm.batches import share, slices, whole_text, with_computed
 from hushmark.llm.texts import WHITE_SPACE, WORD_BYTES, Texts, Words, byte_set, dense_ids, owners_of
 
+PSEUDO_COUNT = 10
+
 _MEASURES = """n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,
     quality_score DOUBLE"""
 _NOT_SPACE = ~byte_set(WHITE_SPACE)
@@ -28,13 +30,13 @@ _TOKEN_KIND = _NOT_SPACE.astype(np.uint8) + byte_set(WORD_BYTES)
 def fit_log_ratios(raw: DataFrame, trusted: DataFrame, n_buckets: int = 2**16, text_col: str = "text") -> np.ndarray:
     """Per hash bucket, the log of its probability in ``trusted`` over that in ``raw``. Every row of both counts.
 
-    The raw model is add-one smoothed, and the trusted model is smoothed towards it with ``n_buckets`` n-grams. With
-    no trusted text all ratios are therefore zero. A task hands on one count per bucket, whatever it has read.
+    The raw counts are scaled to the size of the trusted corpus, and then both get ``PSEUDO_COUNT`` per bucket. A
+    bucket too rare to judge thus stays near zero, as do all if nothing is trusted. A task hands on one count per
+    bucket, whatever it has read.
     """
     raw_counts, trusted_counts = (_bucket_counts(docs, n_buckets, text_col) for docs in (raw, trusted))
-    in_raw = (raw_counts + 1) / (raw_counts.sum() + n_buckets)
-    in_trusted = (trusted_counts + n_buckets * in_raw) / (trusted_counts.sum() + n_buckets)
-    return np.log(in_trusted / in_raw)
+    expected = raw_counts * (trusted_counts.sum() / max(raw_counts.sum(), 1))
+    return np.log((trusted_counts + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
 
 
 def judge_quality(
