@@ -129,7 +129,7 @@ def _with_leaders(docs: DataFrame, settings: SimHash, id_col: str, text_col: str
     texts = docs.select(column(id_col), column(text_col)).toDF("id", "text")
     rows = materialize(with_fingerprints(texts, settings).drop("text"))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("n_rows")))
-    roots = connected_components(_links(distinct.select("fingerprint"), settings)).toDF("fingerprint", "root")
+    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), settings)).toDF("fingerprint", "root")
 
     itself = F.struct(F.col("id").isNull().alias("has_no_id"), "id", "fingerprint")
     grouped = distinct.join(roots.hint("merge"), "fingerprint", "left").where("n_rows > 1 OR root IS NOT NULL")
@@ -140,7 +140,7 @@ def _with_leaders(docs: DataFrame, settings: SimHash, id_col: str, text_col: str
     return attach(rows, leaders, ["fingerprint"], "id", n_grouped).withColumn("leader", F.coalesce("leader", itself))
 
 
-def _links(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
+def link_fingerprints(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     """Edges that connect the distinct fingerprints exactly as all their links would, without listing every link."""
     masks = F.array(*(F.lit(mask).cast("long") for mask in settings.grids(fingerprints.count())))
     points = fingerprints.withColumn("point", settings.point(F.col("fingerprint")))
