@@ -73,7 +73,7 @@ def token_cutoff_sweep(corpus: DataFrame, weights: Weights, cutoffs: Sequence[fl
 
 def lexicon_false_mask_rate(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per official split, the share of the tokens of clean comments that the lexicon masks."""
-    matched = lexicon.match(corpus.where(F.col("label") == 0), COMMENT_KEY)
+    matched = lexicon.match(corpus.where(F.col("label") == 0))
     counts = matched.groupBy("split").agg(
         total(count_tokens("text")).alias("n_tokens"), total("n_hits").alias("n_masked")
     )

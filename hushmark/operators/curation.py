@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from hushmark.functions.cleaning import FORM_BREAK, VIETNAMESE_ALPHABET, strip_to_alphabet, token_forms, words
 from hushmark.functions.numeric import total
 from hushmark.functions.tokens import tokens
-from hushmark.operators.corpus import COMMENT_KEY, class_counts
+from hushmark.operators.corpus import class_counts
 from hushmark.operators.frames import small_table
 from hushmark.operators.lexicon import Lexicon
-from hushmark.operators.moderation import MESSAGE_KEY
 from hushmark.operators.weights import Weights
 from hushmark.runtime import materialize
 
 
 def term_report(lexicon_terms: DataFrame, corpus: DataFrame, alphabet: str = VIETNAMESE_ALPHABET) -> DataFrame:
     """Per list and term: whether it is ``well_formed`` enough to ever match, and the comments that hold it."""
-    held = Lexicon(lexicon_terms, alphabet).held_terms(corpus, COMMENT_KEY)
+    held = Lexicon(lexicon_terms, alphabet).held_terms(corpus)
     uses = held.select("label", F.explode("held").alias("term")).groupBy("term").agg(*class_counts())
     entries = lexicon_terms.groupBy("list_name", "term").agg(F.count("*").alias("n_entries"))
     well_formed = (F.col("term") != "") & (token_forms("term", alphabet) == F.array("term"))
@@ -48,7 +47,7 @@ def caught_spellings(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     Distinct messages and sessions are counted by rolling up one level at a time, so a spelling that floods
     the traffic is combined in every task before it meets in one.
     """
-    with_hits = lexicon.match(messages, MESSAGE_KEY).where(F.col("n_hits") > 0)
+    with_hits = lexicon.match(messages).where(F.col("n_hits") > 0)
     pairs = F.inline(F.arrays_zip(F.col("token_terms").alias("term"), tokens("text").alias("word")))
     hits = with_hits.select("message_id", "session_id", "received_at", pairs).where(F.col("term").isNotNull())
     occurrences, first_seen = F.sum("occurrences").alias("occurrences"), F.min("first_seen").alias("first_seen")
@@ -69,9 +68,9 @@ def change_impact(corpus: DataFrame, current: Lexicon, edited: Lexicon) -> DataF
     A comment is ``newly_masked`` if only the edited list finds a word in it, and ``no_longer_masked`` if only
     the current one does. It counts for each term of that list that it holds.
     """
-    before = current.held_terms(corpus, COMMENT_KEY).withColumnRenamed("held", "_before")
+    before = current.held_terms(corpus).withColumnRenamed("held", "_before")
     had_hit, has_hit = F.size("_before") > 0, F.size("held") > 0
-    turned = edited.held_terms(before, COMMENT_KEY).where(had_hit != has_hit)
+    turned = edited.held_terms(before).where(had_hit != has_hit)
     effect = F.when(has_hit, "newly_masked").otherwise("no_longer_masked")
     per_term = turned.select("label", effect.alias("effect"), F.explode(F.concat("_before", "held")).alias("term"))
     return _with_toxic_share(per_term.groupBy("term", "effect").agg(*class_counts()))
@@ -86,8 +85,8 @@ def spaced_out_terms(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     letter_runs = F.regexp_extract_all(forms, F.lit(r"(?<![^ ])[^ ](?: [^ ](?![^ ]))++"), 0)
     spaced = messages.withColumn("_runs", letter_runs).where(F.size("_runs") > 0)
     closed_up = F.array_join(F.transform("_runs", lambda run: F.replace(run, F.lit(" "))), " ")
-    respelled = lexicon.match(spaced, MESSAGE_KEY).withColumn("text", closed_up)
-    uses = lexicon.held_terms(respelled, MESSAGE_KEY).select("n_hits", F.explode("held").alias("term"))
+    respelled = lexicon.match(spaced).withColumn("text", closed_up)
+    uses = lexicon.held_terms(respelled).select("n_hits", F.explode("held").alias("term"))
     return uses.groupBy("term").agg(
         F.count("*").alias("n_messages"), F.count_if(F.col("n_hits") == 0).alias("n_unmasked")
     )
@@ -100,7 +99,7 @@ def greedy_additions(corpus: DataFrame, active: Lexicon, proposed_terms: DataFra
     is then one aggregation over that table, and only the chosen term is collected.
     """
     candidates = Lexicon(proposed_terms.join(active.terms, "term", "left_anti"), active.alphabet)
-    matched = candidates.held_terms(active.match(corpus, COMMENT_KEY), COMMENT_KEY)
+    matched = candidates.held_terms(active.match(corpus))
     sets = materialize(matched.groupBy((F.col("n_hits") > 0).alias("covered"), "held").agg(*class_counts()))
     toxic_covered = sets.where("covered").agg(total("n_toxic")).first()[0]
     open_uses = sets.where(~F.col("covered")).withColumn("term", F.explode("held"))

@@ -6,26 +6,30 @@ abuse, and masking by score damages clean text (``audits.token_cutoff_sweep`` me
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import hashlib
+import zlib
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hushmark.errors import DataError
 from hushmark.functions.cleaning import FORM_BREAK, VIETNAMESE_ALPHABET, distinct_forms, token_forms
 from hushmark.functions.tokens import MASK, highlight_tokens, mask_tokens
-from hushmark.operators.frames import join_back, small_table
-from hushmark.operators.lookup import LookupTable
+from hushmark.operators.frames import small_table
 from hushmark.operators.text import token_spans
 
 # A starter list of Vietnamese obscenities, their abbreviations and insults, in cleaned form. Words that are rude
 # only in some contexts are left out.
-STARTER_TERMS = tuple(
-    "địt đụ đéo đéch đách cặc buồi lồn đm đcm dcm đcmm clm cmm cml vcl vkl cứt ngu ngốc đần khốn đĩ điếm".split()
+STARTER_TERMS = (
+    "địt", "đụ", "đéo", "đéch", "đách", "cặc", "buồi", "lồn", "đm", "đcm", "dcm", "đcmm", "clm", "cmm", "cml", "vcl",
+    "vkl", "cứt", "ngu", "ngốc", "đần", "khốn", "đĩ", "điếm",
 )
 # The few of them that seed word scores for a classifier that has no weights of its own.
 STARTER_SEEDS = ("ngu", "cặc", "đcm", "clm", "cmm", "địt", "lồn")
 
-INLINE_TERMS = 1000
+# Room for some two million terms. A larger table is not a hand-kept list, and is refused rather than cut.
+MAX_LEXICON_BYTES = 16 * 2**20
 
 # The arrays that ``Lexicon.match`` adds. They are working data, too bulky to store.
 PER_TOKEN_COLUMNS = ("token_terms", "hits")
@@ -35,19 +39,20 @@ class Lexicon:
     """A list of ``term`` values. A token is a hit when one of its forms equals a term exactly as stored.
 
     Matching whole forms, not substrings, catches ``ZABBB!`` and ``z.a.b`` but leaves ``zabu`` and ``záb`` alone.
-    Up to ``inline_limit`` terms become a set inside the plan and nothing is shuffled; a longer list is joined.
-    In every method ``rows`` have a ``text`` column and are identified by the non-null ``keys``.
+    The list is read once and becomes a hash table inside the plan. Matching is therefore a projection of the ``text``
+    column that costs the same for any length of list, needs no shuffle, and works on streams.
     """
 
-    def __init__(self, terms: DataFrame, alphabet: str = VIETNAMESE_ALPHABET, inline_limit: int = INLINE_TERMS) -> None:
+    def __init__(self, terms: DataFrame, alphabet: str = VIETNAMESE_ALPHABET) -> None:
         self.alphabet = alphabet
         listed = terms.select("term").where(F.col("term") != "")
         self.terms = listed.distinct()
-        first = listed.take(inline_limit + 1)
-        self._inline = sorted({row.term for row in first})
-        self._table = None
-        if len(first) > inline_limit:
-            self._table = LookupTable.measure(self.terms.withColumn("_listed", F.lit(True)), "term")
+        # Forms hold no white space, so a term with some never matches, and white space can separate the others.
+        self.matchable = sorted(term for term in _read_terms(listed) if term.split() == [term])
+        buckets = [""] * max(len(self.matchable), 1)
+        for term in self.matchable:
+            buckets[zlib.crc32(term.encode()) % len(buckets)] += f" {term} "
+        self._n_buckets, self._buckets = len(buckets), F.split(F.lit("\n".join(buckets)), "\n")
 
     @classmethod
     def of(
@@ -56,50 +61,56 @@ class Lexicon:
         """A lexicon from plain strings."""
         return cls(term_table(spark, terms), alphabet)
 
-    def match(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add, with one entry per token, ``token_terms`` (its leftmost matching form or null) and ``hits``."""
-        rows, is_term = self._membership(rows, keys)
+    @property
+    def digest(self) -> str:
+        """A fingerprint of the terms that can match, whatever their order and repeats."""
+        return hashlib.sha256(" ".join(self.matchable).encode()).hexdigest()[:16]
+
+    def is_term(self, form: Column) -> Column:
+        """Whether a form is on the list."""
+        bucket = F.get(self._buckets, (F.crc32(form.cast("binary")) % self._n_buckets).cast("int"))
+        return bucket.contains(F.concat(F.lit(" "), form, F.lit(" ")))
+
+    def match(self, rows: DataFrame) -> DataFrame:
+        """Add ``n_hits`` and, with one entry per token, ``token_terms`` (its leftmost matching form) and ``hits``."""
 
         def leftmost_term(forms: Column) -> Column:
-            several = F.get(F.filter(F.split(forms, FORM_BREAK), is_term), 0)
-            return F.when(forms.contains(FORM_BREAK), several).when(is_term(forms), forms)
+            several = F.get(F.filter(F.split(forms, FORM_BREAK), self.is_term), 0)
+            return F.when(forms.contains(FORM_BREAK), several).when(self.is_term(forms), forms)
 
         matched = rows.withColumn("token_terms", F.transform(token_forms("text", self.alphabet), leftmost_term))
         derived = {
             "hits": F.transform("token_terms", lambda term: term.isNotNull()),
             "n_hits": F.size(F.array_compact("token_terms")).cast("long"),
         }
-        return matched.withColumns(derived).drop("_candidates")
+        return matched.withColumns(derived)
 
-    def censor(self, rows: DataFrame, keys: Sequence[str], mask: str = MASK) -> DataFrame:
+    def censor(self, rows: DataFrame, mask: str = MASK) -> DataFrame:
         """``match`` plus ``display``: the text with each hit replaced whole and everything else as it was."""
-        return self.match(rows, keys).withColumn("display", mask_tokens("text", F.col("hits"), mask))
+        return self.match(rows).withColumn("display", mask_tokens("text", F.col("hits"), mask))
 
-    def highlight(
-        self, rows: DataFrame, keys: Sequence[str], opening: str = "<mark>", closing: str = "</mark>"
-    ) -> DataFrame:
+    def highlight(self, rows: DataFrame, opening: str = "<mark>", closing: str = "</mark>") -> DataFrame:
         """``match`` plus ``html``: the escaped original text with each hit between the two markers."""
-        return self.match(rows, keys).withColumn("html", highlight_tokens("text", F.col("hits"), opening, closing))
+        return self.match(rows).withColumn("html", highlight_tokens("text", F.col("hits"), opening, closing))
 
     def hit_spans(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per hit: the columns of ``token_spans`` and the ``term``."""
-        with_hits = self.match(rows, keys).where(F.col("n_hits") > 0)
+        with_hits = self.match(rows).where(F.col("n_hits") > 0)
         return token_spans(with_hits, keys, term=F.col("token_terms")).where(F.col("term").isNotNull())
 
-    def held_terms(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def held_terms(self, rows: DataFrame) -> DataFrame:
         """Add ``held``: the distinct terms that equal any form of any token, in code point order."""
-        rows, is_term = self._membership(rows, keys)
-        held = F.sort_array(F.filter(distinct_forms("text", self.alphabet), is_term))
-        return rows.withColumn("held", held).drop("_candidates")
-
-    def _membership(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Callable[[Column], Column]]:
-        """A test for "this form is a term", and the rows with whatever that test needs."""
-        if self._table is None:
-            return rows, lambda form: form.isin(self._inline)
-        forms = rows.select(*keys, F.explode(distinct_forms("text", self.alphabet)).alias("term"))
-        listed = self._table.attach(forms).where("_listed")
-        found = listed.groupBy(*keys).agg(F.collect_list("term").alias("_candidates"))
-        return join_back(rows, found, keys, "left"), lambda form: F.array_contains("_candidates", form)
+        return rows.withColumn("held", F.sort_array(F.filter(distinct_forms("text", self.alphabet), self.is_term)))
+
+
+def _read_terms(listed: DataFrame) -> set[str]:
+    terms, n_bytes = set(), 0
+    for (term,) in listed.toLocalIterator():
+        n_bytes += 0 if term in terms else len(term.encode())
+        if n_bytes > MAX_LEXICON_BYTES:
+            raise DataError(f"The distinct terms take over {MAX_LEXICON_BYTES} bytes; is this table a word list?")
+        terms.add(term)
+    return terms
 
 
 def term_table(spark: SparkSession, terms: Iterable[str]) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hushmark.operators.frames import drop_copies
 from hushmark.operators.lexicon import PER_TOKEN_COLUMNS, Lexicon
-from hushmark.operators.moderation import MESSAGE_KEY
 from hushmark.operators.review import review_panels
 from hushmark.sources.artifacts import load_moderator
 from hushmark.sources.tables import Table
@@ -65,5 +64,5 @@ def masked_history(spark: SparkSession, path: str) -> Table:
 
 
 def _mask(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
-    censored = lexicon.censor(messages, MESSAGE_KEY)
+    censored = lexicon.censor(messages)
     return censored.withColumn("n_masked", F.col("n_hits")).drop(*PER_TOKEN_COLUMNS, "n_hits")

@@ -46,7 +46,7 @@ def dev_errors_explained(spark: SparkSession, folder: str) -> DataFrame:
 def policy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Flagging by classifier, by lexicon and by either, compared on dev."""
     data = Dataset(spark, folder)
-    return audits.policy_comparison(data.lexicon().match(_dev_at_locked_threshold(data), COMMENT_KEY))
+    return audits.policy_comparison(data.lexicon().match(_dev_at_locked_threshold(data)))
 
 
 def token_cutoff_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ def score_pages(spark: SparkSession, folder: str) -> DataFrame:
 def censor_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with English insults masked, under an alphabet of all letters and numbers."""
     documents = Dataset(spark, folder).table("documents", spread_by="doc_id")
-    censored = Lexicon.of(spark, INSULTS, ANY_LETTER_OR_NUMBER).censor(documents, ["doc_id"])
+    censored = Lexicon.of(spark, INSULTS, ANY_LETTER_OR_NUMBER).censor(documents)
     return censored.select("doc_id", "display", F.col("n_hits").alias("n_masked"))
 
 

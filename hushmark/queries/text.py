@@ -35,14 +35,14 @@ def lexicon_match(spark: SparkSession, folder: str) -> DataFrame:
 def censor_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each message with its listed words replaced by stars."""
     data = Dataset(spark, folder)
-    censored = data.lexicon().censor(data.messages(), MESSAGE_KEY)
+    censored = data.lexicon().censor(data.messages())
     return censored.select("message_id", "display", F.col("n_hits").alias("n_masked"))
 
 
 def highlight_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each message as safe HTML with its listed words marked."""
     data = Dataset(spark, folder)
-    marked = data.lexicon().highlight(data.messages(), MESSAGE_KEY)
+    marked = data.lexicon().highlight(data.messages())
     return marked.select("message_id", "html", F.col("n_hits").alias("n_marked"))
 
 

@@ -4,8 +4,10 @@ import html
 
 import pytest
 
-from hushmark import ANY_LETTER_OR_NUMBER, Lexicon
-from hushmark.operators.lexicon import INLINE_TERMS, STARTER_SEEDS, STARTER_TERMS, term_table
+from hushmark import ANY_LETTER_OR_NUMBER, DataError, Lexicon
+from hushmark.operators import lexicon as lexicon_module
+from hushmark.operators.frames import small_table
+from hushmark.operators.lexicon import STARTER_SEEDS, STARTER_TERMS, term_table
 from tests import brute_force
 from tests.awkward_data import jumbles
 from tests.support import assert_same_rows, in_order, texts_table
@@ -23,13 +25,14 @@ MASKED = {
 UNTOUCHED = ["zabu záb zabb ok,zab", "ｚａｂ", "😡😡😡", "*** http://zab", " \t"]
 
 
-@pytest.fixture(params=[INLINE_TERMS, 1], ids=["inline", "joined"])
+@pytest.fixture(params=[0, 5000], ids=["short", "long"])
 def lexicon(request, any_spark):
-    return Lexicon(term_table(any_spark, [*TERMS, "zab", "", "VUX", "vux "]), inline_limit=request.param)
+    filler = (f"unused{number}" for number in range(request.param))
+    return Lexicon(term_table(any_spark, [*TERMS, "zab", "", "VUX", "vux ", "a\nz", *filler]))
 
 
 def test_masking_examples(any_spark, lexicon):
-    censored = lexicon.censor(texts_table(any_spark, [*MASKED, *UNTOUCHED]), KEY)
+    censored = lexicon.censor(texts_table(any_spark, [*MASKED, *UNTOUCHED]))
     assert in_order(censored, "display") == [*MASKED.values(), *UNTOUCHED]
     assert in_order(censored, "n_hits") == [0, 1, 2, 3, 1] + [0] * len(UNTOUCHED)
 
@@ -37,9 +40,9 @@ def test_masking_examples(any_spark, lexicon):
 def test_matching_agrees_with_brute_force(any_spark, lexicon):
     texts = jumbles(3000)
     table = texts_table(any_spark, texts)
-    assert in_order(lexicon.censor(table, KEY), "display") == [brute_force.masked(text, TERMS) for text in texts]
+    assert in_order(lexicon.censor(table), "display") == [brute_force.masked(text, TERMS) for text in texts]
     held = [sorted(set(TERMS) & set(brute_force.forms(text))) for text in texts]
-    assert in_order(lexicon.held_terms(table, KEY), "held") == held
+    assert in_order(lexicon.held_terms(table), "held") == held
     hits = [
         (at, number, *span, matches[0])
         for at, text in enumerate(texts)
@@ -51,7 +54,7 @@ def test_matching_agrees_with_brute_force(any_spark, lexicon):
 
 def test_highlighting_is_safe_and_reversible(spark):
     texts = ["<b>zab</b> &amp; 'x' \"y\"", *jumbles(1000)]
-    marked = in_order(Lexicon.of(spark, TERMS).highlight(texts_table(spark, texts), KEY), "html")
+    marked = in_order(Lexicon.of(spark, TERMS).highlight(texts_table(spark, texts)), "html")
     assert marked[0] == "<mark>&lt;b&gt;zab&lt;/b&gt;</mark> &amp;amp; &#x27;x&#x27; &quot;y&quot;"
     unmarked = [text.replace("<mark>", "").replace("</mark>", "") for text in marked]
     assert unmarked == [html.escape(text or "") for text in texts]
@@ -59,16 +62,34 @@ def test_highlighting_is_safe_and_reversible(spark):
 
 def test_mask_and_alphabet_are_the_callers_choice(spark):
     table = texts_table(spark, ["ZAB! zabß"])
-    assert in_order(Lexicon.of(spark, TERMS).censor(table, KEY, mask="$1"), "display") == ["$1 $1"]
-    assert in_order(Lexicon.of(spark, TERMS, ANY_LETTER_OR_NUMBER).censor(table, KEY), "display") == ["*** zabß"]
+    assert in_order(Lexicon.of(spark, TERMS).censor(table, mask="$1"), "display") == ["$1 $1"]
+    assert in_order(Lexicon.of(spark, TERMS, ANY_LETTER_OR_NUMBER).censor(table), "display") == ["*** zabß"]
 
 
 def test_an_empty_lexicon_masks_nothing(spark):
-    censored = Lexicon.of(spark, []).censor(texts_table(spark, ["zab ! ", None]), KEY)
+    censored = Lexicon.of(spark, []).censor(texts_table(spark, ["zab ! ", None]))
     assert in_order(censored, "display") == ["zab ! ", ""]
 
 
 def test_every_starter_term_matches_itself_but_not_its_look_alikes(spark):
     table = texts_table(spark, [" ".join(STARTER_TERMS), "Nguyễn ngủ nguy"])
-    assert in_order(Lexicon.of(spark).match(table, KEY), "n_hits") == [len(STARTER_TERMS), 0]
+    assert in_order(Lexicon.of(spark).match(table), "n_hits") == [len(STARTER_TERMS), 0]
     assert set(STARTER_SEEDS) < set(STARTER_TERMS)
+
+
+@pytest.mark.parametrize("n_rows", [1, 1001, 50_000])
+def test_any_length_of_list_masks_alike_in_batch_and_on_a_stream(spark, tmp_path, n_rows):
+    listed = Lexicon.of(spark, ("zab" if number % 50 == 0 else f"w{number}" for number in range(n_rows)))
+    rows = small_table(spark, [(1, "you ZAB"), (None, "zab w"), (None, "zabu")], "message_id BIGINT, text STRING")
+    rows.write.parquet(f"{tmp_path}/in")
+    stream = listed.censor(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in")).writeStream
+    stream.trigger(availableNow=True).start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/log").awaitTermination()
+    for masked in (listed.censor(rows), spark.read.parquet(f"{tmp_path}/out")):
+        assert_same_rows(masked.select("message_id", "display"), [(1, "you ***"), (None, "*** w"), (None, "zabu")])
+
+
+def test_the_size_of_a_list_is_that_of_its_distinct_terms(spark, monkeypatch):
+    monkeypatch.setattr(lexicon_module, "MAX_LEXICON_BYTES", 5)
+    assert Lexicon.of(spark, ["zab"] * 10).matchable == ["zab"]
+    with pytest.raises(DataError, match="word list"):
+        Lexicon.of(spark, ["zab", "vux"])

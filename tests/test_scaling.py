@@ -52,7 +52,7 @@ def test_explaining_a_backlog_shuffles_the_messages_once_and_stays_in_the_jvm(st
 
 
 def test_masking_counting_and_reading_files_need_no_shuffle(static, plan_of):
-    assert "Exchange" not in plan_of(static.lexicon().censor(static.deliveries(), ["message_id"]))
+    assert "Exchange" not in plan_of(static.lexicon().censor(static.deliveries()))
     assert "Exchange" not in plan_of(term_counts(static.deliveries(), ["message_id"]))
     assert "Exchange" not in plan_of(deliveries.inspect_files(static.table("split_files")))
 
