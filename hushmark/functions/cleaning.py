@@ -26,6 +26,9 @@ _EMOJI = (
 VIETNAMESE_ALPHABET = "0-9a-zàáâãèéêìíòóôõùúýăđĩũơưạ-ỹ"
 ANY_LETTER_OR_NUMBER = r"\p{L}\p{N}"
 
+# The capitals whose lower case differs in Turkish, Azerbaijani or Lithuanian.
+_LOCALE_SENSITIVE = "IİJĮÌÍĨ"
+
 # Separates the forms of a token that cleaning cut in several.
 FORM_BREAK = "\t"
 
@@ -36,11 +39,13 @@ def _compose(text: Column) -> Column:
 
 
 def lower_case(text: Column) -> Column:
-    """Full Unicode lower case of non-null text.
+    """Full Unicode lower case of non-null text, the same in every locale.
 
     This is the ICU call behind Spark's ``lower``, without the tables that ``lower`` builds on first use, which
-    cost every executor several seconds.
+    cost every executor several seconds. It follows the JVM's locale, so the letters where that matters go first.
     """
+    for capital in _LOCALE_SENSITIVE:
+        text = F.replace(text, F.lit(capital), F.lit(capital.lower()))
     return F.reflect(F.lit("com.ibm.icu.lang.UCharacter"), F.lit("toLowerCase"), text)
 
 

@@ -31,10 +31,16 @@ class Features:
             raise ValueError(f"Need 1 <= ngram_min <= ngram_max, got {self.ngram_min} and {self.ngram_max}.")
 
     def extract(self, cleaned: Column) -> Column:
-        """All feature occurrences of an already cleaned text or word, repeats included."""
+        """All feature occurrences of an already cleaned text or word, repeats included.
+
+        A word too short for the smallest n-gram, even with its padding, counts once as a whole.
+        """
         if self.kind == "words":
             return words(cleaned)
-        return F.concat(*(_char_ngrams(cleaned, size) for size in range(self.ngram_min, self.ngram_max + 1)))
+        found = [_char_ngrams(cleaned, size) for size in range(self.ngram_min, self.ngram_max + 1)]
+        if self.ngram_min > 3:
+            found.append(_windows(cleaned, f" [^ ]{{1,{self.ngram_min - 3}}} "))
+        return F.concat(*found)
 
     def to_dict(self) -> dict:
         """The settings as plain data for JSON."""
@@ -51,7 +57,13 @@ def _char_ngrams(cleaned: Column, size: int) -> Column:
     """Substrings of ``size`` code points of each word padded with a space on either side."""
     if size == 1:
         return F.regexp_extract_all(F.regexp_replace(cleaned, "([^ ]+) ?", " $1 "), F.lit("(?s)."), 0)
-    # A window stays inside one padded word when spaces occur only at its ends. Reading it through a lookahead
-    # is linear in the text, whereas substring() walks a UTF-8 string from its start on every call.
-    window = "(?!  ).." if size == 2 else f".{'[^ ]' * (size - 2)}."
-    return F.regexp_extract_all(F.concat(F.lit(" "), cleaned, F.lit(" ")), F.lit(f"(?s)(?=({window}))."), 1)
+    # A window stays inside one padded word when spaces occur only at its ends.
+    return _windows(cleaned, "(?!  ).." if size == 2 else f".{'[^ ]' * (size - 2)}.")
+
+
+def _windows(cleaned: Column, pattern: str) -> Column:
+    """All matches in the padded text, overlapping ones too.
+
+    A lookahead is linear in the text, whereas substring() walks a UTF-8 string from its start on every call.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(" "), cleaned, F.lit(" ")), F.lit(f"(?s)(?=({pattern}))."), 1)

@@ -74,15 +74,17 @@ def masked(text: str | None, terms: Collection[str]) -> str:
 
 def ngrams(cleaned_words: Iterable[str], smallest: int = 2, largest: int = 4) -> Counter:
     """The n-gram counts of cleaned words."""
-    sizes = range(smallest, largest + 1)
-    return Counter(f" {word} "[at : at + n] for word in cleaned_words for n in sizes for at in range(len(word) + 3 - n))
+    counts, sizes = Counter(), range(smallest, largest + 1)
+    for padded in (f" {word} " for word in cleaned_words):
+        counts.update([padded[at : at + n] for n in sizes for at in range(len(padded) + 1 - n)] or [padded])
+    return counts
 
 
-def fit_weights(comments: Iterable[tuple[str, int]]) -> dict[str, float]:
+def fit_weights(comments: Iterable[tuple[str, int]], *sizes: int) -> dict[str, float]:
     """The log-odds of each n-gram of labelled texts, with smoothing 1."""
     counts = Counter(), Counter()
     for text, label in comments:
-        counts[label].update(ngrams(words(text)))
+        counts[label].update(ngrams(words(text), *sizes))
     vocabulary = {*counts[0], *counts[1]}
     clean, toxic = (of_class.total() + len(vocabulary) for of_class in counts)
     return {
@@ -91,9 +93,9 @@ def fit_weights(comments: Iterable[tuple[str, int]]) -> dict[str, float]:
     }
 
 
-def score(cleaned_words: Iterable[str], weights: dict[str, float]) -> float:
+def score(cleaned_words: Iterable[str], weights: dict[str, float], *sizes: int) -> float:
     """The summed weights of cleaned words."""
-    return math.fsum(weights.get(ngram, 0.0) for ngram in ngrams(cleaned_words).elements())
+    return math.fsum(weights.get(ngram, 0.0) for ngram in ngrams(cleaned_words, *sizes).elements())
 
 
 def average_precision(cases: Collection[tuple[float, int]]) -> float:

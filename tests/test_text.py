@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hushmark import Cleaning, Features
-from hushmark.functions.cleaning import OPTIONAL_STAGES, token_forms
+from hushmark.functions.cleaning import OPTIONAL_STAGES, lower_case, token_forms
 from hushmark.functions.tokens import tokens
 from hushmark.operators.pieces import cleaned_piece, explode_pieces
 from hushmark.operators.text import cleaning_stage_counts, token_spans
@@ -93,7 +93,7 @@ def test_bad_settings_are_refused(settings):
         settings()
 
 
-@pytest.mark.parametrize("sizes", [(2, 4), (1, 2), (3, 5), (5, 5)])
+@pytest.mark.parametrize("sizes", [(2, 4), (1, 2), (3, 5), (4, 5), (6, 6)])
 def test_ngram_counts_match_brute_force(spark, sizes):
     texts = jumbles(500)
     expected = [
@@ -136,3 +136,15 @@ def test_hostile_texts_take_linear_time(spark, awkward):
     assert in_order(explained, F.size("spans")) == [len(text.split()) for text in texts]
     assert explained.agg(F.count("margin"), F.sum("n_hits")).first() == (len(texts), 0)
     assert time.monotonic() - started < 120
+
+
+@pytest.mark.parametrize("language", ["tr", "az", "lt"])
+def test_lower_case_does_not_follow_the_locale(spark, language):
+    texts = ["IDIOT", "İZ", "ÌÍĨ", *(f"{letter}{chr(mark)}Σ" for letter in "IJĮ" for mark in (0x301, 0x307))]
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag(language))
+    try:
+        assert in_order(texts_table(spark, texts), lower_case(F.col("text"))) == [text.lower() for text in texts]
+    finally:
+        locales.setDefault(usual)
