@@ -9,7 +9,7 @@ from hushmark.functions.cleaning import FORM_BREAK, VIETNAMESE_ALPHABET, strip_t
 from hushmark.functions.numeric import total
 from hushmark.functions.tokens import tokens
 from hushmark.operators.corpus import class_counts
-from hushmark.operators.frames import small_table
+from hushmark.operators.frames import compute_once, small_table
 from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.weights import Weights
 from hushmark.runtime import materialize
@@ -79,14 +79,17 @@ def change_impact(corpus: DataFrame, current: Lexicon, edited: Lexicon) -> DataF
 def spaced_out_terms(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per term, the messages that spell it one letter per token (``z a b``), which masking cannot see.
 
-    ``n_unmasked`` counts those in which no other word is masked either.
+    The term may be anywhere in a run of single letters, since one-letter words are common. A message counts once
+    per term, and ``n_unmasked`` counts those in which no other word is masked either.
     """
     forms = F.replace(F.array_join(token_forms("text", lexicon.alphabet), " "), F.lit(FORM_BREAK))
     letter_runs = F.regexp_extract_all(forms, F.lit(r"(?<![^ ])[^ ](?: [^ ](?![^ ]))++"), 0)
-    spaced = messages.withColumn("_runs", letter_runs).where(F.size("_runs") > 0)
-    closed_up = F.array_join(F.transform("_runs", lambda run: F.replace(run, F.lit(" "))), " ")
-    respelled = lexicon.match(spaced).withColumn("text", closed_up)
-    uses = lexicon.held_terms(respelled).select("n_hits", F.explode("held").alias("term"))
+    closed_up = F.array_join(F.transform(letter_runs, lambda run: F.replace(run, F.lit(" "))), " ")
+    spaced = lexicon.match(compute_once(messages, _closed_up=closed_up).where(F.col("_closed_up") != ""))
+    lengths = sorted({len(term) for term in lexicon.matchable} - {1})
+    windows = (F.regexp_extract_all("_closed_up", F.lit(f"(?s)(?=([^ ]{{{length}}}))."), 1) for length in lengths)
+    spelled = F.concat(F.array().cast("array<string>"), *(F.filter(window, lexicon.is_term) for window in windows))
+    uses = spaced.select("n_hits", F.explode(F.array_distinct(spelled)).alias("term"))
     return uses.groupBy("term").agg(
         F.count("*").alias("n_messages"), F.count_if(F.col("n_hits") == 0).alias("n_unmasked")
     )

@@ -49,9 +49,9 @@ class Lexicon:
         self.terms = listed.distinct()
         # Forms hold no white space, so a term with some never matches, and white space can separate the others.
         self.matchable = sorted(term for term in _read_terms(listed) if term.split() == [term])
-        buckets = [""] * max(len(self.matchable), 1)
+        buckets = [" "] * max(len(self.matchable), 1)
         for term in self.matchable:
-            buckets[zlib.crc32(term.encode()) % len(buckets)] += f" {term} "
+            buckets[zlib.crc32(term.encode()) % len(buckets)] += f"{term} "
         self._n_buckets, self._buckets = len(buckets), F.split(F.lit("\n".join(buckets)), "\n")
 
     @classmethod

@@ -62,7 +62,7 @@ class Moderator:
 
     def _judge(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         require_columns(rows, *keys, "text")
-        both = join_back(self.lexicon.censor(rows, keys), self.threshold.decide(self.model.margins(rows, keys)), keys)
+        both = join_back(self.lexicon.censor(rows), self.threshold.decide(self.model.margins(rows, keys)), keys)
         return both.withColumn("flagged", F.col("blocked") | (F.col("n_hits") > 0))
 
 

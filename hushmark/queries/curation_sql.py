@@ -53,8 +53,8 @@ letters AS (
     WHERE length(letter) = 1),
 closed_up AS (
     SELECT message_id, string_agg(letter, '' ORDER BY token_no) AS word
-    FROM letters GROUP BY message_id, run HAVING count(*) > 1)
+    FROM letters GROUP BY message_id, run)
 SELECT term, count(*) AS n_messages, count(*) FILTER (n_hits = 0) AS n_unmasked
-FROM (SELECT DISTINCT message_id, unnest({sql.forms("word")}) AS term FROM closed_up)
+FROM (SELECT DISTINCT message_id, term FROM closed_up JOIN {sql.listed("active")} ON contains(word, term))
 JOIN {sql.censored("messages", "message_id")} USING (message_id)
-WHERE term IN {sql.listed("active")} GROUP BY term"""
+WHERE length(term) > 1 GROUP BY term"""

@@ -1,16 +1,16 @@
-"""The two searches that help edit the lexicon, against exhaustive versions. The words are made up for the tests."""
+"""The searches that help edit the lexicon, against exhaustive versions. The words are made up for the tests."""
 
 import random
 from collections import Counter
 
 from hushmark import Lexicon
-from hushmark.operators.curation import greedy_additions
+from hushmark.operators.curation import greedy_additions, spaced_out_terms
 from hushmark.operators.frames import small_table
 from hushmark.operators.lexicon import term_table
 from hushmark.operators.spelling import nearest_terms
 from hushmark.queries import curation
 from tests import brute_force
-from tests.support import assert_same_rows, labelled_table
+from tests.support import assert_same_rows, labelled_table, texts_table
 
 
 def greedy(comments, active, proposed):
@@ -87,3 +87,11 @@ def test_search_through_a_dense_web_and_a_long_chain(any_spark):
 
 def test_without_terms_there_are_no_families(spark):
     assert nearest_terms(small_table(spark, [("a",)], "form STRING"), term_table(spark, [])).count() == 0
+
+
+def test_a_spelled_out_term_is_found_anywhere_in_a_run_and_counts_once_per_message(spark):
+    found = ["z a b", "ừ z a b", "z a b à", "z a b z a b", "Z  a\tb! vux", "v u x z a b"]
+    missed = ["z ab", "z a lam b", "zab", "b a z", "o", None]
+    messages, lexicon = texts_table(spark, found + missed), Lexicon.of(spark, ["zab", "vux", "o", "zabzabzab"])
+    assert_same_rows(spaced_out_terms(messages, lexicon), [("zab", 6, 5), ("vux", 1, 1)])
+    assert spaced_out_terms(messages, Lexicon.of(spark, [])).collect() == []
