@@ -27,7 +27,7 @@ def pr_curve(cases: DataFrame, groups: Sequence[str] = (), score: str = "score")
     and no group is sorted in a single task.
     """
     points = cases.groupBy(*groups, F.col(score).alias("threshold")).agg(*class_counts())
-    curve = running_totals(points, groups, [F.desc("threshold")], {"tp": F.col("n_toxic"), "fp": F.col("n_clean")})
+    curve = running_totals(points, groups, [-F.col("threshold")], {"tp": F.col("n_toxic"), "fp": F.col("n_clean")})
     precision, recall = ratio("tp", F.col("tp") + F.col("fp")), ratio("tp", "all_tp")
     f1 = 2 * precision * recall / (precision + recall + _F1_EPSILON)
     return curve.withColumns({"precision": precision, "recall": recall, "f1": f1})

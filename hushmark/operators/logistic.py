@@ -46,6 +46,8 @@ _MAX_SWEEPS = 100
 class LogisticModel(Model):
     """A linear model whose counts are divided by their Euclidean length, so long texts do not run away."""
 
+    is_additive = False
+
     def margins(self, rows: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
         """``keys`` and the ``margin`` of each text."""
         return self.margins_and_norms(rows.withColumn("text", F.col(text)), keys).drop("norm")
@@ -70,7 +72,7 @@ def fit_logistic(
     until the gradient over all of them is small enough. The whole model only ever exists as a table.
     """
     n_clean, n_toxic = class_sizes(train)
-    order = [F.desc("doc_count"), "ngram"]
+    order = [-F.col("doc_count"), "ngram"]
     ranked = running_totals(ngram_frequencies(train, features=features), [], order, {"rank": F.lit(1)})
     n_slices = max(1, math.ceil(ranked.count() / slice_size))
     loss = LogLoss(n_clean, n_toxic, penalty, tolerance if n_slices == 1 else tolerance / (4 * n_slices))

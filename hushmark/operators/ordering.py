@@ -7,7 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hushmark.runtime import materialize
+from hushmark.functions.arrays import bind
+from hushmark.runtime import materialize, parallelism
+
+_SAMPLES_PER_RANGE = 20
 
 
 def running_totals(
@@ -15,26 +18,47 @@ def running_totals(
 ) -> DataFrame:
     """For each named amount add ``<name>``, its sum up to this row, and ``all_<name>``, its sum over the group.
 
-    A plain window would sort each group in one task. Here the ordered rows are cut into ranges of equal size;
-    windows run inside a range, and what the group has in other ranges is added afterwards. ``order`` must
-    tell the rows of a group apart.
+    A plain window would sort each group in one task. Here the ordered rows are cut into ranges of about equal size;
+    windows run inside a range, and what the group has in other ranges is added afterwards. The rows are checkpointed
+    once and shuffled once. ``order`` is ascending and must tell the rows of a group apart.
     """
+    rows = materialize(rows)
+    is_split = rows.rdd.getNumPartitions() > 1
+    fields = (F.col(name) if isinstance(name, str) else name for name in (*groups, *order))
+    key = F.struct(*(field.alias(f"_{at}") for at, field in enumerate(fields)))
     group = F.struct(*groups) if groups else F.lit(0)
-    ranged = rows.repartitionByRange(*groups, *order).withColumns({"_group": group, "_range": F.spark_partition_id()})
-    # Range borders come from a sample; the checkpoint pins them for both passes below.
-    ranged = materialize(ranged)
+    ranged = rows.withColumns({"_group": group, "_range": _range_number(rows, key) if is_split else F.lit(0)})
 
     inside = Window.partitionBy("_group", "_range").orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
     sums |= {f"all_{name}": F.sum(amount).over(whole) for name, amount in amounts.items()}
-    if ranged.rdd.getNumPartitions() > 1:
+    if is_split:
         ranged = ranged.join(F.broadcast(_carries(ranged, amounts)), ["_group", "_range"], "left")
         sums = {name: local + F.coalesce(F.col("_carry")[name], F.lit(0)) for name, local in sums.items()}
     return ranged.withColumns(sums).drop("_group", "_range", "_carry")
 
 
+def _range_number(rows: DataFrame, key: Column) -> Column:
+    """A number that never falls as ``key`` rises: a binary search among borders that are fixed once, from a sample."""
+    n_steps = (4 * parallelism(rows.sparkSession)).bit_length()
+    keys = rows.select(key.alias("key"))
+    sample = keys.where(F.xxhash64("key") % (1 + (rows.count() >> n_steps) // _SAMPLES_PER_RANGE) == 0)
+    sample = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    evenly_spaced = F.filter("keys", lambda _, at: at % (1 + F.shiftright(F.size("keys"), n_steps)) == 0)
+    written = sample.select(F.to_json(evenly_spaced)).first()[0]
+    borders = F.from_json(F.lit(written), f"ARRAY<{keys.schema['key'].dataType.simpleString()}>")
+
+    def search(own: Column) -> Column:
+        def advance(below: Column, step: Column) -> Column:
+            return F.when(F.get(borders, below + step - 1) <= own, below + step).otherwise(below)
+
+        return F.aggregate(F.lit([2**power for power in reversed(range(n_steps))]), F.lit(0), advance)
+
+    return bind(key, search)
+
+
 def _carries(ranged: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     """What each group has in earlier and in all other ranges.
 
