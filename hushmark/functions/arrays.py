@@ -17,6 +17,20 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running_sums(values: Column) -> Column:
+    """Each integer plus all before it. Every step doubles how far back the sums reach, so n entries take n log n."""
+
+    def reach_further(sums: Column, step: Column) -> Column:
+        distance = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - distance), F.lit(0)))
+
+    def scan(entries: Column) -> Column:
+        last_step = F.log2(F.greatest(F.size(entries) - 0.5, F.lit(1.0))).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last_step), entries, reach_further)
+
+    return bind(values, scan)
+
+
 def tally(values: Column) -> Column:
     """The distinct non-null entries in ascending order, each as a struct of ``value`` and its count ``n``."""
 

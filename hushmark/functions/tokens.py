@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hushmark.functions.arrays import bind, running_sums
+
 # Unicode white space plus the four ASCII separators. Java's \s covers only six of these 29 characters.
 WHITESPACE = r"\p{IsWhite_Space}\x1C-\x1F"
 TOKEN = f"[^{WHITESPACE}]+"
@@ -32,6 +34,24 @@ def gaps(text: Column | str) -> Column:
     return F.split(or_empty(text), TOKEN)
 
 
+def placed_tokens(text: Column | str, **per_token: Column) -> Column:
+    """Each token as ``word`` with its code point offsets ``start_pos`` and ``end_pos``, end exclusive.
+
+    Every ``per_token`` array, with one entry per token, adds a field.
+    """
+
+    def with_offsets(words: Column, ends: Column) -> Column:
+        starts = F.zip_with(ends, words, lambda end, word: end - F.length(word))
+        fields = {"word": words, "start_pos": starts, "end_pos": ends, **per_token}
+        return F.slice(F.arrays_zip(*(values.alias(name) for name, values in fields.items())), 1, F.size(words))
+
+    def place(words: Column) -> Column:
+        sizes = F.zip_with(gaps(text), words, lambda gap, word: F.length(gap) + F.length(word))
+        return bind(running_sums(sizes), lambda ends: with_offsets(words, ends))
+
+    return bind(tokens(text), place)
+
+
 def count_tokens(text: Column | str) -> Column:
     """The number of tokens; 0 for null text."""
     return F.size(tokens(text)).cast("long")

@@ -26,6 +26,8 @@ class EstimatorModel(Model):
 
     pipeline: PipelineModel
 
+    is_additive = False
+
     @property
     def vocabulary_size(self) -> int:
         """The number of hash buckets that the n-grams share."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.functions.numeric import total
-from hushmark.operators.frames import named, sum_by
 from hushmark.runtime import broadcast_budget, materialize, parallelism
 
 # Optional column of a lookup table: how often each key occurred when the table was built.
 SUPPORT = "support"
 
-_HASH_ENTRY_BYTES = 64
+HASH_ENTRY_BYTES = 64
 
 
 class TableFacts(NamedTuple):
@@ -35,72 +33,62 @@ class TableFacts(NamedTuple):
 
 @dataclass(frozen=True)
 class LookupTable:
-    """One row per ``key``. ``array_bytes`` bounds what a row holds besides the key and plain numbers."""
+    """One row per ``key``. ``array_bytes`` bounds what a row holds besides the key and plain numbers, and
+    ``total_support`` is the sum of the ``support`` column if there is one."""
 
     rows: DataFrame
     key: str
     facts: TableFacts
     array_bytes: int = 0
+    total_support: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, array_bytes: int = 0) -> LookupTable:
         """Compute ``rows`` once and take their measure."""
         rows = materialize(rows)
-        return cls(rows, key, TableFacts(*rows.agg(TableFacts.aggregate(rows, key)).first()[0]), array_bytes)
+        support = total(SUPPORT) if SUPPORT in rows.columns else F.lit(0)
+        facts, total_support = rows.agg(TableFacts.aggregate(rows, key), support).first()
+        return cls(rows, key, TableFacts(*facts), array_bytes, total_support)
 
     @property
     def values(self) -> list[str]:
         """The columns that ``attach`` adds."""
         return [name for name in self.rows.columns if name not in (self.key, SUPPORT)]
 
+    @property
+    def capacity(self) -> int:
+        """How many rows of this table fit within ``spark.hushmark.broadcastBytes``."""
+        key_bytes = self.facts.key_bytes / max(self.facts.n_rows, 1)
+        row_bytes = HASH_ENTRY_BYTES + 2 * key_bytes + 8 * len(self.rows.columns) + self.array_bytes
+        return int(broadcast_budget(self.rows.sparkSession) / row_bytes)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the whole table does."""
+        return self.facts.n_rows <= self.capacity
+
+    def commonest(self) -> DataFrame:
+        """The rows with over ``1 / capacity`` of the support, of which there cannot be more than ``capacity``."""
+        if not (self.total_support and self.capacity):
+            return self.rows.limit(0)
+        return self.rows.where(F.col(SUPPORT) > self.total_support // self.capacity)
+
     def attach(self, probe: DataFrame) -> DataFrame:
-        """Add the table's values to each row of ``probe``; null where its key is unknown.
+        """Add the table's values to each row of ``probe``; null where its key is unknown. This starts no job.
 
-        A table within ``spark.hushmark.broadcastBytes`` is broadcast and ``probe`` is not shuffled. Of a larger
-        one only the commonest keys are broadcast; the rows they leave open go through a salted shuffle join.
+        A table that fits is broadcast and ``probe`` is not shuffled. Of a larger one only the commonest keys are
+        broadcast. The rows they leave open look up each pair of key and salt once and then join on the pair, so no
+        key meets in one task.
         """
-        if self.facts.n_rows <= self._capacity():
+        if self.fits_broadcast:
             return probe.join(F.broadcast(self.rows.drop(SUPPORT)), self.key, "left")
-        tried = self._attach_common(probe)
-        late = self._salted_join(materialize(tried.where("_open").select(*probe.columns)))
-        return tried.where(~F.col("_open")).drop("_open").unionByName(late)
+        common, pair = F.broadcast(self.commonest().drop(SUPPORT)), [self.key, "_salt"]
+        still_open = probe.join(common, self.key, "left_anti").withColumn("_salt", salt(probe, *probe.columns))
+        answers = still_open.select(*pair).distinct().join(self.rows.drop(SUPPORT).hint("merge"), self.key)
+        late = still_open.join(answers.hint("merge"), pair, "left").drop("_salt")
+        return probe.join(common, self.key).unionByName(late)
 
-    def attach_and_sum(self, probe: DataFrame, groups: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
-        """``attach``, then the sum of each named amount per group.
 
-        With a large table this goes over ``probe`` only once: the rows that the broadcast settles are added up
-        on the spot, and just their sums travel on beside the open rows.
-        """
-        if self.facts.n_rows <= self._capacity():
-            return sum_by(self.attach(probe).select(*groups, *named(amounts)), *groups)
-        if_open = [F.when(F.col("_open"), F.col(name)).alias(name) for name in probe.columns if name not in groups]
-        sums = F.struct(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        pooled = self._attach_common(probe).groupBy(*groups, "_open", *if_open)
-        pooled = materialize(pooled.agg(F.count("*").alias("_copies"), sums.alias("_sums")))
-        late = self._salted_join(pooled.where("_open").select(*probe.columns, "_copies"))
-        late = late.select(*groups, *((amount * F.col("_copies")).alias(name) for name, amount in amounts.items()))
-        return sum_by(pooled.where(~F.col("_open")).select(*groups, "_sums.*").unionByName(late), *groups)
-
-    def _capacity(self) -> int:
-        """How many rows of this table fit in a broadcast."""
-        limit = broadcast_budget(self.rows.sparkSession)
-        key_bytes = self.facts.key_bytes / max(self.facts.n_rows, 1)
-        return int(limit / (_HASH_ENTRY_BYTES + 2 * key_bytes + 8 * len(self.rows.columns) + self.array_bytes))
-
-    def _attach_common(self, probe: DataFrame) -> DataFrame:
-        """Attach the commonest keys that fit in a broadcast, and mark the rows with any other key as ``_open``."""
-        common = self.rows.limit(0)
-        if SUPPORT in self.rows.columns and self._capacity() > 0:
-            # At most `_capacity` keys lie strictly above this percentile. Counts repeat so much that it is cheap.
-            cut = self.rows.agg(F.percentile(SUPPORT, 1 - self._capacity() / self.facts.n_rows)).first()[0]
-            common = self.rows.where(F.col(SUPPORT) > cut)
-        tried = probe.join(F.broadcast(common.drop(SUPPORT).withColumn("_found", F.lit(True))), self.key, "left")
-        return tried.withColumn("_open", F.col("_found").isNull() & F.col(self.key).isNotNull()).drop("_found")
-
-    def _salted_join(self, probe: DataFrame) -> DataFrame:
-        """Look up each pair of key and salt once, then join on the pair: no key meets in one task, none is copied."""
-        # The salt is a hash of the row, not a random number, so a retried task sends each row the same way.
-        salt = F.pmod(F.xxhash64(*probe.columns), F.lit(4 * parallelism(probe.sparkSession)))
-        salted, pair = probe.withColumn("_salt", salt), [self.key, "_salt"]
-        answers = salted.select(*pair).distinct().join(self.rows.drop(SUPPORT).hint("merge"), self.key)
-        return salted.join(answers.hint("merge"), pair, "left").drop("_salt")
+def salt(rows: DataFrame, *columns: str) -> Column:
+    """A number that spreads rows over all tasks. It is a hash, so a retried task sends each row the same way."""
+    return F.pmod(F.xxhash64(*columns), F.lit(4 * parallelism(rows.sparkSession)))

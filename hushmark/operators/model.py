@@ -12,6 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from hushmark.errors import ArtifactError
 from hushmark.functions.features import Features
 from hushmark.functions.numeric import sigmoid
+from hushmark.operators.frames import join_back
 from hushmark.operators.weights import Weights
 
 # The probability from which a message is blocked until a threshold has been tuned for the model in use.
@@ -34,6 +36,9 @@ class Model:
     bias: float = 0.0
     alpha: float | None = None
 
+    # False in subclasses whose margin is not the sum of the weights.
+    is_additive: ClassVar[bool] = True
+
     @property
     def spark(self) -> SparkSession:
         """The session that the model's tables belong to."""
@@ -68,6 +73,14 @@ class Model:
         """``keys`` and the ``margin`` of each text. ``keys`` identify a row and may include other narrow columns."""
         return self.weights.sum_texts(rows, keys, text).select(*keys, (F.col("weight") + self.bias).alias("margin"))
 
+    def with_margins(self, rows: DataFrame, keys: Sequence[str], per_token: bool = False) -> DataFrame:
+        """Add the ``margin`` of each ``text`` and, if asked, its ``token_scores``. ``keys`` identify a row."""
+        if self.is_additive:
+            scored = self.weights.with_sums(rows, keys, per_token)
+            return scored.withColumn("margin", F.col("text_score") + self.bias).drop("text_score")
+        scored = self.weights.with_sums(rows, keys, per_token).drop("text_score") if per_token else rows
+        return join_back(scored, self.margins(rows, keys), keys)
+
 
 @dataclass(frozen=True)
 class Threshold:

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.functions.numeric import ratio
-from hushmark.functions.tokens import tokens
-from hushmark.operators.frames import join_back, require_columns
+from hushmark.functions.tokens import placed_tokens
+from hushmark.operators.frames import require_columns
 from hushmark.operators.lexicon import PER_TOKEN_COLUMNS, Lexicon
 from hushmark.operators.model import Model, Threshold
-from hushmark.operators.text import token_spans
 from hushmark.runtime import fan_out, materialize
 
 MESSAGE_KEY = ("message_id",)
@@ -44,36 +43,21 @@ class Moderator:
         A token is scored on its own and the margin comes from the whole text, so the two can differ when a tag
         spans white space. Spans cost more than the verdict; with ``only_flagged`` other rows get null instead.
         """
-        judged = self._judge(rows, keys)
         if not only_flagged:
-            return self._with_spans(judged, rows, keys).drop(*PER_TOKEN_COLUMNS)
-        judged = materialize(judged)
-        flagged = fan_out(judged.where("flagged"), *keys)
-        explained = self._with_spans(flagged, flagged, keys)
-        return explained.unionByName(judged.where(~F.col("flagged")), allowMissingColumns=True).drop(*PER_TOKEN_COLUMNS)
-
-    def _with_spans(self, judged: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        place = ["start_pos", "end_pos"]
-        scores = self.model.weights.sum_words(token_spans(texts, keys), [*keys, *place])
-        per_text = scores.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*place, "weight"))).alias("_scored"))
-        matched = F.arrays_zip(tokens("text").alias("word"), F.col("hits").alias("toxic"))
-        spans = F.coalesce(F.zip_with(matched, "_scored", _span), F.array())
-        return join_back(judged, per_text, keys, "left").withColumn("spans", spans).drop("_scored")
-
-    def _judge(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            explained = self._judge(rows, keys, per_token=True).withColumn("spans", _spans())
+            return explained.drop(*PER_TOKEN_COLUMNS, "token_scores")
+        judged = materialize(self.moderate(rows, keys))
+        explained = self.explain(fan_out(judged.where("flagged").select(*rows.columns), *keys), keys)
+        return explained.unionByName(judged.where(~F.col("flagged")), allowMissingColumns=True)
+
+    def _judge(self, rows: DataFrame, keys: Sequence[str], per_token: bool = False) -> DataFrame:
         require_columns(rows, *keys, "text")
-        both = join_back(self.lexicon.censor(rows), self.threshold.decide(self.model.margins(rows, keys)), keys)
+        both = self.threshold.decide(self.lexicon.censor(self.model.with_margins(rows, keys, per_token)))
         return both.withColumn("flagged", F.col("blocked") | (F.col("n_hits") > 0))
 
 
-def _span(token: Column, scored: Column) -> Column:
-    return F.struct(
-        token["word"].alias("word"),
-        scored["start_pos"].alias("start_pos"),
-        scored["end_pos"].alias("end_pos"),
-        scored["weight"].alias("score"),
-        token["toxic"].alias("toxic"),
-    )
+def _spans() -> Column:
+    return placed_tokens("text", score=F.col("token_scores"), toxic=F.col("hits"))
 
 
 def flag_counts(moderated: DataFrame, groups: Sequence[Column | str], size: str) -> DataFrame:

@@ -106,11 +106,9 @@ class NgramCounts:
     def weights(self, columns: Mapping[str, Column]) -> Weights:
         """Weights for scoring, with one weight column per named expression over the counts."""
         uses = F.col("n_clean") + F.col("n_toxic")
-        table = LookupTable(self.table.select("ngram", uses.alias(SUPPORT), *named(columns)), "ngram", self._facts)
-        weights = Weights(table, self.features)
-        if self._pieces is None:
-            return weights
-        return weights.with_shortcuts(self._pieces.withColumn("n", uses), self.totals.clean + self.totals.toxic)
+        rows, n_uses = self.table.select("ngram", uses.alias(SUPPORT), *named(columns)), sum(self.totals[:2])
+        weights = Weights(LookupTable(rows, "ngram", self._facts, total_support=n_uses), self.features)
+        return weights if self._pieces is None else weights.with_shortcuts(self._pieces.withColumn("n", uses), n_uses)
 
     def model(self, alpha: float = ALPHA) -> Model:
         """The complement model, which needs nothing beyond the counts."""

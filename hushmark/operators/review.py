@@ -52,7 +52,7 @@ def decisive_words(rows: DataFrame, model: Model, threshold: Threshold, keys: Se
     A margin is a sum over words, so removing the highest scores first is optimal. Under a threshold so low
     that no removal helps, all words are listed.
     """
-    blocked = join_back(rows, model.margins(rows, keys).where(threshold.blocks(F.col("margin"))), keys)
+    blocked = model.with_margins(rows, keys).where(threshold.blocks(F.col("margin")))
     blocked = blocked.select(*keys, "margin", words(model.features.cleaning.clean("text")).alias("_words"))
     blocked = fan_out(materialize(blocked), *keys)
 
@@ -87,8 +87,7 @@ def daily_review_queue(moderated: DataFrame, k: int = 20) -> DataFrame:
 def session_history(moderated: DataFrame) -> DataFrame:
     """Each chat's messages by ``turn_no`` with a running count of flags. A public room is numbered by many tasks."""
     turns = moderated.where(F.col("session_id").isNotNull())
-    # Range partitioning samples its input first, which would otherwise moderate every message twice.
-    turns = materialize(turns.select("session_id", "received_at", "message_id", "display", "flagged"))
+    turns = turns.select("session_id", "received_at", "message_id", "display", "flagged")
     amounts = {"turn_no": F.lit(1), "flagged_so_far": F.col("flagged").cast("int")}
     numbered = running_totals(turns, ["session_id"], ["received_at", "message_id"], amounts)
     return numbered.select("session_id", "turn_no", "message_id", "display", "flagged", "flagged_so_far")

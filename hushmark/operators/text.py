@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.functions.cleaning import STAGES, Cleaning, words
 from hushmark.functions.numeric import total
-from hushmark.functions.tokens import TOKEN, count_tokens, gaps, or_empty, tokens
-from hushmark.operators.frames import named, stacked_aggregates
+from hushmark.functions.tokens import TOKEN, count_tokens, or_empty, placed_tokens, tokens
+from hushmark.operators.frames import stacked_aggregates
 
 
 def normalize(rows: DataFrame, text: str = "text", cleaning: Cleaning = Cleaning()) -> DataFrame:
@@ -39,21 +39,10 @@ def cleaning_stage_counts(rows: DataFrame) -> DataFrame:
 def token_spans(rows: DataFrame, keys: Sequence[str], **per_token: Column) -> DataFrame:
     """One row per token of ``text``: ``token_no`` from 1, ``word`` and its code point offsets, end exclusive.
 
-    Each ``per_token`` array, with one entry per token, becomes a column. The window covers one text, and needs
-    no shuffle when the rows are already partitioned by ``keys``.
+    Each ``per_token`` array, with one entry per token, becomes a column. Nothing is sorted or shuffled.
     """
-    aligned = F.arrays_zip(*named({"word": tokens("text"), "gap": gaps("text"), **per_token}))
-    cut = rows.select(*keys, F.posexplode(aligned).alias("_at", "_token")).where(F.col("_token.word").isNotNull())
-    so_far = Window.partitionBy(*keys).orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    end = F.sum(F.length("_token.gap") + F.length("_token.word")).over(so_far).cast("int")
-    return cut.withColumn("end_pos", end).select(
-        *keys,
-        (F.col("_at") + 1).alias("token_no"),
-        "_token.word",
-        (F.col("end_pos") - F.length("_token.word")).alias("start_pos"),
-        "end_pos",
-        *(f"_token.{name}" for name in per_token),
-    )
+    cut = rows.select(*keys, F.posexplode(placed_tokens("text", **per_token)).alias("_at", "_token"))
+    return cut.select(*keys, (F.col("_at") + 1).alias("token_no"), "_token.*")
 
 
 def distinct_tokens(rows: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from hushmark.functions.features import Features
 from hushmark.functions.numeric import exact_parts
+from hushmark.functions.tokens import or_empty, tokens
 from hushmark.operators.frames import join_back, named, sum_by
-from hushmark.operators.lookup import LookupTable
-from hushmark.operators.pieces import cleaned_piece, explode_features, explode_pieces
-from hushmark.runtime import fan_out, materialize
+from hushmark.operators.lookup import HASH_ENTRY_BYTES, LookupTable, salt
+from hushmark.operators.pieces import PIECE, cleaned_piece, explode_features, explode_pieces
+from hushmark.runtime import broadcast_budget, fan_out, materialize
 
-# Bounds on the table of ready-made token scores, which is always broadcast.
+# Bounds on the table of ready-made token scores. As much of it is broadcast as the session's budget allows.
 MAX_SHORTCUTS = 500_000
 MAX_SHORTCUT_BYTES = 48
 
@@ -45,8 +46,10 @@ class Weights:
         cleaned = likely.withColumn("cleaned", self.features.cleaning.clean("piece"))
         # A piece that cleaning leaves as it is can stand in for an already cleaned word too.
         marked = cleaned.withColumn("is_word", F.col("cleaned") == F.col("piece"))
-        scored = self._add_up(marked, ["piece", "is_word", "n"], self._amounts())
-        return replace(self, shortcuts=scored.where(F.col("n") * F.col("n_ngrams") > enough).drop("n"))
+        parts = self._ngram_parts(marked, ["piece", "is_word", "n"], self._amounts())
+        scored = self._add_up(parts, ["piece", "is_word", "n"])
+        scored = scored.withColumn("share", F.col("n") * F.col("n_ngrams") / max(n_occurrences, 1))
+        return replace(self, shortcuts=scored.where(F.col("share") > 1 / MAX_SHORTCUTS).drop("n"))
 
     def sum_texts(self, rows: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
         """Per ``keys``: each weight column summed over the n-grams of the text, cleaned as a whole.
@@ -54,14 +57,14 @@ class Weights:
         Unknown n-grams add 0 and no key is lost; ``n_ngrams`` and ``n_known`` count all and known ones.
         ``keys`` are hashed once per n-gram, so they should be narrow.
         """
-        return self._sum_pieces(explode_pieces(rows, keys, self.features.cleaning, text), keys)
+        return self._add_up(self._piece_parts(explode_pieces(rows, keys, self.features.cleaning, text), keys), keys)
 
     def sum_words(
         self, rows: DataFrame, keys: Sequence[str], word: str = "word", is_cleaned: bool = False
     ) -> DataFrame:
         """Like ``sum_texts`` for a column of single tokens, each cleaned alone unless it ``is_cleaned``."""
         pieces = rows.select(*keys, F.col(word).alias("piece"), F.lit(is_cleaned).alias("is_cleaned"))
-        return self._sum_pieces(pieces, keys)
+        return self._add_up(self._piece_parts(pieces, keys), keys)
 
     def score_words(self, rows: DataFrame, word: str = "word", is_cleaned: bool = False) -> DataFrame:
         """Add to each row the ``score`` of its ``word``: the sum of ``weight`` over the word's n-grams."""
@@ -70,18 +73,79 @@ class Weights:
         scores = self.sum_words(numbered, ["_row"], word, is_cleaned).select("_row", F.col("weight").alias("score"))
         return join_back(numbered, scores, ["_row"]).drop("_row")
 
-    def _sum_pieces(self, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-        cleaned, amounts = cleaned_piece(self.features.cleaning), self._amounts()
-        if self.shortcuts is None:
-            return self._add_up(pieces.select(*keys, cleaned.alias("cleaned")), keys, amounts)
+    def with_sums(self, rows: DataFrame, keys: Sequence[str], per_token: bool = False) -> DataFrame:
+        """Add ``text_score``, the ``weight`` of ``sum_texts``, and if asked ``token_scores``, each token cleaned alone.
 
+        Each text is cut and looked up once, and the other columns ride through the aggregation instead of being
+        joined back. Only a text that has to be cleaned as a whole is looked up both ways.
+        """
+        cleaning, text = self.features.cleaning, or_empty("text")
+        as_whole, nothing = cleaning.reaches_across_spaces(text), F.array().cast("array<string>")
+        cut = {
+            "_row": F.struct(*(name for name in rows.columns if name not in keys)),
+            "_as_whole": as_whole,
+            "_alone": tokens(text) if per_token else F.when(as_whole, nothing).otherwise(F.split(text, " ")),
+            "_words": F.when(as_whole, F.split(cleaning.clean(text), " ")).otherwise(nothing),
+        }
+        cut = rows.select(*keys, *named(cut)).withColumn("_n_alone", F.size("_alone"))
+        # Item 0 has no piece and carries the row; the zip pads the other items with null.
+        pieces = F.concat(F.array(F.lit(None).cast("string")), "_alone", "_words")
+        items = F.posexplode(F.arrays_zip(pieces.alias("piece"), F.array("_row").alias("_row")))
+        is_cleaned = F.col("pos") > F.col("_n_alone")
+        groups = {"_row": F.col("col._row")}
+        if per_token:
+            token_no = F.when((F.col("pos") > 0) & ~is_cleaned, F.col("pos"))
+            groups |= {"_token_no": token_no, "_counts": is_cleaned == F.col("_as_whole")}
+        pieces = cut.select(*keys, "_as_whole", "_n_alone", items)
+        pieces = pieces.select(*keys, *named(groups), "col.piece", is_cleaned.alias("is_cleaned"))
+        sums = sum_by(self._piece_parts(pieces, keys), *keys, *groups)
+
+        coarse, fine = F.col("weight"), F.col("_fine_weight")
+        counts = F.col("_counts") if per_token else F.lit(True)
+        scores = {"text_score": _joined(F.sum(F.when(counts, coarse)), F.sum(F.when(counts, fine)))}
+        if per_token:
+            of_token = F.when(F.col("_token_no") > 0, F.struct("_token_no", _joined(coarse, fine).alias("score")))
+            scores["token_scores"] = F.sort_array(F.collect_list(of_token))["score"]
+        # Spark's first() would copy the row again for every token.
+        row = F.collect_list("_row")[0].alias("_row")
+        scored = sums.groupBy(*keys).agg(row, F.struct(*named(scores)).alias("_scores"))
+        scored = scored.select(*keys, "_row.*", "_scores")
+        return scored.withColumns({name: F.col("_scores")[name] for name in scores}).drop("_scores")
+
+    def _piece_parts(self, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Replace each piece with one or more rows of exact parts that add up to its amounts."""
+        carried, amounts = [name for name in pieces.columns if name not in PIECE], self._amounts()
+        looked_up, ready = self._with_shortcuts_applied(pieces)
+        is_open, cleaned = F.col("piece").isNotNull(), cleaned_piece(self.features.cleaning)
+        if self.table.fits_broadcast:
+            rows = looked_up.withColumn("cleaned", F.when(is_open, cleaned)).drop(*PIECE)
+            return self._ngram_parts(rows, carried, {name: F.coalesce(ready[name], amounts[name]) for name in amounts})
+
+        # With a large table each distinct open piece is scored once. A long piece is known by its digest.
+        spelled = F.concat(F.col("is_cleaned").cast("int").cast("string"), "piece")
+        token = F.when(F.octet_length(spelled) < 64, spelled).otherwise(F.sha2(spelled, 256))
+        still_open = looked_up.where(is_open).withColumns({"_token": token, "_salt": salt(pieces, *keys)})
+        wanted = still_open.select("_token", "_salt", *PIECE).distinct()
+        distinct = fan_out(wanted.drop("_salt"), "_token").distinct().select("_token", cleaned.alias("cleaned"))
+        scores = sum_by(self._ngram_parts(distinct, ["_token"], amounts), "_token")
+        answers = wanted.drop(*PIECE).join(scores.hint("merge"), "_token")
+        late = still_open.join(answers.hint("merge"), ["_token", "_salt"], "left")
+        settled = looked_up.where(~is_open).select(*carried, *named(self._parts(ready)))
+        return settled.unionByName(late.select(*settled.columns))
+
+    def _with_shortcuts_applied(self, pieces: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """The pieces, with ``piece`` null where a shortcut applies; and the amounts that it gives there."""
+        amounts = self._amounts()
+        row_bytes = HASH_ENTRY_BYTES + 2 * MAX_SHORTCUT_BYTES + 8 * len(amounts)
+        capacity = broadcast_budget(pieces.sparkSession) // row_bytes
+        if self.shortcuts is None or not capacity:
+            return pieces, dict.fromkeys(amounts, F.lit(None).cast("long"))
         ready = {name: f"_ready_{name}" for name in amounts}
-        shortcuts = self.shortcuts.withColumnsRenamed({"piece": "_common", **ready})
+        common = self.shortcuts.where(F.col("share") > 1 / capacity).withColumnsRenamed({"piece": "_common", **ready})
         applies = (F.col("piece") == F.col("_common")) & (F.col("is_word") | ~F.col("is_cleaned"))
-        still_open = F.when(F.col("_common").isNull(), cleaned).alias("cleaned")
-        looked_up = pieces.join(F.broadcast(shortcuts), applies, "left").select(*keys, *ready.values(), still_open)
-        amounts = {name: F.coalesce(ready[name], amount) for name, amount in amounts.items()}
-        return self._add_up(looked_up, keys, amounts)
+        looked_up = pieces.join(F.broadcast(common), applies, "left")
+        looked_up = looked_up.withColumn("piece", F.when(F.col("_common").isNull(), F.col("piece")))
+        return looked_up.select(*pieces.columns, *ready.values()), {name: F.col(ready[name]) for name in amounts}
 
     def _amounts(self) -> dict[str, Column]:
         """What one n-gram occurrence adds to each result column."""
@@ -90,13 +154,23 @@ class Weights:
         counts = {name: column.isNotNull().cast("long") for name, column in counted.items()}
         return {name: F.col(name) for name in values} | counts
 
-    def _add_up(self, cleaned: DataFrame, keys: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
-        parts, results = dict(amounts), {name: F.col(name) for name in amounts}
+    def _parts(self, amounts: dict[str, Column]) -> dict[str, Column]:
+        parts = dict(amounts)
         for name in self.table.values:
             parts[name], parts[f"_fine_{name}"] = exact_parts(amounts[name])
-            results[name] = F.coalesce(F.col(name) + F.col(f"_fine_{name}"), F.lit(0.0))
-        sums = self.table.attach_and_sum(explode_features(cleaned, self.features), keys, parts)
-        return sums.select(*keys, *named(results))
+        return parts
+
+    def _ngram_parts(self, cleaned: DataFrame, carried: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+        weighted = self.table.attach(explode_features(cleaned, self.features))
+        return weighted.select(*carried, *named(self._parts(amounts)))
+
+    def _add_up(self, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        weights = {name: _joined(F.col(name), F.col(f"_fine_{name}")) for name in self.table.values}
+        return sum_by(parts, *keys).select(*keys, *named(weights), "n_ngrams", "n_known")
+
+
+def _joined(coarse: Column, fine: Column) -> Column:
+    return F.coalesce(coarse + fine, F.lit(0.0))
 
 
 def seed_weights(terms: DataFrame, features: Features = Features()) -> Weights:

@@ -25,8 +25,7 @@ def release_gate(spark: SparkSession, folder: str) -> DataFrame:
 def error_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The hard cases that the classifier misses or wrongly blocks, with their notes."""
     data = Dataset(spark, folder)
-    cases = data.hard_cases()
-    decided = join_back(cases, Threshold.shipped().decide(data.model.margins(cases, _CASE_KEY)), _CASE_KEY)
+    decided = Threshold.shipped().decide(data.model.with_margins(data.hard_cases(), _CASE_KEY))
     return audits.classifier_errors(decided).select("case_id", "outcome", "text", "note", "tier", "p_toxic")
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hushmark.operators import monitoring
-from hushmark.operators.frames import join_back
 from hushmark.operators.holdout import candidate_thresholds, labelled_margins
 from hushmark.operators.model import Threshold
 from hushmark.operators.moderation import MESSAGE_KEY
@@ -38,6 +37,5 @@ def approx_vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_ngrams(spark: SparkSession, folder: str) -> DataFrame:
     """The n-grams that dominate blocked and allowed messages."""
     data = Dataset(spark, folder)
-    messages = data.messages()
-    decided = join_back(messages, Threshold.shipped().decide(data.model.margins(messages, MESSAGE_KEY)), MESSAGE_KEY)
+    decided = Threshold.shipped().decide(data.model.with_margins(data.messages(), MESSAGE_KEY))
     return monitoring.frequent_ngrams(decided, ["blocked"])

@@ -40,6 +40,7 @@ def save_model(model: Model, folder: str) -> None:
     if isinstance(model, EstimatorModel):
         model.pipeline.save(f"{folder}/{version}/pipeline")
     storage = {"version": version, "bytes": files.usage(spark, f"{folder}/{version}").n_bytes, "tables": schemas}
+    storage["total_support"] = model.weights.table.total_support
     kind = next(name for name, model_class in _KINDS.items() if type(model) is model_class)
     description = {"model_id": model.model_id, "kind": kind, **model.describe(), "storage": storage}
     files.write_json(spark, f"{folder}/{MODEL_FILE}", description)
@@ -58,7 +59,7 @@ def load_model(spark: SparkSession, folder: str) -> Model:
         name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{version}/{name}")
         for name, schema in storage["tables"].items()
     }
-    lookup = LookupTable(tables["weights"], "ngram", TableFacts(**stored["weights"]))
+    lookup = LookupTable(tables["weights"], "ngram", TableFacts(**stored["weights"]), 0, storage["total_support"])
     weights = Weights(lookup, Features.from_dict(stored["features"]), tables.get("shortcuts"))
     model_class = _KINDS[stored["kind"]]
     extra = {"pipeline": PipelineModel.load(f"{version}/pipeline")} if model_class is EstimatorModel else {}

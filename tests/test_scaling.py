@@ -8,11 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hushmark import canonical_corpus, load_moderator
+from hushmark import Moderator, canonical_corpus, load_moderator
 from hushmark.operators import deliveries
 from hushmark.operators.frames import drop_copies
 from hushmark.operators.lookup import SUPPORT, LookupTable
 from hushmark.operators.ordering import running_totals, top, top_per_group
+from hushmark.operators.review import session_history
+from hushmark.operators.text import token_spans
 from hushmark.operators.vocabulary import term_counts
 from hushmark.plans.preparation import export_splits
 from hushmark.queries.dataset import Dataset
@@ -44,16 +46,43 @@ def skewed(spark, size=3000):
     return spark.range(size).select("id", key.alias("key"), (F.col("id") % 5).alias("amount"))
 
 
-def test_explaining_a_backlog_shuffles_the_messages_once_and_stays_in_the_jvm(static, model_folder, plan_of):
-    plan = plan_of(load_moderator(static.spark, model_folder, static.lexicon()).explain(static.messages()))
+@pytest.mark.parametrize("method", [Moderator.moderate, Moderator.explain])
+def test_a_backlog_is_shuffled_once_never_joined_to_itself_and_stays_in_the_jvm(static, model_folder, plan_of, method):
+    plan = plan_of(method(load_moderator(static.spark, model_folder, static.lexicon()), static.messages()))
     assert len(re.findall(r"- Exchange ", plan)) == 1
     assert len(re.findall(r"ReadSchema: struct<message_id:bigint,text:string>", plan)) == 1
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SortMergeJoin|Window", plan)
+
+
+@pytest.mark.parametrize("budget", [0, 5000])
+def test_a_large_model_scores_lazily_and_to_the_same_bits(static, model_folder, plan_of, budget):
+    moderator, messages = load_moderator(static.spark, model_folder, static.lexicon()), static.messages()
+    expected, context = sorted(moderator.explain(messages).collect()), static.spark.sparkContext
+    static.spark.conf.set(BROADCAST_SETTING, str(budget))
+    context.setJobGroup(f"planning-{budget}", "")
+    explained = moderator.explain(messages)
+    assert context.statusTracker().getJobIdsForGroup(f"planning-{budget}") == []
+    context.setJobGroup("", "")
+    plan = plan_of(explained)
+    assert "ExistingRDD" not in plan and "SortMergeJoin [_token" in plan and "SortMergeJoin [message_id" not in plan
+    assert sorted(explained.collect()) == expected
+    assert sorted(moderator.model.margins(messages, ["message_id"]).collect()) == [
+        (row.message_id, row.margin) for row in expected
+    ]
+
+
+def test_a_chat_history_checkpoints_and_shuffles_its_text_once(static, plan_of, monkeypatch):
+    moderated, stored = static.moderator().moderate(static.messages("session_id", "received_at")), []
+    checkpoint = type(moderated).checkpoint
+    monkeypatch.setattr(type(moderated), "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    main_branch = plan_of(session_history(moderated)).partition("BroadcastExchange")[0]
+    assert len(stored) == main_branch.count("Exchange ") == 1 and "from_json" not in main_branch
 
 
 def test_masking_counting_and_reading_files_need_no_shuffle(static, plan_of):
     assert "Exchange" not in plan_of(static.lexicon().censor(static.deliveries()))
     assert "Exchange" not in plan_of(term_counts(static.deliveries(), ["message_id"]))
+    assert "Exchange" not in plan_of(token_spans(static.deliveries(), ["message_id"]))
     assert "Exchange" not in plan_of(deliveries.inspect_files(static.table("split_files")))
 
 
@@ -88,20 +117,22 @@ def test_running_totals_equal_a_window_but_spread_a_hot_group(spark):
     session = cluster_like(spark)
     session.conf.set("spark.sql.shuffle.partitions", "16")
     rows, group = skewed(session), Window.partitionBy("key")
-    found = running_totals(rows, ["key"], [F.desc("id")], {"sum": F.col("amount")})
+    found = running_totals(rows, ["key"], [-F.col("id")], {"sum": F.col("amount")})
     expected = rows.select("*", F.sum("amount").over(group.orderBy(F.desc("id"))), F.sum("amount").over(group))
     assert_same_rows(found, expected)
     tasks = Counter(row.task for row in found.withColumn("task", F.spark_partition_id()).collect() if row.key == 40)
     assert max(tasks.values()) < 0.6 * tasks.total()
 
 
-@pytest.mark.parametrize("limit, n_broadcasts, is_salted", [(10**6, 1, False), (2000, 1, True), (0, 0, True)])
-def test_a_lookup_broadcasts_only_what_fits(static, plan_of, limit, n_broadcasts, is_salted):
+@pytest.mark.parametrize("limit, n_common, is_salted", [(10**6, 60, False), (2000, 1, True), (0, 0, True)])
+def test_a_lookup_broadcasts_only_what_fits(static, plan_of, limit, n_common, is_salted):
     static.spark.conf.set(BROADCAST_SETTING, str(limit))
     rows = skewed(static.spark)
     table = rows.where("key < 60").groupBy("key").agg(F.count("*").alias(SUPPORT), F.max("id").alias("value"))
-    attached = LookupTable.measure(table, "key").attach(rows)
-    assert (plan_of(attached).count("BroadcastHashJoin"), "_salt" in plan_of(attached)) == (n_broadcasts, is_salted)
+    lookup = LookupTable.measure(table, "key")
+    attached = lookup.attach(rows)
+    assert lookup.commonest().count() == n_common <= lookup.capacity
+    assert ("BroadcastHashJoin" in plan_of(attached), "_salt" in plan_of(attached)) == (n_common > 0, is_salted)
     assert_same_rows(attached, rows.join(table.drop(SUPPORT), "key", "left"))
 
 
