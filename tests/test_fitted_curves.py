@@ -9,7 +9,7 @@ from hushmark.operators.frames import small_table
 from hushmark.operators.logistic import PENALTY, fit_logistic
 from hushmark.queries import evaluation, models
 from tests import brute_force
-from tests.support import labelled_table
+from tests.support import cluster_like, labelled_table
 
 
 def sigmoid(margins):
@@ -108,10 +108,9 @@ def test_logistic_fit_is_within_one_percent_of_the_minimum(spark, folder):
     assert 1 - 1e-9 <= reached / problem.minimum() <= 1.01
 
 
-def test_a_vocabulary_fitted_slice_by_slice_reaches_the_same_minimum(spark, sample_folder):
-    train = labelled_table(spark, brute_force.comments(sample_folder, "train").values())
-    problem = LogisticProblem(sample_folder)
-    model = fit_logistic(train, slice_size=len(problem.index) // 3 + 1)
+def test_a_vocabulary_too_large_to_broadcast_reaches_the_same_minimum(spark, sample_folder):
+    train = labelled_table(cluster_like(spark), brute_force.comments(sample_folder, "train").values())
+    problem, model = LogisticProblem(sample_folder), fit_logistic(train)
     point = problem.point(dict(model.weights.table.rows.select("ngram", "weight").collect()), model.bias)
     assert problem.objective(point) <= 1.01 * problem.minimum()
     served = [margin for _, margin in sorted(model.margins(train, ["comment_id"]).collect())]
