@@ -19,10 +19,15 @@ def split_by_size(docs: DataFrame, keys: Sequence[str], text_col: str, max_bytes
     rows = docs.select(F.struct(*map(column, keys)).alias("key"), column(text_col).cast("string").alias("text"))
     is_long = F.coalesce(F.octet_length("text") > max_bytes, F.lit(False))
     short, long = (rows.where(chosen).withColumn("text", whole_text("text")) for chosen in (~is_long, is_long))
-    return short, long.withColumn("row", F.unhex(F.sha2(F.concat(F.to_json("key"), "text"), 256)))
+    return short, long.withColumn("row", row_digest())
+
+
+def row_digest() -> Column:
+    """A digest of the columns ``key`` and ``text``."""
+    return F.unhex(F.sha2(F.concat(F.to_json("key"), F.col("text").cast("string")), 256))
 
 
 def per_original_row(parts: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate the parts of each long ``row``, and return ``key`` and the results once for each of ``n_copies``."""
+    """``row``, ``key`` and the aggregates over the row's parts, once for each of its ``n_copies``."""
     rows = parts.groupBy("row").agg(F.first("key").alias("key"), F.max("n_copies").alias("n_copies"), *aggregates)
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies"))).drop("row", "n_copies", "copy")
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies"))).drop("n_copies", "copy")

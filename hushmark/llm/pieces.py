@@ -14,12 +14,13 @@ from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.llm.batches import column, share, slices, with_computed
-from hushmark.llm.long_texts import per_original_row, split_by_size
+from hushmark.llm.long_texts import per_original_row, row_digest, split_by_size
 from hushmark.llm.piece_model import load_piece_model
 from hushmark.llm.texts import Texts
 from hushmark.runtime import materialize
@@ -40,11 +41,13 @@ def encode_pieces(
     giant_bytes: int = 2**15,
     chunk_bytes: int = 2**12,
 ) -> DataFrame:
-    """One row per input row: its ``keys``, ``token_ids`` and ``n_tokens``. Other columns are ignored.
+    """One row per input row: its ``keys``, ``n_tokens``, ``token_ids`` and ``round_trips``, and no other column.
 
     The ids are those of the sentencepiece library, without begin and end marks; a null or empty text has none. For a
     unigram model, paths that tie in score may be chosen differently. Texts over ``giant_bytes`` are encoded in chunks
     of ``chunk_bytes``, and only those are shuffled. Neither size changes the result.
+
+    Each text's ids are decoded again on the spot, and ``round_trips`` tells whether that gave the text back exactly.
     """
     model = load_piece_model(model_path)
     if chunk_bytes < 2 * model.longest_piece + 8:
@@ -52,13 +55,14 @@ def encode_pieces(
     shared = share(docs.sparkSession, model)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        return [shared.value.encode(Texts.of(shared.value.normalize(texts)))]
+        ids = shared.value.encode(Texts.of(shared.value.normalize(texts)))
+        return [ids, pc.equal(shared.value.decode(ids), texts.cast(pa.large_binary()))]
 
     ordinary, giants = split_by_size(docs, keys, text_col, giant_bytes)
-    encoded = with_computed(ordinary, _IDS, encode, F.col("text"), slice_bytes=_ENCODE_BYTES).drop("text")
-    encoded = encoded.unionByName(_encode_giants(giants, shared, chunk_bytes, model.longest_piece))
-    token_ids = {"token_ids": F.col("token_ids"), "n_tokens": F.size("token_ids").cast("long")}
-    columns = {key: F.col("key")[key] for key in keys} | token_ids
+    encoded = with_computed(ordinary, f"{_IDS}, round_trips BOOLEAN", encode, F.col("text"), slice_bytes=_ENCODE_BYTES)
+    encoded = encoded.drop("text").unionByName(_encode_giants(giants, shared, chunk_bytes, model.longest_piece))
+    results = {"n_tokens": F.size("token_ids").cast("long"), "token_ids": "token_ids", "round_trips": "round_trips"}
+    columns = {key: F.col("key")[key] for key in keys} | results
     return encoded.select(*columns.values()).toDF(*columns)
 
 
@@ -122,7 +126,9 @@ def _encode_giants(giants: DataFrame, model: Broadcast, chunk_bytes: int, longes
     settled = chunks.join(borders.hint("merge"), ["row", "number"])
     traced = with_computed(settled, _IDS, lambda texts: [model.value.encode(Texts.of(texts))], own_text)
     token_ids = F.flatten(F.sort_array(F.collect_list(F.struct("number", "token_ids")))["token_ids"])
-    return per_original_row(traced, token_ids.alias("token_ids"))
+    whole = per_original_row(traced, token_ids.alias("token_ids"))
+    decoded = with_computed(whole, "text BINARY", lambda ids: [model.value.decode(ids)], F.col("token_ids"))
+    return decoded.select("key", "token_ids", (row_digest() == F.col("row")).alias("round_trips"))
 
 
 def _matrix(cells: list[dict]) -> Matrix:

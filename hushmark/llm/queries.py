@@ -48,15 +48,6 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return quality.judge_quality(docs, quality.fit_log_ratios(docs, trusted))
 
 
-def with_checked_pieces(docs: DataFrame) -> DataFrame:
-    """Encode every document, decode the ids again, and compare the result with the text."""
-    model = tokenizer_file(PIECE_MODEL)
-    docs = docs.withColumn("text_hash", F.xxhash64(whole_text("text")))
-    decoded = pieces.decode_pieces(pieces.encode_pieces(docs, model, keys=("doc_id", "text_hash")), model)
-    round_trips = F.xxhash64("decoded") == F.col("text_hash")
-    return decoded.select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))
-
-
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(_documents(spark, sf_dir))
@@ -71,7 +62,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives the text back."""
-    return with_checked_pieces(_documents(spark, sf_dir))
+    return pieces.encode_pieces(_documents(spark, sf_dir), tokenizer_file(PIECE_MODEL))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,18 +31,19 @@ def count_tokens(
     """
     counter = share(docs.sparkSession, load_token_counter(tokenizer_path))
 
+    def count(texts: pa.Array) -> list:
+        return [counter.value.count(Texts.of(texts))]
+
     def counted(rows: DataFrame) -> DataFrame:
         sized = rows.withColumn("n_bytes", F.octet_length("text").cast("long"))
-        return with_computed(
-            sized, "n_tokens BIGINT", lambda texts: [counter.value.count(Texts.of(texts))], F.col("text"), slice_bytes=2**21
-        )
+        return with_computed(sized, "n_tokens BIGINT", count, F.col("text"), slice_bytes=2**21).drop("text")
 
     short, long = split_by_size(docs, keys, text_col, part_chars)
-    part = rf"(?s).{{1,{part_chars}}}+.*?(?:(?<!\p{{IsWhite_Space}})(?=[ \n])|\z)"
-    parts = long.select("row", "key", F.posexplode(F.regexp_extract_all("text", F.lit(part), 0)).alias("number", "text"))
+    part = F.lit(rf"(?s).{{1,{part_chars}}}+.*?(?:(?<!\p{{IsWhite_Space}})(?=[ \n])|\z)")
+    parts = long.select("row", "key", F.posexplode(F.regexp_extract_all("text", part, 0)).alias("number", "text"))
     # Repeated rows give equal parts, which collapse before the shuffle that spreads the parts.
     payload = [F.first(name).alias(name) for name in ("key", "text")]
     parts = parts.groupBy("row", "number").agg(F.count("*").alias("n_copies"), *payload)
     totals = per_original_row(counted(parts), *(F.sum(name).alias(name) for name in ("n_bytes", "n_tokens")))
     columns = {key: F.col("key")[key] for key in keys} | {name: F.col(name) for name in ("n_bytes", "n_tokens")}
-    return counted(short).drop("text").unionByName(totals).select(*columns.values()).toDF(*columns)
+    return counted(short).unionByName(totals.drop("row")).select(*columns.values()).toDF(*columns)

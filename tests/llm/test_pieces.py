@@ -52,6 +52,7 @@ def test_chunks_cut_anywhere_give_the_same_ids(spark, model, library, chunk_byte
     texts = [*odd_texts(150), *unbroken, *("x" * size for size in range(chunk_bytes - 2, chunk_bytes + 3))]
     encoded = encode_pieces(documents(spark, texts), model, giant_bytes=0, chunk_bytes=chunk_bytes)
     assert by_id(encoded, "token_ids") == library.encode([text or "" for text in texts])
+    assert by_id(encoded, "round_trips") == ["▁" not in (text or "") for text in texts]
 
 
 @pytest.mark.parametrize("giant_bytes", [0, 2**15])
@@ -93,7 +94,8 @@ def test_null_and_repeated_ids_and_rows_keep_their_own_results(spark, model, lib
     giant, other = prose(200_000, 1), prose(9000, 2)
     rows = [(1, giant), (1, other), (1, other), (None, other), (None, None), (2, "a"), (2, "a")]
     encoded = encode_pieces(with_clashes(rows_of(spark, rows), "row", "key", "token_ids"), model, ("doc_id", "key"))
-    assert_same_rows(encoded, [(doc_id, "mine", ids := library.encode(text or ""), len(ids)) for doc_id, text in rows])
+    expected = [(doc_id, "mine", len(ids := library.encode(text or "")), ids, True) for doc_id, text in rows]
+    assert_same_rows(encoded, expected)
 
 
 def test_decoding_any_ids(spark, model, library):
