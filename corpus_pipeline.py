@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hushmark.llm import queries
 from hushmark.llm.decontamination import decontaminate
+from hushmark.llm.pieces import encode_pieces
 from hushmark.llm.simhash import drop_near_duplicates
 from hushmark.runtime import scratch_folder
 
@@ -40,7 +41,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the SentencePiece ``token_ids``, and whether they decode to the text again."""
-    return queries.with_checked_pieces(docs)
+    return encode_pieces(docs, queries.tokenizer_file(queries.PIECE_MODEL))
 
 
 STAGES = [
