@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hushmark.queries.dataset import Dataset
 from hushmark.sources import inputs
 from hushmark.streaming import labels, messages
-from hushmark.streaming.inputs import replay_table
+from hushmark.streaming.inputs import replay_table, stateful_session
 from hushmark.streaming.views import LiveView
 
 
@@ -51,7 +51,7 @@ def stream_file_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_scorer_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Quality per scorer and split, from scores and labels that arrive separately."""
-    data = Dataset(spark, folder)
+    data = Dataset(stateful_session(spark), folder)
     output = data.scratch("live-metrics")
     scores = _replay(data, "outside_scores", inputs.SCORES)
     comments = _replay(data, "labelled_comments", inputs.COMMENTS)

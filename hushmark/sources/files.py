@@ -1,4 +1,4 @@
-"""Small JSON documents and folder sizes, through the same file system layer that Spark uses."""
+"""Small JSON documents and folders, through the same file system layer that Spark uses."""
 
 from __future__ import annotations
 
@@ -34,6 +34,26 @@ def usage(spark: SparkSession, path: str) -> Usage:
     return Usage(summary.getFileCount(), summary.getLength())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    return _locate(spark, path)[1].toString()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly below ``path``; none if it is missing."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new, unused path on the same file system."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise ArtifactError(f"Cannot move {source} to {target}.")
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write UTF-8 JSON so that a reader sees either the earlier document or the new one, never a part."""
     payload = json.dumps(document, indent=2, ensure_ascii=False, allow_nan=False) + "\n"

@@ -6,6 +6,7 @@ overwriting would delete the old data before the new is complete.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -18,6 +19,7 @@ from hushmark.errors import ArtifactError
 from hushmark.sources import files
 
 MANIFEST = "_table.json"
+SUPERSEDED = ".superseded"
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,8 @@ class Table:
     ``add`` appends, unless the table has an upsert rule. With a ``key`` a new row replaces the stored row with the
     same key; with ``combine`` new and stored rows are folded by that function, such as by adding their counts.
     An upsert writes only the affected rows and is resolved on reading. Every ``compact_after`` parts of one
-    generation are folded into one, so a row is rewritten a logarithmic number of times.
+    generation are folded into one, so a row is rewritten a logarithmic number of times. Appended parts are folded
+    too, until they reach ``full_part_bytes``.
 
     ``partition_by`` is for tables that are only ever replaced.
     """
@@ -40,6 +43,7 @@ class Table:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     compact_after: int = 8
+    full_part_bytes: int = 2**30
 
     def exists(self) -> bool:
         """Whether any change has been completed."""
@@ -72,11 +76,18 @@ class Table:
             manifest["last_batch"] = batch_id
         parts = manifest["parts"]
         parts.append(self._write(rows))
-        while (manifest["key"] or manifest["combined"]) and self._is_due_for_compaction(parts):
-            due = parts[-self.compact_after :]
-            parts[-len(due) :] = [self._write(self._rows({**manifest, "parts": due}), due[0]["generation"] + 1)]
+        while len(due := self._newest_generation(manifest)) >= self.compact_after:
+            folded = self._write(self._rows({**manifest, "parts": due}), due[0]["generation"] + 1)
+            parts[:] = [*(part for part in parts if part not in due), folded]
         files.write_json(self.spark, f"{self.path}/{MANIFEST}", manifest)
 
+    def set_superseded_aside(self) -> None:
+        """Move the data folders that no longer count below ``.superseded``, out of sight of tools that list files."""
+        current = {part["folder"] for part in self._manifest()["parts"]}
+        for name in files.subfolders(self.spark, self.path):
+            if name not in current and re.fullmatch("data-[0-9a-f]{32}", name):
+                files.move(self.spark, f"{self.path}/{name}", f"{self.path}/{SUPERSEDED}/{name}")
+
     def _manifest(self) -> dict:
         return files.read_json(self.spark, f"{self.path}/{MANIFEST}", "table")
 
@@ -103,11 +114,14 @@ class Table:
         rows = reader.load(self._locations(manifest))
         return self.combine(rows) if self.combine else rows
 
-    def _is_due_for_compaction(self, parts: list[dict]) -> bool:
-        return len(parts) >= self.compact_after and parts[-self.compact_after]["generation"] == parts[-1]["generation"]
+    def _newest_generation(self, manifest: dict) -> list[dict]:
+        parts, upserts = manifest["parts"], manifest["key"] or manifest["combined"]
+        newest = [part for part in parts if part["generation"] == parts[-1]["generation"]]
+        return [part for part in newest if upserts or part["bytes"] < self.full_part_bytes]
 
     def _write(self, rows: DataFrame, generation: int = 0) -> dict:
         folder = f"data-{uuid.uuid4().hex}"
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.partitionBy(*self.partition_by).save(f"{self.path}/{folder}")
-        return {"folder": folder, "generation": generation}
+        n_bytes = files.usage(self.spark, f"{self.path}/{folder}").n_bytes
+        return {"folder": folder, "generation": generation, "bytes": n_bytes}

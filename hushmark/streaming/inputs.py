@@ -6,10 +6,28 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hushmark.runtime import scratch_folder
+from hushmark.runtime import PARTITIONS_SETTING, parallelism, scratch_folder
 from hushmark.sources import files
 
 _REPLAY_FILE_BYTES = 8 * 2**20
+_MIN_REPLAY_BATCHES = 3
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A separate session with the same settings that, unless they say otherwise, keeps stream state in RocksDB."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**_STATE_ON_DISK, PARTITIONS_SETTING: str(parallelism(spark)), **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -18,15 +36,16 @@ def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay_table(spark: SparkSession, path: str, schema: str, n_batches: int = 3) -> DataFrame:
-    """Stream a stored Parquet table in about ``n_batches`` batches, to backfill a live view.
+def replay_table(spark: SparkSession, path: str, schema: str, batch_bytes: int = 2**36) -> DataFrame:
+    """Stream a stored Parquet table in batches of about ``batch_bytes``, but at least three, to backfill a live view.
 
     A batch is made of whole files. A table with too few files to divide is first copied, unchanged, into more.
     """
     table = spark.read.schema(schema).parquet(path)
-    n_files = len(table.inputFiles())
+    n_files, n_bytes = len(table.inputFiles()), files.usage(spark, path).n_bytes
+    n_batches = max(_MIN_REPLAY_BATCHES, math.ceil(n_bytes / batch_bytes))
     if n_files < n_batches:
-        n_files = n_batches * (1 + files.usage(spark, path).n_bytes // (n_batches * _REPLAY_FILE_BYTES))
+        n_files = n_batches * (1 + n_bytes // (n_batches * _REPLAY_FILE_BYTES))
         path = scratch_folder(spark, "replay")
         table.repartition(n_files).write.parquet(path)
     return watch_folder(spark, path, schema, math.ceil(n_files / n_batches))

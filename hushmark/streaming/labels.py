@@ -87,5 +87,9 @@ def start_file_refresh(split_files: DataFrame, folder: str, follow: bool = False
 
 
 def start_scorer_metrics(scores: DataFrame, comments: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
-    """Join a stream of scores to a stream of labels, either of which may come first, and keep the metrics current."""
-    return start_views(scored_cases(scores, canonical_corpus(comments)), folder, [SCORER_METRICS], follow=follow)
+    """Join a stream of scores to a stream of labels, either of which may come first, and keep the metrics current.
+
+    A partner can come at any time, so the join's state is never evicted. Open both streams in a ``stateful_session``.
+    """
+    # The checkpoint runs the stateful join exactly once, also for a replayed batch that the table skips.
+    return start_views(scored_cases(scores, canonical_corpus(comments)), folder, [SCORER_METRICS], materialize, follow)

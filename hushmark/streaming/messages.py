@@ -10,12 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hushmark.functions.numeric import utc_hour
 from hushmark.functions.tokens import or_empty
-from hushmark.operators.frames import drop_copies, sum_by
+from hushmark.operators.frames import sum_by
 from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.moderation import flag_counts, with_flag_rate
-from hushmark.runtime import fan_out
 from hushmark.sources.artifacts import load_moderator
-from hushmark.streaming.views import LiveView, start_views
+from hushmark.streaming.views import LiveView, SeenIds, start_views
 
 # A burst is at least this many flagged messages in one chat, each at most this long after the one before.
 BURST_MIN_MESSAGES = 3
@@ -110,14 +109,19 @@ def start_moderation(
 ) -> StreamingQuery:
     """Start or resume moderating a message stream into ``views``; refuses to start without model and threshold.
 
-    Both are loaded once and stay fixed while the stream runs; the history records the model. The ids seen so far
-    are Spark state, so a message is scored once however late it, or a copy of it, arrives.
+    Both are loaded once. They and the lexicon are pinned in ``folder``, so that a resumed stream cannot mix verdicts
+    under different rules. A message is scored once however late it, or a copy of it, arrives.
     """
     moderator = load_moderator(messages.sparkSession, model_folder, lexicon)
     moderate = moderator.explain if HISTORY in views else moderator.moderate
+    pinned = {
+        "model weights": moderator.model.model_id,
+        "threshold margin": moderator.threshold.margin,
+        "lexicon terms": lexicon.digest,
+        "alphabet letters": lexicon.alphabet,
+    }
 
     def prepare(batch: DataFrame) -> DataFrame:
-        # Partitioning once by id spares each branch of the moderation plan a shuffle of its own.
-        return moderate(fan_out(batch, "message_id")).withColumn("model_id", F.lit(moderator.model.model_id))
+        return moderate(batch).withColumn("model_id", F.lit(moderator.model.model_id))
 
-    return start_views(drop_copies(messages, "message_id"), folder, views, prepare, follow)
+    return start_views(messages, folder, views, prepare, follow, pinned, SeenIds("message_id", "received_at"))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hushmark.errors import ArtifactError
-from hushmark.runtime import PARTITIONS_SETTING, materialize, parallelism
+from hushmark.operators.frames import drop_copies, join_back
+from hushmark.runtime import materialize
 from hushmark.sources import files
 from hushmark.sources.tables import Table
 
@@ -19,14 +20,6 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _SETTINGS_FILE = "stream.json"
 
-# Redeliveries can come at any time, so state is never evicted and has to live on disk rather than on the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class LiveView:
@@ -55,6 +48,37 @@ class LiveView:
         return Table(spark, f"{folder}/{self.name}", combine=self.combine)
 
 
+@dataclass(frozen=True)
+class SeenIds:
+    """A table of the ids a stream has handled, by the day of a ``moment`` that every copy shares with its original.
+
+    A batch is compared only with the ids of its own days. That is exact however late a copy comes, yet the stream
+    keeps no state that grows.
+    """
+
+    key: str
+    moment: str
+
+    def new_rows(self, folder: str, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each row of the batch that no earlier one had, once and partitioned by id."""
+        once = drop_copies(batch, self.key)
+        if not batch_id:
+            return once
+        days = [row.day for row in self._ids(batch).select("day").distinct().collect()]
+        earlier = self._table(batch, folder).read().where(F.col("day").isin(days))
+        return join_back(once, earlier.select(self.key), [self.key], "left_anti")
+
+    def add(self, folder: str, batch: DataFrame, batch_id: int) -> None:
+        """Store the ids of a batch. Sorting lets later scans skip the other days."""
+        self._table(batch, folder).add(self._ids(batch).distinct().sortWithinPartitions("day"), batch_id)
+
+    def _ids(self, batch: DataFrame) -> DataFrame:
+        return batch.select(self.key, F.coalesce(F.floor(F.unix_seconds(self.moment) / 86400), F.lit(0)).alias("day"))
+
+    def _table(self, batch: DataFrame, folder: str) -> Table:
+        return Table(batch.sparkSession, f"{folder}/seen_ids")
+
+
 def start_views(
     stream: DataFrame,
     folder: str,
@@ -62,26 +86,28 @@ def start_views(
     prepare: Transform | None = None,
     follow: bool = False,
     settings: Mapping[str, object] | None = None,
+    seen: SeenIds | None = None,
 ) -> StreamingQuery:
     """Start or resume the stream that keeps ``views`` current in ``folder``, which also holds its checkpoint.
 
     ``prepare`` runs once per batch for all views. The stream stops when it has caught up, unless told to ``follow``.
-    It resumes only with the same views and ``settings``: a view added later would lack the earlier batches.
+    It resumes only with the same views and ``settings``: a view added later would lack the earlier batches. With
+    ``seen``, a row that an earlier batch had is left out.
     """
     _pin_settings(stream.sparkSession, folder, {"tables": sorted(view.name for view in views), **(settings or {})})
 
     def update_views(batch: DataFrame, batch_id: int) -> None:
-        # Every use of a batch would run the stream's stateful operators again, and a cache does not cover
-        # self-joins. The checkpoint runs them exactly once, also for a replayed batch that all tables skip.
-        prepared = materialize(batch)
+        rows = batch if seen is None else seen.new_rows(folder, batch, batch_id)
         if prepare is not None:
-            prepared = prepare(prepared) if len(views) == 1 else materialize(prepare(prepared))
+            rows = prepare(rows) if len(views) == 1 else materialize(prepare(rows))
         for view in views:
-            view.update(folder, prepared, batch_id)
+            view.update(folder, rows, batch_id)
+        # Last of all: a batch that is replayed for an unfinished view must not find its own ids.
+        if seen is not None:
+            seen.add(folder, batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(update_views).option("checkpointLocation", f"{folder}/checkpoint")
-    with _state_defaults(stream.sparkSession):
-        return (writer if follow else writer.trigger(availableNow=True)).start()
+    return (writer if follow else writer.trigger(availableNow=True)).start()
 
 
 def stream_settings(spark: SparkSession, folder: str) -> dict:
@@ -95,18 +121,7 @@ def _pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
     pinned = stream_settings(spark, folder)
     for name, value in json.loads(json.dumps(settings)).items():
         if pinned.get(name) != value:
-            raise ArtifactError(f"The stream in {folder} was started with other {name}: {pinned.get(name)}.")
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state defaults that the session leaves open; a stream copies its settings as it starts."""
-    defaults = {**_STATE_DEFAULTS, PARTITIONS_SETTING: str(parallelism(spark))}
-    open_settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in open_settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in open_settings:
-            spark.conf.unset(key)
+            raise ArtifactError(
+                f"The stream in {folder} was started with other {name}: {pinned.get(name)}, not {value}. "
+                "Resume it with those, or start a new stream in another folder."
+            )

@@ -64,6 +64,13 @@ def test_replayed_batches_are_ignored_and_parts_are_compacted(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
+def test_appended_parts_are_compacted_until_they_are_full(spark, tmp_path):
+    table = Table(spark, str(tmp_path), compact_after=2, full_part_bytes=50_000)
+    for size in (1, 100_000, 2):
+        table.add(spark.range(size))
+    assert [spark.read.parquet(folder).count() for folder in table.folders()] == [100_000, 3]
+
+
 def test_a_later_batch_does_not_quietly_start_a_lost_table_again(spark, tmp_path):
     with pytest.raises(ArtifactError, match="No table found"):
         Table(spark, str(tmp_path)).add(pairs(spark, ("a", 1)), batch_id=5)

@@ -1,22 +1,35 @@
 """Streams give the batch result despite crashes, restarts and late data. The chat turns are made up for the tests."""
 
+import os
 import random
+import shutil
 from datetime import timedelta
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hushmark import ArtifactError, Features, load_model
+from hushmark import (
+    VIETNAMESE_ALPHABET,
+    ArtifactError,
+    Features,
+    Lexicon,
+    Threshold,
+    load_model,
+    save_model,
+    save_threshold,
+)
 from hushmark.plans.serving import build_review_table
 from hushmark.queries import corpus_sql, moderation_sql, streams_sql
 from hushmark.sources import inputs
 from hushmark.sources.tables import Table
 from hushmark.streaming import labels, messages
-from hushmark.streaming.inputs import replay_table, watch_folder
+from hushmark.streaming.inputs import replay_table, stateful_session, watch_folder
+from hushmark.streaming.views import LiveView, SeenIds, start_views
 from tests.awkward_data import START
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, cluster_like, run_sql
 
 
 @pytest.fixture
@@ -121,14 +134,49 @@ def test_a_late_message_joins_two_runs_and_a_late_copy_changes_nothing(spark, aw
         messages.start_moderation(stream, model_folder, awkward.lexicon(), output)
 
 
-def test_each_batch_passes_through_state_on_disk_exactly_once(spark, awkward, model_folder, tmp_path, shuffled_stream):
-    stream, output = shuffled_stream("chat_messages", inputs.MESSAGES), f"{tmp_path}/out"
-    query = messages.start_moderation(stream, model_folder, awkward.lexicon(), output, [messages.HISTORY])
+def test_many_batches_leave_few_folders_and_no_state_yet_a_late_copy_is_ignored(spark, tmp_path):
+    inbox, output, view = tmp_path / "inbox", f"{tmp_path}/out", LiveView("all", lambda rows: rows)
+    inbox.mkdir()
+    for batch, ids in enumerate([*([at, at] for at in range(16)), [0, 16, 9]]):
+        moments = [START + timedelta(days=30 * at) for at in ids]
+        pq.write_table(pa.table({"message_id": ids, "received_at": moments}), inbox / f"{batch}.parquet")
+        os.utime(inbox / f"{batch}.parquet", (batch, batch))
+    stream = watch_folder(spark, str(inbox), inputs.MESSAGES, files_per_batch=1)
+    query = start_views(stream, output, [view], seen=SeenIds("message_id", "received_at"))
+    query.awaitTermination()
+    assert sorted(row.message_id for row in view.read(spark, output).collect()) == list(range(17))
+    assert [len(Table(spark, f"{output}/{name}").folders()) for name in ("all", "seen_ids")] == [3, 3]
+    assert query.lastProgress.stateOperators == []
+
+
+@pytest.mark.parametrize("changed", ["model", "threshold", "lexicon", "alphabet"])
+def test_a_stream_does_not_resume_under_other_rules(spark, awkward, model_folder, tmp_path, changed):
+    models, inbox = str(shutil.copytree(urlparse(model_folder).path, tmp_path / "model")), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def resume(terms, alphabet=VIETNAMESE_ALPHABET):
+        stream, lexicon = watch_folder(spark, str(inbox), inputs.MESSAGES), Lexicon.of(spark, terms, alphabet)
+        messages.start_moderation(stream, models, lexicon, f"{tmp_path}/out").awaitTermination()
+
+    resume(["zab", "vux"])
+    resume(["vux", "zab", "zab"])
+    if changed == "model":
+        save_model(awkward.naive_bayes.model(alpha=0.5), models)
+    if changed == "threshold":
+        save_threshold(spark, Threshold(1.0, "set by hand"), models)
+    with pytest.raises(ArtifactError, match=f"started with other {changed}"):
+        resume(["zab"] if changed == "lexicon" else ["zab", "vux"], *["a-z"] * (changed == "alphabet"))
+
+
+def test_join_state_is_on_disk_without_touching_the_callers_session(spark, awkward, tmp_path):
+    session = cluster_like(spark)
+    before, own = session.conf.getAll, stateful_session(session)
+    scores = replay_table(own, awkward.path("outside_scores"), inputs.SCORES)
+    comments = replay_table(own, awkward.path("labelled_comments"), inputs.COMMENTS)
+    query = labels.start_scorer_metrics(scores, comments, str(tmp_path))
     query.awaitTermination()
-    assert sum(progress.numInputRows for progress in query.recentProgress) == awkward.deliveries().count()
-    (state,) = query.lastProgress.stateOperators
-    assert state.numRowsTotal == awkward.messages().count()
-    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert session.conf.getAll == before and before.items() <= own.conf.getAll.items()
+    assert all("rocksdb" in str(state.customMetrics) for state in query.lastProgress.stateOperators)
 
 
 def test_a_stream_does_not_start_without_a_model(spark, awkward, tmp_path):
