@@ -137,10 +137,13 @@ def require_official(splits: Sequence[str]) -> None:
 
 
 def _fail_on_faults(verdicts: DataFrame) -> None:
+    faulty = verdicts.where(~F.col("valid"))
     faults = [
         f"{'' if row.official else 'unknown '}split {row.split!r} has {row.n_rows} rows, "
         f"{row.n_null_labels} null labels and unexpected labels {row.unexpected_labels}"
-        for row in verdicts.where(~F.col("valid")).orderBy(F.desc("official"), "split").take(_FAULTS_SHOWN)
+        for row in faulty.orderBy(F.desc("official"), "split").take(_FAULTS_SHOWN)
     ]
+    if len(faults) == _FAULTS_SHOWN and (n_more := faulty.count() - _FAULTS_SHOWN):
+        faults.append(f"{n_more} more splits are faulty")
     if faults:
         raise DataError(f"The corpus is not valid: {'; '.join(faults)}.")

@@ -85,7 +85,7 @@ def canonical_records(accepted: DataFrame) -> DataFrame:
     return file_records(accepted).withColumns({"text": or_empty("free_text"), "label": binary_label(F.col("label_id"))})
 
 
-def current_versions(accepted: DataFrame) -> DataFrame:
-    """Per delivery and split, the accepted file written last; ties go to the highest ``file_id``."""
+def current_versions(files: DataFrame) -> DataFrame:
+    """Per delivery and split, the file written last; ties go to the highest ``file_id``."""
     newest = F.max_by(F.struct("*"), F.struct("written_at", "file_id"))
-    return accepted.groupBy("delivery_id", "split").agg(newest.alias("_file")).select("_file.*")
+    return files.groupBy("delivery_id", "split").agg(newest.alias("_file")).select("_file.*")

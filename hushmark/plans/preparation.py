@@ -5,26 +5,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hushmark.errors import DataError, GateError
 from hushmark.operators import deliveries, profiling
 from hushmark.operators.corpus import SPLITS, canonical_corpus, unusable_comments, validate_corpus
-from hushmark.operators.frames import report_rows
 from hushmark.runtime import materialize
 from hushmark.sources import split_csv
 from hushmark.sources.files import write_json
 from hushmark.sources.tables import Table
 
 EXPORT_REPORT = "export.json"
+EXPORT_SIZES = "_rows_per_split"
 
 
 def export_splits(comments: DataFrame, folder: str) -> DataFrame:
-    """Write every comment as CSV per split, report what was written in ``export.json``, and return it as read back."""
+    """Write every comment as CSV per split, and return the comments as read back.
+
+    The table ``_rows_per_split`` reports the rows and columns of every split, and ``export.json`` of the official ones.
+    """
     spark = comments.sparkSession
     split_csv.write_splits(comments, folder)
     exported = split_csv.read_exported(spark, folder)
-    sizes = sorted(report_rows(exported.groupBy("split").count()))
-    report = {split: {"rows": n_rows, "columns": split_csv.EXPORTED_COLUMNS} for split, n_rows in sizes}
+    written = F.count("*").alias("rows"), F.lit(list(split_csv.EXPORTED_COLUMNS)).alias("columns")
+    sizes = Table(spark, f"{folder}/{EXPORT_SIZES}").replace(exported.groupBy("split").agg(*written))
+    official = sorted(sizes.where(F.col("split").isin(*SPLITS)).collect())
+    report = {split: {"rows": n_rows, "columns": columns} for split, n_rows, columns in official}
     write_json(spark, f"{folder}/{EXPORT_REPORT}", report)
     return exported
 
@@ -62,7 +68,7 @@ def profile_corpus(
     for name, report in side_reports.items():
         Table(spark, f"{folder}/{name}").replace(report)
     balance = Table(spark, f"{folder}/balance").replace(profiling.class_balance(corpus, band))
-    if strict and (outside := {row.split: row.toxic_ratio for row in report_rows(balance) if not row.balanced}):
+    if strict and (outside := {row.split: row.toxic_ratio for row in balance.collect() if not row.balanced}):
         raise GateError(f"Toxic shares outside {band[0]} to {band[1]}: {outside}.")
     return balance
 
@@ -74,7 +80,7 @@ def checked_corpus(
     corpus = canonical_corpus(comments, splits, strict=strict)
     Table(comments.sparkSession, folder).replace(unusable_comments(comments, splits))
     if required:
-        present = {row.split for row in report_rows(corpus.select("split").distinct())}
+        present = {row.split for row in corpus.select("split").distinct().collect()}
         if empty := [split for split in required if split not in present]:
             raise DataError(f"No usable comments in the splits {empty}.")
     return corpus

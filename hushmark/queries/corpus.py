@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hushmark.operators import corpus, deliveries, profiling
 from hushmark.plans import preparation
 from hushmark.queries.dataset import Dataset
+from hushmark.sources import split_csv
 
 
 def canonical_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +67,21 @@ def ingest_split_files(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("file_id", "record_no", "delivery_id", "split", "free_text", "label_id", "text", "label")
 
 
+def load_split_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery unpacked as a corpus folder and loaded from disk, where one faulty file fails its folder."""
+    data = Dataset(spark, folder)
+    folders = split_csv.write_delivery_folders(data.table("split_files"), data.scratch("deliveries"))
+    return split_csv.inspect_folders(spark, folders).select(
+        F.substring_index("folder", "/", -1).cast("long").alias("delivery_id"),
+        "split",
+        "status",
+        "loaded",
+        F.size("records").cast("long").alias("n_records"),
+        F.size(F.array_remove("records.label_id", 0)).cast("long").alias("n_toxic"),
+        F.length(F.array_join("records.free_text", "")).cast("long").alias("n_chars"),
+    )
+
+
 def file_balance_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the toxic share of each sound delivered file is in the expected band."""
     balance = profiling.file_balance(deliveries.accepted_files(_inspected(spark, folder)))

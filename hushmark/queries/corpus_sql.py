@@ -103,6 +103,20 @@ VALIDATE_SPLIT_FILES = f"WITH {FILES} SELECT file_id, split, status, n_records,
 
 INGEST_SPLIT_FILES = f"WITH {FILES} SELECT * FROM loaded"
 
+LOAD_SPLIT_FOLDERS = f"""
+WITH {FILES},
+latest AS (
+    SELECT * FROM verdicts
+    QUALIFY row_number() OVER (PARTITION BY delivery_id, split ORDER BY written_at DESC, file_id DESC) = 1),
+slots AS (
+    SELECT delivery_id, split, file_id, coalesce(status, 'missing_file') AS found,
+        bool_and(found = 'ok') OVER (PARTITION BY delivery_id) AS is_loaded
+    FROM (SELECT DISTINCT delivery_id, unnest(['train', 'dev', 'test']) AS split FROM split_files)
+    LEFT JOIN latest USING (delivery_id, split))
+SELECT delivery_id, split, found AS status, is_loaded AS loaded, count(record_no) AS n_records,
+    count(*) FILTER (label_id > 0) AS n_toxic, coalesce(sum(length(free_text)), 0)::BIGINT AS n_chars
+FROM slots LEFT JOIN records ON is_loaded AND slots.file_id = records.file_id GROUP BY ALL"""
+
 FILE_BALANCE_GATE = f"""
 WITH {FILES}
 SELECT file_id, delivery_id, split, {_CLASSES}, n_toxic / count(*) AS toxic_ratio, {_BALANCED}

@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hushmark.errors import DataError
-from hushmark.functions.csv_text import to_int
 from hushmark.functions.tokens import or_empty
+from hushmark.operators import deliveries
 from hushmark.operators.corpus import SPLITS, require_official, standard_split, with_comment_ids
-from hushmark.operators.frames import require_columns
+from hushmark.operators.frames import require_columns, small_table
+from hushmark.runtime import fan_out, materialize
 from hushmark.sources import files
 from hushmark.sources.tables import Table
 
+MISSING_FILE = "missing_file"
+_FAULTS = {
+    MISSING_FILE: "does not exist",
+    "no_header": "is empty",
+    "malformed": "has an unclosed or stray quote, a record with too many fields, or bytes that are not UTF-8",
+    "missing_text_column": "has no column free_text",
+    "missing_label_column": "has no column label_id",
+    "no_rows": "has no records",
+    "bad_labels": "has a label_id other than 0, 1 or 2",
+}
+
 EXPORTED_COLUMNS = ("comment_id", "free_text", "label_id")
 _EXPORT_SCHEMA = "comment_id BIGINT, free_text STRING, label_id INT, split STRING"
 
@@ -35,12 +49,17 @@ _EXPORT_DIALECT = {**_DIALECT, "lineSep": "\n", "quoteAll": "true", "maxRecordsP
 
 
 def write_splits(comments: DataFrame, folder: str) -> None:
-    """Replace the export in ``folder`` with every row of ``comments``, under standard split names."""
+    """Replace the export in ``folder`` with every row of ``comments``, under standard split names.
+
+    The files of an earlier export are kept, but below the hidden folder ``.superseded``.
+    """
     require_columns(comments, "split", *EXPORTED_COLUMNS)
     # Split names are data; encoding makes any of them a safe folder name and leaves ordinary ones as they are.
     folder_name = F.url_encode(standard_split(F.col("split"))).alias("split")
     rows = comments.select(*EXPORTED_COLUMNS, folder_name).to(StructType.fromDDL(_EXPORT_SCHEMA))
-    _export(comments.sparkSession, folder).replace(rows)
+    export = _export(comments.sparkSession, folder)
+    export.replace(rows)
+    export.set_superseded_aside()
 
 
 def read_exported(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,21 +73,86 @@ def _export(spark: SparkSession, folder: str) -> Table:
     return Table(spark, folder, partition_by=["split"], file_format="csv", options=_EXPORT_DIALECT)
 
 
-def read_split(spark: SparkSession, folder: str, split: str) -> DataFrame:
-    """Read ``<folder>/<split>.csv`` by its header. Extra columns pass through; a label that is no integer is null."""
-    require_official([split])
-    path = f"{folder}/{split}.csv"
-    if not files.exists(spark, path):
-        raise DataError(f"The {split} split is missing: {path} does not exist.")
-    rows = spark.read.options(**_DIALECT, enforceSchema="false").csv(path)
-    require_columns(rows, "free_text", "label_id")
-    return rows.withColumns({"split": F.lit(split), "label_id": to_int(F.col("label_id"))})
+def write_delivery_folders(split_files: DataFrame, root: str) -> list[str]:
+    """Unpack delivered files as ``<root>/<delivery_id>/<split>.csv``, and return the folders now below ``root``.
+
+    Each official split gets its latest file unchanged, faulty or not. The executors write, and a repeated task
+    writes the same bytes again.
+    """
+    spark, split = split_files.sparkSession, standard_split(F.col("split"))
+    latest = deliveries.current_versions(split_files.withColumn("split", F.when(split.isin(*SPLITS), split)))
+    address = quote(files.qualified(spark, root), safe=":/@")
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, path = FileSystem.from_uri(address)
+        for batch in batches:
+            for delivery_id, name, content in zip(*batch.to_pydict().values()):
+                storage.create_dir(f"{path}/{delivery_id}")
+                if name is not None:
+                    with storage.open_output_stream(f"{path}/{delivery_id}/{name}.csv") as stream:
+                        stream.write(content)
+            yield batch.select(["delivery_id"])
+
+    contents = latest.select(F.col("delivery_id").cast("long"), "split", or_empty("csv_text").cast("binary"))
+    contents.mapInArrow(write, "delivery_id BIGINT").count()
+    return [f"{root}/{name}" for name in files.subfolders(spark, root)]
+
+
+def inspect_folders(spark: SparkSession, folders: Sequence[str], splits: Sequence[str] = SPLITS) -> DataFrame:
+    """Read ``<split>.csv`` from existing folders: a row per ``folder`` and ``split``, as ``inspect_files`` judges it.
+
+    An absent file has the status ``missing_file``. ``loaded`` is true if all files of the folder are sound; otherwise
+    they have no ``records``. A file is one row and so must be below 2 GB; a larger corpus belongs in an export.
+    """
+    require_official(splits)
+    names = ",".join(f"{split}.csv" for split in splits)
+    found = spark.read.format("binaryFile").option("pathGlobFilter", f"{{{names}}}").load(list(folders))
+    # Spark lists an empty file but gives no row for it.
+    listed = [(unquote(path), b"") for path in found.inputFiles()]
+    expected = [(f"{files.qualified(spark, folder)}/{split}.csv", None) for folder in folders for split in splits]
+    rows = found.select("path", "content").union(small_table(spark, listed + expected, "path STRING, content BINARY"))
+    folder, split = (F.regexp_extract("path", r"(?s)^[^:]+:(?://[^/]*)?(.*)/(\w+)\.csv$", part) for part in (1, 2))
+    rows = fan_out(rows.withColumns({"folder": folder, "split": split}), "folder").groupBy("folder", "split")
+    text = F.max("content").cast("string")
+    rows = rows.agg(F.try_validate_utf8(text).alias("csv_text"), F.is_valid_utf8(text).alias("_is_text"))
+
+    status = F.when(F.col("_is_text"), F.col("status")).when(~F.col("_is_text"), "malformed").otherwise(MISSING_FILE)
+    loaded = F.bool_and(status == deliveries.ACCEPTED).over(Window.partitionBy("folder"))
+    records = F.when(F.col("loaded"), F.col("records")).otherwise(F.array())
+    judged = deliveries.inspect_files(rows).withColumns({"status": status, "loaded": loaded})
+    return judged.select("folder", "split", "status", "loaded", records.alias("records"))
 
 
 def read_splits(spark: SparkSession, folder: str, splits: Sequence[str] = SPLITS) -> DataFrame:
-    """The files ``train.csv``, ``dev.csv`` and ``test.csv`` as one corpus. Rows without a ``comment_id`` get one."""
-    parts = [read_split(spark, folder, split) for split in splits]
-    corpus = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    if all("comment_id" in part.columns for part in parts):
-        return corpus.withColumn("comment_id", F.col("comment_id").cast("long"))
+    """The files ``train.csv``, ``dev.csv`` and ``test.csv`` as one corpus; any faulty file is an error that names it.
+
+    Each file is read by its own header. Besides ``split``, ``free_text`` and ``label_id`` a comment has the standard
+    ``text`` and binary ``label``, the files' other columns as text, and a ``comment_id``: the files' own if every
+    record has one.
+    """
+    require_official(splits)
+    if not files.exists(spark, folder):
+        raise DataError(f"The corpus folder {folder} does not exist.")
+    inspected = materialize(inspect_folders(spark, [folder], splits))
+    headers = sorted(inspected.select("split", "status", F.get("records", 0)["extra"]["name"]).collect())
+    faults = [f"{folder}/{split}.csv {_FAULTS[status]} ({status})" for split, status, _ in headers if status in _FAULTS]
+    if faults:
+        raise DataError(f"Nothing was loaded: {'; '.join(faults)}.")
+
+    standard = ["split", "free_text", "label_id", "text", "label"]
+    others = sorted({name for _, _, names in headers for name in names if name.lower() not in standard})
+    corpus = fan_out(deliveries.canonical_records(inspected)).select(*standard, *map(_extra_column, others))
+    if "comment_id" in others:
+        identified = corpus.withColumn("comment_id", F.col("comment_id").try_cast("long"))
+        if identified.where(F.col("comment_id").isNull()).isEmpty():
+            return identified
     return with_comment_ids(corpus.drop("comment_id"))
+
+
+def read_split(spark: SparkSession, folder: str, split: str) -> DataFrame:
+    """``read_splits`` for just ``<folder>/<split>.csv``."""
+    return read_splits(spark, folder, [split])
+
+
+def _extra_column(name: str) -> Column:
+    return F.get(F.filter("extra", lambda field: field["name"] == name), 0)["value"].alias(name)

@@ -1,6 +1,7 @@
 """Checking, exporting and ingesting labelled comments. The comments and broken files are made up for the tests."""
 
 import csv
+import glob
 import itertools
 import json
 import re
@@ -91,9 +92,9 @@ def test_export_is_standard_csv_and_a_rerun_replaces_it(spark, tmp_path):
     export_splits(small_table(spark, FLAWED, COMMENTS), str(tmp_path))
     again = export_splits(small_table(spark, [(9, "validation", 'đ,"b"\r\n', 1)], COMMENTS), str(tmp_path))
     assert again.count() == 1
-    (folder,) = Table(spark, str(tmp_path)).folders()
-    (part,) = Path(folder).glob("split=dev/*.csv")
-    with part.open(newline="", encoding="utf-8") as lines:
+    (part,) = glob.glob(f"{tmp_path}/**/*.csv", recursive=True)
+    assert "/split=dev/" in part and len(list(tmp_path.glob(".superseded/data-*"))) == 1
+    with Path(part).open(newline="", encoding="utf-8") as lines:
         assert list(csv.DictReader(lines)) == [{"comment_id": "9", "free_text": 'đ,"b"\r\n', "label_id": "1"}]
     report = json.loads((tmp_path / "export.json").read_text())
     assert report == {"dev": {"rows": 1, "columns": ["comment_id", "free_text", "label_id"]}}
@@ -135,7 +136,7 @@ def test_ingest_keeps_extra_columns_lists_refusals_and_adds_no_duplicates(spark,
 def test_plain_split_files_are_read_by_their_own_headers(spark, tmp_path):
     contents = {
         "train": '\N{BYTE ORDER MARK}free_text,label_id\n"a,\n""b""",2\nNA,0\n',
-        "dev": "label_id,free_text,who\r\nx, c\\ ,ann\r\n",
+        "dev": "label_id,free_text,who\r\n0, c\\ ,ann\r\n",
         "test": "free_text,label_id\n,1\n",
     }
     for split, content in contents.items():
@@ -144,11 +145,12 @@ def test_plain_split_files_are_read_by_their_own_headers(spark, tmp_path):
     expected = [
         ("train", 'a,\n"b"', 2, None),
         ("train", "NA", 0, None),
-        ("dev", " c\\ ", None, "ann"),
+        ("dev", " c\\ ", 0, "ann"),
         ("test", None, 1, None),
     ]
     assert_same_rows(corpus.select("split", "free_text", "label_id", "who"), expected)
     assert corpus.select("comment_id").distinct().count() == 4
+    assert_same_rows(corpus.where("split = 'test'").select("text", "label"), [("", 1)])
 
 
 @pytest.mark.parametrize(
@@ -158,3 +160,31 @@ def test_a_bad_plain_split_is_refused(spark, tmp_path, split, message):
     (tmp_path / "train.csv").write_text("free_text,label\na,0\n")
     with pytest.raises(DataError, match=message):
         read_split(spark, str(tmp_path), split)
+
+
+# The files are corrupted on purpose.
+@pytest.mark.parametrize(
+    "content, status",
+    [
+        (b"label_id,free_text\n1,hello, you zab\n", "malformed"),
+        (b'label_id,free_text\n1,"open\n0,b\n0,c\n', "malformed"),
+        (b"label_id,free_text\n1,caf\xe9\n", "malformed"),
+        (b"", "no_header"),
+        (b"label_id,free_text\n", "no_rows"),
+        (b"label_id,free_text\nx,a\n", "bad_labels"),
+    ],
+)
+def test_one_damaged_file_fails_its_folder_by_name(spark, tmp_path, content, status):
+    folder = tmp_path / "a corpus, 100%"
+    folder.mkdir()
+    for split in ("train", "test"):
+        (folder / f"{split}.csv").write_text("comment_id,free_text,label_id\n7,a,0\n")
+    (folder / "dev.csv").write_bytes(content)
+    with pytest.raises(DataError, match=rf"loaded: [^;]*dev.csv [^;]*\({status}\).$"):
+        read_splits(spark, str(folder))
+    assert read_split(spark, str(folder), "train").first().comment_id == 7
+
+
+def test_an_error_says_how_many_faulty_splits_it_leaves_out(spark):
+    with pytest.raises(DataError, match="; 5 more splits are faulty"):
+        validate_corpus(small_table(spark, [(at, f"part{at}", "a", 0) for at in range(12)], COMMENTS), strict=True)
