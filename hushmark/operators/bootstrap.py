@@ -67,13 +67,13 @@ def _precision_parts(points: pd.DataFrame, n_resamples: int, seed: int) -> np.nd
 
     # Precision is only read at points with a toxic case.
     steps = points[points.n_toxic > 0]
-    tp = _draws_above([first.tp - first.n_toxic, *steps.tp, last.tp], first.all_tp, toxic_draws, (seed, 1))
-    fp = _draws_above([first.fp - first.n_clean, *steps.fp, last.fp], first.all_fp, n_cases - toxic_draws, (seed, 2))
+    tp = draws_above([first.tp - first.n_toxic, *steps.tp, last.tp], first.all_tp, toxic_draws, (seed, 1))
+    fp = draws_above([first.fp - first.n_clean, *steps.fp, last.fp], first.all_fp, n_cases - toxic_draws, (seed, 2))
     precision = tp / np.maximum(tp + fp, 1)
     return (np.diff(tp) * precision[:, 1:]).sum(axis=1) / np.maximum(toxic_draws, 1)
 
 
-def _draws_above(ranks: list[int], class_size: int, draws: np.ndarray, seed: tuple[int, int]) -> np.ndarray:
+def draws_above(ranks: list[int], class_size: int, draws: np.ndarray, seed: tuple[int, int]) -> np.ndarray:
     """Per resample and rank, how many of its uniform ``draws`` from one class fall on the first ``rank`` cases."""
     at_border = partial(_draws_above_border, class_size=class_size, draws=draws, seed=seed)
     before, through = at_border(ranks[0]), at_border(ranks[-1])

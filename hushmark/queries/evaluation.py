@@ -10,6 +10,7 @@ from hushmark.operators.bootstrap import average_precision_interval
 from hushmark.operators.calibration import fit_calibration
 from hushmark.operators.corpus import canonical_corpus
 from hushmark.operators.holdout import labelled_margins, lock_threshold
+from hushmark.operators.paired_bootstrap import paired_gap_intervals
 from hushmark.plans import evaluation
 from hushmark.queries.dataset import Dataset
 from hushmark.runtime import materialize
@@ -115,6 +116,11 @@ def bootstrap_ap_interval(spark: SparkSession, folder: str) -> DataFrame:
     return average_precision_interval(labelled_margins(data.model, data.corpus("dev")), "margin")
 
 
+def paired_scorer_gap_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """A 95% interval around each scorer's lead over the incumbent in dev average precision, on their shared cases."""
+    return paired_gap_intervals(Dataset(spark, folder).scored_cases("dev"), "incumbent")
+
+
 def calibrate_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The test comments' probabilities under a sigmoid fitted on dev."""
     data = Dataset(spark, folder)

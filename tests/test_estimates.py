@@ -10,6 +10,7 @@ from hushmark import DataError, Threshold
 from hushmark.operators import binned_curve
 from hushmark.operators.bootstrap import average_precision_interval
 from hushmark.operators.frames import small_table
+from hushmark.operators.paired_bootstrap import paired_gap_intervals
 from hushmark.queries import evaluation, monitoring
 from tests import brute_force
 from tests.support import cluster_like, stored_rows
@@ -137,3 +138,46 @@ def test_bootstrap_across_many_stretches_is_right_and_repeatable(spark):
 def test_bootstrap_needs_cases(spark):
     with pytest.raises(DataError, match="at least one"):
         interval(spark, [])
+
+
+def check_gap(found, cases):
+    """Compare with plain resampling of triples of a scorer's score, the preferred scorer's score and the label."""
+    own, preferred, labels = map(np.array, zip(*cases))
+    resamples = np.random.default_rng(0).multinomial(len(cases), np.full(len(cases), 1 / len(cases)), 3000)
+    exact, *gaps = (
+        weighted_figures(own, labels, weights)[0] - weighted_figures(preferred, labels, weights)[0]
+        for weights in (np.ones(len(cases)), *resamples)
+    )
+    limits = np.percentile(gaps, [0.5, 7.5, 92.5, 99.5]) + [-1e-6, 1e-6, -1e-6, 1e-6]
+    assert (found.n_cases, found.gap) == (len(cases), pytest.approx(exact, abs=1e-9))
+    assert limits[0] <= found.ci_low <= limits[1] and limits[2] <= found.ci_high <= limits[3]
+    assert found.verdict == ("better" if found.ci_low > 1e-6 else "worse" if found.ci_high < -1e-6 else "tie")
+
+
+def test_paired_gap_intervals(spark, folder):
+    dev, scores = brute_force.comments(folder, "dev"), defaultdict(dict)
+    for comment_id, scorer, score in map(dict.values, stored_rows(folder, "outside_scores")):
+        if comment_id in dev and score is not None and not np.isnan(score):
+            scores[scorer][comment_id] = score
+    incumbent = scores.pop("incumbent")
+    found = {row.scorer: row for row in evaluation.paired_scorer_gap_interval(spark, folder).collect()}
+    assert found.keys() == scores.keys()
+    for scorer, own in scores.items():
+        check_gap(found[scorer], [(own[key], incumbent[key], dev[key][1]) for key in own if key in incumbent])
+    assert "twin" not in found or found["twin"].verdict == "tie"
+
+
+def test_paired_gaps_across_many_stretches_are_right_and_repeatable(spark):
+    chance = random.Random(6)
+    cases = [(round(chance.gauss(2 * y, 1), 1), chance.gauss(y, 1), y) for y in [1, *chance.choices([0, 0, 1], k=199)]]
+    scored = {"new": [case[0] for case in cases], "few": [case[0] for case in cases[:3]], "old": [c[1] for c in cases]}
+    rows = [(name, at, score, cases[at][2]) for name, scores in scored.items() for at, score in enumerate(scores)]
+
+    def intervals(session, rows):
+        table = small_table(session, rows, "scorer STRING, comment_id BIGINT, score DOUBLE, label INT")
+        return sorted(paired_gap_intervals(table, "old", stretch_size=16).collect())
+
+    few, new = intervals(spark, rows)
+    check_gap(few, cases[:3])
+    check_gap(new, cases)
+    assert [row[3:] for row in intervals(cluster_like(spark), rows[::-1])] == [few[3:], new[3:]]
