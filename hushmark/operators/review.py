@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hushmark.functions.cleaning import words
@@ -19,16 +19,20 @@ from hushmark.operators.weights import Weights
 from hushmark.runtime import fan_out, materialize
 
 
+def flag_reason() -> Column:
+    """What flagged a message: the ``classifier``, the ``lexicon`` or ``both``."""
+    return F.when(F.col("n_hits") == 0, "classifier").when(F.col("blocked"), "both").otherwise("lexicon")
+
+
 def review_panels(explained: DataFrame, keys: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """Why each flagged message was filtered, from stored results of ``Moderator.explain``; nothing is scored again."""
     hits = F.filter("spans", lambda span: span["toxic"])
     strongest_first = F.sort_array(
         F.transform(hits, lambda hit: F.struct(-hit["score"], hit["start_pos"], hit["word"].alias("word")))
     )
-    reason = F.when(F.col("n_hits") == 0, "classifier").when(F.col("blocked"), "both").otherwise("lexicon")
     return explained.where("flagged").select(
         *keys,
-        reason.alias("reason"),
+        flag_reason().alias("reason"),
         F.rint(100 * F.col("p_toxic")).cast("int").alias("percent_toxic"),
         "display",
         highlight_tokens("text", F.col("spans.toxic")).alias("html"),

@@ -227,3 +227,8 @@ dev_curve AS {curve("scored_dev", "split", "margin")},
 locked AS (SELECT threshold FROM {best_points("dev_curve", "split")})"""
 
 MODERATED = f"{MODEL}, {MESSAGES}, moderated AS {moderated('messages', 'message_id')}"
+
+VERDICTS = """
+verdicts AS (
+    SELECT message_id, first(upheld ORDER BY decided_at DESC, decision_id DESC) AS upheld
+    FROM moderator_decisions WHERE upheld IS NOT NULL GROUP BY message_id)"""

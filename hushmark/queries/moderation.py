@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hushmark.operators import review
+from hushmark.operators.decisions import overturn_rates
 from hushmark.operators.model import Threshold
 from hushmark.operators.moderation import MESSAGE_KEY
 from hushmark.operators.text import distinct_tokens
@@ -79,6 +80,13 @@ def daily_review_queue(spark: SparkSession, folder: str) -> DataFrame:
     return review.daily_review_queue(data.moderator().moderate(data.messages("session_id", "received_at")))
 
 
+def moderator_overturn_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reason and term, how often moderators overturn a flag."""
+    data = Dataset(spark, folder)
+    moderator = data.moderator()
+    return overturn_rates(moderator.moderate(data.messages()), moderator.lexicon, data.table("moderator_decisions"))
+
+
 def rebuild_and_serve(spark: SparkSession, folder: str) -> DataFrame:
     """The messages as moderated after exporting, training and locking a fresh threshold."""
     data = Dataset(spark, folder)

@@ -76,6 +76,17 @@ SELECT {sql.UTC_DAY} AS utc_day,
     message_id, session_id, margin, n_hits, display
 FROM moderated WHERE flagged QUALIFY place <= 20"""
 
+MODERATOR_OVERTURN_RATES = f"""
+WITH {sql.MODERATED}, {sql.VERDICTS},
+terms AS (
+    SELECT message_id, term FROM {sql.matched("messages", "message_id")} WHERE term IS NOT NULL
+    UNION SELECT message_id, '' FROM messages)
+SELECT CASE WHEN n_hits = 0 THEN 'classifier' WHEN blocked THEN 'both' ELSE 'lexicon' END AS reason, term,
+    count(*) AS n_flagged, count(upheld) AS n_decided, count(*) FILTER (NOT upheld) AS n_overturned,
+    n_overturned / nullif(n_decided, 0) AS overturn_rate
+FROM moderated JOIN terms USING (message_id) LEFT JOIN verdicts USING (message_id)
+WHERE flagged GROUP BY reason, term"""
+
 REBUILD_AND_SERVE = f"""
 WITH {sql.TUNED_MODEL}, {sql.MESSAGES}
 SELECT message_id, margin, threshold, margin >= threshold AS blocked, display,

@@ -73,6 +73,10 @@ def write_tables(folder: Path) -> None:
             [(at, chance.choice([int(at % 3 == 0)] * 5 + [None, 7])) for at in range(20, 70)],
         ),
         "pages": ("page_id int64, html string", list(enumerate(jumbles(60, seed=3)))),
+        "moderator_decisions": (
+            "decision_id int64, message_id int64, decided_at moment, upheld bool",
+            _decisions(chance),
+        ),
     }
     for name, (columns, rows) in tables.items():
         fields = (column.split() for column in columns.split(", "))
@@ -150,6 +154,12 @@ def _hard_cases(chance: random.Random) -> list[tuple]:
     ]
 
 
+def _decisions(chance: random.Random) -> list[tuple]:
+    moments = [START + timedelta(hours=hours) for hours in (1, 2)]
+    rows = [(at, chance.randrange(540), chance.choice(moments), chance.choice([True, False, None])) for at in range(700)]
+    return rows + chance.choices(rows, k=50)
+
+
 def _terms() -> list[tuple]:
     lists = {
         "active": ["zab", "zab", "grồk", "", "VUX", "vux ", "zab vux"],
