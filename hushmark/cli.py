@@ -25,7 +25,7 @@ from hushmark.sources import files, inputs, split_csv
 from hushmark.sources.artifacts import save_threshold
 from hushmark.sources.inputs import read_input
 from hushmark.streaming import labels, messages
-from hushmark.streaming.inputs import watch_folder
+from hushmark.streaming.inputs import stateful_session, watch_folder
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -39,6 +39,7 @@ _OPTIONS: dict[str, dict] = {
     "--files": {"required": True, "help": "Parquet with one delivered CSV file per row"},
     "--messages": {"required": True, "help": "Parquet with message_id and text"},
     "--scores": {"required": True, "help": "Parquet with comment_id, scorer and score"},
+    "--decisions": {"required": True, "help": "Parquet with decision_id, message_id, decided_at and upheld"},
     "--cases": {"required": True, "help": "Parquet with case_id, text, label, note and tier"},
     "--data": {"required": True, "help": "folder with one <table>.parquet per table"},
     "--input": {"required": True, "help": "what an earlier job stored"},
@@ -117,6 +118,13 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     preparation.ingest_split_files(read_input(spark, args.files, "file_id"), args.output, args.strict)
 
 
+@_command("unpack", "--files", "--output")
+def _unpack(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write each delivery as a corpus folder of CSV files, and count the files by their status."""
+    folders = split_csv.write_delivery_folders(read_input(spark, args.files), args.output)
+    return split_csv.inspect_folders(spark, folders).groupBy("status", "loaded").count()
+
+
 @_command("profile", "--corpus", "--reports", "--strict")
 def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report a corpus's validity, balance, lengths and frequent n-grams."""
@@ -137,6 +145,13 @@ def _train_logistic(spark: SparkSession, args: Arguments) -> DataFrame:
     return selection.to_frame(spark, "model")
 
 
+@_command("retrain", "--corpus", "--messages", "--decisions", "--model", "--reports")
+def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Learn from moderators' verdicts too, and store that model and its threshold if it is clearly better."""
+    ruled = read_input(spark, args.messages), read_input(spark, args.decisions)
+    return training.retrain_from_decisions(_corpus(spark, args), *ruled, args.model, args.reports)
+
+
 @_command("evaluate", "--corpus", "--model", "--reports", "--floor", "--strict")
 def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Lock the stored model's threshold on dev and report its quality."""
@@ -229,6 +244,7 @@ def _stream_files(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-scores", "--scores", "--corpus", *_STREAM)
 def _stream_scores(spark: SparkSession, args: Arguments) -> None:
     """Start or resume keeping quality figures per scorer."""
+    spark = stateful_session(spark)
     scores = watch_folder(spark, args.scores, inputs.SCORES, args.files_per_batch)
     comments = watch_folder(spark, args.corpus, inputs.COMMENTS, args.files_per_batch)
     labels.start_scorer_metrics(scores, comments, args.output, args.follow).awaitTermination()

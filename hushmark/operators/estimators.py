@@ -1,45 +1,62 @@
-"""Any MLlib classifier in the place of Naive Bayes, behind the same ``Model`` interface."""
+"""Any MLlib classifier in the place of Naive Bayes, behind the same ``Model`` interface.
+
+Every training n-gram has a feature of its own. MLlib keeps a fitted model's arrays on the driver, so a vocabulary
+beyond its memory needs the built-in Naive Bayes or logistic model, which are tables throughout.
+"""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel, NaiveBayesModel
+from pyspark.ml.feature import Binarizer, IDFModel, MaxAbsScalerModel, Normalizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hushmark.functions.features import Features
+from hushmark.operators.corpus import COMMENT_KEY
+from hushmark.operators.frames import join_back
+from hushmark.operators.lookup import LookupTable
 from hushmark.operators.model import Model
+from hushmark.operators.naive_bayes import class_sizes
+from hushmark.operators.vocabulary import build_vocabulary, count_vectors, freeze_vocabulary
 from hushmark.operators.weights import Weights
+from hushmark.runtime import materialize
 
-# MLlib keeps a model's coefficients in one array. Hashing fixes its length however large the vocabulary grows.
-HASH_BUCKETS = 2**18
+# Steps that rescale features but leave each n-gram in its place.
+_RESCALERS = (Binarizer, IDFModel, MaxAbsScalerModel, Normalizer)
 
 
 @dataclass(frozen=True, kw_only=True)
 class EstimatorModel(Model):
-    """A fitted MLlib pipeline. It decides, but has no weight per n-gram, so word scores come from seed ``weights``."""
+    """A fitted MLlib pipeline over the counts of ``vocabulary``. It decides, and ``weights`` only score words."""
 
+    vocabulary: LookupTable
     pipeline: PipelineModel
 
     is_additive = False
 
     @property
     def vocabulary_size(self) -> int:
-        """The number of hash buckets that the n-grams share."""
-        return self.pipeline.stages[0].getNumFeatures()
+        """The number of distinct training n-grams."""
+        return self.vocabulary.facts.n_rows
 
     def describe(self) -> dict:
         """The settings, plus the identity of this very fit."""
-        return {**super().describe(), "pipeline": self.pipeline.uid}
+        return {**super().describe(), "vocabulary": self.vocabulary.facts._asdict(), "pipeline": self.pipeline.uid}
 
     def margins(self, rows: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
         """The log-odds of the classifier's probability, or its raw score if it gives no probability."""
-        predicted = self.pipeline.transform(_with_ngrams(rows, keys, text, self.features))
+        vectors = _vectors(rows.withColumn("text", F.col(text)), keys, self.vocabulary, self.features)
+        predicted = self.pipeline.transform(vectors)
         if "probability" in predicted.columns:
             probabilities = vector_to_array(F.col("probability"))
             clean, toxic = (F.greatest(probabilities[label], F.lit(sys.float_info.min)) for label in (0, 1))
@@ -49,15 +66,48 @@ class EstimatorModel(Model):
         return predicted.select(*keys, margin.alias("margin"))
 
 
-def fit_estimator(
-    name: str, classifier: Estimator, train: DataFrame, seeds: Weights, hash_buckets: int = HASH_BUCKETS
-) -> EstimatorModel:
-    """Fit a classifier that reads ``features`` and ``label``, with the text settings of ``seeds``."""
-    counts = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=hash_buckets)
-    pipeline = Pipeline(stages=[counts, classifier]).fit(_with_ngrams(train, ["label"], "text", seeds.features))
-    return EstimatorModel(name, seeds, pipeline=pipeline)
-
-
-def _with_ngrams(rows: DataFrame, columns: Sequence[str], text: str, features: Features) -> DataFrame:
-    cleaned = rows.select(*columns, features.cleaning.clean(text).alias("_cleaned"))
-    return cleaned.select(*columns, features.extract(F.col("_cleaned")).alias("ngrams"))
+def fit_estimators(classifiers: Mapping[str, Estimator], train: DataFrame, seeds: Weights) -> list[Model]:
+    """Fit classifiers that read ``features`` and ``label``, with the text settings of ``seeds``.
+
+    One whose margin is a sum of values per n-gram becomes a plain ``Model``. Naive Bayes on rescaled counts keeps
+    its pipeline but still explains words by its log-odds. Only where an n-gram has no value of its own, as in a
+    forest or when a text's length changes what it adds, are words scored by the ``seeds``.
+    """
+    class_sizes(train)
+    vocabulary = freeze_vocabulary(build_vocabulary(train, seeds.features))
+    vectors = materialize(_vectors(train, [*COMMENT_KEY, "label"], vocabulary, seeds.features))
+    fitted = {name: Pipeline(stages=[classifier]).fit(vectors) for name, classifier in classifiers.items()}
+    return [_as_model(name, pipeline, vocabulary, seeds) for name, pipeline in fitted.items()]
+
+
+def _as_model(name: str, pipeline: PipelineModel, vocabulary: LookupTable, seeds: Weights) -> Model:
+    def learned(values: np.ndarray) -> Weights:
+        numbered = pa.table({"feature_index": np.arange(len(values)), "weight": values})
+        rows = join_back(vocabulary.rows, vocabulary.rows.sparkSession.createDataFrame(numbered), ["feature_index"])
+        return Weights(LookupTable.measure(rows.drop("feature_index"), "ngram"), seeds.features)
+
+    (*steps, last), weights = _stages(pipeline), seeds
+    if isinstance(last, NaiveBayesModel) and all(isinstance(step, _RESCALERS) for step in steps):
+        kind, (clean, toxic) = last.getModelType(), last.theta.toArray()
+        weights = seeds if kind == "gaussian" else learned(toxic - clean)
+        if not steps and kind in ("complement", "multinomial"):
+            bias = float(last.pi[1] - last.pi[0]) if kind == "multinomial" else 0.0
+            return Model(name, weights, bias, last.getSmoothing())
+    is_logistic = isinstance(last, LogisticRegressionModel) and last.getFamily() != "multinomial"
+    if not steps and (is_logistic or isinstance(last, LinearSVCModel)):
+        return Model(name, learned(last.coefficients.toArray()), last.intercept)
+    return EstimatorModel(name, weights, vocabulary=vocabulary, pipeline=pipeline)
+
+
+def _stages(fitted: Transformer) -> list[Transformer]:
+    nested = isinstance(fitted, PipelineModel)
+    return [stage for part in fitted.stages for stage in _stages(part)] if nested else [fitted]
+
+
+def _vectors(rows: DataFrame, keys: Sequence[str], vocabulary: LookupTable, features: Features) -> DataFrame:
+    """``keys`` and the sparse ``features``. Reading JSON is the one way to make such a vector without a UDF."""
+    fields = {"type": F.lit(0), "size": F.lit(vocabulary.facts.n_rows)}
+    fields |= {"indices": F.col("feature_indexes"), "values": F.col("counts")}
+    written = F.to_json(F.array(F.struct(*(value.alias(name) for name, value in fields.items()))))
+    vector = F.from_json(written, ArrayType(VectorUDT()))[0]
+    return count_vectors(rows, keys, vocabulary, features).select(*keys, vector.alias("features"))

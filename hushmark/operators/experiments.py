@@ -16,7 +16,7 @@ from hushmark.functions.features import KINDS, Features
 from hushmark.functions.numeric import ratio
 from hushmark.operators.corpus import COMMENT_KEY, class_counts
 from hushmark.operators.curves import ranking_summary
-from hushmark.operators.frames import report_rows, small_table
+from hushmark.operators.frames import small_table
 from hushmark.operators.holdout import labelled_margins, threshold_from
 from hushmark.operators.model import Threshold
 from hushmark.operators.moderation import MESSAGE_KEY
@@ -151,7 +151,7 @@ def shadow_comparison(
 def _curve_summaries(margins: DataFrame, names: list[str]) -> dict[str, Row]:
     """The curve summary of each named margin column; a null margin does not take part."""
     cases = margins.unpivot("label", names, "alternative", "score").where(F.col("score").isNotNull())
-    return {row.alternative: row for row in report_rows(ranking_summary(cases, ["alternative"]))}
+    return {row.alternative: row for row in ranking_summary(cases, ["alternative"]).collect()}
 
 
 def _average_precisions(margins: DataFrame, names: list[str]) -> dict[str, float]:

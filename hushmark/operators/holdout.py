@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hushmark.errors import DataError
 from hushmark.operators.corpus import COMMENT_KEY
 from hushmark.operators.curves import PRECISION_FLOOR, pr_curve, ranking_summary, summarize_curve
-from hushmark.operators.frames import constant_by, report_rows, small_table
+from hushmark.operators.frames import constant_by, small_table
 from hushmark.operators.metrics import CELLS, METRICS, confusion_counts, majority_baseline, with_class_metrics
 from hushmark.operators.model import Model, Threshold, probability_at
 
@@ -91,7 +91,7 @@ def evaluate_model(model: Model, corpus: DataFrame, floor: float = PRECISION_FLO
     """Tune and judge a frozen model. Held-out text is scored once; every figure comes from the curve points."""
     margins = labelled_margins(model, corpus.where(F.col("split").isin(*HELD_OUT)), "split")
     curve = pr_curve(margins, ["split"], "margin")
-    summaries = {row.split: row for row in report_rows(summarize_curve(curve, ["split"], floor))}
+    summaries = {row.split: row for row in summarize_curve(curve, ["split"], floor).collect()}
     threshold = threshold_from(summaries.get("dev"), model.model_id)
 
     pr_auc = constant_by("split", {split: row.pr_auc for split, row in summaries.items()})
@@ -101,7 +101,7 @@ def evaluate_model(model: Model, corpus: DataFrame, floor: float = PRECISION_FLO
     )
     of_baseline = majority_baseline(corpus).withColumn("predictor", F.lit("baseline"))
     both = of_model.unionByName(of_baseline, allowMissingColumns=True)
-    lines = sorted(report_rows(both.select("predictor", "split", "threshold", "pr_auc", *CELLS, *METRICS)))
+    lines = sorted(both.select("predictor", "split", "threshold", "pr_auc", *CELLS, *METRICS).collect())
 
     is_operating_point = (F.col("threshold") == threshold.margin).alias("is_operating_point")
     dev_curve = curve.where(F.col("split") == "dev").select("threshold", "tp", "fp", *METRICS, is_operating_point)

@@ -99,6 +99,12 @@ class NgramCounts:
         totals, facts = table.agg(Estimate().totals(), TableFacts.aggregate(table, "ngram")).first()
         self.totals, self._facts = Totals(*totals), TableFacts(*facts)
 
+    def extended(self, train: DataFrame) -> NgramCounts:
+        """These counts plus those of further labelled texts. The earlier texts are not read again."""
+        pieces = materialize(count_pieces_by_class(train, self.features.cleaning))
+        table = materialize(add_up_counts(self.table.unionByName(count_ngrams_by_class(pieces, self.features))))
+        return NgramCounts(table, self.features, None if self._pieces is None else self._pieces.unionByName(pieces))
+
     def log_odds(self, alpha: float = ALPHA) -> DataFrame:
         """The counts with the ``weight`` of each n-gram; above 0 it leans toxic."""
         return self.table.withColumn("weight", Estimate(alpha).log_odds(self.totals))

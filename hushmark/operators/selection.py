@@ -7,12 +7,14 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hushmark.operators.curves import ranking_summary
-from hushmark.operators.frames import report_rows, small_table
+from hushmark.operators.frames import small_table
 
 # A smaller gap in average precision is within the sampling error of a usual dev set.
 TIE_MARGIN = 0.01
+EQUAL_WITHIN = 1e-12
 
 
 class Quality(NamedTuple):
@@ -30,7 +32,7 @@ class Selection:
     preferred: str
     cut: float
     tie_margin: float = TIE_MARGIN
-    equal_within: float = 1e-12
+    equal_within: float = EQUAL_WITHIN
 
     @property
     def leader(self) -> str | None:
@@ -52,13 +54,14 @@ class Selection:
 
     def to_frame(self, spark: SparkSession, name_column: str) -> DataFrame:
         """One row per candidate with its figures, its ``gap`` to the leader, and the verdicts."""
-        leader, winner, tie_broken = self.leader, self.winner, self.tie_broken
-        rows = [
-            (name, *quality, self.results[leader].pr_auc - quality.pr_auc, name == leader, tie_broken, name == winner)
-            for name, quality in self.results.items()
-        ]
-        verdicts = "is_leader BOOLEAN, tie_broken BOOLEAN, is_primary BOOLEAN"
-        return small_table(spark, rows, f"{name_column} STRING, pr_auc DOUBLE, f1_toxic DOUBLE, gap DOUBLE, {verdicts}")
+        rows = [(name, *quality) for name, quality in self.results.items()]
+        return self.mark(small_table(spark, rows, f"{name_column} STRING, pr_auc DOUBLE, f1_toxic DOUBLE"))
+
+    def mark(self, qualities: DataFrame) -> DataFrame:
+        """Add the gap and the verdicts to the result of ``judge_candidates``."""
+        name, best = F.col(qualities.columns[0]), self.results[self.leader].pr_auc if self.results else 0.0
+        verdicts = {"is_leader": name == self.leader, "tie_broken": F.lit(self.tie_broken)}
+        return qualities.withColumns({"gap": best - F.col("pr_auc"), **verdicts, "is_primary": name == self.winner})
 
     def to_report(self, **settings: object) -> dict:
         """The auditable record of the choice, with any further ``settings`` that shaped the candidates."""
@@ -73,15 +76,19 @@ class Selection:
         }
 
 
-def select_candidate(
-    dev_cases: DataFrame,
-    candidate: str,
-    preferred: str,
-    cut: float,
-    tie_margin: float = TIE_MARGIN,
-    equal_within: float = 1e-12,
-) -> Selection:
-    """Judge each value of the ``candidate`` column on the cases it gave a ``score``, and choose."""
-    summary = ranking_summary(dev_cases, [candidate], cut=cut).select(candidate, "pr_auc", "f1_at_cut")
-    results = {name: Quality(pr_auc, f1) for name, pr_auc, f1 in sorted(report_rows(summary))}
-    return Selection(results, preferred, cut, tie_margin, equal_within)
+def judge_candidates(dev_cases: DataFrame, candidate: str, cut: float) -> DataFrame:
+    """Each value of the ``candidate`` column with its ``Quality`` on the cases it gave a ``score``."""
+    summary = ranking_summary(dev_cases, [candidate], cut=cut)
+    return summary.select(candidate, "pr_auc", F.col("f1_at_cut").alias("f1_toxic"))
+
+
+def collect_qualities(qualities: DataFrame) -> dict[str, Quality]:
+    """The judged candidates by name, for when the caller has named them all."""
+    return {name: Quality(*figures) for name, *figures in sorted(qualities.collect())}
+
+
+def select_finalists(qualities: DataFrame, preferred: str, cut: float) -> Selection:
+    """Choose among any number of judged candidates, collecting only the leader and the preferred one."""
+    name, highest = F.col(qualities.columns[0]), qualities.agg(F.max("pr_auc")).first()[0] or 0.0
+    leader = qualities.where(highest - F.col("pr_auc") <= EQUAL_WITHIN).orderBy(name != preferred, name).limit(1)
+    return Selection(collect_qualities(leader.union(qualities.where(name == preferred))), preferred, cut, equal_within=0)

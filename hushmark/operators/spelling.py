@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.functions.cleaning import distinct_forms
-from hushmark.operators.frames import report_rows
 from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.weights import Weights
 from hushmark.runtime import materialize
@@ -34,7 +33,7 @@ def nearest_terms(candidates: DataFrame, terms: DataFrame) -> DataFrame:
     """
     frontier = terms.select(F.col("term").alias("form"), "term")
     levels = [candidates.limit(0).withColumns({"term": F.lit(""), "hops": F.lit(0)})]
-    while lengths := report_rows(frontier.select(F.length("form")).distinct()):
+    while lengths := frontier.select(F.length("form")).distinct().collect():
         offers = _edit_slots(frontier).groupBy("_before", "_after").agg(F.min("term").alias("term"))
         # One edit changes the length by at most one, and a neighbour of this level is at most one level back.
         in_reach = F.length("form").isin({length + step for (length,) in lengths for step in (-1, 0, 1)})

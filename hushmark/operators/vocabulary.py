@@ -47,20 +47,16 @@ def freeze_vocabulary(vocabulary: DataFrame) -> LookupTable:
 def count_vectors(
     rows: DataFrame, keys: Sequence[str], vocabulary: LookupTable, features: Features = Features()
 ) -> DataFrame:
-    """Per text: ascending ``feature_indexes``, their ``counts``, and ``n_unknown`` occurrences outside them.
-
-    ``norm`` is the Euclidean length of all the text's counts, known or not; null for a text without features.
-    """
+    """Per text: ascending ``feature_indexes``, their ``counts``, and ``n_unknown`` occurrences outside them."""
     indexed = vocabulary.attach(term_counts(rows, keys, features, keep_empty=True))
     known = F.col("feature_index").isNotNull()
     vectors = indexed.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.when(known, F.struct("feature_index", "tf")))).alias("_entries"),
         total(F.when(~known, F.col("tf"))).alias("n_unknown"),
-        euclidean_norm().alias("norm"),
     )
     entries = F.col("_entries")
     return vectors.select(
-        *keys, entries["feature_index"].alias("feature_indexes"), entries["tf"].alias("counts"), "n_unknown", "norm"
+        *keys, entries["feature_index"].alias("feature_indexes"), entries["tf"].alias("counts"), "n_unknown"
     )
 
 

@@ -12,7 +12,7 @@ from hushmark.operators.curves import PRECISION_FLOOR
 from hushmark.operators.holdout import evaluate_model
 from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.metrics import COMPARISON_PROBABILITY, confusion_matrix, scored_cases
-from hushmark.operators.selection import select_candidate
+from hushmark.operators.selection import judge_candidates, select_finalists
 from hushmark.plans.preparation import checked_corpus
 from hushmark.runtime import materialize
 from hushmark.sources.artifacts import load_model, load_moderator, save_threshold
@@ -21,6 +21,7 @@ from hushmark.sources.tables import Table
 
 METRICS_REPORT = "metrics.json"
 SCORER_REPORT = "scorer_comparison.json"
+SCORER_RESULTS = "scorer_results"
 
 
 def tune_and_evaluate(
@@ -46,12 +47,18 @@ def tune_and_evaluate(
 def select_scorer(
     scores: DataFrame, comments: DataFrame, report_folder: str, preferred: str = "incumbent"
 ) -> DataFrame:
-    """Choose among the classifiers whose dev ``scores`` are given, and write the comparison as JSON."""
+    """Choose among the classifiers whose dev ``scores`` are given, and write the comparison as JSON.
+
+    ``scorer_comparison.json`` records the choice between the leader and the preferred scorer. The JSON table
+    ``scorer_results`` beside it has a line for every scorer.
+    """
     spark = scores.sparkSession
     dev_cases = scored_cases(scores, canonical_corpus(comments, ["dev"]))
-    selection = select_candidate(dev_cases, "scorer", preferred, COMPARISON_PROBABILITY)
-    write_json(spark, f"{report_folder}/{SCORER_REPORT}", selection.to_report())
-    return selection.to_frame(spark, "scorer")
+    qualities = materialize(judge_candidates(dev_cases, "scorer", COMPARISON_PROBABILITY))
+    selection = select_finalists(qualities, preferred, COMPARISON_PROBABILITY)
+    results = Table(spark, f"{report_folder}/{SCORER_RESULTS}", file_format="json").replace(selection.mark(qualities))
+    write_json(spark, f"{report_folder}/{SCORER_REPORT}", {**selection.to_report(), "all_results": SCORER_RESULTS})
+    return results
 
 
 def release_gate(

@@ -6,7 +6,6 @@ No winner is refitted on train and dev together: dev has to stay unseen for tuni
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.ml import Estimator
@@ -14,17 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.functions.features import Features
-from hushmark.operators.estimators import HASH_BUCKETS, fit_estimator
-from hushmark.operators.frames import constant_by
-from hushmark.operators.holdout import labelled_margins
+from hushmark.operators.curves import ranking_summary
+from hushmark.operators.decisions import ruled_messages
+from hushmark.operators.estimators import fit_estimators
+from hushmark.operators.frames import constant_by, small_table
+from hushmark.operators.holdout import labelled_margins, lock_threshold, threshold_from
 from hushmark.operators.lexicon import STARTER_SEEDS, term_table
 from hushmark.operators.logistic import fit_logistic
 from hushmark.operators.model import Model
 from hushmark.operators.naive_bayes import ALPHA, VARIANTS, NaiveBayes
-from hushmark.operators.selection import Selection, select_candidate
+from hushmark.operators.selection import Quality, Selection, collect_qualities, judge_candidates
 from hushmark.operators.weights import seed_weights
 from hushmark.plans.preparation import checked_corpus
-from hushmark.sources.artifacts import save_model
+from hushmark.runtime import materialize
+from hushmark.sources.artifacts import save_model, save_threshold
 from hushmark.sources.files import write_json
 
 COMPARISON_REPORT = "model_comparison.json"
@@ -81,24 +83,53 @@ def train_custom(
     classifiers: Mapping[str, Estimator],
     seed_terms: DataFrame | None = None,
     features: Features = Features(),
-    hash_buckets: int = HASH_BUCKETS,
     strict: bool = False,
-) -> Selection:
-    """Fit the caller's MLlib ``classifiers`` with the caller's cleaning, and store the best of them.
+) -> tuple[Selection, Quality]:
+    """Fit the caller's MLlib ``classifiers`` on the caller's features; store the best with a threshold locked on dev.
 
-    The first is preferred on a tie. The returned comparison also holds Naive Bayes under the same cleaning, as a
-    yardstick. The stored model is tuned and served like any other, and its explanations score words by
-    ``seed_terms``, or by the starter list.
+    The first is preferred on a tie. Returns their comparison, and as a yardstick the quality of the built-in Naive
+    Bayes on the same features. A classifier without values per n-gram explains words by ``seed_terms``, or by the
+    starter list.
     """
     train, dev = _train_and_dev(comments, report_folder, strict)
     if seed_terms is None:
         seed_terms = term_table(comments.sparkSession, STARTER_SEEDS)
-    seeds = seed_weights(seed_terms, features)
-    models = {name: fit_estimator(name, learner, train, seeds, hash_buckets) for name, learner in classifiers.items()}
-    selection = compare_models([*models.values(), NaiveBayes(train, features).model()], dev)
-    among_custom = replace(selection, results={name: selection.results[name] for name in models})
-    _store(models[among_custom.winner], selection, model_folder, report_folder)
-    return selection
+    models = fit_estimators(classifiers, train, seed_weights(seed_terms, features))
+    selection = compare_models(models, dev)
+    (yardstick,) = compare_models([NaiveBayes(train, features).model()], dev).results.values()
+    winner = next(model for model in models if model.variant == selection.winner)
+    threshold = lock_threshold(winner, labelled_margins(winner, dev))
+    _store(winner, selection, model_folder, report_folder, naive_bayes_yardstick=yardstick._asdict())
+    save_threshold(comments.sparkSession, threshold, model_folder)
+    return selection, yardstick
+
+
+def retrain_from_decisions(
+    comments: DataFrame, messages: DataFrame, decisions: DataFrame, model_folder: str, report_folder: str
+) -> DataFrame:
+    """Add every message that moderators ruled on to train, and store that model only if dev shows a real gain.
+
+    Otherwise the model of the corpus alone is stored. Either comes with its own threshold. Each run starts from the
+    corpus, so no verdict counts twice. Returns the figures of ``current`` and ``retrained``.
+    """
+    train, dev = _train_and_dev(comments, report_folder, strict=False)
+    ruled, counts, n_train = materialize(ruled_messages(messages, decisions)), NaiveBayes(train).counts, train.count()
+    models = {"current": counts.model(), "retrained": counts.extended(ruled).model()}
+    sizes = {"current": n_train, "retrained": n_train + ruled.count()}
+    on_dev = {name: labelled_margins(model, dev) for name, model in models.items()}
+    on_dev = {name: ranking_summary(margins, score="margin", cut=0.0).first() for name, margins in on_dev.items()}
+    selection = Selection({name: Quality(row.pr_auc, row.f1_at_cut) for name, row in on_dev.items()}, "current", 0.0)
+
+    lines = []
+    for name, summary in on_dev.items():
+        best = summary.best
+        figures = summary.pr_auc, best.threshold, 2 * best.tp / (best.tp + best.fp + summary.n_toxic)
+        lines.append((name, sizes[name], models[name].vocabulary_size, *figures, name == selection.winner))
+    winner = models[selection.winner]
+    _store(winner, selection, model_folder, report_folder, n_train=sizes)
+    save_threshold(comments.sparkSession, threshold_from(on_dev[selection.winner], winner.model_id), model_folder)
+    figures = "n_train BIGINT, vocabulary_size BIGINT, pr_auc DOUBLE, threshold DOUBLE, dev_f1 DOUBLE"
+    return small_table(comments.sparkSession, lines, f"model STRING, {figures}, is_primary BOOLEAN")
 
 
 def compare_models(models: Sequence[Model], dev: DataFrame) -> Selection:
@@ -111,7 +142,8 @@ def compare_models(models: Sequence[Model], dev: DataFrame) -> Selection:
 
 
 def _select(dev_scores: DataFrame, preferred: str) -> Selection:
-    return select_candidate(dev_scores, "model", preferred, cut=0.0, equal_within=_EQUAL_WITHIN)
+    qualities = collect_qualities(judge_candidates(dev_scores, "model", cut=0.0))
+    return Selection(qualities, preferred, cut=0.0, equal_within=_EQUAL_WITHIN)
 
 
 def _train_and_dev(
@@ -122,8 +154,8 @@ def _train_and_dev(
     return corpus.where(F.col("split") == "train"), corpus.where(F.col("split") == "dev")
 
 
-def _store(model: Model, selection: Selection, model_folder: str, report_folder: str) -> None:
+def _store(model: Model, selection: Selection, model_folder: str, report_folder: str, **more: object) -> None:
     save_model(model, model_folder)
     report = selection.to_report(alpha=model.alpha, features=model.features.to_dict())
     stored = {"variant": model.variant, "model_id": model.model_id, "vocabulary_size": model.vocabulary_size}
-    write_json(model.spark, f"{report_folder}/{COMPARISON_REPORT}", {**report, "stored_model": stored})
+    write_json(model.spark, f"{report_folder}/{COMPARISON_REPORT}", {**report, **more, "stored_model": stored})

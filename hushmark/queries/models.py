@@ -13,17 +13,19 @@ from hushmark.functions.features import Features
 from hushmark.operators import vocabulary
 from hushmark.operators.corpus import COMMENT_KEY
 from hushmark.operators.frames import named
-from hushmark.operators.holdout import labelled_margins, lock_threshold
-from hushmark.operators.moderation import Moderator
+from hushmark.operators.moderation import MESSAGE_KEY
 from hushmark.operators.ordering import top
 from hushmark.plans import training
 from hushmark.queries.dataset import Dataset
-from hushmark.sources.artifacts import load_model, save_threshold
+from hushmark.sources.artifacts import load_model, load_moderator, load_threshold
 from hushmark.sources.reports import read_report_figures
 
 # An example of a caller's cleaning rule: read digits as the letters they stand for, and close up dotted words.
 UNDISGUISE = "regexp_replace(translate(text, '01345', 'oieas'), '[.*_-]+', '')"
 
+# MLlib always takes a limit on iterations. With this one a fit ends on its tolerance alone.
+NO_ITERATION_LIMIT = 2**31 - 1
+
 
 def char_ngrams(spark: SparkSession, folder: str) -> DataFrame:
     """The character n-gram counts of every comment."""
@@ -39,7 +41,7 @@ def doc_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Dev and test comments as sparse count vectors over the frozen train vocabulary."""
     data = Dataset(spark, folder)
     frozen = vocabulary.freeze_vocabulary(vocabulary.build_vocabulary(data.corpus("train")))
-    return vocabulary.count_vectors(data.corpus("dev", "test"), ["comment_id", "split"], frozen).drop("norm")
+    return vocabulary.count_vectors(data.corpus("dev", "test"), ["comment_id", "split"], frozen)
 
 
 def fit_complement_nb(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,28 +103,51 @@ def fit_logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def train_custom_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The test comments as moderated by the better of two MLlib classifiers trained with a custom cleaning rule.
 
-    Neither classifier has a weight per n-gram, so the ``spans`` are scored with the fallback list.
+    The logistic one gives no n-gram a fixed value, so when it wins the ``spans`` are scored with the fallback list.
     """
     data = Dataset(spark, folder)
-    ridge = LogisticRegression(featuresCol="scaled", regParam=0.5, maxIter=10)
+    ridge = LogisticRegression(featuresCol="scaled", regParam=0.5, tol=1e-6, maxIter=NO_ITERATION_LIMIT)
     bayes = NaiveBayes(featuresCol="scaled")
     classifiers = {
         "ridge_logistic": Pipeline(stages=[Normalizer(inputCol="features", outputCol="scaled"), ridge]),
         "presence_bayes": Pipeline(stages=[Binarizer(inputCol="features", outputCol="scaled"), bayes]),
     }
     model_folder, features = data.scratch("model"), Features(Cleaning(rule=UNDISGUISE))
-    comparison = training.train_custom(
-        data.comments, model_folder, data.scratch("reports"), classifiers, data.terms("fallback"), features, 2**16
+    comparison, yardstick = training.train_custom(
+        data.comments, model_folder, data.scratch("reports"), classifiers, data.terms("fallback"), features
     )
 
-    model = load_model(spark, model_folder)
-    threshold = lock_threshold(model, labelled_margins(model, data.corpus("dev")))
-    save_threshold(spark, threshold, model_folder)
-    served = Moderator(model, threshold, data.lexicon()).explain(data.corpus("test"), COMMENT_KEY)
+    served = load_moderator(spark, model_folder, data.lexicon()).explain(data.corpus("test"), COMMENT_KEY)
     about_model = {
-        "model": F.lit(model.variant),
-        "dev_pr_auc": F.lit(comparison.results[model.variant].pr_auc),
-        "naive_bayes_pr_auc": F.lit(comparison.results["complement"].pr_auc),
+        "model": F.lit(comparison.winner),
+        "dev_pr_auc": F.lit(comparison.results[comparison.winner].pr_auc),
+        "naive_bayes_pr_auc": F.lit(yardstick.pr_auc),
     }
     verdict = ("p_toxic", "blocked", "flagged", "display", "spans")
     return served.select("comment_id", "label", *verdict, *named(about_model))
+
+
+def serve_custom_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message scored by a stored MLlib Complement Naive Bayes on 4- and 5-grams, with its learned word scores."""
+    data = Dataset(spark, folder)
+    classifiers = {"complement_4_5": NaiveBayes(modelType="complement", smoothing=1.0)}
+    model_folder, features = data.scratch("model"), Features(ngram_min=4, ngram_max=5)
+    training.train_custom(data.comments, model_folder, data.scratch("reports"), classifiers, features=features)
+
+    model = load_model(spark, model_folder)
+    threshold = load_threshold(spark, model_folder, model)
+    return threshold.decide(model.with_margins(data.messages(), MESSAGE_KEY, per_token=True)).select(
+        "message_id",
+        "margin",
+        F.lit(threshold.margin).alias("threshold"),
+        "blocked",
+        F.col("token_scores").alias("word_scores"),
+        F.lit(model.vocabulary_size).cast("long").alias("vocabulary_size"),
+    )
+
+
+def retrain_from_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current model beside one that also learned from moderators' verdicts, with the one to serve stored."""
+    data = Dataset(spark, folder)
+    inputs = data.comments, data.deliveries(), data.table("moderator_decisions")
+    return training.retrain_from_decisions(*inputs, data.scratch("model"), data.scratch("reports"))

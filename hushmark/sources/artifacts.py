@@ -31,16 +31,18 @@ def save_model(model: Model, folder: str) -> None:
     """Store a model with its text settings, replacing an earlier one only once it is complete."""
     spark = model.spark
     version = f"version-{uuid.uuid4().hex}"
-    tables = {"weights": model.weights.table.rows, "shortcuts": model.weights.shortcuts}
+    lookups = {"weights": model.weights.table}
+    if isinstance(model, EstimatorModel):
+        lookups["vocabulary"] = model.vocabulary
+        model.pipeline.save(f"{folder}/{version}/pipeline")
+    tables = {name: lookup.rows for name, lookup in lookups.items()} | {"shortcuts": model.weights.shortcuts}
     schemas = {}
     for name, table in tables.items():
         if table is not None:
             table.write.parquet(f"{folder}/{version}/{name}")
             schemas[name] = table.schema.jsonValue()
-    if isinstance(model, EstimatorModel):
-        model.pipeline.save(f"{folder}/{version}/pipeline")
     storage = {"version": version, "bytes": files.usage(spark, f"{folder}/{version}").n_bytes, "tables": schemas}
-    storage["total_support"] = model.weights.table.total_support
+    storage["total_support"] = {name: lookup.total_support for name, lookup in lookups.items()}
     kind = next(name for name, model_class in _KINDS.items() if type(model) is model_class)
     description = {"model_id": model.model_id, "kind": kind, **model.describe(), "storage": storage}
     files.write_json(spark, f"{folder}/{MODEL_FILE}", description)
@@ -59,10 +61,14 @@ def load_model(spark: SparkSession, folder: str) -> Model:
         name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{version}/{name}")
         for name, schema in storage["tables"].items()
     }
-    lookup = LookupTable(tables["weights"], "ngram", TableFacts(**stored["weights"]), 0, storage["total_support"])
-    weights = Weights(lookup, Features.from_dict(stored["features"]), tables.get("shortcuts"))
-    model_class = _KINDS[stored["kind"]]
-    extra = {"pipeline": PipelineModel.load(f"{version}/pipeline")} if model_class is EstimatorModel else {}
+    lookups = {
+        name: LookupTable(tables[name], "ngram", TableFacts(**stored[name]), total_support=support)
+        for name, support in storage["total_support"].items()
+    }
+    weights = Weights(lookups["weights"], Features.from_dict(stored["features"]), tables.get("shortcuts"))
+    model_class, extra = _KINDS[stored["kind"]], {}
+    if model_class is EstimatorModel:
+        extra = {"vocabulary": lookups["vocabulary"], "pipeline": PipelineModel.load(f"{version}/pipeline")}
     return model_class(stored["variant"], weights, stored["bias"], stored["alpha"], **extra)
 
 

@@ -42,6 +42,13 @@ def test_from_delivered_files_to_review_panels(spark, awkward, tmp_path, run, ca
     assert read_input(spark, f"{tmp_path}/review").count() == moderated.where("flagged").count() > 0
 
 
+def test_unpacking_deliveries_and_retraining(tmp_path, run, capsys):
+    assert run("unpack --files @split_files --output ./folders") == 0
+    inputs = "--corpus @labelled_comments --messages @chat_messages --decisions @moderator_decisions"
+    assert run(f"retrain {inputs} --model ./model --reports ./reports") == 0
+    assert (tmp_path / "folders/0/train.csv").exists() and "retrained" in capsys.readouterr().out
+
+
 def test_masking_and_remasking(spark, tmp_path, run):
     assert run("mask --messages @chat_messages --output ./history") == 0
     assert run("remask --input ./history --lexicon @lexicon_terms --list proposed") == 0

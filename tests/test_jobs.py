@@ -4,7 +4,9 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LinearSVC, NaiveBayes
+from pyspark.ml.feature import Binarizer, Normalizer
 from pyspark.sql import functions as F
 
 from hushmark import ArtifactError, DataError, GateError, Lexicon, load_model, load_threshold, save_model
@@ -12,8 +14,9 @@ from hushmark.operators.audits import judge_hard_cases
 from hushmark.operators.frames import small_table
 from hushmark.plans import evaluation, rebuild, serving, training
 from hushmark.queries.moderation_sql import REBUILD_AND_SERVE
-from hushmark.sources import tables
+from hushmark.sources import inputs, tables
 from hushmark.sources.tables import Table
+from tests import brute_force
 from tests.support import assert_same_rows, run_sql, texts_table
 
 HARD_CASES = "case_id BIGINT, text STRING, label INT, note STRING, tier STRING"
@@ -61,8 +64,13 @@ def test_jobs_fail_on_an_empty_split_or_in_strict_mode(awkward, model_folder, tm
 
 def test_a_callers_classifier_is_stored_tuned_and_served_like_any_other(spark, awkward, tmp_path):
     models, reports = f"{tmp_path}/model", f"{tmp_path}/reports"
-    classifiers = {"svm": LinearSVC(maxIter=5, regParam=1.0)}
-    training.train_custom(awkward.comments, models, reports, classifiers, awkward.terms("fallback"), hash_buckets=4096)
+    steps = [Normalizer(inputCol="features", outputCol="unit"), LinearSVC(featuresCol="unit", maxIter=5, regParam=1.0)]
+    training.train_custom(awkward.comments, models, reports, {"svm": Pipeline(stages=steps)}, awkward.terms("fallback"))
+    report = read_report(reports, "model_comparison.json")
+    assert [report["winner"], report["stored_model"]["variant"], *report["results"]] == ["svm"] * 3
+    assert report["stored_model"]["vocabulary_size"] == len(brute_force.model(awkward.folder))
+    yardstick = brute_force.average_precision(brute_force.dev_cases(awkward.folder))
+    assert report["naive_bayes_yardstick"]["pr_auc"] == pytest.approx(yardstick)
     results = evaluation.tune_and_evaluate(awkward.comments, models, reports)
     on_test = results.where("predictor = 'model' AND split = 'test'")
     assert on_test.first().f1 > 0.6
@@ -73,6 +81,44 @@ def test_a_callers_classifier_is_stored_tuned_and_served_like_any_other(spark, a
     assert (rude.spans[0].score, polite.spans[0].score) == (9.0, 0.0)
 
 
+@pytest.mark.parametrize("kind", ["multinomial", "presence", "svm"])
+def test_a_classifier_with_values_per_ngram_explains_words_by_them(spark, awkward, tmp_path, kind):
+    on_presence = [Binarizer(inputCol="features", outputCol="present"), NaiveBayes(featuresCol="present")]
+    classifiers = {"multinomial": NaiveBayes(), "presence": Pipeline(stages=on_presence), "svm": LinearSVC(maxIter=5)}
+    training.train_custom(awkward.comments, f"{tmp_path}/model", f"{tmp_path}/reports", {kind: classifiers[kind]})
+    model = load_model(spark, f"{tmp_path}/model")
+    (row,) = model.with_margins(texts_table(spark, ["zarbo lam"]), ["message_id"], per_token=True).collect()
+    assert row.token_scores[0] > 0 > row.token_scores[1]
+    assert kind == "presence" or row.margin == pytest.approx(sum(row.token_scores) + model.bias)
+    if kind == "multinomial":
+        assert row.token_scores[0] == pytest.approx(brute_force.score(["zarbo"], brute_force.model(awkward.folder)))
+
+
+def test_verdicts_replace_the_served_model_only_when_they_help(spark, tmp_path):
+    rows = [("train", "lam", 0), ("train", "zab", 1), ("dev", "lam", 0), ("dev", "zab", 2), ("dev", "vux lam", 1)]
+    comments = small_table(spark, [(at, *row) for at, row in enumerate(rows)], inputs.COMMENTS)
+    messages, models = texts_table(spark, ["vux " * 9]), f"{tmp_path}/model"
+    ruling = spark.sql("SELECT 1L decision_id, 0L message_id, now() decided_at, true upheld")
+    for decisions, winner, n_train in [(ruling.limit(0), "current", 2), *[(ruling.union(ruling), "retrained", 3)] * 2]:
+        lines = training.retrain_from_decisions(comments, messages.union(messages), decisions, models, str(tmp_path))
+        current, retrained = sorted(lines.collect())
+        (primary,) = (line for line in (current, retrained) if line.is_primary)
+        assert (primary.model, read_report(tmp_path, "model_comparison.json")["winner"]) == (winner, winner)
+        assert (retrained.n_train, current[1:-1] == retrained[1:-1]) == (n_train, winner == "current")
+        model = load_model(spark, models)
+        assert (model.vocabulary_size, load_threshold(spark, models, model).margin) == primary[2:5:2]
+
+
+def test_any_number_of_scorers_can_be_compared(spark, tmp_path):
+    comments = small_table(spark, [(0, "dev", "", 0), (1, "dev", "", 1)], inputs.COMMENTS)
+    score = "if(id = 2 * 77 + 1, 0.9D, 0.5D) AS score"
+    scores = spark.range(2 * 100_001).selectExpr("id % 2 AS comment_id", "concat('s', id div 2) AS scorer", score)
+    results = evaluation.select_scorer(scores, comments, str(tmp_path), preferred="s5")
+    assert (results.count(), [row.scorer for row in results.where("is_primary").collect()]) == (100_001, ["s77"])
+    report = read_report(tmp_path, "scorer_comparison.json")
+    assert (report["winner"], list(report["results"])) == ("s77", ["s5", "s77"])
+
+
 def test_moderating_needs_model_and_threshold_and_a_rerun_adds_no_duplicates(spark, awkward, model_folder, tmp_path):
     messages, output = texts_table(spark, ["zab", None]), f"{tmp_path}/out"
     with pytest.raises(ArtifactError, match="No model found"):
