@@ -7,7 +7,7 @@ import math
 import string
 import unicodedata
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from tests.support import stored_rows
 
@@ -28,22 +28,26 @@ ALPHABET = {*string.digits, *string.ascii_lowercase, "đ"} | {
 }
 
 
-def words(text: str | None) -> list[str]:
-    """The cleaned words of a text."""
-    lowered = unicodedata.normalize("NFC", text or "").lower()
-    rest = "".join(_without_link("".join(run)) for _, run in itertools.groupby(lowered, str.isspace))
+def words(text: str | None, skip: str | None = None) -> list[str]:
+    """The cleaned words of a text, with one stage left out if asked."""
+    rest = text or ""
+    rest = rest if skip == "nfc" else unicodedata.normalize("NFC", rest)
+    rest = rest if skip == "lower" else rest.lower()
+    if skip != "links":
+        rest = "".join(_without_link("".join(run)) for _, run in itertools.groupby(rest, str.isspace))
     kept, at = [], 0
     while at < len(rest):
-        tag_end = rest.find(">", at) if rest[at] == "<" else -1
-        is_noise = tag_end > at + 1 or any(first <= ord(rest[at]) <= last for first, last in EMOJI)
-        kept.append(" " if is_noise else rest[at])
+        tag_end = rest.find(">", at) if rest[at] == "<" and skip != "tags" else -1
+        is_emoji = skip != "emoji" and any(first <= ord(rest[at]) <= last for first, last in EMOJI)
+        kept.append(" " if tag_end > at + 1 or is_emoji else rest[at])
         at = tag_end + 1 if tag_end > at + 1 else at + 1
     runs = ("".join(run) for _, run in itertools.groupby(kept))
-    return "".join(run if len(run) < 3 else run[0] for run in runs).split()
+    return "".join(run if len(run) < 3 or skip == "runs" else run[0] for run in runs).split()
 
 
 def _without_link(token: str) -> str:
-    starts = [token[:-1].find(opening) for opening in ("http://", "https://", "www.") if opening in token[:-1]]
+    searched = token[:-1].encode().lower().decode()
+    starts = [searched.find(opening) for opening in ("http://", "https://", "www.") if opening in searched]
     return token[: min(starts)] + " " if starts else token
 
 
@@ -80,22 +84,24 @@ def ngrams(cleaned_words: Iterable[str], smallest: int = 2, largest: int = 4) ->
     return counts
 
 
-def fit_weights(comments: Iterable[tuple[str, int]], *sizes: int) -> dict[str, float]:
-    """The log-odds of each n-gram of labelled texts, with smoothing 1."""
+def fit_weights(
+    comments: Iterable[tuple[str, int]], features: Callable[[str], Counter] | None = None, alpha: float = 1.0
+) -> dict[str, float]:
+    """The log-odds of each feature of labelled texts; by default of their n-grams."""
     counts = Counter(), Counter()
     for text, label in comments:
-        counts[label].update(ngrams(words(text), *sizes))
+        counts[label].update(features(text) if features else ngrams(words(text)))
     vocabulary = {*counts[0], *counts[1]}
-    clean, toxic = (of_class.total() + len(vocabulary) for of_class in counts)
+    clean, toxic = (of_class.total() + alpha * len(vocabulary) for of_class in counts)
     return {
-        ngram: math.log((counts[1][ngram] + 1) / toxic) - math.log((counts[0][ngram] + 1) / clean)
+        ngram: math.log((counts[1][ngram] + alpha) / toxic) - math.log((counts[0][ngram] + alpha) / clean)
         for ngram in vocabulary
     }
 
 
-def score(cleaned_words: Iterable[str], weights: dict[str, float], *sizes: int) -> float:
+def score(cleaned_words: Iterable[str], weights: dict[str, float]) -> float:
     """The summed weights of cleaned words."""
-    return math.fsum(weights.get(ngram, 0.0) for ngram in ngrams(cleaned_words, *sizes).elements())
+    return math.fsum(weights.get(ngram, 0.0) for ngram in ngrams(cleaned_words).elements())
 
 
 def average_precision(cases: Collection[tuple[float, int]]) -> float:
