@@ -103,14 +103,14 @@ def fit_logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def train_custom_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The test comments as moderated by the better of two MLlib classifiers trained with a custom cleaning rule.
 
-    The logistic one gives no n-gram a fixed value, so when it wins the ``spans`` are scored with the fallback list.
+    Both divide by a text's length, so no n-gram has a value of its own and ``spans`` are scored with the fallback list.
     """
     data = Dataset(spark, folder)
     ridge = LogisticRegression(featuresCol="scaled", regParam=0.5, tol=1e-6, maxIter=NO_ITERATION_LIMIT)
-    bayes = NaiveBayes(featuresCol="scaled")
+    presence = Binarizer(inputCol="features", outputCol="present")
     classifiers = {
-        "ridge_logistic": Pipeline(stages=[Normalizer(inputCol="features", outputCol="scaled"), ridge]),
-        "presence_bayes": Pipeline(stages=[Binarizer(inputCol="features", outputCol="scaled"), bayes]),
+        "ridge_on_counts": Pipeline(stages=[Normalizer(inputCol="features", outputCol="scaled"), ridge]),
+        "ridge_on_presence": Pipeline(stages=[presence, Normalizer(inputCol="present", outputCol="scaled"), ridge]),
     }
     model_folder, features = data.scratch("model"), Features(Cleaning(rule=UNDISGUISE))
     comparison, yardstick = training.train_custom(
