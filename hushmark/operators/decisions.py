@@ -37,5 +37,6 @@ def overturn_rates(moderated: DataFrame, lexicon: Lexicon, decisions: DataFrame)
 
 def ruled_messages(messages: DataFrame, decisions: DataFrame) -> DataFrame:
     """``text`` and binary ``label`` of each message that has a verdict, once however often it was delivered."""
-    ruled = drop_copies(messages.select("message_id", "text"), "message_id").join(latest_verdicts(decisions), "message_id")
+    once = drop_copies(messages.select("message_id", "text"), "message_id")
+    ruled = once.join(latest_verdicts(decisions), "message_id")
     return ruled.select(or_empty("text").alias("text"), F.col("upheld").cast("int").alias("label"))

@@ -1,6 +1,6 @@
 """Any MLlib classifier in the place of Naive Bayes, behind the same ``Model`` interface.
 
-Every training n-gram has a feature of its own. MLlib keeps a fitted model's arrays on the driver, so a vocabulary
+Every training n-gram has a feature of its own. MLlib keeps a fitted model's arrays in one process, so a vocabulary
 beyond its memory needs the built-in Naive Bayes or logistic model, which are tables throughout.
 """
 

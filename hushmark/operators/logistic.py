@@ -47,7 +47,7 @@ def fit_logistic(
     """Minimise mean log-loss plus ``penalty`` times the squared weights, to within the share ``tolerance``.
 
     Weights, gradient and search direction are columns of a table of n-grams, and margins a column of a table of
-    comments. A step joins each table to the n-gram counts once, and only a few sums reach the driver. The penalty
+    comments. A step joins each table to the n-gram counts once, and only a few sums are collected. The penalty
     makes the objective strongly convex, so the gradient bounds how far it still is above its minimum.
     """
     n_clean, n_toxic = class_sizes(train)
@@ -97,7 +97,7 @@ def _with_change(comments: DataFrame, counts: DataFrame, ngrams: LookupTable) ->
 
 
 def _best_step(comments: DataFrame, ngrams: DataFrame, penalty: float) -> tuple[float, float, float]:
-    """The step length and the shift of the intercept that lower the objective most, by Newton's method; and its value."""
+    """The best step length and shift of the intercept, by Newton's method, and the objective they reach."""
     weight, direction, change = F.col("weight"), F.col("direction"), F.col("change")
     products = (penalty * F.sum(product) for product in (weight**2, weight * direction, direction**2))
     constant, linear, quadratic = ngrams.agg(*products).first()

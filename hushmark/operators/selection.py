@@ -91,4 +91,6 @@ def select_finalists(qualities: DataFrame, preferred: str, cut: float) -> Select
     """Choose among any number of judged candidates, collecting only the leader and the preferred one."""
     name, highest = F.col(qualities.columns[0]), qualities.agg(F.max("pr_auc")).first()[0] or 0.0
     leader = qualities.where(highest - F.col("pr_auc") <= EQUAL_WITHIN).orderBy(name != preferred, name).limit(1)
-    return Selection(collect_qualities(leader.union(qualities.where(name == preferred))), preferred, cut, equal_within=0)
+    finalists = collect_qualities(leader.union(qualities.where(name == preferred)))
+    # Ties with the highest figure are settled above; among the finalists only an exact tie is one.
+    return Selection(finalists, preferred, cut, equal_within=0)

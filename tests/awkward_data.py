@@ -155,8 +155,8 @@ def _hard_cases(chance: random.Random) -> list[tuple]:
 
 
 def _decisions(chance: random.Random) -> list[tuple]:
-    moments = [START + timedelta(hours=hours) for hours in (1, 2)]
-    rows = [(at, chance.randrange(540), chance.choice(moments), chance.choice([True, False, None])) for at in range(700)]
+    moments, outcomes = [START + timedelta(hours=hours) for hours in (1, 2)], [True, False, None]
+    rows = [(at, chance.randrange(540), chance.choice(moments), chance.choice(outcomes)) for at in range(700)]
     return rows + chance.choices(rows, k=50)
 
 

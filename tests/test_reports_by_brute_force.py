@@ -56,8 +56,11 @@ class Tables:
 
     def hits(self, text):
         """Each listed token with its start and its leftmost term."""
-        found = ((word, start, [*filter(self.terms.__contains__, plain.forms(word))]) for word, start, _ in plain.spans(text))
-        return [(word, start, terms[0]) for word, start, terms in found if terms]
+        return [
+            (word, start, terms[0])
+            for word, start, _ in plain.spans(text)
+            if (terms := [form for form in plain.forms(word) if form in self.terms])
+        ]
 
     def flagged(self, text):
         return self.model.margin(text) >= SHIPPED or bool(self.hits(text))
@@ -69,7 +72,8 @@ class Tables:
         return groups.items()
 
     def verdicts(self):
-        rulings = sorted(stored_rows(self.folder, "moderator_decisions"), key=lambda row: (row["decided_at"], row["decision_id"]))
+        rulings = stored_rows(self.folder, "moderator_decisions")
+        rulings.sort(key=lambda row: (row["decided_at"], row["decision_id"]))
         return {row["message_id"]: row["upheld"] for row in rulings if row["upheld"] is not None}
 
     def document_model(self):
@@ -105,7 +109,8 @@ def lexicon_false_mask_rate(tables):
 @expects
 def policy_comparison(tables):
     blocked = {at for at, (margin, _) in enumerate(tables.model.cases) if margin >= tables.model.threshold}
-    masked, sizes = {at for at, (text, _) in enumerate(tables.dev) if tables.hits(text)}, Counter(y for _, y in tables.dev)
+    masked = {at for at, (text, _) in enumerate(tables.dev) if tables.hits(text)}
+    sizes = Counter(label for _, label in tables.dev)
     for policy, flagged in {"classifier": blocked, "lexicon": masked, "hybrid": blocked | masked}.items():
         found = Counter(tables.dev[at][1] for at in flagged)
         yield policy, found[1], found[0], found[1] / sizes[1], found[0] / sizes[0]
@@ -153,7 +158,8 @@ def cleaning_ablation(tables):
 @expects
 def word_model_comparison(tables):
     disguised = [case["text"] for case in stored_rows(tables.folder, "hard_cases") if case["label"] == 1]
-    for kind, fit in {"char_ngrams": tables.model, "words": tables.fit(lambda text: Counter(plain.words(text)))}.items():
+    fits = {"char_ngrams": tables.model, "words": tables.fit(lambda text: Counter(plain.words(text)))}
+    for kind, fit in fits.items():
         recall = share(fit.margin(text) >= fit.threshold for text in disguised)
         yield kind, len(fit.weights), fit.pr_auc, plain.f1(fit.cases, fit.threshold), recall
 
@@ -254,8 +260,8 @@ def moderator_overturn_rates(tables):
 
 @expects
 def retrain_from_decisions(tables):
-    verdicts = tables.verdicts()
-    ruled = [(row["text"], int(verdicts[row["message_id"]])) for row in tables.messages if row["message_id"] in verdicts]
+    texts = {row["message_id"]: row["text"] for row in tables.messages}
+    ruled = [(texts[key], int(upheld)) for key, upheld in tables.verdicts().items() if key in texts]
     fits = {"current": (tables.model, 0), "retrained": (tables.fit(train=tables.train + ruled), len(ruled))}
     winner = "retrained" if fits["retrained"][0].pr_auc - tables.model.pr_auc > 0.01 else "current"
     for name, (fit, n_more) in fits.items():
