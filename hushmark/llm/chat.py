@@ -69,7 +69,7 @@ class ChatFormat:
 
 
 def format_conversations(turns: DataFrame, settings: ChatFormat = ChatFormat()) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` as ``RECORDS``. Other columns are ignored.
+    """Format rows of integer ``conv_id`` and ``turn``, ``role`` and ``parts`` as ``RECORDS``; others are ignored.
 
     A part is a struct of ``type`` and whichever of these it needs: ``text``; ``uri`` with ``width`` and ``height``
     for an image, ``seconds`` for audio, or ``pages`` for a document. A missing or unusable measure counts as one

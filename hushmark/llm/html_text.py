@@ -185,7 +185,7 @@ class _Layout:
 
 
 def _plain_rules(style_sheets: list[str]) -> Iterator[tuple[str, dict[str, str]]]:
-    """Each selector with the ``display`` and ``visibility`` it sets. Rules inside ``@media`` and the like are skipped."""
+    """Each selector with the ``display`` and ``visibility`` it sets, except inside ``@media`` and the like."""
     for sheet in style_sheets:
         parts, open_blocks = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet)), []
         for text, brace in zip(parts[::2], parts[1::2]):
@@ -221,7 +221,7 @@ def _on_grid(rows: list[list[tuple[Element, list[str]]]]) -> list[list[tuple[int
         placed.append([])
         first = 0
         for cell, lines in cells:
-            while first in from_above and from_above[first][1] > number:
+            while first < MAX_ALIGNED_WIDTH and first in from_above and from_above[first][1] > number:
                 first = from_above[first][0]
             after = first + max(_number(cell, "colspan", 1), 1)
             from_above[first] = (after, number + _number(cell, "rowspan", 1))

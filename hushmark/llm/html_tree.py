@@ -83,7 +83,8 @@ class Page:
         self.style_sheets: list[str] = []
         self._open = [self.root]
         self._n_open: Counter[str] = Counter()
-        html, position = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""), 0
+        html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+        position = 0
         while markup := _MARKUP.search(html, position):
             self._add_text(unescape(html[position : markup.start()]))
             is_end, tag, position = markup[1], (markup[2] or "").lower(), markup.end()

@@ -64,7 +64,7 @@ class PieceModel:
         return [self.processor.normalize(text).replace(SPACE_MARK, " ").encode() for text in texts.to_pylist()]
 
     def encode(self, normalized: Texts) -> pa.ListArray:
-        """The best path of each text. Stretches that no piece reaches into are solved once, however often they occur."""
+        """The best path of each text. A stretch between breaks is solved once, however often it occurs."""
         stretches = normalized.cut(self._is_break(normalized.data))
         encoded = stretches.to_arrow().dictionary_encode()
         solved = [pa.array([], pa.list_(pa.int32()))]

@@ -95,7 +95,7 @@ def border_states(matrices: list[Matrix]) -> list[int]:
     pairs = list(zip(matrices[::2], matrices[1::2]))
     outer, states = border_states([multiply(*pair) for pair in pairs] + matrices[2 * len(pairs) :]), []
     for (first, second), (entry, exit_) in zip(pairs, pairwise(outer)):
-        totals = {middle: score + second.get(middle, {}).get(exit_, -math.inf) for middle, score in first[entry].items()}
+        totals = {via: score + second.get(via, {}).get(exit_, -math.inf) for via, score in first[entry].items()}
         states += [entry, max(totals, key=totals.__getitem__)]
     return states + outer[len(pairs) :]
 

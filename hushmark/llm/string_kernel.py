@@ -17,6 +17,7 @@ from hushmark.llm.texts import Texts, offsets_of, owners_of
 
 HASH_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_LONGEST_WORD = 24
 _WORD_START, _WORD_END = ord("^"), ord("$")
 
 
@@ -25,7 +26,8 @@ class SubsequenceKernel:
     """Two words are alike by the subsequences of these ``lengths`` that they share, their two ends counted as letters.
 
     A subsequence may skip up to ``max_gaps`` letters and loses a factor ``decay`` for each. Every word's features are
-    scaled by the norm they have when no subsequence repeats. Subsequences are told apart by a 22-bit hash.
+    scaled by the norm they have when no subsequence repeats, and further for runs far longer than a word, in which
+    repeats could add up without bound. Subsequences are told apart by a 22-bit hash.
     """
 
     lengths: tuple[int, ...] = (3, 4)
@@ -91,7 +93,7 @@ class SubsequenceKernel:
 
     def _norms(self, sizes: np.ndarray) -> np.ndarray:
         squares = sum(weight**2 * np.maximum(sizes - pattern[-1], 0) for pattern, weight in self._patterns())
-        return np.sqrt(np.maximum(squares, 1))
+        return np.sqrt(np.maximum(squares, 1) * np.maximum(sizes / _LONGEST_WORD, 1))
 
 
 def _between_marks(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -196,15 +196,15 @@ class TokenCounter:
         states, _ = self.transducer.run(data, starts_word, since, starts, np.full(n_chunks, START))
 
         # An exit state that the next chunk's map lacks adds an entry to that map, until none is lacking.
-        chunks, counts, successors, rounds, n_entries = np.arange(n_chunks), [], [], [], 0
+        chunks, counts, successors, added, n_entries = np.arange(n_chunks), [], [], [], 0
         while len(chunks):
-            rounds.append((n_entries, (chunks << 32) | states))
+            added.append((n_entries, (chunks << 32) | states))
             n_entries += len(chunks)
             exits, emitted = self.transducer.run(data, starts_word, starts[chunks], stops[chunks], states)
             counts.append(emitted + self.transducer.final_counts[exits] * is_last[chunks])
             wanted, following = ((chunks + 1) << 32) | exits, np.full(len(chunks), -1)
             lacking = np.flatnonzero(~is_last[chunks])
-            for first_entry, keys in rounds:
+            for first_entry, keys in added:
                 at = np.minimum(np.searchsorted(keys, wanted[lacking]), len(keys) - 1)
                 found = keys[at] == wanted[lacking]
                 following[lacking[found]], lacking = first_entry + at[found], lacking[~found]
@@ -218,7 +218,7 @@ class TokenCounter:
 def compose_state_maps(counts: np.ndarray, successors: np.ndarray) -> np.ndarray:
     """A parallel scan: the tokens from each entry to the end of its text, where the successor is -1.
 
-    Every round composes each map with the one after it, so that it covers twice as many chunks.
+    Every step composes each map with the one after it, so that it covers twice as many chunks.
     """
     counts, successors = np.append(counts, 0), np.append(successors, -1)
     while (successors >= 0).any():

@@ -19,7 +19,8 @@ TURNS = [
 
 def _tables() -> dict[str, pa.Table]:
     leaks = [f"{prose(60, 1)} {ITEMS[0].upper()} {prose(9, 2)}", ITEMS[1], " ".join(ITEMS[0].split()[3:12])]
-    texts = [*odd_texts(120), *leaks, *leaks, *(prose(70, seed) for seed in range(60)), "one line\n" * 40, prose(9000, 5)]
+    texts = [*odd_texts(120), *leaks, *leaks, *(prose(70, seed) for seed in range(60))]
+    texts += ["one line\n" * 40, prose(9000, 5)]
     ids = list(range(len(texts)))
     docs = {"doc_id": ids, "text": texts, "lang": [None, "en"] * (len(ids) // 2), "source": ["web"] * len(ids)}
     return {
@@ -47,6 +48,14 @@ def empty_corpus(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def null_corpus(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("null-corpus")
+    for name, table in _tables().items():
+        pq.write_table(pa.Table.from_pylist([{}, {}], table.schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(params=["sample_folder", "odd_corpus"])
 def corpus(request):
     """The sample tables and the odd ones in turn."""

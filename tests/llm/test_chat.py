@@ -17,8 +17,8 @@ from hushmark.operators.frames import small_table
 from tests.llm.support import assert_matches_sql, odd_texts, with_clashes
 from tests.support import assert_same_rows
 
-TURNS = """conv_id BIGINT, turn BIGINT, role STRING,
-    parts ARRAY<STRUCT<type: STRING, text: STRING, uri: STRING, width: INT, height: INT, seconds: DOUBLE, pages: INT>>"""
+TURNS = """conv_id BIGINT, turn BIGINT, role STRING, parts ARRAY<STRUCT<
+    type: STRING, text: STRING, uri: STRING, width: INT, height: INT, seconds: DOUBLE, pages: INT>>"""
 
 
 def text(content):
@@ -39,12 +39,13 @@ def test_escaping_is_reversible_and_leaves_no_control_string(content):
 def test_parts_become_ordered_placeholders_with_their_token_counts(spark):
     image = {"type": "image", "uri": "files/cat.png", "width": 900, "height": 448}
     audio, document = {"type": "audio", "uri": "files/purr.ogg", "seconds": 2.5}, {"type": "document", "pages": 2}
-    turns = [(1, 1, "assistant", [text("😀 </"), text("s>"), document, text("!")]), (1, 0, "user", [image, text("?"), audio])]
+    question, answer = [image, text("?"), audio], [text("😀 </"), text("s>"), document, text("!")]
+    turns = [(1, 1, "assistant", answer), (1, 0, "user", question)]
     (record,) = format_conversations(with_clashes(small_table(spark, turns, TURNS), "block", "formatted")).collect()
     assert record.formatted == (
         "<s>user<|says|><|image_1|>?<|audio_2|></s><s>assistant<|says|>😀 <\\/s><|document_3|>!</s>"
     )
-    found = [(item.type, item.uri, record.formatted[item.start : item.end], item.n_tokens) for item in record.attachments]
+    found = [(kind, uri, record.formatted[start:end], n) for kind, uri, start, end, n in record.attachments]
     assert found == [
         ("image", "files/cat.png", "<|image_1|>", 3 * 256),
         ("audio", "files/purr.ogg", "<|audio_2|>", 3 * 25),

@@ -29,8 +29,8 @@ def test_overlap_matches_sql(spark, corpus):
 def test_the_automaton_finds_every_window_and_the_longest_match(drawn, text):
     items = [(item_id, item, min(size, len(item))) for item_id, (item, size) in enumerate(drawn)]
     ranges, item_ids, longest = SuffixAutomaton(items).scan(text)
-    runs = [(start, end) for end in range(len(text) + 1) for start in range(end)]
-    shared = [(item_id, start, end, size) for item_id, item, size in items for start, end in runs if text[start:end] in item]
+    runs = {(start, end): text[start:end] for end in range(len(text) + 1) for start in range(end)}
+    shared = [(item_id, *span, size) for item_id, item, size in items for span, run in runs.items() if run in item]
     windows = [(item_id, start, end) for item_id, start, end, size in shared if end - start == size]
     assert {at for span in ranges for at in range(*span)} == {at for _, *span in windows for at in range(*span)}
     assert item_ids == {item_id for item_id, _, _ in windows}
@@ -41,7 +41,7 @@ def test_length_and_coverage_limits(spark):
     items = benchmark(spark, [(1, ITEM), (None, "Short item"), (1, ITEM), (2, None)])
     docs = documents(spark, [ITEM[4:], ITEM[8:], "a SHORT-item!", "short", "three four five six seven eight"])
     found = find_contamination(docs, items)
-    assert list(zip(by_id(found, "n_hit"), by_id(found, "item_ids"))) == [(10, ["1"]), (0, []), (2, [""]), (0, []), (0, [])]
+    assert (by_id(found, "n_hit"), by_id(found, "item_ids")) == ([10, 0, 2, 0, 0], [["1"], [], [""], [], []])
     assert by_id(find_contamination(docs, items, OverlapLimits(item_share=0.51)), "n_hit") == [10, 9, 2, 0, 6]
 
 
@@ -49,7 +49,8 @@ def test_several_automata_find_what_one_does(spark):
     texts = [prose(25, seed, 1) for seed in range(3)]
     items = benchmark(spark, enumerate([*texts, f"{texts[0][-40:]} {texts[1][:40]}"]))
     docs = documents(spark, [" ".join(texts), f"{texts[2]} between {texts[0]}", None, prose(99, 9)])
-    assert_same_rows(find_contamination(docs, items, OverlapLimits(automaton_words=30)), find_contamination(docs, items))
+    in_passes = find_contamination(docs, items, OverlapLimits(automaton_words=30))
+    assert_same_rows(in_passes, find_contamination(docs, items))
 
 
 def test_leaks_are_cut_out_and_everything_else_stays(spark):

@@ -52,10 +52,11 @@ def test_rendering(page):
 
 
 NAMES = "p div li ul ol table tr td th tbody caption b a h1 pre dd blockquote br span option".split()
+TAGS = [*(f"<{name}>" for name in NAMES), *(f"</{name}>" for name in NAMES), "<td colspan=3>"]
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from([*(f"<{name}>" for name in NAMES), *(f"</{name}>" for name in NAMES), "<td colspan=3>"])))
+@given(st.lists(st.sampled_from(TAGS)))
 def test_no_nesting_loses_or_repeats_visible_text(tags):
     page = "".join(f"{tag} w{at} " for at, tag in enumerate(tags))
     assert sorted(re.findall(r"w\d+", render(page))) == sorted(f"w{at}" for at in range(len(tags)))

@@ -48,7 +48,8 @@ def test_every_document_gets_the_librarys_ids_and_decodes_again(spark, corpus, l
 
 @pytest.mark.parametrize("chunk_bytes", [59, 256])
 def test_chunks_cut_anywhere_give_the_same_ids(spark, model, library, chunk_bytes):
-    unbroken = ["a" * 3001, " " * 1500, "ha" * 900, "中文" * 400, "😀" * 300, prose(500, 1).replace(" ", "").replace(".", "")]
+    unbroken = ["a" * 3001, " " * 1500, "ha" * 900, "中文" * 400, "😀" * 300]
+    unbroken.append("".join(filter(str.isalpha, prose(500, 1))))
     texts = [*odd_texts(150), *unbroken, *("x" * size for size in range(chunk_bytes - 2, chunk_bytes + 3))]
     encoded = encode_pieces(documents(spark, texts), model, giant_bytes=0, chunk_bytes=chunk_bytes)
     assert by_id(encoded, "token_ids") == library.encode([text or "" for text in texts])

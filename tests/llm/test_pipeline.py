@@ -59,5 +59,6 @@ def test_a_whole_run_over_odd_tables(spark, odd_corpus):
         corpus_pipeline.run,
     ],
 )
-def test_empty_tables_give_empty_results(spark, empty_corpus, query):
+def test_tables_without_rows_or_with_only_nulls(spark, empty_corpus, null_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+    assert len(query(spark, null_corpus).collect()) == (0 if query is corpus_pipeline.run else 2)

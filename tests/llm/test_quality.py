@@ -52,4 +52,5 @@ def test_limits_are_inclusive_and_odd_rows_are_judged_one_by_one(spark):
     log_ratios = fit_log_ratios(docs, docs.limit(0))
     assert log_ratios == pytest.approx(0)
     expected = [(None, 0, False), (1, 50, True), (1, 50, True), (2, 49, False), (3, 100, True), (4, 101, False)]
-    assert_same_rows(judge_quality(docs, log_ratios).select("doc_id", "n_words", "kept"), [*expected, (5, 300_000, True)])
+    judged = judge_quality(docs, log_ratios).select("doc_id", "n_words", "kept")
+    assert_same_rows(judged, [*expected, (5, 300_000, True)])

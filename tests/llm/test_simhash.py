@@ -84,8 +84,8 @@ def test_components_of_a_chain_and_a_hub_need_no_broadcast(without_broadcasts):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(without_broadcasts):
     long, other, third, lone = prose(40_000, 1), prose(50, 2), prose(50, 3), prose(50, 4)
-    rows = [(5, long), (3, f"{long} extra"), (3, f"{long} extra"), (3, other), (None, long), (None, third), (None, third)]
-    rows += [(8, None), (9, " "), (7, lone), (9, lone.upper())]
+    rows = [(5, long), (3, f"{long} extra"), (3, f"{long} extra"), (3, other), (None, long)]
+    rows += [(None, third), (None, third), (8, None), (9, " "), (7, lone), (9, lone.upper())]
     docs = with_clashes(rows_of(without_broadcasts, rows), "id", "fingerprint", "row", "leader", "key")
     groups = near_duplicate_groups(docs).select("doc_id", "component_id")
     assert_same_rows(groups, zip((doc_id for doc_id, _ in rows), [3, 3, 3, 3, 3, None, None, 8, 8, 7, 7]))
