@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hushmark.llm.batches import column, share, whole_text, with_computed
 from hushmark.llm.string_kernel import SubsequenceKernel, fit_svm
 from hushmark.llm.texts import Texts, owners_of
-from hushmark.runtime import fan_out, materialize
+from hushmark.runtime import materialize
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
 _OTHER, _SPACE = 0, 1
@@ -73,7 +73,7 @@ def fit_toxicity(
     sentence. Before each fit, the clean words that the model so far scores worst are added.
     """
     sample = _sample(docs, labels, settings.max_per_class, id_col, text_col, label_col)
-    sentences = fan_out(sample, "row").select("row", "label", F.posexplode(F.split("text", _SENTENCE_BREAK)))
+    sentences = sample.select("row", "label", F.posexplode(F.split("text", _SENTENCE_BREAK)))
     sentences = materialize(with_computed(sentences, "words ARRAY<BINARY>", _word_lists, F.col("col")).drop("col"))
     words = _word_evidence(sentences)
     toxic = _top_words(_toxic_sentence_words(sentences, words), "n", settings.words_per_fit)
@@ -97,7 +97,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """
     scorer = share(docs.sparkSession, _Scorer(model))
     schema, text = "margin DOUBLE, worst_word STRING", whole_text(text_col)
-    scored = with_computed(docs, schema, lambda texts: scorer.value.worst_words(texts), text, slice_bytes=2**22)
+    scored = with_computed(docs, schema, lambda texts: scorer.value.worst_words(texts), text, slice_bytes=2**21)
     score = (1 + F.tanh("margin")) / 2
     return scored.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
@@ -164,7 +164,7 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int, id_col: str, text_col
     clean, toxic = (known.where(f"label = {label}").orderBy(F.xxhash64("id"), "id").limit(size) for label in (0, 1))
     texts = docs.select(column(id_col), whole_text(text_col)).toDF("id", "text")
     chosen = texts.join(F.broadcast(clean.union(toxic)), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
-    return chosen.select(F.xxhash64("text").alias("row"), "label", "text")
+    return chosen.groupBy(F.xxhash64("text").alias("row"), "label").agg(F.first("text").alias("text"))
 
 
 def _word_evidence(sentences: DataFrame) -> DataFrame:
