@@ -71,23 +71,33 @@ class Lexicon:
         bucket = F.get(self._buckets, (F.crc32(form.cast("binary")) % self._n_buckets).cast("int"))
         return bucket.contains(F.concat(F.lit(" "), form, F.lit(" ")))
 
-    def match(self, rows: DataFrame) -> DataFrame:
-        """Add ``n_hits`` and, with one entry per token, ``token_terms`` (its leftmost matching form) and ``hits``."""
+    def has_hit(self, text: Column) -> Column:
+        """Whether any token of a text is a hit."""
+        return F.exists(distinct_forms(text, self.alphabet), self.is_term)
+
+    def match(self, rows: DataFrame, only_if: Column | None = None) -> DataFrame:
+        """Add ``n_hits`` and, with one entry per token, ``token_terms`` (its leftmost matching form) and ``hits``.
+
+        Rows that fail ``only_if`` are known to have no hit. They are not looked at, and both arrays are empty.
+        """
 
         def leftmost_term(forms: Column) -> Column:
             several = F.get(F.filter(F.split(forms, FORM_BREAK), self.is_term), 0)
             return F.when(forms.contains(FORM_BREAK), several).when(self.is_term(forms), forms)
 
-        matched = rows.withColumn("token_terms", F.transform(token_forms("text", self.alphabet), leftmost_term))
+        terms = F.transform(token_forms("text", self.alphabet), leftmost_term)
+        if only_if is not None:
+            terms = F.when(only_if, terms).otherwise(F.array())
+        matched = rows.withColumn("token_terms", terms)
         derived = {
             "hits": F.transform("token_terms", lambda term: term.isNotNull()),
             "n_hits": F.size(F.array_compact("token_terms")).cast("long"),
         }
         return matched.withColumns(derived)
 
-    def censor(self, rows: DataFrame, mask: str = MASK) -> DataFrame:
+    def censor(self, rows: DataFrame, mask: str = MASK, only_if: Column | None = None) -> DataFrame:
         """``match`` plus ``display``: the text with each hit replaced whole and everything else as it was."""
-        return self.match(rows).withColumn("display", mask_tokens("text", F.col("hits"), mask))
+        return self.match(rows, only_if).withColumn("display", mask_tokens("text", F.col("hits"), mask))
 
     def highlight(self, rows: DataFrame, opening: str = "<mark>", closing: str = "</mark>") -> DataFrame:
         """``match`` plus ``html``: the escaped original text with each hit between the two markers."""

@@ -21,7 +21,7 @@ from hushmark.errors import ArtifactError
 from hushmark.functions.features import Features
 from hushmark.functions.numeric import sigmoid
 from hushmark.operators.frames import join_back
-from hushmark.operators.weights import Weights
+from hushmark.operators.weights import PieceTest, Weights
 
 # The probability from which a message is blocked until a threshold has been tuned for the model in use.
 SHIPPED_PROBABILITY = 0.9854087012828842
@@ -73,13 +73,14 @@ class Model:
         """``keys`` and the ``margin`` of each text. ``keys`` identify a row and may include other narrow columns."""
         return self.weights.sum_texts(rows, keys, text).select(*keys, (F.col("weight") + self.bias).alias("margin"))
 
-    def with_margins(self, rows: DataFrame, keys: Sequence[str], per_token: bool = False) -> DataFrame:
-        """Add the ``margin`` of each ``text`` and, if asked, its ``token_scores``. ``keys`` identify a row."""
+    def with_margins(
+        self, rows: DataFrame, keys: Sequence[str], per_token: bool = False, test: PieceTest | None = None
+    ) -> DataFrame:
+        """``Weights.with_sums`` with the ``margin`` of each text in place of its ``text_score``."""
+        scored = self.weights.with_sums(rows, keys, per_token, test)
         if self.is_additive:
-            scored = self.weights.with_sums(rows, keys, per_token)
             return scored.withColumn("margin", F.col("text_score") + self.bias).drop("text_score")
-        scored = self.weights.with_sums(rows, keys, per_token).drop("text_score") if per_token else rows
-        return join_back(scored, self.margins(rows, keys), keys)
+        return join_back(scored.drop("text_score"), self.margins(rows, keys), keys)
 
 
 @dataclass(frozen=True)

@@ -52,12 +52,14 @@ class Moderator:
 
     def _judge(self, rows: DataFrame, keys: Sequence[str], per_token: bool = False) -> DataFrame:
         require_columns(rows, *keys, "text")
-        both = self.threshold.decide(self.lexicon.censor(self.model.with_margins(rows, keys, per_token)))
+        scored = self.model.with_margins(rows, keys, per_token, self.lexicon.has_hit)
+        both = self.threshold.decide(self.lexicon.censor(scored, only_if=F.col("may_match")).drop("may_match"))
         return both.withColumn("flagged", F.col("blocked") | (F.col("n_hits") > 0))
 
 
 def _spans() -> Column:
-    return placed_tokens("text", score=F.col("token_scores"), toxic=F.col("hits"))
+    hits = F.when(F.col("n_hits") > 0, F.col("hits")).otherwise(F.array_repeat(F.lit(False), F.size("token_scores")))
+    return placed_tokens("text", score=F.col("token_scores"), toxic=hits)
 
 
 def flag_counts(moderated: DataFrame, groups: Sequence[Column | str], size: str) -> DataFrame:

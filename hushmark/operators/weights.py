@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,8 @@ from hushmark.runtime import broadcast_budget, fan_out, materialize
 MAX_SHORTCUTS = 500_000
 MAX_SHORTCUT_BYTES = 48
 
+PieceTest = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Weights:
@@ -73,11 +75,16 @@ class Weights:
         scores = self.sum_words(numbered, ["_row"], word, is_cleaned).select("_row", F.col("weight").alias("score"))
         return join_back(numbered, scores, ["_row"]).drop("_row")
 
-    def with_sums(self, rows: DataFrame, keys: Sequence[str], per_token: bool = False) -> DataFrame:
+    def with_sums(
+        self, rows: DataFrame, keys: Sequence[str], per_token: bool = False, test: PieceTest | None = None
+    ) -> DataFrame:
         """Add ``text_score``, the ``weight`` of ``sum_texts``, and if asked ``token_scores``, each token cleaned alone.
 
         Each text is cut and looked up once, and the other columns ride through the aggregation instead of being
         joined back. Only a text that has to be cleaned as a whole is looked up both ways.
+
+        Given a ``test``, ``may_match`` is false if no piece of the text passes it. Common pieces are tested once for
+        all texts, which can spare most texts a costly second look.
         """
         cleaning, text = self.features.cleaning, or_empty("text")
         as_whole, nothing = cleaning.reaches_across_spaces(text), F.array().cast("array<string>")
@@ -98,11 +105,13 @@ class Weights:
             groups |= {"_token_no": token_no, "_counts": is_cleaned == F.col("_as_whole")}
         pieces = cut.select(*keys, "_as_whole", "_n_alone", items)
         pieces = pieces.select(*keys, *named(groups), "col.piece", is_cleaned.alias("is_cleaned"))
-        sums = sum_by(self._piece_parts(pieces, keys), *keys, *groups)
+        sums = sum_by(self._piece_parts(pieces, keys, test), *keys, *groups)
 
         coarse, fine = F.col("weight"), F.col("_fine_weight")
         counts = F.col("_counts") if per_token else F.lit(True)
         scores = {"text_score": _joined(F.sum(F.when(counts, coarse)), F.sum(F.when(counts, fine)))}
+        if test:
+            scores["may_match"] = F.sum("_n_passed") > 0
         if per_token:
             of_token = F.when(F.col("_token_no") > 0, F.struct("_token_no", _joined(coarse, fine).alias("score")))
             scores["token_scores"] = F.sort_array(F.collect_list(of_token))["score"]
@@ -112,11 +121,12 @@ class Weights:
         scored = scored.select(*keys, "_row.*", "_scores")
         return scored.withColumns({name: F.col("_scores")[name] for name in scores}).drop("_scores")
 
-    def _piece_parts(self, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _piece_parts(self, pieces: DataFrame, keys: Sequence[str], test: PieceTest | None = None) -> DataFrame:
         """Replace each piece with one or more rows of exact parts that add up to its amounts."""
         carried, amounts = [name for name in pieces.columns if name not in PIECE], self._amounts()
-        looked_up, ready = self._with_shortcuts_applied(pieces)
+        looked_up, ready = self._with_shortcuts_applied(pieces, test)
         is_open, cleaned = F.col("piece").isNotNull(), cleaned_piece(self.features.cleaning)
+        carried += ["_n_passed"] if test else []
         if self.table.fits_broadcast:
             rows = looked_up.withColumn("cleaned", F.when(is_open, cleaned)).drop(*PIECE)
             return self._ngram_parts(rows, carried, {name: F.coalesce(ready[name], amounts[name]) for name in amounts})
@@ -133,19 +143,22 @@ class Weights:
         settled = looked_up.where(~is_open).select(*carried, *named(self._parts(ready)))
         return settled.unionByName(late.select(*settled.columns))
 
-    def _with_shortcuts_applied(self, pieces: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    def _with_shortcuts_applied(self, pieces: DataFrame, test: PieceTest | None) -> tuple[DataFrame, dict[str, Column]]:
         """The pieces, with ``piece`` null where a shortcut applies; and the amounts that it gives there."""
-        amounts = self._amounts()
+        amounts, passed = self._amounts(), test(F.col("piece")) if test else F.lit(True)
         row_bytes = HASH_ENTRY_BYTES + 2 * MAX_SHORTCUT_BYTES + 8 * len(amounts)
         capacity = broadcast_budget(pieces.sparkSession) // row_bytes
-        if self.shortcuts is None or not capacity:
-            return pieces, dict.fromkeys(amounts, F.lit(None).cast("long"))
-        ready = {name: f"_ready_{name}" for name in amounts}
-        common = self.shortcuts.where(F.col("share") > 1 / capacity).withColumnsRenamed({"piece": "_common", **ready})
-        applies = (F.col("piece") == F.col("_common")) & (F.col("is_word") | ~F.col("is_cleaned"))
-        looked_up = pieces.join(F.broadcast(common), applies, "left")
-        looked_up = looked_up.withColumn("piece", F.when(F.col("_common").isNull(), F.col("piece")))
-        return looked_up.select(*pieces.columns, *ready.values()), {name: F.col(ready[name]) for name in amounts}
+        looked_up, ready = pieces, dict.fromkeys(amounts, F.lit(None).cast("long"))
+        if self.shortcuts is not None and capacity:
+            names = {"piece": "_common", **{name: f"_ready_{name}" for name in amounts}}
+            common = self.shortcuts.where(F.col("share") > 1 / capacity).drop("share").withColumn("_passed", passed)
+            applies = (F.col("piece") == F.col("_common")) & (F.col("is_word") | ~F.col("is_cleaned"))
+            looked_up = pieces.join(F.broadcast(common.withColumnsRenamed(names)), applies, "left")
+            looked_up = looked_up.withColumn("piece", F.when(F.col("_common").isNull(), F.col("piece")))
+            ready = {name: F.col(names[name]) for name in amounts}
+            passed = F.when(F.col("piece").isNull(), F.col("_passed")).otherwise(passed)
+        # A cleaned word no longer shows how its token was typed, so it always counts as passed.
+        return looked_up.withColumn("_n_passed", F.when(F.col("is_cleaned") | passed, 1).otherwise(0)), ready
 
     def _amounts(self) -> dict[str, Column]:
         """What one n-gram occurrence adds to each result column."""
