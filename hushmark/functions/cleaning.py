@@ -26,8 +26,8 @@ _EMOJI = (
 VIETNAMESE_ALPHABET = "0-9a-zàáâãèéêìíòóôõùúýăđĩũơưạ-ỹ"
 ANY_LETTER_OR_NUMBER = r"\p{L}\p{N}"
 
-# The capitals whose lower case differs in Turkish, Azerbaijani or Lithuanian.
-_LOCALE_SENSITIVE = "IİJĮÌÍĨ"
+# With İ, the capitals whose lower case differs in Turkish, Azerbaijani or Lithuanian.
+_LOCALE_SENSITIVE = "IJĮÌÍĨ"
 
 # Separates the forms of a token that cleaning cut in several.
 FORM_BREAK = "\t"
@@ -42,11 +42,16 @@ def lower_case(text: Column) -> Column:
     """Full Unicode lower case of non-null text, the same in every locale.
 
     This is the ICU call behind Spark's ``lower``, without the tables that ``lower`` builds on first use, which
-    cost every executor several seconds. It follows the JVM's locale, so the letters where that matters go first.
+    cost every executor several seconds. It follows the JVM's locale, so on an executor where a probe shows that this
+    matters, the letters concerned are replaced first.
     """
-    for capital in _LOCALE_SENSITIVE:
-        text = F.replace(text, F.lit(capital), F.lit(capital.lower()))
-    return F.reflect(F.lit("com.ibm.icu.lang.UCharacter"), F.lit("toLowerCase"), text)
+
+    def in_own_locale(value: Column) -> Column:
+        return F.reflect(F.lit("com.ibm.icu.lang.UCharacter"), F.lit("toLowerCase"), value)
+
+    prepared = F.replace(text, F.lit("İ"), F.lit("İ".lower()))
+    prepared = F.translate(prepared, _LOCALE_SENSITIVE, _LOCALE_SENSITIVE.lower())
+    return in_own_locale(F.when(in_own_locale(F.lit("IÌ")) == "iì", text).otherwise(prepared))
 
 
 def _drop_links(text: Column, filler: str = " ") -> Column:
