@@ -27,7 +27,7 @@ from hushmark.llm.batches import column, slices, whole_text, with_computed
 from hushmark.llm.components import connected_components
 from hushmark.llm.joins import attach, filter_by_ids
 from hushmark.llm.texts import Texts, offsets_of, owners_of
-from hushmark.runtime import materialize
+from hushmark.runtime import fan_out, materialize
 
 BITS = 64
 SEED = 42
@@ -129,7 +129,8 @@ def _with_leaders(docs: DataFrame, settings: SimHash, id_col: str, text_col: str
     texts = docs.select(column(id_col), column(text_col)).toDF("id", "text")
     rows = materialize(with_fingerprints(texts, settings).drop("text"))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("n_rows")))
-    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), settings)).toDF("fingerprint", "root")
+    links = link_fingerprints(distinct.select("fingerprint"), settings)
+    roots = connected_components(links).toDF("fingerprint", "root")
 
     itself = F.struct(F.col("id").isNull().alias("has_no_id"), "id", "fingerprint")
     grouped = distinct.join(roots.hint("merge"), "fingerprint", "left").where("n_rows > 1 OR root IS NOT NULL")
@@ -143,7 +144,7 @@ def _with_leaders(docs: DataFrame, settings: SimHash, id_col: str, text_col: str
 def link_fingerprints(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     """Edges that connect the distinct fingerprints exactly as all their links would, without listing every link."""
     masks = F.array(*(F.lit(mask).cast("long") for mask in settings.grids(fingerprints.count())))
-    points = fingerprints.withColumn("point", settings.point(F.col("fingerprint")))
+    points = fan_out(fingerprints, "fingerprint").withColumn("point", settings.point(F.col("fingerprint")))
     placed = points.select("*", F.explode(masks).alias("axes"))
     cell = F.xxhash64("axes", F.col("point").bitwiseAND(F.col("axes")))
     placed = placed.select("fingerprint", "point", cell.alias("cell"))
