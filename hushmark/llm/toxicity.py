@@ -212,6 +212,9 @@ def _fit_words(toxic: dict[str, int], clean: dict[str, int], settings: ToxicityT
     letters = sorted({letter for word in (*toxic, *clean) for letter in word})
     disguised = {variant: _DISGUISE_WEIGHT * toxic[word] for word in landmarks for variant in _disguises(word, letters)}
     toxic = {word: weight for word, weight in (disguised | toxic).items() if word not in clean}
+    # The first or last three letters of a longer insult are much like it to the kernel, yet are no insult.
+    stubs = (stub for word in landmarks if len(word) > 4 for stub in (word[:3], word[-3:]))
+    clean = {stub: 1 for stub in stubs if stub not in toxic} | clean
 
     likeness = dict(zip(clean, kernel.gram(_as_array(clean), _as_array(landmarks)).max(axis=1)))
     landmarks += sorted(clean, key=likeness.__getitem__, reverse=True)[: settings.n_landmarks - len(landmarks)]

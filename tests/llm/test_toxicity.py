@@ -67,7 +67,8 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
     disguises = ["GROBNIK!", "g r o b n i k", "g.r.o.b.n.i.k", "grob-nik"]
     disguises += ["groxbnik", "zarfhhead", "plu😀nkwit", "ka,grobnik"]
     texts = [f"{prose(30, at)} {word} {prose(5, at)}" for at, word in enumerate(disguises)]
-    scored = score_toxicity(documents(spark, [*texts, *(prose(200, seed) for seed in range(1000, 1050))]), model)
+    clean = [f"{prose(200, seed)} gro wit" for seed in range(1000, 1050)]
+    scored = score_toxicity(documents(spark, texts + clean), model)
     assert by_id(scored, "predicted") == [1] * len(texts) + [0] * 50
     assert by_id(scored, "worst_word")[:4] == ["grobnik"] * 4
 
