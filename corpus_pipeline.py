@@ -3,6 +3,8 @@
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``labels`` and ``benchmark``. All but the
 last return the columns they were given, whatever those are called. Null text is empty text, and an empty table gives
 an empty table. Repeated rows are judged alike until near-duplicate removal keeps one of them.
+
+The stages make Arrow batches small in a session that has not chosen their size. That changes no result.
 """
 
 from __future__ import annotations
@@ -16,31 +18,38 @@ from hushmark.llm.pieces import encode_pieces
 from hushmark.llm.simhash import drop_near_duplicates
 from hushmark.runtime import scratch_folder
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the labelled documents finds toxic. Without toxic labels everything stays."""
+    _prefer_small_batches(spark)
     scored = queries.with_toxicity(_with_original_row(docs), queries.table(spark, sf_dir, "labels"))
     return scored.where(F.col("predicted") == 0).select("original.*")
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, null or empty ones included, repetitive, or unlike those labelled as good."""
+    _prefer_small_batches(spark)
     judged = queries.with_quality(_with_original_row(docs), queries.table(spark, sf_dir, "labels"))
     return judged.where("kept").select("original.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by SimHash, with four-word shingles and up to four bits, keep the row with the lowest id."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out and update ``n_chars``. A document that is mostly such passages is dropped."""
+    _prefer_small_batches(spark)
     return decontaminate(docs, queries.table(spark, sf_dir, "benchmark"), length_col="n_chars")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the SentencePiece ``token_ids``, and whether they decode to the text again."""
+    _prefer_small_batches(spark)
     return encode_pieces(docs, queries.tokenizer_file(queries.PIECE_MODEL))
 
 
@@ -63,6 +72,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A task holds several copies of a batch outside the heap, and Spark's default batch is up to 64 MB of text."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _with_original_row(docs: DataFrame) -> DataFrame:
     """Keep the whole row aside, so that no column an operator adds can replace one of the caller's."""
     return docs.select("doc_id", "text", F.struct("*").alias("original"))
