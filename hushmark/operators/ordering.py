@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,58 +20,75 @@ def running_totals(
 ) -> DataFrame:
     """For each named amount add ``<name>``, its sum up to this row, and ``all_<name>``, its sum over the group.
 
-    A plain window would sort each group in one task. Here the ordered rows are cut into ranges of about equal size;
+    A plain window would sort each group in one task. Here a large group is cut into ranges of about equal size;
     windows run inside a range, and what the group has in other ranges is added afterwards. The rows are checkpointed
     once and shuffled once. ``order`` is ascending and must tell the rows of a group apart.
     """
     rows = materialize(rows)
-    is_split = rows.rdd.getNumPartitions() > 1
     fields = (F.col(name) if isinstance(name, str) else name for name in (*groups, *order))
     key = F.struct(*(field.alias(f"_{at}") for at, field in enumerate(fields)))
-    group = F.struct(*groups) if groups else F.lit(0)
-    ranged = rows.withColumns({"_group": group, "_range": _range_number(rows, key) if is_split else F.lit(0)})
+    grouped = rows.withColumn("_group", F.struct(*groups) if groups else F.lit(0))
+    ranges = _Ranges.sample(grouped, key) if rows.rdd.getNumPartitions() > 1 else None
+    ranged = grouped.withColumn("_range", ranges.number(key) if ranges else F.lit(0))
 
     inside = Window.partitionBy("_group", "_range").orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
     sums |= {f"all_{name}": F.sum(amount).over(whole) for name, amount in amounts.items()}
-    if is_split:
-        ranged = ranged.join(F.broadcast(_carries(ranged, amounts)), ["_group", "_range"], "left")
+    if ranges:
+        carries = _carries(ranged.where(ranges.in_large_group), amounts)
+        ranged = ranged.join(F.broadcast(carries), ["_group", "_range"], "left")
         sums = {name: local + F.coalesce(F.col("_carry")[name], F.lit(0)) for name, local in sums.items()}
     return ranged.withColumns(sums).drop("_group", "_range", "_carry")
 
 
-def _range_number(rows: DataFrame, key: Column) -> Column:
-    """A number that never falls as ``key`` rises: a binary search among borders that are fixed once, from a sample."""
-    n_steps = (4 * parallelism(rows.sparkSession)).bit_length()
-    keys = rows.select(key.alias("key"))
-    sample = keys.where(F.xxhash64("key") % (1 + (rows.count() >> n_steps) // _SAMPLES_PER_RANGE) == 0)
-    sample = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    evenly_spaced = F.filter("keys", lambda _, at: at % (1 + F.shiftright(F.size("keys"), n_steps)) == 0)
-    written = sample.select(F.to_json(evenly_spaced)).first()[0]
-    borders = F.from_json(F.lit(written), f"ARRAY<{keys.schema['key'].dataType.simpleString()}>")
+@dataclass(frozen=True)
+class _Ranges:
+    """Keys that cut the ordered rows into several ranges per task. A group is large if it holds two or more."""
 
-    def search(own: Column) -> Column:
-        def advance(below: Column, step: Column) -> Column:
-            return F.when(F.get(borders, below + step - 1) <= own, below + step).otherwise(below)
+    borders: Column
+    n_borders: int
+    in_large_group: Column
 
-        return F.aggregate(F.lit([2**power for power in reversed(range(n_steps))]), F.lit(0), advance)
+    @classmethod
+    def sample(cls, rows: DataFrame, key: Column) -> _Ranges | None:
+        """Fix the borders once, from a sample whose size depends only on the parallelism. None if no group is large."""
+        n_steps = (4 * parallelism(rows.sparkSession)).bit_length()
+        keys = rows.select(key.alias("key"), F.xxhash64("_group").alias("group"))
+        sample = keys.where(F.xxhash64("key") % (1 + (rows.count() >> n_steps) // _SAMPLES_PER_RANGE) == 0)
+        sample = sample.agg(F.sort_array(F.collect_list(F.struct("key", "group"))).alias("keys"))
+        evenly_spaced = F.filter("keys", lambda _, at: at % (1 + F.shiftright(F.size("keys"), n_steps)) == 0)
+        written, groups = sample.select(F.to_json(evenly_spaced["key"]), evenly_spaced["group"]).first()
+        large = ", ".join(f"{group}L" for group, n_borders in Counter(groups).items() if n_borders > 1)
+        if not large:
+            return None
+        borders = F.from_json(F.lit(written), f"ARRAY<{keys.schema['key'].dataType.simpleString()}>")
+        return cls(borders, len(groups), F.expr(f"xxhash64(_group) IN ({large})"))
 
-    return bind(key, search)
+    def number(self, key: Column) -> Column:
+        """In a large group, a number that never falls as ``key`` rises, by binary search; in any other, zero."""
+        steps = F.lit([2**power for power in reversed(range(self.n_borders.bit_length()))])
+
+        def search(own: Column) -> Column:
+            def advance(below: Column, step: Column) -> Column:
+                return F.when(F.get(self.borders, below + step - 1) <= own, below + step).otherwise(below)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        return F.when(self.in_large_group, bind(key, search)).otherwise(0)
 
 
 def _carries(ranged: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-    """What each group has in earlier and in all other ranges.
+    """What each large group has in earlier and in all other ranges.
 
-    Only the first and last group of a range can reach beyond it, so there are at most two rows per range.
+    Every large group holds a border, so there are at most two rows per range.
     """
     subtotals = ranged.groupBy("_group", "_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     group = Window.partitionBy("_group")
     earlier = [(F.sum(name).over(group.orderBy("_range")) - F.col(name)).alias(name) for name in amounts]
     elsewhere = [(F.sum(name).over(group) - F.col(name)).alias(f"all_{name}") for name in amounts]
-    carries = subtotals.withColumns({"_carry": F.struct(*earlier, *elsewhere), "_ranges": F.count("*").over(group)})
-    return carries.where(F.col("_ranges") > 1).select("_group", "_range", "_carry")
+    return subtotals.select("_group", "_range", F.struct(*earlier, *elsewhere).alias("_carry"))
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -124,6 +124,15 @@ def test_running_totals_equal_a_window_but_spread_a_hot_group(spark):
     assert max(tasks.values()) < 0.6 * tasks.total()
 
 
+@pytest.mark.parametrize("n_groups, is_stitched", [(1, True), (3, True), (1000, False)])
+def test_running_totals_stitch_only_large_groups_together(spark, plan_of, n_groups, is_stitched):
+    key = F.nullif(F.col("id") % n_groups, F.lit(0))
+    rows, group = cluster_like(spark).range(3000).withColumn("key", key), Window.partitionBy("key")
+    found = running_totals(rows, ["key"], ["id"], {"place": F.lit(1)})
+    assert ("Join" in plan_of(found)) == is_stitched
+    assert_same_rows(found, rows.select("*", F.count("*").over(group.orderBy("id")), F.count("*").over(group)))
+
+
 @pytest.mark.parametrize("limit, n_common, is_salted", [(10**6, 60, False), (2000, 1, True), (0, 0, True)])
 def test_a_lookup_broadcasts_only_what_fits(static, plan_of, limit, n_common, is_salted):
     static.spark.conf.set(BROADCAST_SETTING, str(limit))
