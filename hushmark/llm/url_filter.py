@@ -82,6 +82,7 @@ class _Judge:
             if not host or verdict not in (ALLOW, BLOCK):
                 raise ValueError(f"A rule needs a host and '{ALLOW}' or '{BLOCK}', not {rule!r}: {verdict!r}.")
             self.rules.setdefault(host.lower(), []).append((slash + path, rule, verdict))
+        self.most_labels = max((host.count(".") + 1 for host in self.rules), default=0)
         self.automaton = ahocorasick.Automaton()
         for is_strict, terms in ((False, vocabulary.soft), (True, vocabulary.strict)):
             for term in filter(None, map(str.lower, terms)):
@@ -89,10 +90,9 @@ class _Judge:
         self.automaton.make_automaton()
 
     def rule(self, host: str, path: str) -> tuple[str | None, str | None]:
-        fitting = []
-        while host:
-            fitting += [(rule, verdict) for start, rule, verdict in self.rules.get(host, ()) if path.startswith(start)]
-            host = host.partition(".")[2]
+        labels = host.rsplit(".", self.most_labels)
+        of_host = (rule for first in range(len(labels)) for rule in self.rules.get(".".join(labels[first:]), ()))
+        fitting = [(rule, verdict) for start, rule, verdict in of_host if path.startswith(start)]
         return max(fitting, key=lambda found: len(found[0]), default=(None, None))
 
     def terms(self, url: str) -> tuple[list[str], list[str], int]:

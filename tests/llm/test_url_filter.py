@@ -55,6 +55,12 @@ def test_the_longest_rule_wins_over_other_rules_and_over_terms(spark):
         judge_urls(judged, {"org/": "maybe"})
 
 
+def test_a_host_of_millions_of_labels_is_judged_by_its_last_ones(spark):
+    urls = [f"http://{'a.' * 2_000_000}{ending}/" for ending in ("b.org", "ab.org", "org.", "net")]
+    judged = judge_urls(pages(spark, urls), {"org/": "block", "a.b.org/": "allow"})
+    assert by_id(judged, "rule") == ["a.b.org/", "org/", None, None]
+
+
 def test_the_vocabulary_is_the_callers_choice(spark):
     table = pages(spark, ["a-b", "a-b-c", "casino"])
     assert by_id(judge_urls(table, None, UrlVocabulary((), ("a", "B", "c"), 3)), "weight") == [2, 3, 0]
