@@ -10,6 +10,10 @@ The plan has four relational steps:
 A row holds all n-grams that one block has in one shard as compressed columns, because a row per n-gram would shuffle
 many times the size of the corpus. A block sends each n-gram once however often it occurs, so frequent words and
 copied passages make no shard hot. Nothing is broadcast, and only the size of the corpus is collected.
+
+With ever more shards the rows would grow with the square of the corpus, and a common word's shard would get one from
+every block. The shards are therefore limited, and the blocks of a larger corpus are salted: steps 2 and 3 run per
+shard and salt, and between them the salts' subtotals are summed and joined back by ranges of their keys.
 """
 
 from __future__ import annotations
@@ -29,24 +33,27 @@ from hushmark.llm.batches import column, slices, whole_text
 from hushmark.llm.texts import PLAIN_WORDS, WORD_BYTES, Texts, byte_set, offsets_of, owners_of
 from hushmark.runtime import parallelism
 
-# Within its shard an n-gram is known by this many bits of its hash. A shard has about a million n-grams at any
-# corpus size, so about four n-grams in a billion share their key with another.
+# Within its shard an n-gram is known by this many bits of its hash. Of a million n-grams in a shard, four in a billion
+# share their key with another; of a trillion in 8,192 shards, fewer than one in a million.
 KEY_BITS = 48
 _IN_WORD = byte_set(WORD_BYTES)
+_COUNTED = "keys BINARY, counts BINARY"
 
 
 @dataclass(frozen=True)
 class StupidBackoff:
     """``order`` and the factor ``alpha`` per step back define the scores. ``block_bytes`` of text make a block, and
-    a shard holds the n-grams of about as much text; it bounds a task's memory and does not change the result."""
+    each group holds the n-grams of about as much text, which bounds a task's memory. A group has up to about
+    ``max_shards`` rows until the corpus has the square of that in blocks: 256 TB with the defaults."""
 
     order: int = 3
     alpha: float = 0.4
     block_bytes: int = 2**22
+    max_shards: int = 2**13
 
     def __post_init__(self) -> None:
-        if self.order < 1 or self.block_bytes < 1 or not 0 < self.alpha <= 1:
-            raise ValueError("order and block_bytes must be positive, and alpha above 0 and at most 1.")
+        if min(self.order, self.block_bytes, self.max_shards) < 1 or not 0 < self.alpha <= 1:
+            raise ValueError("order, block_bytes and max_shards must be positive, and alpha above 0 and at most 1.")
 
 
 def score_documents(
@@ -70,17 +77,20 @@ def score_documents(
     blocks = _blocks(docs.select(column(id_col), whole_text(text_col)), settings)
     corpora = [docs] if training is None else [docs, training]
     n_bytes = max(rows.agg(F.sum(F.octet_length(column(text_col)))).first()[0] or 0 for rows in corpora)
-    n_shards = max(parallelism(docs.sparkSession), math.ceil(n_bytes / settings.block_bytes))
+    n_blocks = max(math.ceil(n_bytes / settings.block_bytes), 1)
+    n_shards = min(max(parallelism(docs.sparkSession), n_blocks), settings.max_shards)
+    n_salts = math.ceil(n_blocks / n_shards)
 
-    ngrams = _exploded_ngrams(blocks, settings, n_shards)
+    ngrams = _exploded_ngrams(blocks, settings, n_shards, n_salts)
     if training is None:
         # An n-gram that occurs once is unknown to every row but its own, whose counts are left out anyway.
-        counts = _count_tables(ngrams, min_count=2)
+        counts = _counts_for(ngrams, ngrams, n_salts, min_count=2)
     else:
         training_blocks = _blocks(training.select(F.lit(0), whole_text(text_col)), settings)
-        counts = _count_tables(_exploded_ngrams(training_blocks, settings, n_shards), min_count=1)
+        counted = _exploded_ngrams(training_blocks, settings, n_shards, n_salts)
+        counts = _counts_for(ngrams, counted, n_salts, min_count=1)
 
-    by_shard = ngrams.groupBy("shard").cogroup(counts.groupBy("shard"))
+    by_shard = ngrams.groupBy("shard", "salt").cogroup(counts.groupBy("shard", "salt"))
     found = by_shard.applyInArrow(_join_shard, "block BIGINT, shard BIGINT, counts BINARY")
     leave_out = training is None
 
@@ -113,27 +123,45 @@ def _blocks(texts: DataFrame, settings: StupidBackoff) -> DataFrame:
     return ordered.mapInArrow(gather, schema).repartition(parallelism(texts.sparkSession), "block")
 
 
-def _exploded_ngrams(blocks: DataFrame, settings: StupidBackoff, n_shards: int) -> DataFrame:
+def _exploded_ngrams(blocks: DataFrame, settings: StupidBackoff, n_shards: int, n_salts: int) -> DataFrame:
     """Per block and shard, the keys of its distinct n-grams of every order and how often each occurs."""
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        for block in _single_rows(batches):
             hashes, counts = np.unique(np.concatenate(_Block(block, settings.order).hashes), return_counts=True)
             shards, keys, order = _in_shard_order(hashes, n_shards)
-            starts = np.flatnonzero(np.diff(shards, prepend=-1))
-            spans, counts = list(pairwise([*starts, len(shards)])), counts[order]
-            yield pa.record_batch({
-                "block": pa.repeat(block["block"][0], len(starts)),
-                "shard": shards[starts],
-                "keys": pa.array([_pack_ascending(keys[start:stop]) for start, stop in spans], pa.binary()),
-                "counts": pa.array([_pack(counts[start:stop]) for start, stop in spans], pa.binary()),
-            })
+            yield _row_per_run(block.select(["block"]), "shard", shards, keys, counts[order])
+
+    ngrams = blocks.mapInArrow(explode, f"block BIGINT, shard BIGINT, {_COUNTED}")
+    return ngrams.withColumn("salt", F.pmod(F.xxhash64("block"), F.lit(n_salts))).repartition("shard", "salt")
+
+
+def _counts_for(wanted: DataFrame, counted: DataFrame, n_salts: int, min_count: int) -> DataFrame:
+    """Count tables by shard and salt, with the totals in all of ``counted`` for the n-grams ``wanted`` there."""
+    if n_salts == 1:
+        return _count_tables(counted, "salt", min_count)
+    asked = _subtotals_by_key_range(wanted, n_salts)
+    subtotals = asked if counted is wanted else _subtotals_by_key_range(counted, n_salts)
+    totals = _count_tables(subtotals, "key_range", min_count)
+    by_range = asked.groupBy("shard", "key_range").cogroup(totals.groupBy("shard", "key_range"))
+    return by_range.applyInArrow(_join_key_range, f"shard BIGINT, salt BIGINT, {_COUNTED}")
 
-    return blocks.mapInArrow(explode, "block BIGINT, shard BIGINT, keys BINARY, counts BINARY").repartition("shard")
 
+def _subtotals_by_key_range(ngrams: DataFrame, n_ranges: int) -> DataFrame:
+    """Each salt's own count tables, cut into equal ranges of keys."""
 
-def _count_tables(ngrams: DataFrame, min_count: int) -> DataFrame:
-    """Per shard, the keys and total counts of its n-grams."""
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _single_rows(batches):
+            keys, counts = _unpack_ascending(table["keys"][0]), _unpack(table["counts"][0])
+            ranges = keys // (2**KEY_BITS // n_ranges + 1)
+            yield _row_per_run(table.select(["shard", "salt"]), "key_range", ranges, keys, counts)
+
+    schema = f"shard BIGINT, salt BIGINT, key_range BIGINT, {_COUNTED}"
+    return _count_tables(ngrams, "salt", min_count=1).mapInArrow(cut, schema).repartition("shard", "key_range")
+
+
+def _count_tables(ngrams: DataFrame, part: str, min_count: int) -> DataFrame:
+    """Per shard and value of the column ``part``, the keys and total counts of its n-grams."""
 
     def add_up(rows: pa.Table) -> pa.Table:
         keys, which = np.unique(np.concatenate([*map(_unpack_ascending, rows["keys"])]), return_inverse=True)
@@ -141,20 +169,31 @@ def _count_tables(ngrams: DataFrame, min_count: int) -> DataFrame:
         np.add.at(totals, which, np.concatenate([*map(_unpack, rows["counts"])]))
         kept = totals >= min_count
         packed = {"keys": [_pack_ascending(keys[kept])], "counts": [_pack(totals[kept])]}
-        return pa.table({"shard": rows["shard"][:1], **packed})
+        return pa.table({"shard": rows["shard"][:1], part: rows[part][:1], **packed})
 
-    return ngrams.groupBy("shard").applyInArrow(add_up, "shard BIGINT, keys BINARY, counts BINARY")
+    return ngrams.groupBy("shard", part).applyInArrow(add_up, f"shard BIGINT, {part} BIGINT, {_COUNTED}")
 
 
 def _join_shard(ngrams: pa.Table, table: pa.Table) -> pa.Table:
     """Left-join each block's n-grams to one count table. The counts come back in the order of the block's keys."""
+    found = [_pack(counts) for _, counts in _look_up(ngrams, table)]
+    return pa.table({"block": ngrams["block"], "shard": ngrams["shard"], "counts": pa.array(found, pa.binary())})
+
+
+def _join_key_range(subtotals: pa.Table, table: pa.Table) -> pa.Table:
+    """Inner-join each salt's n-grams to one count table."""
+    found = [(keys[counts > 0], counts[counts > 0]) for keys, counts in _look_up(subtotals, table)]
+    return pa.table({"shard": subtotals["shard"], "salt": subtotals["salt"], **_packed_columns(found)})
+
+
+def _look_up(ngrams: pa.Table, table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per row of ``ngrams``, its keys and their counts in ``table``; zero for a key that is not there."""
     keys = np.concatenate([*map(_unpack_ascending, table["keys"]), [2**KEY_BITS]])
-    counts = np.concatenate([*map(_unpack, table["counts"]), [0]])
-    found = []
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], np.concatenate([*map(_unpack, table["counts"]), [0]])[order]
     for wanted in map(_unpack_ascending, ngrams["keys"]):
         at = np.searchsorted(keys, wanted)
-        found.append(_pack(np.where(keys[at] == wanted, counts[at], 0)))
-    return pa.table({"block": ngrams["block"], "shard": ngrams["shard"], "counts": pa.array(found, pa.binary())})
+        yield wanted, np.where(keys[at] == wanted, counts[at], 0)
 
 
 class _Block:
@@ -215,6 +254,27 @@ def _in_shard_order(hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.n
     return shards[order].astype(np.int64), (hashes[order] >> np.uint64(64 - KEY_BITS)).view(np.int64), order
 
 
+def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _row_per_run(
+    owner: pa.RecordBatch, name: str, labels: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """For each run of equal ``labels``: the one row of ``owner``, the label as ``name``, and its keys and counts."""
+    starts = np.flatnonzero(np.diff(labels, prepend=-1))
+    runs = [(keys[start:stop], counts[start:stop]) for start, stop in pairwise([*starts, len(labels)])]
+    repeated = {own: pa.repeat(owner[own][0], len(runs)) for own in owner.column_names}
+    return pa.record_batch({**repeated, name: labels[starts], **_packed_columns(runs)})
+
+
+def _packed_columns(rows: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, pa.Array]:
+    return {
+        "keys": pa.array([_pack_ascending(keys) for keys, _ in rows], pa.binary()),
+        "counts": pa.array([_pack(counts) for _, counts in rows], pa.binary()),
+    }
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress integers with their bytes grouped by significance, so that unused high bytes cost nothing."""
     return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)

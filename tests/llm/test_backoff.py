@@ -6,11 +6,13 @@ from collections import Counter
 
 import pytest
 
-from hushmark.llm import queries, queries_sql
+from hushmark.llm import backoff, queries, queries_sql
 from hushmark.llm.backoff import StupidBackoff, score_documents
 from tests.llm.support import assert_matches_sql, documents, odd_texts, prose, rows_of, with_clashes
 from tests.support import assert_same_rows
 
+SALTED = StupidBackoff(block_bytes=3000, max_shards=8)
+
 
 def words_of(text):
     return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
@@ -43,7 +45,7 @@ def test_a_score_worked_by_hand(spark):
     assert_same_rows(scored, [(0, 5, 2, 1, total, 10 ** (-total / 5))])
 
 
-@pytest.mark.parametrize("settings", [StupidBackoff(1), StupidBackoff(5, 0.3, block_bytes=3000)])
+@pytest.mark.parametrize("settings", [StupidBackoff(1), StupidBackoff(5, 0.3, block_bytes=3000), SALTED])
 def test_each_row_is_scored_under_all_other_rows_whatever_the_blocks(spark, settings):
     texts = [*odd_texts(40), *(prose(80, seed, 1) for seed in range(60)), prose(30_000, 1, 2)]
     rows = [*enumerate(texts), (50, texts[50]), (None, texts[51]), (None, None)]
@@ -57,6 +59,19 @@ def test_each_row_is_scored_under_all_other_rows_whatever_the_blocks(spark, sett
     assert_same_rows(scored.select("doc_id", "log10_score"), [(doc_id, expected(text)) for doc_id, text in rows])
 
 
+def test_salting_splits_a_word_that_every_block_has_and_changes_no_score(spark, monkeypatch):
+    texts, training = ([f"the {prose(400, seed)}" for seed in seeds] for seeds in (range(20), range(10, 100)))
+    exploded, explode = [], backoff._exploded_ngrams
+    monkeypatch.setattr(backoff, "_exploded_ngrams", lambda *given: exploded.append(explode(*given)) or exploded[-1])
+    scored = score_documents(documents(spark, [*texts, None]), documents(spark, training), SALTED)
+    counts = ngram_counts(training, SALTED.order)
+    expected = [log10_score(text, counts.__getitem__, SALTED) for text in [*texts, None]]
+    assert_same_rows(scored.select("doc_id", "log10_score"), list(enumerate(expected)))
+
+    rows = exploded[-1].select("block", "shard", "salt").collect()
+    assert max(Counter((row.shard, row.salt) for row in rows).values()) < len({row.block for row in rows}) / 3
+
+
 def test_corpora_without_words(spark):
     blank, one = documents(spark, [None, "?"]), documents(spark, ["word"])
     assert_same_rows(score_documents(blank, one), [(0, 0, 0, 0, 0.0, None), (1, 0, 0, 0, 0.0, None)])
