@@ -26,7 +26,7 @@ CONTROL_STRINGS = (TURN_START, TURN_END, "<|", "<unk>", "[INST]", "[/INST]")
 
 RECORDS = """conv_id BIGINT, block BIGINT, piece INT, formatted STRING, loss_spans ARRAY<STRUCT<start: INT, end: INT>>,
     attachments ARRAY<STRUCT<type: STRING, uri: STRING, start: INT, end: INT, n_tokens: BIGINT>>,
-    attachment_tokens BIGINT"""
+    attachment_tokens BIGINT, is_whole BOOLEAN"""
 DIGESTS = """conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING,
     formatted_chars BIGINT, n_attachments BIGINT, attachment_tokens BIGINT"""
 
@@ -79,14 +79,18 @@ def format_conversations(turns: DataFrame, settings: ChatFormat = ChatFormat())
     without a ``conv_id`` are one conversation. Offsets count code points of ``formatted``, ends excluded. The loss
     mask covers the text of ``loss_roles`` and no marker or placeholder.
 
-    A conversation is normally one record. A long one continues in further records, in order of ``block`` and
-    ``piece``: every ``block_turns`` turn numbers go to a task of their own, and a record ends with the turn that
-    takes it past ``piece_chars``. Each record numbers its attachments from one.
+    A conversation whose turns are numbered from 0 to below ``block_turns`` is normally one record, which ``is_whole``.
+    A long one continues in further records, in order of ``block`` and ``piece``: every ``block_turns`` turn numbers go
+    to a task of their own, and a record ends with the turn that takes it past ``piece_chars``. Each record numbers its
+    attachments from one.
     """
     schema, turn = arrow_schema(RECORDS), F.col("turn").cast("long")
     block = F.coalesce(F.floor(turn / settings.block_turns), F.lit(2**63 - 1))
     rows = turns.select(F.col("conv_id").cast("long"), block, turn, whole_text("role"), "parts")
     rows = rows.toDF("conv_id", "block", "turn", "role", "parts")
+    # A conversation with turns in other blocks says so in block 0, by a row that has no role.
+    notices = rows.where("block != 0").select("conv_id", F.lit(0).alias("block")).distinct()
+    rows = rows.unionByName(notices, allowMissingColumns=True)
     ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns)
     return ordered.mapInArrow(lambda batches: _batches(_records(_rows(batches), settings), schema), RECORDS)
 
@@ -95,10 +99,12 @@ def conversation_digests(records: DataFrame) -> DataFrame:
     """Read formatted records back into one row of ``DIGESTS`` per conversation, to audit an export against its source.
 
     ``turns_sha256`` covers role, newline, content and newline of each turn, and ``loss_sha256`` the unescaped text
-    under the loss mask. A digest is sequential, so a conversation's records stream through it one at a time.
+    under the loss mask. A record that ``is_whole`` is read where it lies. A digest is sequential, so the records of
+    a split conversation are shuffled together and stream through it one at a time.
     """
     schema = arrow_schema(DIGESTS)
-    ordered = records.repartition("conv_id").sortWithinPartitions("conv_id", "block", "piece")
+    split = records.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "block", "piece")
+    ordered = records.where("is_whole").union(split)
     return ordered.mapInArrow(lambda batches: _batches(_digests(_rows(batches)), schema), DIGESTS)
 
 
@@ -165,13 +171,18 @@ def _units(measure: float | None, unit: int = 1) -> int:
 
 def _records(turns: Iterable[dict], settings: ChatFormat) -> Iterator[dict]:
     for (conv_id, block), block_turns in groupby(turns, itemgetter("conv_id", "block")):
-        piece, record = 0, _Flattener(settings)
+        place = {"conv_id": conv_id, "block": block}
+        piece, record, is_whole = 0, _Flattener(settings), block == 0
         for turn in block_turns:
+            if turn["role"] is None:
+                is_whole = False
+                continue
             if record.length > settings.piece_chars:
-                yield {"conv_id": conv_id, "block": block, "piece": piece, **record.result()}
-                piece, record = piece + 1, _Flattener(settings)
+                yield {**place, "piece": piece, "is_whole": False, **record.result()}
+                piece, record, is_whole = piece + 1, _Flattener(settings), False
             record.visit_turn(turn["role"], turn["parts"] or [])
-        yield {"conv_id": conv_id, "block": block, "piece": piece, **record.result()}
+        if record.length:
+            yield {**place, "piece": piece, "is_whole": is_whole, **record.result()}
 
 
 def _digests(records: Iterable[dict]) -> Iterator[dict]:

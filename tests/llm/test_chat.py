@@ -74,3 +74,13 @@ def test_a_long_conversation_is_split_into_records_without_loss(spark):
     read = [turn for record in records for turn in read_turns(record.formatted)]
     assert read == [(role, content or "") for role, content in zip(roles, contents)]
     assert_same_rows(conversation_digests(split), conversation_digests(format_conversations(turns)))
+
+
+def test_only_a_conversations_single_record_is_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 1, 4], 3: [-1, 0], 4: [0, None], 5: [4, 8], 6: [0, 1, 2, 3], None: [1, 9]}
+    rows = [(conv_id, turn, "user", [text("hello")]) for conv_id, own in numbers.items() for turn in own]
+    records = format_conversations(small_table(spark, rows, TURNS), ChatFormat(block_turns=4, piece_chars=30))
+    assert [record.conv_id for record in records.where("is_whole").collect()] == [1]
+    assert records.where("formatted = ''").isEmpty()
+    expected = [(conv_id, len(own)) for conv_id, own in numbers.items()]
+    assert_same_rows(conversation_digests(records).select("conv_id", "n_turns"), expected)
