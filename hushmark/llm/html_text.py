@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from hushmark.llm.batches import whole_text, with_computed
+from hushmark.llm.html_style import Cascade
 from hushmark.llm.html_tree import BLOCKS, CELLS, HEADINGS, Element, Page, tags, unescape
 
 CELL_GAP = " | "
@@ -23,11 +24,10 @@ _PREFORMATTED = tags("pre listing textarea xmp")
 _SET_APART = HEADINGS | _LISTS | _PREFORMATTED | tags("p blockquote dl figure hr table")
 _ON_OWN_LINES = BLOCKS | CELLS | _PREFORMATTED | tags("caption option tr")
 _INDENTS = {"blockquote": "  ", "dd": "  "}
+_KEEPS_WHITE_SPACE = ("pre", "pre-wrap", "break-spaces")
 _SHOWS_VALUE = tags("text search email url tel number button submit reset")
 
 _COLLAPSIBLE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility)\s*+:\s*+([a-z-]+)")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -35,11 +35,13 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Add ``text``: all that a reader of each page would see, navigation and footers included. Nothing is shuffled.
 
     Paragraphs, headings, lists and tables are set apart by a blank line, and other blocks by a line break. List items
-    get bullets or numbers and nest by indentation, table cells line up in columns, and ``pre`` keeps its white space.
+    get bullets or numbers and nest by indentation, and table cells line up in columns. White space is kept in ``pre``
+    and in blocks whose ``white-space`` style says so.
 
     Left out are scripts, styles, titles, comments, fallback content, closed ``details`` and ``dialog`` elements, and
-    whatever is hidden by the ``hidden`` attribute or by ``display`` or ``visibility``, set inline or by a plain tag,
-    class or id rule of the page. Null or empty HTML gives the empty text; broken HTML is repaired, never refused.
+    whatever is hidden by the ``hidden`` attribute or by ``display`` or ``visibility``, set inline or by the page's own
+    rules over tags, classes, ids and their nesting. The body itself is always shown, since pages hide it only until a
+    script has run. Null or empty HTML gives the empty text; broken HTML is repaired, never refused.
     """
     return with_computed(pages, "text STRING", lambda html: [list(map(render, html.to_pylist()))], whole_text(html_col))
 
@@ -88,9 +90,7 @@ class _Layout:
     """Turns elements into lines under one page's style rules."""
 
     def __init__(self, style_sheets: list[str]) -> None:
-        self.rules: dict[str, dict[str, str]] = {}
-        for selector, declarations in _plain_rules(style_sheets):
-            self.rules.setdefault(selector, {}).update(declarations)
+        self.cascade = Cascade(style_sheets)
 
     def lines(self, nodes: Iterable[Element | str], flow: _Flow) -> list[str]:
         """Lay ``nodes`` out in a box of their own, without blank lines at its ends."""
@@ -100,35 +100,32 @@ class _Layout:
         filled = [number for number, line in enumerate(flow.lines) if line]
         return flow.lines[filled[0] : filled[-1] + 1] if filled else []
 
-    def _style(self, element: Element, inherited: bool) -> tuple[str, bool]:
-        """An element's ``display``, and whether its text is visible."""
+    def _style(self, element: Element, inherited: bool) -> tuple[str, bool, bool]:
+        """An element's ``display``, whether its text is visible, and whether its style keeps white space."""
         tag, attributes = element.tag, element.attributes
         if tag in _NEVER_SHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
-            return "none", False
-        style = {"display": "block" if tag in _ON_OWN_LINES else "inline"}
-        if self.rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-                style.update(self.rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
+            return "none", False, False
+        style = self.cascade.style(element)
+        display = style.get("display", "block" if tag in _ON_OWN_LINES else "inline")
         visibility = style.get("visibility")
-        return style["display"], visibility == "visible" or (inherited and visibility not in ("hidden", "collapse"))
+        visible = visibility == "visible" or (inherited and visibility not in ("hidden", "collapse"))
+        return display, visible, style.get("white-space") in _KEEPS_WHITE_SPACE
 
     def _place(self, node: Element | str, flow: _Flow) -> None:
         if isinstance(node, str):
             flow.write(node)
             return
-        inherited = flow.visible
-        display, flow.visible = self._style(node, inherited)
+        inherited = flow.visible, flow.preformatted
+        display, flow.visible, keeps_white_space = self._style(node, flow.visible)
         if display.startswith("inline") or display == "contents":
             self._fill(node, flow)
         elif display != "none":
             set_apart = node.tag in _SET_APART and not (node.tag in _LISTS and flow.in_list)
             flow.end_line(then_blank=set_apart)
+            flow.preformatted |= keeps_white_space
             self._fill(node, flow)
             flow.end_line(then_blank=set_apart)
-        flow.visible = inherited
+        flow.visible, flow.preformatted = inherited
 
     def _fill(self, element: Element, flow: _Flow) -> None:
         tag, attributes, children = element.tag, element.attributes, element.children
@@ -174,7 +171,7 @@ class _Layout:
             if isinstance(node, str) or node.tag in ("caption", "table") or node.tag in _SET_APART:
                 self._place(node, above)
                 continue
-            display, above.visible = self._style(node, inherited)
+            display, above.visible, _ = self._style(node, inherited)
             if display != "none" and node.tag in CELLS:
                 rows[-1].append((node, self.lines(node.children, _Flow(above))))
             elif display != "none":
@@ -184,19 +181,6 @@ class _Layout:
             above.visible = inherited
 
 
-def _plain_rules(style_sheets: list[str]) -> Iterator[tuple[str, dict[str, str]]]:
-    """Each selector with the ``display`` and ``visibility`` it sets, except inside ``@media`` and the like."""
-    for sheet in style_sheets:
-        parts, open_blocks = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet)), []
-        for text, brace in zip(parts[::2], parts[1::2]):
-            if brace == "{":
-                open_blocks.append(text.rpartition(";")[2])
-            elif open_blocks:
-                selectors, declarations = open_blocks.pop(), dict(_DECLARATION.findall(text.lower()))
-                if declarations and not open_blocks:
-                    yield from ((selector.strip(), declarations) for selector in selectors.split(","))
-
-
 def _children(element: Element, tag: str) -> list[Element]:
     return [child for child in element.children if not isinstance(child, str) and child.tag == tag]
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape as _unescape
 
 # Elements nested deeper than this become siblings, much as in a browser. Their text is kept.
@@ -65,21 +66,38 @@ def unescape(text: str) -> str:
     return _unescape(_LONG_NUMBER.sub(r"&#0\1", text)) if "&" in text else text
 
 
+def _attributes(source: str) -> dict[str, str]:
+    found = reversed(_ATTRIBUTE.findall(source)) if source else ()
+    return {name.lower(): "".join(value) for name, *value in found}
+
+
 class Element:
-    """A node whose children are elements and pieces of text."""
+    """A node whose children are elements and pieces of text. A new one becomes the last child of its parent."""
 
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "children", "_above")
 
-    def __init__(self, tag: str, attributes: dict[str, str]) -> None:
+    def __init__(self, tag: str, attributes: dict[str, str], parent: Element | None = None) -> None:
         self.tag, self.attributes = tag, attributes
         self.children: list[Element | str] = []
+        # A link to the parent itself would make every tree a cycle, which only the garbage collector can free.
+        self._above = parent and (parent.tag, parent.attributes, parent._above)
+        if parent:
+            parent.children.append(self)
+
+    def ancestors(self) -> Iterator[tuple[str, dict[str, str]]]:
+        """The tag and attributes of each element around this one, innermost first."""
+        above = self._above
+        while above:
+            tag, attributes, above = above
+            yield tag, attributes
 
 
 class Page:
     """The tree of one page under ``root``, and the text of its style sheets."""
 
     def __init__(self, html: str) -> None:
-        self.root = Element("body", {})
+        outermost: dict[str, dict[str, str]] = {"html": {}, "body": {}}
+        self.root = Element("body", outermost["body"], Element("html", outermost["html"]))
         self.style_sheets: list[str] = []
         self._open = [self.root]
         self._n_open: Counter[str] = Counter()
@@ -88,10 +106,12 @@ class Page:
         while markup := _MARKUP.search(html, position):
             self._add_text(unescape(html[position : markup.start()]))
             is_end, tag, position = markup[1], (markup[2] or "").lower(), markup.end()
-            # What belongs in the head is invisible wherever it stands, so these three need no nodes.
-            if tag in ("", "html", "head", "body"):
+            # What belongs in the head is invisible wherever it stands, so the head needs no node.
+            if tag in ("", "head"):
                 continue
-            if is_end:
+            if tag in outermost:
+                outermost[tag].update(_attributes(markup[3]))
+            elif is_end:
                 self._end(tag)
             else:
                 self._start(tag, markup[3])
@@ -121,9 +141,7 @@ class Page:
             self._start("tr")
         if len(self._open) > MAX_DEPTH:
             self._n_open[self._open.pop().tag] -= 1
-        found = reversed(_ATTRIBUTE.findall(source)) if source else ()
-        element = Element(tag, {name.lower(): "".join(value) for name, *value in found})
-        self._open[-1].children.append(element)
+        element = Element(tag, _attributes(source), self._open[-1])
         closes_itself = source.endswith("/") and any(tag == name or self._n_open[name] for name in _FOREIGN)
         if tag not in _VOID and not closes_itself:
             self._open.append(element)
@@ -132,7 +150,7 @@ class Page:
     def _end(self, tag: str) -> None:
         scope = _TABLE_SCOPE if tag == "table" or tag in _TABLE_PARTS else _LIST_SCOPE if tag == "li" else _SCOPE
         if not self._close(HEADINGS if tag in HEADINGS else {tag}, scope) and tag in ("p", "br"):
-            self._open[-1].children.append(Element(tag, {}))
+            Element(tag, {}, self._open[-1])
 
     def _close(self, names: frozenset[str] | set[str], scope: frozenset[str]) -> bool:
         depth = self._depth_of(names, scope)

@@ -41,6 +41,8 @@ PAGES = {
         "stray\n  | b\na | c | d"
     ),
     "<td>outside</td> <svg><title/>a</svg></nothing>b<h1>c<h2>d</h1>e": "outside ab\n\nc\n\nd\n\ne",
+    "a  b<div style='white-space: pre-wrap'>c  <b>d</b>\n e</div>f  g": "a b\nc  d\n e\nf g",
+    "<body hidden style=display:none>a": "a",
     "kept<script>never closed": "kept",
     "kept<a href='never closed": "kept",
 }
@@ -51,6 +53,30 @@ def test_rendering(page):
     assert render(page) == PAGES[page]
 
 
+STYLED = "<body class=home><div id=top class='a b'>1<p class=a>2<span style=display:inline>3</span></div><p>4<i>5</i>"
+SHOWN_UNDER = {
+    "p.a {display: none}": "145",
+    "P.a.b, .A {display: none}": "12345",
+    ".a.b {display: none}": "45",
+    "html .home > p i {display: none}": "1234",
+    "body > .a > .a {display: none}": "145",
+    "div > span, .away p {visibility: hidden}": "12345",
+    "#top * {visibility: hidden}": "145",
+    "#top p {display: block} p.a, p {display: none}": "123",
+    ".b {display: block} .a {display: none}": "45",
+    ".a {display: none} .b {display: block}": "145",
+    "span {display: none}": "12345",
+    "span {display: none !important} #top span, span {display: inline}": "1245",
+    "@media screen {i {display: none}} @media (max-width: 9em) {p {display: none}}": "1234",
+    "a:not(b, p, q), p:hover, div + p, > p, p >, i {display: none}": "1234",
+}
+
+
+@pytest.mark.parametrize("sheet", SHOWN_UNDER)
+def test_style_rules_cascade(sheet):
+    assert "".join(render(f"<style>{sheet}</style>{STYLED}").split()) == SHOWN_UNDER[sheet]
+
+
 NAMES = "p div li ul ol table tr td th tbody caption b a h1 pre dd blockquote br span option".split()
 TAGS = [*(f"<{name}>" for name in NAMES), *(f"</{name}>" for name in NAMES), "<td colspan=3>"]
 
