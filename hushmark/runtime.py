@@ -40,6 +40,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def own_session(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that a job may change freely. It has the settings of ``spark``, and ``defaults`` for those unset."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**(defaults or {}), **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder below ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

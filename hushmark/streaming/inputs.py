@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hushmark.runtime import PARTITIONS_SETTING, parallelism, scratch_folder
+from hushmark.runtime import PARTITIONS_SETTING, own_session, parallelism, scratch_folder
 from hushmark.sources import files
 
 _REPLAY_FILE_BYTES = 8 * 2**20
@@ -22,12 +22,7 @@ _STATE_ON_DISK = {
 
 def stateful_session(spark: SparkSession) -> SparkSession:
     """A separate session with the same settings that, unless they say otherwise, keeps stream state in RocksDB."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in {**_STATE_ON_DISK, PARTITIONS_SETTING: str(parallelism(spark)), **spark.conf.getAll}.items():
-        if inherited.get(key) != value:
-            session.conf.set(key, value)
-    return session
+    return own_session(spark, {**_STATE_ON_DISK, PARTITIONS_SETTING: str(parallelism(spark))})
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
