@@ -4,7 +4,8 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``l
 last return the columns they were given, whatever those are called. Null text is empty text, and an empty table gives
 an empty table. Repeated rows are judged alike until near-duplicate removal keeps one of them.
 
-The stages make Arrow batches small in a session that has not chosen their size. That changes no result.
+The stages make Arrow batches small in a session that has not chosen their size. That changes no result, and
+``run`` does it in a session of its own.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from hushmark.llm import queries
 from hushmark.llm.decontamination import decontaminate
 from hushmark.llm.pieces import encode_pieces
 from hushmark.llm.simhash import drop_near_duplicates
-from hushmark.runtime import scratch_folder
+from hushmark.runtime import own_session, scratch_folder
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
@@ -64,12 +65,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
-    docs = queries.table(spark, sf_dir, "documents", spread_by="doc_id")
+    session = own_session(spark)
+    docs = queries.table(session, sf_dir, "documents", spread_by="doc_id")
     for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
-    return docs
+        folder = scratch_folder(session, name)
+        stage(session, docs, sf_dir).write.parquet(folder)
+        docs = session.read.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:
