@@ -38,7 +38,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 
 def test_a_whole_run_over_odd_tables(spark, odd_corpus):
-    result = corpus_pipeline.run(spark, odd_corpus)
+    session = spark.newSession()
+    settings = session.conf.getAll
+    result = corpus_pipeline.run(session, odd_corpus)
+    assert session.conf.getAll == settings and result.sparkSession is session
     assert result.columns == ["doc_id", "n_tokens", "token_ids", "round_trips"]
     assert 55 < result.count() == result.select("doc_id").distinct().count()
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in result.inputFiles())
