@@ -19,21 +19,28 @@ SPACE_MARK = "▁"
 LATTICE_BYTES = 2**18
 # No UTF-8 text has this byte, so no piece reaches across it.
 _BARRIER = b"\xff"
+# In a unigram model, a character that is no piece scores this much less than the least likely piece.
+_UNKNOWN_PENALTY = 10
 
 
 @lru_cache(maxsize=4)
 def load_piece_model(path: str) -> PieceModel:
-    """Read a unigram or BPE model with byte fallback."""
+    """Read a unigram or BPE model. A BPE model with user-defined symbols that no merges spell is refused."""
     processor = sentencepiece.SentencePieceProcessor(model_file=path)
-    if not processor.is_byte(processor.piece_to_id("<0x00>")):
-        raise ArtifactError(f"{path} has no byte fallback, so it could not encode every text.")
-    return PieceModel(processor)
+    model = PieceModel(processor)
+    if rules := model.lattice.rules:
+        for id_ in np.flatnonzero(~rules.reachable).tolist():
+            if id_ in processor.encode(symbol := processor.id_to_piece(id_)):
+                raise ArtifactError(f"{path} has user-defined symbols that bypass its merges, such as {symbol!r}.")
+    return model
 
 
 class PieceModel:
     """Only normalisation is left to the sentencepiece library. Texts are UTF-8 here, with the space mark as a space.
 
     A unigram model's path scores are its log probabilities. For a BPE model the merge rules leave exactly one path.
+    A character that is no piece is spelled in bytes. A model without byte fallback borrows 256 ids past its vocabulary
+    for that, until ``merge_unknown`` replaces them.
     """
 
     def __init__(self, processor: sentencepiece.SentencePieceProcessor) -> None:
@@ -42,12 +49,19 @@ class PieceModel:
         special = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
         names = [processor.id_to_piece(id_).replace(SPACE_MARK, " ") for id_ in ids]
         names = ["" if any(test(id_) for test in special) else name for id_, name in enumerate(names)]
-        pieces, scores = [name.encode() for name in names], np.array([processor.get_score(id_) for id_ in ids])
+        scores = np.array([processor.get_score(id_) for id_ in ids])
         byte_pieces = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        self.has_byte_fallback = processor.is_byte(byte_pieces[0])
+        if not self.has_byte_fallback:
+            byte_pieces = [len(ids) + byte for byte in range(256)]
+            names, scores = names + [""] * 256, np.pad(scores, (0, 256))
+        pieces = [name.encode() for name in names]
         if _is_unigram(processor):
+            first_bytes = [id_ for byte, id_ in enumerate(byte_pieces) if byte & 0xC0 != 0x80]
+            scores[first_bytes] = min(score for name, score in zip(names, scores) if name) - _UNKNOWN_PENALTY
             self.lattice = Lattice(pieces, scores, None, byte_pieces)
         else:
-            self.lattice = Lattice(pieces, np.zeros(len(ids)), _merge_rules(names, scores), byte_pieces)
+            self.lattice = Lattice(pieces, np.zeros(len(pieces)), _merge_rules(names, scores), byte_pieces)
         self.longest_piece = max(map(len, pieces))
         self.joinable = np.zeros(2**16, bool)
         self.joinable[[256 * first + second for piece in pieces for first, second in pairwise(piece)]] = True
@@ -55,9 +69,10 @@ class PieceModel:
 
         surfaces = dict(enumerate(pieces)) | {id_: bytes([byte]) for byte, id_ in enumerate(byte_pieces)}
         surfaces[processor.unk_id()] = processor.decode([processor.unk_id()]).encode()
-        self.surfaces = pa.array(surfaces.values(), pa.large_binary())
-        adds_space = processor.normalize("a").startswith(SPACE_MARK)
-        self.drops_space = np.array([adds_space and name.startswith(" ") for name in names])
+        self.surfaces = pa.array([surfaces[id_] for id_ in ids], pa.large_binary())
+        self.squeezes_spaces = processor.normalize("a  a") == processor.normalize("a a")
+        trims = self.squeezes_spaces or processor.normalize("a").startswith(SPACE_MARK)
+        self.drops_space = np.array([trims and name.startswith(" ") for name in names])
 
     def normalize(self, texts: pa.Array) -> list[bytes]:
         """Apply the model's own normalisation, which usually puts a space in front."""
@@ -75,14 +90,29 @@ class PieceModel:
         first_stretches = np.searchsorted(stretches.offsets, normalized.offsets)
         return pa.ListArray.from_arrays(in_order.offsets.take(first_stretches), in_order.values)
 
+    def merge_unknown(self, id_lists: pa.ListArray) -> pa.ListArray:
+        """In the paths of whole texts, replace each run of borrowed ids with one id for the unknown."""
+        if self.has_byte_fallback:
+            return id_lists
+        ids, offsets = id_lists.flatten().to_numpy(), offsets_of(id_lists.value_lengths().to_numpy())
+        borrowed = ids >= len(self.surfaces)
+        repeats = np.setdiff1d(np.flatnonzero(borrowed[1:] & borrowed[:-1]) + 1, offsets)
+        merged = np.delete(np.where(borrowed, self.processor.unk_id(), ids), repeats)
+        return pa.ListArray.from_arrays((offsets - np.searchsorted(repeats, offsets)).astype(np.int32), merged)
+
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        """The bytes that each list of ids stands for."""
+        """The bytes that each list of ids stands for.
+
+        The first piece loses its space. If the model squeezes spaces, so does every piece until one leaves some text.
+        """
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids < 0) | (ids >= len(self.surfaces)), self.processor.unk_id(), ids)
         written = Texts.of(self.surfaces.take(ids))
-        offsets = written.offsets[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())]
-        first_bytes = offsets[:-1][np.diff(offsets) > 0]
-        added = first_bytes[self.drops_space[ids[np.searchsorted(written.offsets, first_bytes, "right") - 1]]]
+        firsts = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+        so_far = written.offsets - offsets_of(self.drops_space[ids]) if self.squeezes_spaces else written.offsets
+        runs = offsets_of(np.minimum(np.searchsorted(so_far, so_far[firsts[:-1]], "right"), firsts[1:]) - firsts[:-1])
+        leading = np.arange(runs[-1]) + (firsts - runs)[owners_of(runs)]
+        offsets, added = written.offsets[firsts], written.offsets[leading[self.drops_space[ids[leading]]]]
         return Texts(np.delete(written.data, added), offsets - np.searchsorted(added, offsets)).to_arrow()
 
     def transfer_matrices(self, befores: list[bytes], bodies: list[bytes], afters: list[bytes]) -> list[list[tuple]]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hushmark.llm.batches import column, share, slices, with_computed
 from hushmark.llm.long_texts import per_original_row, row_digest, split_by_size
-from hushmark.llm.piece_model import load_piece_model
+from hushmark.llm.piece_model import PieceModel, load_piece_model
 from hushmark.llm.texts import Texts
 from hushmark.runtime import materialize
 
@@ -48,6 +48,7 @@ def encode_pieces(
     of ``chunk_bytes``, and only those are shuffled. Neither size changes the result.
 
     Each text's ids are decoded again on the spot, and ``round_trips`` tells whether that gave the text back exactly.
+    A model without byte fallback gives one unknown id for a run of characters it lacks, and those do not come back.
     """
     model = load_piece_model(model_path)
     if chunk_bytes < 2 * model.longest_piece + 8:
@@ -55,12 +56,12 @@ def encode_pieces(
     shared = share(docs.sparkSession, model)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids = shared.value.encode(Texts.of(shared.value.normalize(texts)))
+        ids = shared.value.merge_unknown(shared.value.encode(Texts.of(shared.value.normalize(texts))))
         return [ids, pc.equal(shared.value.decode(ids), texts.cast(pa.large_binary()))]
 
     ordinary, giants = split_by_size(docs, keys, text_col, giant_bytes)
     encoded = with_computed(ordinary, f"{_IDS}, round_trips BOOLEAN", encode, F.col("text"), slice_bytes=_ENCODE_BYTES)
-    encoded = encoded.drop("text").unionByName(_encode_giants(giants, shared, chunk_bytes, model.longest_piece))
+    encoded = encoded.drop("text").unionByName(_encode_giants(giants, model, shared, chunk_bytes))
     results = {"n_tokens": F.size("token_ids").cast("long"), "token_ids": "token_ids", "round_trips": "round_trips"}
     columns = {key: F.col("key")[key] for key in keys} | results
     return encoded.select(*columns.values()).toDF(*columns)
@@ -100,20 +101,20 @@ def border_states(matrices: list[Matrix]) -> list[int]:
     return states + outer[len(pairs) :]
 
 
-def _encode_giants(giants: DataFrame, model: Broadcast, chunk_bytes: int, longest_piece: int) -> DataFrame:
+def _encode_giants(giants: DataFrame, model: PieceModel, shared: Broadcast, chunk_bytes: int) -> DataFrame:
     schema = giants.drop("text").schema.add("number", "integer")
     schema.add("before", "binary").add("body", "binary").add("after", "binary")
-    chunks = giants.mapInArrow(partial(_cut_into_chunks, model=model, chunk_bytes=chunk_bytes), schema)
+    chunks = giants.mapInArrow(partial(_cut_into_chunks, model=shared, chunk_bytes=chunk_bytes), schema)
     # Repeated rows give equal chunks, which collapse before the shuffle that spreads the chunks.
     payload = [F.first(name).alias(name) for name in ("key", "before", "body", "after")]
     chunks = materialize(chunks.groupBy("row", "number").agg(F.count("*").alias("n_copies"), *payload))
 
     def transfer(bodies: pa.Array, befores: pa.Array, afters: pa.Array) -> list:
-        return [model.value.transfer_matrices(befores.to_pylist(), bodies.to_pylist(), afters.to_pylist())]
+        return [shared.value.transfer_matrices(befores.to_pylist(), bodies.to_pylist(), afters.to_pylist())]
 
     def scan(documents: pa.Array) -> list:
         states = (border_states([_matrix(cells.as_py()) for cells in document.values]) for document in documents)
-        return [[list(pairwise(state % longest_piece for state in own)) for own in states]]
+        return [[list(pairwise(state % model.longest_piece for state in own)) for own in states]]
 
     matrices = with_computed(chunks, _MATRIX, transfer, *map(F.col, ("body", "before", "after")), slice_bytes=2**18)
     in_order = F.sort_array(F.collect_list(F.struct("number", "matrix")))["matrix"]
@@ -124,10 +125,12 @@ def _encode_giants(giants: DataFrame, model: Broadcast, chunk_bytes: int, longes
     skip, overhang = F.col("border.skip"), F.col("border.overhang")
     own_text = F.substring(F.concat("body", "after"), skip + 1, F.length("body") - skip + overhang)
     settled = chunks.join(borders.hint("merge"), ["row", "number"])
-    traced = with_computed(settled, _IDS, lambda texts: [model.value.encode(Texts.of(texts))], own_text)
+    traced = with_computed(settled, _IDS, lambda texts: [shared.value.encode(Texts.of(texts))], own_text)
     token_ids = F.flatten(F.sort_array(F.collect_list(F.struct("number", "token_ids")))["token_ids"])
     whole = per_original_row(traced, token_ids.alias("token_ids"))
-    decoded = with_computed(whole, "text BINARY", lambda ids: [model.value.decode(ids)], F.col("token_ids"))
+    if not model.has_byte_fallback:
+        whole = with_computed(whole, _IDS, lambda ids: [shared.value.merge_unknown(ids)], F.col("token_ids"))
+    decoded = with_computed(whole, "text BINARY", lambda ids: [shared.value.decode(ids)], F.col("token_ids"))
     return decoded.select("key", "token_ids", (row_digest() == F.col("row")).alias("round_trips"))
 
 

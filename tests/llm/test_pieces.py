@@ -25,16 +25,16 @@ def library(model):
     return sentencepiece.SentencePieceProcessor(model_file=model)
 
 
-def write_unigram_model(path, scores, byte_fallback=True):
+def write_model(path, scores, byte_fallback=True, bpe=False, user_defined=()):
     """A model file with made-up pieces, in protocol buffer wire format."""
 
     def message(tag, body):
         return bytes([tag, len(body)]) + body
 
     pieces = [("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback))]
-    pieces += [(name, score, 1) for name, score in scores.items()]
+    pieces += [(name, score, 1) for name, score in scores.items()] + [(name, 0, 4) for name in user_defined]
     fields = (message(10, name.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for name, score, kind in pieces)
-    trainer = message(18, b"\x18\x01\x98\x02" + bytes([byte_fallback]))
+    trainer = message(18, b"\x18%c\x98\x02%c" % (2 if bpe else 1, byte_fallback))
     path.write_bytes(b"".join(message(10, piece) for piece in fields) + trainer)
     return str(path)
 
@@ -61,7 +61,7 @@ def test_a_unigram_model_gets_its_most_likely_path(spark, tmp_path, giant_bytes)
     chance = random.Random(2)
     names = ["".join(letters) for size in range(1, 5) for letters in itertools.product("ab", repeat=size)]
     scores = {name: -chance.randrange(256, 2048) / 256 for name in (*names, "▁", "▁a", "b▁b")}
-    path = write_unigram_model(tmp_path / "unigram.model", scores)
+    path = write_model(tmp_path / "unigram.model", scores)
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = ["".join(chance.choices("ab é", [200, 200, 2, 1], k=size)) for size in range(0, 900, 30)]
     found = by_id(encode_pieces(documents(spark, texts), path, giant_bytes=giant_bytes, chunk_bytes=16), "token_ids")
@@ -70,9 +70,28 @@ def test_a_unigram_model_gets_its_most_likely_path(spark, tmp_path, giant_bytes)
         assert sum(map(library.get_score, ids)) == sum(map(library.get_score, best))
 
 
-def test_a_model_without_byte_fallback_is_refused(spark, tmp_path):
-    with pytest.raises(ArtifactError, match="byte fallback"):
-        encode_pieces(documents(spark, []), write_unigram_model(tmp_path / "m.model", {"a": -1}, byte_fallback=False))
+@pytest.mark.parametrize("bpe", [False, True])
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_id_even_across_chunks(spark, tmp_path, bpe):
+    scores = {"ab": -1.5, "▁a": -2.25, "▁ab": -2.5, "a": -3, "b": -4, "▁": -5}
+    path = write_model(tmp_path / "plain.model", scores, byte_fallback=False, bpe=bpe)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["é", "é", "ab ab", "中" * 200, "a😀😀b x", *(text or "" for text in odd_texts(60))]
+    encoded = decode_pieces(encode_pieces(documents(spark, texts), path, giant_bytes=40, chunk_bytes=16), path)
+    ids, decoded = library.encode(texts), library.decode(library.encode(texts))
+    expected = [(at, len(ids[at]), ids[at], decoded[at] == text, decoded[at]) for at, text in enumerate(texts)]
+    assert_same_rows(encoded, expected)
+
+
+def test_a_unigram_model_prefers_an_unlikely_piece_to_spelling_in_bytes(spark, tmp_path):
+    path = write_model(tmp_path / "rare.model", {"▁": -1, "a": -1, "ax": -8})
+    expected = sentencepiece.SentencePieceProcessor(model_file=path).encode(["ax", "xax x"])
+    assert by_id(encode_pieces(documents(spark, ["ax", "xax x"]), path), "token_ids") == expected
+
+
+def test_a_bpe_model_with_symbols_that_bypass_its_merges_is_refused(spark, tmp_path):
+    path = write_model(tmp_path / "symbols.model", {"▁": -1, "a": -2}, bpe=True, user_defined=["<sep>"])
+    with pytest.raises(ArtifactError, match="<sep>"):
+        encode_pieces(documents(spark, []), path)
 
 
 @pytest.mark.parametrize("n_chunks", range(1, 8))
