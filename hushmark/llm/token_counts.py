@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +14,11 @@ from hushmark.llm.long_texts import per_original_row, split_by_size
 from hushmark.llm.texts import Texts
 from hushmark.llm.transducers import load_token_counter
 
+# Letters and digits in every version of Unicode: ASCII, hiragana, katakana, common ideographs and Hangul.
+_SURE_LETTER = "[0-9A-Za-zぁ-んァ-ン一-龥가-힣]"
+# ASCII punctuation, and the commas and stops of East Asian text.
+_PUNCTUATION = r"[\p{Punct}、。，！？]"
+
 
 def count_tokens(
     docs: DataFrame,
@@ -26,10 +32,12 @@ def count_tokens(
     The count is that of the ``tokenizers`` library for a byte-level BPE file, with nothing added, cut or padded. A
     special string inside a text is one token, and a null or empty text has none.
 
-    Long texts are spread over the cluster in parts of about ``part_chars``. A part ends where white space begins;
-    there the transducers are back in their start state, so the parts' counts add up. No other text is shuffled.
+    Long texts are spread over the cluster in parts of about ``part_chars``. A part ends where white space begins or
+    punctuation follows a letter, so unspaced scripts and minified code are spread too. There the transducers are back
+    in their start state, and the parts' counts add up. No other text is shuffled.
     """
-    counter = share(docs.sparkSession, load_token_counter(tokenizer_path))
+    compiled = load_token_counter(tokenizer_path)
+    counter = share(docs.sparkSession, compiled)
 
     def count(texts: pa.Array) -> list:
         return [counter.value.count(Texts.of(texts))]
@@ -39,7 +47,7 @@ def count_tokens(
         return with_computed(sized, "n_tokens BIGINT", count, F.col("text"), slice_bytes=2**21).drop("text")
 
     short, long = split_by_size(docs, keys, text_col, part_chars)
-    part = F.lit(rf"(?s).{{1,{part_chars}}}+.*?(?:(?<!\p{{IsWhite_Space}})(?=[ \n])|\z)")
+    part = F.lit(rf"(?s).{{1,{part_chars}}}+.*?(?:{_word_border(compiled.marker.special_strings)}|\z)")
     parts = long.select("row", "key", F.posexplode(F.regexp_extract_all("text", part, 0)).alias("number", "text"))
     # Repeated rows give equal parts, which collapse before the shuffle that spreads the parts.
     payload = [F.first(name).alias(name) for name in ("key", "text")]
@@ -47,3 +55,10 @@ def count_tokens(
     totals = per_original_row(counted(parts), *(F.sum(name).alias(name) for name in ("n_bytes", "n_tokens")))
     columns = {key: F.col("key")[key] for key in keys} | {name: F.col(name) for name in ("n_bytes", "n_tokens")}
     return counted(short).unionByName(totals.drop("row")).select(*columns.values()).toDF(*columns)
+
+
+def _word_border(special_strings: Sequence[str]) -> str:
+    """A Java pattern for places where a word surely starts, and which cannot lie inside a special string."""
+    pairs = sorted({(ord(first), ord(second)) for string in special_strings for first, second in pairwise(string)})
+    outside = "".join(rf"(?!(?<=\x{{{first:X}}})\x{{{second:X}}})" for first, second in pairs)
+    return rf"(?:(?<!\p{{IsWhite_Space}})(?=[ \n])|(?<={_SURE_LETTER})(?={_PUNCTUATION})){outside}"

@@ -57,6 +57,7 @@ class WordMarker:
     """The split pattern as a transducer whose state is the classes of the last few characters."""
 
     def __init__(self, special_strings: list[str]) -> None:
+        self.special_strings = special_strings
         longest_first = sorted(special_strings, key=len, reverse=True)
         self.special = re.compile(b"|".join(re.escape(string.encode()) for string in longest_first) or b"(?!)")
         self.classes = np.full(0x110000, _UNSEEN, np.uint8)

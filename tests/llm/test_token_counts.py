@@ -1,5 +1,8 @@
 """Token counts against the tokenizers library."""
 
+import json
+from pathlib import Path
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -52,6 +55,17 @@ def test_parts_of_long_texts_add_up(spark, path, count):
     assert by_id(counted, "n_tokens") == list(map(count, texts))
 
 
+def test_parts_end_at_punctuation_but_never_inside_a_special_string(spark, path, tmp_path):
+    config = json.loads(Path(path).read_text(encoding="utf-8"))
+    config["added_tokens"].append({**config["added_tokens"][0], "id": 50257, "content": "[end of.turn]"})
+    extended = tmp_path / "tokenizer.json"
+    extended.write_text(json.dumps(config), encoding="utf-8")
+    library = Tokenizer.from_file(str(extended))
+    texts = ["中文，かな。한글！" * 40, "f(a,b);x=it's+1;" * 40, "a[end of.turn]b<|endoftext|>" * 40]
+    counted = count_tokens(documents(spark, texts), str(extended), part_chars=1)
+    assert by_id(counted, "n_tokens") == [len(library.encode(text, add_special_tokens=False)) for text in texts]
+
+
 def test_null_and_repeated_ids_and_rows_keep_their_own_counts(spark, path, count):
     giant, emoji = prose(200_000, 1), "a😀" * 100_000
     rows = [(1, giant), (1, giant), (1, emoji), (None, giant), (None, None), (2, "a"), (2, "a")]
