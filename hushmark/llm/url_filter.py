@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hushmark.llm.batches import share, whole_text, with_computed
+from hushmark.llm.batches import share, spare_name, whole_text, with_computed
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -63,10 +63,11 @@ def judge_urls(
         rows = zip(urls.to_pylist(), hosts.to_pylist(), paths.to_pylist())
         return zip(*((*judge.value.rule(host, path), *judge.value.terms(url)) for url, host, path in rows))
 
-    url = whole_text(url_col)
+    url = spare_name()
+    pages = pages.withColumn(url, whole_text(url_col))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
     parsed = pages.withColumns({"host": host, "path": F.regexp_extract(url, _HOST_AND_PATH, 2)})
-    found = with_computed(parsed, _FINDINGS, findings, url, F.col("host"), F.col("path"))
+    found = with_computed(parsed, _FINDINGS, findings, F.col(url), F.col("host"), F.col("path")).drop(url)
     weight = F.size("strict_terms") * vocabulary.block_weight + F.size("soft_terms")
     by_terms = F.when(weight >= vocabulary.block_weight, BLOCK).otherwise(ALLOW)
     return found.withColumns({"weight": weight, "verdict": F.coalesce("verdict", by_terms)})

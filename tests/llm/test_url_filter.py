@@ -65,3 +65,9 @@ def test_the_vocabulary_is_the_callers_choice(spark):
     table = pages(spark, ["a-b", "a-b-c", "casino"])
     assert by_id(judge_urls(table, None, UrlVocabulary((), ("a", "B", "c"), 3)), "weight") == [2, 3, 0]
     assert by_id(judge_urls(table, None, UrlVocabulary((), ())), "verdict") == ["allow"] * 3
+
+
+def test_the_urls_may_be_in_a_column_named_like_a_result(spark):
+    table = pages(spark, ["http://casino.example/a"]).withColumnRenamed("url", "path")
+    (row,) = judge_urls(table, url_col="path").collect()
+    assert (row.host, row.path, row.verdict) == ("casino.example", "/a", "block")
