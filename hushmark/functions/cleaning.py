@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hushmark.functions.reuse import built_once
 from hushmark.functions.tokens import TOKEN, WHITESPACE, or_empty
 
 # Emoji code points: the joiner, symbols and dingbats, variation selectors, flags and the pictograph blocks.
@@ -102,10 +103,12 @@ class Cleaning:
     rule: str | None = None
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "skip", tuple(self.skip))
         unknown = sorted(set(self.skip) - set(OPTIONAL_STAGES))
         if unknown:
             raise ValueError(f"Cannot skip {unknown}; the optional stages are {list(OPTIONAL_STAGES)}.")
 
+    @built_once
     def clean(self, text: Column | str) -> Column:
         """The cleaned text: words separated by single spaces, or the empty string."""
         text = or_empty(text)
@@ -126,6 +129,7 @@ def words(cleaned: Column | str) -> Column:
     return F.array_remove(F.split(cleaned, " "), "")
 
 
+@built_once
 def token_forms(text: Column | str, alphabet: str = VIETNAMESE_ALPHABET) -> Column:
     """One entry per token: the token cleaned alone and stripped to ``alphabet``.
 
@@ -134,6 +138,7 @@ def token_forms(text: Column | str, alphabet: str = VIETNAMESE_ALPHABET) -> Colu
     return F.split(_forms_in_place(text, alphabet), " ")
 
 
+@built_once
 def distinct_forms(text: Column | str, alphabet: str = VIETNAMESE_ALPHABET) -> Column:
     """The distinct non-empty forms of all tokens of a text."""
     forms = F.replace(_forms_in_place(text, alphabet), F.lit(FORM_BREAK), F.lit(" "))

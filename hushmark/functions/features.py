@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hushmark.functions.cleaning import Cleaning, words
+from hushmark.functions.reuse import built_once
 
 KINDS = ("char_ngrams", "words")
 
@@ -30,7 +31,8 @@ class Features:
         if not 1 <= self.ngram_min <= self.ngram_max:
             raise ValueError(f"Need 1 <= ngram_min <= ngram_max, got {self.ngram_min} and {self.ngram_max}.")
 
-    def extract(self, cleaned: Column) -> Column:
+    @built_once
+    def extract(self, cleaned: Column | str) -> Column:
         """All feature occurrences of an already cleaned text or word, repeats included.
 
         A word too short for the smallest n-gram, even with its padding, counts once as a whole.
@@ -53,7 +55,7 @@ class Features:
         return cls(**{**settings, "cleaning": cleaning})
 
 
-def _char_ngrams(cleaned: Column, size: int) -> Column:
+def _char_ngrams(cleaned: Column | str, size: int) -> Column:
     """Substrings of ``size`` code points of each word padded with a space on either side."""
     if size == 1:
         return F.regexp_extract_all(F.regexp_replace(cleaned, "([^ ]+) ?", " $1 "), F.lit("(?s)."), 0)
@@ -61,7 +63,7 @@ def _char_ngrams(cleaned: Column, size: int) -> Column:
     return _windows(cleaned, "(?!  ).." if size == 2 else f".{'[^ ]' * (size - 2)}.")
 
 
-def _windows(cleaned: Column, pattern: str) -> Column:
+def _windows(cleaned: Column | str, pattern: str) -> Column:
     """All matches in the padded text, overlapping ones too.
 
     A lookahead is linear in the text, whereas substring() walks a UTF-8 string from its start on every call.

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hushmark.functions.arrays import bind, running_sums
+from hushmark.functions.reuse import built_once
 
 # Unicode white space plus the four ASCII separators. Java's \s covers only six of these 29 characters.
 WHITESPACE = r"\p{IsWhite_Space}\x1C-\x1F"
@@ -19,16 +20,19 @@ MASK = "***"
 _HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
 
 
+@built_once
 def or_empty(text: Column | str) -> Column:
     """Read null text as the empty string."""
     return F.coalesce(text, F.lit(""))
 
 
+@built_once
 def tokens(text: Column | str) -> Column:
     """The maximal runs of non-white-space characters, left to right."""
     return F.regexp_extract_all(or_empty(text), F.lit(TOKEN), 0)
 
 
+@built_once
 def gaps(text: Column | str) -> Column:
     """The white space before each token and after the last one; the first and last may be empty."""
     return F.split(or_empty(text), TOKEN)
@@ -57,7 +61,8 @@ def count_tokens(text: Column | str) -> Column:
     return F.size(tokens(text)).cast("long")
 
 
-def mask_tokens(text: Column | str, hits: Column, mask: str = MASK) -> Column:
+@built_once
+def mask_tokens(text: Column | str, hits: Column | str, mask: str = MASK) -> Column:
     """Replace each token whose entry in the boolean array ``hits`` is true with ``mask``."""
     return _rewrite(or_empty(text), hits, lambda _: F.lit(mask))
 
@@ -71,7 +76,7 @@ def highlight_tokens(text: Column | str, hits: Column, opening: str = "<mark>",
     return _rewrite(escaped, hits, lambda token: F.concat(F.lit(opening), token, F.lit(closing)))
 
 
-def _rewrite(text: Column, hits: Column, replace: Callable[[Column], Column]) -> Column:
+def _rewrite(text: Column, hits: Column | str, replace: Callable[[Column], Column]) -> Column:
     rewritten = F.zip_with(tokens(text), hits, lambda token, hit: F.when(hit, replace(token)).otherwise(token))
     rejoined = F.array_join(F.zip_with(gaps(text), rewritten, lambda gap, token: F.concat(gap, or_empty(token))), "")
     return F.when(F.array_contains(hits, True), rejoined).otherwise(text)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ class Lexicon:
         bucket = F.get(self._buckets, (F.crc32(form.cast("binary")) % self._n_buckets).cast("int"))
         return bucket.contains(F.concat(F.lit(" "), form, F.lit(" ")))
 
-    def has_hit(self, text: Column) -> Column:
+    def has_hit(self, text: Column | str) -> Column:
         """Whether any token of a text is a hit."""
         return F.exists(distinct_forms(text, self.alphabet), self.is_term)
 
@@ -80,14 +81,7 @@ class Lexicon:
 
         Rows that fail ``only_if`` are known to have no hit. They are not looked at, and both arrays are empty.
         """
-
-        def leftmost_term(forms: Column) -> Column:
-            several = F.get(F.filter(F.split(forms, FORM_BREAK), self.is_term), 0)
-            return F.when(forms.contains(FORM_BREAK), several).when(self.is_term(forms), forms)
-
-        terms = F.transform(token_forms("text", self.alphabet), leftmost_term)
-        if only_if is not None:
-            terms = F.when(only_if, terms).otherwise(F.array())
+        terms = self._token_terms if only_if is None else F.when(only_if, self._token_terms).otherwise(F.array())
         matched = rows.withColumn("token_terms", terms)
         derived = {
             "hits": F.transform("token_terms", lambda term: term.isNotNull()),
@@ -97,7 +91,7 @@ class Lexicon:
 
     def censor(self, rows: DataFrame, mask: str = MASK, only_if: Column | None = None) -> DataFrame:
         """``match`` plus ``display``: the text with each hit replaced whole and everything else as it was."""
-        return self.match(rows, only_if).withColumn("display", mask_tokens("text", F.col("hits"), mask))
+        return self.match(rows, only_if).withColumn("display", mask_tokens("text", "hits", mask))
 
     def highlight(self, rows: DataFrame, opening: str = "<mark>", closing: str = "</mark>") -> DataFrame:
         """``match`` plus ``html``: the escaped original text with each hit between the two markers."""
@@ -112,6 +106,14 @@ class Lexicon:
         """Add ``held``: the distinct terms that equal any form of any token, in code point order."""
         return rows.withColumn("held", F.sort_array(F.filter(distinct_forms("text", self.alphabet), self.is_term)))
 
+    @cached_property
+    def _token_terms(self) -> Column:
+        def leftmost_term(forms: Column) -> Column:
+            several = F.get(F.filter(F.split(forms, FORM_BREAK), self.is_term), 0)
+            return F.when(forms.contains(FORM_BREAK), several).when(self.is_term(forms), forms)
+
+        return F.transform(token_forms("text", self.alphabet), leftmost_term)
+
 
 def _read_terms(listed: DataFrame) -> set[str]:
     terms, n_bytes = set(), 0

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.functions.numeric import ratio
+from hushmark.functions.reuse import built_once
 from hushmark.functions.tokens import placed_tokens
 from hushmark.operators.frames import require_columns
 from hushmark.operators.lexicon import PER_TOKEN_COLUMNS, Lexicon
@@ -57,6 +58,7 @@ class Moderator:
         return both.withColumn("flagged", F.col("blocked") | (F.col("n_hits") > 0))
 
 
+@built_once
 def _spans() -> Column:
     hits = F.when(F.col("n_hits") > 0, F.col("hits")).otherwise(F.array_repeat(F.lit(False), F.size("token_scores")))
     return placed_tokens("text", score=F.col("token_scores"), toxic=hits)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hushmark.functions.cleaning import Cleaning
 from hushmark.functions.features import Features
+from hushmark.functions.reuse import built_once
 from hushmark.functions.tokens import or_empty
 
 PIECE = ("piece", "is_cleaned")
@@ -30,6 +31,7 @@ def explode_pieces(rows: DataFrame, columns: Sequence[str], cleaning: Cleaning,
     return prepared.select(*columns, F.explode(F.split("_cuttable", " ")).alias("piece"), "is_cleaned")
 
 
+@built_once
 def cleaned_piece(cleaning: Cleaning) -> Column:
     """The cleaned form of each piece; nothing is cleaned twice."""
     return F.when(F.col("is_cleaned"), F.col("piece")).otherwise(cleaning.clean("piece"))
@@ -42,4 +44,4 @@ def explode_features(rows: DataFrame, features: Features) -> DataFrame:
     """
     others = [name for name in rows.columns if name != "cleaned"]
     by_word = rows.select(*others, F.explode_outer(F.split("cleaned", " ")).alias("_word"))
-    return by_word.select(*others, F.explode_outer(features.extract(F.col("_word"))).alias("ngram"))
+    return by_word.select(*others, F.explode_outer(features.extract("_word")).alias("ngram"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hushmark.functions.cleaning import Cleaning
 from hushmark.functions.features import Features
 from hushmark.functions.numeric import exact_parts
+from hushmark.functions.reuse import built_once
 from hushmark.functions.tokens import or_empty, tokens
 from hushmark.operators.frames import join_back, named, sum_by
 from hushmark.operators.lookup import HASH_ENTRY_BYTES, LookupTable, salt
@@ -20,7 +22,8 @@ from hushmark.runtime import broadcast_budget, fan_out, materialize
 MAX_SHORTCUTS = 500_000
 MAX_SHORTCUT_BYTES = 48
 
-PieceTest = Callable[[Column], Column]
+# A condition on the column of the given name.
+PieceTest = Callable[[str], Column]
 
 
 @dataclass(frozen=True)
@@ -86,35 +89,14 @@ class Weights:
         Given a ``test``, ``may_match`` is false if no piece of the text passes it. Common pieces are tested once for
         all texts, which can spare most texts a costly second look.
         """
-        cleaning, text = self.features.cleaning, or_empty("text")
-        as_whole, nothing = cleaning.reaches_across_spaces(text), F.array().cast("array<string>")
-        cut = {
-            "_row": F.struct(*(name for name in rows.columns if name not in keys)),
-            "_as_whole": as_whole,
-            "_alone": tokens(text) if per_token else F.when(as_whole, nothing).otherwise(F.split(text, " ")),
-            "_words": F.when(as_whole, F.split(cleaning.clean(text), " ")).otherwise(nothing),
-        }
-        cut = rows.select(*keys, *named(cut)).withColumn("_n_alone", F.size("_alone"))
-        # Item 0 has no piece and carries the row; the zip pads the other items with null.
-        pieces = F.concat(F.array(F.lit(None).cast("string")), "_alone", "_words")
-        items = F.posexplode(F.arrays_zip(pieces.alias("piece"), F.array("_row").alias("_row")))
-        is_cleaned = F.col("pos") > F.col("_n_alone")
-        groups = {"_row": F.col("col._row")}
-        if per_token:
-            token_no = F.when((F.col("pos") > 0) & ~is_cleaned, F.col("pos"))
-            groups |= {"_token_no": token_no, "_counts": is_cleaned == F.col("_as_whole")}
-        pieces = cut.select(*keys, "_as_whole", "_n_alone", items)
-        pieces = pieces.select(*keys, *named(groups), "col.piece", is_cleaned.alias("is_cleaned"))
-        sums = sum_by(self._piece_parts(pieces, keys, test), *keys, *groups)
-
-        coarse, fine = F.col("weight"), F.col("_fine_weight")
-        counts = F.col("_counts") if per_token else F.lit(True)
-        scores = {"text_score": _joined(F.sum(F.when(counts, coarse)), F.sum(F.when(counts, fine)))}
-        if test:
-            scores["may_match"] = F.sum("_n_passed") > 0
-        if per_token:
-            of_token = F.when(F.col("_token_no") > 0, F.struct("_token_no", _joined(coarse, fine).alias("score")))
-            scores["token_scores"] = F.sort_array(F.collect_list(of_token))["score"]
+        others = F.struct(*(name for name in rows.columns if name not in keys)).alias("_row")
+        pieces = rows.select(*keys, others, *_cut_text(self.features.cleaning, per_token))
+        for step in _steps_to_pieces(per_token):
+            pieces = pieces.select(*keys, *step)
+        groups = [name for name in pieces.columns if name not in PIECE]
+        sums = sum_by(self._piece_parts(pieces, keys, test), *groups)
+
+        scores = _scores_of_text(per_token, test is not None)
         # Spark's first() would copy the row again for every token.
         row = F.collect_list("_row")[0].alias("_row")
         scored = sums.groupBy(*keys).agg(row, F.struct(*named(scores)).alias("_scores"))
@@ -145,7 +127,7 @@ class Weights:
 
     def _with_shortcuts_applied(self, pieces: DataFrame, test: PieceTest | None) -> tuple[DataFrame, dict[str, Column]]:
         """The pieces, with ``piece`` null where a shortcut applies; and the amounts that it gives there."""
-        amounts, passed = self._amounts(), test(F.col("piece")) if test else F.lit(True)
+        amounts, passed = self._amounts(), test("piece") if test else F.lit(True)
         row_bytes = HASH_ENTRY_BYTES + 2 * MAX_SHORTCUT_BYTES + 8 * len(amounts)
         capacity = broadcast_budget(pieces.sparkSession) // row_bytes
         looked_up, ready = pieces, dict.fromkeys(amounts, F.lit(None).cast("long"))
@@ -182,6 +164,48 @@ class Weights:
         return sum_by(parts, *keys).select(*keys, *named(weights), "n_ngrams", "n_known")
 
 
+@built_once
+def _cut_text(cleaning: Cleaning, per_token: bool) -> Sequence[Column]:
+    """Whether a text is cleaned ``_as_whole``, the pieces to clean ``_alone``, and the ``_words`` of a whole one."""
+    text = or_empty("text")
+    as_whole, nothing = cleaning.reaches_across_spaces(text), F.array().cast("array<string>")
+    alone = tokens(text) if per_token else F.when(as_whole, nothing).otherwise(F.split(text, " "))
+    words = F.when(as_whole, F.split(cleaning.clean("text"), " ")).otherwise(nothing)
+    return as_whole.alias("_as_whole"), alone.alias("_alone"), words.alias("_words")
+
+
+@built_once
+def _steps_to_pieces(per_token: bool) -> Sequence[Sequence[Column | str]]:
+    """The projections that turn ``_row`` and the columns of ``_cut_text`` into one row per piece."""
+    # Item 0 has no piece and carries the row; the zip pads the other items with null.
+    pieces = F.concat(F.array(F.lit(None).cast("string")), "_alone", "_words")
+    items = F.posexplode(F.arrays_zip(pieces.alias("piece"), F.array("_row").alias("_row")))
+    is_cleaned = F.col("pos") > F.col("_n_alone")
+    groups = {"_row": F.col("col._row")}
+    if per_token:
+        token_no = F.when((F.col("pos") > 0) & ~is_cleaned, F.col("pos"))
+        groups |= {"_token_no": token_no, "_counts": is_cleaned == F.col("_as_whole")}
+    return (
+        ("_row", "_as_whole", "_alone", "_words", F.size("_alone").alias("_n_alone")),
+        ("_as_whole", "_n_alone", items),
+        (*named(groups), "col.piece", is_cleaned.alias("is_cleaned")),
+    )
+
+
+@built_once
+def _scores_of_text(per_token: bool, tested: bool) -> Mapping[str, Column]:
+    """The aggregates over a text's summed pieces that ``with_sums`` adds."""
+    coarse, fine = F.col("weight"), F.col("_fine_weight")
+    counts = F.col("_counts") if per_token else F.lit(True)
+    scores = {"text_score": _joined(F.sum(F.when(counts, coarse)), F.sum(F.when(counts, fine)))}
+    if tested:
+        scores["may_match"] = F.sum("_n_passed") > 0
+    if per_token:
+        of_token = F.when(F.col("_token_no") > 0, F.struct("_token_no", _joined(coarse, fine).alias("score")))
+        scores["token_scores"] = F.sort_array(F.collect_list(of_token))["score"]
+    return scores
+
+
 def _joined(coarse: Column, fine: Column) -> Column:
     return F.coalesce(coarse + fine, F.lit(0.0))
 

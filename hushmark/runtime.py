@@ -28,7 +28,7 @@ _SESSION_DEFAULTS = {
     # Each stream runs in a session of its own. With one class loader for all, it reuses the code compiled so far.
     "spark.sql.artifact.isolation.enabled": "false",
     # Text is small to shuffle but costly to work on, so small shuffles should still use every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One task chains many small sorts and aggregations, each of which reserves at least a page.
     "spark.buffer.pageSize": "4m",
 }

@@ -148,3 +148,11 @@ def test_lower_case_does_not_follow_the_locale(spark, language):
         assert in_order(texts_table(spark, texts), lower_case(F.col("text"))) == [text.lower() for text in texts]
     finally:
         locales.setDefault(usual)
+
+
+def test_a_remembered_expression_serves_every_table_and_session_but_only_its_own_settings(spark):
+    cleaned = Cleaning().clean("text")
+    assert Cleaning().clean("text") is cleaned and Cleaning().clean(F.col("text")) is not cleaned
+    for session, text in ((spark, "Aaaa"), (spark.newSession(), "Bbbb")):
+        both = texts_table(session, [text]).select(cleaned, Cleaning(skip=["lower"]).clean("text"))
+        assert_same_rows(both, [(text[1], text[:2])])
