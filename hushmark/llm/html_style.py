@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 from hushmark.llm.html_tree import Element
 
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([a-z-]++)(\s*+!\s*+important)?")
-_COMPOUND = re.compile(r"(\*|[a-zA-Z][\w-]*+)?((?:[.#][\w-]++)*+)")
+_CONDITION = re.compile(r"""([.#][\w-]++)|\[([\w-]++)(?:(=)(?:([\w-]++)|"([^"]*+)"|'([^']*+)'))?\]""")
+_COMPOUND = re.compile(rf"(\*|[a-zA-Z][\w-]*+)?((?:{_CONDITION.pattern})*)")
 _ON_EVERY_SCREEN = re.compile(r"\s*+@media\s++(?:only\s++)?(?:all|screen)\s*+", re.IGNORECASE)
 
 
 class Selector(NamedTuple):
-    """The ``names`` that an element must have, such as ``p``, ``.note`` or ``#top``.
+    """The ``names`` that an element must have, such as ``p``, ``.note``, ``#top`` or ``[role=menu]``.
 
     ``above`` has those of its ancestors, innermost first, each with whether it must be the very next one up.
     """
@@ -25,11 +27,13 @@ class Selector(NamedTuple):
 
     @classmethod
     def parse(cls, text: str) -> Selector | None:
-        """Read tags, classes and ids joined by spaces or ``>``. Any other selector gives None."""
+        """Read tags, classes, ids and attributes joined by spaces or ``>``. Any other selector gives None."""
         steps, is_parent = [], False
         for part in reversed(text.replace(">", " > ").split()):
             if compound := _COMPOUND.fullmatch(part):
-                names = [(compound[1] or "*").lower(), *re.findall(r"[.#][^.#]+", compound[2])]
+                names = [(compound[1] or "*").lower()]
+                for class_or_id, attribute, *comparison in _CONDITION.findall(compound[2]):
+                    names.append(class_or_id or f"[{attribute.lower()}{''.join(comparison)}]")
                 steps.append((frozenset(names), is_parent))
             elif part != ">" or is_parent or not steps:
                 return None
@@ -37,9 +41,9 @@ class Selector(NamedTuple):
         return cls(steps[0][0], tuple(steps[1:])) if steps and not is_parent else None
 
     def specificity(self) -> tuple[int, int, int]:
-        """How many ids, classes and tags it names."""
+        """How many ids, classes or attributes, and tags it names."""
         kinds = [name[0] for names in (self.names, *(names for names, _ in self.above)) for name in names]
-        return kinds.count("#"), kinds.count("."), sum(map(str.isalpha, kinds))
+        return kinds.count("#"), kinds.count(".") + kinds.count("["), sum(map(str.isalpha, kinds))
 
     def matches(self, path: list[set[str]]) -> bool:
         """Whether it selects the element whose names, followed by those of its ancestors, are ``path``."""
@@ -59,7 +63,7 @@ class Cascade:
         self._rules: dict[str, dict[Selector, dict[str, tuple]]] = {}
         for order, (text, declarations) in enumerate(_screen_rules(style_sheets)):
             if selector := Selector.parse(text):
-                rarest = min(selector.names, key=lambda name: (name[0] not in "#.", name))
+                rarest = min(selector.names, key=lambda name: (name[0] not in "#.[", name))
                 ranked = self._rules.setdefault(rarest, {}).setdefault(selector, {})
                 for name, value, important in declarations:
                     rank = (bool(important), False, selector.specificity(), order)
@@ -84,7 +88,8 @@ class Cascade:
 
 
 def _names(tag: str, attributes: dict[str, str]) -> set[str]:
-    return {"*", tag, f"#{attributes.get('id', '')}", *(f".{name}" for name in attributes.get("class", "").split())}
+    names = {"*", tag, f"#{attributes.get('id', '')}", *(f".{name}" for name in attributes.get("class", "").split())}
+    return names.union(*((f"[{name}]", f"[{name}={value}]") for name, value in attributes.items()))
 
 
 def _screen_rules(style_sheets: list[str]) -> Iterator[tuple[str, list[tuple[str, str, str]]]]:
@@ -102,9 +107,9 @@ def _screen_rules(style_sheets: list[str]) -> Iterator[tuple[str, list[tuple[str
 
 def _split_list(selectors: str) -> list[str]:
     """Cut a selector list at its commas, but not at those between brackets, as in ``:not(a, b, c)``."""
-    outside, depth = [], 0
-    for part in re.split(r"([(\[\])])", selectors):
-        if not depth:
-            outside.append(part)
-        depth = max(depth + (part in ("(", "[")) - (part in (")", "]")), 0)
-    return "".join(outside).split(",")
+    cuts, depth = [-1], 0
+    for mark in re.finditer(r"[(\[\]),]", selectors):
+        depth = max(depth + (mark[0] in "([") - (mark[0] in ")]"), 0)
+        if mark[0] == "," and not depth:
+            cuts.append(mark.start())
+    return [selectors[comma + 1 : end] for comma, end in pairwise([*cuts, len(selectors)])]

@@ -40,8 +40,8 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     Left out are scripts, styles, titles, comments, fallback content, closed ``details`` and ``dialog`` elements, and
     whatever is hidden by the ``hidden`` attribute or by ``display`` or ``visibility``, set inline or by the page's own
-    rules over tags, classes, ids and their nesting. The body itself is always shown, since pages hide it only until a
-    script has run. Null or empty HTML gives the empty text; broken HTML is repaired, never refused.
+    rules over tags, classes, ids, attributes and their nesting. The body itself is always shown, since pages hide it
+    only until a script has run. Null or empty HTML gives the empty text; broken HTML is repaired, never refused.
     """
     return with_computed(pages, "text STRING", lambda html: [list(map(render, html.to_pylist()))], whole_text(html_col))
 

@@ -26,6 +26,7 @@ BLOCKS = HEADINGS | tags(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "header hgroup hr legend li listing main menu nav ol p pre search section summary table ul xmp"
 )
+_INLINE = tags("a b big code em font i label nobr s small span strike strong sub sup tt u")
 _VOID = tags("area base br col embed frame hr img input link meta param source track wbr")
 _RAW_TEXT = tags("iframe noembed noframes noscript script style textarea title xmp")
 _FOREIGN = tags("svg math")
@@ -101,6 +102,8 @@ class Page:
         self.style_sheets: list[str] = []
         self._open = [self.root]
         self._n_open: Counter[str] = Counter()
+        # Inline elements whose end tag came inside a block of theirs. They close when that block does.
+        self._ended: set[Element] = set()
         html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -148,20 +151,24 @@ class Page:
             self._n_open[tag] += 1
 
     def _end(self, tag: str) -> None:
+        depth = self._depth_of({tag}, _SCOPE) if tag in _INLINE else 0
+        if depth and any(inner.tag in BLOCKS for inner in self._open[depth:]):
+            self._ended.add(self._open[depth])
+            return
         scope = _TABLE_SCOPE if tag == "table" or tag in _TABLE_PARTS else _LIST_SCOPE if tag == "li" else _SCOPE
         if not self._close(HEADINGS if tag in HEADINGS else {tag}, scope) and tag in ("p", "br"):
             Element(tag, {}, self._open[-1])
 
     def _close(self, names: frozenset[str] | set[str], scope: frozenset[str]) -> bool:
         depth = self._depth_of(names, scope)
-        while depth and len(self._open) > depth:
+        while depth and (len(self._open) > depth or self._open[-1] in self._ended):
             self._n_open[self._open.pop().tag] -= 1
         return depth > 0
 
     def _depth_of(self, names: frozenset[str] | set[str], scope: frozenset[str]) -> int:
         """The depth of the innermost open element of these names within ``scope``, or zero."""
         for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in names:
+            if self._open[depth].tag in names and self._open[depth] not in self._ended:
                 return depth
             if self._open[depth].tag in scope:
                 break

@@ -43,6 +43,9 @@ PAGES = {
     "<td>outside</td> <svg><title/>a</svg></nothing>b<h1>c<h2>d</h1>e": "outside ab\n\nc\n\nd\n\ne",
     "a  b<div style='white-space: pre-wrap'>c  <b>d</b>\n e</div>f  g": "a b\nc  d\n e\nf g",
     "<body hidden style=display:none>a": "a",
+    "<b><p>one</b> two</p>three": "one two\n\nthree",
+    "<span><div hidden>a</span>b</div>c": "c",
+    "<font><ol><li>a</font><li>b</ol><i hidden><div>c</i></div>d": "1. a\n2. b\n\nd",
     "kept<script>never closed": "kept",
     "kept<a href='never closed": "kept",
 }
@@ -68,6 +71,10 @@ SHOWN_UNDER = {
     "span {display: none}": "12345",
     "span {display: none !important} #top span, span {display: inline}": "1245",
     "@media screen {i {display: none}} @media (max-width: 9em) {p {display: none}}": "1234",
+    "p[CLASS] {display: none}": "145",
+    "[id='top'] > [class=a], [id=\"x,i\"], [id=''] {display: none}": "145",
+    "[class] {display: block} body p {display: none}": "123",
+    "p[class^=x], p:not([id]) {display: none}": "12345",
     "a:not(b, p, q), p:hover, div + p, > p, p >, i {display: none}": "1234",
 }
 
