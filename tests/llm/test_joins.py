@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hushmark.llm.joins import _split_by_bloom_filter, filter_by_ids
+from hushmark.llm.simhash import drop_near_duplicates
 from hushmark.operators.frames import small_table
 from hushmark.runtime import BROADCAST_SETTING, own_session
-from tests.llm.support import rows_of, with_clashes
+from tests.llm.support import prose, rows_of, with_clashes
 from tests.support import assert_same_rows
 
 
@@ -29,3 +30,10 @@ def test_the_bloom_filter_spares_nearly_all_unlisted_rows_the_shuffle(spark):
     possible, unlisted = _split_by_bloom_filter(rows, "id", rows.where(F.col("id") % 25 == 0), n_bitmaps=4)
     assert possible.where("id % 25 = 0").count() == 4000
     assert unlisted.count() > 0.96 * 96_000
+
+
+def test_one_document_of_each_group_stays_when_the_ids_go_through_bloom_filters(spark):
+    session = own_session(spark, {BROADCAST_SETTING: str(2**13)})
+    originals = [(at, prose(60, at, 4)) for at in range(300)]
+    copies = [*originals[:120], *((1000 + at, text) for at, text in originals[100:220]), (None, originals[299][1])]
+    assert_same_rows(drop_near_duplicates(rows_of(session, originals + copies)), originals)
