@@ -21,13 +21,13 @@ class Usage(NamedTuple):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def usage(spark: SparkSession, path: str) -> Usage:
     """How much is stored at ``path``; nothing if it is missing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return Usage(0, 0)
     summary = file_system.getContentSummary(location)
@@ -36,21 +36,21 @@ def usage(spark: SparkSession, path: str) -> Usage:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    return _locate(spark, path)[1].toString()
+    return locate(spark, path)[1].toString()
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly below ``path``; none if it is missing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new, unused path on the same file system."""
-    file_system, location = _locate(spark, target)
+    file_system, location = locate(spark, target)
     file_system.mkdirs(location.getParent())
-    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
         raise ArtifactError(f"Cannot move {source} to {target}.")
 
 
@@ -58,7 +58,7 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write UTF-8 JSON so that a reader sees either the earlier document or the new one, never a part."""
     payload = json.dumps(document, indent=2, ensure_ascii=False, allow_nan=False) + "\n"
     hadoop = spark._jvm.org.apache.hadoop.fs
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     draft = hadoop.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
@@ -74,7 +74,7 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
 
 def read_json(spark: SparkSession, path: str, what: str) -> dict:
     """Read a JSON document; ``what`` names it in the error if it is missing or damaged."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise ArtifactError(f"No {what} found at {path}: it was never stored, or storing it did not finish.")
     stream = file_system.open(location)
@@ -86,7 +86,8 @@ def read_json(spark: SparkSession, path: str, what: str) -> dict:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in its absolute form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     if file_system.getUri().getScheme() == "file":
