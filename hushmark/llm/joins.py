@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hushmark.functions.numeric import total
-from hushmark.llm.batches import column, spare_name
+from hushmark.operators.frames import spare_name
+from hushmark.operators.id_filters import ROW_BYTES
 from hushmark.runtime import broadcast_budget, parallelism
 
-# What a row of a few numbers takes in a broadcast hash table.
-ROW_BYTES = 96
-# The size of one of Spark's bitmaps.
-BITMAP_BITS = 2**15
-# Bits per id in a Bloom filter with one hash. With the fewest it lets 39% of other ids through, with the most 3%.
-_MIN_BITS_PER_ID, _MAX_BITS_PER_ID = 2, 32
-
 
 def attach(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, max_rows: int) -> DataFrame:
     """Left-join ``table``, which has at most ``max_rows`` rows of a few numbers and no key twice.
@@ -32,47 +23,3 @@ def attach(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, m
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(parallelism(spark))))
     needed = salted.select(*keys, salt).distinct().join(table.hint("merge"), keys)
     return salted.join(needed.hint("merge"), [*keys, salt], "left").drop(salt)
-
-
-def filter_by_ids(rows: DataFrame, id_col: str, ids: DataFrame, keep: bool = True) -> DataFrame:
-    """Keep, or drop, the rows whose id is in the only column of ``ids``. Null equals null.
-
-    Where the ids exceed the broadcast budget, a Bloom filter of them is broadcast within it. Only the rows that pass
-    the filter are shuffled for the exact join, so the texts of the others stay where they are. The default budget has
-    room for a filter of 500 million ids; beyond that all rows are shuffled. The result is the same in every case.
-    """
-    listed, budget = spare_name(), broadcast_budget(rows.sparkSession)
-    ids = ids.toDF(listed)
-    row_bytes = F.coalesce(F.octet_length(F.col(listed).cast("string")), F.lit(0)) + ROW_BYTES
-    n_ids, n_bytes = ids.agg(F.count("*"), total(row_bytes)).first()
-    is_listed, how = column(id_col).eqNullSafe(F.col(listed)), "left_semi" if keep else "left_anti"
-    if n_bytes <= budget:
-        return rows.join(F.broadcast(ids), is_listed, how)
-
-    distinct = ids.distinct().hint("merge")
-    n_bitmaps = min(math.ceil(n_ids * _MAX_BITS_PER_ID / BITMAP_BITS), budget // (BITMAP_BITS // 8 + ROW_BYTES))
-    if n_bitmaps * BITMAP_BITS < n_ids * _MIN_BITS_PER_ID:
-        return rows.join(distinct, is_listed, how)
-    possible, unlisted = _split_by_bloom_filter(rows, id_col, ids, n_bitmaps)
-    joined = possible.join(distinct, is_listed, how)
-    return joined if keep else joined.union(unlisted)
-
-
-def _split_by_bloom_filter(rows: DataFrame, id_col: str, ids: DataFrame, n_bitmaps: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose id may be among ``ids``, and those whose id surely is not."""
-    # Equal ids hash alike only in one type.
-    id_type = rows.select(column(id_col)).union(ids).schema[0].dataType
-
-    def place(id_: Column) -> tuple[Column, Column]:
-        slot = F.pmod(F.xxhash64(id_.cast(id_type)), F.lit(n_bitmaps * BITMAP_BITS)) + 1
-        return F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
-
-    number, bitmap = spare_name(), spare_name()
-    bucket, bit = place(F.col(ids.columns[0]))
-    bitmaps = ids.groupBy(bucket.alias(number)).agg(F.bitmap_construct_agg(bit).alias(bitmap))
-
-    bucket, bit = place(column(id_col))
-    byte = F.conv(F.hex(F.substring(F.col(bitmap), F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10).cast("int")
-    is_set = F.getbit(byte, (bit % 8).cast("int")).eqNullSafe(1)
-    marked = rows.join(F.broadcast(bitmaps), bucket == F.col(number), "left")
-    return marked.where(is_set).drop(number, bitmap), marked.where(~is_set).drop(number, bitmap)

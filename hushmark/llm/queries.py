@@ -8,10 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushmark.errors import ArtifactError
-from hushmark.llm import backoff, chat, decontamination, html_text, pieces, quality, simhash, toxicity, url_filter
+from hushmark.llm import (
+    alignment,
+    backoff,
+    chat,
+    decontamination,
+    html_text,
+    pieces,
+    quality,
+    repeats,
+    search,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from hushmark.llm.batches import whole_text
-from hushmark.llm.joins import filter_by_ids
 from hushmark.llm.token_counts import count_tokens
+from hushmark.operators.id_filters import filter_by_ids
 from hushmark.sources.inputs import read_input
 
 PIECE_MODEL, BYTE_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
@@ -109,5 +122,28 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated", "longest_match", "spans")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats one with a smaller id, and a digest of the rest."""
+    cut = repeats.remove_repeats(_documents(spark, sf_dir))
+    n_spans, digest = F.size("spans").cast("long"), F.sha2("kept", 256)
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual its links are."""
+    files = tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL)
+    aligned = alignment.describe_groups(alignment.align_tokens(_documents(spark, sf_dir), *files))
+    lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_ends"}
+    sizes = (F.size(values).cast("long").alias(name) for name, values in lists.items())
+    digest = F.when(F.size("a_ends") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = alignment.score_links(aligned.select("doc_id", *sizes, digest, "links"))
+    return scored.select("doc_id", *lists, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return search.search(_documents(spark, sf_dir), table(spark, sf_dir, "benchmark"))
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "documents", spread_by="doc_id").select("doc_id", "text")

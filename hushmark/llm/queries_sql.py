@@ -108,3 +108,43 @@ SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(leak
     sha256(coalesce(array_to_string(leaked, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM texts LEFT JOIN found USING (doc_id)
 """
+
+# Bytes are handled as pairs of hex digits.
+REPEATED_PASSAGES = """
+WITH texts AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits, length(digits) // 2 AS n_bytes FROM documents),
+pages AS (
+    SELECT doc_id, page, least(n_bytes - page, 200) AS size, substr(digits, 2 * page + 1, 500) AS digits
+    FROM texts, unnest(range(0, n_bytes, 200)) starts(page)
+),
+places AS (SELECT doc_id, page + step AS place, substr(digits, 2 * step + 1, 100) AS ahead
+    FROM pages, unnest(range(size)) steps(step)),
+judged AS (SELECT *, length(ahead) = 100 AND min(doc_id) OVER (PARTITION BY ahead) < doc_id AS repeats FROM places),
+covered AS (
+    SELECT doc_id, place, ahead[:2] AS byte,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone
+    FROM judged
+),
+marked AS (SELECT *, gone AND NOT lag(gone, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM covered)
+SELECT doc_id, n_bytes, count(*) FILTER (gone) AS n_removed, count(*) FILTER (opens) AS n_spans,
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), ''))) AS kept_sha256
+FROM texts LEFT JOIN marked USING (doc_id) GROUP BY doc_id, n_bytes
+"""
+
+BENCHMARK_SEARCH = f"""
+WITH {_DOCUMENT_WORDS},
+corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM words),
+postings AS (
+    SELECT doc_id, word, count(*) AS tf, count(*) OVER (PARTITION BY word) AS df,
+        sum(count(*)) OVER (PARTITION BY doc_id) AS n
+    FROM words GROUP BY doc_id, word
+),
+asked AS (SELECT item_id, unnest({_PLAIN_WORDS}) AS word FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 8 * (25 + (75 * n * n_docs) // n_terms))))::BIGINT AS score
+    FROM asked JOIN postings USING (word), corpus GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -23,10 +23,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hushmark.llm.batches import column, slices, whole_text, with_computed
+from hushmark.llm.batches import slices, whole_text, with_computed
 from hushmark.llm.components import connected_components
-from hushmark.llm.joins import attach, filter_by_ids
+from hushmark.llm.joins import attach
 from hushmark.llm.texts import Texts, offsets_of, owners_of
+from hushmark.operators.frames import column
+from hushmark.operators.id_filters import filter_by_ids
 from hushmark.runtime import fan_out, materialize
 
 BITS = 64

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hushmark.llm.batches import share, spare_name, whole_text, with_computed
+from hushmark.llm.batches import share, whole_text, with_computed
+from hushmark.operators.frames import spare_name
 
 ALLOW, BLOCK = "allow", "block"
 

@@ -1,37 +1,11 @@
-"""Filtering by a list of ids gives the same rows under every broadcast budget."""
+"""Operators give the same rows when their joins cannot be broadcast."""
 
-import pytest
-from pyspark.sql import functions as F
-
-from hushmark.llm.joins import _split_by_bloom_filter, filter_by_ids
 from hushmark.llm.simhash import drop_near_duplicates
-from hushmark.operators.frames import small_table
 from hushmark.runtime import BROADCAST_SETTING, own_session
-from tests.llm.support import prose, rows_of, with_clashes
+from tests.llm.support import prose, rows_of
 from tests.support import assert_same_rows
 
 
-@pytest.mark.parametrize(("budget", "uses_bitmaps"), [(2**20, False), (2**14, True), (0, False)])
-@pytest.mark.parametrize("keep", [True, False])
-def test_null_repeated_and_narrower_ids_match_exactly(spark, budget, uses_bitmaps, keep):
-    session = own_session(spark, {BROADCAST_SETTING: str(budget)})
-    rows = [(doc_id, str(doc_id)) for doc_id in (*range(-5000, 15_000), None, None, 2**40, *[7] * 10_000, 8, 8)]
-    listed = [*range(-7000, 21_000, 7), 7, 7, None]
-    docs, ids = with_clashes(rows_of(session, rows), "id"), small_table(session, zip(listed), "id INT")
-    filtered = filter_by_ids(docs, "doc_id", ids, keep)
-    assert ("bitmap_construct_agg" in filtered._jdf.queryExecution().executedPlan().toString()) == uses_bitmaps
-    assert filtered.dtypes == docs.dtypes
-    wanted = set(listed)
-    assert_same_rows(filtered.select("doc_id", "text"), [row for row in rows if (row[0] in wanted) == keep])
-
-
-def test_the_bloom_filter_spares_nearly_all_unlisted_rows_the_shuffle(spark):
-    rows = spark.range(100_000)
-    possible, unlisted = _split_by_bloom_filter(rows, "id", rows.where(F.col("id") % 25 == 0), n_bitmaps=4)
-    assert possible.where("id % 25 = 0").count() == 4000
-    assert unlisted.count() > 0.96 * 96_000
-
-
 def test_one_document_of_each_group_stays_when_the_ids_go_through_bloom_filters(spark):
     session = own_session(spark, {BROADCAST_SETTING: str(2**13)})
     originals = [(at, prose(60, at, 4)) for at in range(300)]

@@ -59,9 +59,13 @@ def test_a_whole_run_over_odd_tables(spark, odd_corpus):
         queries.language_model_scores,
         queries.token_counts,
         queries.benchmark_overlap,
+        queries.repeated_passages,
+        queries.token_alignments,
+        queries.benchmark_search,
         corpus_pipeline.run,
     ],
 )
 def test_tables_without_rows_or_with_only_nulls(spark, empty_corpus, null_corpus, query):
     assert query(spark, empty_corpus).collect() == []
-    assert len(query(spark, null_corpus).collect()) == (0 if query is corpus_pipeline.run else 2)
+    keeps_rows = query not in (queries.benchmark_search, corpus_pipeline.run)
+    assert len(query(spark, null_corpus).collect()) == (2 if keeps_rows else 0)
