@@ -14,7 +14,7 @@ _WHILE_WRITING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
     "spark.sql.execution.arrow.maxRecordsPerBatch": str(2**16),
 }
-_PARQUET = {"compression": "zstd", "parquet.block.size": str(32 * 2**20)}
+_PARQUET = {"compression": "zstd", "parquet.block.size": str(32 * 2**20), "parquet.enable.dictionary": "false"}
 
 
 class Scratch:
