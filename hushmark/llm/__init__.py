@@ -3,10 +3,3 @@
 Unless an operator says otherwise, null text is empty text, invalid UTF-8 reads as U+FFFD, repeated rows are treated
 one by one, an empty table gives an empty result, and a result column replaces an input column of the same name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so the executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,7 +7,8 @@ by ``run_of``. Hashes only rule windows out: a collision adds work and changes n
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hushmark.llm.batches import SLICE_BYTES
+from hushmark.llm.packed_rows import RangeSort, SortedRange, smallest_in_class
 from hushmark.llm.texts import GOLDEN, Texts, dense_ids
 
 RUN_BITS = 8
@@ -41,87 +43,73 @@ def run_of(start: Column, n_windows: Column) -> Column:
     return F.shiftleft(start.cast("long"), RUN_BITS) + n_windows
 
 
-def recurring_runs(texts: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
-    """``keys`` and ``run`` of the windows of binary ``content`` whose anchor recurs. All other windows are unique.
+def recurring_runs(texts: DataFrame, keys: Sequence[str], length: int, task_rows: int) -> DataFrame:
+    """``keys`` and ``run`` of the windows of binary ``content`` whose anchor may occur under another first key.
 
-    About one number in fifteen bytes is shuffled. An anchor that recurs within a slice of texts needs no answer from
-    the others: one use goes to meet theirs and the rest are salted, so a common passage makes no task hot.
+    No other window does. About one row in fifteen bytes is sorted.
     """
-    schema = _with_keys("anchor BIGINT, run BIGINT, salt BIGINT", texts, keys)
+    schema = _with_keys("anchor BIGINT, run BIGINT", texts, keys)
 
-    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for runs in _anchor_runs(Texts.of(batch["content"]), length, min(length // 16, 3)):
-                ids, places = dense_ids(runs.anchors), np.arange(len(runs.anchors))
-                first_uses = np.flatnonzero(np.diff(np.maximum.accumulate(ids), prepend=-1))
-                salts = np.where(np.bincount(ids)[ids] > 1, 1 + places - first_uses[ids], 0)
-                found = runs.anchors, (runs.starts << RUN_BITS) + runs.sizes, salts
-                yield pa.record_batch([*found, *batch.select(keys).take(runs.owners).columns], schema.names)
+    def explode(batch: pa.RecordBatch, thinning: int) -> Iterator[pa.RecordBatch]:
+        for runs in _anchor_runs(Texts.of(batch["content"]), length, min(length // 16, 3), thinning):
+            found = runs.anchors, (runs.starts << RUN_BITS) + runs.sizes
+            yield pa.record_batch([*found, *batch.select(keys).take(runs.owners).columns], schema.names)
 
-    def keep_recurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            anchors = batch["anchor"].to_numpy()
-            # The first and the last row may have their equals in another batch.
-            tied = np.concatenate([[True], anchors[1:] == anchors[:-1], [True]])
-            yield batch.select([*keys, "run"]).filter(tied[:-1] | tied[1:] | (batch["salt"].to_numpy() > 0))
+    def keep_recurring(uses: SortedRange) -> pa.RecordBatch:
+        return uses.rows.drop_columns("anchor").filter(uses.is_split | _varies(uses.rows[keys[0]], uses.classes))
 
-    uses = texts.mapInArrow(explode, schema).repartition("anchor", F.greatest("salt", F.lit(1)))
-    return uses.sortWithinPartitions("anchor").mapInArrow(keep_recurring, uses.select(*keys, "run").schema)
+    return RangeSort(texts, explode, schema, ["anchor"], task_rows).per_range(keep_recurring, schema[1:])
 
 
-def fold_copies(passages: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+def fold_copies(passages: DataFrame, keys: Sequence[str], length: int, task_rows: int) -> DataFrame:
     """Cut passages (``keys``, ``start``, ``content``) where their anchor changes, and have each piece sorted only once.
 
     Returns pieces, with their ``n_windows``. One that a text with a smaller first key holds too, byte for byte, has
-    no ``content``: its suffixes would only tie with that text's. Of the others, one is left out if no different piece
-    has its anchor. Pieces are partitioned by range, so a group of copies is spread over as many tasks as it fills.
+    no ``content``: its suffixes would only tie with that text's. Of the others, one is left out if none under another
+    first key has its anchor.
     """
-    schema = _with_keys("anchor BIGINT, content BINARY, start BIGINT", passages, keys)
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents = Texts.of(batch["content"])
-            for runs in _anchor_runs(contents, length, min(length // 12, 4)):
-                pieces = contents.excerpts(contents.offsets[runs.owners] + runs.starts, runs.sizes + length - 1)
-                starts = batch["start"].to_numpy()[runs.owners] + runs.starts
-                found = runs.anchors, pieces.to_arrow().cast(pa.binary()), starts
-                yield pa.record_batch([*found, *batch.select(keys).take(runs.owners).columns], schema.names)
-
-    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            new_anchor, new_content, new_holder = (_changes(batch[name]) for name in ("anchor", "content", keys[0]))
-            places = np.arange(len(batch))
-            is_copy = np.maximum.accumulate(places * new_holder) > np.maximum.accumulate(places * new_content)
-            groups = np.cumsum(new_anchor) - 1
-            has_rivals = np.bincount(groups, new_content) > 1
-            # The first and the last anchor may go on in another batch.
-            has_rivals[[0, -1]] = True
-            folded = {
-                "content": pc.if_else(is_copy, None, batch["content"]),
-                "n_windows": pc.subtract(pc.binary_length(batch["content"]), length - 1),
-            }
-            folded |= {name: batch[name] for name in ("start", *keys)}
-            yield pa.record_batch(folded).filter(is_copy | has_rivals[groups])
-
-    pieces = passages.mapInArrow(cut, schema).orderBy("anchor", "content", *keys, "start")
-    return pieces.mapInArrow(fold, _with_keys("content BINARY, n_windows BIGINT, start BIGINT", passages, keys))
+    schema = _with_keys("anchor BIGINT, content BINARY, start INT", passages, keys)
+
+    def cut(batch: pa.RecordBatch, thinning: int) -> Iterator[pa.RecordBatch]:
+        contents = Texts.of(batch["content"])
+        for runs in _anchor_runs(contents, length, min(length // 12, 4), thinning):
+            pieces = contents.excerpts(contents.offsets[runs.owners] + runs.starts, runs.sizes + length - 1)
+            starts = batch["start"].to_numpy()[runs.owners] + runs.starts
+            found = runs.anchors, pieces.to_arrow().cast(pa.binary()), starts.astype(np.int32)
+            yield pa.record_batch([*found, *batch.select(keys).take(runs.owners).columns], schema.names)
+
+    def fold(pieces: SortedRange) -> pa.RecordBatch:
+        contents, holders = pieces.rows["content"], pieces.rows[keys[0]]
+        is_copy = pc.not_equal(holders, smallest_in_class(holders, dense_ids(contents))).to_numpy(zero_copy_only=False)
+        is_kept = is_copy | pieces.is_split
+        is_kept[~is_copy] |= _varies(holders.filter(~is_copy), pieces.classes[~is_copy])
+        n_windows = pc.binary_length(contents).to_numpy() - np.int32(length - 1)
+        folded = {"content": pc.if_else(is_copy, None, contents), "n_windows": n_windows}
+        return pa.record_batch(folded | {name: pieces.rows[name] for name in ("start", *keys)}).filter(is_kept)
+
+    sort = RangeSort(passages, cut, schema, ["anchor"], max(task_rows * 16 // length, 1))
+    return sort.per_range(fold, _with_keys("content BINARY, n_windows INT, start INT", passages, keys))
 
 
 def _with_keys(ddl: str, rows: DataFrame, keys: Sequence[str]) -> StructType:
     return StructType([*StructType.fromDDL(ddl), *rows.select(*keys).schema])
 
 
-def _changes(values: pa.Array) -> np.ndarray:
-    """Whether each value differs from the one before; the first does."""
-    return np.append(True, pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False))
+def _varies(values: pa.Array, classes: np.ndarray) -> np.ndarray:
+    """For rows in order of their class, whether the class has different values."""
+    differs = pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False) & (classes[1:] == classes[:-1])
+    return np.bincount(classes[1:][differs], minlength=classes[-1] + 1)[classes] > 0
 
 
-def _anchor_runs(texts: Texts, length: int, anchor_words: int) -> Iterator[_Runs]:
-    """The runs of all windows that lie within one text, a slice of the bytes at a time however long a text is."""
+def _anchor_runs(texts: Texts, length: int, anchor_words: int, thinning: int = 1) -> Iterator[_Runs]:
+    """The runs of all windows that lie within one text, a slice of the bytes at a time however long a text is.
+
+    Of each slice only the first of ``thinning`` parts is read.
+    """
     n_windows = len(texts.data) - length + 1
     for low in range(0, n_windows, SLICE_BYTES):
-        high = min(low + SLICE_BYTES, n_windows)
-        chunks = (texts.data[start : start + _CHUNK + length - 1] for start in range(low, high, _CHUNK))
+        high = low + math.ceil(min(SLICE_BYTES, n_windows - low) / thinning)
+        chunks = (texts.data[start : min(start + _CHUNK, high) + length - 1] for start in range(low, high, _CHUNK))
         anchors = np.concatenate([_anchors(chunk, length, anchor_words) for chunk in chunks])
         is_start = np.append(True, anchors[1:] != anchors[:-1])
         is_start[_GRID::_GRID] |= np.diff(anchors[::_GRID]) == 0

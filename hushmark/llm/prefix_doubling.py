@@ -1,82 +1,96 @@
 """Suffix ranks by distributed prefix doubling (Manber and Myers, 1993), with discarding (Dementiev et al., 2008).
 
-A suffix is a row of its text's ``keys`` and its byte offset ``at``. Eight bytes are their own rank. Each round pairs a
-suffix's rank with that of the suffix a growing offset further on, has Spark sort the pairs, and ranks the suffix by
-the place of the first equal pair. A suffix that equals no other leaves the sort for good.
-
-The sort is by pair and then by position, so a prefix that very many suffixes share is spread over many tasks.
+A suffix is a position: its text's ``keys`` and its byte offset ``at``. Eight bytes are their own rank. Each round takes
+two shuffles. One brings a suffix's rank together with that of the suffix a growing offset further on. The other sorts
+those pairs across the cluster, and ranks each suffix anew by its place. A suffix that equals no other is dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from hushmark.llm.texts import Texts, offsets_of
+from pyspark.sql.types import StructField, StructType
+
+from hushmark.llm.packed_rows import (
+    RangeSort,
+    SortedRange,
+    hash_rows,
+    number_rows,
+    pack,
+    packed_schema,
+    per_bucket,
+    smallest_in_class,
+    to_buckets,
+    unpack,
+)
+from hushmark.llm.texts import Texts, combine_hashes, offsets_of
 from hushmark.sources.scratch import Scratch
 
 SEED_BYTES = 8
 SHORTEST_PREFIX = 2 * SEED_BYTES
 
-_PAIR = ["left", "right"]
-_SUFFIXES_PER_BATCH = 2**17
+# The ranks of a long text are paired by many tasks, in sections of this many bytes.
+_SECTION_BYTES = 2**16
+_SEEDS_AT_ONCE = 2**18
 
 
-def rank_suffixes(
-    passages: DataFrame, keys: Sequence[str], length: int, scratch: Scratch, label: Column | None = None
-) -> DataFrame:
+def rank_suffixes(passages: DataFrame, keys: Sequence[str], length: int, scratch: Scratch, task_rows: int) -> DataFrame:
     """``keys``, ``at`` and ``rank`` of every suffix that shares its first ``length`` bytes with another.
 
     ``passages`` are the parts of texts to look at, as ``keys``, ``start`` and binary ``content``; they may overlap.
-    Ranks are equal where those bytes are, and otherwise ordered as the bytes are. Given a ``label`` over ``keys``,
-    equal suffixes get that of the first among them in place of a rank. A few unique suffixes may be returned too.
+    Ranks are equal where those bytes are, and otherwise ordered as the bytes are. ``first_holder`` is the smallest
+    first key with that rank. A few unique suffixes may be returned too. A task holds about ``task_rows`` suffixes.
     """
     if length < SHORTEST_PREFIX:
         raise ValueError(f"Suffixes are ranked by at least {SHORTEST_PREFIX} bytes, not by {length}.")
-    place = F.monotonically_increasing_id()
+    position = [*StructType.fromDDL("at INT"), *passages.select(*keys).schema]
+    ranked = StructType([*StructType.fromDDL("rank BIGINT"), *position])
+    paired = StructType([*StructType.fromDDL("left BIGINT, right BIGINT"), *position])
 
-    def sort(pairs: DataFrame, reach: int) -> DataFrame:
-        rank = label if reach == length and label is not None else place
-        ordered = pairs.orderBy(*_PAIR, *keys, "at").withColumn("rank", rank)
-        return scratch.write(ordered.mapInArrow(_tied_suffixes, ordered.schema.toNullable()))
-
-    reach = SHORTEST_PREFIX
-    tied = sort(_seed_pairs(passages, keys), reach)
-    while reach < length and not tied.isEmpty():
+    until_next = F.lead("start").over(Window.partitionBy(*keys).orderBy("start")) - F.col("start")
+    n_suffixes = F.greatest(F.least(F.length("content") - SHORTEST_PREFIX + 1, until_next), F.lit(0))
+    source, reach = scratch.write(passages.withColumn("n_suffixes", n_suffixes)), SHORTEST_PREFIX
+    sort = RangeSort(source, partial(_seed_pairs, keys=keys), paired, ["left", "right"], task_rows)
+    while reach < length and not source.isEmpty():
         offset = min(reach, length - reach)
-        pairs = scratch.write(_paired(_joined_across_tasks(tied), keys, offset))
+        route = partial(_tied_by_section, keys=keys, offset=offset, n_buckets=sort.n_ranges)
+        tied = scratch.write(sort.per_range(route, packed_schema(ranked)))
+        scratch.release(source)
+        pair = partial(_pairs, keys=keys, offset=offset, n_buckets=sort.n_ranges)
+        source = scratch.write(per_bucket(tied, ranked, sort.n_ranges, pair, packed_schema(paired)))
         scratch.release(tied)
+        sort = RangeSort(source, partial(_stored_pairs, schema=paired), paired, ["left", "right"], task_rows)
         reach += offset
-        tied = sort(pairs, reach)
-        scratch.release(pairs)
-    return _joined_across_tasks(tied).select(*keys, "at", "rank")
 
+    holders = [StructField("first_holder", position[1].dataType), *StructType.fromDDL("is_split BOOLEAN")]
+    tied = scratch.write(sort.per_range(partial(_tied_with_holders, keys=keys), StructType([*ranked, *holders])))
+    scratch.release(source)
+    # Each task has at most two split ranks, which bounds the broadcast.
+    across = tied.where("is_split").groupBy("rank").agg(F.min("first_holder").alias("first_of_all"))
+    first_holder = F.coalesce("first_of_all", "first_holder").alias("first_holder")
+    return tied.join(F.broadcast(across), "rank", "left").select(*keys, "at", "rank", first_holder)
 
-def _seed_pairs(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each suffix once, with its first and second eight bytes as numbers."""
-    until_next = F.lead("start").over(Window.partitionBy(*keys).orderBy("start")) - F.col("start")
-    n_suffixes = F.greatest(F.least(F.length("content") - SHORTEST_PREFIX + 1, until_next), F.lit(0))
-    schema = StructType([*StructType.fromDDL("left BIGINT, right BIGINT, at BIGINT"), *passages.select(*keys).schema])
 
-    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents, firsts = Texts.of(batch["content"]), offsets_of(batch["n_suffixes"].to_numpy())
-            for low in range(0, firsts[-1], _SUFFIXES_PER_BATCH):
-                within = np.clip(firsts, low, low + _SUFFIXES_PER_BATCH)
-                owners = np.repeat(np.arange(len(batch)), np.diff(within))
-                inside = np.arange(low, within[-1]) - firsts[owners]
-                places = contents.offsets[owners] + inside
-                pair = (_as_numbers(contents.data, places + offset) for offset in (0, SEED_BYTES))
-                at = batch["start"].to_numpy()[owners] + inside
-                yield pa.record_batch([*pair, at, *batch.select(keys).take(owners).columns], schema.names)
+def _seed_pairs(passages: pa.RecordBatch, thinning: int, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The first ``n_suffixes`` of each passage, with their first and second eight bytes as numbers."""
+    contents, firsts = Texts.of(passages["content"]), offsets_of(passages["n_suffixes"].to_numpy())
+    for low in range(0, firsts[-1], _SEEDS_AT_ONCE):
+        within = np.clip(firsts, low, low + _SEEDS_AT_ONCE)
+        owners = np.repeat(np.arange(len(passages)), np.diff(within))[::thinning]
+        inside = np.arange(low, within[-1], thinning) - firsts[owners]
+        pair = (_as_numbers(contents.data, contents.offsets[owners] + inside + skip) for skip in (0, SEED_BYTES))
+        at = (passages["start"].to_numpy()[owners] + inside).astype(np.int32)
+        yield pa.record_batch([*pair, at, *passages.select(keys).take(owners).columns], ["left", "right", "at", *keys])
 
-    return passages.withColumn("n_suffixes", n_suffixes).mapInArrow(explode, schema)
+
+def _stored_pairs(packed: pa.RecordBatch, thinning: int, schema: StructType) -> Iterator[pa.RecordBatch]:
+    pairs = unpack(packed, schema)
+    yield pairs.take(np.arange(0, len(pairs), thinning))
 
 
 def _as_numbers(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -85,37 +99,39 @@ def _as_numbers(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (every[places].astype(np.uint64) ^ np.uint64(1 << 63)).view(np.int64)
 
 
-def _paired(ranked: DataFrame, keys: Sequence[str], offset: int) -> DataFrame:
-    """Each rank beside the one ``offset`` bytes on. Where a suffix in between is gone, the longer prefix is unique."""
-    along = Window.partitionBy(*keys).orderBy("at")
-    later = {"right": F.lead("rank", offset).over(along), "right_at": F.lead("at", offset).over(along)}
-    unbroken = ranked.withColumns(later).where(F.col("right_at") == F.col("at") + offset)
-    return unbroken.select(F.col("rank").alias("left"), "right", "at", *keys)
+def _tied(suffixes: SortedRange, keys: Sequence[str], **more: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """The new rank and the position of each suffix that may have an equal."""
+    columns = {"rank": suffixes.ranks, **{name: suffixes.rows[name] for name in ("at", *keys)}, **more}
+    return pa.record_batch(columns).filter(suffixes.is_split | (np.bincount(suffixes.classes) > 1)[suffixes.classes])
 
 
-def _tied_suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one task's sorted suffixes those with an equal neighbour, each with the ``rank`` of the first of its equals.
+def _tied_with_holders(suffixes: SortedRange, keys: Sequence[str]) -> pa.RecordBatch:
+    first_holders = smallest_in_class(suffixes.rows[keys[0]], suffixes.classes)
+    return _tied(suffixes, keys, first_holder=first_holders, is_split=suffixes.is_split)
 
-    The pair is kept only where it may go on in a neighbouring task: on the task's first pair and on its last row.
-    """
-    opening = earlier_pair = earlier_rank = None
-    for batch, following in pairwise(chain(batches, [None])):
-        left, right = (batch[name].to_numpy() for name in _PAIR)
-        opening = opening or (left[0], right[0])
-        is_new = np.append((left[0], right[0]) != earlier_pair, (left[1:] != left[:-1]) | (right[1:] != right[:-1]))
-        ranks = pa.concat_arrays([earlier_rank or batch["rank"][:1], batch["rank"].filter(is_new)])
-        earlier_pair, earlier_rank = (left[-1], right[-1]), ranks[-1:]
-
-        at_border = (left == opening[0]) & (right == opening[1])
-        at_border[-1] |= following is None
-        kept = at_border | ~is_new | np.append(~is_new[1:], True)
-        updates = {"left": pa.array(left, mask=~at_border), "right": pa.array(right, mask=~at_border)}
-        updates["rank"] = ranks.take(np.cumsum(is_new))
-        yield pa.record_batch({name: updates.get(name, batch[name]) for name in batch.schema.names}).filter(kept)
-
-
-def _joined_across_tasks(tied: DataFrame) -> DataFrame:
-    """Give one rank to equal pairs that different tasks sorted. At most two pairs per task are broadcast."""
-    firsts = tied.where(F.col("left").isNotNull()).groupBy(*_PAIR).agg(F.min("rank").alias("first_rank"))
-    joined = tied.join(F.broadcast(firsts), _PAIR, "left")
-    return joined.withColumn("rank", F.coalesce("first_rank", "rank")).drop(*_PAIR, "first_rank")
+
+def _tied_by_section(suffixes: SortedRange, keys: Sequence[str], offset: int, n_buckets: int) -> pa.RecordBatch:
+    """Send each rank to its section, and also to that of the suffix ``offset`` before it."""
+    tied = _tied(suffixes, keys)
+    own, before = _section_buckets(tied, keys, n_buckets, 0, offset)
+    twice = np.flatnonzero(own != before)
+    return pack(pa.concat_batches([tied, tied.take(twice)]), np.concatenate([own, before[twice]]))
+
+
+def _section_buckets(suffixes: pa.RecordBatch, keys: Sequence[str], n_buckets: int, *back: int) -> list[np.ndarray]:
+    """The buckets of the positions that lie so far ``back`` from each suffix."""
+    texts, at = hash_rows(suffixes.select(keys)), suffixes["at"].to_numpy()
+    sections = ((np.maximum(at - distance, 0) // _SECTION_BYTES).astype(np.uint64) for distance in back)
+    return [to_buckets(combine_hashes(texts, section), n_buckets) for section in sections]
+
+
+def _pairs(bucket: int, ranked: pa.RecordBatch, keys: Sequence[str], offset: int, n_buckets: int) -> pa.RecordBatch:
+    """Each rank of the bucket's own sections beside the one ``offset`` bytes on, unless that suffix was unique."""
+    places = (number_rows(ranked.select(keys)) << 32) + ranked["at"].to_numpy()
+    order = np.argsort(places)
+    places = places[order]
+    later = np.minimum(np.searchsorted(places, places + offset), len(places) - 1)
+    (own,) = _section_buckets(ranked, keys, n_buckets, 0)
+    is_kept = (places[later] == places + offset) & (own[order] == bucket)
+    pairs = ranked.take(order[is_kept]).add_column(1, "right", ranked["rank"].take(order[later[is_kept]]))
+    return pack(pairs.rename_columns({"rank": "left"}), np.arange(len(pairs)) // _SECTION_BYTES)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hushmark.llm import anchors
-from hushmark.llm.batches import whole_text, with_computed
+from hushmark.llm.anchors import RUN_BITS, fold_copies, recurring_runs, run_of
+from hushmark.llm.batches import whole_text
+from hushmark.llm.packed_rows import hash_rows, number_rows, pack, packed_schema, per_bucket, to_buckets
 from hushmark.llm.prefix_doubling import SHORTEST_PREFIX, rank_suffixes
 from hushmark.operators.frames import column, join_back
 from hushmark.sources.scratch import Scratch
@@ -19,7 +21,12 @@ MIN_BYTES = 50
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str = "doc_id", text_col: str = "text", narrow: bool = True
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    narrow: bool = True,
+    task_rows: int = 2**20,
 ) -> DataFrame:
     """Cut out every byte inside a string of ``min_bytes`` UTF-8 bytes that a document with a smaller id holds too.
 
@@ -32,7 +39,8 @@ def remove_repeats(
     suffixes are sorted by many tasks.
 
     Sorting takes some twenty bytes of shuffle per suffix and round. So first, unless ``narrow`` is off, suffixes that
-    are provably unique are dropped and identical pieces are folded into their first copy. The result is the same.
+    are provably unique are dropped and identical pieces are folded into their first copy. Neither that nor
+    ``task_rows``, about the number of suffixes that one task holds, changes the result.
     """
     if min_bytes < SHORTEST_PREFIX:
         raise ValueError(f"min_bytes must be at least {SHORTEST_PREFIX}, got {min_bytes}.")
@@ -43,48 +51,52 @@ def remove_repeats(
         keys, rows = ["id", "variant"], rows.withColumn("variant", F.xxhash64("content"))
         texts = rows.where(has_id).drop("row").distinct()
 
-    spans = _merged_spans(_repeated_runs(texts, keys, min_bytes, narrow), keys, min_bytes)
+    spans = _merged_spans(_repeated_runs(texts, keys, min_bytes, narrow, task_rows), keys, min_bytes, task_rows)
     found = join_back(rows, spans, keys, "left").withColumn("spans", F.coalesce("spans", F.array()))
     columns = {name: F.col("row")[name] for name in docs.columns} | _what_is_left(F.col("content"), F.col("spans"))
     return found.select(*columns.values()).toDF(*columns)
 
 
-def _repeated_runs(texts: DataFrame, keys: Sequence[str], length: int, narrow: bool) -> DataFrame:
+def _repeated_runs(texts: DataFrame, keys: Sequence[str], length: int, narrow: bool, task_rows: int) -> DataFrame:
     """``keys`` and ``run`` of the windows that a text with a smaller id holds too."""
     scratch = Scratch(texts.sparkSession, "repeats")
+
+    def later_windows(passages: DataFrame) -> DataFrame:
+        later = rank_suffixes(passages, keys, length, scratch, task_rows).where(F.col("first_holder") < F.col("id"))
+        return later.select(*keys, run_of(F.col("at"), F.lit(1)).alias("run"))
+
     if not narrow:
-        return _later_windows(texts.withColumn("start", F.lit(0)), keys, length, scratch)
-    recurring = scratch.write(_merged_spans(anchors.recurring_runs(texts, keys, length), keys, length))
-    parts = join_back(texts, recurring, keys).select(*keys, "content", F.inline("spans"))
+        return later_windows(texts.withColumn("start", F.lit(0)))
+    recurring = scratch.write(recurring_runs(texts, keys, length, task_rows))
+    parts = join_back(texts, _merged_spans(recurring, keys, length, task_rows), keys).select("*", F.inline("spans"))
     passages = scratch.write(parts.select(*keys, "start", _between(*map(F.col, ("content", "start", "end")))))
-    pieces = scratch.write(anchors.fold_copies(passages, keys, length))
+    pieces = scratch.write(fold_copies(passages, keys, length, task_rows))
     scratch.release(recurring, passages)
 
-    is_copy, run = F.col("content").isNull(), anchors.run_of(F.col("start"), F.col("n_windows"))
-    return _later_windows(pieces.where(~is_copy), keys, length, scratch).union(pieces.where(is_copy).select(*keys, run))
-
+    is_copy, run = F.col("content").isNull(), run_of(F.col("start"), F.col("n_windows"))
+    return later_windows(pieces.where(~is_copy)).union(pieces.where(is_copy).select(*keys, run))
 
-def _later_windows(passages: DataFrame, keys: Sequence[str], length: int, scratch: Scratch) -> DataFrame:
-    first_holders = rank_suffixes(passages, keys, length, scratch, label=F.col("id"))
-    later = first_holders.where(F.col("rank") < F.col("id"))
-    return later.select(*keys, anchors.run_of(F.col("at"), F.lit(1)).alias("run"))
 
+def _merged_spans(runs: DataFrame, keys: Sequence[str], length: int, task_rows: int) -> DataFrame:
+    """Per text, the ``spans`` of bytes that its stored runs cover."""
+    n_buckets = 1 + runs.count() // task_rows
 
-def _merged_spans(runs: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
-    """Per text, the ``spans`` of bytes that its runs cover. A text has at most two runs for each of its bytes."""
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pack(batch, to_buckets(hash_rows(batch.select(keys)), n_buckets)) for batch in batches)
 
-    def merge(lists: pa.ListArray) -> list[pa.Array]:
-        packed = np.sort((lists.value_parent_indices().to_numpy() << 32 + anchors.RUN_BITS) + lists.flatten())
-        starts = packed >> anchors.RUN_BITS
-        reached = np.maximum.accumulate(starts + packed % 2**anchors.RUN_BITS + length - 1)
-        is_gap = starts[1:] > reached[:-1]
-        starts, ends = starts[np.append(True, is_gap)], reached[np.append(is_gap, True)]
+    def merge(_: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts, found = number_rows(rows.select(keys)), rows["run"].to_numpy()
+        starts = (texts << 32) + (found >> RUN_BITS)
+        starts, ends = np.sort(starts), np.sort(starts + found % 2**RUN_BITS + length - 1)
+        is_gap = starts[1:] > ends[:-1]
+        starts, ends = starts[np.append(True, is_gap)], ends[np.append(is_gap, True)]
         spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
-        return [pa.ListArray.from_arrays(np.searchsorted(starts >> 32, np.arange(len(lists) + 1)), spans)]
+        holders = rows.select(keys).filter(np.diff(np.maximum.accumulate(texts), prepend=-1) > 0)
+        firsts = np.searchsorted(starts >> 32, np.arange(len(holders) + 1))
+        return holders.append_column("spans", pa.ListArray.from_arrays(firsts, spans))
 
-    # Lists would not shrink before the shuffle, so none are built there.
-    listed = runs.repartition(*keys).groupBy(*keys).agg(F.collect_list("run").alias("runs"))
-    return with_computed(listed, "spans ARRAY<STRUCT<start: INT, end: INT>>", merge, F.col("runs")).drop("runs")
+    merged = StructType([*runs.select(*keys).schema, *StructType.fromDDL("spans ARRAY<STRUCT<start: INT, end: INT>>")])
+    return per_bucket(runs.mapInArrow(deal, packed_schema(runs.schema)), runs.schema, n_buckets, merge, merged)
 
 
 def _between(content: Column, start: Column, end: Column) -> Column:

@@ -81,8 +81,8 @@ class Texts:
 
     def excerpts(self, starts: np.ndarray, sizes: np.ndarray) -> Texts:
         """Copies of the ranges of ``data`` with these starts and sizes, which may overlap."""
-        offsets = offsets_of(sizes)
-        return Texts(self.data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])], offsets)
+        views = pa.LargeListViewArray.from_arrays(starts, sizes, self.data)
+        return Texts(views.flatten().to_numpy(), offsets_of(sizes))
 
     def words(self, kind_of_byte: np.ndarray) -> Words:
         """The longest runs of bytes of one kind. Runs of kind zero only separate words."""

@@ -5,16 +5,18 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hushmark.llm import anchors, queries, queries_sql
+from hushmark.llm.packed_rows import RangeSort
 from hushmark.llm.prefix_doubling import rank_suffixes
 from hushmark.llm.repeats import remove_repeats
 from hushmark.llm.texts import Texts
 from hushmark.operators.frames import small_table
-from hushmark.sources import scratch
+from hushmark.sources.scratch import Scratch
 from tests.llm.support import assert_matches_sql, documents, odd_texts, prose, rows_of, with_clashes
 from tests.support import assert_same_rows, cluster_like
 
@@ -46,25 +48,16 @@ def patchwork(count, seed):
     return ["".join(source[at : at + chance.choice([15, 49, 50, 51, 90, 400])] for at in row) for row in starts]
 
 
-@pytest.fixture
-def many_borders(spark, monkeypatch):
-    """A session in which equal suffixes and pieces often lie in different tasks or batches."""
-    monkeypatch.setitem(scratch._WHILE_WRITING, "spark.sql.execution.arrow.maxRecordsPerBatch", "97")
-    session = cluster_like(spark)
-    session.conf.set("spark.sql.shuffle.partitions", "7")
-    return session
-
-
 def test_repeats_match_sql(spark, corpus):
     assert_matches_sql(queries.repeated_passages(spark, corpus), queries_sql.REPEATED_PASSAGES, corpus)
 
 
-def test_ranks_order_suffixes_as_their_prefixes_do(many_borders):
+def test_ranks_order_suffixes_as_their_prefixes_do(spark):
     texts = [text.encode() for text in (*patchwork(30, 1), "\0" * 9000)]
     rows = [(at, start, text[start:end]) for at, text in enumerate(texts) for start, end in ((0, 120), (60, None))]
-    passages = small_table(many_borders, rows, "text INT, start INT, content BINARY")
-    ranked = rank_suffixes(passages, ["text"], 41, scratch.Scratch(many_borders, "ranks")).collect()
-    found = sorted((rank, texts[number][at : at + 41]) for number, at, rank in ranked)
+    passages = small_table(spark, rows, "text INT, start INT, content BINARY")
+    ranked = rank_suffixes(passages, ["text"], 41, Scratch(spark, "ranks"), task_rows=1024).collect()
+    found = sorted((rank, texts[number][at : at + 41]) for number, at, rank, _ in ranked)
     classes = [entry for entry, _ in groupby(found)]
     assert [prefix for _, prefix in classes] == sorted({prefix for _, prefix in found})
     assert len(dict(classes)) == len(classes)
@@ -73,19 +66,20 @@ def test_ranks_order_suffixes_as_their_prefixes_do(many_borders):
 
 
 @pytest.mark.parametrize(("length", "narrow"), [(50, True), (50, False), (16, True), (77, True)])
-def test_odd_rows_lose_what_a_plain_search_finds(many_borders, length, narrow):
+def test_odd_rows_lose_what_a_plain_search_finds(spark, length, narrow):
     texts = [*patchwork(150, length), *odd_texts(60), *[prose(40, 5)] * 150, "a" * 3000, "a" * 49, "a" * 700]
     ids = random.Random(0).sample(range(-500, 500), len(texts))
     twin = prose(60, 77)
     rows = [*zip(ids, texts), (None, texts[5]), (None, None), (600, twin), (600, twin), (600, f"x{twin}"), (601, twin)]
-    docs = with_clashes(rows_of(many_borders, rows), "id", "content", "row", "spans", "kept", "variant")
-    assert_matches_plain_search(docs, rows, length, narrow=narrow)
+    docs = with_clashes(rows_of(cluster_like(spark), rows), "id", "content", "row", "spans", "kept", "variant")
+    assert_matches_plain_search(docs, rows, length, narrow=narrow, task_rows=4096)
 
 
-def test_very_long_texts_and_text_ids(spark):
+@pytest.mark.parametrize("narrow", [True, False])
+def test_very_long_texts_and_text_ids(spark, narrow):
     long = prose(200_000, 3, 6)
     rows = [("b", f"{long[-300_000:]} own end"), ("a", long), ("c", long[1_048_500:1_048_600]), ("d", long[:49])]
-    assert_matches_plain_search(small_table(spark, rows, "doc_id STRING, text STRING"), rows)
+    assert_matches_plain_search(small_table(spark, rows, "doc_id STRING, text STRING"), rows, narrow=narrow)
 
 
 def test_a_cut_through_a_character_leaves_valid_text_and_other_columns_stay(spark):
@@ -96,6 +90,13 @@ def test_a_cut_through_a_character_leaves_valid_text_and_other_columns_stay(spar
     assert (second.kept, second.clean_text) == (b"one \xc2\xb0 two", "one  two")
 
 
+def test_a_key_with_half_of_all_rows_is_sorted_by_many_tasks(spark):
+    rows = spark.range(40_000).selectExpr("if(id % 2 = 0, 7, id) AS key", "id")
+    sort = RangeSort(rows, lambda batch: [batch], rows.schema, ["key"], range_rows=2048)
+    sizes = sort.per_range(lambda part: pa.record_batch({"n": [len(part.rows)]}), "n BIGINT").toArrow()["n"].to_pylist()
+    assert sum(sizes) == 40_000 and max(sizes) < 3 * 2048
+
+
 def test_too_short_a_length_is_refused(spark):
     with pytest.raises(ValueError, match="at least 16"):
         remove_repeats(documents(spark, []), 15)
