@@ -30,7 +30,7 @@ def quotes_are_sound(text: Column) -> Column:
 
 def records(text: Column) -> Column:
     """The non-empty lines, header included, each as an array of unquoted fields."""
-    return F.transform(F.regexp_extract_all(text, F.lit(_LINE), 0), _fields)
+    return F.transform(F.regexp_extract_all(text, F.lit(_LINE), 0), fields)
 
 
 def to_int(field: Column) -> Column:
@@ -38,8 +38,19 @@ def to_int(field: Column) -> Column:
     return F.regexp_extract(field, r"\A-?[0-9]+\z", 0).try_cast("int")
 
 
-def _fields(line: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1), _unquote)
+def fields(record: Column) -> Column:
+    """The unquoted fields of one record whose quotes are sound."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), _unquote)
+
+
+def line(*values: Column) -> Column:
+    """One record. Null is the empty field, and a field is quoted if it holds a comma, a quote, CR or LF."""
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *(field(or_empty(value.cast("string"))) for value in values))
 
 
 def _unquote(field: Column) -> Column:

@@ -29,30 +29,35 @@ def inspect_files(files: DataFrame) -> DataFrame:
     lines, header = F.col("_lines"), F.get("_lines", 0)
     well_formed = F.col("_sound") & ~F.exists(lines, lambda fields: F.size(fields) > F.size(header))
     data_lines = F.when(well_formed, F.slice(lines, 2, F.size(lines))).otherwise(F.array())
-    read = compute_once(cut, records=F.transform(data_lines, lambda fields: _record(header, fields)))
+    read = compute_once(cut, records=F.transform(data_lines, lambda fields: record(header, fields)))
 
     split = standard_split(F.col("split"))
     n_bad_labels = F.size(F.filter("records.label_id", lambda label_id: ~has_valid_label(label_id)))
-    status = (
-        F.when(split.isNull() | ~split.isin(*SPLITS), "unknown_split")
-        .when(F.size(lines) == 0, "no_header")
-        .when(~well_formed, "malformed")
-        .when(~F.array_contains(header, "free_text"), "missing_text_column")
-        .when(~F.array_contains(header, "label_id"), "missing_label_column")
-        .when(F.size("records") == 0, "no_rows")
-        .when(n_bad_labels > 0, "bad_labels")
-        .otherwise(ACCEPTED)
-    )
+    status = content_status(header, well_formed, F.size("records"), n_bad_labels)
     verdict = {
         "split": split,
-        "status": status,
+        "status": F.when(split.isin(*SPLITS), status).otherwise("unknown_split"),
         "n_records": F.size("records").cast("long"),
         "n_bad_labels": n_bad_labels.cast("long"),
     }
     return read.withColumns(verdict).drop("csv_text", "_lines", "_sound")
 
 
-def _record(header: Column, fields: Column) -> Column:
+def content_status(header: Column, well_formed: Column, n_records: Column, n_bad_labels: Column) -> Column:
+    """The first fault of a file's content, or ``ok``. A file without a header is well formed."""
+    return (
+        F.when(~well_formed, "malformed")
+        .when(header.isNull(), "no_header")
+        .when(~F.array_contains(header, "free_text"), "missing_text_column")
+        .when(~F.array_contains(header, "label_id"), "missing_label_column")
+        .when(n_records == 0, "no_rows")
+        .when(n_bad_labels > 0, "bad_labels")
+        .otherwise(ACCEPTED)
+    )
+
+
+def record(header: Column, fields: Column) -> Column:
+    """The fields of a record read by their header: ``free_text``, ``label_id`` and the ``extra`` columns."""
     text_at, label_at = ((F.array_position(header, name) - 1).cast("int") for name in ("free_text", "label_id"))
     columns = F.zip_with(header, fields, lambda name, value: F.struct(name.alias("name"), value.alias("value")))
     text = F.get(fields, text_at)

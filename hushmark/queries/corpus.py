@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushmark.operators import corpus, deliveries, profiling
+from hushmark.operators.frames import named
 from hushmark.plans import preparation
 from hushmark.queries.dataset import Dataset
 from hushmark.sources import split_csv
@@ -70,16 +71,20 @@ def ingest_split_files(spark: SparkSession, folder: str) -> DataFrame:
 def load_split_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivery unpacked as a corpus folder and loaded from disk, where one faulty file fails its folder."""
     data = Dataset(spark, folder)
-    folders = split_csv.write_delivery_folders(data.table("split_files"), data.scratch("deliveries"))
-    return split_csv.inspect_folders(spark, folders).select(
-        F.substring_index("folder", "/", -1).cast("long").alias("delivery_id"),
-        "split",
-        "status",
-        "loaded",
-        F.size("records").cast("long").alias("n_records"),
-        F.size(F.array_remove("records.label_id", 0)).cast("long").alias("n_toxic"),
-        F.length(F.array_join("records.free_text", "")).cast("long").alias("n_chars"),
-    )
+    root = data.scratch("deliveries")
+    verdicts, records = split_csv.load_folders(split_csv.write_delivery_folders(data.table("split_files"), root), root)
+    sizes = {"n_records": F.count("*"), "n_toxic": F.sum("label"), "n_chars": F.sum(F.length("text"))}
+    loaded = verdicts.join(records.groupBy("folder", "split").agg(*named(sizes)), ["folder", "split"], "left").fillna(0)
+    return loaded.select(F.col("folder").cast("long").alias("delivery_id"), "split", "status", "loaded", *sizes)
+
+
+def load_large_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus written as one CSV file per split and loaded from those in parallel, each record with its position."""
+    data = Dataset(spark, folder)
+    corpus_folder = data.scratch("corpus")
+    split_csv.write_split_files(corpus.canonical_corpus(data.table("labelled_comments")), corpus_folder)
+    loaded = split_csv.read_splits(spark, corpus_folder)
+    return loaded.select("split", "record_no", "comment_id", "text", "label_id", "label")
 
 
 def file_balance_gate(spark: SparkSession, folder: str) -> DataFrame:

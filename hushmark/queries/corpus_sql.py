@@ -121,3 +121,9 @@ FILE_BALANCE_GATE = f"""
 WITH {FILES}
 SELECT file_id, delivery_id, split, {_CLASSES}, n_toxic / count(*) AS toxic_ratio, {_BALANCED}
 FROM loaded GROUP BY file_id, delivery_id, split"""
+
+LOAD_LARGE_CORPUS = """
+WITH renamed AS (SELECT * REPLACE (if(split IN ('validation', 'valid'), 'dev', split) AS split) FROM labelled_comments)
+SELECT split, row_number() OVER (PARTITION BY split ORDER BY comment_id) AS record_no, comment_id,
+    coalesce(free_text, '') AS text, label_id, (label_id > 0)::INT AS label
+FROM renamed WHERE split IN ('train', 'dev', 'test') AND label_id IN (0, 1, 2)"""

@@ -7,7 +7,7 @@ import uuid
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hushmark.errors import ArtifactError
 
@@ -46,6 +46,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()`` with one call into the JVM for all files instead of one for each."""
+    joined = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles())
+    return joined.split("\n") if joined else []
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new, unused path on the same file system."""
     file_system, location = locate(spark, target)

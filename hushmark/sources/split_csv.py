@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from urllib.parse import quote, unquote
+from dataclasses import replace
+from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -12,12 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hushmark.errors import DataError
+from hushmark.functions import csv_text
 from hushmark.functions.tokens import or_empty
 from hushmark.operators import deliveries
-from hushmark.operators.corpus import SPLITS, require_official, standard_split, with_comment_ids
+from hushmark.operators.corpus import SPLITS, binary_label, has_valid_label, require_official, standard_split
 from hushmark.operators.frames import require_columns, small_table
+from hushmark.operators.lookup import LookupTable, TableFacts
 from hushmark.runtime import fan_out, materialize
 from hushmark.sources import files
+from hushmark.sources.csv_ranges import read_csv_files
+from hushmark.sources.single_file import write_lines
 from hushmark.sources.tables import Table
 
 MISSING_FILE = "missing_file"
@@ -31,6 +37,9 @@ _FAULTS = {
     "bad_labels": "has a label_id other than 0, 1 or 2",
 }
 
+# A smaller corpus would be read by a few tasks, so it is spread out for the text work that follows.
+_SMALL_CORPUS_BYTES = 2**27
+
 EXPORTED_COLUMNS = ("comment_id", "free_text", "label_id")
 _EXPORT_SCHEMA = "comment_id BIGINT, free_text STRING, label_id INT, split STRING"
 
@@ -73,8 +82,20 @@ def _export(spark: SparkSession, folder: str) -> Table:
     return Table(spark, folder, partition_by=["split"], file_format="csv", options=_EXPORT_DIALECT)
 
 
-def write_delivery_folders(split_files: DataFrame, root: str) -> list[str]:
-    """Unpack delivered files as ``<root>/<delivery_id>/<split>.csv``, and return the folders now below ``root``.
+def write_split_files(corpus: DataFrame, folder: str) -> None:
+    """Write ``train.csv``, ``dev.csv`` and ``test.csv``: each one file, however large, by ascending ``comment_id``.
+
+    This is the layout that tools outside Spark expect, and that ``read_splits`` loads. None of them may exist yet.
+    """
+    require_columns(corpus, "split", *EXPORTED_COLUMNS)
+    for split in SPLITS:
+        ordered = corpus.where(standard_split(F.col("split")) == split).orderBy("comment_id")
+        lines = ordered.select(csv_text.line(*map(F.col, EXPORTED_COLUMNS)).alias("line"))
+        write_lines(lines, f"{folder}/{split}.csv", ",".join(EXPORTED_COLUMNS))
+
+
+def write_delivery_folders(split_files: DataFrame, root: str) -> DataFrame:
+    """Unpack delivered files as ``<root>/<delivery_id>/<split>.csv``, and return the name of each ``folder``.
 
     Each official split gets its latest file unchanged, faulty or not. The executors write, and a repeated task
     writes the same bytes again.
@@ -94,59 +115,55 @@ def write_delivery_folders(split_files: DataFrame, root: str) -> list[str]:
             yield batch.select(["delivery_id"])
 
     contents = latest.select(F.col("delivery_id").cast("long"), "split", or_empty("csv_text").cast("binary"))
-    contents.mapInArrow(write, "delivery_id BIGINT").count()
-    return [f"{root}/{name}" for name in files.subfolders(spark, root)]
+    file_system, location = files.locate(spark, root)
+    file_system.mkdirs(location)
+    written = contents.mapInArrow(write, "delivery_id BIGINT")
+    return materialize(written.select(F.col("delivery_id").cast("string").alias("folder")).distinct())
 
 
-def inspect_folders(spark: SparkSession, folders: Sequence[str], splits: Sequence[str] = SPLITS) -> DataFrame:
-    """Read ``<split>.csv`` from existing folders: a row per ``folder`` and ``split``, as ``inspect_files`` judges it.
+class LoadedFolders(NamedTuple):
+    """``verdicts`` has the ``status`` and ``header`` of each ``folder`` and ``split``, and whether it was ``loaded``.
 
-    An absent file has the status ``missing_file``. ``loaded`` is true if all files of the folder are sound; otherwise
-    they have no ``records``. A file is one row and so must be below 2 GB; a larger corpus belongs in an export.
+    ``records`` has those of the loaded folders, with ``record_no``, the standard columns and the ``extra`` ones.
     """
-    require_official(splits)
-    names = ",".join(f"{split}.csv" for split in splits)
-    found = spark.read.format("binaryFile").option("pathGlobFilter", f"{{{names}}}").load(list(folders))
-    # Spark lists an empty file but gives no row for it.
-    listed = [(unquote(path), b"") for path in found.inputFiles()]
-    expected = [(f"{files.qualified(spark, folder)}/{split}.csv", None) for folder in folders for split in splits]
-    rows = found.select("path", "content").union(small_table(spark, listed + expected, "path STRING, content BINARY"))
-    folder, split = (F.regexp_extract("path", r"(?s)^[^:]+:(?://[^/]*)?(.*)/(\w+)\.csv$", part) for part in (1, 2))
-    rows = fan_out(rows.withColumns({"folder": folder, "split": split}), "folder").groupBy("folder", "split")
-    text = F.max("content").cast("string")
-    rows = rows.agg(F.try_validate_utf8(text).alias("csv_text"), F.is_valid_utf8(text).alias("_is_text"))
-
-    status = F.when(F.col("_is_text"), F.col("status")).when(~F.col("_is_text"), "malformed").otherwise(MISSING_FILE)
-    loaded = F.bool_and(status == deliveries.ACCEPTED).over(Window.partitionBy("folder"))
-    records = F.when(F.col("loaded"), F.col("records")).otherwise(F.array())
-    judged = deliveries.inspect_files(rows).withColumns({"status": status, "loaded": loaded})
-    return judged.select("folder", "split", "status", "loaded", records.alias("records"))
+
+    verdicts: DataFrame
+    records: DataFrame
+
+
+def load_folders(folders: DataFrame, root: str, splits: Sequence[str] = SPLITS) -> LoadedFolders:
+    """Read ``<root>/<folder>/<split>.csv`` for the distinct names in the column ``folder``, each file by its header.
+
+    A file's status is ``missing_file`` or that which ``inspect_files`` would give it. A folder is loaded if all its
+    files are sound. A large file is read by many tasks, and many small ones by one.
+    """
+    return _load(folders.withColumn("prefix", F.concat("folder", F.lit("/"))), root, splits, recursive=True)
 
 
 def read_splits(spark: SparkSession, folder: str, splits: Sequence[str] = SPLITS) -> DataFrame:
-    """The files ``train.csv``, ``dev.csv`` and ``test.csv`` as one corpus; any faulty file is an error that names it.
+    """The files ``train.csv``, ``dev.csv`` and ``test.csv`` as one corpus; any fault is an error that names its file.
 
-    Each file is read by its own header. Besides ``split``, ``free_text`` and ``label_id`` a comment has the standard
-    ``text`` and binary ``label``, the files' other columns as text, and a ``comment_id``: the files' own if every
-    record has one.
+    Each file is read by its own header, and may be of any size. Besides ``split``, ``free_text`` and ``label_id`` a
+    comment has its ``record_no`` in the file from 1, the standard ``text`` and binary ``label``, the files' other
+    columns as text, and a ``comment_id``: the files' own if every record has one, else one made from its position.
     """
     require_official(splits)
     if not files.exists(spark, folder):
         raise DataError(f"The corpus folder {folder} does not exist.")
-    inspected = materialize(inspect_folders(spark, [folder], splits))
-    headers = sorted(inspected.select("split", "status", F.get("records", 0)["extra"]["name"]).collect())
+    loaded = _load(small_table(spark, [("", "")], "folder STRING, prefix STRING"), folder, splits, recursive=False)
+    headers = sorted(loaded.verdicts.select("split", "status", "header").collect())
     faults = [f"{folder}/{split}.csv {_FAULTS[status]} ({status})" for split, status, _ in headers if status in _FAULTS]
     if faults:
         raise DataError(f"Nothing was loaded: {'; '.join(faults)}.")
 
-    standard = ["split", "free_text", "label_id", "text", "label"]
+    standard = ["split", "record_no", "free_text", "label_id", "text", "label"]
     others = sorted({name for _, _, names in headers for name in names if name.lower() not in standard})
-    corpus = fan_out(deliveries.canonical_records(inspected)).select(*standard, *map(_extra_column, others))
-    if "comment_id" in others:
-        identified = corpus.withColumn("comment_id", F.col("comment_id").try_cast("long"))
-        if identified.where(F.col("comment_id").isNull()).isEmpty():
-            return identified
-    return with_comment_ids(corpus.drop("comment_id"))
+    corpus = loaded.records.select(*standard, *map(_extra_column, others))
+    own_id = F.col("comment_id").try_cast("long")
+    if "comment_id" not in others or not corpus.where(own_id.isNull()).isEmpty():
+        own_id = F.shiftleft(F.array_position(F.lit(list(SPLITS)), F.col("split")), 48) + F.col("record_no")
+    corpus = corpus.withColumn("comment_id", own_id)
+    return fan_out(corpus, "comment_id") if files.usage(spark, folder).n_bytes < _SMALL_CORPUS_BYTES else corpus
 
 
 def read_split(spark: SparkSession, folder: str, split: str) -> DataFrame:
@@ -154,5 +171,41 @@ def read_split(spark: SparkSession, folder: str, split: str) -> DataFrame:
     return read_splits(spark, folder, [split])
 
 
+def _load(folders: DataFrame, root: str, splits: Sequence[str], recursive: bool) -> LoadedFolders:
+    require_official(splits)
+    listing, lines = read_csv_files(folders.sparkSession, root, [f"{split}.csv" for split in splits], recursive)
+    headers = lines.where("record_no = 0").select("file", F.col("fields").alias("header"))
+    expected = folders.withColumn("split", F.explode(F.lit(sorted(set(splits)))))
+    expected = expected.select("folder", "split", F.concat("prefix", "split", F.lit(".csv")).alias("file"))
+    described = _by_file(expected.join(listing, "file", "left").join(headers, "file", "left"))
+
+    def records(of_files: LookupTable) -> DataFrame:
+        rows = of_files.attach(lines.where("record_no > 0")).where(F.col("split").isNotNull())
+        return rows.withColumn("record", deliveries.record(F.col("header"), F.col("fields")))
+
+    tallies = (
+        F.count("*").alias("n_records"),
+        F.count_if(F.size("fields") > F.size("header")).alias("n_too_wide"),
+        F.count_if(~has_valid_label(F.col("record.label_id"))).alias("n_bad_labels"),
+    )
+    counted = described.rows.join(records(described).groupBy("file").agg(*tallies), "file", "left").fillna(0)
+    well_formed = F.col("is_sound") & (F.col("n_too_wide") == 0)
+    status = deliveries.content_status(F.col("header"), well_formed, F.col("n_records"), F.col("n_bad_labels"))
+    status = F.when(F.col("is_sound").isNull(), MISSING_FILE).otherwise(status).alias("status")
+    loaded = F.bool_and(F.col("status") == deliveries.ACCEPTED).over(Window.partitionBy("folder"))
+    verdicts = materialize(counted.select("file", "folder", "split", "header", status).withColumn("loaded", loaded))
+
+    kept = records(replace(described, rows=verdicts.where("loaded"))).select("folder", "split", "record_no", "record.*")
+    standard = {"text": or_empty("free_text"), "label": binary_label(F.col("label_id"))}
+    return LoadedFolders(verdicts.drop("file"), kept.withColumns(standard))
+
+
+def _by_file(described: DataFrame) -> LookupTable:
+    described = materialize(described)
+    row_bytes = F.avg(2 * F.octet_length(F.to_json(F.struct("folder", "header"))))
+    facts, row_bytes = described.agg(TableFacts.aggregate(described, "file"), F.ceil(row_bytes)).first()
+    return LookupTable(described, "file", TableFacts(*facts), row_bytes or 0)
+
+
 def _extra_column(name: str) -> Column:
     return F.get(F.filter("extra", lambda field: field["name"] == name), 0)["value"].alias(name)
