@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hushmark.functions.python_cleaner import PythonCleaner
 from hushmark.functions.reuse import built_once
 from hushmark.functions.tokens import TOKEN, WHITESPACE, or_empty
 
@@ -97,10 +98,12 @@ class Cleaning:
 
     ``skip`` names stages to leave out. ``rule`` is the caller's own Spark SQL expression over ``text``, such as
     ``translate(text, '013', 'oie')``; it runs after the optional stages, before white space is squeezed.
+    ``function`` is the caller's own Python function; it runs first of all.
     """
 
     skip: tuple[str, ...] = ()
     rule: str | None = None
+    function: PythonCleaner | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "skip", tuple(self.skip))
@@ -108,10 +111,20 @@ class Cleaning:
         if unknown:
             raise ValueError(f"Cannot skip {unknown}; the optional stages are {list(OPTIONAL_STAGES)}.")
 
+    @classmethod
+    def by(cls, function: Callable[[str], str]) -> Cleaning:
+        """Clean by a Python function in place of all standard stages. It is given null text as the empty string."""
+        return cls(OPTIONAL_STAGES, function=PythonCleaner.of(function))
+
+    @property
+    def runs_python(self) -> bool:
+        """Whether its expressions call into Python workers."""
+        return self.function is not None
+
     @built_once
     def clean(self, text: Column | str) -> Column:
         """The cleaned text: words separated by single spaces, or the empty string."""
-        text = or_empty(text)
+        text = self.function.apply(or_empty(text)) if self.function else or_empty(text)
         for stage in OPTIONAL_STAGES:
             if stage not in self.skip:
                 text = STAGES[stage](text)
@@ -120,8 +133,8 @@ class Cleaning:
         return _squeeze_spaces(text)
 
     def reaches_across_spaces(self, text: Column) -> Column:
-        """Whether the text has to be cleaned as a whole. Only a tag or a caller's rule can span a space."""
-        return F.lit(True) if self.rule else text.contains("<") & text.contains(">")
+        """Whether the text has to be cleaned as a whole. Only a tag or a caller's own step can span a space."""
+        return F.lit(True) if self.rule or self.function else text.contains("<") & text.contains(">")
 
 
 def words(cleaned: Column | str) -> Column:

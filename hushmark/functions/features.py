@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hushmark.functions.cleaning import Cleaning, words
+from hushmark.functions.python_cleaner import PythonCleaner
 from hushmark.functions.reuse import built_once
 
 KINDS = ("char_ngrams", "words")
@@ -46,13 +48,32 @@ class Features:
 
     def to_dict(self) -> dict:
         """The settings as plain data for JSON."""
-        return asdict(self)
+        settings = asdict(self)
+        if not self.cleaning.function:
+            del settings["cleaning"]["function"]
+        return settings
 
     @classmethod
     def from_dict(cls, settings: dict) -> Features:
-        """The inverse of ``to_dict``."""
-        cleaning = Cleaning(tuple(settings["cleaning"]["skip"]), settings["cleaning"]["rule"])
-        return cls(**{**settings, "cleaning": cleaning})
+        """The inverse of ``to_dict``. Fails if a stored cleaning function cannot be loaded."""
+        cleaning = dict(settings["cleaning"])
+        if "function" in cleaning:
+            cleaning["function"] = PythonCleaner(**cleaning["function"])
+            cleaning["function"].load()
+        return cls(**{**settings, "cleaning": Cleaning(**cleaning)})
+
+
+@dataclass(frozen=True)
+class Scaling:
+    """What a linear model sees of a text's counts: only their ``presence``, or a vector of ``unit_length``, or both."""
+
+    presence: bool = False
+    unit_length: bool = False
+
+    def apply(self, counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Scale positive counts, given the number of the text that each belongs to."""
+        values = np.ones(len(counts)) if self.presence else counts.astype(float)
+        return values / np.sqrt(np.bincount(texts, values**2))[texts] if self.unit_length else values
 
 
 def _char_ngrams(cleaned: Column | str, size: int) -> Column:

@@ -17,13 +17,15 @@ def built_once(build: Callable[Arguments, Built]) -> Callable[Arguments, Built]:
 
     Every node of an expression costs several calls into the JVM, and a stream plans each batch anew. An unresolved
     expression is immutable and belongs to no DataFrame or session, so one copy serves them all. Columns cannot be
-    compared, so a call that passes one is not remembered.
+    compared, so a call that passes one is not remembered. Nor is one with settings whose ``runs_python`` is true: such
+    an expression belongs to one Spark context.
     """
     remembered = lru_cache(maxsize=64)(build)
 
     @wraps(build)
     def choose(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Built:
-        has_column = any(isinstance(value, Column) for value in (*args, *kwargs.values()))
-        return (build if has_column else remembered)(*args, **kwargs)
+        given = (*args, *kwargs.values())
+        is_unique = any(isinstance(value, Column) or getattr(value, "runs_python", False) for value in given)
+        return (build if is_unique else remembered)(*args, **kwargs)
 
     return choose

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,6 +18,11 @@ SUPPORT = "support"
 HASH_ENTRY_BYTES = 64
 
 
+def count_by_support(support: str) -> Column:
+    """The aggregate that yields ``LookupTable.support_counts`` for a SQL expression."""
+    return F.expr(f"array({', '.join(f'count_if({support} >= {2**power})' for power in range(40))})")
+
+
 class TableFacts(NamedTuple):
     """What one pass over a keyed table tells: its size, and a digest of its content that ignores row order."""
 
@@ -34,13 +40,15 @@ class TableFacts(NamedTuple):
 @dataclass(frozen=True)
 class LookupTable:
     """One row per ``key``. ``array_bytes`` bounds what a row holds besides the key and plain numbers, and
-    ``total_support`` is the sum of the ``support`` column if there is one."""
+    ``total_support`` is the sum of the ``support`` column if there is one. ``support_counts``, if known, tells how
+    many rows have a support of at least 1, 2, 4 and so on."""
 
     rows: DataFrame
     key: str
     facts: TableFacts
     array_bytes: int = 0
     total_support: int = 0
+    support_counts: Sequence[int] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, array_bytes: int = 0) -> LookupTable:
@@ -68,7 +76,13 @@ class LookupTable:
         return self.facts.n_rows <= self.capacity
 
     def commonest(self) -> DataFrame:
-        """The rows with over ``1 / capacity`` of the support, of which there cannot be more than ``capacity``."""
+        """The rows with the most support, as many as provably fit the ``capacity``.
+
+        Without ``support_counts`` those are only the ones with over ``1 / capacity`` of the total.
+        """
+        for power, n_rows in enumerate(self.support_counts):
+            if 0 < n_rows <= self.capacity:
+                return self.rows.where(F.col(SUPPORT) >= 2**power)
         if not (self.total_support and self.capacity):
             return self.rows.limit(0)
         return self.rows.where(F.col(SUPPORT) > self.total_support // self.capacity)
@@ -77,18 +91,28 @@ class LookupTable:
         """Add the table's values to each row of ``probe``; null where its key is unknown. This starts no job.
 
         A table that fits is broadcast and ``probe`` is not shuffled. Of a larger one only the commonest keys are
-        broadcast. The rows they leave open look up each pair of key and salt once and then join on the pair, so no
-        key meets in one task.
+        broadcast, and the rows they leave open go through ``fetch``.
         """
         if self.fits_broadcast:
             return probe.join(F.broadcast(self.rows.drop(SUPPORT)), self.key, "left")
-        common, pair = F.broadcast(self.commonest().drop(SUPPORT)), [self.key, "_salt"]
-        still_open = probe.join(common, self.key, "left_anti").withColumn("_salt", salt(probe, *probe.columns))
-        answers = still_open.select(*pair).distinct().join(self.rows.drop(SUPPORT).hint("merge"), self.key)
-        late = still_open.join(answers.hint("merge"), pair, "left").drop("_salt")
+        common = F.broadcast(self.commonest().drop(SUPPORT))
+        late = self.fetch(probe.join(common, self.key, "left_anti"), probe.columns).select(*probe.columns, "_found.*")
         return probe.join(common, self.key).unionByName(late)
 
+    def fetch(self, probe: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add the struct ``_found`` with the table's values, without a broadcast. ``probe`` is computed once.
 
-def salt(rows: DataFrame, *columns: str) -> Column:
-    """A number that spreads rows over all tasks. It is a hash, so a retried task sends each row the same way."""
-    return F.pmod(F.xxhash64(*columns), F.lit(4 * parallelism(rows.sparkSession)))
+        Its rows are dealt into lanes by their key and a salt, so no key meets in one task. Each lane asks for its key
+        once, and the answer comes back to the lane. A table that is stored in buckets is not shuffled at all. The salt
+        is a hash of ``spread_by``, so a retried task sends each row the same way.
+        """
+        key, salt = F.col(self.key), F.xxhash64(*spread_by)
+        salt = F.when(key.isNull(), salt).otherwise(F.pmod(salt, F.lit(4 * parallelism(probe.sparkSession))))
+        dealt = probe.select(F.xxhash64(key, salt).alias("_salted"), F.struct("*").alias("_probe"))
+        # Behind a generator, Catalyst cannot push either use's filters and pruning down, so both read one shuffle.
+        dealt = dealt.repartition("_salted").select("_salted", F.inline(F.array("_probe")))
+        asked = dealt.select("_salted", key).distinct().join(self.rows.hint("merge"), self.key)
+        answers = asked.select("_salted", key, F.struct(*self.values)).toDF("_lane", "_asked", "_found")
+        # As an equality the key would be a join key too, and have the rows shuffled again.
+        is_answer = (F.col("_salted") == F.col("_lane")) & key.between(F.col("_asked"), F.col("_asked"))
+        return dealt.join(answers.hint("merge"), is_answer, "left").drop("_salted", "_lane", "_asked")

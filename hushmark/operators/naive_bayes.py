@@ -21,7 +21,7 @@ from hushmark.functions.features import Features
 from hushmark.functions.numeric import total
 from hushmark.operators.corpus import class_counts
 from hushmark.operators.frames import named, sum_by
-from hushmark.operators.lookup import SUPPORT, LookupTable, TableFacts
+from hushmark.operators.lookup import SUPPORT, LookupTable, TableFacts, count_by_support
 from hushmark.operators.model import Model
 from hushmark.operators.pieces import PIECE, cleaned_piece, explode_features, explode_pieces
 from hushmark.operators.weights import Weights
@@ -96,7 +96,8 @@ class NgramCounts:
 
     def __init__(self, table: DataFrame, features: Features = Features(), pieces: DataFrame | None = None) -> None:
         self.table, self.features, self._pieces = table, features, pieces
-        totals, facts = table.agg(Estimate().totals(), TableFacts.aggregate(table, "ngram")).first()
+        measures = Estimate().totals(), TableFacts.aggregate(table, "ngram"), count_by_support("n_clean + n_toxic")
+        totals, facts, self._support_counts = table.agg(*measures).first()
         self.totals, self._facts = Totals(*totals), TableFacts(*facts)
 
     def extended(self, train: DataFrame) -> NgramCounts:
@@ -111,10 +112,16 @@ class NgramCounts:
 
     def weights(self, columns: Mapping[str, Column]) -> Weights:
         """Weights for scoring, with one weight column per named expression over the counts."""
+        rows = self.table.select("ngram", (F.col("n_clean") + F.col("n_toxic")).alias(SUPPORT), *named(columns))
+        return self.with_shortcuts(LookupTable(rows, "ngram", self._facts, total_support=sum(self.totals[:2])))
+
+    def with_shortcuts(self, table: LookupTable) -> Weights:
+        """Any weights whose support is these counts, with the scores of the commonest training tokens worked out."""
+        weights = Weights(replace(table, support_counts=self._support_counts), self.features)
         uses = F.col("n_clean") + F.col("n_toxic")
-        rows, n_uses = self.table.select("ngram", uses.alias(SUPPORT), *named(columns)), sum(self.totals[:2])
-        weights = Weights(LookupTable(rows, "ngram", self._facts, total_support=n_uses), self.features)
-        return weights if self._pieces is None else weights.with_shortcuts(self._pieces.withColumn("n", uses), n_uses)
+        if self._pieces is None:
+            return weights
+        return weights.with_shortcuts(self._pieces.withColumn("n", uses), sum(self.totals[:2]))
 
     def model(self, alpha: float = ALPHA) -> Model:
         """The complement model, which needs nothing beyond the counts."""

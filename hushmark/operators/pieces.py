@@ -32,9 +32,13 @@ def explode_pieces(rows: DataFrame, columns: Sequence[str], cleaning: Cleaning,
 
 
 @built_once
-def cleaned_piece(cleaning: Cleaning) -> Column:
-    """The cleaned form of each piece; nothing is cleaned twice."""
-    return F.when(F.col("is_cleaned"), F.col("piece")).otherwise(cleaning.clean("piece"))
+def cleaned_piece(cleaning: Cleaning, has_tokens: bool = False) -> Column:
+    """The cleaned form of each piece of a text, or if ``has_tokens`` also of a lone token. Nothing is cleaned twice."""
+    if not cleaning.runs_python:
+        return F.when(F.col("is_cleaned"), F.col("piece")).otherwise(cleaning.clean("piece"))
+    # Spark calls a Python function for every row, whatever condition surrounds it.
+    alone = cleaning.clean(F.when(~F.col("is_cleaned"), F.col("piece")))
+    return F.when(F.col("is_cleaned"), F.col("piece")).otherwise(alone) if has_tokens else F.col("piece")
 
 
 def explode_features(rows: DataFrame, features: Features) -> DataFrame:

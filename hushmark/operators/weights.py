@@ -14,7 +14,7 @@ from hushmark.functions.numeric import exact_parts
 from hushmark.functions.reuse import built_once
 from hushmark.functions.tokens import or_empty, tokens
 from hushmark.operators.frames import join_back, named, sum_by
-from hushmark.operators.lookup import HASH_ENTRY_BYTES, LookupTable, salt
+from hushmark.operators.lookup import HASH_ENTRY_BYTES, SUPPORT, LookupTable
 from hushmark.operators.pieces import PIECE, cleaned_piece, explode_features, explode_pieces
 from hushmark.runtime import broadcast_budget, fan_out, materialize
 
@@ -51,7 +51,7 @@ class Weights:
         cleaned = likely.withColumn("cleaned", self.features.cleaning.clean("piece"))
         # A piece that cleaning leaves as it is can stand in for an already cleaned word too.
         marked = cleaned.withColumn("is_word", F.col("cleaned") == F.col("piece"))
-        parts = self._ngram_parts(marked, ["piece", "is_word", "n"], self._amounts())
+        parts = self._ngram_parts(marked, ["piece"], ["piece", "is_word", "n"], self._amounts())
         scored = self._add_up(parts, ["piece", "is_word", "n"])
         scored = scored.withColumn("share", F.col("n") * F.col("n_ngrams") / max(n_occurrences, 1))
         return replace(self, shortcuts=scored.where(F.col("share") > 1 / MAX_SHORTCUTS).drop("n"))
@@ -69,7 +69,7 @@ class Weights:
     ) -> DataFrame:
         """Like ``sum_texts`` for a column of single tokens, each cleaned alone unless it ``is_cleaned``."""
         pieces = rows.select(*keys, F.col(word).alias("piece"), F.lit(is_cleaned).alias("is_cleaned"))
-        return self._add_up(self._piece_parts(pieces, keys), keys)
+        return self._add_up(self._piece_parts(pieces, keys, has_tokens=not is_cleaned), keys)
 
     def score_words(self, rows: DataFrame, word: str = "word", is_cleaned: bool = False) -> DataFrame:
         """Add to each row the ``score`` of its ``word``: the sum of ``weight`` over the word's n-grams."""
@@ -94,7 +94,7 @@ class Weights:
         for step in _steps_to_pieces(per_token):
             pieces = pieces.select(*keys, *step)
         groups = [name for name in pieces.columns if name not in PIECE]
-        sums = sum_by(self._piece_parts(pieces, keys, test), *groups)
+        sums = sum_by(self._piece_parts(pieces, keys, per_token, test), *groups)
 
         scores = _scores_of_text(per_token, test is not None)
         # Spark's first() would copy the row again for every token.
@@ -103,27 +103,15 @@ class Weights:
         scored = scored.select(*keys, "_row.*", "_scores")
         return scored.withColumns({name: F.col("_scores")[name] for name in scores}).drop("_scores")
 
-    def _piece_parts(self, pieces: DataFrame, keys: Sequence[str], test: PieceTest | None = None) -> DataFrame:
+    def _piece_parts(
+        self, pieces: DataFrame, keys: Sequence[str], has_tokens: bool = False, test: PieceTest | None = None
+    ) -> DataFrame:
         """Replace each piece with one or more rows of exact parts that add up to its amounts."""
-        carried, amounts = [name for name in pieces.columns if name not in PIECE], self._amounts()
+        carried = [name for name in pieces.columns if name not in PIECE] + (["_n_passed"] if test else [])
         looked_up, ready = self._with_shortcuts_applied(pieces, test)
-        is_open, cleaned = F.col("piece").isNotNull(), cleaned_piece(self.features.cleaning)
-        carried += ["_n_passed"] if test else []
-        if self.table.fits_broadcast:
-            rows = looked_up.withColumn("cleaned", F.when(is_open, cleaned)).drop(*PIECE)
-            return self._ngram_parts(rows, carried, {name: F.coalesce(ready[name], amounts[name]) for name in amounts})
-
-        # With a large table each distinct open piece is scored once. A long piece is known by its digest.
-        spelled = F.concat(F.col("is_cleaned").cast("int").cast("string"), "piece")
-        token = F.when(F.octet_length(spelled) < 64, spelled).otherwise(F.sha2(spelled, 256))
-        still_open = looked_up.where(is_open).withColumns({"_token": token, "_salt": salt(pieces, *keys)})
-        wanted = still_open.select("_token", "_salt", *PIECE).distinct()
-        distinct = fan_out(wanted.drop("_salt"), "_token").distinct().select("_token", cleaned.alias("cleaned"))
-        scores = sum_by(self._ngram_parts(distinct, ["_token"], amounts), "_token")
-        answers = wanted.drop(*PIECE).join(scores.hint("merge"), "_token")
-        late = still_open.join(answers.hint("merge"), ["_token", "_salt"], "left")
-        settled = looked_up.where(~is_open).select(*carried, *named(self._parts(ready)))
-        return settled.unionByName(late.select(*settled.columns))
+        cleaned = F.when(F.col("piece").isNotNull(), cleaned_piece(self.features.cleaning, has_tokens))
+        amounts = {name: F.coalesce(ready[name], amount) for name, amount in self._amounts().items()}
+        return self._ngram_parts(looked_up.withColumn("cleaned", cleaned).drop(*PIECE), keys, carried, amounts)
 
     def _with_shortcuts_applied(self, pieces: DataFrame, test: PieceTest | None) -> tuple[DataFrame, dict[str, Column]]:
         """The pieces, with ``piece`` null where a shortcut applies; and the amounts that it gives there."""
@@ -133,7 +121,10 @@ class Weights:
         looked_up, ready = pieces, dict.fromkeys(amounts, F.lit(None).cast("long"))
         if self.shortcuts is not None and capacity:
             names = {"piece": "_common", **{name: f"_ready_{name}" for name in amounts}}
-            common = self.shortcuts.where(F.col("share") > 1 / capacity).drop("share").withColumn("_passed", passed)
+            common = self.shortcuts
+            if capacity < MAX_SHORTCUTS:
+                common = common.orderBy(F.desc("share"), "piece").limit(capacity)
+            common = common.drop("share").withColumn("_passed", passed)
             applies = (F.col("piece") == F.col("_common")) & (F.col("is_word") | ~F.col("is_cleaned"))
             looked_up = pieces.join(F.broadcast(common.withColumnsRenamed(names)), applies, "left")
             looked_up = looked_up.withColumn("piece", F.when(F.col("_common").isNull(), F.col("piece")))
@@ -155,9 +146,26 @@ class Weights:
             parts[name], parts[f"_fine_{name}"] = exact_parts(amounts[name])
         return parts
 
-    def _ngram_parts(self, cleaned: DataFrame, carried: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
-        weighted = self.table.attach(explode_features(cleaned, self.features))
-        return weighted.select(*carried, *named(self._parts(amounts)))
+    def _ngram_parts(
+        self, cleaned: DataFrame, keys: Sequence[str], carried: Sequence[str], amounts: dict[str, Column]
+    ) -> DataFrame:
+        """Cut ``cleaned`` into n-grams, once, and weigh them.
+
+        If the table is too large to broadcast, its commonest n-grams still are, and their parts are summed in place.
+        Only those sums and the rare n-grams are shuffled: to the table's answers, and back to their ``keys``.
+        """
+        ngrams, parts = explode_features(cleaned, self.features), self._parts(amounts)
+        if self.table.fits_broadcast:
+            return self.table.attach(ngrams).select(*carried, *named(parts))
+        common = F.broadcast(self.table.commonest().drop(SUPPORT).withColumn("_is_common", F.lit(True)))
+        rare = F.when(F.col("_is_common").isNull(), F.col("ngram")).alias("ngram")
+        summed = sum_by(ngrams.join(common, "ngram", "left").select(*carried, rare, *named(parts)), *carried, "ngram")
+
+        found = {name: F.col("_found")[name] for name in self.table.values}
+        once = self._parts({**found, "n_known": found[self.table.values[0]].isNotNull().cast("long")})
+        is_settled, n = F.col("ngram").isNull(), F.col("n_ngrams")
+        late = {name: F.when(is_settled, F.col(name)).otherwise(n * part) for name, part in once.items()}
+        return self.table.fetch(summed, keys).withColumns(late).select(*carried, *parts).repartition(*keys)
 
     def _add_up(self, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
         weights = {name: _joined(F.col(name), F.col(f"_fine_{name}")) for name in self.table.values}

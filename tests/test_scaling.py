@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hushmark import Moderator, canonical_corpus, load_moderator
+from hushmark import Moderator, Threshold, canonical_corpus, load_moderator, save_model
 from hushmark.operators import deliveries
 from hushmark.operators.frames import drop_copies
 from hushmark.operators.lookup import SUPPORT, LookupTable
@@ -64,13 +64,24 @@ def test_a_large_model_scores_lazily_and_to_the_same_bits(static, model_folder,
     assert context.statusTracker().getJobIdsForGroup(f"planning-{budget}") == []
     context.setJobGroup("", "")
     plan = plan_of(explained)
-    assert "ExistingRDD" not in plan and "SortMergeJoin [_token" in plan and "SortMergeJoin [message_id" not in plan
+    assert "ExistingRDD" not in plan and "SortMergeJoin [_salted" in plan and "SortMergeJoin [message_id" not in plan
+    assert plan.count("ReadSchema: struct<message_id:bigint,text:string>") == plan.count("posexplode(") == 1
     assert sorted(explained.collect()) == expected
     assert sorted(moderator.model.margins(messages, ["message_id"]).collect()) == [
         (row.message_id, row.margin) for row in expected
     ]
 
 
+def test_a_large_model_is_stored_in_buckets_that_scoring_reads_in_place(static, awkward, plan_of, tmp_path):
+    model, folder = static.model, f"{tmp_path}/the team's model"
+    static.spark.conf.set(BROADCAST_SETTING, "5000")
+    save_model(model, folder, Threshold.shipped())
+    explained = load_moderator(static.spark, folder, static.lexicon()).explain(static.messages())
+    assert plan_of(explained).count("Exchange hashpartitioning(ngram") == 1, "only the questions are shuffled"
+    assert "Bucketed: true" in plan_of(explained) and static.spark.catalog.listTables() == []
+    assert sorted(explained.collect()) == sorted(awkward.moderator().explain(awkward.messages()).collect())
+
+
 def test_a_chat_history_checkpoints_and_shuffles_its_text_once(static, plan_of, monkeypatch):
     moderated, stored = static.moderator().moderate(static.messages("session_id", "received_at")), []
     checkpoint = type(moderated).checkpoint
