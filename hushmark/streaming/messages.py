@@ -14,7 +14,8 @@ from hushmark.operators.frames import sum_by
 from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.moderation import flag_counts, with_flag_rate
 from hushmark.sources.artifacts import load_moderator
-from hushmark.streaming.views import LiveView, SeenIds, start_views
+from hushmark.streaming.seen_ids import SeenIds
+from hushmark.streaming.views import LiveView, start_views
 
 # A burst is at least this many flagged messages in one chat, each at most this long after the one before.
 BURST_MIN_MESSAGES = 3

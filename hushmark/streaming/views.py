@@ -7,14 +7,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hushmark.errors import ArtifactError
-from hushmark.operators.frames import drop_copies, join_back
 from hushmark.runtime import materialize
 from hushmark.sources import files
 from hushmark.sources.tables import Table
+from hushmark.streaming.seen_ids import SeenIds
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -48,37 +47,6 @@ class LiveView:
         return Table(spark, f"{folder}/{self.name}", combine=self.combine)
 
 
-@dataclass(frozen=True)
-class SeenIds:
-    """A table of the ids a stream has handled, by the day of a ``moment`` that every copy shares with its original.
-
-    A batch is compared only with the ids of its own days. That is exact however late a copy comes, yet the stream
-    keeps no state that grows.
-    """
-
-    key: str
-    moment: str
-
-    def new_rows(self, folder: str, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Each row of the batch that no earlier one had, once and partitioned by id."""
-        once = drop_copies(batch, self.key)
-        if not batch_id:
-            return once
-        days = [row.day for row in self._ids(batch).select("day").distinct().collect()]
-        earlier = self._table(batch, folder).read().where(F.col("day").isin(days))
-        return join_back(once, earlier.select(self.key), [self.key], "left_anti")
-
-    def add(self, folder: str, batch: DataFrame, batch_id: int) -> None:
-        """Store the ids of a batch. Sorting lets later scans skip the other days."""
-        self._table(batch, folder).add(self._ids(batch).distinct().sortWithinPartitions("day"), batch_id)
-
-    def _ids(self, batch: DataFrame) -> DataFrame:
-        return batch.select(self.key, F.coalesce(F.floor(F.unix_seconds(self.moment) / 86400), F.lit(0)).alias("day"))
-
-    def _table(self, batch: DataFrame, folder: str) -> Table:
-        return Table(batch.sparkSession, f"{folder}/seen_ids")
-
-
 def start_views(
     stream: DataFrame,
     folder: str,
@@ -94,7 +62,8 @@ def start_views(
     It resumes only with the same views and ``settings``: a view added later would lack the earlier batches. With
     ``seen``, a row that an earlier batch had is left out.
     """
-    _pin_settings(stream.sparkSession, folder, {"tables": sorted(view.name for view in views), **(settings or {})})
+    layout = {"tables": sorted(view.name for view in views), "index columns": seen and [seen.key, seen.moment]}
+    _pin_settings(stream.sparkSession, folder, {**layout, **(settings or {})})
 
     def update_views(batch: DataFrame, batch_id: int) -> None:
         rows = batch if seen is None else seen.new_rows(folder, batch, batch_id)

@@ -27,7 +27,8 @@ from hushmark.sources import inputs
 from hushmark.sources.tables import Table
 from hushmark.streaming import labels, messages
 from hushmark.streaming.inputs import replay_table, stateful_session, watch_folder
-from hushmark.streaming.views import LiveView, SeenIds, start_views
+from hushmark.streaming.seen_ids import SeenIds
+from hushmark.streaming.views import LiveView, start_views
 from tests.awkward_data import START
 from tests.support import assert_same_rows, cluster_like, run_sql
 
