@@ -6,7 +6,8 @@ from pyspark import cloudpickle
 
 from hushmark.errors import ArtifactError, DataError, GateError, HushmarkError
 from hushmark.functions.cleaning import ANY_LETTER_OR_NUMBER, VIETNAMESE_ALPHABET, Cleaning
-from hushmark.functions.features import Features
+from hushmark.functions.features import Features, Scaling
+from hushmark.operators.classifiers import BayesClassifier, Fit, LinearClassifier, TrainingSet
 from hushmark.operators.corpus import canonical_corpus
 from hushmark.operators.holdout import evaluate_model
 from hushmark.operators.lexicon import Lexicon
@@ -14,7 +15,17 @@ from hushmark.operators.model import Model, Threshold
 from hushmark.operators.moderation import Moderator
 from hushmark.operators.naive_bayes import NaiveBayes
 from hushmark.runtime import build_session
-from hushmark.sources.artifacts import load_model, load_moderator, load_threshold, save_model, save_threshold
+from hushmark.sources.artifacts import (
+    load_model,
+    load_moderator,
+    load_release,
+    load_threshold,
+    promote,
+    roll_back,
+    save_model,
+    save_threshold,
+)
+from hushmark.sources.split_csv import read_split, read_splits, write_split_files
 
 # Task code travels with the job, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,22 +34,33 @@ __all__ = [
     "ANY_LETTER_OR_NUMBER",
     "VIETNAMESE_ALPHABET",
     "ArtifactError",
+    "BayesClassifier",
     "Cleaning",
     "DataError",
     "Features",
+    "Fit",
     "GateError",
     "HushmarkError",
     "Lexicon",
+    "LinearClassifier",
     "Model",
     "Moderator",
     "NaiveBayes",
+    "Scaling",
     "Threshold",
+    "TrainingSet",
     "build_session",
     "canonical_corpus",
     "evaluate_model",
     "load_model",
     "load_moderator",
+    "load_release",
     "load_threshold",
+    "promote",
+    "read_split",
+    "read_splits",
+    "roll_back",
     "save_model",
     "save_threshold",
+    "write_split_files",
 ]

@@ -1,19 +1,21 @@
 """Any MLlib classifier in the place of Naive Bayes, behind the same ``Model`` interface.
 
-Every training n-gram has a feature of its own. MLlib keeps a fitted model's arrays in one process, so a vocabulary
-beyond its memory needs the built-in Naive Bayes or logistic model, which are tables throughout.
+Every training n-gram has a feature of its own. MLlib keeps a fitted model's arrays in one process, so it is refused a
+vocabulary beyond the broadcast budget. Its plain Naive Bayes is fitted as a table instead, and has no such limit.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel, NaiveBayesModel
+from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel, NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import Binarizer, IDFModel, MaxAbsScalerModel, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -21,18 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from hushmark.errors import DataError
 from hushmark.functions.features import Features
+from hushmark.operators.classifiers import BayesClassifier, Classifier, Fit, TrainingSet, fit_classifier
 from hushmark.operators.corpus import COMMENT_KEY
 from hushmark.operators.frames import join_back
 from hushmark.operators.lookup import LookupTable
 from hushmark.operators.model import Model
-from hushmark.operators.naive_bayes import class_sizes
+from hushmark.operators.naive_bayes import VARIANTS, class_sizes
 from hushmark.operators.vocabulary import build_vocabulary, count_vectors, freeze_vocabulary
 from hushmark.operators.weights import Weights
-from hushmark.runtime import materialize
+from hushmark.runtime import BROADCAST_SETTING, broadcast_budget, materialize
 
 # Steps that rescale features but leave each n-gram in its place.
 _RESCALERS = (Binarizer, IDFModel, MaxAbsScalerModel, Normalizer)
+# A double for each of the two classes.
+_BYTES_PER_FEATURE = 16
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -66,18 +72,56 @@ class EstimatorModel(Model):
         return predicted.select(*keys, margin.alias("margin"))
 
 
-def fit_estimators(classifiers: Mapping[str, Estimator], train: DataFrame, seeds: Weights) -> list[Model]:
-    """Fit classifiers that read ``features`` and ``label``, with the text settings of ``seeds``.
+def fit_estimators(
+    classifiers: Mapping[str, Classifier | Estimator], train: TrainingSet, seeds: Weights
+) -> list[Model]:
+    """Fit table classifiers, and MLlib classifiers that read ``features`` and ``label``.
 
-    One whose margin is a sum of values per n-gram becomes a plain ``Model``. Naive Bayes on rescaled counts keeps
-    its pipeline but still explains words by its log-odds. Only where an n-gram has no value of its own, as in a
+    An MLlib fit whose margin is a sum of values per n-gram becomes a plain ``Model``. Naive Bayes on rescaled counts
+    keeps its pipeline but still explains words by its log-odds. Only where an n-gram has no value of its own, as in a
     forest or when a text's length changes what it adds, are words scored by the ``seeds``.
     """
-    class_sizes(train)
-    vocabulary = freeze_vocabulary(build_vocabulary(train, seeds.features))
-    vectors = materialize(_vectors(train, [*COMMENT_KEY, "label"], vocabulary, seeds.features))
-    fitted = {name: Pipeline(stages=[classifier]).fit(vectors) for name, classifier in classifiers.items()}
-    return [_as_model(name, pipeline, vocabulary, seeds) for name, pipeline in fitted.items()]
+
+    @cache
+    def numbered() -> tuple[LookupTable, DataFrame]:
+        size, budget = train.naive_bayes.counts.totals.vocabulary_size, broadcast_budget(train.comments.sparkSession)
+        if size * _BYTES_PER_FEATURE > budget:
+            raise DataError(
+                f"MLlib would broadcast arrays over {size} n-grams, beyond the {budget} bytes of {BROADCAST_SETTING}. "
+                "Raise that, or use a classifier that returns a table, such as LinearClassifier."
+            )
+        vocabulary = freeze_vocabulary(build_vocabulary(train.comments, train.features))
+        return vocabulary, materialize(_vectors(train.comments, [*COMMENT_KEY, "label"], vocabulary, train.features))
+
+    def fit(name: str, classifier: Classifier | Estimator) -> Model:
+        if not isinstance(classifier, Estimator):
+            return fit_classifier(name, classifier, train, seeds)
+        vocabulary, vectors = numbered()
+        return _as_model(name, Pipeline(stages=[classifier]).fit(vectors), vocabulary, seeds)
+
+    return [fit(name, _as_table_classifier(classifier)) for name, classifier in classifiers.items()]
+
+
+def _as_table_classifier(classifier: Classifier | Estimator) -> Classifier | Estimator:
+    """MLlib's Naive Bayes on plain counts is a formula over the counts per class, so only its settings are needed."""
+    if isinstance(classifier, Pipeline) and len(classifier.getStages()) == 1:
+        return _as_table_classifier(classifier.getStages()[0])
+    if not isinstance(classifier, NaiveBayes) or classifier.isSet("weightCol") or classifier.getSmoothing() <= 0:
+        return classifier
+    is_plain = (classifier.getFeaturesCol(), classifier.getLabelCol()) == ("features", "label")
+    variant = classifier.getModelType()
+    return _SmoothedPriorBayes(variant, classifier.getSmoothing()) if is_plain and variant in VARIANTS else classifier
+
+
+class _SmoothedPriorBayes(BayesClassifier):
+    """Naive Bayes as MLlib defines it: the sizes of the classes are smoothed too."""
+
+    def fit(self, train: TrainingSet) -> Fit:
+        fit = BayesClassifier("complement", self.alpha).fit(train)
+        if self.variant == "complement":
+            return fit
+        n_clean, n_toxic = class_sizes(train.comments)
+        return fit._replace(bias=math.log((n_toxic + self.alpha) / (n_clean + self.alpha)))
 
 
 def _as_model(name: str, pipeline: PipelineModel, vocabulary: LookupTable, seeds: Weights) -> Model:

@@ -1,31 +1,23 @@
 """Logistic regression on length-normalised n-gram counts, whose probabilities saturate far less than Naive Bayes's.
 
 MLlib's solver rescales every feature by its deviation. With a plain L2 penalty and mostly rare n-grams that makes
-the problem so ill-conditioned that hundreds of passes do not converge; conjugate gradients need about ten.
+the problem so ill-conditioned that hundreds of passes do not converge; about ten of ``fit_linear`` do.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hushmark.errors import DataError
-from hushmark.functions.features import Features
-from hushmark.functions.numeric import exact_sum, ratio, sigmoid, softplus, total
-from hushmark.operators.corpus import COMMENT_KEY
-from hushmark.operators.frames import join_back, named
-from hushmark.operators.lookup import SUPPORT, LookupTable
+from hushmark.functions.features import Features, Scaling
+from hushmark.operators.classifiers import PENALTY, LinearClassifier, TrainingSet, scaled_margins
+from hushmark.operators.lookup import LookupTable
 from hushmark.operators.model import Model
-from hushmark.operators.naive_bayes import class_sizes
-from hushmark.operators.vocabulary import euclidean_norm, term_counts
+from hushmark.operators.vocabulary import term_counts
 from hushmark.operators.weights import Weights
-from hushmark.runtime import materialize
-
-PENALTY = 0.00005
 
 
 @dataclass(frozen=True)
@@ -37,93 +29,12 @@ class LogisticModel(Model):
     def margins(self, rows: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
         """``keys`` and the ``margin`` of each text."""
         counts = term_counts(rows.withColumn("text", F.col(text)), keys, self.features, keep_empty=True)
-        margin = ratio(exact_sum(F.col("weight") * F.col("tf")), euclidean_norm()) + self.bias
-        return self.weights.table.attach(counts).groupBy(*keys).agg(margin.alias("margin"))
+        return scaled_margins(self.weights.table.attach(counts), keys, Scaling(unit_length=True), self.bias)
 
 
 def fit_logistic(
     train: DataFrame, features: Features = Features(), penalty: float = PENALTY, tolerance: float = 0.005
 ) -> LogisticModel:
-    """Minimise mean log-loss plus ``penalty`` times the squared weights, to within the share ``tolerance``.
-
-    Weights, gradient and search direction are columns of a table of n-grams, and margins a column of a table of
-    comments. A step joins each table to the n-gram counts once, and only a few sums are collected. The penalty
-    makes the objective strongly convex, so the gradient bounds how far it still is above its minimum.
-    """
-    n_clean, n_toxic = class_sizes(train)
-    counts = materialize(term_counts(train, [*COMMENT_KEY, "label"], features, keep_empty=True))
-    comments = counts.groupBy(*COMMENT_KEY, "label").agg(euclidean_norm().alias("norm"))
-    counts, intercept = counts.where(F.col("ngram").isNotNull()).drop("label"), math.log(n_toxic / n_clean)
-    comments = LookupTable.measure(comments.withColumn("margin", F.lit(intercept)), *COMMENT_KEY)
-    zeros = dict.fromkeys(("weight", "gradient", "direction"), F.lit(0.0))
-    ngrams = LookupTable.measure(counts.groupBy("ngram").agg(F.count("*").alias(SUPPORT), *named(zeros)), "ngram")
-
-    weight, gradient, direction, earlier = map(F.col, ("weight", "gradient", "direction", "earlier_gradient"))
-    objective = comments.rows.agg(F.avg(softplus(F.col("margin")) - F.col("label") * F.col("margin"))).first()[0]
-    while True:
-        table = materialize(_with_gradient(ngrams.rows, counts, comments, penalty))
-        products = gradient**2, gradient * earlier, earlier**2, gradient * direction
-        steepness, overlap, earlier_steepness, along = table.agg(*map(total, products)).first()
-        if steepness / (4 * penalty) <= tolerance * objective:
-            fitted = LookupTable.measure(table.select("ngram", SUPPORT, "weight"), "ngram")
-            return LogisticModel("logistic", Weights(fitted, features), intercept)
-
-        # The Polak-Ribière direction, started afresh whenever it would not lead downhill.
-        momentum = max(steepness - overlap, 0) / earlier_steepness if earlier_steepness else 0.0
-        momentum = momentum if momentum * along < steepness / 2 else 0.0
-        ngrams = replace(ngrams, rows=table.withColumn("direction", momentum * direction - gradient))
-        moving = materialize(_with_change(comments.rows, counts, ngrams))
-        step, shift, reached = _best_step(moving, ngrams.rows, penalty)
-        if not reached < objective:
-            raise DataError(f"The logistic fit makes no more progress at an objective of {objective}.")
-        ngrams = replace(ngrams, rows=ngrams.rows.withColumn("weight", weight + step * direction))
-        comments = replace(comments, rows=moving.withColumn("margin", F.col("margin") + step * F.col("change") + shift))
-        intercept, objective = intercept + shift, reached
-
-
-def _with_gradient(ngrams: DataFrame, counts: DataFrame, comments: LookupTable, penalty: float) -> DataFrame:
-    error = F.try_divide(sigmoid(F.col("margin")) - F.col("label"), F.col("norm") * comments.facts.n_rows)
-    errors = replace(comments, rows=comments.rows.select(*COMMENT_KEY, error.alias("error")))
-    slopes = errors.attach(counts).groupBy("ngram").agg(F.sum(F.col("error") * F.col("tf")).alias("slope"))
-    updated = {"earlier_gradient": F.col("gradient"), "gradient": F.col("slope") + 2 * penalty * F.col("weight")}
-    return join_back(ngrams, slopes, ["ngram"]).withColumns(updated).drop("slope")
-
-
-def _with_change(comments: DataFrame, counts: DataFrame, ngrams: LookupTable) -> DataFrame:
-    """Add ``change``: how far each margin moves in a unit step along the direction."""
-    directions = replace(ngrams, rows=ngrams.rows.select("ngram", SUPPORT, "direction"))
-    sums = directions.attach(counts).groupBy(*COMMENT_KEY).agg(F.sum(F.col("direction") * F.col("tf")).alias("sum"))
-    return join_back(comments, sums, COMMENT_KEY, "left").withColumn("change", ratio("sum", "norm")).drop("sum")
-
-
-def _best_step(comments: DataFrame, ngrams: DataFrame, penalty: float) -> tuple[float, float, float]:
-    """The best step length and shift of the intercept, by Newton's method, and the objective they reach."""
-    weight, direction, change = F.col("weight"), F.col("direction"), F.col("change")
-    products = (penalty * F.sum(product) for product in (weight**2, weight * direction, direction**2))
-    constant, linear, quadratic = ngrams.agg(*products).first()
-
-    def evaluate(step: float, shift: float) -> Row:
-        margin = F.col("margin") + step * change + shift
-        error, spread = sigmoid(margin) - F.col("label"), sigmoid(margin) * sigmoid(-margin)
-        return comments.agg(
-            F.avg(softplus(margin) - F.col("label") * margin) + (constant + 2 * step * linear + step**2 * quadratic),
-            F.avg(error * change) + 2 * (linear + step * quadratic),
-            F.avg(error),
-            F.avg(spread * change**2) + 2 * quadratic,
-            F.avg(spread * change),
-            F.avg(spread),
-        ).first()
-
-    step, shift, damping, here = 0.0, 0.0, 1.0, evaluate(0.0, 0.0)
-    while True:
-        value, by_step, by_shift, step_curvature, mixed, shift_curvature = here
-        scale = damping / (step_curvature * shift_curvature - mixed**2)
-        more_step = scale * (mixed * by_shift - shift_curvature * by_step)
-        more_shift = scale * (mixed * by_step - step_curvature * by_shift)
-        if -(more_step * by_step + more_shift * by_shift) <= (1e-5 if step else 1e-14) * value:
-            return step, shift, value
-        there = evaluate(step + more_step, shift + more_shift)
-        if there[0] < value:
-            step, shift, damping, here = step + more_step, shift + more_shift, 1.0, there
-        else:
-            damping /= 2
+    """Minimise mean log-loss plus ``penalty`` times the squared weights, to within the share ``tolerance``."""
+    fit = LinearClassifier(penalty=penalty, tolerance=tolerance).fit(TrainingSet(train, features))
+    return LogisticModel("logistic", Weights(LookupTable.measure(fit.weights, "ngram"), features), fit.bias)

@@ -9,24 +9,25 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hushmark.functions.features import Features
+from hushmark.operators.classifiers import Classifier, TrainingSet
 from hushmark.operators.curves import ranking_summary
 from hushmark.operators.decisions import ruled_messages
 from hushmark.operators.estimators import fit_estimators
 from hushmark.operators.frames import constant_by, small_table
-from hushmark.operators.holdout import labelled_margins, lock_threshold, threshold_from
+from hushmark.operators.holdout import labelled_margins, threshold_from
 from hushmark.operators.lexicon import STARTER_SEEDS, term_table
 from hushmark.operators.logistic import fit_logistic
-from hushmark.operators.model import Model
+from hushmark.operators.model import Model, Threshold
 from hushmark.operators.naive_bayes import ALPHA, VARIANTS, NaiveBayes
 from hushmark.operators.selection import Quality, Selection, collect_qualities, judge_candidates
 from hushmark.operators.weights import seed_weights
 from hushmark.plans.preparation import checked_corpus
 from hushmark.runtime import materialize
-from hushmark.sources.artifacts import save_model, save_threshold
+from hushmark.sources.artifacts import save_model
 from hushmark.sources.files import write_json
 
 COMPARISON_REPORT = "model_comparison.json"
@@ -80,27 +81,28 @@ def train_custom(
     comments: DataFrame,
     model_folder: str,
     report_folder: str,
-    classifiers: Mapping[str, Estimator],
+    classifiers: Mapping[str, Classifier | Estimator],
     seed_terms: DataFrame | None = None,
     features: Features = Features(),
     strict: bool = False,
 ) -> tuple[Selection, Quality]:
-    """Fit the caller's MLlib ``classifiers`` on the caller's features; store the best with a threshold locked on dev.
+    """Fit the caller's ``classifiers`` on the caller's features; store the best with a threshold locked on dev.
 
-    The first is preferred on a tie. Returns their comparison, and as a yardstick the quality of the built-in Naive
-    Bayes on the same features. A classifier without values per n-gram explains words by ``seed_terms``, or by the
-    starter list.
+    Each is a ``Classifier`` or an MLlib estimator, and the first is preferred on a tie. Returns their comparison, and
+    as a yardstick the quality of the built-in Naive Bayes on the same features. A classifier without values per n-gram
+    explains words by ``seed_terms``, or by the starter list.
     """
     train, dev = _train_and_dev(comments, report_folder, strict)
     if seed_terms is None:
         seed_terms = term_table(comments.sparkSession, STARTER_SEEDS)
-    models = fit_estimators(classifiers, train, seed_weights(seed_terms, features))
-    selection = compare_models(models, dev)
-    (yardstick,) = compare_models([NaiveBayes(train, features).model()], dev).results.values()
-    winner = next(model for model in models if model.variant == selection.winner)
-    threshold = lock_threshold(winner, labelled_margins(winner, dev))
-    _store(winner, selection, model_folder, report_folder, naive_bayes_yardstick=yardstick._asdict())
-    save_threshold(comments.sparkSession, threshold, model_folder)
+    views = TrainingSet(train, features)
+    models = dict(zip(classifiers, fit_estimators(classifiers, views, seed_weights(seed_terms, features))))
+    on_dev = {name: _dev_summary(model, dev) for name, model in models.items()}
+    qualities = {name: _quality(summary) for name, summary in on_dev.items()}
+    selection = Selection(qualities, next(iter(models)), cut=0.0, equal_within=_EQUAL_WITHIN)
+    yardstick, winner = _quality(_dev_summary(views.naive_bayes.model(), dev)), models[selection.winner]
+    threshold = threshold_from(on_dev[selection.winner], winner.model_id)
+    _store(winner, selection, model_folder, report_folder, threshold, naive_bayes_yardstick=yardstick._asdict())
     return selection, yardstick
 
 
@@ -116,9 +118,8 @@ def retrain_from_decisions(
     ruled, counts, n_train = materialize(ruled_messages(messages, decisions)), NaiveBayes(train).counts, train.count()
     models = {"current": counts.model(), "retrained": counts.extended(ruled).model()}
     sizes = {"current": n_train, "retrained": n_train + ruled.count()}
-    on_dev = {name: labelled_margins(model, dev) for name, model in models.items()}
-    on_dev = {name: ranking_summary(margins, score="margin", cut=0.0).first() for name, margins in on_dev.items()}
-    selection = Selection({name: Quality(row.pr_auc, row.f1_at_cut) for name, row in on_dev.items()}, "current", 0.0)
+    on_dev = {name: _dev_summary(model, dev) for name, model in models.items()}
+    selection = Selection({name: _quality(summary) for name, summary in on_dev.items()}, "current", 0.0)
 
     lines = []
     for name, summary in on_dev.items():
@@ -126,8 +127,8 @@ def retrain_from_decisions(
         figures = summary.pr_auc, best.threshold, 2 * best.tp / (best.tp + best.fp + summary.n_toxic)
         lines.append((name, sizes[name], models[name].vocabulary_size, *figures, name == selection.winner))
     winner = models[selection.winner]
-    _store(winner, selection, model_folder, report_folder, n_train=sizes)
-    save_threshold(comments.sparkSession, threshold_from(on_dev[selection.winner], winner.model_id), model_folder)
+    threshold = threshold_from(on_dev[selection.winner], winner.model_id)
+    _store(winner, selection, model_folder, report_folder, threshold, n_train=sizes)
     figures = "n_train BIGINT, vocabulary_size BIGINT, pr_auc DOUBLE, threshold DOUBLE, dev_f1 DOUBLE"
     return small_table(comments.sparkSession, lines, f"model STRING, {figures}, is_primary BOOLEAN")
 
@@ -141,6 +142,15 @@ def compare_models(models: Sequence[Model], dev: DataFrame) -> Selection:
     return _select(reduce(DataFrame.unionByName, scored).withColumnRenamed("margin", "score"), names[0])
 
 
+def _dev_summary(model: Model, dev: DataFrame) -> Row:
+    """One scoring of dev gives both a model's quality and its best threshold."""
+    return ranking_summary(labelled_margins(model, dev), score="margin", cut=0.0).first()
+
+
+def _quality(summary: Row) -> Quality:
+    return Quality(summary.pr_auc, summary.f1_at_cut)
+
+
 def _select(dev_scores: DataFrame, preferred: str) -> Selection:
     qualities = collect_qualities(judge_candidates(dev_scores, "model", cut=0.0))
     return Selection(qualities, preferred, cut=0.0, equal_within=_EQUAL_WITHIN)
@@ -154,8 +164,15 @@ def _train_and_dev(
     return corpus.where(F.col("split") == "train"), corpus.where(F.col("split") == "dev")
 
 
-def _store(model: Model, selection: Selection, model_folder: str, report_folder: str, **more: object) -> None:
-    save_model(model, model_folder)
+def _store(
+    model: Model,
+    selection: Selection,
+    model_folder: str,
+    report_folder: str,
+    threshold: Threshold | None = None,
+    **more: object,
+) -> None:
+    save_model(model, model_folder, threshold)
     report = selection.to_report(alpha=model.alpha, features=model.features.to_dict())
     stored = {"variant": model.variant, "model_id": model.model_id, "vocabulary_size": model.vocabulary_size}
     write_json(model.spark, f"{report_folder}/{COMPARISON_REPORT}", {**report, **more, "stored_model": stored})

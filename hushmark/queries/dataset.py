@@ -15,7 +15,7 @@ from hushmark.operators.model import Model, Threshold
 from hushmark.operators.moderation import Moderator
 from hushmark.operators.naive_bayes import NaiveBayes
 from hushmark.runtime import scratch_folder
-from hushmark.sources.artifacts import save_model, save_threshold
+from hushmark.sources.artifacts import save_model
 from hushmark.sources.inputs import read_input
 
 
@@ -89,6 +89,5 @@ class Dataset:
     def store_model(self) -> str:
         """Store the standard model with the shipped threshold, and return their folder."""
         folder = self.scratch("model")
-        save_model(self.model, folder)
-        save_threshold(self.spark, Threshold.shipped(), folder)
+        save_model(self.model, folder, Threshold.shipped())
         return folder

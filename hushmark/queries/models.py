@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import Binarizer, Normalizer
+import unicodedata
+
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushmark.functions.cleaning import Cleaning
-from hushmark.functions.features import Features
+from hushmark.functions.features import Features, Scaling
 from hushmark.operators import vocabulary
+from hushmark.operators.classifiers import BayesClassifier, LinearClassifier
 from hushmark.operators.corpus import COMMENT_KEY
 from hushmark.operators.frames import named
+from hushmark.operators.linear_fit import log_loss, squared_hinge
 from hushmark.operators.moderation import MESSAGE_KEY
 from hushmark.operators.ordering import top
 from hushmark.plans import training
 from hushmark.queries.dataset import Dataset
-from hushmark.sources.artifacts import load_model, load_moderator, load_threshold
+from hushmark.sources.artifacts import load_model, load_moderator, load_release
 from hushmark.sources.reports import read_report_figures
 
 # An example of a caller's cleaning rule: read digits as the letters they stand for, and close up dotted words.
 UNDISGUISE = "regexp_replace(translate(text, '01345', 'oieas'), '[.*_-]+', '')"
 
-# MLlib always takes a limit on iterations. With this one a fit ends on its tolerance alone.
-NO_ITERATION_LIMIT = 2**31 - 1
-
 
 def char_ngrams(spark: SparkSession, folder: str) -> DataFrame:
     """The character n-gram counts of every comment."""
@@ -101,16 +100,14 @@ def fit_logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_custom_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """The test comments as moderated by the better of two MLlib classifiers trained with a custom cleaning rule.
+    """The test comments as moderated by the better of a caller's two classifiers, trained with a custom cleaning rule.
 
     Both divide by a text's length, so no n-gram has a value of its own and ``spans`` are scored with the fallback list.
     """
     data = Dataset(spark, folder)
-    ridge = LogisticRegression(featuresCol="scaled", regParam=0.5, tol=1e-6, maxIter=NO_ITERATION_LIMIT)
-    presence = Binarizer(inputCol="features", outputCol="present")
     classifiers = {
-        "ridge_on_counts": Pipeline(stages=[Normalizer(inputCol="features", outputCol="scaled"), ridge]),
-        "ridge_on_presence": Pipeline(stages=[presence, Normalizer(inputCol="present", outputCol="scaled"), ridge]),
+        "logistic_on_counts": LinearClassifier(log_loss),
+        "svm_on_presence": LinearClassifier(squared_hinge, 0.0005, Scaling(presence=True, unit_length=True)),
     }
     model_folder, features = data.scratch("model"), Features(Cleaning(rule=UNDISGUISE))
     comparison, yardstick = training.train_custom(
@@ -134,8 +131,7 @@ def serve_custom_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     model_folder, features = data.scratch("model"), Features(ngram_min=4, ngram_max=5)
     training.train_custom(data.comments, model_folder, data.scratch("reports"), classifiers, features=features)
 
-    model = load_model(spark, model_folder)
-    threshold = load_threshold(spark, model_folder, model)
+    model, threshold = load_release(spark, model_folder)
     return threshold.decide(model.with_margins(data.messages(), MESSAGE_KEY, per_token=True)).select(
         "message_id",
         "margin",
@@ -146,6 +142,35 @@ def serve_custom_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def serve_python_cleaner(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message cleaned and scored by a stored model that carries the caller's own Python cleaning function."""
+    data = Dataset(spark, folder)
+    model_folder, features = data.scratch("model"), Features(Cleaning.by(_spell_out_symbols))
+    classifiers = {"complement": BayesClassifier()}
+    training.train_custom(data.comments, model_folder, data.scratch("reports"), classifiers, features=features)
+
+    model, threshold = load_release(spark, model_folder)
+    messages = data.messages().withColumn("cleaned", model.features.cleaning.clean("text"))
+    return threshold.decide(model.with_margins(messages, MESSAGE_KEY)).select(
+        "message_id",
+        "cleaned",
+        "margin",
+        F.lit(threshold.margin).alias("threshold"),
+        "blocked",
+        F.lit(model.vocabulary_size).cast("long").alias("vocabulary_size"),
+    )
+
+
+def _spell_out_symbols(text: str) -> str:
+    """An example of a caller's cleaning function: fold letter variants, drop invisible marks and name each emoji."""
+
+    def spelled(character: str) -> str:
+        category = unicodedata.category(character)
+        return f" {unicodedata.name(character, '')} " if category == "So" else "" if category == "Cf" else character
+
+    return "".join(map(spelled, unicodedata.normalize("NFKC", text))).casefold()
+
+
 def retrain_from_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """The current model beside one that also learned from moderators' verdicts, with the one to serve stored."""
     data = Dataset(spark, folder)

@@ -1,4 +1,9 @@
-"""Stored models and thresholds."""
+"""Stored models and thresholds.
+
+A model's tables go into a new folder, and ``model.json``, swapped last, makes them the ones that count. That one
+document also holds the threshold released with the model, so no reader ever meets one without the other.
+``threshold.json`` is for a threshold tuned or set by hand afterwards.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hushmark.errors import ArtifactError
-from hushmark.functions.features import Features
+from hushmark.functions.features import Features, Scaling
+from hushmark.operators.classifiers import ScaledModel
 from hushmark.operators.estimators import EstimatorModel
 from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.logistic import LogisticModel
@@ -19,83 +25,175 @@ from hushmark.operators.lookup import LookupTable, TableFacts
 from hushmark.operators.model import Model, Threshold, margin_at, probability_at
 from hushmark.operators.moderation import Moderator
 from hushmark.operators.weights import Weights
+from hushmark.runtime import parallelism
 from hushmark.sources import files
+from hushmark.sources.buckets import read_bucketed, write_bucketed
 
 MODEL_FILE = "model.json"
 THRESHOLD_FILE = "threshold.json"
 
-_KINDS = {"linear": Model, "logistic": LogisticModel, "estimator": EstimatorModel}
+_KINDS = {"linear": Model, "logistic": LogisticModel, "scaled": ScaledModel, "estimator": EstimatorModel}
+_ROWS_PER_BUCKET = 2**21
 
 
-def save_model(model: Model, folder: str) -> None:
-    """Store a model with its text settings, replacing an earlier one only once it is complete."""
-    spark = model.spark
-    version = f"version-{uuid.uuid4().hex}"
-    lookups = {"weights": model.weights.table}
-    if isinstance(model, EstimatorModel):
-        lookups["vocabulary"] = model.vocabulary
-        model.pipeline.save(f"{folder}/{version}/pipeline")
-    tables = {name: lookup.rows for name, lookup in lookups.items()} | {"shortcuts": model.weights.shortcuts}
-    schemas = {}
-    for name, table in tables.items():
-        if table is not None:
-            table.write.parquet(f"{folder}/{version}/{name}")
-            schemas[name] = table.schema.jsonValue()
-    storage = {"version": version, "bytes": files.usage(spark, f"{folder}/{version}").n_bytes, "tables": schemas}
-    storage["total_support"] = {name: lookup.total_support for name, lookup in lookups.items()}
+def save_model(model: Model, folder: str, threshold: Threshold | None = None) -> None:
+    """Store a model with its text settings and, if given, its threshold. The earlier ones serve until all is there.
+
+    A table too large to broadcast is stored in buckets, so that scoring never has to shuffle it.
+    """
+    if threshold:
+        threshold.require_fits(model)
     kind = next(name for name, model_class in _KINDS.items() if type(model) is model_class)
-    description = {"model_id": model.model_id, "kind": kind, **model.describe(), "storage": storage}
-    files.write_json(spark, f"{folder}/{MODEL_FILE}", description)
+    description = {"model_id": model.model_id, "kind": kind, **model.describe()}
+    description["storage"] = _write_tables(model, folder)
+    _release(model.spark, folder, description, threshold and _threshold_document(threshold))
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Load a model from storage alone; it gives every text the identical margin that the saved one gave."""
-    stored = files.read_json(spark, f"{folder}/{MODEL_FILE}", "model")
+    return _read_model(spark, folder, files.read_json(spark, f"{folder}/{MODEL_FILE}", "model"))
+
+
+def save_threshold(spark: SparkSession, threshold: Threshold, model_folder: str) -> None:
+    """Store a threshold beside its model, replacing an earlier one. No digit of the margin is lost."""
+    document = {**_threshold_document(threshold), "revision": uuid.uuid4().hex}
+    files.write_json(spark, f"{model_folder}/{THRESHOLD_FILE}", document)
+
+
+def load_threshold(spark: SparkSession, model_folder: str, model: Model) -> Threshold:
+    """Load the threshold for ``model``, refusing one that was tuned for another.
+
+    A hand-written file may give just the probability, ``operating_threshold``, and need not name a model.
+    """
+    return _read_threshold(spark, model_folder, _read_if_there(spark, model_folder, MODEL_FILE) or {}, model)
+
+
+def load_release(spark: SparkSession, folder: str) -> tuple[Model, Threshold]:
+    """The model and the threshold that serve together, even while another job is replacing them."""
+    description = files.read_json(spark, f"{folder}/{MODEL_FILE}", "model")
+    model = _read_model(spark, folder, description)
+    return model, _read_threshold(spark, folder, description, model)
+
+
+def load_moderator(spark: SparkSession, model_folder: str, lexicon: Lexicon) -> Moderator:
+    """The stored model and threshold with a lexicon; fails if either is missing or they do not belong together."""
+    return Moderator(*load_release(spark, model_folder), lexicon)
+
+
+def promote(spark: SparkSession, candidate_folder: str, serving_folder: str) -> None:
+    """Serve a model that was trained, tuned and gated in a folder of its own, switching model and threshold at once."""
+    model, threshold = load_release(spark, candidate_folder)
+    save_model(model, serving_folder, threshold)
+
+
+def roll_back(spark: SparkSession, folder: str) -> None:
+    """Serve again the model that was replaced last, with the threshold it had then. Doing it twice undoes it."""
+    previous = files.read_json(spark, f"{folder}/{MODEL_FILE}", "model").get("previous")
+    if not previous:
+        raise ArtifactError(f"The model in {folder} replaced none that had a threshold.")
+    _read_model(spark, folder, previous)
+    _release(spark, folder, previous, previous["threshold"])
+
+
+def _release(spark: SparkSession, folder: str, description: dict, threshold: dict | None) -> None:
+    """Swap the description. It notes which ``threshold.json`` its own threshold replaces, and what served before."""
+    earlier = _read_if_there(spark, folder, MODEL_FILE, or_damaged=True) or {}
+    tuned = _read_if_there(spark, folder, THRESHOLD_FILE, or_damaged=True)
+    in_use = earlier and _threshold_in_use(earlier, tuned)
+    was_serving = in_use and in_use.get("model_id") in (None, earlier["model_id"])
+    released = {
+        "threshold": threshold,
+        "replaced_threshold": tuned if threshold else earlier.get("replaced_threshold"),
+        "previous": {**earlier, "threshold": in_use, "previous": None} if was_serving else earlier.get("previous"),
+    }
+    files.write_json(spark, f"{folder}/{MODEL_FILE}", description | released)
+
+
+def _threshold_in_use(description: dict, tuned: dict | None) -> dict | None:
+    return description.get("threshold") if tuned in (None, description.get("replaced_threshold")) else tuned
+
+
+def _read_if_there(spark: SparkSession, folder: str, name: str, or_damaged: bool = False) -> dict | None:
+    try:
+        return files.read_json(spark, f"{folder}/{name}", name.removesuffix(".json"))
+    except ArtifactError:
+        if or_damaged or not files.exists(spark, f"{folder}/{name}"):
+            return None
+        raise
+
+
+def _write_tables(model: Model, folder: str) -> dict:
+    version, schemas, buckets = f"version-{uuid.uuid4().hex}", {}, {}
+    lookups = {name: value for name, value in vars(model).items() if isinstance(value, LookupTable)}
+    lookups["weights"] = model.weights.table
+    if isinstance(model, EstimatorModel):
+        model.pipeline.save(f"{folder}/{version}/pipeline")
+    if (shortcuts := model.weights.shortcuts) is not None:
+        shortcuts.write.parquet(f"{folder}/{version}/shortcuts")
+        schemas["shortcuts"] = shortcuts.schema.jsonValue()
+    for name, lookup in lookups.items():
+        schemas[name] = lookup.rows.schema.jsonValue()
+        if lookup.fits_broadcast:
+            lookup.rows.write.parquet(f"{folder}/{version}/{name}")
+        else:
+            buckets[name] = max(parallelism(model.spark), math.ceil(lookup.facts.n_rows / _ROWS_PER_BUCKET))
+            write_bucketed(lookup.rows, f"{folder}/{version}/{name}", "ngram", buckets[name])
+    return {
+        "version": version,
+        "bytes": files.usage(model.spark, f"{folder}/{version}").n_bytes,
+        "tables": schemas,
+        "buckets": buckets,
+        "total_support": {name: lookup.total_support for name, lookup in lookups.items()},
+        "support_counts": {name: [n for n in lookup.support_counts if n] for name, lookup in lookups.items()},
+    }
+
+
+def _read_model(spark: SparkSession, folder: str, stored: dict) -> Model:
     storage = stored["storage"]
     version = f"{folder}/{storage['version']}"
     found = files.usage(spark, version).n_bytes
     if found != storage["bytes"]:
         raise ArtifactError(f"The model in {folder} is incomplete: {found} of {storage['bytes']} bytes are there.")
 
-    tables: dict[str, DataFrame] = {
-        name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{version}/{name}")
-        for name, schema in storage["tables"].items()
-    }
-    lookups = {
-        name: LookupTable(tables[name], "ngram", TableFacts(**stored[name]), total_support=support)
-        for name, support in storage["total_support"].items()
-    }
-    weights = Weights(lookups["weights"], Features.from_dict(stored["features"]), tables.get("shortcuts"))
-    model_class, extra = _KINDS[stored["kind"]], {}
-    if model_class is EstimatorModel:
-        extra = {"vocabulary": lookups["vocabulary"], "pipeline": PipelineModel.load(f"{version}/pipeline")}
-    return model_class(stored["variant"], weights, stored["bias"], stored["alpha"], **extra)
+    def read(name: str) -> DataFrame:
+        schema, path = StructType.fromJson(storage["tables"][name]), f"{version}/{name}"
+        if n_buckets := storage.get("buckets", {}).get(name):
+            return read_bucketed(spark, path, schema, "ngram", n_buckets)
+        return spark.read.schema(schema).parquet(path)
 
+    def lookup(name: str) -> LookupTable:
+        support = {entry: storage[entry][name] for entry in ("total_support", "support_counts") if entry in storage}
+        return LookupTable(read(name), "ngram", TableFacts(**stored[name]), **support)
 
-def save_threshold(spark: SparkSession, threshold: Threshold, model_folder: str) -> None:
-    """Store a threshold beside its model, replacing an earlier one. No digit of the margin is lost."""
-    document = {
+    parts = {name: lookup(name) for name in storage["total_support"]}
+    shortcuts = read("shortcuts") if "shortcuts" in storage["tables"] else None
+    weights = Weights(parts.pop("weights"), Features.from_dict(stored["features"]), shortcuts)
+    if "pipeline" in stored:
+        parts["pipeline"] = PipelineModel.load(f"{version}/pipeline")
+    if "scaling" in stored:
+        parts["scaling"] = Scaling(**stored["scaling"])
+    return _KINDS[stored["kind"]](stored["variant"], weights, stored["bias"], stored["alpha"], **parts)
+
+
+def _threshold_document(threshold: Threshold) -> dict:
+    return {
         "margin_threshold": threshold.margin,
         "operating_threshold": threshold.probability,
         "selection_rule": threshold.selection_rule,
         "date": threshold.locked_on.isoformat(),
         "model_id": threshold.model_id,
     }
-    files.write_json(spark, f"{model_folder}/{THRESHOLD_FILE}", document)
 
 
-def load_threshold(spark: SparkSession, model_folder: str, model: Model) -> Threshold:
-    """Load the threshold for ``model``, refusing one that was tuned for another.
-
-    A hand-written file may give just the probability, ``operating_threshold``, and need not name a model.
-    """
-    path = f"{model_folder}/{THRESHOLD_FILE}"
-    stored = files.read_json(spark, path, "threshold")
+def _read_threshold(spark: SparkSession, folder: str, description: dict, model: Model) -> Threshold:
+    stored = _threshold_in_use(description, _read_if_there(spark, folder, THRESHOLD_FILE))
+    if stored is None:
+        raise ArtifactError(f"No threshold found in {folder}: it was never stored, or storing it did not finish.")
     try:
         locked_on = date.fromisoformat(stored["date"])
         threshold = Threshold(_stored_margin(stored), stored["selection_rule"], stored.get("model_id"), locked_on)
     except (KeyError, ValueError) as error:
-        raise ArtifactError(f"The threshold at {path} has a missing or invalid entry: {error}.") from error
+        raise ArtifactError(f"The threshold in {folder} has a missing or invalid entry: {error}.") from error
     threshold.require_fits(model)
     return threshold
 
@@ -106,9 +204,3 @@ def _stored_margin(stored: dict) -> float:
     if not math.isclose(probability_at(stored["margin_threshold"]), stored["operating_threshold"]):
         raise ValueError("margin_threshold and operating_threshold are not the same cut")
     return stored["margin_threshold"]
-
-
-def load_moderator(spark: SparkSession, model_folder: str, lexicon: Lexicon) -> Moderator:
-    """The stored model and threshold with a lexicon; fails if either is missing or they do not belong together."""
-    model = load_model(spark, model_folder)
-    return Moderator(model, load_threshold(spark, model_folder, model), lexicon)

@@ -16,12 +16,17 @@ from hushmark import (
     NaiveBayes,
     Threshold,
     load_model,
+    load_release,
     load_threshold,
+    promote,
+    roll_back,
     save_model,
     save_threshold,
 )
 from hushmark.operators.frames import small_table, sum_by
 from hushmark.runtime import scratch_folder, shared_folder
+from hushmark.sources import files
+from hushmark.sources.scratch import Scratch
 from hushmark.sources.tables import Table
 from tests.awkward_data import jumbles
 from tests.support import assert_same_rows, in_order, texts_table
@@ -128,3 +133,58 @@ def test_a_threshold_can_be_edited_by_hand(spark, awkward, tmp_path):
         (tmp_path / "threshold.json").write_text(json.dumps(document | mistake))
         with pytest.raises(ArtifactError, match="invalid entry"):
             load_threshold(spark, str(tmp_path), awkward.model)
+
+
+@pytest.fixture
+def releases(awkward):
+    """Two models, each with a threshold of its own."""
+    models = awkward.model, awkward.naive_bayes.model(alpha=0.5)
+    return [(model, Threshold(model.alpha, "tuned", model.model_id)) for model in models]
+
+
+def serving(spark, folder):
+    model, threshold = load_release(spark, folder)
+    return model.alpha, threshold.margin
+
+
+def test_a_stop_at_any_write_leaves_the_earlier_model_and_threshold_serving(spark, releases, tmp_path, monkeypatch):
+    (old, old_threshold), (new, new_threshold) = releases
+    folder, written, write = str(tmp_path), [], files.write_json
+    save_model(old, folder)
+    save_threshold(spark, old_threshold, folder)
+
+    def look_then_write(*arguments):
+        written.append(serving(spark, folder))
+        write(*arguments)
+
+    monkeypatch.setattr(files, "write_json", look_then_write)
+    with pytest.raises(ArtifactError, match="tuned for model"):
+        save_model(new, folder, old_threshold)
+    save_model(new, folder, new_threshold)
+    assert (written, serving(spark, folder)) == ([(1.0, 1.0)], (0.5, 0.5))
+
+
+def test_a_promotion_can_be_retuned_and_rolled_back(spark, releases, tmp_path):
+    live, candidate, by_hand = f"{tmp_path}/live", f"{tmp_path}/candidate", Threshold(7.0, "set by hand")
+    for (model, threshold), folder in zip(releases, (live, candidate)):
+        save_model(model, folder, threshold)
+    with pytest.raises(ArtifactError, match="replaced none"):
+        roll_back(spark, live)
+    save_threshold(spark, by_hand, live)
+    promote(spark, candidate, live)
+    assert serving(spark, live) == (0.5, 0.5)
+    for expected in [(1.0, 7.0), (0.5, 0.5)]:
+        roll_back(spark, live)
+        assert serving(spark, live) == expected
+    save_threshold(spark, by_hand, live)
+    assert serving(spark, live) == (0.5, 7.0)
+
+
+def test_scratch_deletes_only_its_own_tables_and_keeps_the_settings(spark):
+    scratch, settings = Scratch(spark, "test"), spark.conf.getAll
+    table = scratch.write(pairs(spark, ("a", 1)))
+    (path,) = table.inputFiles()
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(path))
+    scratch.release(table)
+    assert not files.exists(spark, path) and spark.conf.getAll == settings
