@@ -22,7 +22,7 @@ from hushmark.plans.rebuild import STAGES, Rebuild
 from hushmark.queries.catalogue import all_queries
 from hushmark.runtime import build_session
 from hushmark.sources import files, inputs, split_csv
-from hushmark.sources.artifacts import save_threshold
+from hushmark.sources.artifacts import promote, roll_back, save_threshold
 from hushmark.sources.inputs import read_input
 from hushmark.streaming import labels, messages
 from hushmark.streaming.inputs import stateful_session, watch_folder
@@ -122,7 +122,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 def _unpack(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write each delivery as a corpus folder of CSV files, and count the files by their status."""
     folders = split_csv.write_delivery_folders(read_input(spark, args.files), args.output)
-    return split_csv.inspect_folders(spark, folders).groupBy("status", "loaded").count()
+    return split_csv.load_folders(folders, args.output).verdicts.groupBy("status", "loaded").count()
 
 
 @_command("profile", "--corpus", "--reports", "--strict")
@@ -177,6 +177,24 @@ def _gate(spark: SparkSession, args: Arguments) -> DataFrame:
     return evaluation.release_gate(cases, args.model, _lexicon(spark, args), args.reports, args.strict)
 
 
+@_command("mine-cases", "--corpus", "--output")
+def _mine_cases(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Collect train comments with distorted spelling as hard cases, and count them by disguise and label."""
+    return evaluation.mine_hard_cases(_corpus(spark, args), args.output).groupBy("note", "label").count()
+
+
+@_command("promote", "--input", "--model")
+def _promote(spark: SparkSession, args: Arguments) -> None:
+    """Serve the model and threshold of another folder, switching both at once."""
+    promote(spark, args.input, args.model)
+
+
+@_command("roll-back", "--model")
+def _roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Serve again the model and threshold that were replaced last."""
+    roll_back(spark, args.model)
+
+
 @_command("moderate", "--messages", "--model", *_LEXICON, "--output", "--spans")
 def _moderate(spark: SparkSession, args: Arguments) -> None:
     """Mask and flag a backlog of messages."""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hushmark.functions.numeric import total
 from hushmark.functions.tokens import or_empty
-from hushmark.operators.frames import drop_copies, require_columns
+from hushmark.operators.frames import drop_copies, join_back, require_columns
 from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.review import flag_reason
 
@@ -35,6 +36,38 @@ def overturn_rates(moderated: DataFrame, lexicon: Lexicon, decisions: DataFrame)
     return counts.withColumn("overturn_rate", F.try_divide("n_overturned", "n_decided"))
 
 
+def disagreement(messages: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row on how far the rulings on one message contradict each other; open ones and unknown messages are left out.
+
+    ``n_decided`` counts the messages with a ruling. All else covers those with several: how many are disputed, and how
+    many reversed between their first ruling and their last; the share of pairs of rulings that differ; and the
+    ``accuracy_ceiling``, the share of rulings that the best possible classifier would agree with.
+    """
+    require_columns(decisions, "decision_id", "message_id", "decided_at", "upheld")
+    order = F.struct("decided_at", "decision_id")
+    rulings = decisions.where(F.col("upheld").isNotNull()).select("decision_id", "message_id", "decided_at", "upheld")
+    per_message = rulings.distinct().groupBy("message_id").agg(
+        F.count_if("upheld").alias("n_upheld"),
+        F.count_if(~F.col("upheld")).alias("n_overturned"),
+        (F.min_by("upheld", order) != F.max_by("upheld", order)).alias("is_reversed"),
+    )
+    known = join_back(per_message, messages.select("message_id").distinct(), ["message_id"], "left_semi")
+
+    upheld, overturned = F.col("n_upheld"), F.col("n_overturned")
+    n = F.when(upheld + overturned > 1, upheld + overturned)
+    n_disputed = F.count_if((upheld > 0) & (overturned > 0))
+    return known.agg(
+        F.count("*").alias("n_decided"),
+        F.count(n).alias("n_rechecked"),
+        total(n).alias("n_rulings"),
+        n_disputed.alias("n_disputed"),
+        F.count_if("is_reversed").alias("n_reversed"),
+        F.try_divide(n_disputed, F.count(n)).alias("dispute_rate"),
+        F.try_divide(F.sum(upheld.cast("double") * overturned), F.sum(n / 2 * (n - 1))).alias("pair_disagreement"),
+        F.try_divide(F.sum(n - F.least(upheld, overturned)), F.sum(n)).alias("accuracy_ceiling"),
+    )
+
+
 def ruled_messages(messages: DataFrame, decisions: DataFrame) -> DataFrame:
     """``text`` and binary ``label`` of each message that has a verdict, once however often it was delivered."""
     once = drop_copies(messages.select("message_id", "text"), "message_id")

@@ -46,10 +46,9 @@ class Lexicon:
 
     def __init__(self, terms: DataFrame, alphabet: str = VIETNAMESE_ALPHABET) -> None:
         self.alphabet = alphabet
-        listed = terms.select("term").where(F.col("term") != "")
-        self.terms = listed.distinct()
+        self.terms = terms.select("term").where(F.col("term") != "").distinct()
         # Forms hold no white space, so a term with some never matches, and white space can separate the others.
-        self.matchable = sorted(term for term in _read_terms(listed) if term.split() == [term])
+        self.matchable = sorted(term for term in _read_terms(self.terms) if term.split() == [term])
         buckets = [" "] * max(len(self.matchable), 1)
         for term in self.matchable:
             buckets[zlib.crc32(term.encode()) % len(buckets)] += f"{term} "
@@ -118,7 +117,7 @@ class Lexicon:
 def _read_terms(listed: DataFrame) -> set[str]:
     terms, n_bytes = set(), 0
     for (term,) in listed.toLocalIterator():
-        n_bytes += 0 if term in terms else len(term.encode())
+        n_bytes += len(term.encode())
         if n_bytes > MAX_LEXICON_BYTES:
             raise DataError(f"The distinct terms take over {MAX_LEXICON_BYTES} bytes; is this table a word list?")
         terms.add(term)

@@ -9,6 +9,7 @@ from hushmark.errors import GateError
 from hushmark.operators import audits
 from hushmark.operators.corpus import SPLITS, canonical_corpus
 from hushmark.operators.curves import PRECISION_FLOOR
+from hushmark.operators.disguises import find_disguises
 from hushmark.operators.holdout import evaluate_model
 from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.metrics import COMPARISON_PROBABILITY, confusion_matrix, scored_cases
@@ -61,6 +62,17 @@ def select_scorer(
     return results
 
 
+def mine_hard_cases(comments: DataFrame, output: str) -> DataFrame:
+    """Replace the table at ``output`` with the train comments that show distorted spelling, once per disguise.
+
+    Texts stay as they were typed, and clean comments count too: odd spelling is no proof of abuse. The table has the
+    columns that ``release_gate`` reads. Its ``tier`` is ``watch``, since no curator has looked at the cases yet.
+    """
+    cases = find_disguises(canonical_corpus(comments, ["train"]).select("comment_id", "text", "label"))
+    for_gate = {"case_id": F.xxhash64("comment_id", "note"), "tier": F.lit("watch")}
+    return Table(comments.sparkSession, output).replace(cases.withColumns(for_gate))
+
+
 def release_gate(
     hard_cases: DataFrame, model_folder: str, lexicon: Lexicon, report_folder: str, strict: bool = False
 ) -> DataFrame:

@@ -22,6 +22,13 @@ def release_gate(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.release_gate(data.hard_cases(), data.store_model(), data.lexicon(), data.scratch("gate"))
 
 
+def mine_hard_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The train comments with distorted spelling, toxic or not, stored as hard cases with their kind of disguise."""
+    data = Dataset(spark, folder)
+    cases = evaluation.mine_hard_cases(data.comments, data.scratch("cases"))
+    return cases.select("comment_id", "note", "text", "label")
+
+
 def error_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The hard cases that the classifier misses or wrongly blocks, with their notes."""
     data = Dataset(spark, folder)

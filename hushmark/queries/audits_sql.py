@@ -76,3 +76,25 @@ SELECT band::INT AS band, count(label) AS n_comments, count(*) FILTER (label = 1
     count(*) FILTER (abs(margin) > 37) AS n_saturated, avg(p_toxic) AS mean_p, avg(label) AS toxic_share
 FROM range(10) bands(band) LEFT JOIN scored_dev ON band / 10 <= p_toxic AND (p_toxic < (band + 1) / 10 OR band = 9)
 GROUP BY band"""
+
+# In a word's shape, every letter is an "a".
+MINE_HARD_CASES = rf"""
+WITH train AS (
+    SELECT comment_id, free_text AS text, (label_id > 0)::INT AS label,
+        {sql.tokens(sql.cleaned("text", "runs"))} AS words
+    FROM labelled_comments WHERE split = 'train' AND label_id IN (0, 1, 2)),
+words AS (
+    SELECT comment_id, text, label, words[i] AS word, string_split(word, '') AS cs,
+        regexp_replace(word, '\pL', 'a', 'g') AS shape, regexp_replace(words[i + 1], '\pL', 'a', 'g') AS next_shape
+    FROM train, unnest(range(1, len(words) + 1)) places(i)),
+notes AS (
+    SELECT *, unnest([
+        if(shape = 'a' AND next_shape = 'a', 'spaced', NULL),
+        if(regexp_matches(shape, '(^|[^a])a\.a([^a]|$)'), 'dotted', NULL),
+        if(len(list_filter(cs, lambda c, j: c = cs[j + 1] AND c = cs[j + 2] AND shape[j] = 'a')) > 0,
+            'elongated', NULL),
+        if(regexp_full_match(regexp_replace(word, '\PL', '', 'g'), '[b-dđf-hj-np-tv-xz]{{2,}}'), 'abbreviated', NULL),
+        if(contains(shape, 'a*') OR contains(shape, '*a'), 'starred', NULL),
+        if(regexp_matches(shape, 'a[0-9]|[0-9]a'), 'digits', NULL)]) AS note
+    FROM words)
+SELECT DISTINCT comment_id, note, text, label FROM notes WHERE note IS NOT NULL"""

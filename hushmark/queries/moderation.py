@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hushmark.operators import review
-from hushmark.operators.decisions import overturn_rates
+from hushmark.operators.decisions import disagreement, overturn_rates
 from hushmark.operators.model import Threshold
 from hushmark.operators.moderation import MESSAGE_KEY
 from hushmark.operators.text import distinct_tokens
@@ -87,6 +87,12 @@ def moderator_overturn_rates(spark: SparkSession, folder: str) -> DataFrame:
     return overturn_rates(moderator.moderate(data.messages()), moderator.lexicon, data.table("moderator_decisions"))
 
 
+def moderator_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often rulings on one message contradict each other, which bounds what retraining from them can gain."""
+    data = Dataset(spark, folder)
+    return disagreement(data.deliveries(), data.table("moderator_decisions"))
+
+
 def rebuild_and_serve(spark: SparkSession, folder: str) -> DataFrame:
     """The messages as moderated after exporting, training and locking a fresh threshold."""
     data = Dataset(spark, folder)

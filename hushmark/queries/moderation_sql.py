@@ -92,3 +92,20 @@ WITH {sql.TUNED_MODEL}, {sql.MESSAGES}
 SELECT message_id, margin, threshold, margin >= threshold AS blocked, display,
     margin >= threshold OR n_hits > 0 AS flagged
 FROM (SELECT *, (FROM locked) AS threshold FROM {sql.moderated("messages", "message_id")})"""
+
+MODERATOR_DISAGREEMENT = """
+WITH rulings AS (
+    SELECT DISTINCT * FROM moderator_decisions
+    WHERE upheld IS NOT NULL AND message_id IN (SELECT message_id FROM chat_messages)),
+rechecked AS (
+    SELECT list(upheld::INT ORDER BY decided_at, decision_id) AS votes, len(votes) AS n, list_sum(votes) AS n_upheld
+    FROM rulings GROUP BY message_id HAVING count(*) > 1),
+pairs AS (
+    SELECT a.upheld <> b.upheld AS differ
+    FROM rulings a JOIN rulings b ON a.message_id = b.message_id AND a.decision_id < b.decision_id)
+SELECT (SELECT count(DISTINCT message_id) FROM rulings) AS n_decided, count(*) AS n_rechecked,
+    coalesce(sum(n), 0)::BIGINT AS n_rulings, count(*) FILTER (n_upheld NOT IN (0, n)) AS n_disputed,
+    count(*) FILTER (votes[1] <> votes[-1]) AS n_reversed, n_disputed / nullif(n_rechecked, 0) AS dispute_rate,
+    (SELECT avg(differ::INT) FROM pairs) AS pair_disagreement,
+    sum(greatest(n_upheld, n - n_upheld)) / sum(n) AS accuracy_ceiling
+FROM rechecked"""
