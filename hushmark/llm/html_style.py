@@ -1,115 +1,118 @@
-"""The part of the CSS cascade that decides whether, and how, a page's text is shown."""
+"""The part of the CSS cascade that decides whether, and how, a page's text is shown.
+
+Selectors are matched from the outside in, as paths in a trie. An element is tried only against the steps that its
+ancestors and earlier siblings have opened and that ask for one of its own names, so many rules cost little.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, repeat
 
+from hushmark.llm.html_media import Viewport
+from hushmark.llm.html_selectors import CHILD, DESCENDANT, LATER, NEXT, Compound, parse_selectors, subjects
 from hushmark.llm.html_tree import Element
 
-_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([a-z-]++)(\s*+!\s*+important)?")
-_CONDITION = re.compile(r"""([.#][\w-]++)|\[([\w-]++)(?:(=)(?:([\w-]++)|"([^"]*+)"|'([^']*+)'))?\]""")
-_COMPOUND = re.compile(rf"(\*|[a-zA-Z][\w-]*+)?((?:{_CONDITION.pattern})*)")
-_ON_EVERY_SCREEN = re.compile(r"\s*+@media\s++(?:only\s++)?(?:all|screen)\s*+", re.IGNORECASE)
+HIDING = {("display", "none"), ("visibility", "hidden"), ("visibility", "collapse")}
 
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
+_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([a-z-]++)(\s*+!\s*+important)?")
+_BRACE = re.compile(r""""[^"\n]*+"|'[^'\n]*+'|([{}])""")
 
-class Selector(NamedTuple):
-    """The ``names`` that an element must have, such as ``p``, ``.note``, ``#top`` or ``[role=menu]``.
 
-    ``above`` has those of its ancestors, innermost first, each with whether it must be the very next one up.
-    """
+class _Step:
+    """A selector so far: what it ``declares``, and the steps that follow it by combinator and by a name they need."""
 
-    names: frozenset[str]
-    above: tuple[tuple[frozenset[str], bool], ...]
+    def __init__(self) -> None:
+        self.declares: dict[str, tuple] = {}
+        self.onward: dict[str, dict[str, dict[Compound, _Step]]] = {}
 
-    @classmethod
-    def parse(cls, text: str) -> Selector | None:
-        """Read tags, classes, ids and attributes joined by spaces or ``>``. Any other selector gives None."""
-        steps, is_parent = [], False
-        for part in reversed(text.replace(">", " > ").split()):
-            if compound := _COMPOUND.fullmatch(part):
-                names = [(compound[1] or "*").lower()]
-                for class_or_id, attribute, *comparison in _CONDITION.findall(compound[2]):
-                    names.append(class_or_id or f"[{attribute.lower()}{''.join(comparison)}]")
-                steps.append((frozenset(names), is_parent))
-            elif part != ">" or is_parent or not steps:
-                return None
-            is_parent = part == ">"
-        return cls(steps[0][0], tuple(steps[1:])) if steps and not is_parent else None
-
-    def specificity(self) -> tuple[int, int, int]:
-        """How many ids, classes or attributes, and tags it names."""
-        kinds = [name[0] for names in (self.names, *(names for names, _ in self.above)) for name in names]
-        return kinds.count("#"), kinds.count(".") + kinds.count("["), sum(map(str.isalpha, kinds))
-
-    def matches(self, path: list[set[str]]) -> bool:
-        """Whether it selects the element whose names, followed by those of its ancestors, are ``path``."""
-        places = [0] if self.names <= path[0] else []
-        for names, is_parent in self.above:
-            if not places:
-                break
-            reachable = [place + 1 for place in places] if is_parent else range(places[0] + 1, len(path))
-            places = [place for place in reachable if place < len(path) and names <= path[place]]
-        return bool(places)
+    def extend(self, combinator: str, compound: Compound) -> _Step:
+        by_name = self.onward.setdefault(combinator, {})
+        for name in compound.names:
+            if compound in by_name.get(name, ()):
+                return by_name[name][compound]
+        rarest = min(compound.names, key=lambda name: (name == "*", name[0] not in "#.[", len(by_name.get(name, ()))))
+        return by_name.setdefault(rarest, {}).setdefault(compound, _Step())
 
 
 class Cascade:
-    """One page's style rules, indexed by a name that each selector asks for."""
-
-    def __init__(self, style_sheets: list[str]) -> None:
-        self._rules: dict[str, dict[Selector, dict[str, tuple]]] = {}
-        for order, (text, declarations) in enumerate(_screen_rules(style_sheets)):
-            if selector := Selector.parse(text):
-                rarest = min(selector.names, key=lambda name: (name[0] not in "#.[", name))
-                ranked = self._rules.setdefault(rarest, {}).setdefault(selector, {})
-                for name, value, important in declarations:
-                    rank = (bool(important), False, selector.specificity(), order)
-                    ranked[name] = max(ranked.get(name, ()), (rank, name, value))
-
-    def style(self, element: Element) -> dict[str, str]:
-        """Each property's winning value: important before normal, then inline, then most specific, then last."""
-        found = list(self._matching(element)) if self._rules else []
-        if "style" in element.attributes:
-            inline = enumerate(_DECLARATION.findall(element.attributes["style"].lower()))
-            found += (((bool(important), True, (), order), name, value) for order, (name, value, important) in inline)
-        return {name: value for _, name, value in sorted(found)}
-
-    def _matching(self, element: Element) -> Iterator[tuple]:
-        path = [_names(element.tag, element.attributes)]
-        candidates = [rule for name in path[0] for rule in self._rules.get(name, {}).items()]
-        if any(selector.above for selector, _ in candidates):
-            path += (_names(tag, attributes) for tag, attributes in element.ancestors())
-        for selector, ranked in candidates:
-            if selector.matches(path):
-                yield from ranked.values()
-
-
-def _names(tag: str, attributes: dict[str, str]) -> set[str]:
-    names = {"*", tag, f"#{attributes.get('id', '')}", *(f".{name}" for name in attributes.get("class", "").split())}
-    return names.union(*((f"[{name}]", f"[{name}={value}]") for name, value in attributes.items()))
-
-
-def _screen_rules(style_sheets: list[str]) -> Iterator[tuple[str, list[tuple[str, str, str]]]]:
-    """Each selector with its declarations, except under a condition that not every screen meets."""
-    for sheet in style_sheets:
-        parts, open_blocks = re.split(r"([{}])", _COMMENT.sub("", sheet)), []
-        for text, brace in zip(parts[::2], parts[1::2]):
-            if brace == "{":
-                open_blocks.append(text.rpartition(";")[2])
-            elif open_blocks:
-                selectors, declarations = open_blocks.pop(), _DECLARATION.findall(text.lower())
-                if declarations and all(map(_ON_EVERY_SCREEN.fullmatch, open_blocks)):
-                    yield from ((selector, declarations) for selector in _split_list(selectors))
-
-
-def _split_list(selectors: str) -> list[str]:
-    """Cut a selector list at its commas, but not at those between brackets, as in ``:not(a, b, c)``."""
-    cuts, depth = [-1], 0
-    for mark in re.finditer(r"[(\[\]),]", selectors):
-        depth = max(depth + (mark[0] in "([") - (mark[0] in ")]"), 0)
-        if mark[0] == "," and not depth:
-            cuts.append(mark.start())
-    return [selectors[comma + 1 : end] for comma, end in pairwise([*cuts, len(selectors)])]
+    """A page's style rules as they stand inside one element."""
+
+    def __init__(self, by_ancestors: frozenset[_Step], by_parent: Iterable[_Step] = ()) -> None:
+        self._by_ancestors, self._by_parent = by_ancestors, by_parent
+
+    @classmethod
+    def of(cls, style_sheets: list[tuple[str, str]], viewport: Viewport) -> Cascade:
+        """The rules of some sheets, each given after its media queries.
+
+        A rule that may or may not apply, since its selector or condition is not understood, can show but never hide.
+        """
+        root = _Step()
+        for order, (selectors, declarations, is_sure) in enumerate(_rules(style_sheets, viewport)):
+            for selector in parse_selectors(selectors):
+                step = root
+                for combinator, compound in selector.steps:
+                    step = step.extend(combinator, compound)
+                for place, (name, value, important) in enumerate(declarations):
+                    if (is_sure and selector.is_exact) or (name, value) not in HIDING:
+                        rank = (bool(important), False, selector.specificity, order, place)
+                        step.declares[name] = max(step.declares.get(name, ()), (rank, name, value))
+        return cls(frozenset([root] if root.onward else []))
+
+    def styled(self, children: list[Element | str]) -> Iterator[tuple[Element | str, Mapping[str, str], Cascade]]:
+        """Each child with its style, and with the cascade inside it.
+
+        A property's winning value is the important one, then the inline one, then the most specific, then the last.
+        """
+        matches = self._matches(children) if self._by_ancestors else repeat(())
+        for child in children:
+            steps, inline = ((), None) if isinstance(child, str) else (next(matches), child.attributes.get("style"))
+            if not (steps or inline or self._by_parent):
+                yield child, {}, self
+                continue
+            found = [declared for step in steps for declared in step.declares.values()]
+            for place, (name, value, important) in enumerate(_DECLARATION.findall((inline or "").lower())):
+                found.append(((bool(important), True, (), 0, place), name, value))
+            opened = {step for step in steps if DESCENDANT in step.onward} - self._by_ancestors
+            inner = Cascade(self._by_ancestors | opened if opened else self._by_ancestors, _with(CHILD, steps))
+            yield child, {name: value for _, name, value in sorted(found)}, inner
+
+    def _matches(self, children: list[Element | str]) -> Iterator[list[_Step]]:
+        open_steps = {DESCENDANT: self._by_ancestors, CHILD: self._by_parent, NEXT: (), LATER: set()}
+        for subject in subjects(children):
+            indexes = (step.onward[combinator] for combinator, steps in open_steps.items() for step in steps)
+            options = (index[name].items() for index in indexes for name in index.keys() & subject.names)
+            matched = [step for compound, step in chain.from_iterable(options) if compound.matches(subject)]
+            open_steps[NEXT] = _with(NEXT, matched)
+            open_steps[LATER].update(_with(LATER, matched))
+            yield matched
+
+
+def _with(combinator: str, steps: Iterable[_Step]) -> list[_Step]:
+    return [step for step in steps if combinator in step.onward]
+
+
+def _rules(style_sheets: list[tuple[str, str]], viewport: Viewport) -> Iterator[tuple[str, list[tuple], bool]]:
+    """The selectors and declarations of each rule that may apply, and whether its conditions surely hold."""
+    for media, sheet in style_sheets:
+        sheet, position = _COMMENT.sub("", sheet), 0
+        # Per open block: its heading, and whether the rules in it apply.
+        blocks = [("", viewport.meets(media))]
+        for brace in (found for found in _BRACE.finditer(sheet) if found[1]):
+            text, position = sheet[position : brace.start()], brace.end()
+            heading = text.rpartition(";")[2].strip() if brace[1] == "{" else ""
+            if len(blocks) > 1 and blocks[-2][1] is not False and (declarations := _DECLARATION.findall(text.lower())):
+                yield blocks[-1][0], declarations, bool(blocks[-2][1])
+            if brace[1] == "{":
+                own, outer = _lets_rules_apply(heading.lower(), viewport), blocks[-1][1]
+                blocks.append((heading, False if False in (own, outer) else own and outer))
+            elif len(blocks) > 1:
+                blocks.pop()
+
+
+def _lets_rules_apply(heading: str, viewport: Viewport) -> bool | None:
+    if heading.startswith("@media"):
+        return viewport.meets(heading.removeprefix("@media"))
+    return heading.startswith("@layer") or None

@@ -3,234 +3,241 @@
 from __future__ import annotations
 
 import re
-import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hushmark.llm.batches import whole_text, with_computed
+from hushmark.llm.html_media import Viewport
 from hushmark.llm.html_style import Cascade
+from hushmark.llm.html_tables import Cell, align, width_of, wrap
 from hushmark.llm.html_tree import BLOCKS, CELLS, HEADINGS, Element, Page, tags, unescape
 
-CELL_GAP = " | "
-# A column is padded to at most this width, and no line beyond this position. Wider cells stick out, uncut.
-MAX_COLUMN_WIDTH, MAX_ALIGNED_WIDTH = 80, 1000
-
 _NEVER_SHOWN = tags(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video"
 )
 _LISTS = tags("ul ol menu dir")
 _PREFORMATTED = tags("pre listing textarea xmp")
 _SET_APART = HEADINGS | _LISTS | _PREFORMATTED | tags("p blockquote dl figure hr table")
-_ON_OWN_LINES = BLOCKS | CELLS | _PREFORMATTED | tags("caption option tr")
+_ON_OWN_LINES = BLOCKS | _PREFORMATTED | tags("caption option")
+_CONTROLS = tags("button input select")
 _INDENTS = {"blockquote": "  ", "dd": "  "}
-_KEEPS_WHITE_SPACE = ("pre", "pre-wrap", "break-spaces")
+_SETS_CONTEXT = _LISTS | _PREFORMATTED | tags("li table")
 _SHOWS_VALUE = tags("text search email url tel number button submit reset")
 
-_COLLAPSIBLE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
+_VISIBILITY = {"visible": True, "initial": True, "hidden": False, "collapse": False}
+# Per value of white-space: whether line breaks are kept, and whether spaces are.
+_WHITE_SPACE = {
+    **dict.fromkeys(("normal", "nowrap", "initial"), (False, False)),
+    **dict.fromkeys(("pre", "pre-wrap", "break-spaces"), (True, True)),
+    "pre-line": (True, False),
+}
+
+_KEPT_SPACE = "\N{NO-BREAK SPACE}"
+_SPACES = re.compile("  +")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
-def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
+@dataclass(frozen=True)
+class Screen:
+    """The ``viewport`` that media queries are answered for, and the columns after which a table cell wraps."""
+
+    viewport: Viewport = Viewport()
+    cell_width: int = 80
+
+
+def extract_text(pages: DataFrame, html_col: str = "html", screen: Screen = Screen()) -> DataFrame:
     """Add ``text``: all that a reader of each page would see, navigation and footers included. Nothing is shuffled.
 
     Paragraphs, headings, lists and tables are set apart by a blank line, and other blocks by a line break. List items
-    get bullets or numbers and nest by indentation, and table cells line up in columns. White space is kept in ``pre``
-    and in blocks whose ``white-space`` style says so.
+    get bullets or numbers and nest by indentation. Table cells line up in columns, and all but the last of a row wrap
+    inside theirs. White space is kept in ``pre`` and wherever the ``white-space`` style says so.
 
     Left out are scripts, styles, titles, comments, fallback content, closed ``details`` and ``dialog`` elements, and
     whatever is hidden by the ``hidden`` attribute or by ``display`` or ``visibility``, set inline or by the page's own
-    rules over tags, classes, ids, attributes and their nesting. The body itself is always shown, since pages hide it
-    only until a script has run. Null or empty HTML gives the empty text; broken HTML is repaired, never refused.
+    rules. Where a rule is not understood, the text stays. The body itself is always shown, since pages hide it only
+    until a script has run. Null or empty HTML gives the empty text; broken HTML is repaired, never refused. A page of
+    any length, depth or number of rules is laid out whole and by the same rules.
     """
-    return with_computed(pages, "text STRING", lambda html: [list(map(render, html.to_pylist()))], whole_text(html_col))
 
+    def render_all(html: pa.Array) -> list[list[str]]:
+        return [[render(page, screen) for page in html.to_pylist()]]
 
-def render(html: str) -> str:
+    return with_computed(pages, "text STRING", render_all, whole_text(html_col))
+
+
+def render(html: str, screen: Screen = Screen()) -> str:
     """The visible text of one page."""
-    page = Page(html)
-    lines = _Layout(page.style_sheets).lines(page.root.children, _Flow())
-    return "\n".join(line.replace("\xa0", " ").replace("\xad", "").rstrip(" ") for line in lines).strip("\n")
+    page, flow = Page(html), _Flow()
+    cascade = Cascade.of(page.style_sheets, screen.viewport)
+    for outer in (page.html, page.body):
+        ((_, style, cascade),) = cascade.styled([outer])
+    context = _Context(flow, screen.cell_width).inside(page.body, style)._replace(visible=True)
+    # The layout of an element yields that of each child in turn, so a deep page needs no recursion.
+    open_layouts = [_lay_out_children(page.body, {}, cascade, context)]
+    while open_layouts:
+        if inner := next(open_layouts[-1], None):
+            open_layouts.append(inner)
+        else:
+            open_layouts.pop()
+    lines = (line.replace(_KEPT_SPACE, " ").replace("\N{SOFT HYPHEN}", "").rstrip(" ") for line in flow.close())
+    return "\n".join(lines).strip("\n")
 
 
 class _Flow:
-    """The lines of one box as they are written, and what the content at this point inherits."""
-
-    def __init__(self, outer: _Flow | None = None) -> None:
-        self.visible = outer.visible if outer else True
-        self.preformatted = outer.preformatted if outer else False
-        self.in_list = outer.in_list if outer else False
-        self.next_number: int | None = None
-        self.number_step = 1
-        self.lines: list[str] = []
-        self._inline: list[str] = []
-        self._wants_blank_line = False
+    """The lines of a page or a cell as they are written. List items and quotations are indented boxes inside it."""
 
-    def write(self, text: str) -> None:
-        if self.visible:
-            self._inline.append(text)
+    def __init__(self, width: int | None = None) -> None:
+        self.width = width
+        self._lines: list[str] = []
+        self._inline: list[str] = []
+        # Per open box: its marker, and the number of lines before it.
+        self._boxes = [("", 0)]
+        self._indent, self._unwritten_markers, self._n_blank_lines = 0, "", 0
+
+    def write(self, text: str, keeps_lines: bool = False, keeps_spaces: bool = False) -> None:
+        text = text.replace(" ", _KEPT_SPACE) if keeps_spaces else text.replace("\t", " ").replace("\f", " ")
+        *whole_lines, rest = text.split("\n") if keeps_lines else [text.replace("\n", " ")]
+        for line in whole_lines:
+            self._inline.append(line)
+            self.end_line(even_if_empty=True)
+        self._inline.append(rest)
 
     def end_line(self, even_if_empty: bool = False, then_blank: bool = False) -> None:
-        text, self._inline = "".join(self._inline), []
-        if text and not self.preformatted:
-            text = _COLLAPSIBLE.sub(" ", text).strip(" ")
-        if text or even_if_empty:
-            self.add_lines(text.removesuffix("\n").split("\n"))
-        self._wants_blank_line |= then_blank
+        text, self._inline = "".join(self._inline).strip(" "), []
+        if text:
+            text = _SPACES.sub(" ", text)
+            self.add_lines(list(wrap(text, self.width)) if self.width and width_of(text) > self.width else [text])
+        if len(self._lines) > self._boxes[-1][1]:
+            self._n_blank_lines = max(self._n_blank_lines + (even_if_empty and not text), then_blank)
 
     def add_lines(self, lines: list[str]) -> None:
         if lines:
-            if self._wants_blank_line and self.lines and self.lines[-1] and lines[0]:
-                self.lines.append("")
-            self.lines += lines
-            self._wants_blank_line = False
-
-
-class _Layout:
-    """Turns elements into lines under one page's style rules."""
+            self._lines += [*[""] * self._n_blank_lines, self._unwritten_markers.rjust(self._indent) + lines[0]]
+            self._lines += [" " * self._indent + line for line in lines[1:]] if self._indent else lines[1:]
+            self._unwritten_markers, self._n_blank_lines = "", 0
+
+    def open_box(self, marker: str) -> None:
+        self.end_line()
+        self._boxes.append((marker, len(self._lines)))
+        self._indent += len(marker)
+        self._unwritten_markers += marker
+
+    def close(self) -> list[str]:
+        """End the innermost box, without blank lines at its end. Returns all lines so far."""
+        self.end_line()
+        marker, n_before = self._boxes.pop()
+        self._indent -= len(marker)
+        self._unwritten_markers = self._unwritten_markers.removesuffix(marker)
+        if len(self._lines) > n_before:
+            self._n_blank_lines = 0
+        return self._lines
+
+
+class _Numbering:
+    """The markers of an ordered list's items."""
+
+    def __init__(self, element: Element) -> None:
+        self.step = -1 if "reversed" in element.attributes else 1
+        n_items = sum(not isinstance(child, str) and child.tag == "li" for child in element.children)
+        self.following = _number(element, "start", n_items if self.step < 0 else 1)
+
+    def marker(self, item: Element) -> str:
+        number = _number(item, "value", self.following)
+        self.following = number + self.step
+        return f"{number}. "
+
+
+class _Context(NamedTuple):
+    """What content inherits from the elements around it. ``rows`` are those of the innermost table."""
+
+    flow: _Flow
+    cell_width: int
+    visible: bool = True
+    white_space: tuple[bool, bool] = _WHITE_SPACE["normal"]
+    in_list: bool = False
+    numbering: _Numbering | None = None
+    rows: list[list[Cell]] | None = None
+
+    def inside(self, element: Element, style: Mapping[str, str]) -> _Context:
+        tag = element.tag
+        if not style and tag not in _SETS_CONTEXT:
+            return self
+        white_space = _WHITE_SPACE["pre"] if tag in _PREFORMATTED else self.white_space
+        return self._replace(
+            visible=_VISIBILITY.get(style.get("visibility"), self.visible),
+            white_space=_WHITE_SPACE.get(style.get("white-space"), white_space),
+            in_list=self.in_list or tag in _LISTS,
+            numbering=_Numbering(element) if tag == "ol" else None if tag in _SETS_CONTEXT else self.numbering,
+            rows=[] if tag == "table" else self.rows,
+        )
+
+
+def _lay_out_children(parent: Element, style: Mapping[str, str], cascade: Cascade, context: _Context) -> Iterator:
+    is_closed = parent.tag == "details" and "open" not in parent.attributes
+    keeps_apart = style.get("display", "").endswith(("flex", "grid"))
+    for child, own_style, inner in cascade.styled(parent.children):
+        if keeps_apart:
+            context.flow.write(" ")
+        if isinstance(child, str):
+            if context.visible and not is_closed:
+                context.flow.write(child, *context.white_space)
+        elif not is_closed or child.tag == "summary":
+            if _display(child, own_style) != "none":
+                lay_out = _lay_out_cell if child.tag in CELLS else _lay_out
+                yield lay_out(child, parent, own_style, inner, context)
+            if is_closed:
+                return
+
+
+def _display(element: Element, style: Mapping[str, str]) -> str:
+    tag, attributes = element.tag, element.attributes
+    is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
+    default = "none" if is_hidden else "block" if tag in _ON_OWN_LINES else "inline"
+    return "none" if tag in _NEVER_SHOWN else style.get("display", default)
+
+
+def _lay_out(element: Element, _: Element, style: Mapping[str, str], cascade: Cascade, outer: _Context) -> Iterator:
+    tag, flow, context = element.tag, outer.flow, outer.inside(element, style)
+    is_block = tag == "table" or not _display(element, style).startswith(("inline", "contents"))
+    marker = _INDENTS.get(tag, "" if tag in _LISTS else None) if is_block else None
+    if is_block and tag == "li":
+        marker = outer.numbering.marker(element) if outer.numbering else "- "
+
+    def border() -> None:
+        if is_block:
+            flow.end_line(then_blank=tag in _SET_APART and not (tag in _LISTS and outer.in_list))
+        elif tag in _CONTROLS or tag == "li":
+            flow.write(" ")
+
+    border()
+    if marker is not None:
+        flow.open_box(marker)
+    elif tag == "br":
+        flow.end_line(even_if_empty=True)
+    elif tag == "tr":
+        context.rows.append([])
+    elif tag == "input" and context.visible and element.attributes.get("type", "text").lower() in _SHOWS_VALUE:
+        flow.write(unescape(element.attributes.get("value", "")))
+    yield from _lay_out_children(element, style, cascade, context)
+    if marker is not None:
+        flow.close()
+    elif tag == "table":
+        flow.end_line()
+        flow.add_lines(align(context.rows))
+    border()
 
-    def __init__(self, style_sheets: list[str]) -> None:
-        self.cascade = Cascade(style_sheets)
 
-    def lines(self, nodes: Iterable[Element | str], flow: _Flow) -> list[str]:
-        """Lay ``nodes`` out in a box of their own, without blank lines at its ends."""
-        for node in nodes:
-            self._place(node, flow)
-        flow.end_line()
-        filled = [number for number, line in enumerate(flow.lines) if line]
-        return flow.lines[filled[0] : filled[-1] + 1] if filled else []
-
-    def _style(self, element: Element, inherited: bool) -> tuple[str, bool, bool]:
-        """An element's ``display``, whether its text is visible, and whether its style keeps white space."""
-        tag, attributes = element.tag, element.attributes
-        if tag in _NEVER_SHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
-            return "none", False, False
-        style = self.cascade.style(element)
-        display = style.get("display", "block" if tag in _ON_OWN_LINES else "inline")
-        visibility = style.get("visibility")
-        visible = visibility == "visible" or (inherited and visibility not in ("hidden", "collapse"))
-        return display, visible, style.get("white-space") in _KEEPS_WHITE_SPACE
-
-    def _place(self, node: Element | str, flow: _Flow) -> None:
-        if isinstance(node, str):
-            flow.write(node)
-            return
-        inherited = flow.visible, flow.preformatted
-        display, flow.visible, keeps_white_space = self._style(node, flow.visible)
-        if display.startswith("inline") or display == "contents":
-            self._fill(node, flow)
-        elif display != "none":
-            set_apart = node.tag in _SET_APART and not (node.tag in _LISTS and flow.in_list)
-            flow.end_line(then_blank=set_apart)
-            flow.preformatted |= keeps_white_space
-            self._fill(node, flow)
-            flow.end_line(then_blank=set_apart)
-        flow.visible, flow.preformatted = inherited
-
-    def _fill(self, element: Element, flow: _Flow) -> None:
-        tag, attributes, children = element.tag, element.attributes, element.children
-        if tag == "br":
-            flow.end_line(even_if_empty=True)
-        elif tag == "input" and attributes.get("type", "text").lower() in _SHOWS_VALUE:
-            flow.write(f" {unescape(attributes.get('value', ''))} ")
-        elif tag in ("table", "li") or tag in _LISTS or tag in _PREFORMATTED or tag in _INDENTS:
-            flow.end_line()
-            flow.add_lines(self._table(element, flow) if tag == "table" else self._box(element, flow))
-        else:
-            if tag == "details" and "open" not in attributes:
-                children = _children(element, "summary")[:1]
-            for child in children:
-                self._place(child, flow)
-
-    def _box(self, element: Element, outer: _Flow) -> list[str]:
-        """The lines of a list, a list item, a quotation or preformatted text."""
-        flow, marker = _Flow(outer), _INDENTS.get(element.tag, "")
-        flow.preformatted |= element.tag in _PREFORMATTED
-        flow.in_list |= element.tag in _LISTS
-        if element.tag == "ol":
-            counts_down = "reversed" in element.attributes
-            flow.number_step = -1 if counts_down else 1
-            flow.next_number = _number(element, "start", len(_children(element, "li")) if counts_down else 1)
-        elif element.tag == "li" and outer.next_number is not None:
-            number = _number(element, "value", outer.next_number)
-            marker, outer.next_number = f"{number}. ", number + outer.number_step
-        elif element.tag == "li":
-            marker = "- "
-        lines = self.lines(element.children, flow)
-        return [(" " * len(marker) if number else marker) + line for number, line in enumerate(lines)]
-
-    def _table(self, table: Element, outer: _Flow) -> list[str]:
-        """The caption and any content outside cells, then the rows with their cells aligned."""
-        above, rows = _Flow(outer), [[]]
-        self._gather(table, above, rows)
-        return self.lines([], above) + _aligned(_on_grid([row for row in rows if row]))
-
-    def _gather(self, parent: Element, above: _Flow, rows: list[list[tuple[Element, list[str]]]]) -> None:
-        inherited = above.visible
-        for node in parent.children:
-            if isinstance(node, str) or node.tag in ("caption", "table") or node.tag in _SET_APART:
-                self._place(node, above)
-                continue
-            display, above.visible, _ = self._style(node, inherited)
-            if display != "none" and node.tag in CELLS:
-                rows[-1].append((node, self.lines(node.children, _Flow(above))))
-            elif display != "none":
-                if node.tag == "tr":
-                    rows.append([])
-                self._gather(node, above, rows)
-            above.visible = inherited
-
-
-def _children(element: Element, tag: str) -> list[Element]:
-    return [child for child in element.children if not isinstance(child, str) and child.tag == tag]
+def _lay_out_cell(cell: Element, row: Element, style: Mapping[str, str], cascade: Cascade, outer: _Context) -> Iterator:
+    is_last = cell is next(child for child in reversed(row.children) if not isinstance(child, str))
+    flow = _Flow(outer.flow.width if is_last else outer.cell_width)
+    yield from _lay_out_children(cell, style, cascade, outer.inside(cell, style)._replace(flow=flow))
+    outer.rows[-1].append(Cell(flow.close(), max(_number(cell, "colspan", 1), 1), _number(cell, "rowspan", 1)))
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
     found = _INTEGER.match(element.attributes.get(attribute, ""))
     return int(found[1]) if found else default
-
-
-def _width(text: str) -> int:
-    """Columns that a text takes in a fixed-width font."""
-    if text.isascii():
-        return len(text)
-    shown = (character for character in text if unicodedata.category(character) not in ("Mn", "Me", "Cf"))
-    return sum(2 if unicodedata.east_asian_width(character) in ("W", "F") else 1 for character in shown)
-
-
-def _on_grid(rows: list[list[tuple[Element, list[str]]]]) -> list[list[tuple[int, int, list[str]]]]:
-    """Give each cell its first column and the column after its last, stepping around cells from rows above."""
-    placed, from_above = [], {}
-    for number, cells in enumerate(rows):
-        placed.append([])
-        first = 0
-        for cell, lines in cells:
-            while first < MAX_ALIGNED_WIDTH and first in from_above and from_above[first][1] > number:
-                first = from_above[first][0]
-            after = first + max(_number(cell, "colspan", 1), 1)
-            from_above[first] = (after, number + _number(cell, "rowspan", 1))
-            placed[-1].append((first, after, lines))
-            first = after
-    return placed
-
-
-def _aligned(rows: list[list[tuple[int, int, list[str]]]]) -> list[str]:
-    ending_at: dict[int, list[tuple[int, int]]] = {0: []}
-    for first, after, lines in (cell for cells in rows for cell in cells):
-        width = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + len(CELL_GAP) if lines else 0
-        ending_at.setdefault(after, []).append((first, width))
-    starts, position = {}, 0
-    for border in sorted(ending_at):
-        position = starts[border] = max([position, *(starts[first] + width for first, width in ending_at[border])])
-
-    result = []
-    for cells in rows:
-        height = max(len(lines) for _, _, lines in cells)
-        parts, used = [[] for _ in range(height)], [0] * height
-        for first, _, lines in cells:
-            for number, line in enumerate(lines):
-                room = min(starts[first], MAX_ALIGNED_WIDTH) - used[number]
-                parts[number].append(CELL_GAP.rjust(room) + line if starts[first] else line)
-                used[number] += _width(parts[number][-1])
-        result += map("".join, parts)
-    return result

@@ -6,19 +6,18 @@ The element lists and the rules for implied tags are those of the WHATWG HTML st
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
 from html import unescape as _unescape
 
-# Elements nested deeper than this become siblings, much as in a browser. Their text is kept.
-MAX_DEPTH = 160
-
 
 def tags(names: str) -> frozenset[str]:
     """A set of element names."""
     return frozenset(names.split())
 
 
+# A kind of element: one name, or a set of names.
+Kind = str | frozenset[str]
+
 HEADINGS = tags("h1 h2 h3 h4 h5 h6")
 CELLS = tags("td th")
 ROW_GROUPS = tags("thead tbody tfoot")
@@ -29,12 +28,13 @@ BLOCKS = HEADINGS | tags(
 _INLINE = tags("a b big code em font i label nobr s small span strike strong sub sup tt u")
 _VOID = tags("area base br col embed frame hr img input link meta param source track wbr")
 _RAW_TEXT = tags("iframe noembed noframes noscript script style textarea title xmp")
+_SKIPS_FIRST_LINE_BREAK = tags("listing pre textarea")
 _FOREIGN = tags("svg math")
 _TABLE_PARTS = CELLS | ROW_GROUPS | tags("tr caption colgroup")
 _TABLE_SCOPE = tags("table template")
 _SCOPE = _TABLE_SCOPE | CELLS | tags("caption object marquee")
 _LIST_SCOPE = _SCOPE | tags("ul ol menu dl")
-_PARAGRAPH = (tags("p"), _SCOPE | tags("button"))
+_PARAGRAPH = ("p", _SCOPE | tags("button"))
 
 # Per start tag: the open elements that it ends, and the elements at which the search for them stops.
 _IMPLIED_ENDS = {
@@ -44,12 +44,16 @@ _IMPLIED_ENDS = {
     **{tag: [(_TABLE_PARTS, _TABLE_SCOPE)] for tag in _TABLE_PARTS},
     **{tag: [(_TABLE_PARTS - ROW_GROUPS - {"tr"}, _TABLE_SCOPE)] for tag in CELLS},
     "tr": [(_TABLE_PARTS - ROW_GROUPS, _TABLE_SCOPE)],
-    "li": [(tags("li"), _LIST_SCOPE), _PARAGRAPH],
-    "a": [(tags("a"), BLOCKS | _SCOPE)],
-    "option": [(tags("option"), tags("select"))],
-    "optgroup": [(tags("option optgroup"), tags("select"))],
-    **{tag: [(tags("rp rt"), tags("ruby"))] for tag in ("rp", "rt")},
+    "li": [("li", _LIST_SCOPE), _PARAGRAPH],
+    "a": [("a", BLOCKS | _SCOPE)],
+    "option": [("option", "select")],
+    "optgroup": [(tags("option optgroup"), "select")],
+    **{tag: [(tags("rp rt"), "ruby")] for tag in ("rp", "rt")},
 }
+_SETS = {BLOCKS, ROW_GROUPS, _FOREIGN, _SCOPE}
+_SETS |= {kind for ends in _IMPLIED_ENDS.values() for end in ends for kind in end if not isinstance(kind, str)}
+# The kinds that each name in any of those sets belongs to.
+_KINDS = {tag: (tag, *(names for names in _SETS if tag in names)) for tag in frozenset().union(*_SETS)}
 
 # A tag, a comment or a declaration. Each also ends at the end of the input, so no search is ever repeated.
 _MARKUP = re.compile(
@@ -75,33 +79,26 @@ def _attributes(source: str) -> dict[str, str]:
 class Element:
     """A node whose children are elements and pieces of text. A new one becomes the last child of its parent."""
 
-    __slots__ = ("tag", "attributes", "children", "_above")
+    __slots__ = ("tag", "attributes", "children")
 
     def __init__(self, tag: str, attributes: dict[str, str], parent: Element | None = None) -> None:
         self.tag, self.attributes = tag, attributes
         self.children: list[Element | str] = []
-        # A link to the parent itself would make every tree a cycle, which only the garbage collector can free.
-        self._above = parent and (parent.tag, parent.attributes, parent._above)
         if parent:
             parent.children.append(self)
 
-    def ancestors(self) -> Iterator[tuple[str, dict[str, str]]]:
-        """The tag and attributes of each element around this one, innermost first."""
-        above = self._above
-        while above:
-            tag, attributes, above = above
-            yield tag, attributes
-
 
 class Page:
-    """The tree of one page under ``root``, and the text of its style sheets."""
+    """The tree of one page from ``html`` and its ``body`` down, and the media and text of its style sheets."""
 
     def __init__(self, html: str) -> None:
         outermost: dict[str, dict[str, str]] = {"html": {}, "body": {}}
-        self.root = Element("body", outermost["body"], Element("html", outermost["html"]))
-        self.style_sheets: list[str] = []
-        self._open = [self.root]
-        self._n_open: Counter[str] = Counter()
+        self.html = Element("html", outermost["html"])
+        self.body = Element("body", outermost["body"], self.html)
+        self.style_sheets: list[tuple[str, str]] = []
+        self._open = [self.body]
+        # Where the open elements of each kind are, so that no search has to walk a deep page.
+        self._depths: defaultdict[Kind, list[int]] = defaultdict(list)
         # Inline elements whose end tag came inside a block of theirs. They close when that block does.
         self._ended: set[Element] = set()
         html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
@@ -123,53 +120,59 @@ class Page:
         self._add_text(unescape(html[position:]))
 
     def _add_text(self, text: str) -> None:
+        parent = self._open[-1]
+        if not parent.children and parent.tag in _SKIPS_FIRST_LINE_BREAK:
+            text = text.removeprefix("\n")
         if text:
-            self._open[-1].children.append(text)
+            parent.children.append(text)
 
     def _read_raw_text(self, tag: str, html: str, start: int) -> int:
         end_tag = _RAW_TEXT_END[tag].search(html, start)
         end = end_tag.start() if end_tag else len(html)
         self._add_text(unescape(html[start:end]) if tag == "textarea" else html[start:end])
-        if tag == "style" and self._open[-1].attributes.get("media", "all") in ("all", "screen"):
-            self.style_sheets.append(html[start:end])
+        if tag == "style" and not self._innermost("template"):
+            self.style_sheets.append((self._open[-1].attributes.get("media", ""), html[start:end]))
         return end
 
     def _start(self, tag: str, source: str = "") -> None:
-        if tag in _TABLE_PARTS and not self._n_open["table"]:
+        if tag in _TABLE_PARTS and not self._innermost("table"):
             return
         for ended, scope in _IMPLIED_ENDS.get(tag, ()):
             while self._close(ended, scope):
                 pass
-        if tag in CELLS and not self._depth_of(tags("tr"), _TABLE_SCOPE):
+        if tag in CELLS and not self._depth_of("tr", _TABLE_SCOPE):
             self._start("tr")
-        if len(self._open) > MAX_DEPTH:
-            self._n_open[self._open.pop().tag] -= 1
+        elif tag == "tr" and not self._depth_of(ROW_GROUPS, _TABLE_SCOPE):
+            self._start("tbody")
         element = Element(tag, _attributes(source), self._open[-1])
-        closes_itself = source.endswith("/") and any(tag == name or self._n_open[name] for name in _FOREIGN)
+        closes_itself = source.endswith("/") and (tag in _FOREIGN or self._innermost(_FOREIGN))
         if tag not in _VOID and not closes_itself:
+            for kind in _KINDS.get(tag, (tag,)):
+                self._depths[kind].append(len(self._open))
             self._open.append(element)
-            self._n_open[tag] += 1
 
     def _end(self, tag: str) -> None:
-        depth = self._depth_of({tag}, _SCOPE) if tag in _INLINE else 0
-        if depth and any(inner.tag in BLOCKS for inner in self._open[depth:]):
-            self._ended.add(self._open[depth])
+        depth = self._depth_of(tag, _SCOPE) if tag in _INLINE else 0
+        if 0 < depth < self._innermost(BLOCKS):
+            self._ended.add(self._open[self._depths[tag].pop()])
             return
         scope = _TABLE_SCOPE if tag == "table" or tag in _TABLE_PARTS else _LIST_SCOPE if tag == "li" else _SCOPE
-        if not self._close(HEADINGS if tag in HEADINGS else {tag}, scope) and tag in ("p", "br"):
+        if not self._close(HEADINGS if tag in HEADINGS else tag, scope) and tag in ("p", "br"):
             Element(tag, {}, self._open[-1])
 
-    def _close(self, names: frozenset[str] | set[str], scope: frozenset[str]) -> bool:
-        depth = self._depth_of(names, scope)
+    def _close(self, kind: Kind, scope: Kind) -> bool:
+        depth = self._depth_of(kind, scope)
         while depth and (len(self._open) > depth or self._open[-1] in self._ended):
-            self._n_open[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            for own_kind in () if closed in self._ended else _KINDS.get(closed.tag, (closed.tag,)):
+                self._depths[own_kind].pop()
         return depth > 0
 
-    def _depth_of(self, names: frozenset[str] | set[str], scope: frozenset[str]) -> int:
-        """The depth of the innermost open element of these names within ``scope``, or zero."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in names and self._open[depth] not in self._ended:
-                return depth
-            if self._open[depth].tag in scope:
-                break
-        return 0
+    def _depth_of(self, kind: Kind, scope: Kind) -> int:
+        """The depth of the innermost open element of a kind within ``scope``, or zero."""
+        depth = self._innermost(kind)
+        return depth if depth and depth >= self._innermost(scope) else 0
+
+    def _innermost(self, kind: Kind) -> int:
+        depths = self._depths.get(kind)
+        return depths[-1] if depths else 0

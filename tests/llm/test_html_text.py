@@ -1,6 +1,7 @@
 """Rendering rules, one small page each. The pages are made up for the tests, many of them broken on purpose."""
 
 import html
+import itertools
 import re
 import time
 
@@ -9,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hushmark.llm import queries
-from hushmark.llm.html_text import extract_text, render
+from hushmark.llm.html_media import Viewport
+from hushmark.llm.html_text import Screen, extract_text, render
 from hushmark.operators.frames import small_table
 from tests.llm.support import with_clashes
 from tests.support import assert_same_rows, stored_rows
@@ -46,6 +48,12 @@ PAGES = {
     "<b><p>one</b> two</p>three": "one two\n\nthree",
     "<span><div hidden>a</span>b</div>c": "c",
     "<font><ol><li>a</font><li>b</ol><i hidden><div>c</i></div>d": "1. a\n2. b\n\nd",
+    "<template><style>p{display:none}</style></template><style media=print>p{display:none}</style><p>a": "a",
+    "<style>.hidden{display:none} @media (min-width:48rem){.md\\:block{display:block}}</style>"
+    "<p class='hidden md:block'>a<p class=hidden>b": "a",
+    "<table><div>a</div><div>b</div><td>c</table><button>OK</button><button>Cancel</button>": "a\nb\nc\n\nOK Cancel",
+    "a <i style=white-space:pre>b  c</i>  d<table><td style=white-space:pre>e  f\ng<td>h": "a b  c d\n\ne  f | h\ng",
+    "<p style='white-space: pre-line'>a   b \n c<div style=display:flex><i>d</i><i>e</i>": "a b\nc\n\nd e",
     "kept<script>never closed": "kept",
     "kept<a href='never closed": "kept",
 }
@@ -74,8 +82,19 @@ SHOWN_UNDER = {
     "p[CLASS] {display: none}": "145",
     "[id='top'] > [class=a], [id=\"x,i\"], [id=''] {display: none}": "145",
     "[class] {display: block} body p {display: none}": "123",
-    "p[class^=x], p:not([id]) {display: none}": "12345",
-    "a:not(b, p, q), p:hover, div + p, > p, p >, i {display: none}": "1234",
+    "p[class^=x], p:not([id]) {display: none}": "1",
+    "a:not(b, p, q), p:hover, > p, p >, i {display: none}": "1234",
+    "div + p {display: none}": "123",
+    "style ~ p > :last-child, p::before, :is(.x, span):only-child {visibility: hidden}": "124",
+    "p {display: none} p:first-child {display: block}": "123",
+    "body > :nth-child(2n + 1) {display: none}": "123",
+    ":root :nth-last-of-type(-n+1):where([class~=B i]) {display: none}": "45",
+    "p {display: none} p:has(i) {display: block}": "12345",
+    "p:has(i) {display: none} @container (width > 1px) {div {display: none}}": "12345",
+    "p {display: none} @media (min-width: 600px) {p {display: block}}": "12345",
+    "p {display: none} @media screen and (color-gamut: p3) {p {display: block}}": "12345",
+    "@media print, (40em <= width < 1300px) {i {display: none}} @media not screen {p {display: none}}": "1234",
+    "p::after {content: '}'} i {display: none}": "1234",
 }
 
 
@@ -102,6 +121,85 @@ def test_deep_and_broken_pages_keep_their_text_in_reasonable_time(unit):
     assert time.process_time() - started < 20
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>", "<table><td>"])
+def test_depth_changes_nothing(opening):
+    page = "<div hidden><p>SECRET</p></div><table><td>12<td>34<tr><td>c<td>d</table><ol><li>e<li>f</ol><i class=x>g</i>"
+    rendered = {render(f"<style>body .x {{display: none}}</style>{opening * depth}{page}") for depth in (10, 5000)}
+    assert rendered == {"12 | 34\nc  | d\n\n1. e\n2. f"}
+
+
+def test_wide_cells_wrap_inside_their_column_and_far_columns_stay_aligned():
+    page = "<table><td>one two three 中文字中文<td>the last cell is not wrapped<tr><td>a<td>b"
+    assert render(page, Screen(cell_width=7)) == "one two | the last cell is not wrapped\nthree\n中文字\n中文\na       | b"
+    first, second = render(f"<table>{'<td rowspan=2>x' * 3000}<td>a<tr><td>b").split("\n")
+    assert first.index("a") == second.index("b") == 4 * 3000
+
+
+def test_the_caller_chooses_the_viewport():
+    page = "<style>@media (max-width: 600px) {i {display: none}}</style>a<i>b</i>"
+    assert (render(page), render(page, Screen(Viewport(width=400)))) == ("ab", "a")
+
+
+@pytest.mark.parametrize("selector", [".c{} p", "div.c{} > *", "body .all.c{}"])
+def test_many_rules_take_about_linear_time(selector):
+    def seconds(count):
+        sheet = "".join(f"{selector.format(at)} {{display: none}}" for at in range(1, count))
+        page = f"<style>{sheet}</style>" + "".join(f"<div class='all c{at}'><p>{at}</div>" for at in range(count))
+        started = time.process_time()
+        assert render(page) == "0"
+        return time.process_time() - started
+
+    assert seconds(20_000) < 30 * seconds(2000)
+
+
+def boxes(inner):
+    several = st.lists(inner, min_size=1, max_size=3)
+    tables = st.tuples(st.just("table"), st.lists(st.tuples(inner, inner), min_size=1, max_size=2))
+    return tables | st.tuples(st.sampled_from(["div", "blockquote", "ul", "ol", "figure"]), several)
+
+
+def markup(box):
+    if isinstance(box, str):
+        return f"<div> <b>{box}</b><span hidden><ul><li>no</ul></span>\n</div>"
+    tag, parts = box
+    if tag == "table":
+        return f"<table>{''.join(f'<tr><td>{markup(left)}<td>{markup(right)}' for left, right in parts)}</table>"
+    return f"<{tag}>{''.join('<li>' * (tag in ('ul', 'ol')) + markup(part) for part in parts)}</{tag}>"
+
+
+def by_recursion(box, in_list=False):
+    """A box's lines, where None asks for a blank line."""
+    if isinstance(box, str):
+        return [box]
+    tag, parts = box
+    if tag == "table":
+        rows = [[settled(by_recursion(cell, in_list)) for cell in row] for row in parts]
+        width = max(len(line) for left, _ in rows for line in left)
+        pairs = (pair for row in rows for pair in itertools.zip_longest(*row))
+        return [None, *(left if right is None else f"{left or '':{width}} | {right}" for left, right in pairs), None]
+    if tag in ("ul", "ol"):
+        markers = (f"{number}. " if tag == "ol" else "- " for number in itertools.count(1))
+        lines = [line for part in parts for line in hanging(next(markers), by_recursion(part, True))]
+        return lines if in_list else [None, *lines, None]
+    lines = [line for part in parts for line in by_recursion(part, in_list)]
+    return lines if tag == "div" else [None, *(hanging("  ", lines) if tag == "blockquote" else lines), None]
+
+
+def settled(lines):
+    paragraphs = [list(run) for is_blank, run in itertools.groupby(lines, lambda line: line is None) if not is_blank]
+    return [line for paragraph in paragraphs for line in ["", *paragraph]][1:]
+
+
+def hanging(marker, lines):
+    return [(" " * len(marker) if at else marker) + line for at, line in enumerate(settled(lines))]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.recursive(st.text("ab", min_size=1, max_size=4), boxes, max_leaves=12))
+def test_random_trees_are_laid_out_as_by_plain_recursion(box):
+    assert render(markup(box)) == "\n".join(map(str.rstrip, settled(by_recursion(box))))
+
+
 def test_pages_keep_exactly_their_visible_characters(spark, sample_folder):
     texts = dict(queries.page_texts(spark, sample_folder).select("page_id", "text").collect())
     for page in stored_rows(sample_folder, "pages"):
