@@ -87,7 +87,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity, and whether it was held out of training."""
     scored = with_toxicity(_documents(spark, sf_dir), table(spark, sf_dir, "labels"))
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "worst_word")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "worst_sentence")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

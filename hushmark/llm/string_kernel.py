@@ -1,113 +1,103 @@
-"""A gap-weighted subsequence kernel between words (Lodhi et al., JMLR 2002), and an SVM on its Nyström features.
-
-Words are passed around as Arrow arrays of UTF-16 bytes, so that numpy sees one number per letter.
-"""
+"""A gap-weighted subsequence kernel (Lodhi et al., JMLR 2002), and an SVM on its Nyström features."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 
-from hushmark.llm.batches import slices
-from hushmark.llm.texts import Texts, offsets_of, owners_of
+from hushmark.llm.sentences import Strings
+from hushmark.llm.texts import owners_of
 
-HASH_BITS = 22
+_SLOT_BITS, _FILTER_BITS = 22, 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_LONGEST_WORD = 24
-_WORD_START, _WORD_END = ord("^"), ord("$")
+# Few enough strings for their hashes to stay in the processor's cache.
+_STRINGS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Two words are alike by the subsequences of these ``lengths`` that they share, their two ends counted as letters.
+    """Two strings are alike by the subsequences of these ``lengths`` that they share. A space is a symbol like any.
 
-    A subsequence may skip up to ``max_gaps`` letters and loses a factor ``decay`` for each. Every word's features are
-    scaled by the norm they have when no subsequence repeats, and further for runs far longer than a word, in which
-    repeats could add up without bound. Subsequences are told apart by a 22-bit hash.
+    An occurrence of a subsequence may skip up to ``max_gaps`` symbols and loses a factor ``decay`` for each. Only its
+    tightest occurrence in a string counts, so repeating a word does not make a faint likeness a strong one.
+    Subsequences are told apart by a 32-bit hash.
     """
 
-    lengths: tuple[int, ...] = (3, 4)
-    max_gaps: int = 2
-    decay: float = 0.8
-
-    def gram(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
-        """The kernel between each word and each landmark."""
-        columns, known, weights = map(np.concatenate, zip(*self._features(landmarks)))
-        order = np.argsort(known)
-        columns, weights = columns[order], weights[order]
-        firsts = offsets_of(np.bincount(known, minlength=2**HASH_BITS)).astype(np.int32)
-        gram = np.zeros((len(words), len(landmarks)), np.float32)
-        for part in slices(words, 2**14):
-            for rows, features, values in self._features(words[part]):
-                offsets = offsets_of(firsts[features + 1] - firsts[features])
-                own = owners_of(offsets)
-                other = firsts[features][own] + np.arange(len(own)) - offsets[own]
-                cells = rows[own] * len(landmarks) + columns[other]
-                np.add.at(gram[part].reshape(-1), cells, values[own] * weights[other])
-        return gram
-
-    def fold(self, landmarks: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """One weight per hashed subsequence, with which ``apply`` gives ``gram(words, landmarks) @ coefficients``."""
-        weights = np.zeros(2**HASH_BITS, np.float32)
-        for owners, features, values in self._features(landmarks):
-            np.add.at(weights, features, (coefficients[owners] * values).astype(np.float32))
-        return weights
-
-    def apply(self, weights: np.ndarray, words: pa.Array) -> np.ndarray:
-        """Each word's features times folded weights, at a cost that does not depend on the number of landmarks."""
-        sums = np.zeros(len(words))
-        for part in slices(words, 2**17):
-            letters, offsets = _between_marks(words[part])
-            room, total = _letters_after(offsets), np.zeros(offsets[-1], np.float32)
-            for span, weight, features in self._subsequences(letters):
-                total += weights.take(features * (room >= span)) * (weight * (room >= span))
-            sums[part] = np.add.reduceat(total, offsets[:-1]) / self._norms(np.diff(offsets))
-        return sums
-
-    def _features(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per pattern of gaps: the word, hash and value of each of its subsequences."""
-        letters, offsets = _between_marks(words)
-        owners, room, norms = owners_of(offsets), _letters_after(offsets), self._norms(np.diff(offsets))
-        for span, weight, features in self._subsequences(letters):
-            inside = room >= span
-            yield owners[inside], features[inside], (weight / norms[owners[inside]]).astype(np.float32)
-
-    def _patterns(self) -> Iterator[tuple[tuple[int, ...], np.float32]]:
-        for length in self.lengths:
-            for later in combinations(range(1, length + self.max_gaps), length - 1):
-                pattern = (0, *later)
-                yield pattern, np.float32(self.decay ** (pattern[-1] + 1 - length))
-
-    def _subsequences(self, letters: np.ndarray) -> Iterator[tuple[int, np.float32, np.ndarray]]:
-        padded = np.pad(letters, (0, max(self.lengths) + self.max_gaps))
-        for pattern, weight in self._patterns():
-            hashes = np.full(len(letters), len(pattern) << 16, np.uint32)
-            for distance in pattern:
-                hashes += padded[distance : distance + len(letters)]
-                hashes *= _MULTIPLIER
-            yield pattern[-1], weight, hashes >> np.uint32(32 - HASH_BITS)
-
-    def _norms(self, sizes: np.ndarray) -> np.ndarray:
-        squares = sum(weight**2 * np.maximum(sizes - pattern[-1], 0) for pattern, weight in self._patterns())
-        return np.sqrt(np.maximum(squares, 1) * np.maximum(sizes / _LONGEST_WORD, 1))
-
-
-def _between_marks(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The letters of all words, each word between a start and an end mark, and where each word starts."""
-    texts = Texts.of(words)
-    offsets = texts.offsets // 2 + 2 * np.arange(len(texts) + 1)
-    letters = np.zeros(offsets[-1], np.uint32)
-    letters[offsets[:-1]], letters[offsets[1:] - 1] = _WORD_START, _WORD_END
-    letters[letters == 0] = texts.data.view(np.uint16)
-    return letters, offsets
-
-
-def _letters_after(offsets: np.ndarray) -> np.ndarray:
-    return (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(1, offsets[-1] + 1)).astype(np.int32)
+    lengths: tuple[int, ...]
+    max_gaps: int = 0
+    decay: float = 0.9
+
+    def gram(self, strings: Strings, landmarks: Strings, coefficients: np.ndarray | None = None) -> np.ndarray:
+        """The kernel between each string and each landmark; or, given their ``coefficients``, the weighted sum."""
+        known = np.unique(np.concatenate([hashes for *_, hashes in self._occurrences(landmarks)]))
+        is_used = np.zeros(2**_FILTER_BITS, bool)
+        is_used[_slots(known, _FILTER_BITS)] = True
+
+        def features(part: Strings) -> np.ndarray:
+            found, owners, room = np.zeros((len(part), len(known))), owners_of(part.offsets), _room(part)
+            for _, span, value, hashes in self._subsequences(part):
+                starts = np.flatnonzero(is_used.take(_slots(hashes, _FILTER_BITS)))
+                columns = np.minimum(np.searchsorted(known, hashes[starts]), len(known) - 1)
+                is_match = (known[columns] == hashes[starts]) & (room[starts] >= span)
+                np.maximum.at(found.reshape(-1), (owners[starts] * len(known) + columns)[is_match], value)
+            return found
+
+        weights = features(landmarks).T
+        if coefficients is not None:
+            weights = weights @ coefficients
+        firsts = range(0, max(len(strings), 1), _STRINGS_AT_ONCE)
+        return np.concatenate([features(strings[first : first + _STRINGS_AT_ONCE]) @ weights for first in firsts])
+
+    def best_fragments(self, strings: Strings, pulls: np.ndarray, costs: np.ndarray, least: float) -> Iterator[str]:
+        """The distinct substrings that are worth at ``least`` so much as landmarks, the best first.
+
+        ``pulls`` say how hard each string asks for a higher margin. A substring's worth is about what a step along
+        its own subsequence alone would take off a squared loss with these ``costs``.
+        """
+        owners, held = owners_of(strings.offsets), []
+        starts_of, sizes = np.zeros(2**_SLOT_BITS, np.int32), np.zeros(2**_SLOT_BITS, np.uint8)
+        for length, span, starts, hashes in self._occurrences(strings):
+            slots = _slots(hashes, _SLOT_BITS)
+            held.append((owners[starts] << _SLOT_BITS) + slots)
+            if span == length:
+                starts_of[slots], sizes[slots] = starts, length
+        held = np.sort(np.concatenate([pairs[sizes[pairs % 2**_SLOT_BITS] > 0] for pairs in held]))
+        holders, slots = np.divmod(held[np.diff(held, prepend=-1) > 0], 2**_SLOT_BITS)
+        candidates = np.flatnonzero(sizes)
+        slopes, curvatures = (np.bincount(slots, amounts[holders])[candidates] for amounts in (pulls, costs))
+        worths = slopes**2 / (1 + curvatures)
+        for at in np.argsort(-worths, kind="stable")[: np.count_nonzero(worths >= least)]:
+            start, size = starts_of[candidates[at]], sizes[candidates[at]]
+            yield strings.symbols[start : start + size].tobytes().decode("utf-32-le")
+
+    def _occurrences(self, strings: Strings) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Per pattern of gaps: its length and span, and the start and hash of each subsequence inside a string."""
+        room = _room(strings)
+        for length, span, _, hashes in self._subsequences(strings):
+            yield length, span, np.flatnonzero(room >= span), hashes[room >= span]
+
+    def _subsequences(self, strings: Strings) -> Iterator[tuple[int, int, float, np.ndarray]]:
+        """Per pattern of gaps: its length, span and value, and the hash of the subsequence at each symbol."""
+        n_symbols, longest = len(strings.symbols), max(self.lengths)
+        padded = np.pad(strings.symbols, (0, longest + self.max_gaps))
+        waiting = [(1, 1, strings.symbols * _MULTIPLIER)]
+        while waiting:
+            length, span, hashes = waiting.pop()
+            if length in self.lengths:
+                yield length, span, float(self.decay ** (span - length)), hashes
+            for place in range(span, length + self.max_gaps + 1) if length < longest else ():
+                waiting.append((length + 1, place + 1, (hashes + padded[place : place + n_symbols]) * _MULTIPLIER))
+
+
+def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return hashes >> np.uint32(32 - bits)
+
+
+def _room(strings: Strings) -> np.ndarray:
+    """How many symbols its string has from each symbol on."""
+    return np.repeat(strings.offsets[1:], np.diff(strings.offsets)) - np.arange(strings.offsets[-1])
 
 
 def fit_svm(
@@ -115,7 +105,7 @@ def fit_svm(
 ) -> tuple[np.ndarray, float]:
     """Minimise the squared hinge loss over Nyström features. Returns a coefficient per landmark, and the bias.
 
-    ``gram`` is the kernel between the examples and the landmarks. The bias is shrunk towards -1, so that a word like
+    ``gram`` is the kernel between the examples and the landmarks. The bias is shrunk towards -1, so that a text like
     no landmark is clean. Newton's method ends after finitely many steps here (Keerthi and DeCoste, JMLR 2005).
     """
     values, vectors = np.linalg.eigh(landmark_gram.astype(np.float64))

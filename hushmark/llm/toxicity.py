@@ -1,15 +1,16 @@
-"""Toxicity scores from a support vector machine with a subsequence kernel.
+"""Toxicity scores from a support vector machine over sentences, with a subsequence kernel and Nyström landmarks.
 
-An insult is a word or two in a sentence, so a sentence is a bag of words whose margin is that of its worst one
-(Andrews et al., NIPS 2002), and a text is as toxic as its worst sentence. The kernel looks past inserted letters, and
-a word that is broken up by punctuation or spelled out with spaces is also read closed up.
+The kernel is the sum of two. One compares unbroken runs of letters, and tells an insult from its look-alikes. The other
+lets a run skip letters and spaces, and so sees through gapped and padded spellings. A text is as toxic as its worst
+sentence.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,43 +18,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.llm.batches import share, whole_text, with_computed
-from hushmark.llm.string_kernel import SubsequenceKernel, fit_svm
-from hushmark.llm.texts import Texts, owners_of
+from hushmark.llm.sentence_svm import Example, ToxicityModel, train_svm
+from hushmark.llm.sentences import Strings, read_sentences
+from hushmark.llm.string_kernel import SubsequenceKernel
 from hushmark.operators.frames import column
-from hushmark.runtime import materialize
+from hushmark.operators.ordering import top_per_group
+from hushmark.runtime import fan_out, materialize
 
-_SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
-_OTHER, _SPACE = 0, 1
-# Each letter of the basic plane as its lower case; every other character as one of the two classes above.
-_FOLDED = np.array([ord(c.lower()[0]) if c.isalpha() else c.isspace() for c in map(chr, range(2**16))], np.uint16)
 # How many standard errors are taken off a word's toxic share before it counts as evidence.
 _CONFIDENCE = 2.5
-# A word weighs as much as the sentences it stands for, up to this many, and each disguise of it this share of that.
-_MAX_WORD_WEIGHT, _DISGUISE_WEIGHT = 100, 0.05
+# An example joins the solver's working set if it falls short of its margin by this much; a pass adds so many per class.
+_SHORTFALL, _ADDED_PER_PASS = 0.3, 3000
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """``max_per_class`` bounds the labelled rows that are learned from. The solver sees up to ``words_per_fit``
-    toxic words, and in each of ``n_fits`` as many more clean ones. The costs are the SVM's C for either class."""
+    """``max_per_class`` bounds the labelled rows that are learned from, and is the only bound on the data.
+
+    The costs are the SVM's C for either class. Up to ``n_landmarks`` are chosen for the ``unbroken`` kernel. Those of
+    the ``gapped`` one are the parts of the common insults: the words with at least ``common_share`` of the toxic
+    sentences of the commonest. Their sentences are also learned in disguise.
+    """
 
     max_per_class: int = 8000
     n_landmarks: int = 512
-    words_per_fit: int = 1500
-    n_fits: int = 3
-    toxic_cost: float = 2.0
-    clean_cost: float = 10.0
-    kernel: SubsequenceKernel = SubsequenceKernel()
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """A word's margin is ``bias`` plus its kernel with each landmark times that landmark's coefficient."""
-
-    kernel: SubsequenceKernel
-    landmarks: tuple[str, ...] = ()
-    coefficients: tuple[float, ...] = ()
-    bias: float = -1.0
+    toxic_cost: float = 1.0
+    clean_cost: float = 6.0
+    common_share: float = 0.25
+    unbroken: SubsequenceKernel = SubsequenceKernel((4, 5, 6, 7, 8, 9))
+    gapped: SubsequenceKernel = SubsequenceKernel((5,), max_gaps=2, decay=0.95)
 
 
 def fit_toxicity(
@@ -67,95 +60,60 @@ def fit_toxicity(
     """Learn from the rows of ``docs``, sentences or whole documents, whose id has the label 0 or 1 in ``labels``.
 
     Other labels and null ids are ignored, an id with both labels is toxic, and equal texts count once. Of each class
-    the ``max_per_class`` ids with the lowest hash are used. Without a toxic word to learn, every text scores as clean.
+    the ``max_per_class`` ids with the lowest hash are used. Unless both have sentences, every text scores as clean.
 
-    Every sentence of a clean row is labelled clean. In a toxic row, the sentence with the most telling word is
-    labelled toxic, as is any other with a word that is clearly typical of toxic rows; that word stands for the
-    sentence. Before each fit, the clean words that the model so far scores worst are added.
+    Every sentence of a clean row is labelled clean, and the only sentence of a toxic row toxic. In a longer toxic row,
+    the sentence with the most telling word is labelled toxic, as is any other with a word that is clearly typical of
+    toxic rows; the rest are not used.
     """
     sample = _sample(docs, labels, settings.max_per_class, id_col, text_col, label_col)
-    sentences = sample.select("row", "label", F.posexplode(F.split("text", _SENTENCE_BREAK)))
-    sentences = materialize(with_computed(sentences, "words ARRAY<BINARY>", _word_lists, F.col("col")).drop("col"))
-    words = _word_evidence(sentences)
-    toxic = _top_words(_toxic_sentence_words(sentences, words), "n", settings.words_per_fit)
-    if not toxic:
-        return ToxicityModel(settings.kernel)
-
-    clean_words = words.where("n_clean > 0 AND NOT telling").select("word", F.col("n_clean").alias("n"))
-    clean = _top_words(clean_words, "n", settings.words_per_fit)
-    model = ToxicityModel(settings.kernel, tuple(toxic), (1.0,) * len(toxic))
-    for _ in range(settings.n_fits):
-        clean |= _top_words(_with_word_margins(clean_words, model), "margin", settings.words_per_fit)
-        model = _fit_words(toxic, {word: n for word, n in clean.items() if word not in toxic}, settings)
-    return model
+    listed = with_computed(fan_out(sample, "row"), "sentences ARRAY<STRING>", _sentence_lists, F.col("text"))
+    is_alone = (F.size("sentences") == 1).alias("is_alone")
+    sentences = materialize(listed.select("row", "label", is_alone, F.explode("sentences").alias("sentence")))
+    toxic, clean = materialize(_toxic_sentences(sentences)), sentences.where("label = 0")
+    if toxic.isEmpty() or clean.isEmpty():
+        return ToxicityModel()
+
+    uses = toxic.where("word IS NOT NULL").groupBy("word").count()
+    common = uses.where(F.col("count") >= settings.common_share * uses.agg(F.max("count")).scalar()).select("word")
+    copies = with_computed(toxic.join(common, "word"), "sentence ARRAY<STRING>", _disguises, toxic.sentence, toxic.word)
+    examples = (
+        _examples(toxic, 1, settings.toxic_cost)
+        .union(_examples(clean, -1, settings.clean_cost))
+        .union(_examples(copies.withColumn("sentence", F.explode("sentence")), 1, settings.toxic_cost, True))
+    )
+    violators = partial(_violators, materialize(fan_out(examples, "sentence").distinct()))
+
+    insults, sizes = [f" {word} " for (word,) in common.collect()], settings.gapped.lengths
+    parts = {word[at : at + size] for word in insults for size in sizes for at in range(len(word) - size + 1)}
+    return train_svm(violators, {settings.gapped: tuple(sorted(parts))}, settings.unbroken, settings.n_landmarks)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Add ``margin``, ``worst_word``, ``score`` from 0 to 1, and ``predicted``: 1 from a score of 0.5, else 0.
+    """Add ``margin``, ``worst_sentence``, ``score`` from 0 to 1, and ``predicted``: 1 from a score of 0.5, else 0.
 
-    Every word of the text is scored, and nothing is shuffled. A text without letters has margin -1 and no worst word.
-    Of equally bad words the first is named.
+    Every sentence of a text of any length and script is scored, as ``read_sentences`` writes it, and nothing is
+    shuffled. A text without letters has margin -1 and no worst sentence. Of equally bad sentences the first is named.
     """
-    scorer = share(docs.sparkSession, _Scorer(model))
-    schema, text = "margin DOUBLE, worst_word STRING", whole_text(text_col)
-    scored = with_computed(docs, schema, lambda texts: scorer.value.worst_words(texts), text, slice_bytes=2**21)
-    score = (1 + F.tanh("margin")) / 2
-    return scored.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
-
-
-class _Scorer:
-    """A model whose landmarks are folded into subsequence weights where it is first used."""
+    shared = share(docs.sparkSession, model)
 
-    def __init__(self, model: ToxicityModel) -> None:
-        self.model, self.weights = model, None
+    def worst(texts: pa.Array) -> list:
+        sentences, owners = read_sentences(texts.to_pylist())
+        margins, highest, named = shared.value.margins(sentences), np.full(len(texts), -1.0), [None] * len(texts)
+        order = np.lexsort((-margins, owners))
+        for at in order[np.diff(owners, prepend=-1) > 0].tolist():
+            highest[owners[at]], (named[owners[at]],) = margins[at], sentences[at : at + 1].to_list()
+        return [highest, named]
 
-    def margins(self, words: pa.Array) -> np.ndarray:
-        if self.weights is None:
-            self.weights = self.model.kernel.fold(_as_array(self.model.landmarks), np.array(self.model.coefficients))
-        return self.model.kernel.apply(self.weights, words) + self.model.bias
-
-    def worst_words(self, texts: pa.Array) -> list:
-        words, owners = _words(texts)
-        encoded = words.dictionary_encode()
-        margins, worst = self.margins(encoded.dictionary)[encoded.indices.to_numpy()], np.full(len(texts), -np.inf)
-        np.maximum.at(worst, owners, margins)
-        candidates = np.flatnonzero(margins == worst[owners])
-        with_words, first = np.unique(owners[candidates], return_index=True)
-        names = dict(zip(with_words.tolist(), words.take(candidates[first]).to_pylist()))
-        names = [names[text].decode("utf-16-le") if text in names else None for text in range(len(texts))]
-        return [np.where(np.isfinite(worst), worst, -1.0), names]
-
-
-def _words(array: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All runs of letters, then the runs closed up across punctuation or single letters; and the text of each."""
-    texts = Texts.of(array)
-    points, first_bytes = texts.code_points()
-    text_starts = np.searchsorted(first_bytes, texts.offsets)
-    folded = _FOLDED.take(points, mode="clip")
-    is_letter = folded > _SPACE
-    runs = Texts(folded, text_starts).cut(is_letter[1:] != is_letter[:-1]).offsets
-    of_letters = np.flatnonzero(is_letter[runs[:-1]])
-    starts, sizes = runs[of_letters], np.diff(runs)[of_letters]
-    owners = owners_of(np.searchsorted(starts, text_starts))
-    plain = Texts(folded[is_letter].view(np.uint8), np.concatenate([[0], 2 * np.cumsum(sizes)]))
-
-    spaces_before = np.cumsum(folded == _SPACE, dtype=np.int32)[starts]
-    tied = (np.diff(owners) == 0) & ((np.diff(spaces_before) == 0) | (sizes[1:] + sizes[:-1] == 2))
-    chains = np.flatnonzero(np.concatenate([[True], ~tied, [True]])[: len(starts) + 1])
-    longer = np.flatnonzero(np.diff(chains) > 1)
-    closed_up = Texts(plain.data, plain.offsets[chains]).to_arrow().take(longer)
-    return pa.concat_arrays([plain.to_arrow(), closed_up]), np.concatenate([owners, owners[chains[longer]]])
-
-
-def _word_lists(texts: pa.Array) -> list[pa.Array]:
-    words, owners = _words(texts)
-    order = np.argsort(owners, kind="stable")
-    offsets = np.searchsorted(owners[order], np.arange(len(texts) + 1)).astype(np.int32)
-    return [pa.ListArray.from_arrays(offsets, words.take(order).cast(pa.binary()))]
+    scored = with_computed(docs, "margin DOUBLE, worst_sentence STRING", worst, whole_text(text_col))
+    score = (1 + F.tanh("margin")) / 2
+    return scored.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
 
-def _as_array(words: Iterable[str]) -> pa.Array:
-    return pa.array([word.encode("utf-16-le") for word in words], pa.large_binary())
+def _sentence_lists(texts: pa.Array) -> list[pa.Array]:
+    sentences, owners = read_sentences(texts.to_pylist())
+    firsts = np.searchsorted(owners, np.arange(len(texts) + 1))
+    return [pa.ListArray.from_arrays(firsts, pa.array(sentences.to_list(), pa.string()))]
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int, id_col: str, text_col: str, label_col: str) -> DataFrame:
@@ -186,47 +144,44 @@ def _word_evidence(sentences: DataFrame) -> DataFrame:
     return counts.withColumns({"n_clean": n - toxic, **verdicts})
 
 
-def _toxic_sentence_words(sentences: DataFrame, words: DataFrame) -> DataFrame:
-    """The words that stand for sentences labelled toxic, with the number ``n`` of those sentences."""
-    uses = sentences.where("label = 1").select("row", "pos", F.explode(F.array_distinct("words")).alias("word"))
-    best = F.max(F.struct("evidence", "word", "telling")).alias("best")
-    of_sentences = uses.join(words.where("suspect"), "word").groupBy("row", "pos").agg(best)
-    of_rows = of_sentences.groupBy("row").agg(F.max("best").alias("best")).where("NOT best.telling")
-    chosen = of_sentences.where("best.telling").select("best.word").union(of_rows.select("best.word"))
-    return chosen.groupBy("word").agg(F.count("*").alias("n"))
+def _toxic_sentences(sentences: DataFrame) -> DataFrame:
+    """Each distinct ``sentence`` that is labelled toxic, with its most suspect ``word`` if it has one."""
+    sentences = sentences.withColumn("words", F.split(F.trim("sentence"), " "))
+    toxic, suspects = sentences.where("label = 1"), _word_evidence(sentences).where("suspect")
+    uses = toxic.select("row", "sentence", F.explode(F.array_distinct("words")).alias("word")).join(suspects, "word")
+    best = F.max(F.struct("evidence", "word", "telling", "sentence")).alias("best")
+    chosen = uses.where("telling").groupBy("sentence").agg(best).select("best.*")
+    chosen = chosen.union(uses.groupBy("row").agg(best).select("best.*")).select("sentence", "word")
+    return chosen.unionByName(toxic.where("is_alone").select("sentence"), allowMissingColumns=True).distinct()
+
 
+def _disguises(sentences: pa.Array, words: pa.Array) -> list[list]:
+    """Three copies of each sentence: with a space in its word, and twice with two of its own symbols in there."""
 
-def _top_words(words: DataFrame, by: str, count: int) -> dict[str, int]:
-    """The first ``count`` words with their weights."""
-    rows = words.orderBy(F.desc(by), "word").select("word", "n").take(count)
-    return {word.decode("utf-16-le"): min(n, _MAX_WORD_WEIGHT) for word, n in rows}
+    def copies(sentence: str, word: str) -> list[str]:
+        chance, found = random.Random(sentence), []
+        for inserted in (" ", chance.choices(sentence, k=2), chance.choices(sentence, k=2)):
+            letters = list(word)
+            for symbol in inserted:
+                letters.insert(chance.randrange(1, max(len(letters), 2)), symbol)
+            found.append(sentence.replace(f" {word} ", f" {''.join(letters)} "))
+        return found
 
+    return [list(map(copies, sentences.to_pylist(), words.to_pylist()))]
 
-def _with_word_margins(words: DataFrame, model: ToxicityModel) -> DataFrame:
-    scorer = share(words.sparkSession, _Scorer(model))
-    return with_computed(words, "margin DOUBLE", lambda array: [scorer.value.margins(array)], F.col("word"))
 
+def _examples(sentences: DataFrame, sign: int, cost: float, is_disguised: bool = False) -> DataFrame:
+    return sentences.select("sentence", *map(F.lit, (sign, float(cost), is_disguised))).toDF(*Example._fields)
 
-def _fit_words(toxic: dict[str, int], clean: dict[str, int], settings: ToxicityTraining) -> ToxicityModel:
-    """Fit on weighted words. The landmarks are the commonest toxic words and the clean words most like them."""
-    kernel, landmarks = settings.kernel, list(toxic)[: settings.n_landmarks // 2]
-    letters = sorted({letter for word in (*toxic, *clean) for letter in word})
-    disguised = {variant: _DISGUISE_WEIGHT * toxic[word] for word in landmarks for variant in _disguises(word, letters)}
-    toxic = {word: weight for word, weight in (disguised | toxic).items() if word not in clean}
-    # The first or last three letters of a longer insult are much like it to the kernel, yet are no insult.
-    stubs = (stub for word in landmarks if len(word) > 4 for stub in (word[:3], word[-3:]))
-    clean = {stub: 1 for stub in stubs if stub not in toxic} | clean
 
-    likeness = dict(zip(clean, kernel.gram(_as_array(clean), _as_array(landmarks)).max(axis=1)))
-    landmarks += sorted(clean, key=likeness.__getitem__, reverse=True)[: settings.n_landmarks - len(landmarks)]
-    sizes, marks = [len(toxic), len(clean)], _as_array(landmarks)
-    costs = np.repeat([settings.toxic_cost, settings.clean_cost], sizes) * [*toxic.values(), *clean.values()]
-    gram = kernel.gram(_as_array([*toxic, *clean]), marks)
-    coefficients, bias = fit_svm(gram, kernel.gram(marks, marks), np.repeat([1, -1], sizes), costs)
-    return ToxicityModel(kernel, tuple(landmarks), tuple(coefficients.tolist()), float(bias))
+def _violators(examples: DataFrame, model: ToxicityModel, working: Collection[Example]) -> list[Example]:
+    shared = share(examples.sparkSession, (model, {example[:2] for example in working}))
 
+    def judge(sentences: pa.Array, signs: pa.Array) -> list[list[bool]]:
+        (model, known), sentences, signs = shared.value, sentences.to_pylist(), signs.to_pylist()
+        falls_short = 1 - model.margins(Strings.of(sentences)) * signs > _SHORTFALL
+        return [[is_short and key not in known for is_short, key in zip(falls_short.tolist(), zip(sentences, signs))]]
 
-def _disguises(word: str, letters: list[str]) -> list[str]:
-    """A dozen copies of a word with a letter inserted. They teach the margin to allow for that."""
-    choose, places = random.Random(word).choice, (1 + number * (len(word) - 1) // 12 for number in range(12))
-    return [word[:at] + choose(letters) + word[at:] for at in places]
+    found = with_computed(examples, "is_new BOOLEAN", judge, F.col("sentence"), F.col("sign")).where("is_new")
+    batch = top_per_group(found, ["sign"], [F.xxhash64("sentence"), "is_disguised"], _ADDED_PER_PASS)
+    return sorted(Example(*row) for row in batch.select(*Example._fields).collect())

@@ -1,17 +1,18 @@
 """The kernel against its definition, and the classifier on held-out text. The insults are made up for the tests."""
 
 import itertools
-import math
 import os
+import unicodedata
 import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from hushmark.llm import queries
+from hushmark.llm import queries, toxicity
+from hushmark.llm.sentences import Strings
 from hushmark.llm.string_kernel import SubsequenceKernel, fit_svm
 from hushmark.llm.toxicity import ToxicityTraining, fit_toxicity, score_toxicity
 from hushmark.operators.frames import small_table
@@ -22,8 +23,27 @@ INSULTS = ["grobnik", "zarfhead", "plunkwit"]
 LABELS = "doc_id BIGINT, toxic INT"
 
 
-def as_array(words):
-    return pa.array([word.encode("utf-16-le") for word in words])
+def features(kernel, string):
+    """The value of each subsequence's tightest occurrence."""
+    found = Counter()
+    for first, size in itertools.product(range(len(string)), kernel.lengths):
+        for rest in itertools.combinations(range(len(string))[first + 1 : first + size + kernel.max_gaps], size - 1):
+            key = "".join(string[at] for at in (first, *rest))
+            found[key] = max(found[key], kernel.decay ** (rest[-1] - first + 1 - size))
+    return found
+
+
+def likeness(first, second):
+    return sum(value * first[key] for key, value in second.items())
+
+
+def sentences_by_hand(text):
+    text = regex.sub(r"\p{Cf}", "", unicodedata.normalize("NFKC", text or "").casefold())
+    text = "".join(c if unicodedata.category(c)[0] in "LM" or c in ".!?\n" else "- "[c.isspace()] for c in text)
+    text = regex.sub(r"(?<=(?<![^-.!?\n ])[^-.!?\n ])[-.!?\n ]+(?=[^-.!?\n ](?![^-.!?\n ]))", "", text)
+    for part in regex.split(r"[.!?] |\n", text):
+        if sentence := regex.sub(r"(.)\1+", r"\1", regex.sub("[-.!?]", " ", f" {part} ")).strip():
+            yield from (f" {sentence} "[at : at + 128] for at in range(0, max(len(sentence) + 2 - 32, 1), 96))
 
 
 @pytest.fixture(scope="module")
@@ -38,21 +58,26 @@ def model(sentences):
 
 
 def test_the_kernel_counts_shared_subsequences_by_their_gaps():
-    kernel, words = SubsequenceKernel(), ["grobnik", "groxbnik", "banana", "é", "bank"]
+    kernel, words = SubsequenceKernel((3, 4), 2, 0.8), [" grobnik ", " gro xbnik ", "bananana", "é", "", " ba𐐨nk "]
+    expected = np.array([[likeness(features(kernel, a), features(kernel, b)) for b in words] for a in words])
+    assert kernel.gram(Strings.of(words), Strings.of(words)) == pytest.approx(expected)
+    coefficients = np.arange(6.0) - 2
+    assert kernel.gram(Strings.of(words), Strings.of(words), coefficients) == pytest.approx(expected @ coefficients)
 
-    def features(word):
-        letters, weights, squares = f"^{word}$", Counter(), 0
-        for places in (p for size in kernel.lengths for p in itertools.combinations(range(len(letters)), size)):
-            if (gaps := places[-1] - places[0] + 1 - len(places)) <= kernel.max_gaps:
-                weights["".join(letters[at] for at in places)] += kernel.decay**gaps
-                squares += kernel.decay ** (2 * gaps)
-        return Counter({key: weight / math.sqrt(squares) for key, weight in weights.items()})
 
-    expected = np.array([[sum(v * features(b)[k] for k, v in features(a).items()) for b in words] for a in words])
-    assert kernel.gram(as_array(words), as_array(words)) == pytest.approx(expected, abs=1e-5)
-    coefficients = np.arange(5.0) - 2
-    folded = kernel.fold(as_array(words), coefficients)
-    assert kernel.apply(folded, as_array(words)) == pytest.approx(expected @ coefficients, abs=1e-5)
+def test_whole_scores_equal_those_worked_out_from_the_definition(spark, model):
+    texts = [*odd_texts(60), *(f"{prose(30, at)} gro bnik! {prose(9, at)}" for at in range(9)), "xy zw. qr st"]
+    marks = [[features(kernel, mark) for mark in own] for kernel, own in zip(model.kernels, model.landmarks)]
+
+    def margin(sentence):
+        own = [features(kernel, sentence) for kernel in model.kernels]
+        likenesses = [likeness(mine, mark) for mine, of_kernel in zip(own, marks) for mark in of_kernel]
+        return round(model.bias + np.concatenate(model.coefficients) @ likenesses, 9)
+
+    worst = [max(sentences_by_hand(text), key=margin, default=None) for text in texts]
+    scored = score_toxicity(documents(spark, texts), model)
+    assert by_id(scored, "worst_sentence") == worst and worst[-1] == " xy zw "
+    assert by_id(scored, "margin") == pytest.approx([margin(sentence) if sentence else -1 for sentence in worst])
 
 
 def test_the_solver_meets_the_conditions_of_the_optimum():
@@ -65,12 +90,12 @@ def test_the_solver_meets_the_conditions_of_the_optimum():
 
 def test_gapped_and_padded_insults_are_caught(spark, model):
     disguises = ["GROBNIK!", "g r o b n i k", "g.r.o.b.n.i.k", "grob-nik"]
-    disguises += ["groxbnik", "zarfhhead", "plu😀nkwit", "ka,grobnik"]
+    disguises += ["groxbnik", "zarfhhead", "plu😀nkwit", "ka,grobnik", "gro bnik", "gxrobnxik", "groooobnik", "𝐠𝐫𝐨𝐛𝐧𝐢𝐤"]
     texts = [f"{prose(30, at)} {word} {prose(5, at)}" for at, word in enumerate(disguises)]
     clean = [f"{prose(200, seed)} gro wit" for seed in range(1000, 1050)]
     scored = score_toxicity(documents(spark, texts + clean), model)
     assert by_id(scored, "predicted") == [1] * len(texts) + [0] * 50
-    assert by_id(scored, "worst_word")[:4] == ["grobnik"] * 4
+    assert all(" grobnik " in sentence for sentence in by_id(scored, "worst_sentence")[:3])
 
 
 def test_odd_rows_get_scores_and_the_end_of_a_long_text_is_read(spark, model):
@@ -78,7 +103,7 @@ def test_odd_rows_get_scores_and_the_end_of_a_long_text_is_read(spark, model):
     scored = score_toxicity(with_clashes(rows_of(spark, rows), "margin", "score", "predicted"), model).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     assert [row.doc_id for row in scored if row.predicted] == [0]
-    assert {(row.margin, row.worst_word) for row in scored if row.text in (None, "", "!")} == {(-1.0, None)}
+    assert {(row.margin, row.worst_sentence) for row in scored if row.text in (None, "", "!")} == {(-1.0, None)}
 
 
 def test_held_out_labels_row_order_and_repeats_change_nothing(spark, sentences):
@@ -94,11 +119,14 @@ def test_training_with_one_class_or_a_tight_bound(sentences):
     docs, labels = sentences
     assert fit_toxicity(docs, labels.where("toxic = 0")).landmarks == ()
     assert fit_toxicity(docs, labels.where("toxic = 1")).landmarks == ()
-    bounded = fit_toxicity(docs, labels, ToxicityTraining(max_per_class=60, n_landmarks=16, n_fits=1))
-    assert set(bounded.landmarks[:3]) == set(INSULTS) and len(bounded.landmarks) == 16
+    bounded = fit_toxicity(docs, labels, ToxicityTraining(max_per_class=60, n_landmarks=16))
+    gapped, unbroken = bounded.landmarks
+    assert {insult[:5] for insult in INSULTS} < set(gapped) and 8 <= len(unbroken) <= 16
 
 
-def test_accuracy_on_held_out_documents(spark, sample_folder):
+def test_accuracy_on_held_out_documents_and_disguised_insults(spark, sample_folder, monkeypatch):
+    models = []
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda *given: models.append(fit_toxicity(*given)) or models[0])
     folder = os.path.join(os.path.dirname(sample_folder), "sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in stored_rows(folder, "labels")}
     rows = queries.toxicity_scores(spark, folder).collect()
@@ -106,5 +134,10 @@ def test_accuracy_on_held_out_documents(spark, sample_folder):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
     cells = Counter((labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels)
-    assert cells[1, 1] / (cells[1, 1] + cells[1, 0]) > 0.85
-    assert cells[0, 1] / (cells[0, 1] + cells[0, 0]) < 0.02
+    assert cells[1, 1] / (cells[1, 1] + cells[1, 0]) > 0.85, cells
+    assert cells[0, 1] / (cells[0, 1] + cells[0, 0]) < 0.02, cells
+
+    insults = "clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
+    for shape in ("{}{} {}{}", "{}x{}{}x{}", "{0}{1}{1}{1}{1}{2}{3}"):
+        texts = [f"The onth {shape.format(word[0], word[1], word[2:-1], word[-1])} of anre." for word in insults]
+        assert sum(by_id(score_toxicity(documents(spark, texts), models[0]), "predicted")) >= 9, shape
