@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.llm.batches import share, whole_text, with_computed
-from hushmark.llm.suffix_automaton import SuffixAutomaton
+from hushmark.llm.suffix_automaton import AutomatonBuilder, SuffixAutomaton
 from hushmark.llm.texts import PLAIN_WORDS
-from hushmark.operators.frames import column
-from hushmark.runtime import materialize
+from hushmark.operators.frames import column, spare_name
+from hushmark.sources.scratch import Scratch
 
 # Stands where a passage was. The ellipsis counts as a word, so the two sides cannot join into a new match.
 GAP = "[…]"
@@ -31,13 +31,13 @@ class OverlapLimits:
     """A shared run of words is a leak from ``window_words`` words on, or once it covers ``item_share`` of an item.
 
     A document goes altogether when leaks cover more than ``document_share`` of its words. ``automaton_words`` bounds
-    the benchmark words held in memory at once, at about 600 bytes each, and does not change the result.
+    the benchmark words held in memory at once, at about 60 bytes each in a task, and does not change the result.
     """
 
     window_words: int = 10
     item_share: float = 1.0
     document_share: float = 0.5
-    automaton_words: int = 500_000
+    automaton_words: int = 2_000_000
 
     def __post_init__(self) -> None:
         if self.window_words < 1 or not 0 < self.item_share <= 1:
@@ -54,14 +54,23 @@ def find_contamination(
     the words in them; ``contaminated``; ``longest_match``, in words, leak or not; ``item_ids``, the distinct leaked
     items as sorted strings, a null id as the empty one; and ``clean_text``, with ``GAP`` in place of each span.
 
-    The documents are not shuffled. A benchmark of more than ``automaton_words`` takes one checkpointed pass per
-    automaton.
+    Texts of any length are read whole. The documents are not shuffled, unless the benchmark has more than
+    ``automaton_words``: then each further automaton takes a pass that stores only its spans, and the documents are
+    joined to all of those once.
     """
-    earlier = F.lit(None).cast("int")
-    for number, automaton in enumerate(_automata(benchmark, limits)):
-        scan = partial(_scan, automaton=share(docs.sparkSession, automaton))
-        docs = with_computed(materialize(docs) if number else docs, _FINDINGS, scan, whole_text(text_col), earlier)
-        earlier = F.struct("spans", "item_ids", "longest_match")
+    scratch, text, stored = Scratch(docs.sparkSession, "leaks"), whole_text(text_col), []
+    digest, earlier, nothing = F.unhex(F.sha2(text, 256)), spare_name(), F.lit(None).cast("int")
+    for automaton, is_last in _automata(benchmark, limits):
+        scan = partial(_scan, automaton=automaton)
+        if not is_last:
+            found = with_computed(docs.select(column(text_col)), _FINDINGS, scan, text, nothing)
+            spans = found.where("longest_match > 0").select(digest, F.struct("spans", "item_ids", "longest_match"))
+            stored.append(scratch.write(spans.toDF("digest", "found")))
+            automaton.destroy()
+    if stored:
+        merged = reduce(DataFrame.union, stored).groupBy("digest").agg(F.collect_set("found").alias(earlier))
+        docs = docs.join(merged.hint("merge"), digest == merged["digest"], "left").drop(merged["digest"])
+    docs = with_computed(docs, _FINDINGS, scan, text, F.col(earlier) if stored else nothing).drop(earlier)
     clean_text = F.coalesce("clean_text", column(text_col))
     return docs.withColumns({"clean_text": clean_text, "contaminated": F.col("n_hit") > 0})
 
@@ -87,18 +96,17 @@ def decontaminate(
     return kept.select(*columns.values()).toDF(*columns)
 
 
-def _automata(benchmark: DataFrame, limits: OverlapLimits) -> Iterator[SuffixAutomaton]:
-    """At least one automaton; together they hold every item that has words."""
-    items, n_words = [], 0
+def _automata(benchmark: DataFrame, limits: OverlapLimits) -> Iterator[tuple[Broadcast, bool]]:
+    """Automata that together hold every item with words, and whether each is the last. One is built at a time."""
+    builder = AutomatonBuilder()
     for item_id, text in benchmark.select(whole_text("item_id"), whole_text("text")).distinct().toLocalIterator():
         words = text.encode().translate(PLAIN_WORDS).split()
-        if items and n_words + len(words) > limits.automaton_words:
-            yield SuffixAutomaton(items)
-            items, n_words = [], 0
+        if builder.n_words and builder.n_words + len(words) > limits.automaton_words:
+            yield share(benchmark.sparkSession, builder.build()), False
+            builder = AutomatonBuilder()
         if words:
-            items.append((item_id, words, min(limits.window_words, math.ceil(limits.item_share * len(words)))))
-            n_words += len(words)
-    yield SuffixAutomaton(items)
+            builder.add(item_id, words, min(limits.window_words, math.ceil(limits.item_share * len(words))))
+    yield share(benchmark.sparkSession, builder.build()), True
 
 
 def _scan(texts: pa.Array, earlier: pa.Array, automaton: Broadcast) -> Iterable:
@@ -106,14 +114,14 @@ def _scan(texts: pa.Array, earlier: pa.Array, automaton: Broadcast) -> Iterable:
     return zip(*(_findings(text, found, automaton.value) for text, found in rows))
 
 
-def _findings(text: bytes, earlier: dict | None, automaton: SuffixAutomaton) -> tuple:
+def _findings(text: bytes, earlier: list[dict] | None, automaton: SuffixAutomaton) -> tuple:
     plain = text.translate(PLAIN_WORDS)
     words = plain.split()
     ranges, item_ids, longest = automaton.scan(words)
-    if earlier:
-        ranges += [(span["start"], span["end"]) for span in earlier["spans"]]
-        item_ids.update(earlier["item_ids"])
-        longest = max(longest, earlier["longest_match"])
+    for found in earlier or ():
+        ranges += [(span["start"], span["end"]) for span in found["spans"]]
+        item_ids.update(found["item_ids"])
+        longest = max(longest, found["longest_match"])
     spans = _merged(ranges)
     n_hit = sum(end - start for start, end in spans)
     return len(words), n_hit, longest, spans, sorted(item_ids), _without(text, plain, spans) if spans else None

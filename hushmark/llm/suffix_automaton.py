@@ -1,98 +1,184 @@
-"""A generalised suffix automaton over the words of benchmark items (Blumer et al., JACM 1987)."""
+"""A generalised suffix automaton over the words of benchmark items (Blumer et al., JACM 1987), in flat arrays.
+
+States, words and items are numbers. A finished automaton takes about 60 bytes per word besides its vocabulary.
+"""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Hashable, Iterable, Sequence
+from array import array
+from bisect import bisect_left
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain
+
+import numpy as np
 
 ROOT = 0
+_NO_WORD, _NO_WINDOW = -1, 2**31 - 1
 
 
+@dataclass(frozen=True)
 class SuffixAutomaton:
-    """Recognises every run of words in any item, and knows which runs are windows of which items."""
-
-    def __init__(self, items: Sequence[tuple[Hashable, Sequence[bytes], int]]) -> None:
-        """``items`` holds each item's id, its words and how many consecutive ones make a window of it."""
-        self.moves: list[dict[bytes, int]] = [{}]
-        self.links = [ROOT]
-        self.depths = [0]
-        for _, words, _ in items:
-            state = ROOT
-            for word in words:
-                state = self._extend(state, word)
+    """Recognises every run of words in any item, and knows which runs are windows of which items.
 
-        self.windows: dict[int, dict[int, set]] = {}
-        for item_id, words, size in items:
-            self._mark_windows(item_id, words, size)
+    The moves of state ``s`` are those from ``first_moves[s]`` to ``first_moves[s + 1]``, in order of their words. Its
+    windows, and the items of a window, are found in the same way. Along the suffix links from a state, ``shortest`` is
+    the size of the shortest window and ``nearest`` the first state that has one.
+    """
 
-        # Along the suffix links from each state: the shortest window, and the nearest state that has a window.
-        self.shortest, self.nearest = [sys.maxsize] * len(self.moves), [ROOT] * len(self.moves)
-        for state in sorted(range(1, len(self.moves)), key=self.depths.__getitem__):
-            link = self.links[state]
-            self.shortest[state] = min([self.shortest[link], *self.windows.get(state, ())])
-            self.nearest[state] = state if state in self.windows else self.nearest[link]
+    vocabulary: dict[bytes, int]
+    item_ids: list[Hashable]
+    links: array
+    depths: array
+    shortest: array
+    nearest: array
+    first_moves: array
+    move_words: array
+    move_targets: array
+    first_windows: array
+    window_sizes: array
+    first_items: array
+    window_items: array
 
     def scan(self, words: Iterable[bytes]) -> tuple[list[tuple[int, int]], set, int]:
         """The word ranges where windows occur, the items they are from, and the longest run shared with an item."""
-        moves, links, depths, shortest = self.moves, self.links, self.depths, self.shortest
+        first_moves, move_words, move_targets = self.first_moves, self.move_words, self.move_targets
+        links, depths, shortest = self.links, self.depths, self.shortest
         ranges, seen, state, length, longest = [], set(), ROOT, 0, 0
-        for end, word in enumerate(words, 1):
-            while state and word not in moves[state]:
+        for end, word in enumerate(map(self.vocabulary.get, words), 1):
+            if word is None:
+                state = length = 0
+                continue
+            while state:
+                stop = first_moves[state + 1]
+                move = bisect_left(move_words, word, first_moves[state], stop)
+                if move < stop and move_words[move] == word:
+                    break
                 state = links[state]
                 length = depths[state]
-            state = moves[state].get(word, ROOT)
-            if state:
-                length += 1
-                if length > longest:
-                    longest = length
-                if length >= shortest[state]:
-                    ending_here = self._windows_ending(state, length)
-                    ranges.append((end - max(size for _, size in ending_here), end))
-                    seen.update(ending_here)
-        return ranges, set().union(*(self.windows[state][size] for state, size in seen)), longest
-
-    def _windows_ending(self, state: int, length: int) -> list[tuple[int, int]]:
-        found = []
+            else:
+                # The root comes first and has a move for every word.
+                move = word
+            state, length = move_targets[move], length + 1
+            if length > longest:
+                longest = length
+            if length >= shortest[state]:
+                ending_here = list(self._windows_ending(state, length))
+                ranges.append((end - max(map(self.window_sizes.__getitem__, ending_here)), end))
+                seen.update(ending_here)
+        items = (self.window_items[self.first_items[window] : self.first_items[window + 1]] for window in seen)
+        return ranges, set(map(self.item_ids.__getitem__, chain.from_iterable(items))), longest
+
+    def _windows_ending(self, state: int, length: int) -> Iterator[int]:
         while state := self.nearest[state]:
-            found += [(state, size) for size in self.windows[state] if size <= length]
+            windows = range(self.first_windows[state], self.first_windows[state + 1])
+            yield from (window for window in windows if self.window_sizes[window] <= length)
             state = self.links[state]
-        return found
 
-    def _mark_windows(self, item_id: Hashable, words: Sequence[bytes], size: int) -> None:
+
+class AutomatonBuilder:
+    """Takes items one by one. Most states have a single move, so only the further moves of a state need a dict."""
+
+    def __init__(self) -> None:
+        self._vocabulary: dict[bytes, int] = {}
+        self._items: list[tuple[Hashable, array, int]] = []
+        self._links, self._depths, self._words, self._targets = (array("i") for _ in range(4))
+        self._further: dict[int, dict[int, int]] = {}
+        self._add_state(ROOT, 0)
+        self.n_words = 0
+
+    def add(self, item_id: Hashable, words: Sequence[bytes], window_size: int) -> None:
+        """Add an item, of which any ``window_size`` consecutive words are a window."""
+        numbers = array("i", [self._vocabulary.setdefault(word, len(self._vocabulary)) for word in words])
+        self._items.append((item_id, numbers, window_size))
+        self.n_words += len(numbers)
         state = ROOT
-        for n_read, word in enumerate(words, 1):
-            state = self.moves[state][word]
-            if n_read >= size:
-                while self.depths[self.links[state]] >= size:
-                    state = self.links[state]
-                self.windows.setdefault(state, {}).setdefault(size, set()).add(item_id)
-
-    def _extend(self, state: int, word: bytes) -> int:
-        if word in self.moves[state]:
+        for word in numbers:
+            state = self._extend(state, word)
+
+    def build(self) -> SuffixAutomaton:
+        """The automaton of the items so far."""
+        links, states = np.array(self._links), np.arange(len(self._links) + 1, dtype=np.int32)
+        further = ((state, *move) for state, moves in self._further.items() for move in moves.items())
+        moves = np.vstack([np.column_stack([states[:-1], self._words, self._targets]), _triples(further)])
+        sources, words, targets = _sorted_columns(moves[moves[:, 1] != _NO_WORD])
+
+        holders, sizes, items = _sorted_columns(_triples(self._windows()))
+        first_items = np.flatnonzero(np.diff(holders, prepend=-1) | np.diff(sizes, prepend=-1))
+        shortest = np.full(len(links), _NO_WINDOW)
+        np.minimum.at(shortest, holders, sizes)
+        nearest, further_up = np.where(shortest < _NO_WINDOW, states[:-1], links), links
+        while further_up.any():
+            shortest = np.minimum(shortest, shortest[further_up])
+            nearest, further_up = nearest[nearest], further_up[further_up]
+
+        tables = links, self._depths, shortest, nearest, np.searchsorted(sources, states), words, targets
+        tables += np.searchsorted(holders[first_items], states), sizes[first_items]
+        tables += np.append(first_items, len(items)), items
+        flat = (array("i", np.asarray(table, np.int32).tobytes()) for table in tables)
+        return SuffixAutomaton(self._vocabulary, [item_id for item_id, _, _ in self._items], *flat)
+
+    def _windows(self) -> Iterator[tuple[int, int, int]]:
+        """The state, size and item of each window."""
+        for item, (_, words, size) in enumerate(self._items):
+            state = ROOT
+            for n_read, word in enumerate(words, 1):
+                state = self._move(state, word)
+                if n_read >= size:
+                    while self._depths[self._links[state]] >= size:
+                        state = self._links[state]
+                    yield state, size, item
+
+    def _extend(self, state: int, word: int) -> int:
+        if self._move(state, word):
             return self._exact_target(state, word)
-        new = self._add_state({}, ROOT, self.depths[state] + 1)
-        while word not in self.moves[state]:
-            self.moves[state][word] = new
+        new = self._add_state(ROOT, self._depths[state] + 1)
+        while not self._move(state, word):
+            self._set_move(state, word, new)
             if state == ROOT:
                 return new
-            state = self.links[state]
-        self.links[new] = self._exact_target(state, word)
+            state = self._links[state]
+        self._links[new] = self._exact_target(state, word)
         return new
 
-    def _exact_target(self, state: int, word: bytes) -> int:
+    def _exact_target(self, state: int, word: int) -> int:
         """The state whose longest run is that of ``state`` plus ``word``, split off from a deeper one if need be."""
-        target = self.moves[state][word]
-        if self.depths[target] == self.depths[state] + 1:
+        target = self._move(state, word)
+        if self._depths[target] == self._depths[state] + 1:
             return target
-        clone = self._add_state(dict(self.moves[target]), self.links[target], self.depths[state] + 1)
-        self.links[target] = clone
-        while self.moves[state][word] == target:
-            self.moves[state][word] = clone
-            state = self.links[state]
+        clone = self._add_state(self._links[target], self._depths[state] + 1)
+        self._links[target] = clone
+        self._words[clone], self._targets[clone] = self._words[target], self._targets[target]
+        if target in self._further:
+            self._further[clone] = dict(self._further[target])
+        while self._move(state, word) == target:
+            self._set_move(state, word, clone)
+            state = self._links[state]
         return clone
 
-    def _add_state(self, moves: dict[bytes, int], link: int, depth: int) -> int:
-        self.moves.append(moves)
-        self.links.append(link)
-        self.depths.append(depth)
-        return len(self.moves) - 1
+    def _move(self, state: int, word: int) -> int:
+        """The state after a word; the root if there is no such move."""
+        if self._words[state] == word:
+            return self._targets[state]
+        return self._further[state].get(word, ROOT) if state in self._further else ROOT
+
+    def _set_move(self, state: int, word: int, target: int) -> None:
+        if self._words[state] in (word, _NO_WORD):
+            self._words[state], self._targets[state] = word, target
+        else:
+            self._further.setdefault(state, {})[word] = target
+
+    def _add_state(self, link: int, depth: int) -> int:
+        self._links.append(link)
+        self._depths.append(depth)
+        self._words.append(_NO_WORD)
+        self._targets.append(ROOT)
+        return len(self._links) - 1
+
+
+def _triples(rows: Iterable[tuple[int, int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(rows), np.int32).reshape(-1, 3)
+
+
+def _sorted_columns(triples: np.ndarray) -> np.ndarray:
+    return triples[np.lexsort(triples.T[::-1])].T

@@ -1,13 +1,18 @@
 """The suffix automaton against a search for every window."""
 
+import pickle
+import re
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hushmark.llm import queries, queries_sql
 from hushmark.llm.decontamination import OverlapLimits, decontaminate, find_contamination
-from hushmark.llm.suffix_automaton import SuffixAutomaton
+from hushmark.llm.suffix_automaton import AutomatonBuilder
 from hushmark.operators.frames import small_table
+from hushmark.sources.scratch import Scratch
 from tests.llm.support import assert_matches_sql, by_id, documents, prose, rows_of, with_clashes
 from tests.support import assert_same_rows
 
@@ -18,6 +23,18 @@ def benchmark(spark, items):
     return small_table(spark, items, "item_id BIGINT, text STRING")
 
 
+def automaton_of(items):
+    builder = AutomatonBuilder()
+    for item in items:
+        builder.add(*item)
+    return builder.build()
+
+
+def test_an_automaton_takes_few_bytes_per_word():
+    items = [(seed, prose(100, seed).encode().split(), 10) for seed in range(500)]
+    assert len(pickle.dumps(automaton_of(items))) < 70 * 50_000
+
+
 def test_overlap_matches_sql(spark, corpus):
     found = queries.benchmark_overlap(spark, corpus)
     assert_matches_sql(found, queries_sql.BENCHMARK_OVERLAP, corpus)
@@ -28,7 +45,7 @@ def test_overlap_matches_sql(spark, corpus):
 @given(st.lists(st.tuples(st.text("ab", min_size=1, max_size=9), st.integers(1, 6)), max_size=5), st.text("aabbc"))
 def test_the_automaton_finds_every_window_and_the_longest_match(drawn, text):
     items = [(item_id, item, min(size, len(item))) for item_id, (item, size) in enumerate(drawn)]
-    ranges, item_ids, longest = SuffixAutomaton(items).scan(text)
+    ranges, item_ids, longest = automaton_of(items).scan(text)
     runs = {(start, end): text[start:end] for end in range(len(text) + 1) for start in range(end)}
     shared = [(item_id, *span, size) for item_id, item, size in items for span, run in runs.items() if run in item]
     windows = [(item_id, start, end) for item_id, start, end, size in shared if end - start == size]
@@ -45,12 +62,27 @@ def test_length_and_coverage_limits(spark):
     assert by_id(find_contamination(docs, items, OverlapLimits(item_share=0.51)), "n_hit") == [10, 9, 2, 0, 6]
 
 
-def test_several_automata_find_what_one_does(spark):
+def test_several_automata_find_every_window_and_store_no_text(spark, monkeypatch):
     texts = [prose(25, seed, 1) for seed in range(3)]
-    items = benchmark(spark, enumerate([*texts, f"{texts[0][-40:]} {texts[1][:40]}"]))
-    docs = documents(spark, [" ".join(texts), f"{texts[2]} between {texts[0]}", None, prose(99, 9)])
-    in_passes = find_contamination(docs, items, OverlapLimits(automaton_words=30))
-    assert_same_rows(in_passes, find_contamination(docs, items))
+    items = [*texts, f"{texts[0][-40:]} {texts[1][:40]}", "between"]
+    contents = [" ".join(texts), *[f"{texts[2]} between {texts[0]}"] * 2, None, prose(99, 9)]
+    docs, stored, write = with_clashes(documents(spark, contents), "digest", "found"), [], Scratch.write
+    monkeypatch.setattr(type(docs), "checkpoint", lambda *_: pytest.fail("The documents would be stored."))
+    monkeypatch.setattr(Scratch, "write", lambda *given: stored.append(given[1].schema.json()) or write(*given))
+    in_passes = find_contamination(docs, benchmark(spark, enumerate(items)), OverlapLimits(automaton_words=30))
+    assert len(stored) >= 3 and "text" not in "".join(stored)
+    assert_same_rows(in_passes, find_contamination(docs, benchmark(spark, enumerate(items))))
+
+    def windows(text, size):
+        words = re.findall("[a-z]+", text or "")
+        return [words[at : at + size] for at in range(len(words) - size + 1)]
+
+    for text, n_hit, item_ids in in_passes.select("text", "n_hit", "item_ids").collect():
+        sized = [(str(number), item, min(len(windows(item, 1)), 10)) for number, item in enumerate(items)]
+        runs = ((*entry, *run) for entry in sized for run in enumerate(windows(text, entry[2])))
+        hits = [(number, at, size) for number, item, size, at, run in runs if run in windows(item, size)]
+        assert n_hit == len({at + step for _, at, size in hits for step in range(size)})
+        assert item_ids == sorted({number for number, _, _ in hits})
 
 
 def test_leaks_are_cut_out_and_everything_else_stays(spark):
