@@ -22,11 +22,12 @@ STRICT_TERMS = (
     "porn", "porno", "xxx", "hentai", "camgirl", "camgirls", "casino", "casinos", "sportsbook", "viagra", "cialis",
     "warez", "keygen",
 )
-# Words common on such sites and on advertising and link spam, but innocent on their own.
+# Words common on such sites and on advertising and link spam, but innocent on their own. Everyday words such as "free"
+# and "win" are not listed, because two of those meet in many a harmless address.
 SOFT_TERMS = (
-    "adult", "sex", "sexy", "nude", "escort", "webcam", "dating", "x", "bet", "bets", "betting", "poker", "slots",
-    "jackpot", "lottery", "bonus", "win", "free", "cheap", "pills", "pharmacy", "payday", "loans", "replica", "crack",
-    "torrent", "ads", "click", "track", "popup", "spam", "farm", "backlinks",
+    "adult", "sex", "sexy", "nude", "escort", "webcam", "dating", "bet", "bets", "betting", "poker", "slots",
+    "jackpot", "lottery", "bonus", "cheap", "pills", "pharmacy", "payday", "loans", "replica", "crack", "torrent",
+    "ads", "click", "popup", "spam", "backlinks",
 )
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"

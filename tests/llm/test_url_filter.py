@@ -13,13 +13,15 @@ from tests.support import stored_rows
 VERDICTS = {
     "https://CASINO.example/": "block",
     "https://a.example/%63asino7": "block",
-    "https://free-bets.example/": "block",
+    "https://poker-bets.example/": "block",
     "https://cheap.example/?q=pills": "block",
     "casino": "block",
-    "https://free.example/free/free": "allow",
+    "https://bonus.example/bonus/bonus": "allow",
     "https://sussex.example/specialist/winter": "allow",
     "https://a.example/écasino": "allow",
     "https://a.example/" + "x" * 500_000: "allow",
+    "https://a.example/free-software/mac-os-x": "allow",
+    "https://a.example/sports/track/team-win": "allow",
     "": "allow",
     None: "allow",
 }
