@@ -2,7 +2,8 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``labels`` and ``benchmark``. All but the
 last return the columns they were given, whatever those are called. Null text is empty text, and an empty table gives
-an empty table. Repeated rows are judged alike until near-duplicate removal keeps one of them.
+an empty table. Repeated rows are judged alike until near-duplicate removal keeps one of them, and a very long text
+is judged whole.
 
 The stages make Arrow batches small in a session that has not chosen their size. That changes no result, and
 ``run`` does it in a session of its own.

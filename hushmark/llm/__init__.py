@@ -2,4 +2,5 @@
 
 Unless an operator says otherwise, null text is empty text, invalid UTF-8 reads as U+FFFD, repeated rows are treated
 one by one, an empty table gives an empty result, and a result column replaces an input column of the same name.
+A very long text or URL is read whole and gets the result that the same rules give a short one.
 """

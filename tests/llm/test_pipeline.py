@@ -69,3 +69,10 @@ def test_tables_without_rows_or_with_only_nulls(spark, empty_corpus, null_corpus
     assert query(spark, empty_corpus).collect() == []
     keeps_rows = query not in (queries.benchmark_search, corpus_pipeline.run)
     assert len(query(spark, null_corpus).collect()) == (2 if keeps_rows else 0)
+
+
+@pytest.mark.parametrize(("number", "n_left"), enumerate([3, 0, 1, 3, 3]))
+def test_each_stage_on_its_own_takes_null_and_empty_texts(spark, odd_corpus, number, n_left):
+    _, stage = corpus_pipeline.STAGES[number]
+    docs = rows_of(spark.newSession(), [(1, None), (2, ""), (None, None)])
+    assert len(stage(docs.sparkSession, docs, odd_corpus).collect()) == n_left
