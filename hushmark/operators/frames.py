@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -58,6 +59,22 @@ def _thin_out_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema)
 
 
+def read_ahead(batches: Iterable[pa.RecordBatch], n_bytes: int = 2**27) -> Iterator[pa.RecordBatch]:
+    """The same batches, taken from the JVM about ``n_bytes`` at a time. For tasks that write as much as they read.
+
+    A Python worker's loopback connection can stall for good when it is full in both directions. Taking an ordinary
+    partition whole before writing anything keeps the two apart.
+    """
+    waiting, size = deque(), 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            yield from (waiting.popleft() for _ in range(len(waiting)))
+            size = 0
+    yield from waiting
+
+
 def join_back(rows: DataFrame, derived: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach per-row results to the rows they came from. Both sides grow with the data, so neither is broadcast."""
     return rows.join(derived.hint("merge"), list(keys), how)

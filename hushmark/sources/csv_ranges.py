@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from hushmark.errors import DataError
 from hushmark.functions import csv_text
+from hushmark.operators.frames import read_ahead
 from hushmark.runtime import changed_settings, parallelism
 from hushmark.sources import files
 from hushmark.sources.scratch import Scratch
@@ -58,9 +59,9 @@ class _Entry(NamedTuple):
 def read_csv_files(spark: SparkSession, folder: str, names: Sequence[str], recursive: bool = False) -> CsvFiles:
     """Read the files of these ``names`` in ``folder``, in ranges of up to ``spark.sql.files.maxPartitionBytes``.
 
-    Records end in LF or CRLF. A byte-order mark, and empty lines outside quotes, are skipped. A task holds a few
-    megabytes of lines at a time, so only the longest record has to fit in memory. The records are stored in the shared
-    folder, and later changes to the files do not affect them.
+    Records end in LF or CRLF. A byte-order mark, and empty lines outside quotes, are skipped. A task holds a
+    bounded share of the lines at a time, so only the longest record has to fit in memory. The records are stored in the
+    shared folder, and later changes to the files do not affect them.
     """
     root, scratch = files.locate(spark, folder)[1].toUri().getPath(), Scratch(spark, "csv")
 
@@ -82,7 +83,7 @@ def read_csv_files(spark: SparkSession, folder: str, names: Sequence[str], recur
         entries = spark.sparkContext.broadcast({row[: len(_RANGE)]: row[len(_RANGE) :] for row in scanned})
 
         def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for key, chunks in _ranges(batches):
+            for key, chunks in _ranges(read_ahead(batches)):
                 if key not in entries.value:
                     raise DataError(f"{key[0]} changed while it was being read.")
                 if (entry := _Entry(*entries.value[key])).is_sound:

@@ -23,6 +23,7 @@ from hushmark import (
 )
 from hushmark.plans.serving import build_review_table
 from hushmark.queries import corpus_sql, moderation_sql, streams_sql
+from hushmark.runtime import BROADCAST_SETTING, own_session
 from hushmark.sources import inputs
 from hushmark.sources.tables import Table
 from hushmark.streaming import labels, messages
@@ -150,6 +151,23 @@ def test_many_batches_leave_few_folders_and_no_state_yet_a_late_copy_is_ignored(
     assert query.lastProgress.stateOperators == []
 
 
+def shuffled_rows(plan):
+    """How many rows the shuffles of an executed plan wrote."""
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
+@pytest.mark.parametrize(("budget", "seconds_apart"), [(2**20, 0), (2**14, 0), (0, 1)])
+def test_the_ids_shuffled_follow_the_batch_and_not_its_day(spark, tmp_path, budget, seconds_apart):
+    session = own_session(spark, {BROADCAST_SETTING: str(budget), "spark.sql.adaptive.enabled": "false"})
+    seen, moment = SeenIds("id", "received_at"), f"timestamp_seconds(id * {seconds_apart}) AS received_at"
+    day = session.range(80_000).selectExpr("id", moment)
+    seen.add(str(tmp_path), day.where("id < 79500"), 0)
+    new = seen.new_rows(str(tmp_path), day.where("id >= 79500 OR id % 10000 = 0"), 1)
+    assert sorted(row.id for row in new.collect()) == list(range(79_500, 80_000))
+    assert 500 <= shuffled_rows(new._jdf.queryExecution().executedPlan()) < 6 * 500
+
+
 @pytest.mark.parametrize("changed", ["model", "threshold", "lexicon", "alphabet"])
 def test_a_stream_does_not_resume_under_other_rules(spark, awkward, model_folder, tmp_path, changed):
     models, inbox = str(shutil.copytree(urlparse(model_folder).path, tmp_path / "model")), tmp_path / "inbox"
