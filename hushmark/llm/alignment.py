@@ -24,7 +24,7 @@ from hushmark.llm.long_texts import split_by_size
 from hushmark.llm.merge_path import cross_diagonals, find_overlaps
 from hushmark.llm.texts import Texts, offsets_of, owners_of
 from hushmark.llm.tokenizer_files import Tokenizer, load_tokenizer, word_borders
-from hushmark.operators.frames import join_back, spare_name
+from hushmark.operators.frames import join_back, read_ahead, spare_name
 from hushmark.runtime import fan_out
 from hushmark.sources.scratch import Scratch
 
@@ -44,12 +44,14 @@ def align_tokens(
     id_col: str = "doc_id",
     text_col: str = "text",
     piece_steps: int = 2**16,
+    describe: bool = False,
 ) -> DataFrame:
     """Encode a space plus each text with two tokenizers, A and B, and tell which of their tokens cover the same bytes.
 
     Returns the id and ``a_ids`` and ``b_ids``, without special tokens. Where both end a token, a group ends:
     ``a_ends`` and ``b_ends`` count the tokens up to there. A link is an A and a B token whose bytes overlap; ``links``
-    has each linked pair of ids once, in ascending order, with its number ``n`` of links.
+    has each linked pair of ids once, in ascending order, with its number ``n`` of links. With ``describe``, the
+    column of ``describe_groups`` is added in the same pass.
 
     A text that is null or empty, or that a tokenizer does not give back byte for byte, has empty lists. Null and
     repeated ids are carried through, and other columns are ignored. A text of up to ``piece_steps`` bytes is aligned
@@ -57,16 +59,19 @@ def align_tokens(
     """
     aligner = share(docs.sparkSession, _Aligner(load_tokenizer(a_file), load_tokenizer(b_file), piece_steps))
     short, long = (rows.select("key", "text") for rows in split_by_size(docs, [id_col], text_col, piece_steps))
-    schema = StructType([short.schema["key"], *StructType.fromDDL(f"{_IDS}, {_FOUND}")])
+    schema = StructType([short.schema["key"], *StructType.fromDDL(f"{_IDS}, {_FOUND}" + ", groups STRING" * describe)])
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"], _ENCODE_BYTES)):
+        writer = _GroupWriter()
+        for rows in (batch[part] for batch in read_ahead(batches) for part in slices(batch["text"], _ENCODE_BYTES)):
             a_ids, b_ids = aligner.value.encode(rows["text"])
             for part in slices(a_ids, _MERGE_TOKENS):
-                found = aligner.value.align(a_ids[part], b_ids[part])
-                yield pa.record_batch([rows["key"][part], a_ids[part], b_ids[part], *found], schema.names)
+                found = [a_ids[part], b_ids[part], *aligner.value.align(a_ids[part], b_ids[part])]
+                found += writer.write(*found[:4]) if describe else []
+                yield pa.record_batch([rows["key"][part], *found], schema.names)
 
-    aligned = short.mapInArrow(align, schema).unionByName(_align_in_pieces(long, aligner))
+    stitched = _align_in_pieces(long, aligner)
+    aligned = short.mapInArrow(align, schema).unionByName(describe_groups(stitched) if describe else stitched)
     return aligned.select("key.*", *schema.names[1:])
 
 
@@ -230,7 +235,7 @@ class _GroupWriter:
         entries[group_ends - 1] += 2
         entries[firsts[1:][n_groups > 0] - 1] += 1
         text = Texts.of(self.written.take(entries))
-        return [Texts(text.data, text.offsets[firsts]).to_arrow()]
+        return [Texts(text.data, text.offsets[firsts]).to_arrow().cast(pa.string())]
 
 
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

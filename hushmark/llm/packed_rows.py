@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegralType, StructField,
 
 from hushmark.llm.batches import share
 from hushmark.llm.texts import Texts, combine_hashes, dense_ids
+from hushmark.operators.frames import read_ahead
 from hushmark.runtime import materialize
 
 # Makes rows of a batch. Given a number above one, it makes only about one row in so many, from all over the batch.
@@ -134,7 +135,7 @@ class RangeSort:
         borders = share(source.sparkSession, np.sort(_as_records(chosen)))
 
         def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in (rows for batch in batches for rows in explode(batch, 1)):
+            for rows in (rows for batch in read_ahead(batches) for rows in explode(batch, 1)):
                 # In this order the rows find their ranges faster, and compress better.
                 rows = rows.take(np.argsort(rows[key[0]].to_numpy()))
                 ranges, n_borders = _locate(borders.value, rows.select(key))

@@ -132,7 +132,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual its links are."""
     files = tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL)
-    aligned = alignment.describe_groups(alignment.align_tokens(_documents(spark, sf_dir), *files))
+    aligned = alignment.align_tokens(_documents(spark, sf_dir), *files, describe=True)
     lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_ends"}
     sizes = (F.size(values).cast("long").alias(name) for name, values in lists.items())
     digest = F.when(F.size("a_ends") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")

@@ -14,7 +14,7 @@ from hushmark.llm.anchors import RUN_BITS, fold_copies, recurring_runs, run_of
 from hushmark.llm.batches import whole_text
 from hushmark.llm.packed_rows import hash_rows, number_rows, pack, packed_schema, per_bucket, to_buckets
 from hushmark.llm.prefix_doubling import SHORTEST_PREFIX, rank_suffixes
-from hushmark.operators.frames import column, join_back
+from hushmark.operators.frames import column, join_back, read_ahead
 from hushmark.sources.scratch import Scratch
 
 MIN_BYTES = 50
@@ -82,7 +82,7 @@ def _merged_spans(runs: DataFrame, keys: Sequence[str], length: int, task_rows:
     n_buckets = 1 + runs.count() // task_rows
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pack(batch, to_buckets(hash_rows(batch.select(keys)), n_buckets)) for batch in batches)
+        return (pack(batch, to_buckets(hash_rows(batch.select(keys)), n_buckets)) for batch in read_ahead(batches))
 
     def merge(_: int, rows: pa.RecordBatch) -> pa.RecordBatch:
         texts, found = number_rows(rows.select(keys)), rows["run"].to_numpy()

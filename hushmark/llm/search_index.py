@@ -16,7 +16,7 @@ from hushmark.functions.numeric import total
 from hushmark.llm.batches import slices, whole_text
 from hushmark.llm.signatures import SignatureBlock, hash_terms, level_keys
 from hushmark.llm.texts import PLAIN_WORDS, WORD_BYTES, Texts, byte_set, owners_of
-from hushmark.operators.frames import column
+from hushmark.operators.frames import column, read_ahead
 from hushmark.sources.scratch import Scratch
 
 # With this many, about one key in three hundred that a document lacks seems to be there.
@@ -70,7 +70,7 @@ def build_index(
     no_entries = to_arrow_schema(schema).empty_table()
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for documents, terms in _gathered(batches):
+        for documents, terms in _gathered(read_ahead(batches)):
             summed = terms.group_by("term", use_threads=False).aggregate([("df", "sum")])
             for rows in (*_blocks(documents, bits_per_key), summed.rename_columns({"df_sum": "df"})):
                 yield from pa.concat_tables([no_entries, rows], promote_options="default").to_batches(2**16)
