@@ -39,6 +39,7 @@ _ROWS_PER_BUCKET = 2**21
 def save_model(model: Model, folder: str, threshold: Threshold | None = None) -> None:
     """Store a model with its text settings and, if given, its threshold. The earlier ones serve until all is there.
 
+    Without a threshold the earlier one stays, and is refused on loading if it was tuned for another model.
     A table too large to broadcast is stored in buckets, so that scoring never has to shuffle it.
     """
     if threshold:
@@ -102,7 +103,7 @@ def _release(spark: SparkSession, folder: str, description: dict, threshold: dic
     in_use = earlier and _threshold_in_use(earlier, tuned)
     was_serving = in_use and in_use.get("model_id") in (None, earlier["model_id"])
     released = {
-        "threshold": threshold,
+        "threshold": threshold or earlier.get("threshold"),
         "replaced_threshold": tuned if threshold else earlier.get("replaced_threshold"),
         "previous": {**earlier, "threshold": in_use, "previous": None} if was_serving else earlier.get("previous"),
     }
