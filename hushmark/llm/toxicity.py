@@ -22,6 +22,7 @@ from hushmark.llm.sentence_svm import Example, ToxicityModel, train_svm
 from hushmark.llm.sentences import Strings, read_sentences
 from hushmark.llm.string_kernel import SubsequenceKernel
 from hushmark.operators.frames import column
+from hushmark.operators.id_filters import filter_by_ids
 from hushmark.operators.ordering import top_per_group
 from hushmark.runtime import fan_out, materialize
 
@@ -148,7 +149,9 @@ def _toxic_sentences(sentences: DataFrame) -> DataFrame:
     """Each distinct ``sentence`` that is labelled toxic, with its most suspect ``word`` if it has one."""
     sentences = sentences.withColumn("words", F.split(F.trim("sentence"), " "))
     toxic, suspects = sentences.where("label = 1"), _word_evidence(sentences).where("suspect")
-    uses = toxic.select("row", "sentence", F.explode(F.array_distinct("words")).alias("word")).join(suspects, "word")
+    uses = toxic.select("row", "sentence", F.explode(F.array_distinct("words")).alias("word"))
+    # Few words are suspect, and only their sentences need to be shuffled.
+    uses = materialize(filter_by_ids(uses, "word", suspects.select("word")).join(suspects, "word"))
     best = F.max(F.struct("evidence", "word", "telling", "sentence")).alias("best")
     chosen = uses.where("telling").groupBy("sentence").agg(best).select("best.*")
     chosen = chosen.union(uses.groupBy("row").agg(best).select("best.*")).select("sentence", "word")
