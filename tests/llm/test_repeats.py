@@ -91,8 +91,8 @@ def test_a_cut_through_a_character_leaves_valid_text_and_other_columns_stay(spar
 
 
 def test_a_key_with_half_of_all_rows_is_sorted_by_many_tasks(spark):
-    rows = spark.range(40_000).selectExpr("if(id % 2 = 0, 7, id) AS key", "id")
-    sort = RangeSort(rows, lambda batch: [batch], rows.schema, ["key"], range_rows=2048)
+    rows = spark.range(40_000).selectExpr("if(hash(id) > 0, 7, id) AS key", "id")
+    sort = RangeSort(rows, lambda batch, thinning: [batch[::thinning]], rows.schema, ["key"], range_rows=2048)
     sizes = sort.per_range(lambda part: pa.record_batch({"n": [len(part.rows)]}), "n BIGINT").toArrow()["n"].to_pylist()
     assert sum(sizes) == 40_000 and max(sizes) < 3 * 2048
 
