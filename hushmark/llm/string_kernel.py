@@ -56,18 +56,22 @@ class SubsequenceKernel:
         ``pulls`` say how hard each string asks for a higher margin. A substring's worth is about what a step along
         its own subsequence alone would take off a squared loss with these ``costs``.
         """
-        owners, held = owners_of(strings.offsets), []
         starts_of, sizes = np.zeros(2**_SLOT_BITS, np.int32), np.zeros(2**_SLOT_BITS, np.uint8)
-        for length, span, starts, hashes in self._occurrences(strings):
-            slots = _slots(hashes, _SLOT_BITS)
-            held.append((owners[starts] << _SLOT_BITS) + slots)
-            if span == length:
-                starts_of[slots], sizes[slots] = starts, length
-        held = np.sort(np.concatenate([pairs[sizes[pairs % 2**_SLOT_BITS] > 0] for pairs in held]))
-        holders, slots = np.divmod(held[np.diff(held, prepend=-1) > 0], 2**_SLOT_BITS)
+        slopes, curvatures = np.zeros(2**_SLOT_BITS), np.zeros(2**_SLOT_BITS, np.float32)
+        for first in range(0, len(strings), _STRINGS_AT_ONCE):
+            part = strings[first : first + _STRINGS_AT_ONCE]
+            owners, held = first + owners_of(part.offsets), []
+            for length, span, starts, hashes in self._occurrences(part):
+                slots = _slots(hashes, _SLOT_BITS)
+                held.append((owners[starts] << _SLOT_BITS) + slots)
+                if span == length:
+                    starts_of[slots], sizes[slots] = strings.offsets[first] + starts, length
+            held = np.sort(np.concatenate(held))
+            holders, slots = np.divmod(held[np.diff(held, prepend=-1) > 0], 2**_SLOT_BITS)
+            np.add.at(slopes, slots, pulls[holders])
+            np.add.at(curvatures, slots, costs[holders].astype(np.float32))
         candidates = np.flatnonzero(sizes)
-        slopes, curvatures = (np.bincount(slots, amounts[holders])[candidates] for amounts in (pulls, costs))
-        worths = slopes**2 / (1 + curvatures)
+        worths = slopes[candidates] ** 2 / (1 + curvatures[candidates])
         for at in np.argsort(-worths, kind="stable")[: np.count_nonzero(worths >= least)]:
             start, size = starts_of[candidates[at]], sizes[candidates[at]]
             yield strings.symbols[start : start + size].tobytes().decode("utf-32-le")
