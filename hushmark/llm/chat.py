@@ -17,8 +17,10 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hushmark.llm.batches import SLICE_BYTES, arrow_schema, whole_text
+from hushmark.runtime import materialize
 
 TURN_START, ROLE_END, TURN_END = "<s>", "<|says|>", "</s>"
 # What the template or a common tokenizer gives a meaning to. "<|" opens every placeholder.
@@ -103,9 +105,16 @@ def conversation_digests(records: DataFrame) -> DataFrame:
     a split conversation are shuffled together and stream through it one at a time.
     """
     schema = arrow_schema(DIGESTS)
-    split = records.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "block", "piece")
-    ordered = records.where("is_whole").union(split)
-    return ordered.mapInArrow(lambda batches: _batches(_digests(_rows(batches)), schema), DIGESTS)
+    either = pa.unify_schemas([schema, arrow_schema(RECORDS)])
+
+    def digest_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches((next(_digests([row])) if row["is_whole"] else row for row in _rows(batches)), either)
+
+    # Storing the digests beside the few split records spares a second pass, which would format everything again.
+    stored = materialize(records.mapInArrow(digest_whole, from_arrow_schema(either)))
+    split = stored.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "block", "piece")
+    of_split = split.mapInArrow(lambda batches: _batches(_digests(_rows(batches)), schema), DIGESTS)
+    return stored.where("is_whole IS NULL").select(*schema.names).union(of_split)
 
 
 class _Flattener:
