@@ -1,19 +1,14 @@
 """Stupid-backoff language-model scores (Brants et al., EMNLP 2007) from hash-partitioned n-gram count tables.
 
-The plan has four relational steps:
-
-1. Explode each block of documents into its n-grams, counted per block and partitioned into shards by their hash.
-2. Group by shard and sum: the count tables.
-3. Join the exploded n-grams to the count tables, shard by shard.
-4. Join the counts found to their block, back off word by word, and sum per document.
-
-A row holds all n-grams that one block has in one shard as compressed columns, because a row per n-gram would shuffle
-many times the size of the corpus. A block sends each n-gram once however often it occurs, so frequent words and
-copied passages make no shard hot. Nothing is broadcast, and only the size of the corpus is collected.
-
-With ever more shards the rows would grow with the square of the corpus, and a common word's shard would get one from
-every block. The shards are therefore limited, and the blocks of a larger corpus are salted: steps 2 and 3 run per
-shard and salt, and between them the salts' subtotals are summed and joined back by ranges of their keys.
+1. The texts are cut into words once, and stored in blocks of a few megabytes.
+2. Each block is exploded into one row per distinct n-gram. Summing these rows by n-gram gives the count table.
+3. The count table is joined to the exploded n-grams.
+4. The counts found go back to their blocks, which list each word's longest known n-gram and its context.
+5. Those rows are scored and summed per document.
+
+Steps 2 and 3 take one range of hashes after another, so only one range's shuffle is on disk at a time. A block has one
+row for an n-gram however often it occurs, and in a large corpus the blocks are salted as well, so frequent words and
+copied passages make no key hot. Nothing is broadcast, and only the number of blocks and words is collected.
 """
 
 from __future__ import annotations
@@ -21,40 +16,73 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hushmark.llm.batches import slices, whole_text
-from hushmark.llm.texts import PLAIN_WORDS, WORD_BYTES, Texts, byte_set, offsets_of, owners_of
-from hushmark.operators.frames import column
+from hushmark.llm.word_blocks import BLOCK_COLUMNS, WordBlock, word_blocks
+from hushmark.operators.frames import join_back, read_ahead, require_columns, sum_by
 from hushmark.runtime import parallelism
+from hushmark.sources.scratch import Scratch
 
-# Within its shard an n-gram is known by this many bits of its hash. Of a million n-grams in a shard, four in a billion
-# share their key with another; of a trillion in 8,192 shards, fewer than one in a million.
-KEY_BITS = 48
-_IN_WORD = byte_set(WORD_BYTES)
-_COUNTED = "keys BINARY, counts BINARY"
+# The hash of the n-gram without words. Every word ends it, so its count is the size of the corpus.
+EMPTY_NGRAM = 0
+_TASK_NGRAMS, _MAX_TASKS = 2**20, 2**16
 
 
 @dataclass(frozen=True)
 class StupidBackoff:
-    """``order`` and the factor ``alpha`` per step back define the scores. ``block_bytes`` of text make a block, and
-    each group holds the n-grams of about as much text, which bounds a task's memory. A group has up to about
-    ``max_shards`` rows until the corpus has the square of that in blocks: 256 TB with the defaults."""
+    """``order`` and the factor ``alpha`` per step back define the scores; the other settings change none of them.
+
+    Up to ``block_bytes`` of text make a block. The hashes are taken in ``n_ranges`` turns, and about ``salt_blocks``
+    blocks share a salt, which bounds the rows that one n-gram brings to a task.
+    """
 
     order: int = 3
     alpha: float = 0.4
     block_bytes: int = 2**22
-    max_shards: int = 2**13
+    n_ranges: int = 4
+    salt_blocks: int = 2**16
 
     def __post_init__(self) -> None:
-        if min(self.order, self.block_bytes, self.max_shards) < 1 or not 0 < self.alpha <= 1:
-            raise ValueError("order, block_bytes and max_shards must be positive, and alpha above 0 and at most 1.")
+        if min(self.order, self.block_bytes, self.n_ranges, self.salt_blocks) < 1 or not 0 < self.alpha <= 1:
+            raise ValueError("alpha must be above 0 and at most 1, and all other settings positive.")
+
+    @property
+    def hash_ranges(self) -> list[tuple[int, int]]:
+        """The lowest and the highest hash of each range."""
+        borders = [2**64 * number // self.n_ranges - 2**63 for number in range(self.n_ranges + 1)]
+        return [(low, beyond - 1) for low, beyond in zip(borders, borders[1:])]
+
+
+def count_ngrams(docs: DataFrame, settings: StupidBackoff = StupidBackoff(), text_col: str = "text") -> DataFrame:
+    """The language model of ``docs``: the 64-bit hash ``ngram`` and the ``count`` of every n-gram up to the order.
+
+    It is an ordinary table, to be stored by any writer and handed to ``score_with_counts``. The row of ``EMPTY_NGRAM``
+    counts all words. Null and empty texts add nothing, and repeated rows count each time.
+    """
+    blocks = word_blocks(docs, None, text_col, settings.block_bytes)
+    exploded = _exploded_ngrams(blocks, settings.order, -(2**63), 2**63 - 1)
+    return sum_by(exploded.select("ngram", "count"), "ngram")
+
+
+def score_with_counts(
+    docs: DataFrame,
+    counts: DataFrame,
+    settings: StupidBackoff = StupidBackoff(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``score_documents`` under a stored table of ``count_ngrams``, which is read once per range of hashes.
+
+    Counts of the same n-gram add up, so the union of two corpora's tables is the model of both. Rows with a null are
+    ignored, and n-grams longer than those that were counted are unknown.
+    """
+    require_columns(counts, "ngram", "count")
+    return _score(docs, counts.select("ngram", "count").dropna(), settings, id_col, text_col)
 
 
 def score_documents(
@@ -72,223 +100,127 @@ def score_documents(
     they make each other likely.
 
     Returns the id, ``n_words``, ``n_backoffs`` (words that gave up context), ``n_unknown``, ``log10_score`` (the sum
-    over all words) and ``perplexity``. A text without words has zeros and a null perplexity. Null and repeated ids
-    are carried through; other columns are ignored.
+    over all words) and ``perplexity``. A text without words has zeros and a null perplexity, and a very long one is
+    scored whole, in a larger block. Null and repeated ids are carried through; other columns are ignored.
     """
-    blocks = _blocks(docs.select(column(id_col), whole_text(text_col)), settings)
-    corpora = [docs] if training is None else [docs, training]
-    n_bytes = max(rows.agg(F.sum(F.octet_length(column(text_col)))).first()[0] or 0 for rows in corpora)
-    n_blocks = max(math.ceil(n_bytes / settings.block_bytes), 1)
-    n_shards = min(max(parallelism(docs.sparkSession), n_blocks), settings.max_shards)
-    n_salts = math.ceil(n_blocks / n_shards)
-
-    ngrams = _exploded_ngrams(blocks, settings, n_shards, n_salts)
     if training is None:
-        # An n-gram that occurs once is unknown to every row but its own, whose counts are left out anyway.
-        counts = _counts_for(ngrams, ngrams, n_salts, min_count=2)
-    else:
-        training_blocks = _blocks(training.select(F.lit(0), whole_text(text_col)), settings)
-        counted = _exploded_ngrams(training_blocks, settings, n_shards, n_salts)
-        counts = _counts_for(ngrams, counted, n_salts, min_count=1)
-
-    by_shard = ngrams.groupBy("shard", "salt").cogroup(counts.groupBy("shard", "salt"))
-    found = by_shard.applyInArrow(_join_shard, "block BIGINT, shard BIGINT, counts BINARY")
-    leave_out = training is None
-
-    def score(block: pa.Table, block_counts: pa.Table) -> pa.Table:
-        return _score_block(block, block_counts, settings, n_shards, leave_out)
+        return _score(docs, None, settings, id_col, text_col)
+    counts = Scratch(docs.sparkSession, "counts").write(count_ngrams(training, settings, text_col))
+    return score_with_counts(docs, counts, settings, id_col, text_col)
 
-    id_type = blocks.schema["ids"].dataType.elementType.simpleString()
-    schema = f"id {id_type}, n_words BIGINT, n_backoffs BIGINT, n_unknown BIGINT, log10_score DOUBLE"
-    scores = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, schema)
-    perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
-    return scores.withColumn("perplexity", perplexity).withColumnRenamed("id", id_col)
 
+def _score(docs: DataFrame, counts: DataFrame | None, settings: StupidBackoff, id_col: str, text_col: str) -> DataFrame:
+    scratch = Scratch(docs.sparkSession, "ngrams")
+    blocks = scratch.write(word_blocks(docs, id_col, text_col, settings.block_bytes))
+    n_blocks, n_words = blocks.agg(F.count("*"), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+    n_tasks = math.ceil(n_words * settings.order / settings.n_ranges / _TASK_NGRAMS)
+    n_tasks = max(min(n_tasks, _MAX_TASKS), parallelism(docs.sparkSession))
+    n_salts = max(math.ceil(n_blocks / settings.salt_blocks), 1)
 
-def _blocks(texts: DataFrame, settings: StupidBackoff) -> DataFrame:
-    """Rows of id and text, gathered into blocks. Sorting first makes a repeated task form the same blocks."""
+    found = []
+    for low, high in settings.hash_ranges:
+        given = None if counts is None else counts.where(F.col("ngram").between(low, high))
+        joined = _join_counts(_exploded_ngrams(blocks, settings.order, low, high), given, n_tasks, n_salts)
+        found.append(scratch.write(joined).withColumn("hash_range", F.lit(len(found))))
+    matches = _longest_matches(blocks, reduce(DataFrame.union, found), settings, n_tasks, leave_out=counts is None)
+    return _sum_per_document(blocks, matches, settings.alpha).withColumnRenamed("id", id_col)
 
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in slices(batch["text"], settings.block_bytes))
-        for number, rows in enumerate(parts):
-            own = Texts.of(rows["text"])
-            yield pa.record_batch({
-                "block": [(rows["task"][0].as_py() << 32) + number],
-                "ids": pa.ListArray.from_arrays([0, len(rows)], rows["id"]),
-                "sizes": [_pack(np.diff(own.offsets))],
-                "words": [zstandard.compress(own.data.tobytes().translate(PLAIN_WORDS))],
-            })
 
-    ordered = texts.toDF("id", "text").sortWithinPartitions("id", "text").withColumn("task", F.spark_partition_id())
-    schema = f"block BIGINT, ids ARRAY<{ordered.schema['id'].dataType.simpleString()}>, sizes BINARY, words BINARY"
-    return ordered.mapInArrow(gather, schema).repartition(parallelism(texts.sparkSession), "block")
-
-
-def _exploded_ngrams(blocks: DataFrame, settings: StupidBackoff, n_shards: int, n_salts: int) -> DataFrame:
-    """Per block and shard, the keys of its distinct n-grams of every order and how often each occurs."""
+def _exploded_ngrams(blocks: DataFrame, order: int, low: int, high: int) -> DataFrame:
+    """Each block's distinct n-grams in a range of hashes, with their ``count`` in it. ``slot`` is their rank there."""
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _single_rows(batches):
-            hashes, counts = np.unique(np.concatenate(_Block(block, settings.order).hashes), return_counts=True)
-            shards, keys, order = _in_shard_order(hashes, n_shards)
-            yield _row_per_run(block.select(["block"]), "shard", shards, keys, counts[order])
-
-    ngrams = blocks.mapInArrow(explode, f"block BIGINT, shard BIGINT, {_COUNTED}")
-    return ngrams.withColumn("salt", F.pmod(F.xxhash64("block"), F.lit(n_salts))).repartition("shard", "salt")
+        for block in (WordBlock.read(batch, row) for batch in read_ahead(batches) for row in range(len(batch))):
+            hashes, counts = _distinct_ngrams(block, block.ngrams(order), low, high)
+            slots, owner = np.arange(len(hashes), dtype=np.int32), np.full(len(hashes), block.first_row)
+            yield pa.record_batch({"ngram": hashes, "slot": slots, "block": owner, "count": counts.astype(np.int32)})
 
+    return blocks.select(*BLOCK_COLUMNS).mapInArrow(explode, "ngram BIGINT, slot INT, block BIGINT, count INT")
 
-def _counts_for(wanted: DataFrame, counted: DataFrame, n_salts: int, min_count: int) -> DataFrame:
-    """Count tables by shard and salt, with the totals in all of ``counted`` for the n-grams ``wanted`` there."""
-    if n_salts == 1:
-        return _count_tables(counted, "salt", min_count)
-    asked = _subtotals_by_key_range(wanted, n_salts)
-    subtotals = asked if counted is wanted else _subtotals_by_key_range(counted, n_salts)
-    totals = _count_tables(subtotals, "key_range", min_count)
-    by_range = asked.groupBy("shard", "key_range").cogroup(totals.groupBy("shard", "key_range"))
-    return by_range.applyInArrow(_join_key_range, f"shard BIGINT, salt BIGINT, {_COUNTED}")
 
+def _join_counts(ngrams: DataFrame, counts: DataFrame | None, n_tasks: int, n_salts: int) -> DataFrame:
+    """``block``, ``slot`` and the ``total`` in ``counts`` of each exploded n-gram that is known there.
 
-def _subtotals_by_key_range(ngrams: DataFrame, n_ranges: int) -> DataFrame:
-    """Each salt's own count tables, cut into equal ranges of keys."""
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _single_rows(batches):
-            keys, counts = _unpack_ascending(table["keys"][0]), _unpack(table["counts"][0])
-            ranges = keys // (2**KEY_BITS // n_ranges + 1)
-            yield _row_per_run(table.select(["shard", "salt"]), "key_range", ranges, keys, counts)
-
-    schema = f"shard BIGINT, salt BIGINT, key_range BIGINT, {_COUNTED}"
-    return _count_tables(ngrams, "salt", min_count=1).mapInArrow(cut, schema).repartition("shard", "key_range")
-
-
-def _count_tables(ngrams: DataFrame, part: str, min_count: int) -> DataFrame:
-    """Per shard and value of the column ``part``, the keys and total counts of its n-grams."""
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        keys, which = np.unique(np.concatenate([*map(_unpack_ascending, rows["keys"])]), return_inverse=True)
-        totals = np.zeros(len(keys), np.int64)
-        np.add.at(totals, which, np.concatenate([*map(_unpack, rows["counts"])]))
-        kept = totals >= min_count
-        packed = {"keys": [_pack_ascending(keys[kept])], "counts": [_pack(totals[kept])]}
-        return pa.table({"shard": rows["shard"][:1], part: rows[part][:1], **packed})
-
-    return ngrams.groupBy("shard", part).applyInArrow(add_up, f"shard BIGINT, {part} BIGINT, {_COUNTED}")
-
-
-def _join_shard(ngrams: pa.Table, table: pa.Table) -> pa.Table:
-    """Left-join each block's n-grams to one count table. The counts come back in the order of the block's keys."""
-    found = [_pack(counts) for _, counts in _look_up(ngrams, table)]
-    return pa.table({"block": ngrams["block"], "shard": ngrams["shard"], "counts": pa.array(found, pa.binary())})
-
-
-def _join_key_range(subtotals: pa.Table, table: pa.Table) -> pa.Table:
-    """Inner-join each salt's n-grams to one count table."""
-    found = [(keys[counts > 0], counts[counts > 0]) for keys, counts in _look_up(subtotals, table)]
-    return pa.table({"shard": subtotals["shard"], "salt": subtotals["salt"], **_packed_columns(found)})
-
-
-def _look_up(ngrams: pa.Table, table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per row of ``ngrams``, its keys and their counts in ``table``; zero for a key that is not there."""
-    keys = np.concatenate([*map(_unpack_ascending, table["keys"]), [2**KEY_BITS]])
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], np.concatenate([*map(_unpack, table["counts"]), [0]])[order]
-    for wanted in map(_unpack_ascending, ngrams["keys"]):
-        at = np.searchsorted(keys, wanted)
-        yield wanted, np.where(keys[at] == wanted, counts[at], 0)
-
-
-class _Block:
-    """The words of a block. ``hashes[n]`` has its n-grams in text order, and ``ends[n]`` marks their last words.
-
-    Every word also ends the empty n-gram, whose count is thus the number of words in the corpus.
+    Without ``counts`` the n-grams are counted themselves; those of a single block are left out, as it has their counts.
     """
-
-    def __init__(self, row: pa.RecordBatch | pa.Table, order: int) -> None:
-        data = np.frombuffer(zstandard.decompress(row["words"][0].as_py()), np.uint8)
-        words = Texts(data, offsets_of(_unpack(row["sizes"][0]))).words(_IN_WORD)
-        self.offsets, self.positions = words.offsets, words.positions()
-        self.ends = [self.positions >= n - 1 for n in range(order + 1)]
-        every_order = [np.zeros(len(words.ids), np.uint64), *words.ngram_hashes(order)]
-        self.hashes = [hashes[ends] for hashes, ends in zip(every_order, self.ends)]
-
-
-def _score_block(row: pa.Table, found: pa.Table, settings: StupidBackoff, n_shards: int, leave_out: bool) -> pa.Table:
-    block = _Block(row, settings.order)
-    owners, n_texts = owners_of(block.offsets), len(block.offsets) - 1
-    distinct = np.unique(np.concatenate(block.hashes), return_counts=True)[0]
-    totals = np.zeros(len(distinct), np.int64)
-    if len(distinct):
-        in_shard_order = np.concatenate([*map(_unpack, found.sort_by("shard")["counts"])])
-        totals[_in_shard_order(distinct, n_shards)[2]] = in_shard_order
-
-    def counts_of_order(n: int) -> np.ndarray:
-        hashes, which = np.unique(block.hashes[n], return_inverse=True)
-        counts = np.zeros(len(owners), np.int64)
-        counts[block.ends[n]] = totals[np.searchsorted(distinct, hashes)][which]
-        if leave_out:
-            _, pair, own = np.unique(which * n_texts + owners[block.ends[n]], return_inverse=True, return_counts=True)
-            counts[block.ends[n]] -= own[pair]
-        return counts
-
-    contexts = np.maximum(counts_of_order(0), 1)
-    ratios, matched = 0.5 / contexts, np.zeros(len(owners), np.int64)
-    for n in range(1, settings.order + 1):
-        counts = counts_of_order(n)
-        known = counts > 0
-        ratios[known], matched[known] = counts[known] / np.maximum(contexts, counts)[known], n
-        contexts = np.roll(counts, 1)
-    steps_back = np.minimum(block.positions + 1, settings.order) - np.maximum(matched, 1)
-    scores = np.log10(ratios) + steps_back * math.log10(settings.alpha)
-    return pa.table({
-        "id": row["ids"][0].values,
-        "n_words": np.diff(block.offsets),
-        "n_backoffs": np.bincount(owners[steps_back > 0], minlength=n_texts),
-        "n_unknown": np.bincount(owners[matched == 0], minlength=n_texts),
-        "log10_score": np.bincount(owners, scores, n_texts).astype(np.float64),
-    })
-
-
-def _in_shard_order(hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort ascending hashes by shard: their shards, their keys, and the places they came from."""
-    shards = (hashes % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    return shards[order].astype(np.int64), (hashes[order] >> np.uint64(64 - KEY_BITS)).view(np.int64), order
-
-
-def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-
-
-def _row_per_run(
-    owner: pa.RecordBatch, name: str, labels: np.ndarray, keys: np.ndarray, counts: np.ndarray
-) -> pa.RecordBatch:
-    """For each run of equal ``labels``: the one row of ``owner``, the label as ``name``, and its keys and counts."""
-    starts = np.flatnonzero(np.diff(labels, prepend=-1))
-    runs = [(keys[start:stop], counts[start:stop]) for start, stop in pairwise([*starts, len(labels)])]
-    repeated = {own: pa.repeat(owner[own][0], len(runs)) for own in owner.column_names}
-    return pa.record_batch({**repeated, name: labels[starts], **_packed_columns(runs)})
-
-
-def _packed_columns(rows: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, pa.Array]:
-    return {
-        "keys": pa.array([_pack_ascending(keys) for keys, _ in rows], pa.binary()),
-        "counts": pa.array([_pack(counts) for _, counts in rows], pa.binary()),
-    }
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress integers with their bytes grouped by significance, so that unused high bytes cost nothing."""
-    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    keys = ["ngram", "salt"] if n_salts > 1 else ["ngram"]
+    salted = ngrams.withColumn("salt", F.pmod(F.xxhash64("block"), F.lit(n_salts))) if n_salts > 1 else ngrams
+    dealt = salted.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).repartition(n_tasks, *keys)
+    # With no null key left to filter and the rest behind a generator, Catalyst leaves all uses one shuffle to share.
+    dealt = dealt.select(*keys, F.stack(F.lit(1), "slot", "block", "count").alias("slot", "block", "count"))
+    table = dealt.groupBy(*keys).agg(F.sum("count").alias("total"), F.count("*").alias("n_blocks"))
+    if counts is None and n_salts == 1:
+        table = table.where(F.col("n_blocks") > 1)
+    else:
+        own = sum_by(table.drop("salt"), "ngram").where(F.col("n_blocks") > 1)
+        totals = own if counts is None else counts.groupBy("ngram").agg(F.sum("count").alias("total"))
+        table = join_back(table.select(*keys), totals, ["ngram"]).repartition(n_tasks, *keys)
+    # A task's part of the table is no larger than its part of the n-grams, which is bounded until the tasks run out.
+    strategy = "shuffle_hash" if n_tasks < _MAX_TASKS else "merge"
+    return dealt.join(table.hint(strategy), keys).select("block", "slot", "total")
 
 
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return planes.T.ravel().view("<i8")
+def _longest_matches(
+    blocks: DataFrame, found: DataFrame, settings: StupidBackoff, n_tasks: int, leave_out: bool
+) -> DataFrame:
+    """One row per word: the ``count`` of its longest known n-gram, that of its ``context``, and its ``steps_back``."""
 
+    def match(stored: pa.Table, totals: pa.Table) -> pa.Table:
+        return _match_block(WordBlock.read(stored, 0), totals, settings, leave_out)
 
-def _pack_ascending(numbers: np.ndarray) -> bytes:
-    return _pack(np.diff(numbers, prepend=0))
+    own, known = (rows.repartition(n_tasks, "block").groupBy("block") for rows in (blocks[BLOCK_COLUMNS], found))
+    return own.cogroup(known).applyInArrow(match, "row BIGINT, count BIGINT, context BIGINT, steps_back INT")
 
 
-def _unpack_ascending(packed: pa.Scalar) -> np.ndarray:
-    return np.cumsum(_unpack(packed))
+def _sum_per_document(blocks: DataFrame, matches: DataFrame, alpha: float) -> DataFrame:
+    count, steps_back = F.col("count"), F.col("steps_back")
+    word_score = F.log10(F.greatest(count, F.lit(0.5)) / F.col("context")) + steps_back * math.log10(alpha)
+    sums = {
+        "n_words": F.count("*"),
+        "n_backoffs": F.count_if(steps_back > 0),
+        "n_unknown": F.count_if(count == 0),
+        "log10_score": F.sum(word_score),
+    }
+    scores = matches.groupBy("row").agg(*(amount.alias(name) for name, amount in sums.items()))
+    ids = blocks.select("block", F.posexplode("ids")).selectExpr("block + pos AS row", "col AS id")
+    scores = join_back(ids, scores, ["row"], "left").drop("row").fillna(0, list(sums))
+    return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
+
+
+def _distinct_ngrams(block: WordBlock, ngrams: list[np.ndarray], low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes from ``low`` to ``high`` among a block's n-grams of all orders, ascending, and their counts."""
+    every_order = [*ngrams, np.full(block.n_words * (low <= EMPTY_NGRAM <= high), EMPTY_NGRAM)]
+    chosen = [hashes.compress((hashes >= low) & (hashes <= high)) for hashes in every_order]
+    return np.unique(np.concatenate(chosen), return_counts=True)
+
+
+def _match_block(block: WordBlock, found: pa.Table, settings: StupidBackoff, leave_out: bool) -> pa.Table:
+    ngrams, owners, positions = block.ngrams(settings.order), block.owners, block.positions
+    distinct, totals = _distinct_ngrams(block, ngrams, -(2**63), 2**63 - 1)
+    totals *= leave_out
+    first_slots = np.searchsorted(distinct, [low for low, _ in settings.hash_ranges])
+    totals[first_slots[found["hash_range"].to_numpy()] + found["slot"].to_numpy()] = found["total"].to_numpy()
+
+    shorter = totals[distinct == EMPTY_NGRAM].sum() - block.sizes[owners] * leave_out
+    counts, matched, contexts = np.zeros_like(owners), np.ones_like(owners), np.maximum(shorter, 1)
+    for n, hashes in enumerate(ngrams, 1):
+        ends, current = np.flatnonzero(positions >= n - 1), np.zeros_like(owners)
+        own, which = np.unique(hashes, return_inverse=True)
+        current[ends] = totals[np.searchsorted(distinct, own)][which]
+        if leave_out:
+            current[ends] -= _counts_in_own_text(which, owners[ends])
+        known = np.flatnonzero(current > 0)
+        counts[known], contexts[known], matched[known] = current[known], np.maximum(shorter, current)[known], n
+        shorter = np.roll(current, 1)
+    steps_back = (np.minimum(positions + 1, settings.order) - matched).astype(np.int32)
+    return pa.table({"row": block.first_row + owners, "count": counts, "context": contexts, "steps_back": steps_back})
+
+
+def _counts_in_own_text(ngrams: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each of a block's numbered n-grams, in text order, how often its text has it."""
+    keys = np.sort(ngrams << 32 | np.arange(len(ngrams)))
+    places = keys & (2**32 - 1)
+    starts = np.flatnonzero(np.diff(keys - places + owners[places], prepend=-1))
+    sizes, counts = np.diff(starts, append=len(keys)), np.empty_like(keys)
+    counts[places] = np.repeat(sizes, sizes)
+    return counts

@@ -106,10 +106,13 @@ class Words:
         """How many words of its text come before each word."""
         return np.arange(len(self.ids)) - np.repeat(self.offsets[:-1], np.diff(self.offsets))
 
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word of the vocabulary."""
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(False)), np.uint64)
+
     def ngram_hashes(self, order: int) -> list[np.ndarray]:
         """For n from 1 to ``order``, a hash of the n words that end at each word; void where ``positions < n - 1``."""
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(False)), np.uint64)
-        hashes = [distinct[self.ids]]
+        hashes = [self.vocabulary_hashes()[self.ids]]
         while len(hashes) < order:
             hashes.append(combine_hashes(np.roll(hashes[-1], 1), hashes[0]))
         return hashes

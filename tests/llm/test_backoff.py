@@ -7,11 +7,14 @@ from collections import Counter
 import pytest
 
 from hushmark.llm import backoff, queries, queries_sql
-from hushmark.llm.backoff import StupidBackoff, score_documents
+from hushmark.llm.backoff import EMPTY_NGRAM, StupidBackoff, count_ngrams, score_documents, score_with_counts
+from hushmark.llm.word_blocks import word_blocks
+from hushmark.operators.frames import small_table
+from hushmark.runtime import own_session
 from tests.llm.support import assert_matches_sql, documents, odd_texts, prose, rows_of, with_clashes
 from tests.support import assert_same_rows
 
-SALTED = StupidBackoff(block_bytes=3000, max_shards=8)
+SALTED = StupidBackoff(block_bytes=3000, n_ranges=3, salt_blocks=8)
 
 
 def words_of(text):
@@ -59,28 +62,60 @@ def test_each_row_is_scored_under_all_other_rows_whatever_the_blocks(spark, sett
     assert_same_rows(scored.select("doc_id", "log10_score"), [(doc_id, expected(text)) for doc_id, text in rows])
 
 
-def test_salting_splits_a_word_that_every_block_has_and_changes_no_score(spark, monkeypatch):
+def test_salting_changes_no_score_under_another_corpus(spark):
     texts, training = ([f"the {prose(400, seed)}" for seed in seeds] for seeds in (range(20), range(10, 100)))
-    exploded, explode = [], backoff._exploded_ngrams
-    monkeypatch.setattr(backoff, "_exploded_ngrams", lambda *given: exploded.append(explode(*given)) or exploded[-1])
     scored = score_documents(documents(spark, [*texts, None]), documents(spark, training), SALTED)
     counts = ngram_counts(training, SALTED.order)
     expected = [log10_score(text, counts.__getitem__, SALTED) for text in [*texts, None]]
     assert_same_rows(scored.select("doc_id", "log10_score"), list(enumerate(expected)))
 
-    rows = exploded[-1].select("block", "shard", "salt").collect()
-    assert max(Counter((row.shard, row.salt) for row in rows).values()) < len({row.block for row in rows}) / 3
+
+def test_salting_splits_an_ngram_that_every_block_has(spark):
+    rows = [(7, 0, block, 2) for block in range(900)]
+    ngrams = small_table(spark, rows, "ngram BIGINT, slot INT, block BIGINT, count INT")
+    found = backoff._join_counts(ngrams, None, n_tasks=16, n_salts=64).selectExpr("total", "spark_partition_id()")
+    totals, tasks = zip(*found.collect())
+    assert totals == (1800,) * 900 and max(Counter(tasks).values()) < 900 / 3
+
+
+def test_the_count_table_has_a_row_per_ngram(spark):
+    texts = [*odd_texts(30), *(prose(200, seed, 1) for seed in (1, 2, 2, 3))]
+    counts = dict(count_ngrams(with_clashes(documents(spark, texts), "ngram", "count"), SALTED).collect())
+    expected = ngram_counts(texts, SALTED.order)
+    assert sorted(counts.values()) == sorted(expected.values()) and counts[EMPTY_NGRAM] == expected[()]
+
+
+def test_stored_count_tables_add_up_to_the_model_of_all_their_corpora(spark, tmp_path):
+    texts, settings = [prose(150, seed, 1) for seed in range(12)], StupidBackoff(n_ranges=2)
+    for delivery in (texts[:5], texts[4:9]):
+        count_ngrams(documents(spark, delivery)).write.parquet(str(tmp_path), "append")
+    stored = spark.read.parquet(str(tmp_path)).union(spark.sql("VALUES (NULL, 1L), (5L, NULL)"))
+    counts = ngram_counts(texts[:5] + texts[4:9], settings.order)
+    expected = [log10_score(text, counts.__getitem__, settings) for text in texts]
+    scored = score_with_counts(documents(spark, texts), stored, settings)
+    assert_same_rows(scored.select("doc_id", "log10_score"), list(enumerate(expected)))
+
+
+def test_scores_depend_neither_on_partitions_nor_on_reused_exchanges(spark):
+    texts = [prose(300, seed % 25, 1) for seed in range(40)]
+    session = own_session(spark, {"spark.sql.exchange.reuse": "false"})
+    again = score_documents(documents(session, texts).repartition(7), settings=SALTED)
+    assert_same_rows(again, [tuple(row) for row in score_documents(documents(spark, texts)).collect()])
 
 
 def test_corpora_without_words(spark):
     blank, one = documents(spark, [None, "?"]), documents(spark, ["word"])
     assert_same_rows(score_documents(blank, one), [(0, 0, 0, 0, 0.0, None), (1, 0, 0, 0, 0.0, None)])
     assert_same_rows(score_documents(one, blank.limit(0)), [(0, 1, 0, 1, math.log10(0.5), 2.0)])
+    assert score_documents(blank.limit(0)).count() == 0
 
 
-def test_the_text_is_read_and_exploded_once_and_nothing_is_broadcast(spark, sample_folder, capsys):
+@pytest.mark.parametrize("n_salts", [1, 5])
+def test_counting_and_joining_share_one_shuffle_and_nothing_is_broadcast(spark, sample_folder, capsys, n_salts):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    score_documents(queries.table(session, sample_folder, "documents")).explain()
+    blocks = word_blocks(queries.table(session, sample_folder, "documents"), "doc_id", "text", 2**20)
+    backoff._join_counts(backoff._exploded_ngrams(blocks, 3, 0, 2**62), None, 4, n_salts).explain()
     plan = capsys.readouterr().out
-    assert (plan.count("FileScan"), plan.count("MapInArrow"), plan.count("Broadcast")) == (1, 2, 0)
+    steps = {"FileScan": 1, "MapInArrow": 2, "ShuffledHashJoin": 1, "Broadcast": 0}
+    assert {step: plan.count(step) for step in steps} == steps, plan
