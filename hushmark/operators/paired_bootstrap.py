@@ -1,25 +1,26 @@
 """A bootstrap interval for the gap in average precision between two scorers of the same cases.
 
-Both scorers must see the same resamples, but they order the cases differently. So each block of cases first draws how
-often every resample holds each of its cases. These counts then travel to the stretch of either scorer's curve that
-the case is in, with ties already added up.
+Both scorers must see the same resamples, but they order the cases differently. So only a case's number travels to its
+stretch of either scorer's curve, where ``Resamples`` tells how often every resample holds it. What is shuffled for a
+case does not depend on the number of resamples.
 """
 
 from __future__ import annotations
 
 import sys
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hushmark.functions.numeric import exact_sum
-from hushmark.operators.bootstrap import draws_above
 from hushmark.operators.curves import pr_curve, summarize_curve
-from hushmark.operators.frames import join_back
+from hushmark.operators.frames import join_back, sum_by
 from hushmark.operators.ordering import running_totals
+from hushmark.operators.resamples import SHORTFALL, Resamples
 from hushmark.runtime import fan_out, materialize
 
 # Tasks receive this module's functions by value, so executors do not need the package installed.
@@ -27,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CURVE = ["scorer", "sign"]
 _STRETCH = [*_CURVE, "stretch"]
+_PIECE = [*_STRETCH, "piece"]
 _ROUNDING = 1e-6
 
 
@@ -36,13 +38,16 @@ def paired_gap_intervals(
     confidence: float = 0.95,
     n_resamples: int = 1000,
     seed: int = 42,
-    stretch_size: int = 2048,
+    stretch_size: int = 16384,
 ) -> DataFrame:
     """Compare every other ``scorer`` with the ``preferred`` one on the ``n_cases`` comments that both have scored.
 
     ``gap`` is its exact average precision minus the preferred scorer's, ``ci_low`` to ``ci_high`` the percentile
     interval of that gap, and ``verdict`` is ``better``, ``worse`` or, if the interval holds zero, ``tie``. Every
-    resample draws exactly ``n_cases`` cases. The result depends on the data and the seed, not on partitioning.
+    resample draws ``n_cases`` cases. The result depends on the data and the seed, not on partitioning.
+
+    A task takes about ``stretch_size`` cases at a time, or six times the root of ``n_cases`` if that is more, also
+    where far more cases than that tie.
     """
     own = cases.where(F.col("scorer") == preferred).select("comment_id", F.col("score").alias("preferred_score"))
     others = cases.where(F.col("scorer") != preferred).select("scorer", "comment_id", "label", "score")
@@ -50,16 +55,7 @@ def paired_gap_intervals(
     both = F.stack(F.lit(2), F.lit(1), "score", F.lit(-1), "preferred_score").alias("sign", "score")
     sides = numbered.select("scorer", "case_no", F.col("all_case_no").alias("n_cases"), "label", both)
     curves = materialize(pr_curve(sides, _CURVE))
-
-    def draw(block: pd.DataFrame) -> pd.DataFrame:
-        return _draw_cases(block, n_resamples, seed)
-
-    blocks = fan_out(sides.withColumn("block", F.floor(F.col("case_no") / stretch_size)), "scorer", "block")
-    schema = "scorer STRING, sign INT, score DOUBLE, label INT, draws BINARY"
-    drawn = blocks.groupBy("scorer", "block").applyInPandas(draw, schema)
-    stretch = F.floor((F.col("tp") + F.col("fp") - 1) / stretch_size)
-    places = curves.select(*_CURVE, F.col("threshold").alias("score"), stretch.alias("stretch"))
-    gaps = _resampled_gaps(materialize(join_back(drawn, places, [*_CURVE, "score"])))
+    gaps = _resampled_gaps(materialize(_place_cases(sides, curves, stretch_size)), _Resampler(n_resamples, seed))
 
     tail = (1 - confidence) / 2
     low, high = F.percentile("gap", tail), F.percentile("gap", 1 - tail)
@@ -70,43 +66,90 @@ def paired_gap_intervals(
     return exact.join(intervals, "scorer")
 
 
-def _resampled_gaps(drawn: DataFrame) -> DataFrame:
-    """Total each stretch's draws, add up what lies above it, and then let it work out its part of the precision."""
-    stretches = fan_out(drawn, *_STRETCH).groupBy(*_STRETCH)
-    keys = "scorer STRING, sign INT, stretch BIGINT, resample BIGINT"
-    totals = stretches.applyInPandas(_stretch_totals, f"{keys}, toxic BIGINT, cases BIGINT")
-    curve = Window.partitionBy(*_CURVE, "resample")
-    above = {f"{name}_above": F.sum(name).over(curve.orderBy("stretch")) - F.col(name) for name in ("toxic", "cases")}
-    offsets = totals.withColumns({**above, "all_toxic": F.sum("toxic").over(curve)})
-    parts = stretches.cogroup(offsets.groupBy(*_STRETCH)).applyInPandas(_stretch_parts, f"{keys}, part DOUBLE")
-    return parts.groupBy("scorer", "resample").agg(exact_sum(F.col("sign") * F.col("part")).alias("gap"))
-
-
-def _draw_cases(block: pd.DataFrame, n_resamples: int, seed: int) -> pd.DataFrame:
-    """Per score and label of either scorer, how many of this block's cases each resample draws."""
-    n_cases, first = int(block.n_cases.iloc[0]), int(block.case_no.min())
-    ranks = list(range(first - 1, int(block.case_no.max()) + 1))
-    draws = np.diff(draws_above(ranks, n_cases, np.full(n_resamples, n_cases), (seed, 3))).T.astype(np.int32, order="C")
-    tied = block.groupby([*_CURVE, "score", "label"]).case_no.agg(list).reset_index()
-    sums = [draws[np.array(numbers) - first].sum(axis=0, dtype=np.int32).tobytes() for numbers in tied.pop("case_no")]
-    return tied.assign(draws=sums)
+def _place_cases(sides: DataFrame, curves: DataFrame, stretch_size: int) -> DataFrame:
+    """Add each case's ``block`` of case numbers, its ``stretch`` of the curve, and its ``piece`` of that.
 
+    A tie that crosses the border of two stretches is an odd-numbered stretch of its own, cut by block if it is large.
+    """
 
-def _draws(rows: pd.DataFrame) -> np.ndarray:
-    return np.frombuffer(b"".join(rows.draws), np.int32).reshape(len(rows), -1)
+    def share_of(rank: Column, n_cases: Column) -> Column:
+        return F.floor(rank / F.greatest(F.lit(stretch_size), F.ceil(SHORTFALL * F.sqrt(n_cases))))
 
+    through, n_cases = F.col("tp") + F.col("fp"), F.col("all_tp") + F.col("all_fp")
+    first, last = share_of(through - F.col("n_toxic") - F.col("n_clean"), n_cases), share_of(through - 1, n_cases)
+    stretch = (2 * last - (first < last).cast("long")).alias("stretch")
+    places = curves.select(*_CURVE, F.col("threshold").alias("score"), stretch, (last - first > 1).alias("is_large"))
 
-def _stretch_totals(rows: pd.DataFrame) -> pd.DataFrame:
-    draws = _draws(rows)
-    totals = {"toxic": draws[rows.label == 1].sum(axis=0), "cases": draws.sum(axis=0)}
-    return pd.DataFrame({**rows[_STRETCH].iloc[0], "resample": np.arange(draws.shape[1]), **totals})
+    # Each block asks for a score's place once, so the cases of a large tie never meet in one task.
+    blocks = sides.withColumn("block", share_of(F.col("case_no") - 1, F.col("n_cases")))
+    asked = [*_CURVE, "score", "block"]
+    placed = join_back(blocks, join_back(blocks.select(*asked).distinct(), places, [*_CURVE, "score"]), asked)
+    return placed.withColumn("piece", F.when(F.col("is_large"), F.col("block")).otherwise(0)).drop("is_large")
 
 
-def _stretch_parts(rows: pd.DataFrame, offsets: pd.DataFrame) -> pd.DataFrame:
-    rows, offsets = rows.sort_values("score", ascending=False), offsets.sort_values("resample")
-    draws, last_of_tie = _draws(rows), ~rows.score.duplicated(keep="last").to_numpy()
-    toxic = (draws * rows.label.to_numpy()[:, None]).cumsum(axis=0)[last_of_tie]
-    called = draws.cumsum(axis=0)[last_of_tie] + offsets.cases_above.to_numpy()
-    precision = (toxic + offsets.toxic_above.to_numpy()) / np.maximum(called, 1)
-    part = (np.diff(toxic, axis=0, prepend=0) * precision).sum(axis=0) / np.maximum(offsets.all_toxic.to_numpy(), 1)
-    return offsets[[*_STRETCH, "resample"]].assign(part=part)
+def _resampled_gaps(placed: DataFrame, resampler: _Resampler) -> DataFrame:
+    """Total each stretch's draws, add up what lies above it, and then let it work out its part of the precision."""
+    keys = "scorer STRING, sign INT, stretch BIGINT, resample BIGINT"
+    missing = placed.select(*_PIECE).distinct().join(_missing_draws(placed, resampler), "scorer")
+    pieces = fan_out(placed, *_PIECE).groupBy(*_PIECE).cogroup(missing.toDF(*missing.columns).groupBy(*_PIECE))
+    subtotals = pieces.applyInPandas(
+        lambda cases, lacking: resampler.totals(cases, lacking), f"{keys}, missing BIGINT, toxic BIGINT, cases BIGINT"
+    )
+    totals, curve = sum_by(subtotals, *_STRETCH, "resample", "missing"), Window.partitionBy(*_CURVE, "resample")
+    above = {f"{name}_above": F.sum(name).over(curve.orderBy("stretch")) - F.col(name) for name in ("toxic", "cases")}
+    offsets = materialize(totals.withColumns({**above, "all_toxic": F.sum("toxic").over(curve)}))
+
+    is_one_tie = F.col("stretch") % 2 == 1
+    tie_part = F.expr("toxic / greatest(all_toxic, 1) * (toxic_above + toxic) / greatest(cases_above + cases, 1)")
+    ties = offsets.where(is_one_tie).select(*_STRETCH, "resample", tie_part.alias("part"))
+    stretches, starts = (fan_out(rows.where(~is_one_tie), *_STRETCH).groupBy(*_STRETCH) for rows in (placed, offsets))
+    parts = stretches.cogroup(starts).applyInPandas(
+        lambda cases, before: resampler.parts(cases, before), f"{keys}, part DOUBLE"
+    )
+    signed = exact_sum(F.col("sign") * F.col("part"))
+    return parts.unionByName(ties).groupBy("scorer", "resample").agg(signed.alias("gap"))
+
+
+def _missing_draws(placed: DataFrame, resampler: _Resampler) -> DataFrame:
+    """Per scorer, the list ``missing`` of how many uniform draws fill each resample up."""
+    blocks = fan_out(placed.where(F.col("sign") == 1), "scorer", "block").groupBy("scorer", "block")
+    short = blocks.applyInPandas(lambda cases: resampler.shortfall(cases), "scorer STRING, resample BIGINT, n BIGINT")
+    entries = F.sort_array(F.collect_list(F.struct("resample", F.greatest("n", F.lit(0)).alias("n"))))
+    return sum_by(short, "scorer", "resample").groupBy("scorer").agg(entries["n"].alias("missing"))
+
+
+@dataclass(frozen=True)
+class _Resampler:
+    """The work of one task. Each method returns a row per resample."""
+
+    n_resamples: int
+    seed: int
+
+    def shortfall(self, cases: pd.DataFrame) -> pd.DataFrame:
+        """By how much the first draws of a block stay below its number of cases."""
+        short = len(cases) - self._resamples(cases).first_draws(cases.case_no.to_numpy())
+        return pd.DataFrame({"scorer": cases.scorer.iloc[0], "resample": np.arange(self.n_resamples), "n": short})
+
+    def totals(self, cases: pd.DataFrame, lacking: pd.DataFrame) -> pd.DataFrame:
+        """How many draws fall on a piece's cases, and on its toxic ones."""
+        missing, weights = lacking.missing.iloc[0], np.column_stack([cases.label, np.ones(len(cases), np.int64)])
+        turns = self._resamples(cases).draws(cases.case_no.to_numpy(), missing)
+        toxic, drawn = np.concatenate([counts @ weights for _, counts in turns]).T
+        totals = {"missing": missing, "toxic": toxic, "cases": drawn}
+        return pd.DataFrame({**cases[_STRETCH].iloc[0], "resample": np.arange(self.n_resamples), **totals})
+
+    def parts(self, cases: pd.DataFrame, offsets: pd.DataFrame) -> pd.DataFrame:
+        """What a stretch adds to the average precision."""
+        cases, offsets = cases.sort_values("score", ascending=False), offsets.sort_values("resample")
+        last_of_tie, sums = ~cases.score.duplicated(keep="last").to_numpy(), []
+        toxic_above, cases_above = offsets[["toxic_above"]].to_numpy(), offsets[["cases_above"]].to_numpy()
+        for resamples, counts in self._resamples(cases).draws(cases.case_no.to_numpy(), offsets.missing.to_numpy()):
+            toxic = (counts * cases.label.to_numpy()).cumsum(axis=1)[:, last_of_tie]
+            called = counts.cumsum(axis=1)[:, last_of_tie] + cases_above[resamples]
+            precision = (toxic + toxic_above[resamples]) / np.maximum(called, 1)
+            sums.append((np.diff(toxic, prepend=0) * precision).sum(axis=1))
+        part = np.concatenate(sums) / np.maximum(offsets.all_toxic.to_numpy(), 1)
+        return offsets[[*_STRETCH, "resample"]].assign(part=part)
+
+    def _resamples(self, cases: pd.DataFrame) -> Resamples:
+        return Resamples(int(cases.n_cases.iloc[0]), self.n_resamples, self.seed)

@@ -11,6 +11,7 @@ from hushmark.operators import binned_curve
 from hushmark.operators.bootstrap import average_precision_interval
 from hushmark.operators.frames import small_table
 from hushmark.operators.paired_bootstrap import paired_gap_intervals
+from hushmark.operators.resamples import Resamples
 from hushmark.queries import evaluation, monitoring
 from tests import brute_force
 from tests.support import cluster_like, stored_rows
@@ -181,3 +182,32 @@ def test_paired_gaps_across_many_stretches_are_right_and_repeatable(spark):
     check_gap(few, cases[:3])
     check_gap(new, cases)
     assert [row[3:] for row in intervals(cluster_like(spark), rows[::-1])] == [few[3:], new[3:]]
+
+
+def all_draws(resamples, numbers):
+    missing = resamples.n_cases - resamples.first_draws(np.arange(1, resamples.n_cases + 1))
+    return np.concatenate([counts for _, counts in resamples.draws(numbers, missing)])
+
+
+@pytest.mark.parametrize("n_cases", [1, 3, 40, 900])
+def test_resamples_draw_with_replacement_and_agree_on_any_subset_of_cases(n_cases):
+    resamples, numbers = Resamples(n_cases, 2000, seed=7), np.arange(1, n_cases + 1)
+    draws = all_draws(resamples, numbers)
+    assert (draws.sum(axis=1) == n_cases).all() and np.abs(draws.mean(axis=0) - 1).max() < 0.12
+    assert draws.var() == pytest.approx(1 - 1 / n_cases, abs=0.04)
+    assert (draws == 0).mean() == pytest.approx((1 - 1 / n_cases) ** n_cases, abs=0.02)
+    assert (all_draws(resamples, numbers[::-3]) == draws[:, ::-3]).all()
+
+
+def test_paired_interval_with_large_ties_equals_that_of_its_resamples_worked_out_plainly(spark):
+    chance = np.random.default_rng(3)
+    labels = (chance.random(600) < 0.3).astype(int)
+    new, old = np.minimum(chance.normal(2 * labels), 0.2), chance.normal(labels).round(1)
+    scored = {"new": new.tolist(), "old": old.tolist()}
+    rows = [(name, at, score, int(labels[at])) for name, scores in scored.items() for at, score in enumerate(scores)]
+    table = small_table(spark, rows, "scorer STRING, comment_id BIGINT, score DOUBLE, label INT")
+    (found,) = paired_gap_intervals(table, "old", n_resamples=200, stretch_size=16).collect()
+
+    draws = all_draws(Resamples(600, 200, seed=42), np.arange(1, 601))
+    gaps = [weighted_figures(new, labels, weights)[0] - weighted_figures(old, labels, weights)[0] for weights in draws]
+    assert [found.ci_low, found.ci_high] == pytest.approx(np.percentile(gaps, [2.5, 97.5]), abs=1e-9)
