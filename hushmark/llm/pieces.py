@@ -44,9 +44,11 @@ def encode_pieces(
 ) -> DataFrame:
     """One row per input row: its ``keys``, ``n_tokens``, ``token_ids`` and ``round_trips``, and no other column.
 
-    The ids are those of the sentencepiece library, without begin and end marks; a null or empty text has none. For a
-    unigram model, paths that tie in score may be chosen differently. Texts over ``giant_bytes`` are encoded in chunks
-    of ``chunk_bytes``, and only those are shuffled. Neither size changes the result.
+    The ids are those of the sentencepiece library, without begin and end marks; a null or empty text has none. Texts
+    over ``giant_bytes`` are encoded in chunks of ``chunk_bytes``, and only those are shuffled.
+
+    Where paths of a unigram model tie in score, the longer last piece wins, as in the library. Only a tie across the
+    border of two chunks can go another way, which is the same in every run. Otherwise neither size changes the result.
 
     Each text's ids are decoded again on the spot, and ``round_trips`` tells whether that gave the text back exactly.
     A model without byte fallback gives one unknown id for a run of characters it lacks, and those do not come back.

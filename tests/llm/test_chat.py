@@ -1,5 +1,8 @@
 """Formatting and reading back. The chat turns and attachment addresses are made up for the tests."""
 
+import hashlib
+from collections import defaultdict
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -15,7 +18,7 @@ from hushmark.llm.chat import (
 )
 from hushmark.operators.frames import small_table
 from tests.llm.support import assert_matches_sql, odd_texts, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stored_rows
 
 TURNS = """conv_id BIGINT, turn BIGINT, role STRING, parts ARRAY<STRUCT<
     type: STRING, text: STRING, uri: STRING, width: INT, height: INT, seconds: DOUBLE, pages: INT>>"""
@@ -30,6 +33,22 @@ def test_digests_read_back_from_the_output_equal_those_of_the_source(spark, corp
     assert_matches_sql(digests, queries_sql.CHAT_DIGESTS, corpus)
 
 
+def test_digests_equal_those_taken_plainly_from_the_turns(spark, corpus):
+    conversations = defaultdict(list)
+    for row in stored_rows(corpus, "conversations"):
+        place = (row["turn"] is None, row["turn"] or 0)
+        conversations[row["conv_id"]].append((place, row["role"] or "", row["text"] or ""))
+
+    def summarize(turns):
+        whole = "".join(f"{role}\n{content}\n" for _, role, content in turns)
+        loss = "".join(content for _, role, content in turns if role == "assistant")
+        return len(turns), len(loss), *(hashlib.sha256(part.encode()).hexdigest() for part in (whole, loss))
+
+    digests = queries.chat_digests(queries.table(spark, corpus, "conversations"))
+    expected = [(conv_id, *summarize(sorted(turns))) for conv_id, turns in conversations.items()]
+    assert_same_rows(digests.select("conv_id", "n_turns", "loss_chars", "turns_sha256", "loss_sha256"), expected)
+
+
 @given(st.lists(st.sampled_from([*CONTROL_STRINGS, "\\", "<", "[", "/", "s>", "|", "\n", "a"])).map("".join))
 def test_escaping_is_reversible_and_leaves_no_control_string(content):
     assert unescape(escape(content)) == content

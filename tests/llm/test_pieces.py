@@ -70,6 +70,18 @@ def test_a_unigram_model_gets_its_most_likely_path(spark, tmp_path, giant_bytes)
         assert sum(map(library.get_score, ids)) == sum(map(library.get_score, best))
 
 
+def test_ties_of_a_unigram_model_go_to_the_longer_last_piece_and_repeat_in_chunks(spark, tmp_path):
+    path = write_model(tmp_path / "ties.model", {name: -len(name) for name in ("▁", "a", "b", "aa", "ab", "ba", "aab")})
+    library, chance = sentencepiece.SentencePieceProcessor(model_file=path), random.Random(3)
+    texts = ["aaa", *("".join(chance.choices("aab", k=size)) for size in range(1, 200, 9))]
+    docs = documents(spark, texts)
+    whole = by_id(encode_pieces(docs, path), "token_ids")
+    assert whole == library.encode(texts) and library.id_to_piece(whole[0]) == ["▁", "a", "aa"]
+    runs = (encode_pieces(rows, path, giant_bytes=20, chunk_bytes=16) for rows in (docs, docs.repartition(5)))
+    first, second = (by_id(encoded, "token_ids") for encoded in runs)
+    assert first == second and library.decode(first) == texts
+
+
 @pytest.mark.parametrize("bpe", [False, True])
 def test_without_byte_fallback_a_run_of_unknown_characters_is_one_id_even_across_chunks(spark, tmp_path, bpe):
     scores = {"ab": -1.5, "▁a": -2.25, "▁ab": -2.5, "a": -3, "b": -4, "▁": -5}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hushmark.llm import queries, queries_sql
 from hushmark.llm.quality import PSEUDO_COUNT, fit_log_ratios, judge_quality
 from tests.llm.support import assert_matches_sql, by_id, documents, prose, rows_of, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stored_rows
 
 
 def test_base_measures_match_sql(spark, corpus):
@@ -20,6 +20,22 @@ def test_base_measures_match_sql(spark, corpus):
     assert judged.where("kept AND base_failed").isEmpty()
 
 
+def test_base_measures_equal_plain_counting(spark, corpus):
+    find_words = re.compile(r"[^ \t-\r]+").findall
+
+    def measure(text):
+        words, lines = find_words(text), list(filter(find_words, text.split("\n")))
+        windows = list(zip(words, words[1:], words[2:]))
+        counts = Counter(windows)
+        repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+        n_symbols, failed = sum(map(text.count, "#*$%&|<>")), len(words) < 50 or 2 * len(repeated) > len(words)
+        return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
+
+    names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    expected = [(row["doc_id"], *measure(row["text"] or "")) for row in stored_rows(corpus, "documents")]
+    assert_same_rows(queries.quality_verdicts(spark, corpus).select(*names), expected)
+
+
 def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     texts, n_buckets = ["a b a b.", "a b c", "B!! a|b", "c", "c"], 2**20
 

@@ -8,7 +8,7 @@ from hushmark.llm import queries, queries_sql
 from hushmark.llm.url_filter import SOFT_TERMS, STRICT_TERMS, UrlVocabulary, judge_urls
 from hushmark.operators.frames import small_table
 from tests.llm.support import assert_matches_sql, by_id, with_clashes
-from tests.support import stored_rows
+from tests.support import assert_same_rows, stored_rows
 
 VERDICTS = {
     "https://CASINO.example/": "block",
@@ -41,6 +41,18 @@ def test_hosts_paths_and_rules_match_sql_and_terms_decide_the_rest(spark, corpus
         assert row.verdict == queries.SITE_RULES.get(row.rule, by_terms)
 
 
+def test_hosts_paths_and_rules_equal_a_plain_reading_of_each_url(spark, corpus):
+    def read(url):
+        host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+        host, rules = host.encode().lower().decode(), (rule.split("/", 1) for rule in queries.SITE_RULES)
+        on_host = ((site, start) for site, start in rules if f".{host}".endswith(f".{site}"))
+        fitting = (f"{site}/{start}" for site, start in on_host if path.startswith(f"/{start}"))
+        return host, path, max(fitting, key=len, default=None)
+
+    expected = [(row["page_id"], *read(row["url"])) for row in stored_rows(corpus, "pages")]
+    assert_same_rows(queries.url_verdicts(spark, corpus).select("page_id", "host", "path", "rule"), expected)
+
+
 def test_one_strict_or_two_distinct_soft_terms_block(spark):
     judged = judge_urls(with_clashes(pages(spark, [*VERDICTS, *VERDICTS]), "host", "verdict", "weight", "rule"))
     assert by_id(judged, "verdict") == [*VERDICTS.values()] * 2
