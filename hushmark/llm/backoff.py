@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hushmark.llm.bundles import bundle, unbundle
 from hushmark.llm.word_blocks import BLOCK_COLUMNS, WordBlock, word_blocks
 from hushmark.operators.frames import join_back, read_ahead, require_columns, sum_by
 from hushmark.runtime import parallelism
@@ -78,11 +79,12 @@ def score_with_counts(
 ) -> DataFrame:
     """``score_documents`` under a stored table of ``count_ngrams``, which is read once per range of hashes.
 
-    Counts of the same n-gram add up, so the union of two corpora's tables is the model of both. Rows with a null are
-    ignored, and n-grams longer than those that were counted are unknown.
+    Counts of the same n-gram add up, so the union of two corpora's tables is the model of both. Rows with a null or a
+    count below one are ignored, and n-grams longer than those that were counted are unknown.
     """
     require_columns(counts, "ngram", "count")
-    return _score(docs, counts.select("ngram", "count").dropna(), settings, id_col, text_col)
+    usable = counts.select("ngram", F.col("count").cast("long")).where(F.col("count") > 0)
+    return _score(docs, usable, settings, id_col, text_col)
 
 
 def score_documents(
@@ -121,7 +123,7 @@ def _score(docs: DataFrame, counts: DataFrame | None, settings: StupidBackoff, i
     for low, high in settings.hash_ranges:
         given = None if counts is None else counts.where(F.col("ngram").between(low, high))
         joined = _join_counts(_exploded_ngrams(blocks, settings.order, low, high), given, n_tasks, n_salts)
-        found.append(scratch.write(joined).withColumn("hash_range", F.lit(len(found))))
+        found.append(scratch.write(bundle(joined)).withColumn("hash_range", F.lit(len(found))))
     matches = _longest_matches(blocks, reduce(DataFrame.union, found), settings, n_tasks, leave_out=counts is None)
     return _sum_per_document(blocks, matches, settings.alpha).withColumnRenamed("id", id_col)
 
@@ -199,7 +201,8 @@ def _match_block(block: WordBlock, found: pa.Table, settings: StupidBackoff, lea
     distinct, totals = _distinct_ngrams(block, ngrams, -(2**63), 2**63 - 1)
     totals *= leave_out
     first_slots = np.searchsorted(distinct, [low for low, _ in settings.hash_ranges])
-    totals[first_slots[found["hash_range"].to_numpy()] + found["slot"].to_numpy()] = found["total"].to_numpy()
+    bundles, slots, known_totals = unbundle(found["bundle"])
+    totals[first_slots[found["hash_range"].to_numpy()][bundles] + slots] = known_totals
 
     shorter = totals[distinct == EMPTY_NGRAM].sum() - block.sizes[owners] * leave_out
     counts, matched, contexts = np.zeros_like(owners), np.ones_like(owners), np.maximum(shorter, 1)

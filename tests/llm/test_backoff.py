@@ -8,6 +8,7 @@ import pytest
 
 from hushmark.llm import backoff, queries, queries_sql
 from hushmark.llm.backoff import EMPTY_NGRAM, StupidBackoff, count_ngrams, score_documents, score_with_counts
+from hushmark.llm.bundles import bundle, unbundle
 from hushmark.llm.word_blocks import word_blocks
 from hushmark.operators.frames import small_table
 from hushmark.runtime import own_session
@@ -119,3 +120,10 @@ def test_counting_and_joining_share_one_shuffle_and_nothing_is_broadcast(spark,
     plan = capsys.readouterr().out
     steps = {"FileScan": 1, "MapInArrow": 2, "ShuffledHashJoin": 1, "Broadcast": 0}
     assert {step: plan.count(step) for step in steps} == steps, plan
+
+
+def test_bundles_give_back_every_slot_and_total_in_any_order(spark):
+    rows = [(0, 0, 0), (0, 1, 127), (0, 129, 128), (0, 129, 1), (0, 5, 2**63 - 1), (2**40, 2**31 - 1, 2**14), (0, 7, 3)]
+    bundles = bundle(small_table(spark, rows, "block BIGINT, slot INT, total BIGINT").coalesce(1)).toArrow()
+    owners, slots, totals = unbundle(bundles["bundle"])
+    assert len(bundles) == 4 and list(zip(bundles["block"].to_numpy()[owners], slots, totals)) == rows
