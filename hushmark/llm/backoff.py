@@ -26,12 +26,18 @@ from pyspark.sql import functions as F
 from hushmark.llm.bundles import bundle, unbundle
 from hushmark.llm.word_blocks import BLOCK_COLUMNS, WordBlock, word_blocks
 from hushmark.operators.frames import join_back, read_ahead, require_columns, sum_by
-from hushmark.runtime import parallelism
+from hushmark.runtime import changed_settings, parallelism
 from hushmark.sources.scratch import Scratch
 
 # The hash of the n-gram without words. Every word ends it, so its count is the size of the corpus.
 EMPTY_NGRAM = 0
 _TASK_NGRAMS, _MAX_TASKS = 2**20, 2**16
+# Room for a task's n-grams in the faster first level of Spark's hash aggregation, which takes about 20 MB then.
+_WHILE_COUNTING = {
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+}
 
 
 @dataclass(frozen=True)
@@ -123,7 +129,8 @@ def _score(docs: DataFrame, counts: DataFrame | None, settings: StupidBackoff, i
     for low, high in settings.hash_ranges:
         given = None if counts is None else counts.where(F.col("ngram").between(low, high))
         joined = _join_counts(_exploded_ngrams(blocks, settings.order, low, high), given, n_tasks, n_salts)
-        found.append(scratch.write(bundle(joined)).withColumn("hash_range", F.lit(len(found))))
+        with changed_settings(docs.sparkSession, _WHILE_COUNTING):
+            found.append(scratch.write(bundle(joined)).withColumn("hash_range", F.lit(len(found))))
     matches = _longest_matches(blocks, reduce(DataFrame.union, found), settings, n_tasks, leave_out=counts is None)
     return _sum_per_document(blocks, matches, settings.alpha).withColumnRenamed("id", id_col)
 
@@ -133,7 +140,7 @@ def _exploded_ngrams(blocks: DataFrame, order: int, low: int, high: int) -> Data
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (WordBlock.read(batch, row) for batch in read_ahead(batches) for row in range(len(batch))):
-            hashes, counts = _distinct_ngrams(block, block.ngrams(order), low, high)
+            hashes, counts = _distinct_ngrams(block, order, low, high)
             slots, owner = np.arange(len(hashes), dtype=np.int32), np.full(len(hashes), block.first_row)
             yield pa.record_batch({"ngram": hashes, "slot": slots, "block": owner, "count": counts.astype(np.int32)})
 
@@ -141,25 +148,25 @@ def _exploded_ngrams(blocks: DataFrame, order: int, low: int, high: int) -> Data
 
 
 def _join_counts(ngrams: DataFrame, counts: DataFrame | None, n_tasks: int, n_salts: int) -> DataFrame:
-    """``block``, ``slot`` and the ``total`` in ``counts`` of each exploded n-gram that is known there.
-
-    Without ``counts`` the n-grams are counted themselves; those of a single block are left out, as it has their counts.
-    """
+    """``block``, ``slot`` and ``total`` of each exploded n-gram that occurs in ``counts``, or else in other blocks."""
     keys = ["ngram", "salt"] if n_salts > 1 else ["ngram"]
     salted = ngrams.withColumn("salt", F.pmod(F.xxhash64("block"), F.lit(n_salts))) if n_salts > 1 else ngrams
+    # All uses read one shuffle as long as they need the same columns and no join finds a null key to filter out.
     dealt = salted.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).repartition(n_tasks, *keys)
-    # With no null key left to filter and the rest behind a generator, Catalyst leaves all uses one shuffle to share.
-    dealt = dealt.select(*keys, F.stack(F.lit(1), "slot", "block", "count").alias("slot", "block", "count"))
-    table = dealt.groupBy(*keys).agg(F.sum("count").alias("total"), F.count("*").alias("n_blocks"))
+    tallies = F.sum("count").alias("total"), F.expr("count(block, slot)").alias("n_blocks")
     if counts is None and n_salts == 1:
-        table = table.where(F.col("n_blocks") > 1)
+        table = dealt.groupBy("ngram").agg(*tallies).where(F.col("n_blocks") > 1)
     else:
-        own = sum_by(table.drop("salt"), "ngram").where(F.col("n_blocks") > 1)
+        # One use needs only the keys here, and Catalyst cannot prune columns behind a generator.
+        dealt = dealt.select(*keys, F.stack(F.lit(1), "slot", "block", "count").alias("slot", "block", "count"))
+        subtotals = dealt.groupBy(*keys).agg(*tallies)
+        own = sum_by(subtotals.drop("salt"), "ngram").where(F.col("n_blocks") > 1)
         totals = own if counts is None else counts.groupBy("ngram").agg(F.sum("count").alias("total"))
-        table = join_back(table.select(*keys), totals, ["ngram"]).repartition(n_tasks, *keys)
+        table = join_back(subtotals.select(*keys), totals, ["ngram"]).repartition(n_tasks, *keys)
     # A task's part of the table is no larger than its part of the n-grams, which is bounded until the tasks run out.
     strategy = "shuffle_hash" if n_tasks < _MAX_TASKS else "merge"
-    return dealt.join(table.hint(strategy), keys).select("block", "slot", "total")
+    total = F.col("total") - F.col("count") if counts is None else F.col("total")
+    return dealt.join(table.hint(strategy), keys).select("block", "slot", total.alias("total"))
 
 
 def _longest_matches(
@@ -189,41 +196,46 @@ def _sum_per_document(blocks: DataFrame, matches: DataFrame, alpha: float) -> Da
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
-def _distinct_ngrams(block: WordBlock, ngrams: list[np.ndarray], low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_ngrams(block: WordBlock, order: int, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes from ``low`` to ``high`` among a block's n-grams of all orders, ascending, and their counts."""
-    every_order = [*ngrams, np.full(block.n_words * (low <= EMPTY_NGRAM <= high), EMPTY_NGRAM)]
+    every_order = [np.full(block.n_words * (low <= EMPTY_NGRAM <= high), EMPTY_NGRAM), *block.ngrams(order)]
     chosen = [hashes.compress((hashes >= low) & (hashes <= high)) for hashes in every_order]
     return np.unique(np.concatenate(chosen), return_counts=True)
 
 
 def _match_block(block: WordBlock, found: pa.Table, settings: StupidBackoff, leave_out: bool) -> pa.Table:
     ngrams, owners, positions = block.ngrams(settings.order), block.owners, block.positions
-    distinct, totals = _distinct_ngrams(block, ngrams, -(2**63), 2**63 - 1)
-    totals *= leave_out
+    distinct = np.sort(np.concatenate([[EMPTY_NGRAM], *ngrams]))
+    distinct = distinct.compress(_starts_run(distinct))
     first_slots = np.searchsorted(distinct, [low for low, _ in settings.hash_ranges])
-    bundles, slots, known_totals = unbundle(found["bundle"])
+    (bundles, slots, known_totals), totals = unbundle(found["bundle"]), np.zeros_like(distinct)
     totals[first_slots[found["hash_range"].to_numpy()][bundles] + slots] = known_totals
 
-    shorter = totals[distinct == EMPTY_NGRAM].sum() - block.sizes[owners] * leave_out
-    counts, matched, contexts = np.zeros_like(owners), np.ones_like(owners), np.maximum(shorter, 1)
+    n_words = totals[np.searchsorted(distinct, EMPTY_NGRAM)] + (block.n_words - block.sizes) * leave_out
+    shorter = np.maximum(n_words, 1)[owners]
+    counts, matched, contexts = np.zeros_like(owners), np.ones(len(owners), np.int32), shorter
     for n, hashes in enumerate(ngrams, 1):
-        ends, current = np.flatnonzero(positions >= n - 1), np.zeros_like(owners)
-        own, which = np.unique(hashes, return_inverse=True)
-        current[ends] = totals[np.searchsorted(distinct, own)][which]
+        order = np.argsort(hashes)
+        ascending, ends = hashes[order], np.flatnonzero(positions >= n - 1)[order]
+        starts, current = np.flatnonzero(_starts_run(ascending)), np.zeros_like(owners)
+        sizes = np.diff(starts, append=len(ends))
+        current[ends] = np.repeat(totals[np.searchsorted(distinct, ascending[starts])], sizes)
         if leave_out:
-            current[ends] -= _counts_in_own_text(which, owners[ends])
-        known = np.flatnonzero(current > 0)
-        counts[known], contexts[known], matched[known] = current[known], np.maximum(shorter, current)[known], n
-        shorter = np.roll(current, 1)
-    steps_back = (np.minimum(positions + 1, settings.order) - matched).astype(np.int32)
+            _add_other_texts(current, ends.compress(np.repeat(sizes > 1, sizes)), sizes.compress(sizes > 1), owners)
+        known = current > 0
+        counts, contexts = np.where(known, current, counts), np.where(known, np.maximum(shorter, current), contexts)
+        matched, shorter = np.where(known, n, matched), np.roll(current, 1)
+    steps_back = np.minimum(positions + 1, settings.order).astype(np.int32) - matched
     return pa.table({"row": block.first_row + owners, "count": counts, "context": contexts, "steps_back": steps_back})
 
 
-def _counts_in_own_text(ngrams: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """For each of a block's numbered n-grams, in text order, how often its text has it."""
-    keys = np.sort(ngrams << 32 | np.arange(len(ngrams)))
-    places = keys & (2**32 - 1)
-    starts = np.flatnonzero(np.diff(keys - places + owners[places], prepend=-1))
-    sizes, counts = np.diff(starts, append=len(keys)), np.empty_like(keys)
-    counts[places] = np.repeat(sizes, sizes)
-    return counts
+def _add_other_texts(counts: np.ndarray, ends: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> None:
+    """Add how often the block's other texts have each n-gram. Its last words are a run of ``sizes`` in ``ends``."""
+    runs = np.repeat(np.arange(len(sizes)), sizes)
+    ends = np.sort(runs << 32 | ends) & (2**32 - 1)
+    in_text = np.cumsum(_starts_run(runs) | _starts_run(owners[ends]))
+    counts[ends] += sizes[runs] - np.bincount(in_text)[in_text]
+
+
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    return np.append(np.ones(min(len(values), 1), bool), values[1:] != values[:-1])

@@ -76,7 +76,7 @@ def test_salting_splits_an_ngram_that_every_block_has(spark):
     ngrams = small_table(spark, rows, "ngram BIGINT, slot INT, block BIGINT, count INT")
     found = backoff._join_counts(ngrams, None, n_tasks=16, n_salts=64).selectExpr("total", "spark_partition_id()")
     totals, tasks = zip(*found.collect())
-    assert totals == (1800,) * 900 and max(Counter(tasks).values()) < 900 / 3
+    assert totals == (2 * 899,) * 900 and max(Counter(tasks).values()) < 900 / 3
 
 
 def test_the_count_table_has_a_row_per_ngram(spark):
