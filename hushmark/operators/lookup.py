@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -106,13 +106,43 @@ class LookupTable:
         once, and the answer comes back to the lane. A table that is stored in buckets is not shuffled at all. The salt
         is a hash of ``spread_by``, so a retried task sends each row the same way.
         """
+        return self._answered(self._dealt(probe, spread_by), "left").drop("_salted")
+
+    def fetch_for_owners(
+        self,
+        probe: DataFrame,
+        keys: Sequence[str],
+        summarize: Callable[[DataFrame, Sequence[str]], DataFrame],
+        n_tasks: int,
+    ) -> DataFrame:
+        """``fetch`` for a ``probe`` that has, per ``keys``, one bulky owner with a null key and narrow rows that ask.
+
+        ``summarize`` reduces the rows that found something to one per group of the columns it is given. Each owner is
+        returned with that row's other columns, or nulls. The summaries travel to the owners, which are shuffled once.
+        """
+        dealt, key = self._dealt(probe, keys, n_tasks), F.col(self.key)
+        found = self._answered(dealt.where(key.isNotNull()), "inner")
+        owner, home = F.struct(*keys), F.xxhash64(F.xxhash64(*keys))
+        found = found.withColumns({"_lane": home, "_owner": owner}).repartition(n_tasks, "_lane")
+        summaries = summarize(found, ["_lane", "_owner"]).hint("merge")
+        joined = dealt.where(key.isNull()).join(summaries, _meets_in_lane(owner, "_owner"), "left")
+        return joined.drop("_salted", "_lane", "_owner")
+
+    def _dealt(self, probe: DataFrame, spread_by: Sequence[str], n_tasks: int | None = None) -> DataFrame:
         key, salt = F.col(self.key), F.xxhash64(*spread_by)
         salt = F.when(key.isNull(), salt).otherwise(F.pmod(salt, F.lit(4 * parallelism(probe.sparkSession))))
-        dealt = probe.select(F.xxhash64(key, salt).alias("_salted"), F.struct("*").alias("_probe"))
-        # Behind a generator, Catalyst cannot push either use's filters and pruning down, so both read one shuffle.
-        dealt = dealt.repartition("_salted").select("_salted", F.inline(F.array("_probe")))
+        salted = probe.select(F.xxhash64(key, salt).alias("_salted"), F.struct("*").alias("_probe"))
+        dealt = salted.repartition(n_tasks, "_salted") if n_tasks else salted.repartition("_salted")
+        # Behind a generator, Catalyst cannot push any use's filters and pruning down, so all read one shuffle.
+        return dealt.select("_salted", F.inline(F.array("_probe")))
+
+    def _answered(self, dealt: DataFrame, how: str) -> DataFrame:
+        key = F.col(self.key)
         asked = dealt.select("_salted", key).distinct().join(self.rows.hint("merge"), self.key)
         answers = asked.select("_salted", key, F.struct(*self.values)).toDF("_lane", "_asked", "_found")
-        # As an equality the key would be a join key too, and have the rows shuffled again.
-        is_answer = (F.col("_salted") == F.col("_lane")) & key.between(F.col("_asked"), F.col("_asked"))
-        return dealt.join(answers.hint("merge"), is_answer, "left").drop("_salted", "_lane", "_asked")
+        return dealt.join(answers.hint("merge"), _meets_in_lane(key, "_asked"), how).drop("_lane", "_asked")
+
+
+def _meets_in_lane(value: Column, other: str) -> Column:
+    # As an equality the value would be a join key too, and have the rows shuffled again.
+    return (F.col("_salted") == F.col("_lane")) & value.between(F.col(other), F.col(other))

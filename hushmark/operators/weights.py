@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from hushmark.functions.cleaning import Cleaning
 from hushmark.functions.features import Features
-from hushmark.functions.numeric import exact_parts
+from hushmark.functions.numeric import exact_parts, total
 from hushmark.functions.reuse import built_once
 from hushmark.functions.tokens import or_empty, tokens
 from hushmark.operators.frames import join_back, named, sum_by
 from hushmark.operators.lookup import HASH_ENTRY_BYTES, SUPPORT, LookupTable
 from hushmark.operators.pieces import PIECE, cleaned_piece, explode_features, explode_pieces
-from hushmark.runtime import broadcast_budget, fan_out, materialize
+from hushmark.runtime import broadcast_budget, fan_out, materialize, parallelism
 
 # Bounds on the table of ready-made token scores. As much of it is broadcast as the session's budget allows.
 MAX_SHORTCUTS = 500_000
@@ -93,25 +93,59 @@ class Weights:
         pieces = rows.select(*keys, others, *_cut_text(self.features.cleaning, per_token))
         for step in _steps_to_pieces(per_token):
             pieces = pieces.select(*keys, *step)
-        groups = [name for name in pieces.columns if name not in PIECE]
-        sums = sum_by(self._piece_parts(pieces, keys, per_token, test), *groups)
-
         scores = _scores_of_text(per_token, test is not None)
-        # Spark's first() would copy the row again for every token.
-        row = F.collect_list("_row")[0].alias("_row")
-        scored = sums.groupBy(*keys).agg(row, F.struct(*named(scores)).alias("_scores"))
+        if self.table.fits_broadcast:
+            groups = [name for name in pieces.columns if name not in PIECE]
+            sums = sum_by(self._piece_parts(pieces, keys, per_token, test), *groups)
+            scored = sums.groupBy(*keys).agg(_carried_row(), F.struct(*named(scores)).alias("_scores"))
+        else:
+            sums = self._common_sums(*self._cleaned_pieces(pieces, per_token, test))
+            scored = self._completed_texts(sums, keys, per_token, test is not None, parallelism(rows.sparkSession))
         scored = scored.select(*keys, "_row.*", "_scores")
         return scored.withColumns({name: F.col("_scores")[name] for name in scores}).drop("_scores")
 
+    def _completed_texts(
+        self, sums: DataFrame, keys: Sequence[str], per_token: bool, tested: bool, n_tasks: int
+    ) -> DataFrame:
+        """``keys``, ``_row`` and ``_scores`` of each text, from the ``_common_sums`` of its pieces.
+
+        A text is folded into one row before it is shuffled. Only its rare n-grams travel as rows of their own.
+        """
+        place = ["_token_no", "_counts"] if per_token else []
+        rare = F.when(F.col("ngram").isNotNull(), F.struct("ngram", "n_ngrams", *place))
+        text = F.struct(_carried_row(), *named(_open_scores(per_token, tested)))
+        settled = {name: F.when(F.col("ngram").isNull(), F.col(name)) for name in place}
+        marked = sums.withColumns({"_rare": rare, **settled})
+        folded = marked.groupBy(*keys).agg(text.alias("_text"), F.collect_list("_rare").alias("_rare"))
+        # Item 0 has no n-gram and carries the text; the zip pads the other items with null.
+        items = F.arrays_zip(F.concat(F.array(F.lit(None)), "_rare").alias("_rare"), F.array("_text").alias("_text"))
+        probe = folded.select(*keys, F.inline(items)).select(*keys, "_rare.*", "_text")
+
+        def add_up(found: DataFrame, owner: Sequence[str]) -> DataFrame:
+            coarse, fine = (F.col("n_ngrams") * part for part in exact_parts(F.col("_found.weight")))
+            parts = found.select(*owner, *place, coarse.alias("weight"), fine.alias("_fine_weight"))
+            late = F.struct(*named(_exact_sums(per_token))).alias("_late")
+            return sum_by(parts, *owner, *place).groupBy(*owner).agg(late)
+
+        texts = self.table.fetch_for_owners(probe, keys, add_up, n_tasks)
+        return texts.select(*keys, "_text._row", F.struct(*named(_closed_scores(per_token, tested))).alias("_scores"))
+
     def _piece_parts(
         self, pieces: DataFrame, keys: Sequence[str], has_tokens: bool = False, test: PieceTest | None = None
     ) -> DataFrame:
         """Replace each piece with one or more rows of exact parts that add up to its amounts."""
+        cleaned, carried, amounts = self._cleaned_pieces(pieces, has_tokens, test)
+        return self._ngram_parts(cleaned, keys, carried, amounts)
+
+    def _cleaned_pieces(
+        self, pieces: DataFrame, has_tokens: bool, test: PieceTest | None
+    ) -> tuple[DataFrame, list[str], dict[str, Column]]:
+        """The pieces, ``cleaned`` unless a shortcut applies; the columns to carry; and what each n-gram's row adds."""
         carried = [name for name in pieces.columns if name not in PIECE] + (["_n_passed"] if test else [])
         looked_up, ready = self._with_shortcuts_applied(pieces, test)
         cleaned = F.when(F.col("piece").isNotNull(), cleaned_piece(self.features.cleaning, has_tokens))
         amounts = {name: F.coalesce(ready[name], amount) for name, amount in self._amounts().items()}
-        return self._ngram_parts(looked_up.withColumn("cleaned", cleaned).drop(*PIECE), keys, carried, amounts)
+        return looked_up.withColumn("cleaned", cleaned).drop(*PIECE), carried, amounts
 
     def _with_shortcuts_applied(self, pieces: DataFrame, test: PieceTest | None) -> tuple[DataFrame, dict[str, Column]]:
         """The pieces, with ``piece`` null where a shortcut applies; and the amounts that it gives there."""
@@ -154,12 +188,10 @@ class Weights:
         If the table is too large to broadcast, its commonest n-grams still are, and their parts are summed in place.
         Only those sums and the rare n-grams are shuffled: to the table's answers, and back to their ``keys``.
         """
-        ngrams, parts = explode_features(cleaned, self.features), self._parts(amounts)
+        parts = self._parts(amounts)
         if self.table.fits_broadcast:
-            return self.table.attach(ngrams).select(*carried, *named(parts))
-        common = F.broadcast(self.table.commonest().drop(SUPPORT).withColumn("_is_common", F.lit(True)))
-        rare = F.when(F.col("_is_common").isNull(), F.col("ngram")).alias("ngram")
-        summed = sum_by(ngrams.join(common, "ngram", "left").select(*carried, rare, *named(parts)), *carried, "ngram")
+            return self.table.attach(explode_features(cleaned, self.features)).select(*carried, *named(parts))
+        summed = self._common_sums(cleaned, carried, amounts)
 
         found = {name: F.col("_found")[name] for name in self.table.values}
         once = self._parts({**found, "n_known": found[self.table.values[0]].isNotNull().cast("long")})
@@ -167,6 +199,15 @@ class Weights:
         late = {name: F.when(is_settled, F.col(name)).otherwise(n * part) for name, part in once.items()}
         return self.table.fetch(summed, keys).withColumns(late).select(*carried, *parts).repartition(*keys)
 
+    def _common_sums(self, cleaned: DataFrame, carried: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+        """Per ``carried``: a row with a null ``ngram`` that sums the broadcast n-grams, and one for each other one."""
+        # The space adds an empty word, so that the first row is there even if all n-grams are rare.
+        ngrams = explode_features(cleaned.withColumn("cleaned", F.concat("cleaned", F.lit(" "))), self.features)
+        common = F.broadcast(self.table.commonest().drop(SUPPORT).withColumn("_is_common", F.lit(True)))
+        rare = F.when(F.col("_is_common").isNull(), F.col("ngram")).alias("ngram")
+        parts = ngrams.join(common, "ngram", "left").select(*carried, rare, *named(self._parts(amounts)))
+        return sum_by(parts, *carried, "ngram")
+
     def _add_up(self, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
         weights = {name: _joined(F.col(name), F.col(f"_fine_{name}")) for name in self.table.values}
         return sum_by(parts, *keys).select(*keys, *named(weights), "n_ngrams", "n_known")
@@ -214,6 +255,60 @@ def _scores_of_text(per_token: bool, tested: bool) -> Mapping[str, Column]:
     return scores
 
 
+def _carried_row() -> Column:
+    # Spark's first() would copy the row again for every token.
+    return F.collect_list("_row")[0].alias("_row")
+
+
+@built_once
+def _exact_sums(per_token: bool) -> Mapping[str, Column]:
+    """The aggregates of ``_scores_of_text``, with the ``coarse`` and ``fine`` parts of the text and its ``tokens``."""
+    parts = {"coarse": F.col("weight"), "fine": F.col("_fine_weight")}
+    counts = F.col("_counts") if per_token else F.lit(True)
+    sums = {name: total(F.when(counts, part)) for name, part in parts.items()}
+    if per_token:
+        of_token = F.when(F.col("_token_no") > 0, F.struct("_token_no", *named(parts)))
+        sums["tokens"] = F.sort_array(F.collect_list(of_token))
+    return sums
+
+
+@built_once
+def _open_scores(per_token: bool, tested: bool) -> Mapping[str, Column]:
+    """``_exact_sums`` made small to shuffle: a token has its score, and what rounding lost, which is mostly 0."""
+    sums = dict(_exact_sums(per_token))
+    if tested:
+        sums["may_match"] = F.sum("_n_passed") > 0
+    if per_token:
+        parts = sums.pop("tokens")
+        sums["scores"] = F.transform(parts, lambda token: _joined(token.coarse, token.fine))
+        sums["lost"] = F.transform(parts, lambda token: _joined(token.coarse - (token.coarse + token.fine), token.fine))
+    return sums
+
+
+@built_once
+def _closed_scores(per_token: bool, tested: bool) -> Mapping[str, Column]:
+    """``_scores_of_text`` to the bit, from the ``_open_scores`` in ``_text`` and the ``_exact_sums`` in ``_late``."""
+    text, late = F.col("_text"), F.col("_late")
+    coarse, fine = (text[part] + F.coalesce(late[part], F.lit(0.0)) for part in ("coarse", "fine"))
+    scores = {"text_score": _joined(coarse, fine)}
+    if tested:
+        scores["may_match"] = text.may_match
+
+    def after_gap(token: Column, at: Column) -> Column:
+        gap = token["_token_no"] - F.coalesce(F.get(late.tokens, at - 1)["_token_no"], F.lit(0)) - 1
+        return F.concat(F.array_repeat(F.when(F.lit(False), token), gap), F.array(token))
+
+    def completed(token: Column, more: Column) -> Column:
+        coarse, fine = exact_parts(token.score)
+        return F.coalesce((coarse + more.coarse) + (fine + token.lost + more.fine), token.score)
+
+    if per_token:
+        so_far = F.arrays_zip(text.scores.alias("score"), text.lost.alias("lost"))
+        merged = F.zip_with(so_far, F.flatten(F.transform(late.tokens, after_gap)), completed)
+        scores["token_scores"] = F.when(late.isNull(), text.scores).otherwise(merged)
+    return scores
+
+
 def _joined(coarse: Column, fine: Column) -> Column:
     return F.coalesce(coarse + fine, F.lit(0.0))
 
