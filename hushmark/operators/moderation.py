@@ -34,7 +34,7 @@ class Moderator:
         """Add ``display``, ``n_hits``, ``margin``, ``p_toxic``, ``blocked`` and ``flagged``. No row is dropped.
 
         ``keys`` must be non-null and identify a row. Rows that are already partitioned by them, as after
-        ``drop_copies``, are not shuffled again.
+        ``drop_copies``, are shuffled again only to divide a large input into more tasks.
         """
         return self._judge(rows, keys).drop(*PER_TOKEN_COLUMNS)
 

@@ -16,6 +16,7 @@ from hushmark.functions.tokens import or_empty, tokens
 from hushmark.operators.frames import join_back, named, sum_by
 from hushmark.operators.lookup import HASH_ENTRY_BYTES, SUPPORT, LookupTable
 from hushmark.operators.pieces import PIECE, cleaned_piece, explode_features, explode_pieces
+from hushmark.operators.task_sizes import stored_bytes, tasks_for_text
 from hushmark.runtime import broadcast_budget, fan_out, materialize, parallelism
 
 # Bounds on the table of ready-made token scores. As much of it is broadcast as the session's budget allows.
@@ -88,7 +89,11 @@ class Weights:
 
         Given a ``test``, ``may_match`` is false if no piece of the text passes it. Common pieces are tested once for
         all texts, which can spare most texts a costly second look.
+
+        Rows from large files are first dealt into tasks of a fixed amount of text, whose tokens fit in memory.
         """
+        n_tasks = tasks_for_text(rows.sparkSession, stored_bytes(rows))
+        rows = rows.repartition(n_tasks, *keys) if n_tasks else rows
         others = F.struct(*(name for name in rows.columns if name not in keys)).alias("_row")
         pieces = rows.select(*keys, others, *_cut_text(self.features.cleaning, per_token))
         for step in _steps_to_pieces(per_token):
@@ -100,7 +105,8 @@ class Weights:
             scored = sums.groupBy(*keys).agg(_carried_row(), F.struct(*named(scores)).alias("_scores"))
         else:
             sums = self._common_sums(*self._cleaned_pieces(pieces, per_token, test))
-            scored = self._completed_texts(sums, keys, per_token, test is not None, parallelism(rows.sparkSession))
+            n_tasks = n_tasks or parallelism(rows.sparkSession)
+            scored = self._completed_texts(sums, keys, per_token, test is not None, n_tasks)
         scored = scored.select(*keys, "_row.*", "_scores")
         return scored.withColumns({name: F.col("_scores")[name] for name in scores}).drop("_scores")
 

@@ -1,6 +1,11 @@
 """How much scoring and fitting shuffle, and how much one task is given. All texts are made up for the tests."""
 
+from collections import Counter
+
+import pytest
+
 from hushmark import Features
+from hushmark.operators import task_sizes
 from hushmark.operators.frames import drop_copies, small_table
 from hushmark.operators.lookup import LookupTable
 from hushmark.operators.weights import Weights
@@ -27,3 +32,13 @@ def test_a_large_model_shuffles_texts_and_rare_ngrams_but_no_row_per_token(spark
     scored = weights.with_sums(messages, ["message_id"], per_token=True)
     assert not weights.table.fits_broadcast and sorted(scored.collect()) == expected
     assert shuffled_rows(scored._jdf.queryExecution().executedPlan()) < 30 * len(texts)
+
+
+@pytest.mark.parametrize("n_texts", [4000, 16_000])
+def test_more_text_is_scored_by_more_tasks_and_not_by_larger_ones(spark, tmp_path, monkeypatch, n_texts):
+    monkeypatch.setattr(task_sizes, "TASK_TEXT_BYTES", 2**14)
+    path, texts = f"{tmp_path}/100% of it", spark.range(n_texts).selectExpr("id", "'ok ' || md5(string(id)) AS text")
+    texts.write.parquet(path)
+    scored = word_weights(spark).with_sums(drop_copies(spark.read.parquet(path), "id"), ["id"], per_token=True)
+    scores, tasks = zip(*scored.selectExpr("token_scores", "spark_partition_id()").collect())
+    assert list(scores) == [pytest.approx([7000 + 1 / 3, 0])] * n_texts and max(Counter(tasks).values()) < 600
