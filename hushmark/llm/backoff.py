@@ -128,7 +128,11 @@ def _score(docs: DataFrame, counts: DataFrame | None, settings: StupidBackoff, i
     found = []
     for low, high in settings.hash_ranges:
         given = None if counts is None else counts.where(F.col("ngram").between(low, high))
-        joined = _join_counts(_exploded_ngrams(blocks, settings.order, low, high), given, n_tasks, n_salts)
+        if counts is None and n_salts == 1:
+            ngrams = _dealt_ngrams(blocks, settings.order, low, high, n_tasks)
+        else:
+            ngrams = _exploded_ngrams(blocks, settings.order, low, high)
+        joined = _join_counts(ngrams, given, n_tasks, n_salts)
         with changed_settings(docs.sparkSession, _WHILE_COUNTING):
             found.append(scratch.write(bundle(joined)).withColumn("hash_range", F.lit(len(found))))
     matches = _longest_matches(blocks, reduce(DataFrame.union, found), settings, n_tasks, leave_out=counts is None)
@@ -147,15 +151,45 @@ def _exploded_ngrams(blocks: DataFrame, order: int, low: int, high: int) -> Data
     return blocks.select(*BLOCK_COLUMNS).mapInArrow(explode, "ngram BIGINT, slot INT, block BIGINT, count INT")
 
 
+def _dealt_ngrams(blocks: DataFrame, order: int, low: int, high: int, n_tasks: int) -> DataFrame:
+    """The rows of ``_exploded_ngrams``, already partitioned by the ``task`` that owns their stretch of the hashes.
+
+    A shuffle costs far more per row than per byte, so a block sends each task arrays, which are exploded on arrival.
+    """
+    lowest = np.array([low + (high - low + 1) * task // n_tasks for task in range(n_tasks)], np.int64)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (WordBlock.read(batch, row) for batch in read_ahead(batches) for row in range(len(batch))):
+            hashes, counts = _distinct_ngrams(block, order, low, high)
+            starts = np.searchsorted(hashes, lowest)
+            tasks = np.flatnonzero(np.diff(starts, append=len(hashes))).astype(np.int32)
+            borders = np.append(starts[tasks], len(hashes)).astype(np.int32)
+            yield pa.record_batch({
+                "task": tasks,
+                "block": np.full(len(tasks), block.first_row),
+                "first_slot": borders[:-1],
+                "ngrams": pa.ListArray.from_arrays(borders, hashes),
+                "counts": pa.ListArray.from_arrays(borders, counts.astype(np.int32)),
+            })
+
+    schema = "task INT, block BIGINT, first_slot INT, ngrams ARRAY<BIGINT>, counts ARRAY<INT>"
+    arrays = blocks.select(*BLOCK_COLUMNS).mapInArrow(deal, schema).where("task IS NOT NULL")
+    rows = arrays.repartitionById(n_tasks, "task").select("*", F.posexplode("ngrams").alias("pos", "ngram"))
+    return rows.selectExpr("task", "ngram", "first_slot + pos AS slot", "block", "counts[pos] AS count")
+
+
 def _join_counts(ngrams: DataFrame, counts: DataFrame | None, n_tasks: int, n_salts: int) -> DataFrame:
     """``block``, ``slot`` and ``total`` of each exploded n-gram that occurs in ``counts``, or else in other blocks."""
-    keys = ["ngram", "salt"] if n_salts > 1 else ["ngram"]
-    salted = ngrams.withColumn("salt", F.pmod(F.xxhash64("block"), F.lit(n_salts))) if n_salts > 1 else ngrams
-    # All uses read one shuffle as long as they need the same columns and no join finds a null key to filter out.
-    dealt = salted.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).repartition(n_tasks, *keys)
+    if "task" in ngrams.columns:
+        keys, dealt = ["task", "ngram"], ngrams
+    else:
+        keys = ["ngram", "salt"] if n_salts > 1 else ["ngram"]
+        salted = ngrams.withColumn("salt", F.pmod(F.xxhash64("block"), F.lit(n_salts))) if n_salts > 1 else ngrams
+        # All uses read one shuffle as long as they need the same columns and no join finds a null key to filter out.
+        dealt = salted.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).repartition(n_tasks, *keys)
     tallies = F.sum("count").alias("total"), F.expr("count(block, slot)").alias("n_blocks")
     if counts is None and n_salts == 1:
-        table = dealt.groupBy("ngram").agg(*tallies).where(F.col("n_blocks") > 1)
+        table = dealt.groupBy(*keys).agg(*tallies).where(F.col("n_blocks") > 1)
     else:
         # One use needs only the keys here, and Catalyst cannot prune columns behind a generator.
         dealt = dealt.select(*keys, F.stack(F.lit(1), "slot", "block", "count").alias("slot", "block", "count"))

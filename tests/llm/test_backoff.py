@@ -14,6 +14,7 @@ from hushmark.operators.frames import small_table
 from hushmark.runtime import own_session
 from tests.llm.support import assert_matches_sql, documents, odd_texts, prose, rows_of, with_clashes
 from tests.support import assert_same_rows
+from tests.test_streaming import shuffled_rows
 
 SALTED = StupidBackoff(block_bytes=3000, n_ranges=3, salt_blocks=8)
 
@@ -127,3 +128,16 @@ def test_bundles_give_back_every_slot_and_total_in_any_order(spark):
     bundles = bundle(small_table(spark, rows, "block BIGINT, slot INT, total BIGINT").coalesce(1)).toArrow()
     owners, slots, totals = unbundle(bundles["bundle"])
     assert len(bundles) == 4 and list(zip(bundles["block"].to_numpy()[owners], slots, totals)) == rows
+
+
+def test_ngrams_cross_their_one_shuffle_as_a_row_per_block_and_task(spark, capsys):
+    session = own_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    texts = documents(session, [*(prose(300, seed % 25, 1) for seed in range(40)), None])
+    blocks, (low, high) = word_blocks(texts, "doc_id", "text", 2**20).localCheckpoint(), SALTED.hash_ranges[1]
+    found = backoff._join_counts(backoff._dealt_ngrams(blocks, 3, low, high, 5), None, 5, 1)
+    expected = backoff._join_counts(backoff._exploded_ngrams(blocks, 3, low, high), None, 5, 1).collect()
+    assert expected and sorted(found.collect()) == sorted(expected)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("- Exchange", "ReusedExchange", "ShuffledHashJoin")] == [1, 1, 1], plan
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) <= 5 * blocks.count()
