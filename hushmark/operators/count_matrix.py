@@ -1,63 +1,92 @@
 """The n-gram counts of labelled texts, laid out once for fits that pass over them many times.
 
-The matrix is cut into blocks of texts, and each block numbers its own n-grams. In a pass a block receives only the
-weights of those, and sends back one slope for each. The counts never move, and no process sees a whole vocabulary.
-An n-gram travels once per block however common it is, so none is hot.
+The matrix is cut into blocks of texts, and the vocabulary into shards by hash. Which of its n-grams a shard shares with
+each block is worked out once. In a pass a block then receives one array of weights from each shard, and sends back one
+of slopes. Neither the counts nor the n-grams move again, and no process sees a whole vocabulary. An n-gram's weight
+travels once per block however common it is, so none is hot.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hushmark.functions.features import Features, Scaling
-from hushmark.operators.frames import named
-from hushmark.operators.lookup import SUPPORT
 from hushmark.operators.naive_bayes import class_sizes
 from hushmark.runtime import PARTITIONS_SETTING, changed_settings, materialize, parallelism
 
-# No n-gram is empty, so the intercept can be a row of a weight table under this name.
+# No n-gram is empty, so the intercept can go by this name. It comes first in every block, and in shard 0.
 INTERCEPT = ""
 
 # Given margins times the signs of their labels: each one's loss, and the derivative of that loss.
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-# A block's labels, and the row, column and count of each of its cells, are 32-bit integers.
-_NUMBERS = ("labels", "rows", "columns", "counts")
+# The hash of each n-gram of a block, the label and number of cells of each text, and the column and count of each cell.
+_NUMBERS = ("hashes", "labels", "sizes", "columns", "counts")
 _BLOCKS = f"ngrams ARRAY<STRING>, {', '.join(f'{name} BINARY' for name in _NUMBERS)}"
+_WORD_BLOCKS = "words ARRAY<STRING>, labels BINARY, rows BINARY, uses BINARY"
+_ROUTES = "ARRAY<STRUCT<block BIGINT, places BINARY>>"
+# The columns of all blocks together that one shard serves.
+_SHARD_COLUMNS = 2**18
+_CELLS_AT_ONCE = 2**17
+
+
+class _Cells(NamedTuple):
+    labels: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    n_columns: int
+
+
+def per_row(function: Callable, returns: str, *columns: str) -> Column:
+    """``function`` of each block or shard. Unlike ``mapInArrow``, it lets Spark remember how they are partitioned."""
+    return F.udf(function, returns, useArrow=True)(*columns)
+
+
+def read_lines(stored: bytes, n_lines: int) -> np.ndarray:
+    """A stored array of doubles that has a line per quantity and a column per n-gram."""
+    return np.frombuffer(stored).reshape(n_lines, -1)
 
 
 class CountMatrix:
-    """The counts of rows with ``text`` and a binary ``label``, in blocks of about ``block_size`` occurrences."""
+    """The counts of rows with ``text`` and a binary ``label``, in blocks of about ``block_size`` occurrences.
+
+    Numbers per n-gram are handed in and out as one row per ``shard``, in the form of ``read_lines``.
+    """
 
     def __init__(self, train: DataFrame, features: Features = Features(), block_size: int = 2**22) -> None:
         self.spark, (self.n_clean, self.n_toxic) = train.sparkSession, class_sizes(train)
-        self._n_partitions = parallelism(self.spark)
-
-        def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting, size = [], 0
-            for rows in (batch[first : first + 256] for batch in batches for first in range(0, len(batch), 256)):
-                waiting.append(rows)
-                size += len(rows) + len(rows["ngrams"].flatten())
-                if size >= block_size:
-                    yield _block(pa.concat_batches(waiting))
-                    waiting, size = [], 0
-            if waiting:
-                yield _block(pa.concat_batches(waiting))
-
-        cleaned = train.select("label", features.cleaning.clean("text").alias("cleaned"))
-        blocks = cleaned.select("label", features.extract("cleaned").alias("ngrams")).mapInArrow(gather, _BLOCKS)
         # The first checkpoint pins the numbers of the blocks, and the second their places.
-        numbered = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-        columns = numbered.select("block", F.posexplode("ngrams").alias("pos", "ngram"))
+        blocks = materialize(_blocks(train, features, block_size).withColumn("block", F.monotonically_increasing_id()))
+        n_blocks, n_columns = blocks.agg(F.count("*"), F.sum(F.size("ngrams"))).first()
+        at_least = min(n_blocks, self.spark.sparkContext.defaultParallelism)
+        self._n_shards = n_shards = max(math.ceil(n_columns / _SHARD_COLUMNS), at_least)
+        self._n_partitions = min(parallelism(self.spark), max(n_blocks, n_shards))
+
+        def deal(hashes: bytes, ngrams: list[str]) -> list[tuple]:
+            return [(shard, ngrams[part]) for shard, part in _parts_by_shard(hashes, n_shards)]
+
+        dealt = per_row(deal, "ARRAY<STRUCT<shard INT, part ARRAY<STRING>>>", "hashes", "ngrams")
+        numbered = per_row(_number_ngrams, f"STRUCT<ngrams ARRAY<STRING>, routes {_ROUTES}>", "parts").alias("numbered")
         with self.fixed_partitions():
-            self._blocks = materialize(numbered.repartition("block").sortWithinPartitions("block"))
-            self._columns = materialize(columns.repartition("ngram").sortWithinPartitions("ngram"))
+            self._blocks = materialize(blocks.drop("ngrams").repartition("block").sortWithinPartitions("block"))
+            shards = _sent(blocks, "block", dealt, "shard").select("shard", numbered).select("shard", "numbered.*")
+            self._shards = materialize(shards.sortWithinPartitions("shard"))
+
+    @property
+    def vocabulary(self) -> DataFrame:
+        """The ``ngrams`` of each ``shard``, in the order of its numbers."""
+        return self._shards.select("shard", "ngrams")
 
     def fixed_partitions(self) -> AbstractContextManager:
         """Passes belong in this ``with`` block. Under adaptive execution a checkpoint forgets how it is partitioned."""
@@ -65,54 +94,150 @@ class CountMatrix:
         return changed_settings(self.spark, settings)
 
     def moments(self, scaling: Scaling = Scaling()) -> DataFrame:
-        """Each ``ngram``, and the ``INTERCEPT``, with its ``support`` in texts and its ``mean`` and ``mean_square``."""
+        """Three lines of ``sums``: the texts that hold each n-gram or the ``INTERCEPT``, its mean and mean square."""
         n_texts = self.n_clean + self.n_toxic
 
-        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, (labels, rows, columns, counts) in _read_blocks(batches):
-                values = scaling.apply(counts, rows)
-                sums = (np.append(1.0 * len(labels), np.bincount(columns, values**power)[1:]) for power in range(3))
-                yield pa.record_batch([block["ngrams"].values, *sums], ["ngram", "n", "sum", "squares"])
+        def add_up(cells: _Cells) -> np.ndarray:
+            sums = np.array([np.bincount(cells.columns, cells.values**power, cells.n_columns) for power in range(3)])
+            sums[:, 0] = len(cells.labels)
+            return sums / [[1], [n_texts], [n_texts]]
 
-        sums = self._blocks.mapInArrow(add_up, "ngram STRING, n DOUBLE, sum DOUBLE, squares DOUBLE").groupBy("ngram")
-        means = {"mean": F.sum("sum") / n_texts, "mean_square": F.sum("squares") / n_texts}
-        return sums.agg(F.sum("n").cast("long").alias(SUPPORT), *named(means))
+        return self._summed(self._blocks, scaling, add_up)
 
     def slopes(self, weights: DataFrame, loss: Loss, scaling: Scaling = Scaling()) -> DataFrame:
-        """Given a ``weight`` for every row of ``moments``, the ``slope`` of the mean loss along each ``ngram``.
-
-        The column ``loss`` adds up to the mean loss.
-        """
+        """Given a line of ``weights``, two of ``sums``: the slopes of the mean loss, and shares that add up to it."""
         n_texts = self.n_clean + self.n_toxic
 
-        def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, (labels, rows, columns, counts) in _read_blocks(batches):
-                places, given = (field.to_numpy() for field in block["weights"].values.flatten())
-                own, values, signs = given[np.argsort(places)], scaling.apply(counts, rows), 2 * labels - 1
-                losses, pulls = loss(signs * (own[0] + np.bincount(rows, own[columns] * values, len(labels))))
-                pulls, shares = pulls * signs / n_texts, np.zeros(len(own))
-                slopes = np.bincount(columns, pulls[rows] * values, len(own)).astype(float)
-                slopes[0], shares[0] = pulls.sum(), losses.sum() / n_texts
-                yield pa.record_batch({"ngram": block["ngrams"].values, "slope": slopes, "loss": shares})
-
-        dealt = self._columns.join(weights.select("ngram", "weight").hint("merge"), "ngram").repartition("block")
-        vectors = dealt.groupBy("block").agg(F.collect_list(F.struct("pos", "weight")).alias("weights"))
-        served = self._blocks.join(vectors.hint("merge"), "block")
-        partial = served.mapInArrow(descend, "ngram STRING, slope DOUBLE, loss DOUBLE")
-        return partial.groupBy("ngram").agg(F.sum("slope").alias("slope"), F.sum("loss").alias("loss"))
-
-
-def _block(texts: pa.RecordBatch) -> pa.RecordBatch:
-    """One row of ``_BLOCKS``. Column 0 is the intercept, and has no cells."""
-    numbered = texts["ngrams"].flatten().dictionary_encode()
-    occurrences = (texts["ngrams"].value_parent_indices().to_numpy() << 32) + numbered.indices.to_numpy() + 1
-    cells, counts = np.unique(occurrences, return_counts=True)
-    rows, columns = np.divmod(cells, 2**32)
+        def descend(cells: _Cells, parts: list[Row]) -> np.ndarray:
+            labels, rows, columns, values, n_columns = cells
+            own, signs = np.frombuffer(b"".join(part for _, part in sorted(parts))), 2 * labels - 1
+            losses, pulls = loss(signs * (own[0] + np.bincount(rows, own[columns] * values, len(labels))))
+            pulls, sums = pulls * signs / n_texts, np.zeros((2, n_columns))
+            sums[0] = np.bincount(columns, pulls[rows] * values, n_columns)
+            sums[:, 0] = pulls.sum(), losses.sum() / n_texts
+            return sums
+
+        picked = per_row(_pick_weights, "ARRAY<STRUCT<block BIGINT, part BINARY>>", "routes", "weights")
+        dealt = _sent(self._shards.join(weights.hint("merge"), "shard"), "shard", picked, "block")
+        return self._summed(self._blocks.join(dealt.hint("merge"), "block"), scaling, descend, "parts")
+
+    def _summed(self, blocks: DataFrame, scaling: Scaling, lines_of: Callable, *columns: str) -> DataFrame:
+        """Per ``shard``, the ``sums`` over all blocks of the ``lines_of`` their cells and further ``columns``."""
+        n_shards = self._n_shards
+
+        def deal(numbers: Row, *given: list[Row]) -> list[tuple]:
+            lines = sum(lines_of(cells, *given) for cells in _read_cells(numbers, scaling))
+            return [(shard, lines[:, part].tobytes()) for shard, part in _parts_by_shard(numbers[0], n_shards)]
+
+        dealt = per_row(deal, "ARRAY<STRUCT<shard INT, part BINARY>>", "numbers", *columns)
+        received = _sent(blocks.withColumn("numbers", F.struct(*_NUMBERS)), "block", dealt, "shard")
+        sums = per_row(_add_up_parts, "BINARY", "routes", "parts").alias("sums")
+        return self._shards.join(received.hint("merge"), "shard").select("shard", sums)
+
+
+def _read_cells(numbers: Row, scaling: Scaling) -> Iterator[_Cells]:
+    """All cells of a block, in runs of whole texts that are short enough for the processor's cache."""
+    hashes, labels, sizes = map(_unpack, numbers[:3])
+    (columns, counts), offsets = map(_narrow, numbers[3:]), np.append(0, np.cumsum(sizes))
+    starts = np.flatnonzero(np.diff(offsets[:-1] // _CELLS_AT_ONCE, prepend=-1))
+    for first, beyond in zip(starts, [*starts[1:], len(sizes)]):
+        rows, run = np.repeat(np.arange(beyond - first), sizes[first:beyond]), slice(offsets[first], offsets[beyond])
+        values = scaling.apply(counts[run], rows)
+        yield _Cells(labels[first:beyond], rows, columns[run].astype(np.int64), values, len(hashes))
+
+
+def _sent(rows: DataFrame, sender: str, dealt: Column, receiver: str) -> DataFrame:
+    """Each ``receiver`` with the ``parts`` that were ``dealt`` to it, as pairs of ``sender`` and ``part``."""
+    parts = rows.select(sender, F.inline(dealt)).repartition(receiver)
+    return parts.groupBy(receiver).agg(F.collect_list(F.struct(sender, "part")).alias("parts"))
+
+
+def _parts_by_shard(hashes: bytes, n_shards: int) -> Iterable[tuple[int, slice]]:
+    """A block's columns are in order of their hashes, so those of one shard are neighbours."""
+    shards = _unpack(hashes) * n_shards >> 32
+    starts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
+    return zip(shards[starts].tolist(), map(slice, starts, [*starts[1:], None]))
+
+
+def _number_ngrams(parts: list[Row]) -> tuple[list[str], list[tuple]]:
+    """A shard's distinct n-grams, and for each block the places of its own among them."""
+    places: dict[str, int] = {}
+    routes = [(block, _pack([places.setdefault(ngram, len(places)) for ngram in own])) for block, own in sorted(parts)]
+    return list(places), routes
+
+
+def _pick_weights(routes: list[Row], weights: bytes) -> list[tuple]:
+    return [(block, np.frombuffer(weights)[_unpack(places)].tobytes()) for block, places in routes]
+
+
+def _add_up_parts(routes: list[Row], parts: list[Row]) -> bytes:
+    of_blocks = [_unpack(places) for _, places in routes]
+    lines = np.hstack([np.frombuffer(part).reshape(-1, len(own)) for own, (_, part) in zip(of_blocks, sorted(parts))])
+    places = np.concatenate(of_blocks)
+    return np.array([np.bincount(places, line) for line in lines]).tobytes()
+
+
+def _blocks(train: DataFrame, features: Features, block_size: int) -> DataFrame:
+    """Rows of ``_BLOCKS``. A word is cut into n-grams once per block, however often the block uses it."""
+    per_character = features.ngram_max - features.ngram_min + 1
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for rows in (batch[first : first + 256] for batch in batches for first in range(0, len(batch), 256)):
+            waiting.append(rows)
+            n_characters = pc.subtract(pc.utf8_length(rows["cleaned"]), pc.count_substring(rows["cleaned"], " "))
+            size += len(rows) + per_character * pc.sum(n_characters).as_py()
+            if size >= block_size:
+                yield _word_block(pa.concat_batches(waiting))
+                waiting, size = [], 0
+        if waiting:
+            yield _word_block(pa.concat_batches(waiting))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_count_block(block) for batch in batches for block in batch.to_struct_array())
+
+    by_word = train.select("label", features.cleaning.clean("text").alias("cleaned")).mapInArrow(gather, _WORD_BLOCKS)
+    cut = by_word.withColumn("words", F.transform("words", lambda word: features.extract(word)))
+    return cut.mapInArrow(count, _BLOCKS)
+
+
+def _word_block(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """One row of ``_WORD_BLOCKS``: the distinct words, and for each use of one its text and its number."""
+    words = pc.split_pattern(texts["cleaned"], " ")
+    numbered = words.flatten().dictionary_encode()
+    distinct = pa.ListArray.from_arrays([0, len(numbered.dictionary)], numbered.dictionary)
+    numbers = ([_pack(values)] for values in (texts["label"], words.value_parent_indices(), numbered.indices))
+    return pa.record_batch([distinct, *numbers], ["words", "labels", "rows", "uses"])
+
+
+def _count_block(block: pa.StructScalar) -> pa.RecordBatch:
+    """One row of ``_BLOCKS`` from a word block that has each word's n-grams. The intercept's column has no cells."""
+    labels, rows, uses = (_unpack(block[name].as_py()) for name in ("labels", "rows", "uses"))
+    of_words = block["words"].values
+    numbered, offsets = of_words.flatten().dictionary_encode(), of_words.offsets.to_numpy()
     ngrams = [INTERCEPT, *numbered.dictionary.to_pylist()]
-    numbers = ([values.astype(np.int32).tobytes()] for values in (texts["label"].to_numpy(), rows, columns, counts))
-    return pa.record_batch([[ngrams], *numbers], ["ngrams", *_NUMBERS])
+    hashes = np.array([zlib.crc32(ngram.encode()) for ngram in ngrams])
+    order = np.argsort(hashes, kind="stable")
+
+    columns = np.argsort(order)[numbered.indices.to_numpy() + 1]
+    used = pa.ListArray.from_arrays(offsets - offsets[0], columns).take(uses)
+    occurrences = np.repeat(rows << 32, used.value_lengths().to_numpy()) + used.flatten().to_numpy()
+    cells, counts = np.unique(occurrences, return_counts=True)
+    numbers = hashes[order], labels, np.bincount(cells >> 32, minlength=len(labels)), cells & (2**32 - 1), counts
+    in_order = [ngrams[at] for at in order]
+    return pa.record_batch([[in_order], *([_pack(values)] for values in numbers)], ["ngrams", *_NUMBERS])
+
+
+def _pack(numbers: Iterable[int]) -> bytes:
+    """Integers from 0 up in the fewest bytes that fit them all, followed by that number of bytes."""
+    values = np.asarray(numbers, np.int64)
+    narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
+    return narrow.tobytes() + bytes([narrow.itemsize])
+
+
+def _narrow(packed: bytes) -> np.ndarray:
+    return np.frombuffer(memoryview(packed)[:-1], f"u{packed[-1]}")
 
 
-def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, list[np.ndarray]]]:
-    for block in (block for batch in batches for block in batch.to_struct_array()):
-        yield block, [np.frombuffer(block[name].as_buffer(), np.int32) for name in _NUMBERS]
+def _unpack(packed: bytes) -> np.ndarray:
+    return _narrow(packed).astype(np.int64)

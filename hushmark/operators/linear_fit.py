@@ -1,7 +1,7 @@
 """Penalised linear classifiers whose weights are a table throughout: vector-free L-BFGS (Chen et al., NIPS 2014).
 
-Each row of the table keeps its n-gram's share of the latest gradients and steps. The next step is a combination of
-those, and finding it takes only their dot products, which are all that is collected.
+Each row of the table keeps one shard of the n-grams' weights, latest gradients and steps. The next step is a
+combination of those, and finding it takes only their dot products, which are all that is collected.
 
 Steps are taken as if the counts were centred and each weight were scaled by its curvature. That leaves the minimum
 where it is, and reaches it in about a quarter of the passes.
@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from hushmark.errors import DataError
 from hushmark.functions.features import Scaling
-from hushmark.operators.count_matrix import INTERCEPT, CountMatrix, Loss
-from hushmark.operators.frames import named
+from hushmark.operators.count_matrix import INTERCEPT, CountMatrix, Loss, per_row, read_lines
 from hushmark.operators.lookup import SUPPORT
 from hushmark.runtime import materialize
 
@@ -41,7 +40,7 @@ def squared_hinge(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class _Point:
-    """``table`` has each n-gram's ``weight`` and its entries of the ``vectors``, whose dot ``products`` are known.
+    """A shard's ``state`` in ``table`` has lines for support, scale, weight and the vectors with these ``products``.
 
     ``steepness`` is the squared length of the gradient along the weights, with the intercept following them.
     """
@@ -64,20 +63,24 @@ def fit_linear(
         raise ValueError(f"The penalty and the tolerance must be positive, got {penalty} and {tolerance}.")
 
     def moved(point: _Point, combination: np.ndarray) -> _Point:
-        shares = F.zip_with("vectors", F.lit(combination), lambda entry, factor: entry * factor)
-        step = F.aggregate(shares, F.lit(0.0), lambda so_far, share: so_far + share)
-        table = point.table.withColumn("step", step).withColumn("weight", F.expr("weight + scale * step"))
-        return _evaluated(table, matrix.slopes(table, loss, scaling), penalty, point.products)
+        weights = per_row(lambda state: _stepped(state, combination)[2].tobytes(), "BINARY", "state")
+        slopes = matrix.slopes(point.table.select("shard", weights.alias("weights")), loss, scaling)
+        return _evaluated(point, combination, slopes, penalty)
 
-    is_intercept, intercept = F.col("ngram") == INTERCEPT, math.log(matrix.n_toxic / matrix.n_clean)
+    intercept = math.log(matrix.n_toxic / matrix.n_clean)
     below, above = (loss(np.array([-intercept, intercept]) + shift)[1] for shift in (-0.5, 0.5))
     stiffness = max(np.average(above - below, weights=[matrix.n_clean, matrix.n_toxic]) / (2 * penalty), 1.0)
-    scale = (F.when(is_intercept, 0).otherwise(1) + float(stiffness) * F.col("mean_square")) ** -0.5
-    centring = F.when(is_intercept, 0.0).otherwise(-F.col("mean") * scale * math.sqrt(stiffness))
-    start = {"scale": scale, "weight": F.when(is_intercept, intercept).otherwise(0.0)}
-    start["vectors"] = F.array(centring, is_intercept.cast("double"))
+
+    def first_state(shard: int, moments: bytes) -> bytes:
+        support, mean, mean_square = read_lines(moments, 3)
+        is_intercept = _marks_intercept(shard, len(support))
+        scale = (~is_intercept + stiffness * mean_square) ** -0.5
+        centring = np.where(is_intercept, 0.0, -mean * scale * math.sqrt(stiffness))
+        return np.array([support, scale, np.where(is_intercept, intercept, 0.0), centring, is_intercept]).tobytes()
+
     with matrix.fixed_partitions():
-        here = moved(_Point(materialize(matrix.moments(scaling).select("ngram", SUPPORT, *named(start)))), np.zeros(2))
+        start = matrix.moments(scaling).select("shard", per_row(first_state, "BINARY", "shard", "sums").alias("state"))
+        here = moved(_Point(materialize(start)), np.zeros(2))
         while here.steepness / (4 * penalty) > tolerance * here.objective:
             combination = _direction(here)
             while not (there := moved(here, combination)).objective < here.objective:
@@ -87,28 +90,58 @@ def fit_linear(
                     raise DataError(f"The linear fit makes no more progress at an objective of {here.objective}.")
                 combination *= max(0.01, promised / (promised + there.objective - here.objective) / 2)
             here = there
-    weights = here.table.select("ngram", SUPPORT, "weight")
-    return weights.where(~is_intercept), weights.where(is_intercept).collect()[0].weight
+    is_intercept, n_lines = F.col("ngram") == INTERCEPT, 3 + len(here.products)
+    shards = matrix.vocabulary.join(here.table.hint("merge"), "shard")
+    bias = _weight_rows(shards.where("shard = 0"), n_lines).where(is_intercept).collect()[0].weight
+    return _weight_rows(shards, n_lines).where(~is_intercept), bias
+
+
+def _weight_rows(shards: DataFrame, n_lines: int) -> DataFrame:
+    def listed(state: bytes) -> tuple[list[int], list[float]]:
+        support, _, weight, *_ = read_lines(state, n_lines)
+        return support.astype(np.int64).tolist(), weight.tolist()
+
+    lists = per_row(listed, f"STRUCT<{SUPPORT} ARRAY<BIGINT>, weight ARRAY<DOUBLE>>", "state").alias("lists")
+    arrays = shards.select(F.col("ngrams").alias("ngram"), lists).select("ngram", "lists.*")
+    return arrays.select(F.inline(F.arrays_zip(*arrays.columns)))
+
+
+def _marks_intercept(shard: int, n_ngrams: int) -> np.ndarray:
+    return (np.arange(n_ngrams) == 0) & (shard == 0)
+
+
+def _stepped(state: bytes, combination: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A shard's support and scale, its weights after a step, that step, and the vectors that it is made of."""
+    lines = read_lines(state, 3 + len(combination))
+    (support, scale, weight), vectors = lines[:3], lines[3:]
+    step = combination @ vectors
+    return support, scale, weight + scale * step, step, vectors
+
 
+def _evaluated(point: _Point, combination: np.ndarray, slopes: DataFrame, penalty: float) -> _Point:
+    def advance(shard: int, state: bytes, sums: bytes) -> tuple[bytes, list[float]]:
+        (support, scale, weight, step, vectors), (slope, losses) = _stepped(state, combination), read_lines(sums, 2)
+        is_intercept = _marks_intercept(shard, len(weight))
+        penalised = np.where(is_intercept, 0.0, weight)
+        gradient = scale * (slope + 2 * penalty * penalised)
+        vectors = np.vstack([vectors[:2], gradient, step, vectors[2 : 2 * _REMEMBERED_STEPS + 1]])
+        unscaled = vectors[[_CENTRING, _GRADIENT]] * np.where(is_intercept, 1.0, scale**-2)
+        cost = losses.sum() + penalty * (penalised @ penalised)
+        figures = np.append(vectors @ np.vstack([vectors[:4], unscaled]).T, cost)
+        return np.vstack([support, scale, weight, vectors]).tobytes(), figures.tolist()
 
-def _evaluated(table: DataFrame, slopes: DataFrame, penalty: float, earlier_products: np.ndarray) -> _Point:
     # A join would do, but Spark's estimate of its size would be squared by every step.
-    both = table.drop("cost").unionByName(slopes, allowMissingColumns=True)
-    rows = both.groupBy("ngram").agg(*(F.first(name, True).alias(name) for name in both.columns[1:]))
-    penalised = F.when(F.col("ngram") == INTERCEPT, 0.0).otherwise(F.col("weight"))
-    newest = F.array(F.col("scale") * (F.col("slope") + 2 * penalty * penalised), "step")
-    vectors = F.concat(F.slice("vectors", 1, 2), newest, F.slice("vectors", 3, 2 * _REMEMBERED_STEPS - 1))
-    updates = {"vectors": vectors, "cost": F.col("loss") + penalty * penalised**2}
-    table = materialize(rows.select("ngram", SUPPORT, "scale", "weight", *named(updates)))
-
-    with_first = [F.col("col") * F.col("vectors")[at] for at in range(4)]
-    unscaled = (with_first[at] * F.expr("if(ngram = '', 1, pow(scale, -2))") for at in (_CENTRING, _GRADIENT))
-    by_vector = table.select("*", F.posexplode("vectors")).groupBy("pos")
-    found = np.array(sorted(by_vector.agg(*map(F.sum, (*with_first, *unscaled, "cost"))).collect()))[:, 1:]
-    products = np.pad(earlier_products, (2, 0))[: len(found), : len(found)]
+    both = point.table.select("shard", "state").unionByName(slopes, allowMissingColumns=True)
+    rows = both.groupBy("shard").agg(*(F.first(name, True).alias(name) for name in both.columns[1:]))
+    advanced = per_row(advance, "STRUCT<state BINARY, figures ARRAY<DOUBLE>>", *rows.columns).alias("advanced")
+    table = materialize(rows.select("shard", advanced).select("shard", "advanced.*"))
+
+    figures = np.array(sorted(table.select(F.posexplode("figures")).groupBy("pos").sum("col").collect()))[:, 1]
+    found = figures[:-1].reshape(-1, 6)
+    products = np.pad(point.products, (2, 0))[: len(found), : len(found)]
     products[:, :4], products[:4] = found[:, :4], found[:, :4].T
     centred = np.array([products[_INTERCEPT, _GRADIENT], 1])
-    return _Point(table, found[0, 6], centred @ found[[_CENTRING, _GRADIENT], 4:6] @ centred, products)
+    return _Point(table, figures[-1], centred @ found[[_CENTRING, _GRADIENT], 4:6] @ centred, products)
 
 
 def _direction(point: _Point) -> np.ndarray:

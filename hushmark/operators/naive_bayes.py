@@ -117,7 +117,10 @@ class NgramCounts:
 
     def with_shortcuts(self, table: LookupTable) -> Weights:
         """Any weights whose support is these counts, with the scores of the commonest training tokens worked out."""
-        weights = Weights(replace(table, support_counts=self._support_counts), self.features)
+        return self.add_shortcuts(Weights(replace(table, support_counts=self._support_counts), self.features))
+
+    def add_shortcuts(self, weights: Weights) -> Weights:
+        """The same for weights from another source, such as seed words."""
         uses = F.col("n_clean") + F.col("n_toxic")
         if self._pieces is None:
             return weights

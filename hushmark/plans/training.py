@@ -96,7 +96,8 @@ def train_custom(
     if seed_terms is None:
         seed_terms = term_table(comments.sparkSession, STARTER_SEEDS)
     views = TrainingSet(train, features)
-    models = dict(zip(classifiers, fit_estimators(classifiers, views, seed_weights(seed_terms, features))))
+    seeds = views.naive_bayes.counts.add_shortcuts(seed_weights(seed_terms, features))
+    models = dict(zip(classifiers, fit_estimators(classifiers, views, seeds)))
     on_dev = {name: _dev_summary(model, dev) for name, model in models.items()}
     qualities = {name: _quality(summary) for name, summary in on_dev.items()}
     selection = Selection(qualities, next(iter(models)), cut=0.0, equal_within=_EQUAL_WITHIN)

@@ -5,6 +5,7 @@ import json
 import math
 import sys
 import unicodedata
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -32,6 +33,7 @@ from hushmark.queries import models
 from hushmark.runtime import BROADCAST_SETTING, own_session
 from tests import brute_force
 from tests.support import assert_same_rows, cluster_like, in_order, labelled_table, texts_table
+from tests.test_streaming import shuffled_rows
 
 COMMENTS = [("zab zab", 1), ("zab lam", 1), ("vux", 1), ("lam", 0), ("lam lam vux", 0), ("sol", 0), (None, 0)]
 
@@ -114,6 +116,17 @@ def test_a_linear_fit_ends_where_the_gradient_vanishes_and_never_shuffles_the_ma
     assert not any("Broadcast" in node["class"] for node in plan)
 
 
+def test_a_pass_of_a_linear_fit_shuffles_no_row_per_ngram(spark, monkeypatch):
+    steps, materialize = [], linear_fit.materialize
+    comments = [(" ".join(f"{at % 2}w{at * word}" for word in range(40)), at % 2) for at in range(200)]
+    matrix = CountMatrix(labelled_table(spark, [*comments, (None, 0)]).repartition(3))
+    monkeypatch.setattr(linear_fit, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    table, _ = linear_fit.fit_linear(matrix, linear_fit.log_loss, 0.1, Scaling(unit_length=True), 0.05)
+    held = Counter(ngram for text, _ in comments for ngram in set(brute_force.ngrams(brute_force.words(text))))
+    assert dict(table.select("ngram", "support").collect()) == held and len(held) > 1000
+    assert shuffled_rows(steps[-1]._jdf.queryExecution().executedPlan()) < 30
+
+
 def test_messages_are_served_by_the_stored_python_cleaner(spark, folder):
     def words(text):
         kept = [c for c in unicodedata.normalize("NFKC", text or "") if unicodedata.category(c) != "Cf"]
