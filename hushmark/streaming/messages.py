@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hushmark.functions.numeric import utc_hour
+from hushmark.functions.numeric import total, utc_hour
 from hushmark.functions.tokens import or_empty
 from hushmark.operators.frames import sum_by
 from hushmark.operators.lexicon import Lexicon
 from hushmark.operators.moderation import flag_counts, with_flag_rate
+from hushmark.operators.task_sizes import tasks_for_text
+from hushmark.runtime import PARTITIONS_SETTING
 from hushmark.sources.artifacts import load_moderator
 from hushmark.streaming.seen_ids import SeenIds
 from hushmark.streaming.views import LiveView, start_views
@@ -22,6 +24,8 @@ BURST_MIN_MESSAGES = 3
 BURST_GAP_SECONDS = 600
 
 _GAP_MICROS = BURST_GAP_SECONDS * 1_000_000
+# What a message weighs in a task even if its text is empty.
+_BYTES_BESIDE_TEXT = 8
 
 
 def _hourly_counts(moderated: DataFrame) -> DataFrame:
@@ -125,4 +129,14 @@ def start_moderation(
     def prepare(batch: DataFrame) -> DataFrame:
         return moderate(batch).withColumn("model_id", F.lit(moderator.model.model_id))
 
-    return start_views(messages, folder, views, prepare, follow, pinned, SeenIds("message_id", "received_at"))
+    seen = SeenIds("message_id", "received_at")
+    return start_views(messages, folder, views, prepare, follow, pinned, seen, _tasks_for_batch)
+
+
+def _tasks_for_batch(batch: DataFrame) -> dict[str, str]:
+    """Settings under which a larger batch is scored by more tasks, not by larger ones."""
+    (n_bytes,) = batch.agg(total(F.octet_length(or_empty("text")) + _BYTES_BESIDE_TEXT)).first()
+    n_tasks = tasks_for_text(batch.sparkSession, n_bytes)
+    if n_tasks is None:
+        return {}
+    return {PARTITIONS_SETTING: str(n_tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}

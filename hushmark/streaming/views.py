@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hushmark.errors import ArtifactError
-from hushmark.runtime import materialize
+from hushmark.runtime import changed_settings, materialize
 from hushmark.sources import files
 from hushmark.sources.tables import Table
 from hushmark.streaming.seen_ids import SeenIds
@@ -55,22 +55,24 @@ def start_views(
     follow: bool = False,
     settings: Mapping[str, object] | None = None,
     seen: SeenIds | None = None,
+    tune: Callable[[DataFrame], Mapping[str, str]] | None = None,
 ) -> StreamingQuery:
     """Start or resume the stream that keeps ``views`` current in ``folder``, which also holds its checkpoint.
 
     ``prepare`` runs once per batch for all views. The stream stops when it has caught up, unless told to ``follow``.
     It resumes only with the same views and ``settings``: a view added later would lack the earlier batches. With
-    ``seen``, a row that an earlier batch had is left out.
+    ``seen``, a row that an earlier batch had is left out. ``tune`` gives the Spark settings to run a batch under.
     """
     layout = {"tables": sorted(view.name for view in views), "index columns": seen and [seen.key, seen.moment]}
     _pin_settings(stream.sparkSession, folder, {**layout, **(settings or {})})
 
     def update_views(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if seen is None else seen.new_rows(folder, batch, batch_id)
-        if prepare is not None:
-            rows = prepare(rows) if len(views) == 1 else materialize(prepare(rows))
-        for view in views:
-            view.update(folder, rows, batch_id)
+        with changed_settings(batch.sparkSession, tune(batch) if tune else {}):
+            rows = batch if seen is None else seen.new_rows(folder, batch, batch_id)
+            if prepare is not None:
+                rows = prepare(rows) if len(views) == 1 else materialize(prepare(rows))
+            for view in views:
+                view.update(folder, rows, batch_id)
         # Last of all: a batch that is replayed for an unfinished view must not find its own ids.
         if seen is not None:
             seen.add(folder, batch, batch_id)

@@ -21,6 +21,7 @@ from hushmark import (
     save_model,
     save_threshold,
 )
+from hushmark.operators import task_sizes
 from hushmark.plans.serving import build_review_table
 from hushmark.queries import corpus_sql, moderation_sql, streams_sql
 from hushmark.runtime import BROADCAST_SETTING, own_session
@@ -136,6 +137,16 @@ def test_a_late_message_joins_two_runs_and_a_late_copy_changes_nothing(spark, aw
         messages.start_moderation(stream, model_folder, awkward.lexicon(), output)
 
 
+def test_a_large_batch_is_moderated_by_many_small_tasks(spark, model_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_sizes, "TASK_TEXT_BYTES", 2**13)
+    columns = "id AS message_id", "timestamp_seconds(id) AS received_at", "'zab ' || md5(string(id)) AS text"
+    spark.range(3000).selectExpr(*columns).write.parquet(f"{tmp_path}/inbox")
+    stream, lexicon = watch_folder(spark, f"{tmp_path}/inbox", inputs.MESSAGES), Lexicon.of(spark, ["zab"])
+    messages.start_moderation(stream, model_folder, lexicon, f"{tmp_path}/out", [messages.HISTORY]).awaitTermination()
+    per_task = [pq.read_metadata(path).num_rows for path in (tmp_path / "out" / "history").glob("data-*/*.parquet")]
+    assert sum(per_task) == 3000 and max(per_task) < 300
+
+
 def test_many_batches_leave_few_folders_and_no_state_yet_a_late_copy_is_ignored(spark, tmp_path):
     inbox, output, view = tmp_path / "inbox", f"{tmp_path}/out", LiveView("all", lambda rows: rows)
     inbox.mkdir()
