@@ -49,7 +49,7 @@ class _Cells(NamedTuple):
 
 
 def per_row(function: Callable, returns: str, *columns: str) -> Column:
-    """``function`` of each block or shard. Unlike ``mapInArrow``, it lets Spark remember how they are partitioned."""
+    """``function`` of each block or shard, whose ``columns`` hold whole arrays."""
     return F.udf(function, returns, useArrow=True)(*columns)
 
 
@@ -81,7 +81,7 @@ class CountMatrix:
         with self.fixed_partitions():
             self._blocks = materialize(blocks.drop("ngrams").repartition("block").sortWithinPartitions("block"))
             shards = _sent(blocks, "block", dealt, "shard").select("shard", numbered).select("shard", "numbered.*")
-            self._shards = materialize(shards.sortWithinPartitions("shard"))
+            self._shards = materialize(shards.repartition("shard").sortWithinPartitions("shard"))
 
     @property
     def vocabulary(self) -> DataFrame:
