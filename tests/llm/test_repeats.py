@@ -97,6 +97,38 @@ def test_a_key_with_half_of_all_rows_is_sorted_by_many_tasks(spark):
     assert sum(sizes) == 40_000 and max(sizes) < 3 * 2048
 
 
+def test_only_windows_that_two_texts_may_share_are_left_to_sort(spark):
+    chance = random.Random(4)
+    too_short, repeated = chance.randbytes(44), chance.randbytes(60)
+    phrases = enumerate([too_short, repeated] * 40)
+    rows = [(at, 0, chance.randbytes(70) + phrase + chance.randbytes(70)) for at, phrase in phrases]
+    pieces = anchors.fold_copies(small_table(spark, rows, "id INT, start INT, content BINARY"), ["id"], 50, 2**20)
+    pieces = pieces.collect()
+    windows = {(piece.id, piece.start + at) for piece in pieces for at in range(piece.n_windows)}
+    assert windows >= {(at, start) for at in range(1, 80, 2) for start in range(70, 81)}
+    assert windows <= {(at, start) for at in range(1, 80, 2) for start in range(66, 85)}
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 700, 2**18])
+def test_trimming_keeps_every_shared_window_wherever_the_slices_end(monkeypatch, slice_bytes):
+    monkeypatch.setattr(anchors, "_TRIM_BYTES", slice_bytes)
+    texts = [text.encode() for text in (*patchwork(60, 2), "", "a" * 700, "a" * 50, prose(80, 9))]
+    (runs,) = anchors._anchor_runs(Texts.of(texts), 50, 4)
+    rows = [
+        {"content": texts[owner][start : start + size + 49], "n_windows": size, "start": start, "id": owner}
+        for _, owner, start, size in sorted(zip(*runs))
+    ]
+
+    def windows(pieces):
+        return {(p["id"], p["start"] + at, p["content"][at : at + 50]) for p in pieces for at in range(p["n_windows"])}
+
+    classes = np.unique_inverse(np.sort(runs.anchors)).inverse_indices
+    trimmed = anchors._trimmed(pa.RecordBatch.from_pylist(rows), classes, np.zeros(len(rows), bool), "id", 50)
+    n_holders = Counter(data for _, data in {(holder, data) for holder, _, data in windows(rows)})
+    shared = {window for window in windows(rows) if n_holders[window[2]] > 1}
+    assert shared <= windows(pa.Table.from_batches(trimmed).to_pylist()) < windows(rows)
+
+
 def test_too_short_a_length_is_refused(spark):
     with pytest.raises(ValueError, match="at least 16"):
         remove_repeats(documents(spark, []), 15)
