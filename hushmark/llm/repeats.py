@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from hushmark.llm.anchors import RUN_BITS, fold_copies, recurring_runs, run_of
 from hushmark.llm.batches import whole_text
 from hushmark.llm.packed_rows import hash_rows, number_rows, pack, packed_schema, per_bucket, to_buckets
 from hushmark.llm.prefix_doubling import SHORTEST_PREFIX, rank_suffixes
-from hushmark.operators.frames import column, join_back, read_ahead
+from hushmark.operators.frames import column, join_back, named, read_ahead, spare_name
 from hushmark.sources.scratch import Scratch
 
 MIN_BYTES = 50
@@ -44,16 +44,28 @@ def remove_repeats(
     """
     if min_bytes < SHORTEST_PREFIX:
         raise ValueError(f"min_bytes must be at least {SHORTEST_PREFIX}, got {min_bytes}.")
-    rows = docs.select(column(id_col), whole_text(text_col).cast("binary"), F.struct("*")).toDF("id", "content", "row")
-    keys, has_id = ["id"], F.col("id").isNotNull()
-    texts = rows.where(has_id).drop("row")
+    identity, content = {"id": column(id_col)}, whole_text(text_col).cast("binary")
+    texts = docs.select(*named(identity), content.alias("content")).where(F.col("id").isNotNull())
     if not texts.groupBy("id").count().where("count > 1").isEmpty():
-        keys, rows = ["id", "variant"], rows.withColumn("variant", F.xxhash64("content"))
-        texts = rows.where(has_id).drop("row").distinct()
+        identity["variant"] = F.xxhash64(content)
+        texts = texts.withColumn("variant", F.xxhash64("content")).distinct()
 
+    keys = list(identity)
     spans = _merged_spans(_repeated_runs(texts, keys, min_bytes, narrow, task_rows), keys, min_bytes, task_rows)
-    found = join_back(rows, spans, keys, "left").withColumn("spans", F.coalesce("spans", F.array()))
-    columns = {name: F.col("row")[name] for name in docs.columns} | _what_is_left(F.col("content"), F.col("spans"))
+    return _cut_out(docs, identity, content, spans)
+
+
+def _cut_out(docs: DataFrame, identity: Mapping[str, Column], content: Column, spans: DataFrame) -> DataFrame:
+    """The documents, with what is left of their ``content`` without the ``spans`` of the same ``identity``.
+
+    The content is derived after the join, so a text is shuffled once and a column that nobody reads not at all.
+    """
+    spare = {name: spare_name() for name in (*identity, "content", "spans")}
+    keys = {spare[name]: value for name, value in identity.items()}
+    found = join_back(docs.withColumns(keys), spans.withColumnsRenamed(spare), list(keys), "left")
+    found = found.withColumns({spare["content"]: content, spare["spans"]: F.coalesce(spare["spans"], F.array())})
+    added = _what_is_left(F.col(spare["content"]), F.col(spare["spans"]))
+    columns = {name: column(name) for name in docs.columns} | added
     return found.select(*columns.values()).toDF(*columns)
 
 

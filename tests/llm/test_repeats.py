@@ -145,3 +145,17 @@ def test_runs_cover_each_window_once_and_equal_windows_share_their_anchor(drawn,
                 windows.append((owner, at))
                 assert anchor_of.setdefault(texts[owner][at : at + length], anchor) == anchor
     assert windows == [(owner, at) for owner, text in enumerate(texts) for at in range(len(text) - length + 1)]
+
+
+def test_the_last_join_shuffles_each_text_once_and_no_unused_column(spark, tmp_path):
+    shared = prose(30, 1)
+    rows = [(1, shared), (2, f"own {shared}"), (2, f"own {shared}"), (2, shared), (3, None), (4, ""), (None, shared)]
+    rows_of(spark, rows).selectExpr("*", "'x' AS unused").write.parquet(f"{tmp_path}/docs")
+    cut = remove_repeats(spark.read.parquet(f"{tmp_path}/docs"))
+    results = "doc_id", "n_bytes", "n_removed", "spans", "kept"
+    assert_same_rows(cut.select(*results), by_plain_search(rows, 50))
+    join = cut.select(*results, "text")._jdf.queryExecution().optimizedPlan()
+    while join.nodeName() != "Join":
+        join = join.child()
+    shuffled = join.left().schema().catalogString()
+    assert "unused" not in shuffled and shuffled.count("string") + shuffled.count("binary") == 1
