@@ -11,22 +11,51 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hushmark.runtime import parallelism
+from hushmark.operators.frames import spare_name
+from hushmark.runtime import PARTITIONS_SETTING, own_session, parallelism
 from hushmark.sources import files
 
+TASK_TEXT_SETTING = "spark.hushmark.taskTextBytes"
 TASK_TEXT_BYTES = 2 * 2**20
 _MAX_TASKS = 2**17
 _MAX_FILES_ASKED = 256
 
 
+def task_text_bytes(spark: SparkSession) -> int:
+    """How much text one task should get."""
+    return int(spark.conf.get(TASK_TEXT_SETTING, str(TASK_TEXT_BYTES)))
+
+
 def tasks_for_text(spark: SparkSession, n_bytes: int) -> int | None:
-    """Whole waves of tasks with about ``TASK_TEXT_BYTES`` each; None if the session's own layout is as fine."""
-    n_tasks, cores = math.ceil(n_bytes / TASK_TEXT_BYTES), spark.sparkContext.defaultParallelism
+    """Whole waves of tasks with about ``task_text_bytes`` each; None if the session's own layout is as fine."""
+    n_tasks, cores = math.ceil(n_bytes / task_text_bytes(spark)), spark.sparkContext.defaultParallelism
     if n_tasks <= min(cores, parallelism(spark)):
         return None
     return min(math.ceil(n_tasks / cores) * cores, max(_MAX_TASKS, parallelism(spark)))
 
 
+def in_scoring_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, whose own shuffle, such as that of ``drop_copies``, ends in the tasks that will score them.
+
+    Scoring then has no need to shuffle them again. Only a session's settings size the shuffle of an aggregation, so
+    large rows move to a session of their own; repartitioning ahead of it would send all copies of a row to one task.
+    """
+    n_bytes = stored_bytes(rows)
+    if tasks_for_text(rows.sparkSession, n_bytes) is None:
+        return rows
+    session = own_session(rows.sparkSession)
+    # These tasks also finish the aggregation, so they get less text to score.
+    session.conf.set(TASK_TEXT_SETTING, math.ceil(task_text_bytes(session) / 2))
+    session.conf.set(PARTITIONS_SETTING, tasks_for_text(session, n_bytes))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    name = spare_name()
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """The size of the files that ``rows`` are read from; an estimate if there are very many. This starts no job."""
     paths = sorted(rows.inputFiles())

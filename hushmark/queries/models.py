@@ -17,6 +17,7 @@ from hushmark.operators.frames import named
 from hushmark.operators.linear_fit import log_loss, squared_hinge
 from hushmark.operators.moderation import MESSAGE_KEY
 from hushmark.operators.ordering import top
+from hushmark.operators.task_sizes import in_scoring_tasks
 from hushmark.plans import training
 from hushmark.queries.dataset import Dataset
 from hushmark.sources.artifacts import load_model, load_moderator, load_release
@@ -132,7 +133,7 @@ def serve_custom_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     training.train_custom(data.comments, model_folder, data.scratch("reports"), classifiers, features=features)
 
     model, threshold = load_release(spark, model_folder)
-    return threshold.decide(model.with_margins(data.messages(), MESSAGE_KEY, per_token=True)).select(
+    return threshold.decide(model.with_margins(in_scoring_tasks(data.messages()), MESSAGE_KEY, per_token=True)).select(
         "message_id",
         "margin",
         F.lit(threshold.margin).alias("threshold"),

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hushmark.functions.numeric import total, utc_hour
+from hushmark.functions.numeric import utc_hour
 from hushmark.functions.tokens import or_empty
 from hushmark.operators.frames import sum_by
 from hushmark.operators.lexicon import Lexicon
@@ -129,14 +130,13 @@ def start_moderation(
     def prepare(batch: DataFrame) -> DataFrame:
         return moderate(batch).withColumn("model_id", F.lit(moderator.model.model_id))
 
-    seen = SeenIds("message_id", "received_at")
-    return start_views(messages, folder, views, prepare, follow, pinned, seen, _tasks_for_batch)
+    seen = SeenIds("message_id", "received_at", weight=F.octet_length(or_empty("text")) + _BYTES_BESIDE_TEXT)
+    return start_views(messages, folder, views, prepare, follow, pinned, seen, partial(_tasks_for_batch, seen))
 
 
-def _tasks_for_batch(batch: DataFrame) -> dict[str, str]:
+def _tasks_for_batch(seen: SeenIds, batch: DataFrame) -> dict[str, str]:
     """Settings under which a larger batch is scored by more tasks, not by larger ones."""
-    (n_bytes,) = batch.agg(total(F.octet_length(or_empty("text")) + _BYTES_BESIDE_TEXT)).first()
-    n_tasks = tasks_for_text(batch.sparkSession, n_bytes)
+    n_tasks = tasks_for_text(batch.sparkSession, seen.outline(batch).weight)
     if n_tasks is None:
         return {}
     return {PARTITIONS_SETTING: str(n_tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import lru_cache
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushmark.functions.numeric import total
 from hushmark.operators.frames import drop_copies, join_back
 from hushmark.operators.id_filters import broadcast_bytes, filter_by_ids
+from hushmark.runtime import materialize
 from hushmark.sources.tables import Table
 
 # The moments of a batch are covered by at most this many periods, cut at the widest gaps between its minutes.
@@ -17,16 +19,28 @@ _MAX_PERIODS = 32
 _MINUTE_MICROS = 60_000_000
 
 
-@dataclass(frozen=True)
+class BatchOutline(NamedTuple):
+    """A batch's ``ids`` and moments, the ``periods`` they fall in, their number and bytes, and its total ``weight``."""
+
+    ids: DataFrame
+    periods: list[tuple[int, int]]
+    size: tuple[int, int]
+    weight: int
+
+
 class SeenIds:
     """A table of the ids a stream has handled, in order of a ``moment`` that every copy shares with its original.
 
     A batch reads only the stored pages that overlap its own periods, and filters those by its own ids where they lie.
     What is shuffled therefore follows the batch, however many ids its days already have.
+
+    Every use of a stream's batch reads all its columns from the source again. So the steps of a batch share one
+    ``outline``, which also adds up the rows' ``weight`` for a caller that has to size its work.
     """
 
-    key: str
-    moment: str
+    def __init__(self, key: str, moment: str, weight: Column | None = None) -> None:
+        self.key, self.moment, self._weight = key, moment, F.lit(1) if weight is None else weight
+        self.outline = lru_cache(maxsize=1)(self._outline)
 
     def new_rows(self, folder: str, batch: DataFrame, batch_id: int) -> DataFrame:
         """Each row of the batch that no earlier one had, once and partitioned by id."""
@@ -35,23 +49,27 @@ class SeenIds:
 
     def earlier_ids(self, folder: str, batch: DataFrame) -> DataFrame:
         """The ids of the batch that are already stored."""
-        ids = self._ids(batch)
-        periods, size = self._survey(ids)
+        ids, periods, size, _ = self.outline(batch)
         in_periods = " OR ".join(f"moment BETWEEN {first}L AND {last}L" for first, last in periods)
         nearby = self._table(batch, folder).read().where(in_periods or "false").select(self.key)
         return filter_by_ids(nearby, self.key, ids.select(self.key), size=size)
 
     def add(self, folder: str, batch: DataFrame, batch_id: int) -> None:
         """Store the ids of a batch. Sorting lets later scans skip the pages of other periods."""
-        self._table(batch, folder).add(self._ids(batch).distinct().sortWithinPartitions("moment"), batch_id)
+        self._table(batch, folder).add(self.outline(batch).ids.distinct().sortWithinPartitions("moment"), batch_id)
+
+    def _outline(self, batch: DataFrame) -> BatchOutline:
+        ids = materialize(self._ids(batch))
+        return BatchOutline(ids.drop("_weight"), *self._survey(ids))
 
-    def _survey(self, ids: DataFrame) -> tuple[list[tuple[int, int]], tuple[int, int]]:
-        """The first and last moment of each period, and the number and bytes of the ids. One short row is collected."""
+    def _survey(self, ids: DataFrame) -> tuple[list[tuple[int, int]], tuple[int, int], int]:
+        """The first and last moment of each period, the ids' size and their weight. One short row is collected."""
         spans = F.struct(F.min("moment").alias("first"), F.max("moment").alias("last")).alias("span")
         sizes = F.count("*").alias("n_ids"), F.sum(broadcast_bytes(F.col(self.key))).alias("n_bytes")
-        minutes = ids.groupBy(F.floor(F.col("moment") / _MINUTE_MICROS)).agg(spans, *sizes)
+        weight = total("_weight").alias("_weight")
+        minutes = ids.groupBy(F.floor(F.col("moment") / _MINUTE_MICROS)).agg(spans, *sizes, weight)
         size = F.struct(total("n_ids"), total("n_bytes")).alias("size")
-        summary = minutes.agg(F.sort_array(F.collect_list("span")).alias("spans"), size)
+        summary = minutes.agg(F.sort_array(F.collect_list("span")).alias("spans"), size, weight)
 
         spans = F.col("spans")
         gaps = F.transform(
@@ -59,12 +77,14 @@ class SeenIds:
             lambda span, at: F.array(spans[at]["last"] - span["first"], spans[at]["last"], span["first"]),
         )
         ends = F.array_compact(F.array(F.array_min(spans["first"]), F.array_max(spans["last"])))
-        ends, widest, size = summary.select(ends, F.slice(F.sort_array(gaps), 1, _MAX_PERIODS - 1), "size").first()
+        widest = F.slice(F.sort_array(gaps), 1, _MAX_PERIODS - 1)
+        ends, widest, size, weight = summary.select(ends, widest, "size", "_weight").first()
         borders = sorted([*ends, *(border for _, *sides in widest for border in sides)])
-        return list(zip(borders[::2], borders[1::2])), tuple(size)
+        return list(zip(borders[::2], borders[1::2])), tuple(size), weight
 
     def _ids(self, batch: DataFrame) -> DataFrame:
-        return batch.select(self.key, F.coalesce(F.unix_micros(self.moment), F.lit(0)).alias("moment"))
+        moment = F.coalesce(F.unix_micros(self.moment), F.lit(0))
+        return batch.select(self.key, moment.alias("moment"), self._weight.alias("_weight"))
 
     def _table(self, batch: DataFrame, folder: str) -> Table:
         return Table(batch.sparkSession, f"{folder}/seen_ids")

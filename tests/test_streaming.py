@@ -162,6 +162,24 @@ def test_many_batches_leave_few_folders_and_no_state_yet_a_late_copy_is_ignored(
     assert query.lastProgress.stateOperators == []
 
 
+def test_each_batch_is_read_from_its_source_only_twice(spark, model_folder, tmp_path):
+    inbox, output, lexicon = tmp_path / "inbox", f"{tmp_path}/out", Lexicon.of(spark, ["zab"])
+    inbox.mkdir()
+    first = [(1, START, "zab"), (1, START, "zab"), (2, None, None), (3, START, "")]
+    for batch, rows in enumerate([first, [*first, (4, START + timedelta(days=1), "ok")]]):
+        table = pa.table(list(map(list, zip(*rows))), ["message_id", "received_at", "text"])
+        pq.write_table(table, inbox / f"{batch}.parquet")
+    pq.write_table(table[:0], inbox / "2.parquet")
+    for batch in range(3):
+        os.utime(inbox / f"{batch}.parquet", (batch, batch))
+    stream = watch_folder(spark, str(inbox), inputs.MESSAGES, files_per_batch=1)
+    query = messages.start_moderation(stream, model_folder, lexicon, output, [messages.HISTORY])
+    query.awaitTermination()
+    history = messages.HISTORY.read(spark, output).select("message_id", "session_id", "text", "display")
+    assert_same_rows(history, [(1, None, "zab", "***"), (2, None, "", ""), (3, None, "", ""), (4, None, "ok", "ok")])
+    assert [progress.numInputRows for progress in query.recentProgress] == [2 * 4, 2 * 5, 0]
+
+
 def shuffled_rows(plan):
     """How many rows the shuffles of an executed plan wrote."""
     own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0

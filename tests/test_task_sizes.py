@@ -1,5 +1,6 @@
 """How much scoring and fitting shuffle, and how much one task is given. All texts are made up for the tests."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ from hushmark import Features
 from hushmark.operators import task_sizes
 from hushmark.operators.frames import drop_copies, small_table
 from hushmark.operators.lookup import LookupTable
+from hushmark.operators.task_sizes import in_scoring_tasks
 from hushmark.operators.weights import Weights
 from hushmark.runtime import BROADCAST_SETTING, own_session
 from tests.support import texts_table
@@ -23,6 +25,11 @@ def word_weights(spark):
     return Weights(table, Features(kind="words"))
 
 
+def final_plan(rows):
+    """The plan that ran, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
 def test_a_large_model_shuffles_texts_and_rare_ngrams_but_no_row_per_token(spark):
     session = own_session(spark, STATIC)
     texts = [f"rare{at} {'ok ' * 500}{'ok<b>' * at}rare{at}<b>rare{at} unknown ok" for at in range(20)]
@@ -42,3 +49,19 @@ def test_more_text_is_scored_by_more_tasks_and_not_by_larger_ones(spark, tmp_pat
     scored = word_weights(spark).with_sums(drop_copies(spark.read.parquet(path), "id"), ["id"], per_token=True)
     scores, tasks = zip(*scored.selectExpr("token_scores", "spark_partition_id()").collect())
     assert list(scores) == [pytest.approx([7000 + 1 / 3, 0])] * n_texts and max(Counter(tasks).values()) < 600
+
+
+@pytest.mark.parametrize("budget", [2**20, 500])
+def test_dropping_copies_and_scoring_share_one_shuffle(spark, tmp_path, monkeypatch, budget):
+    monkeypatch.setattr(task_sizes, "TASK_TEXT_BYTES", 2**14)
+    session, path = own_session(spark, {BROADCAST_SETTING: str(budget)}), f"{tmp_path}/messages"
+    odd = small_table(spark, [(-1, None), (-2, ""), *[(-3, "ok rare1")] * 1000], "id BIGINT, text STRING")
+    spark.range(3000).selectExpr("id", "'ok ' || md5(string(id)) AS text").union(odd).write.parquet(path)
+    weights, once, settings = word_weights(session), drop_copies(session.read.parquet(path), "id"), session.conf.getAll
+
+    apart, shared = (weights.with_sums(rows, ["id"], per_token=True) for rows in (once, in_scoring_tasks(once)))
+    assert sorted(shared.collect()) == sorted(apart.collect())
+    by_id = r"Exchange hashpartitioning\(id#.*plan_id=(\d+)"
+    assert [len(set(re.findall(by_id, final_plan(rows)))) for rows in (apart, shared)] == [2, 1]
+    assert re.search(r"Exchange.*\n.*partial_first", final_plan(shared))
+    assert session.conf.getAll == settings and not session.catalog.listTables("global_temp")
