@@ -39,8 +39,8 @@ def remove_repeats(
     suffixes are sorted by many tasks.
 
     Sorting takes some twenty bytes of shuffle per suffix and round. So first, unless ``narrow`` is off, suffixes that
-    are provably unique are dropped and identical pieces are folded into their first copy. Neither that nor
-    ``task_rows``, about the number of suffixes that one task holds, changes the result.
+    are provably unique are dropped, and identical texts (by SHA-256) and pieces are folded into their first copy.
+    Neither that nor ``task_rows``, about the number of suffixes that one task holds, changes the result.
     """
     if min_bytes < SHORTEST_PREFIX:
         raise ValueError(f"min_bytes must be at least {SHORTEST_PREFIX}, got {min_bytes}.")
@@ -48,7 +48,7 @@ def remove_repeats(
     texts = docs.select(*named(identity), content.alias("content")).where(F.col("id").isNotNull())
     if not texts.groupBy("id").count().where("count > 1").isEmpty():
         identity["variant"] = F.xxhash64(content)
-        texts = texts.withColumn("variant", F.xxhash64("content")).distinct()
+        texts = texts.withColumn("variant", F.xxhash64("content"))
 
     keys = list(identity)
     spans = _merged_spans(_repeated_runs(texts, keys, min_bytes, narrow, task_rows), keys, min_bytes, task_rows)
@@ -72,21 +72,49 @@ def _cut_out(docs: DataFrame, identity: Mapping[str, Column], content: Column, s
 def _repeated_runs(texts: DataFrame, keys: Sequence[str], length: int, narrow: bool, task_rows: int) -> DataFrame:
     """``keys`` and ``run`` of the windows that a text with a smaller id holds too."""
     scratch = Scratch(texts.sparkSession, "repeats")
+    distinct = texts.distinct() if "variant" in keys else texts
 
     def later_windows(passages: DataFrame) -> DataFrame:
         later = rank_suffixes(passages, keys, length, scratch, task_rows).where(F.col("first_holder") < F.col("id"))
         return later.select(*keys, run_of(F.col("at"), F.lit(1)).alias("run"))
 
     if not narrow:
-        return later_windows(texts.withColumn("start", F.lit(0)))
-    recurring = scratch.write(recurring_runs(texts, keys, length, task_rows))
-    parts = join_back(texts, _merged_spans(recurring, keys, length, task_rows), keys).select("*", F.inline("spans"))
+        return later_windows(distinct.withColumn("start", F.lit(0)))
+    copies = _later_copies(texts, keys, length, scratch)
+    recurring = scratch.write(recurring_runs(distinct, keys, length, task_rows))
+    undecided = scratch.write(join_back(_merged_spans(recurring, keys, length, task_rows), copies, keys, "left_anti"))
+    parts = join_back(distinct, undecided, keys).select("*", F.inline("spans"))
     passages = scratch.write(parts.select(*keys, "start", _between(*map(F.col, ("content", "start", "end")))))
     pieces = scratch.write(fold_copies(passages, keys, length, task_rows))
-    scratch.release(recurring, passages)
+    scratch.release(recurring, undecided, passages)
 
     is_copy, run = F.col("content").isNull(), run_of(F.col("start"), F.col("n_windows"))
-    return later_windows(pieces.where(~is_copy)).union(pieces.where(is_copy).select(*keys, run))
+    folded = pieces.where(is_copy).select(*keys, run).union(_all_runs(copies, keys))
+    return later_windows(pieces.where(~is_copy)).union(folded)
+
+
+def _later_copies(texts: DataFrame, keys: Sequence[str], length: int, scratch: Scratch) -> DataFrame:
+    """``keys`` and ``n_windows`` of the texts that a smaller id holds in full. Only digests are shuffled.
+
+    Such a text loses every window and is the first holder of none, so it need not be cut into pieces.
+    """
+    n_windows, digest = F.length("content") - length + 1, F.unhex(F.sha2("content", 256))
+    digests = scratch.write(texts.select(*keys, n_windows.alias("n_windows"), digest.alias("digest")))
+    long_enough = digests.where(F.col("n_windows") > 0)
+    holders = long_enough.groupBy("digest").agg(F.min("id").alias("first_holder"), F.count("*").alias("n_holders"))
+    # Once this side is stored, Spark can split the join for a text with very many copies.
+    shared = scratch.write(holders.where(F.col("n_holders") > 1).drop("n_holders"))
+    later = join_back(long_enough, shared, ["digest"]).where(F.col("first_holder") < F.col("id"))
+    copies = scratch.write(later.select(*keys, "n_windows"))
+    scratch.release(digests, shared)
+    return copies
+
+
+def _all_runs(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys`` and ``run`` that cover all ``n_windows`` of each text."""
+    n_windows, longest = F.col("n_windows"), F.lit(2**RUN_BITS - 1)
+    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), n_windows - 1, longest)))
+    return starts.select(*keys, run_of(F.col("start"), F.least(n_windows - F.col("start"), longest)).alias("run"))
 
 
 def _merged_spans(runs: DataFrame, keys: Sequence[str], length: int, task_rows: int) -> DataFrame:

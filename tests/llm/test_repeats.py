@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hushmark.llm import anchors, queries, queries_sql
+from hushmark.llm import anchors, queries, queries_sql, repeats
 from hushmark.llm.packed_rows import RangeSort
 from hushmark.llm.prefix_doubling import rank_suffixes
 from hushmark.llm.repeats import remove_repeats
@@ -129,6 +129,21 @@ def test_trimming_keeps_every_shared_window_wherever_the_slices_end(monkeypatch,
     assert shared <= windows(pa.Table.from_batches(trimmed).to_pylist()) < windows(rows)
 
 
+def test_a_later_copy_of_a_whole_text_is_removed_without_being_cut_into_pieces(spark, monkeypatch):
+    text, cut_up = prose(200, 1), set()
+
+    def fold_copies(passages, *settings):
+        cut_up.update(row.id for row in passages.collect())
+        return anchors.fold_copies(passages, *settings)
+
+    monkeypatch.setattr(repeats, "fold_copies", fold_copies)
+    rows = [(1, text), (1, text), (2, text), (2, text), (3, text), (3, f"own {text}"), (4, text), (None, text)]
+    rows += [(5, "a" * 49), (6, "a" * 49), (7, "b" * 50), (8, "b" * 50), (9, None), (10, None), (11, ""), (12, "")]
+    rows += [(13, "c" * 304), (14, "c" * 304), (15, "d" * 305), (16, "d" * 305)]
+    assert_matches_plain_search(rows_of(spark, rows), rows)
+    assert cut_up >= {1, 3} and not cut_up & {2, 4, 8, 14, 16}
+
+
 def test_too_short_a_length_is_refused(spark):
     with pytest.raises(ValueError, match="at least 16"):
         remove_repeats(documents(spark, []), 15)
