@@ -60,13 +60,15 @@ class TrainingSet:
 class Fit(NamedTuple):
     """A text's margin is ``bias`` plus its counts, after ``scaling``, times the ``weight`` of each ``ngram``.
 
-    A training n-gram that ``weights`` leaves out weighs 0, and the rows of a repeated one add up.
+    A training n-gram that ``weights`` leaves out weighs 0, and the rows of a repeated one add up. A fit
+    that ``extends_counts`` is ``TrainingSet.counts``, row for row, with a non-null ``weight``, and needs no regrouping.
     """
 
     weights: DataFrame
     bias: float = 0.0
     scaling: Scaling = Scaling()
     alpha: float | None = None
+    extends_counts: bool = False
 
 
 class Classifier(Protocol):
@@ -86,7 +88,8 @@ class BayesClassifier:
     def fit(self, train: TrainingSet) -> Fit:
         """A projection of the counts per class."""
         fitted = train.naive_bayes
-        return Fit(fitted.counts.log_odds(self.alpha), fitted.bias(self.variant), alpha=self.alpha)
+        weights = fitted.counts.log_odds(self.alpha)
+        return Fit(weights, fitted.bias(self.variant), alpha=self.alpha, extends_counts=True)
 
 
 @dataclass(frozen=True)
@@ -143,9 +146,13 @@ def fit_classifier(name: str, classifier: Classifier, train: TrainingSet, seeds:
     """
     fit, counts = classifier.fit(train), train.naive_bayes.counts
     require_columns(fit.weights, "ngram", "weight")
-    uses = counts.table.select("ngram", (F.col("n_clean") + F.col("n_toxic")).alias(SUPPORT))
-    both = uses.unionByName(fit.weights.select("ngram", F.col("weight").cast("double")), allowMissingColumns=True)
-    rows = both.groupBy("ngram").agg(total(SUPPORT).alias(SUPPORT), total("weight").alias("weight"))
+    support, weight = (F.col("n_clean") + F.col("n_toxic")).alias(SUPPORT), F.col("weight").cast("double")
+    if fit.extends_counts:
+        rows = fit.weights.select("ngram", support, weight)
+    else:
+        uses = counts.table.select("ngram", support)
+        both = uses.unionByName(fit.weights.select("ngram", weight), allowMissingColumns=True)
+        rows = both.groupBy("ngram").agg(total(SUPPORT).alias(SUPPORT), total("weight").alias("weight"))
     table = LookupTable.measure(rows, "ngram")
     if not math.isfinite(fit.bias + table.rows.agg(F.sum(F.abs("weight"))).first()[0]):
         raise DataError(f"The classifier {name!r} gave a weight or a bias that is not a finite number.")

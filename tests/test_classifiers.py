@@ -24,8 +24,8 @@ from hushmark import (
     load_model,
     save_model,
 )
-from hushmark.operators import estimators, linear_fit
-from hushmark.operators.classifiers import fit_classifier
+from hushmark.operators import estimators, linear_fit, lookup
+from hushmark.operators.classifiers import BayesClassifier, fit_classifier
 from hushmark.operators.count_matrix import CountMatrix
 from hushmark.operators.estimators import fit_estimators
 from hushmark.operators.weights import seed_weights
@@ -71,6 +71,24 @@ def test_any_table_of_weights_is_stored_and_served(spark, train, seeds, tmp_path
     assert model.vocabulary_size == train.counts.count()
 
 
+def test_naive_bayes_becomes_the_same_model_without_regrouping_its_counts(spark, seeds, monkeypatch):
+    train = TrainingSet(labelled_table(spark, [*COMMENTS, *COMMENTS, ("", 1)]))
+    plans, materialize = [], lookup.materialize
+
+    class Regrouped:
+        def fit(self, train):
+            return BayesClassifier().fit(train)._replace(extends_counts=False)
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(lookup, "materialize", record)
+    direct, regrouped = (fit_classifier("own", kind(), train, seeds) for kind in (BayesClassifier, Regrouped))
+    assert ["Exchange" in plan for plan in plans] == [False, True]
+    assert direct.model_id == regrouped.model_id
+
+
 def test_a_weight_that_is_no_number_is_refused(train, seeds):
     with pytest.raises(DataError, match="'own' gave a weight"):
         fit_classifier("own", Listed(("zab", math.nan)), train, seeds)
